@@ -31,6 +31,11 @@ def position_m(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     )
 
 
+def chord_m(distance_m: float) -> float:
+    """The straight line, through the earth, between two points that lie this far apart on its surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
 def map_tile(lat: Column, lon: Column, zoom: int) -> tuple[Column, Column]:
     """Column and row of the Web Mercator tile that holds a point."""
     tiles = 2**zoom

@@ -11,3 +11,8 @@ def once(value: Column) -> Column:
     uses it. It cannot do so with the output of a generator, here one that yields a single row.
     """
     return F.explode(F.array(value))
+
+
+def fields_once(record: Column) -> Column:
+    """Like ``once``, for use in a ``select``, where each field of the struct becomes a column."""
+    return F.inline(F.array(record))

@@ -17,8 +17,10 @@ CLASSES_TO_GEOCODE = ("missing", "partial", "junk")
 
 def normalise_postcode(text: Column | str, upper: bool = True) -> Column:
     """The text's ASCII letters and digits, upper-cased unless ``upper`` is false. May be empty."""
+    text = F.col(text) if isinstance(text, str) else text
     stripped = F.regexp_replace(text, "[^0-9A-Za-z]+", "")
-    return F.upper(stripped) if upper else stripped
+    # Most texts need no change, and testing for that costs a fraction of rewriting them.
+    return F.when(text.rlike(FULL_POSTCODE), text).otherwise(F.upper(stripped) if upper else stripped)
 
 
 def postcode_key(text: Column | str) -> Column:

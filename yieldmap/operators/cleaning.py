@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.earth import is_point
-from yieldmap.functions.evaluation import once
+from yieldmap.functions.evaluation import fields_once, once
 from yieldmap.functions.income import inconsistent_private_room
 from yieldmap.functions.numbers import first_number, plain_decimal
 from yieldmap.functions.postcodes import full_postcode, postcode_key, sector_of
@@ -14,6 +14,7 @@ from yieldmap.functions.postcodes import full_postcode, postcode_key, sector_of
 # Cleaned columns, and the texts they are read from.
 RENTAL_COSTS = {"rent": "rent", "additional_costs": "additional_costs_raw", "registration_cost": "registration_cost"}
 RENTAL_AMOUNTS = {**RENTAL_COSTS, "deposit": "deposit", "area_sqm": "area_sqm", "match_capacity": "match_capacity"}
+POINT = ["lat", "lon"]
 LISTING_NUMBERS = ("accommodates", "bedrooms", "price", "review_scores_value")
 
 # What the analysis keeps of each market.
@@ -55,10 +56,8 @@ def consistent_listings(listings: DataFrame) -> DataFrame:
 def with_point(rows: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` from the coordinate texts; both are null unless they name a point."""
     parsed = F.struct(plain_decimal("latitude").alias("lat"), plain_decimal("longitude").alias("lon"))
-    point = F.col("_point")
-    rows = rows.withColumn("_point", once(parsed))
-    on_globe = is_point(point["lat"], point["lon"])
-    return rows.withColumns({name: F.when(on_globe, point[name]) for name in ("lat", "lon")}).drop("_point")
+    on_globe = is_point(F.col("lat"), F.col("lon"))
+    return rows.select("*", fields_once(parsed)).withColumns({name: F.when(on_globe, F.col(name)) for name in POINT})
 
 
 def only_points(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ cross. Wide polygons go to coarser grids, so none is listed more than 33 x 33 ti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmap.functions.evaluation import once
+from yieldmap.functions.evaluation import fields_once
 from yieldmap.functions.rings import bounding_box, encloses, ring_edges
 
 # About 200 m. A power of two, so that cell borders are exact and the grids nest.
@@ -24,7 +24,7 @@ def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG)
     Areas without a label or a shape are left out, and repeated polygons are listed once.
     """
     polygons = areas.where(F.col(label).isNotNull()).select(label, F.explode("polygons").alias("polygon")).distinct()
-    boxed = polygons.withColumn("_box", once(bounding_box(F.get("polygon", 0)))).select("*", "_box.*")
+    boxed = polygons.select("*", fields_once(bounding_box(F.get("polygon", 0))))
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
     steps = F.ceil(F.log(float(_COARSENING), F.greatest(extent / (cell_deg * _MAX_CELLS_ACROSS), F.lit(1.0))))
     sized = boxed.where(extent <= _WIDEST_DEG).withColumns(
@@ -40,7 +40,7 @@ def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG)
         sized.withColumn("cell_row", F.explode(F.sequence(cell_of("min_lat"), cell_of("max_lat"))))
         .withColumn("rings", F.transform("rings", lambda edges: F.filter(edges, reaches_row)))
         .withColumn("cell_column", F.explode(F.sequence(cell_of("min_lon"), cell_of("max_lon"))))
-        .drop("polygon", "_box")
+        .drop("polygon")
     )
 
 

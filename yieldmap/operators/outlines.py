@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.earth import METRES_PER_DEGREE
-from yieldmap.functions.evaluation import once
+from yieldmap.functions.evaluation import fields_once
 from yieldmap.functions.rings import all_vertices, bounding_box, edge_sum, oriented, ring_edges
 from yieldmap.operators.containment import cell_of, grids_in_use, index_areas
 from yieldmap.workspace import materialise
@@ -23,11 +23,9 @@ def with_measures(areas: DataFrame) -> DataFrame:
     Each outline is measured in a plane that is true to scale at its middle latitude.
     """
     edges = F.flatten(F.transform(F.flatten(F.transform("polygons", oriented)), ring_edges))
-    prepared = areas.withColumn("_box", once(bounding_box(all_vertices(F.col("polygons"))))).withColumn(
-        "_edges", once(edges)
-    )
-    west, south = F.col("_box.min_lon"), F.col("_box.min_lat")
-    narrowing = F.cos(F.radians((south + F.col("_box.max_lat")) / 2))
+    prepared = areas.withColumn("_edges", edges).select("*", fields_once(bounding_box(all_vertices(F.col("polygons")))))
+    west, south = F.col("min_lon"), F.col("min_lat")
+    narrowing = F.cos(F.radians((south + F.col("max_lat")) / 2))
 
     def twice_triangle(e: Column) -> Column:
         # Measuring from the outline's own corner keeps the products small and precise.
@@ -39,14 +37,14 @@ def with_measures(areas: DataFrame) -> DataFrame:
         edge_sum("_edges", lambda e: (e["y1"] + e["y2"] - 2 * south) * twice_triangle(e)).alias("lat_moment"),
         edge_sum("_edges", lambda e: F.hypot((e["x2"] - e["x1"]) * narrowing, e["y2"] - e["y1"])).alias("length"),
     )
-    twice_area = F.col("_sums.twice_area")
+    twice_area = F.col("twice_area")
     measures = {
         "area_m2": F.zeroifnull(twice_area / 2 * narrowing * METRES_PER_DEGREE**2),
-        "perimeter_m": F.zeroifnull(F.col("_sums.length") * METRES_PER_DEGREE),
-        "centre_lon": west + F.try_divide("_sums.lon_moment", 3 * twice_area),
-        "centre_lat": south + F.try_divide("_sums.lat_moment", 3 * twice_area),
+        "perimeter_m": F.zeroifnull(F.col("length") * METRES_PER_DEGREE),
+        "centre_lon": west + F.try_divide("lon_moment", 3 * twice_area),
+        "centre_lat": south + F.try_divide("lat_moment", 3 * twice_area),
     }
-    return prepared.withColumn("_sums", once(sums)).withColumns(measures).drop("_box", "_edges", "_sums")
+    return prepared.select("*", fields_once(sums)).withColumns(measures).select(*areas.columns, *measures)
 
 
 def shared_borders(areas: DataFrame, label: str) -> DataFrame:

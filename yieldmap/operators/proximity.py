@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmap.functions.earth import great_circle_m, position_m
+from yieldmap.functions.earth import chord_m, great_circle_m, position_m
 from yieldmap.operators.ranking import top_k_per_group
 from yieldmap.workspace import materialise
 
@@ -27,7 +27,7 @@ _DIVISIONS_PER_AXIS = 4
 _SMALLEST_CUBE_M = 1e-6
 _TOP_CUBE_CAPACITY = 512
 _INNER_CUBE_CAPACITY = 64
-# Covers rounding, and the difference between a straight line and an arc of up to some kilometres.
+# Far more than the rounding error of a position.
 _SLACK_M = 1e-4
 
 
@@ -43,7 +43,7 @@ def cover_within(
 
     def is_whole() -> Column:
         diagonal = _length([F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in _AXES])
-        return F.greatest(F.col("_farthest"), diagonal) <= radius_m - _SLACK_M
+        return F.greatest(F.col("_farthest"), diagonal) <= chord_m(radius_m) - _SLACK_M
 
     pairs, boxes = _search(origins, sites, radius_m, keys, summaries, lambda reached: reached.where(~is_whole()))
     parts = [pairs, *(reached.where(is_whole()) for reached in boxes)]
@@ -88,7 +88,7 @@ def _search(
     to_look_into: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The origin-site pairs of all uncrowded cubes, and per depth the origin-box pairs within reach."""
-    reach = radius_m + _SLACK_M
+    reach = chord_m(radius_m) + _SLACK_M
     side = max(2 * reach, _MIN_CUBE_M)
     capacity = _TOP_CUBE_CAPACITY
     cube_key = [*keys, "_cube"]
@@ -138,7 +138,8 @@ def _pairs(probes: DataFrame, sites: DataFrame, cube_key: list[str], radius_m: f
     straight_line = _length([F.col(axis) - F.col(f"site_{axis}") for axis in _AXES])
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
     # The straight line settles all but the pairs at the very edge of the radius, without trigonometry.
-    is_near = (straight_line <= radius_m + _SLACK_M) & ((straight_line <= radius_m - _SLACK_M) | (distance <= radius_m))
+    chord = chord_m(radius_m)
+    is_near = (straight_line <= chord + _SLACK_M) & ((straight_line <= chord - _SLACK_M) | (distance <= radius_m))
     return probes.join(sites, cube_key).where(is_near).withColumn("distance_m", distance)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldmap.functions.documents import first_element
+from yieldmap.functions.evaluation import fields_once
 from yieldmap.functions.rings import all_vertices, bounding_box
 from yieldmap.operators.quality import require_rows
-from yieldmap.sources.archive import restore_files, restore_lines
+from yieldmap.sources.archive import restore_lines
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.geojson import features_of, parse_collections, read_geojson_files, unreadable_files
 from yieldmap.sources.listing_files import read_listing_files
@@ -48,9 +49,9 @@ def stage_listing_files(paths: str | list[str], stages: Stages) -> DataFrame:
     return stages.write("listings_raw", listings)
 
 
-def stage_district_files(path: str, stages: Stages) -> DataFrame:
-    """Write GeoJSON files to ``district_features`` and name the unreadable ones in ``district_files_unreadable``."""
-    collections = materialise(parse_collections(read_geojson_files(stages.spark, path)))
+def stage_district_files(files: DataFrame, stages: Stages) -> DataFrame:
+    """Write whole GeoJSON files to ``district_features`` and name the unreadable ones in ``district_files_unreadable``."""
+    collections = materialise(parse_collections(files))
     tables = {"district_features": features_of(collections), "district_files_unreadable": unreadable_files(collections)}
     return stages.write_all(tables)[0]
 
@@ -77,10 +78,15 @@ def load_listings(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return stage_listing_files(restore_lines(read_table(spark, data_dir, "listing_lines")), Stages.at(spark, work_dir))
 
 
-def load_district_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the districts' GeoJSON files and describe each feature: its properties, size and bounds."""
-    inbox = restore_files(read_table(spark, data_dir, "district_files"), "geojson")
-    features = stage_district_files(inbox, Stages.at(spark, work_dir))
+def load_district_features(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, geojson_path: str | None = None
+) -> DataFrame:
+    """Load the districts' GeoJSON files and describe each feature: its properties, size and bounds.
+
+    The files are those under ``geojson_path``, or else those that the archive holds, one whole file per row.
+    """
+    files = read_geojson_files(spark, geojson_path) if geojson_path else read_table(spark, data_dir, "district_files")
+    features = stage_district_files(files, Stages.at(spark, work_dir))
     polygons = F.coalesce("polygons", F.array())
     code, name, households = (F.try_element_at("properties", F.lit(key)) for key in ("code", "name", "households"))
     return features.select(
@@ -93,7 +99,7 @@ def load_district_features(spark: SparkSession, data_dir: str, work_dir: str | N
         F.size(polygons).alias("polygon_count"),
         F.size(F.flatten(polygons)).alias("ring_count"),
         F.size(all_vertices(polygons)).alias("vertex_count"),
-        F.inline(F.array(bounding_box(all_vertices(polygons)))),
+        fields_once(bounding_box(all_vertices(polygons))),
     )
 
 

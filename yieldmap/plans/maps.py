@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldmap.functions.numbers import plain_decimal
 from yieldmap.functions.postcodes import full_postcode, normalise_postcode, sector_of
-from yieldmap.operators.cleaning import only_points
+from yieldmap.operators.cleaning import POINT, only_points
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.containment import index_areas, lowest_containing
 from yieldmap.operators.dissolving import dissolve
@@ -18,8 +18,6 @@ from yieldmap.sources.geojson import labelled_outlines
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise
 
-POINT = ["lat", "lon"]
-
 
 def postcode_area_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outline's surface, border length and centre of gravity, for densities and map labels."""

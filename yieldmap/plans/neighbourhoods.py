@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from yieldmap.functions.earth import map_tile
 from yieldmap.functions.income import ENTIRE_HOME
+from yieldmap.operators.cleaning import POINT
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.joins import attach
 from yieldmap.operators.proximity import cover_within, nearest_sites, summarise_within
@@ -17,7 +18,6 @@ from yieldmap.operators.ranking import top_k_per_group
 from yieldmap.plans.inputs import located_listings
 from yieldmap.workspace import materialise
 
-POINT = ["lat", "lon"]
 MERCATOR_LIMIT_DEG = 85
 
 

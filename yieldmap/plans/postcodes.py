@@ -11,7 +11,7 @@ from yieldmap.functions.postcodes import (
     postcode_class,
     sector_of,
 )
-from yieldmap.operators.cleaning import only_full_postcodes, only_points, with_point
+from yieldmap.operators.cleaning import POINT, only_full_postcodes, only_points, with_point
 from yieldmap.operators.containment import containing_areas, index_areas
 from yieldmap.operators.geocoding import COORDINATES, nearest_address, with_repaired_postcode
 from yieldmap.operators.income import with_listing_income
@@ -22,8 +22,6 @@ from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import scratch_folder
 
-POINT = ["lat", "lon"]
-
 
 def classify_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which repair each listing's postcode needs, and whether that takes its coordinates."""

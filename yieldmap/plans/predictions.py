@@ -18,7 +18,7 @@ from yieldmap.models.commonest import predict_commonest
 from yieldmap.models.forecast import forecast_means
 from yieldmap.models.local_prices import LocalPriceModel
 from yieldmap.models.segments import with_segments
-from yieldmap.operators.cleaning import only_full_postcodes, parse_listing_numbers, with_point
+from yieldmap.operators.cleaning import POINT, only_full_postcodes, parse_listing_numbers, with_point
 from yieldmap.operators.joins import attach
 from yieldmap.operators.proximity import nearest_sites
 from yieldmap.operators.quantiles import exact_quantiles
@@ -33,7 +33,6 @@ PLAUSIBLE_PRICE = (10, 2_000)
 AREA_KNOTS_SQM = (6, 12, 25, 50, 150)
 # Nested map cells about 1.7 km, 430 m and 110 m high.
 PLACE_CELLS_PER_DEGREE = {"quarter": 64, "block": 256, "street": 1024}
-POINT = ["lat", "lon"]
 
 
 def predict_rent(spark: SparkSession, data_dir: str) -> DataFrame:

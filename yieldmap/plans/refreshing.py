@@ -12,8 +12,7 @@ from yieldmap.functions.postcodes import postcode_key
 from yieldmap.operators.cleaning import RENTAL_COSTS
 from yieldmap.operators.income import with_rental_income
 from yieldmap.operators.sequences import latest_per_key
-from yieldmap.sources.archive import restore_files
-from yieldmap.sources.folders import matching_paths
+from yieldmap.sources.archive import restore_named_files
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.rental_files import DOCUMENT_FIELDS, documents_in, with_rental_id
 from yieldmap.sources.tables import read_table
@@ -116,8 +115,7 @@ def upsert_rental_store(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def incremental_income_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the rental averages from the delivered files in three runs, the last offered the first's again."""
-    inbox = restore_files(read_table(spark, data_dir, "rental_lines"), "raw_line")
-    files = matching_paths(spark, f"{inbox}/file_name=*")
+    files = restore_named_files(read_table(spark, data_dir, "rental_lines"))
     third = math.ceil(len(files) / 3)
     first, second, last = files[:third], files[third : 2 * third], files[2 * third :]
     averages = RunningAverages(spark, f"{work_dir or scratch_folder(spark, 'refresh')}/rental_averages")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmap.functions.documents import first_element
-from yieldmap.functions.evaluation import once
+from yieldmap.functions.evaluation import fields_once, once
 from yieldmap.functions.numbers import first_number
 from yieldmap.functions.times import availability_period, month_from_number, month_number, utc_day, utc_month
 from yieldmap.operators.cleaning import only_full_postcodes
@@ -29,7 +29,7 @@ MAX_SUPPLY_MONTHS = 62
 def rent_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of the rent per square metre, by sector and size of the home."""
     amounts = F.struct(first_number("rent").alias("rent"), first_number("area_sqm").alias("area"))
-    rentals = _rentals(spark, data_dir).select("sector", once(amounts).alias("amounts")).select("sector", "amounts.*")
+    rentals = _rentals(spark, data_dir).select("sector", fields_once(amounts))
     rent, area = F.col("rent"), F.col("area")
     size_band = F.when(area < SMALL_BELOW_SQM, "small").when(area < MEDIUM_BELOW_SQM, "medium").otherwise("large")
     rates = rentals.where((rent > 0) & (area > 0)).select(
@@ -72,11 +72,11 @@ def monthly_available_supply(
         raise ValueError(f"A report covers 1 to {MAX_SUPPLY_MONTHS} months.")
     start, end = availability_period("availability")
     offers = _rentals(spark, data_dir).select(
-        "sector", first_element("_id").alias("rental_id"), once(F.struct(start.alias("start"), end.alias("end"))).alias("period")
+        "sector", first_element("_id").alias("rental_id"), fields_once(F.struct(start.alias("start"), end.alias("end")))
     )
     origin = month_number(F.lit(first_month))
-    spans = offers.where(F.col("rental_id").isNotNull() & (F.col("period.start") <= F.col("period.end"))).withColumns(
-        {"first": month_number("period.start") - origin, "last": month_number("period.end") - origin}
+    spans = offers.where(F.col("rental_id").isNotNull() & (F.col("start") <= F.col("end"))).withColumns(
+        {"first": month_number("start") - origin, "last": month_number("end") - origin}
     )
     adverts = (
         spans.where((F.col("first") < months) & (F.col("last") >= 0))

@@ -6,6 +6,7 @@ same readers serve the archive and a live inbox.
 
 from pyspark.sql import DataFrame
 
+from yieldmap.sources.folders import matching_paths
 from yieldmap.workspace import scratch_folder
 
 _MIN_LANDED_FILES = 24
@@ -19,14 +20,14 @@ def restore_lines(lines: DataFrame) -> str:
     return folder
 
 
-def restore_files(rows: DataFrame, content: str) -> str:
-    """Write each archived file's ``content`` to a folder ``file_name=...`` and return their parent.
+def restore_named_files(lines: DataFrame) -> list[str]:
+    """Write archived lines to one folder per ``file_name`` and return these folders.
 
     A file that is too large for one task is written in several parts.
     """
-    folder = scratch_folder(rows.sparkSession, "inbox")
-    rows.select("file_name", content).hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
-    return folder
+    folder = scratch_folder(lines.sparkSession, "inbox")
+    lines.select("file_name", "raw_line").hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
+    return matching_paths(lines.sparkSession, f"{folder}/file_name=*")
 
 
 def restore_landed_files(records: DataFrame) -> str:

@@ -19,14 +19,12 @@ _COLLECTION = """
 
 
 def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and whole ``geojson`` text of every file under ``path``.
+    """``file_name`` and whole ``geojson`` text of every file under ``path``, compact or spread over lines.
 
-    A file cannot be split, so parallelism comes from having many. A file inside a folder named
-    ``file_name=...`` takes its name from that folder.
+    A file cannot be split, so parallelism comes from having many.
     """
-    files = spark.read.text(path, wholetext=True)
-    name = F.col("file_name" if "file_name" in files.columns else "_metadata.file_name")
-    return files.select(name.cast("string").alias("file_name"), F.col("value").alias("geojson"))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("geojson"))
 
 
 def parse_collections(files: DataFrame) -> DataFrame:

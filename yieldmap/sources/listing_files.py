@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmap.functions.evaluation import fields_once
+
 LISTING_COLUMNS = (
     "zipcode",
     "latitude",
@@ -25,4 +27,4 @@ def read_listing_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     """
     line = F.col("value")
     lines = spark.read.text(paths, recursiveFileLookup=True).where(line.rlike(r"\S") & (line != HEADER))
-    return lines.select(F.inline(F.array(F.from_csv(line, LISTING_SCHEMA, {"escape": '"'}))))
+    return lines.select(fields_once(F.from_csv(line, LISTING_SCHEMA, {"escape": '"'})))

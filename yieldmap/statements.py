@@ -16,8 +16,13 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A job's statement, preceded by the common table expressions that all statements may use."""
-    return f"WITH {_COMMON_TABLES.read_text('utf-8')}\nSELECT * FROM (\n{_files()[name].read_text('utf-8')})"
+    """A job's statement, ready to run."""
+    return with_common_tables(_files()[name].read_text("utf-8"))
+
+
+def with_common_tables(sql: str) -> str:
+    """The query, preceded by the common table expressions that all statements may use."""
+    return f"WITH {_COMMON_TABLES.read_text('utf-8')}\nSELECT * FROM (\n{sql})"
 
 
 def _files() -> dict[str, Path]:
