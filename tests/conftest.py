@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

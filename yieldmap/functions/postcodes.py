@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 FULL_POSTCODE = r"^[0-9]{4}[A-Z]{2}\z"
 SECTOR_ONLY = r"^[0-9]{4}\z"
+_WELL_WRITTEN = r"^[0-9]{4} ?[A-Z]{2}\z"
 
 # Java's \b counts accented letters as part of a word, so the ASCII boundaries are spelt out.
 _WORD_START = "(?<![0-9A-Za-z_])"
@@ -17,20 +18,17 @@ CLASSES_TO_GEOCODE = ("missing", "partial", "junk")
 
 def normalise_postcode(text: Column | str, upper: bool = True) -> Column:
     """The text's ASCII letters and digits, upper-cased unless ``upper`` is false. May be empty."""
-    text = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(text, "[^0-9A-Za-z]+", "")
-    # Most texts need no change, and testing for that costs a fraction of rewriting them.
-    return F.when(text.rlike(FULL_POSTCODE), text).otherwise(F.upper(stripped) if upper else stripped)
+    return _well_written_or(text, _letters_and_digits(text, upper))
 
 
 def postcode_key(text: Column | str) -> Column:
     """The normalised text, whatever its shape; null if nothing remains."""
-    return F.nullif(normalise_postcode(text), F.lit(""))
+    return _well_written_or(text, F.nullif(_letters_and_digits(text), F.lit("")))
 
 
 def full_postcode(text: Column | str) -> Column:
     """The normalised text if it is four digits and two letters, else null."""
-    return F.regexp_substr(normalise_postcode(text), F.lit(FULL_POSTCODE))
+    return _well_written_or(text, F.regexp_substr(_letters_and_digits(text), F.lit(FULL_POSTCODE)))
 
 
 def extract_postcode(text: Column | str, strict: bool = True) -> Column:
@@ -43,7 +41,7 @@ def extract_postcode(text: Column | str, strict: bool = True) -> Column:
 
 def embedded_postcode(text: Column | str) -> Column:
     """The normalised postcode inside a text such as ``Lowlands 4821 KL``, else null."""
-    return postcode_key(extract_postcode(text))
+    return F.when(F.rlike(text, F.lit(STRICT_POSTCODE)), _letters_and_digits(extract_postcode(text), upper=False))
 
 
 def postcode_class(text: Column | str) -> Column:
@@ -65,3 +63,14 @@ def sector_of(postcode: Column | str) -> Column:
 def region_of(postcode: Column | str) -> Column:
     """The first two digits of a full postcode."""
     return F.substring(postcode, 1, 2)
+
+
+def _letters_and_digits(text: Column | str, upper: bool = True) -> Column:
+    stripped = F.regexp_replace(text, "[^0-9A-Za-z]+", "")
+    return F.upper(stripped) if upper else stripped
+
+
+def _well_written_or(text: Column | str, otherwise: Column) -> Column:
+    """Most postcodes need at most a space removed, which costs a fraction of a regular replacement."""
+    unspaced = F.replace(text, F.lit(" "))
+    return F.when(F.rlike(text, F.lit(_WELL_WRITTEN)), unspaced).otherwise(otherwise)

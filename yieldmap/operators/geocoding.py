@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.earth import is_point
-from yieldmap.functions.evaluation import fields_once
+from yieldmap.functions.evaluation import once
 from yieldmap.functions.postcodes import embedded_postcode, full_postcode, postcode_key
 from yieldmap.operators.cleaning import only_points
 from yieldmap.operators.containment import index_areas, lowest_containing
@@ -74,9 +74,8 @@ def with_repaired_postcode(listings: DataFrame, geocoder: Geocoder) -> DataFrame
     listings are shuffled, and the geocoder sees each of their locations once. What it cannot place
     is ``unresolved``, even if the text held the four digits.
     """
-    candidates = F.struct(full_postcode("zipcode").alias("_full"), embedded_postcode("zipcode").alias("_embedded"))
-    read = listings.select("*", fields_once(candidates))
-    from_text = F.coalesce("_full", "_embedded")
+    read = listings.withColumn("_full", once(full_postcode("zipcode")))
+    from_text = F.coalesce("_full", embedded_postcode("zipcode"))
     method = F.when(F.col("_full").isNotNull(), "kept").otherwise("extracted")
     stated = read.where(from_text.isNotNull()).withColumns({"postal_code": from_text, "method": method})
 
@@ -85,4 +84,4 @@ def with_repaired_postcode(listings: DataFrame, geocoder: Geocoder) -> DataFrame
     geocoded = attach(broken, answers.withColumnRenamed("postcode", "_answer"), COORDINATES).withColumns(
         {"postal_code": postcode_key("_answer"), "method": F.coalesce("method", F.lit("unresolved"))}
     )
-    return stated.unionByName(geocoded.drop("_answer")).drop("_full", "_embedded")
+    return stated.unionByName(geocoded.drop("_answer")).drop("_full")
