@@ -14,7 +14,16 @@ from yieldmap.sources.listing_files import HEADER
 POSTCODES = ["1000AA", "1000AB", "1000AC", "1001AA", "2000ZZ"]
 POSTCODE_TEXTS = [
     *POSTCODES * 3,
-    *("1000 aa", "1000-AB", " 1001 AA ", "Town 1000 AC", "é1000 AB town", "x1000 AB", "1000 ABé x", "1000 AA / 2000 ZZ"),
+    *(
+        "1000 aa",
+        "1000-AB",
+        " 1001 AA ",
+        "Town 1000 AC",
+        "é1000 AB town",
+        "x1000 AB",
+        "1000 ABé x",
+        "1000 AA / 2000 ZZ",
+    ),
     *("1000", "1000 ", "1000\n", "１０００ AA", "1000ßa", "342HUIS", "-", "", None, None, None),
 ]
 AMOUNTS = [
@@ -26,12 +35,34 @@ AVAILABILITIES = [
     *("01-01-2026 - open-ended", "01-01-2020 - 31-12-2023", "29-02-2025 - open-ended", "02-07-2025 - 01-07-2025"),
     *("1-7-2025 - open-ended", "01-07-2025 - 31-11-2025", "01-07-2025 - open-ended\n", "immediately", None),
 ]
-ID_LISTS = [["a"], ["a"], ["b", "a"], ["B"], ["c", "d", "c"], ["d", None, "e"], [None, "f"], ["é"], [""], [" a"], [], None]
-ROOM_TYPES = [*["Entire home/apt"] * 4, "Private room", "Private room", "Shared room", "private room", "Private room ", None]
+ID_LISTS = [
+    ["a"], ["a"], ["b", "a"], ["B"], ["c", "d", "c"], ["d", None, "e"], [None, "f"], ["é"], [""], [" a"], [], None
+]
+ROOM_TYPES = [
+    *["Entire home/apt"] * 4, "Private room", "Private room", "Shared room", "private room", "Private room ", None
+]
 COUNTS = ["1", "1.0", " 1 ", "1", "2", "0", "-0", "-1", "4+", "NaN", "1e0", None]
 PRICES = ["80", "80", "80.0", "85.50", " 120 ", "0", "-1", "9999", "$90.00", "85,50", "+5", ".5", "7\n", None]
-TIME_TEXTS = ["2025-07-01T04:10:56Z", "2025-06-30T23:59:59Z", "2025-07-01T00:00:00Z", "2025-02-30T00:00:00Z", "2025-07-01", "now", None]
-BROKEN_LINES = ['{"_id":["a"],"rent":"€ 5', '{"_id":["a"]} and more', '{"rent":1}{"rent":2}', '[{"rent":1}]', "null", "7", "{'rent':1}", "", "  "]
+TIME_TEXTS = [
+    "2025-07-01T04:10:56Z",
+    "2025-06-30T23:59:59Z",
+    "2025-07-01T00:00:00Z",
+    "2025-02-30T00:00:00Z",
+    "2025-07-01",
+    "now",
+    None,
+]
+BROKEN_LINES = [
+    '{"_id":["a"],"rent":"€ 5',
+    '{"_id":["a"]} and more',
+    '{"rent":1}{"rent":2}',
+    '[{"rent":1}]',
+    "null",
+    "7",
+    "{'rent':1}",
+    "",
+    "  ",
+]
 # Around the crossing of equator and prime meridian, across the date line, and at a pole.
 SPOTS = [*[(0.0, 0.0)] * 6, (0.0005, 179.9999), (0.0005, -179.9999), (89.9999, 10.0), (89.9999, -170.0), (20.0, 20.0)]
 BROKEN_POINTS = [(None, None), ("0.0001", None), ("NaN", "NaN"), ("91", "0"), ("0,0001", "0,0001"), ("0.0003", "180.5")]
@@ -112,7 +143,9 @@ def _line(pick: random.Random) -> str:
         "landlord": pick.choice([{}, {"since": 2017, "OBJECT": [1.5]}]),
     }
     chosen = pick.sample(sorted(fields), pick.randint(len(fields) - 3, len(fields)))
-    return pick.choice(["", " "]) + json.dumps({name: fields[name] for name in chosen}, ensure_ascii=pick.random() < 0.5)
+    return pick.choice(["", " "]) + json.dumps(
+        {name: fields[name] for name in chosen}, ensure_ascii=pick.random() < 0.5
+    )
 
 
 def _listing_lines(pick: random.Random) -> list[tuple]:
@@ -151,7 +184,10 @@ def _postcode_areas() -> list[tuple]:
         ("1000AA", [[box(0, 0, 0.001, 0.001)[::-1], hole]]),
         ("1000AB", [[box(-0.001, 0, 0, 0.001)[::-1]], [hole]]),
         ("1000AC", [[box(-0.001, -0.001, 0, 0)]]),
-        ("1001AA", [[[[-0.0005, -0.0005], [0.0015, -0.0005], [0.0002, -0.0001], [0.0001, 0.0001], [-0.0005, -0.0005]]]]),
+        (
+            "1001AA",
+            [[[[-0.0005, -0.0005], [0.0015, -0.0005], [0.0002, -0.0001], [0.0001, 0.0001], [-0.0005, -0.0005]]]],
+        ),
         ("1002AA", [[box(0.001, 0, 0.002, 0.001)]]),
         ("1002AB", [[box(0.002, 0, 0.003, 0.001)]]),
         ("1002AC", [[box(5, 5, 5.001, 5.001)]]),
@@ -169,7 +205,11 @@ def _district_files() -> list[tuple]:
 
     features = [
         feature({"code": "D2", "name": 'Ëast "end"', "households": 40}, "Polygon", [box(0, -1, 1, 1)]),
-        feature({"code": "D1", "households": 0}, "MultiPolygon", [[box(-1, 0, 0.0003, 1), box(-0.001, 0.0005, -0.0005, 0.001)]]),
+        feature(
+            {"code": "D1", "households": 0},
+            "MultiPolygon",
+            [[box(-1, 0, 0.0003, 1), box(-0.001, 0.0005, -0.0005, 0.001)]],
+        ),
         feature({"code": None, "name": "Nameless"}, "Polygon", [box(-1, -1, 0, 0)]),
         feature({"code": "D0"}, "Point", [0, 0]),
         feature(None, None, None),
@@ -200,6 +240,12 @@ def _replies(pick: random.Random, listings: list[tuple]) -> list[tuple]:
     bodies += ['{"address": {"postcode": "1000 AC"', "<h1>Slow down</h1>", "", None]
     asked = [pick.choice(listings)[2:4] for _ in range(250)]
     return [
-        (number, *point, JULY + timedelta(hours=pick.randint(-30, 30)), pick.choice([200, 200, 429, 503, None]), pick.choice(bodies))
+        (
+            number,
+            *point,
+            JULY + timedelta(hours=pick.randint(-30, 30)),
+            pick.choice([200, 200, 429, 503, None]),
+            pick.choice(bodies),
+        )
         for number, point in enumerate(asked)
     ]

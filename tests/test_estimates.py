@@ -46,7 +46,8 @@ def reshuffled(data_dir, folder, *tables):
 def test_income_quantiles_are_close_in_rank(spark, any_dir):
     incomes = exact(any_dir, "SELECT unnest([sector, 'all']) AS sector, income FROM rental_rows WHERE is_full")
     estimates = result(approx_income_quantiles, spark, any_dir)
-    assert sorted(zip(estimates.sector, estimates.quantile_pct, strict=True)) == sorted(product(set(incomes.sector), (50, 90, 99)))
+    groups = sorted(product(set(incomes.sector), (50, 90, 99)))
+    assert sorted(zip(estimates.sector, estimates.quantile_pct, strict=True)) == groups
     for row in estimates.itertuples():
         group, share = incomes.income[incomes.sector == row.sector], row.quantile_pct / 100
         assert row.row_count == len(group)
@@ -95,19 +96,29 @@ def test_lead_chances_match_all_possible_redraws(spark):
     rows = [(postcode[:4], postcode, income) for postcode, values in incomes.items() for income in values]
     chances = lead_chances(frame(spark, rows, "sector string, postal_code string, income double")).collect()
     assert {row.postal_code: row.lead_chance for row in chances} == pytest.approx(expected, abs=0.08)
-    assert {row.postal_code: row.income_count for row in chances} == {code: len(values) for code, values in incomes.items()}
+    assert {row.postal_code: row.income_count for row in chances} == {
+        code: len(values) for code, values in incomes.items()
+    }
 
 
 def test_lead_chances_add_up_and_repeat(spark, any_dir, tmp_path):
     chances = result(ranking_stability, spark, any_dir)
     assert np.allclose(chances.groupby(chances.postal_code.str[:4]).lead_chance.sum(), 1)
-    assert_same_rows(ranking_stability(spark, reshuffled(any_dir, tmp_path, "listings")).collect(), chances.to_numpy().tolist())
+    assert_same_rows(
+        ranking_stability(spark, reshuffled(any_dir, tmp_path, "listings")).collect(), chances.to_numpy().tolist()
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "rows", "lowest", "highest", "max_error_share"),
     [
-        (predictions.predict_rent, "SELECT DISTINCT crawl_id AS id, rent_no AS price FROM rental_rows WHERE area_no > 0", 100, 10_000, 0.35),
+        (
+            predictions.predict_rent,
+            "SELECT DISTINCT crawl_id AS id, rent_no AS price FROM rental_rows WHERE area_no > 0",
+            100,
+            10_000,
+            0.35,
+        ),
         (predictions.predict_listing_price, "SELECT listing_id AS id, price FROM listing_rows", 10, 2_000, 0.45),
     ],
 )
@@ -126,21 +137,35 @@ def test_price_models_beat_the_median(spark, any_dir, data_dir, job, rows, lowes
 def test_held_out_prices_never_reach_the_model(spark, tmp_path):
     def estimates(folder, held_out_price):
         listings = [
-            (n, None, f"52.00{n % 7}", "4.0", "Entire home/apt", "2", str(n % 3), str(90 + n if n % 5 else held_out_price), None)
+            (
+                n,
+                None,
+                f"52.00{n % 7}",
+                "4.0",
+                "Entire home/apt",
+                "2",
+                str(n % 3),
+                str(90 + n if n % 5 else held_out_price),
+                None,
+            )
             for n in range(40)
         ]
-        return predictions.predict_listing_price(spark, write_tables(folder, listings=listings)).drop("actual_price").collect()
+        predicted = predictions.predict_listing_price(spark, write_tables(folder, listings=listings))
+        return predicted.drop("actual_price").collect()
 
     assert_same_rows(estimates(tmp_path / "cheap", 10), estimates(tmp_path / "dear", 2000))
 
 
 def test_bedrooms_beat_the_commonest_count(spark, any_dir, data_dir):
-    training = exact(any_dir, "SELECT bedrooms FROM listing_rows WHERE bedrooms IS NOT NULL AND listing_id % 5 <> 0").bedrooms
+    training = exact(
+        any_dir, "SELECT bedrooms FROM listing_rows WHERE bedrooms IS NOT NULL AND listing_id % 5 <> 0"
+    ).bedrooms
     imputed = result(predictions.impute_bedrooms, spark, any_dir)
     assert imputed.predicted_bedrooms.isin(training).all()
     if any_dir == data_dir:
         test = imputed[imputed.data_split == "test"]
-        assert (test.predicted_bedrooms != test.actual_bedrooms).sum() <= 0.5 * (test.actual_bedrooms != training.mode()[0]).sum()
+        mistakes = (test.predicted_bedrooms != test.actual_bedrooms).sum()
+        assert mistakes <= 0.5 * (test.actual_bedrooms != training.mode()[0]).sum()
 
 
 def test_postcodes_are_learnt_from_locations(spark, any_dir, data_dir):
@@ -159,7 +184,8 @@ def test_segments_are_compact_and_independent_of_layout(spark, any_dir, tmp_path
         any_dir,
         """
         FROM (SELECT code, median(rent_no) FROM rental_rows WHERE is_full AND rent_no > 0 GROUP BY code)
-        JOIN (SELECT code, median(price), count(*) FROM listing_rows WHERE is_full AND price > 0 GROUP BY code) USING (code)
+        JOIN (SELECT code, median(price), count(*) FROM listing_rows WHERE is_full AND price > 0 GROUP BY code)
+        USING (code)
         """,
     )
     assert_same_rows(segments.drop(columns="segment").to_numpy().tolist(), medians.to_numpy().tolist())
@@ -202,7 +228,15 @@ def test_homes_are_matched_by_postcode_size_and_price_order(spark, tmp_path):
         ("no listing", "1000AC", "30 m2", "900", "1 person"),
     ]
     rentals = [
-        {"crawl_id": n, "_id": [name], "postal_code": code, "area_sqm": area, "rent": rent, "match_capacity": seeks, "crawled_at": JULY}
+        {
+            "crawl_id": n,
+            "_id": [name],
+            "postal_code": code,
+            "area_sqm": area,
+            "rent": rent,
+            "match_capacity": seeks,
+            "crawled_at": JULY,
+        }
         for n, (name, code, area, rent, seeks) in enumerate(adverts)
     ]
     listings = [
@@ -213,5 +247,9 @@ def test_homes_are_matched_by_postcode_size_and_price_order(spark, tmp_path):
         (5, "1000 AB", None, None, "Entire home/apt", "2", "1", "90", None),
     ]
     data_dir = write_tables(tmp_path, rentals=rentals * 2, listings=listings, address_points=[(1, "1000AA", 52.0, 4.0)])
-    matches = match_homes_across_markets(spark, data_dir).select("rental_id", "listing_id", "break_even_nights", "confidence")
-    assert_same_rows(matches.collect(), [("only flat", 1, 10.0, 1.0), ("dear room", 3, 10.0, 0.5), ("cheap room", 2, 10.0, 0.5)])
+    matches = match_homes_across_markets(spark, data_dir).select(
+        "rental_id", "listing_id", "break_even_nights", "confidence"
+    )
+    assert_same_rows(
+        matches.collect(), [("only flat", 1, 10.0, 1.0), ("dear room", 3, 10.0, 0.5), ("cheap room", 2, 10.0, 0.5)]
+    )

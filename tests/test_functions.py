@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tests.building import frame
 from yieldmap.functions.documents import first_element, json_object, message_digest, utf8_text
 from yieldmap.functions.income import ENTIRE_HOME, PRIVATE_ROOM, SHARED_ROOM
-from yieldmap.functions.numbers import first_number, magnitude_band, plain_decimal
+from yieldmap.functions.numbers import first_number, magnitude_band, plain_decimal, whole_amount
 from yieldmap.functions.postcodes import embedded_postcode, normalise_postcode, postcode_class
 from yieldmap.functions.times import availability_period, iso_time, utc_day
 from yieldmap.operators.cleaning import fill_missing_costs
@@ -31,6 +31,8 @@ def test_numbers_are_read_without_ever_failing(spark, settings, ansi):
     assert_maps(spark, first_number, firsts)
     decimals = {"2": 2, " -1.50 ": -1.5, "NaN": None, "$90": None, "85,50": None, "1e3": None, "7\n": None, "1.": None}
     assert_maps(spark, plain_decimal, decimals)
+    grouped = {"€ 1.250,50": 1250.5, "€\xa0650,-": 650, "1.000.000": 1e6, "12.5": 12, "€": None, None: None}
+    assert_maps(spark, whole_amount, {**grouped, "2 rooms, € 900,-": 900, "EUR 700 for 12 months": 700, "650 €": 650})
 
 
 def test_magnitude_bands_follow_the_order_of_values(spark):
@@ -67,7 +69,9 @@ def test_normalising_twice_changes_nothing(spark):
 
 
 def test_first_element_of_odd_lists(spark):
-    assert results(spark, first_element, [["a", "b"], [], None, [None, "b"]], "array<string>") == ["a", None, None, None]
+    assert results(
+        spark, first_element, [["a", "b"], [], None, [None, "b"]], "array<string>"
+    ) == ["a", None, None, None]
 
 
 def test_only_one_complete_object_is_a_document(spark):
@@ -75,7 +79,9 @@ def test_only_one_complete_object_is_a_document(spark):
     broken = ['{"a":"x"', '{"a":"x"} y', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]}', '[{"a":"x"}]']
     broken += ["{'a':'x'}", '{"a":NaN}', '{"a":"x",}', '{"a":"\\q"}', '{"b":"raw\ttab"}', "null", '""', "", None]
     whole = {' {"b":[1],"a":"x"} ': {"a": "x"}, "{}": {"a": None}, '{"a":7}': {"a": "7"}}
-    assert_maps(spark, lambda text: json_object(text, StructType.fromDDL("a string")), {**dict.fromkeys(broken), **whole})
+    assert_maps(
+        spark, lambda text: json_object(text, StructType.fromDDL("a string")), {**dict.fromkeys(broken), **whole}
+    )
 
 
 def test_bytes_that_are_not_utf8_are_no_text(spark):
@@ -117,7 +123,9 @@ def test_room_filter_and_listing_income(spark):
     }
     dropped = [(PRIVATE_ROOM, "0"), (PRIVATE_ROOM, "2"), (PRIVATE_ROOM, None), (None, "2"), (None, None)]
     rooms = [*kept, *dropped]
-    rows = [{"listing_id": n, "room_type": kind, "bedrooms": beds, "price": "100"} for n, (kind, beds) in enumerate(rooms)]
+    rows = [
+        {"listing_id": n, "room_type": kind, "bedrooms": beds, "price": "100"} for n, (kind, beds) in enumerate(rooms)
+    ]
     incomes = with_listing_income(frame(spark, rows, "listings")).collect()
     assert {rooms[row.listing_id]: row.income for row in incomes} == kept
 

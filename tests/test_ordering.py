@@ -91,7 +91,8 @@ def test_quantiles_are_exact(spark):
     shares = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
     found = exact_quantiles(frame(spark, rows, "key string, value double"), ["key"], "value", shares)
     expected = [
-        (key, len(values), np.mean(values), *np.quantile(values, list(shares.values()))) for key, values in groups.items()
+        (key, len(values), np.mean(values), *np.quantile(values, list(shares.values())))
+        for key, values in groups.items()
     ]
     assert_same_rows(found.collect(), expected)
 
@@ -150,5 +151,7 @@ def test_values_spread_layer_by_layer(spark):
         layer = {node: np.mean([layer[other] for other in neighbours[node] if other in layer]) for node in ahead}
         hops += 1
 
-    spread = spread_values(frame(spark, list(known.items()), "node bigint, value double"), frame(spark, links, "a bigint, b bigint"))
+    spread = spread_values(
+        frame(spark, list(known.items()), "node bigint, value double"), frame(spark, links, "a bigint, b bigint")
+    )
     assert_same_rows(spread.collect(), [(node, *estimate) for node, estimate in expected.items()])

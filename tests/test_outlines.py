@@ -34,7 +34,10 @@ def star(pick, lon, lat, radius, corners):
     """A ring that is not convex, running either way."""
     angles = [2 * math.pi * (corner + pick.random() / 2) / corners for corner in range(corners)]
     reaches = [radius * pick.uniform(0.5, 1) for _ in angles]
-    ring = [[lon + reach * math.cos(angle), lat + reach * math.sin(angle)] for angle, reach in zip(angles, reaches, strict=True)]
+    ring = [
+        [lon + reach * math.cos(angle), lat + reach * math.sin(angle)]
+        for angle, reach in zip(angles, reaches, strict=True)
+    ]
     return [*ring, ring[0]][:: pick.choice([1, -1])]
 
 
@@ -106,7 +109,8 @@ def test_only_a_common_area_is_an_overlap(spark):
 def clearly_overlap(a, b) -> bool:
     """Without touching edges, two surfaces overlap if edges cross or a vertex of one lies in the other."""
     edges_a, edges_b = (
-        np.array([edge for polygon in shape for ring in polygon for edge in zip(ring, ring[1:], strict=False)]) @ [1, 1j]
+        np.array([edge for polygon in shape for ring in polygon for edge in zip(ring, ring[1:], strict=False)])
+        @ [1, 1j]
         for shape in (a, b)
     )
 

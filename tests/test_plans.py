@@ -24,13 +24,17 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(60_000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("name", ["geocode_point_in_polygon", "geocode_nearest", "repair_effect_on_income", "comparable_listing_prices"])
+@pytest.mark.parametrize(
+    "name", ["geocode_point_in_polygon", "geocode_nearest", "repair_effect_on_income", "comparable_listing_prices"]
+)
 def test_spatial_joins_are_equi_joins_without_python(spark, odd_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan_of(jobs()[name](spark, odd_dir)))
 

@@ -76,7 +76,8 @@ def test_a_long_radius_is_measured_along_the_surface(spark):
     sites = [(1, "a", 0.0, 8.99), (2, "a", 0.0, 8.995)]
     assert distance_m(0, 0, 0, 8.99) < 1e6 < distance_m(0, 0, 0, 8.995)
     origins = frame(spark, [(0.0, 0.0)], "lat double, lon double")
-    assert [row.id for row in proximity.nearest_sites(origins, frame(spark, sites, SITES), 1e6, "id", 2).collect()] == [1]
+    nearest = proximity.nearest_sites(origins, frame(spark, sites, SITES), 1e6, "id", 2)
+    assert [row.id for row in nearest.collect()] == [1]
 
 
 def test_a_crowd_is_summarised_instead_of_paired(spark):

@@ -22,7 +22,13 @@ from yieldmap.sources.listing_files import HEADER
 from yieldmap.sources.stages import IncompleteStageError, Stages
 
 RENTALS = [
-    {"postalCode": "1011AA", "rent": "€ 500", "additionalCostsRaw": "€ 50", "registrationCost": "€ 25", "deposit": "900"},
+    {
+        "postalCode": "1011AA",
+        "rent": "€ 500",
+        "additionalCostsRaw": "€ 50",
+        "registrationCost": "€ 25",
+        "deposit": "900",
+    },
     {"postalCode": "1011 aa", "rent": "€ 700", "registrationCost": "-"},
     {"postalCode": "1012BB", "rent": 900},
     {"postalCode": "9999ZZ", "rent": "€ 300"},
@@ -45,8 +51,12 @@ def job(spark, tmp_path):
     outlines = by_outline(frame(spark, [(1, "1012BB", [OUTLINE])], "postcode_areas"))
 
     def run(geocoder=outlines, **options):
-        rentals, listings, stages, output = (str(tmp_path / name) for name in ("rentals.json", "listings.csv", "stages", "output"))
-        return [tuple(row) for row in run_ranking(spark, rentals, listings, geocoder, stages, output, **options).collect()]
+        rentals, listings, stages, output = (
+            str(tmp_path / name) for name in ("rentals.json", "listings.csv", "stages", "output")
+        )
+        return [
+            tuple(row) for row in run_ranking(spark, rentals, listings, geocoder, stages, output, **options).collect()
+        ]
 
     return run
 
@@ -91,7 +101,9 @@ def test_violations_are_reported_and_stop_the_job_on_request(tmp_path, job, capl
 def test_the_command_line_ranks_from_files(spark, tmp_path, job, capsys):
     feature = {"properties": {"pc6": "1012BB"}, "geometry": {"type": "Polygon", "coordinates": OUTLINE}}
     (tmp_path / "map.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": [feature]}, indent=1))
-    paths = {"rentals": "rentals.json", "listings": "listings.csv", "geojson": "map.geojson", "stages": "s", "output": "o"}
+    paths = {
+        "rentals": "rentals.json", "listings": "listings.csv", "geojson": "map.geojson", "stages": "s", "output": "o"
+    }
     main(["rank", "--postcode-property", "pc6", *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
     assert_same_rows(spark.read.parquet(str(tmp_path / "o" / "comparison")).collect(), RANKING)
     main(["list"])
@@ -156,12 +168,15 @@ def test_a_registered_rule_gives_the_same_from_sql_and_on_columns(spark):
     joined = register_rule(spark, "joined", lambda a, b: a and a + b, "string")
     rows = frame(spark, [("a", "b"), (None, "c")], "a string, b string")
     from_sql = spark.sql("SELECT joined(a, b) FROM {rows}", rows=rows)
-    assert [row[0] for row in from_sql.collect()] == [row[0] for row in rows.select(joined("a", "b")).collect()] == ["ab", None]
+    on_columns = rows.select(joined("a", "b"))
+    assert [row[0] for row in from_sql.collect()] == [row[0] for row in on_columns.collect()] == ["ab", None]
 
 
 def test_merging_a_delivery_again_changes_nothing(spark, tmp_path):
     store = AdvertStore(spark, str(tmp_path))
-    store.initialise(frame(spark, [{"crawl_id": 9, "_id": [name], "rent": "old", "crawled_at": JULY} for name in "abc"], "rentals"))
+    store.initialise(
+        frame(spark, [{"crawl_id": 9, "_id": [name], "rent": "old", "crawled_at": JULY} for name in "abc"], "rentals")
+    )
     times = {"a": "2025-07-01T00:00:00Z", "b": "2025-06-30T00:00:00Z", "d": None}
     documents = [json.dumps({"_id": [name], "rent": "new", "crawledAt": time}) for name, time in times.items()]
     lines = frame(spark, [(number, "day.json", text) for number, text in enumerate(documents)], "rental_lines")

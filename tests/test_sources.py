@@ -16,16 +16,19 @@ from yieldmap.operators.sequences import latest_per_key
 from yieldmap.plans.landed_topic import compact_by_day
 from yieldmap.plans.loading import (
     infer_document_schema,
+    load_all_rental_fields,
     load_district_features,
     load_rentals,
     stage_listing_files,
     stage_rental_files,
     stored_document_schema,
 )
+from yieldmap.plans.maps import export_income_map
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.listing_files import HEADER
 from yieldmap.sources.stages import IncompleteStageError, Stages
+from yieldmap.sources.tables import read_table
 from yieldmap.workspace import scratch_folder, shared_folder
 
 VERSIONS = "key string, version bigint"
@@ -89,7 +92,10 @@ def test_documents_quarantine_and_blank_lines_add_up(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("load", "stage", "good", "useless"),
-    [(stage_rental_files, "rentals_raw", "{}", "{\n"), (stage_listing_files, "listings_raw", "1000AA", f"{HEADER}\n\n")],
+    [
+        (stage_rental_files, "rentals_raw", "{}", "{\n"),
+        (stage_listing_files, "listings_raw", "1000AA", f"{HEADER}\n\n"),
+    ],
 )
 def test_an_empty_delivery_fails_and_spares_the_last_stage(spark, tmp_path, load, stage, good, useless):
     stages = Stages(spark, str(tmp_path / "stages"))
@@ -125,12 +131,15 @@ def test_geojson_files_are_read_whole(spark, tmp_path):
 
 
 def test_the_inferred_schema_reads_a_stream(spark, tmp_path):
-    documents = [{"n": 1, "owner": {"OBJECT": [1], "a b": None}, "mixed": 1}, {"n": 2.5, "owner": {"since": 2017}, "mixed": "x"}]
+    documents = [
+        {"n": 1, "owner": {"OBJECT": [1], "a b": None}, "mixed": 1}, {"n": 2.5, "owner": {"since": 2017}, "mixed": "x"}
+    ]
     lines = [json.dumps(document) for document in documents]
     data_dir = write_tables(tmp_path / "data", rental_lines=[(n, "day.json", line) for n, line in enumerate(lines)])
     infer_document_schema(spark, data_dir, str(tmp_path))
     schema = stored_document_schema(Stages(spark, str(tmp_path)))
-    assert schema.simpleString() == "struct<mixed:string,n:double,owner:struct<OBJECT:array<bigint>,a b:string,since:bigint>>"
+    owner = "struct<OBJECT:array<bigint>,a b:string,since:bigint>"
+    assert schema.simpleString() == f"struct<mixed:string,n:double,owner:{owner}>"
 
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "day.json").write_text("\n".join(lines))
@@ -159,7 +168,9 @@ def test_compacting_one_day_leaves_the_others_alone(spark, tmp_path):
     files = {path.parent.name: path for path in table.glob("*/*.parquet")}
     assert len(files) == len(list(table.glob("*/*.parquet"))) == 3
 
-    frame(spark, [record(30, b"a", b"late", 1), record(31, b"a", b"late", 2)], "rental_topic").write.mode("append").parquet(landed)
+    frame(
+        spark, [record(30, b"a", b"late", 1), record(31, b"a", b"late", 2)], "rental_topic"
+    ).write.mode("append").parquet(landed)
     compacted = compact_by_day(spark, landed, str(table), [date(2025, 7, 2)])
     assert sorted(row.msg_offset for row in compacted.collect()) == list(range(31))
     assert {day: path.exists() for day, path in files.items()} == {
@@ -167,3 +178,37 @@ def test_compacting_one_day_leaves_the_others_alone(spark, tmp_path):
         "msg_day=2025-07-02": False,
         "msg_day=2025-07-03": True,
     }
+
+
+def test_every_field_of_every_document_is_loaded(spark, tmp_path):
+    documents = [
+        {"rent": 5, "Rent": "other", "floorNo": 1, "owner": {"since": 2017}, "tags": [{"a": 1, "A": 2}], "extra": {}},
+        {"rent": "€ 6", "floorNo": 1.5, "owner": {"name": "x"}, "no value": None},
+    ]
+    lines = [*map(json.dumps, documents), '{"rent": 7', ""]
+    data_dir = write_tables(tmp_path, rental_lines=[(n, "day.json", line) for n, line in enumerate(lines)])
+    first, second = (row.asDict(True) for row in load_all_rental_fields(spark, data_dir).orderBy("rent").collect())
+    assert [json.loads(tag) for tag in first.pop("tags")] == [{"a": 1, "A": 2}]
+    assert first == dict(
+        rent="5", rent_2="other", floor_no=1.0, owner={"name": None, "since": 2017}, extra="{}", no_value=None
+    )
+    assert {name: value for name, value in second.items() if value is not None} == dict(
+        rent="€ 6", floor_no=1.5, owner={"name": "x", "since": None}
+    )
+
+
+def test_inferred_and_declared_loading_agree_on_the_declared_fields(spark, data_dir):
+    columns = ["postal_code", "rent", "additional_costs_raw", "area_sqm", "availability", "description"]
+    inferred, declared = (load(spark, data_dir).select(columns) for load in (load_all_rental_fields, load_rentals))
+    assert_same_rows(inferred.collect(), declared.collect())
+
+
+def test_the_income_map_is_geojson_with_the_outlines_unchanged(spark, odd_dir, tmp_path):
+    export_income_map(spark, odd_dir, str(tmp_path))
+    lines = [line for part in (tmp_path / "income_map").glob("part-*") for line in part.read_text().splitlines()]
+    features = [json.loads(line) for line in lines]
+    assert {(feature["type"], feature["geometry"]["type"]) for feature in features} == {("Feature", "MultiPolygon")}
+    areas = read_table(spark, odd_dir, "postcode_areas").collect()
+    assert {feature["properties"]["feature_id"]: feature["geometry"]["coordinates"] for feature in features} == {
+        area.feature_id: area.polygons for area in areas if area.postcode and area.polygons
+    }

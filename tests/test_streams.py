@@ -26,7 +26,9 @@ def run(spark, tmp_path):
 
 def test_kafka_columns_are_renamed(spark):
     topic, partition, offset, key, value, time, time_type = landed = record(7, b"key", b"value")
-    kafka = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    kafka = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     renamed = from_kafka_columns(frame(spark, [(key, value, topic, partition, offset, time, time_type)], kafka))
     assert renamed.toArrow().equals(frame(spark, [landed], "rental_topic").toArrow())
 
@@ -34,8 +36,10 @@ def test_kafka_columns_are_renamed(spark):
 def test_the_command_line_lands_only_what_is_new(spark, tmp_path):
     inbox, home = str(tmp_path / "inbox"), str(tmp_path / "home")
     for offsets in ([1, 2, 3], [4], []):
-        frame(spark, [record(offset, None, b"x") for offset in offsets], "rental_topic").write.mode("append").parquet(inbox)
-        main(["stream", "land", "--source=parquet", f"--option=path={inbox}", "--option=maxFilesPerTrigger=2", f"--folder={home}"])
+        arrivals = frame(spark, [record(offset, None, b"x") for offset in offsets], "rental_topic")
+        arrivals.write.mode("append").parquet(inbox)
+        source = ["--source=parquet", f"--option=path={inbox}", "--option=maxFilesPerTrigger=2"]
+        main(["stream", "land", *source, f"--folder={home}"])
     assert sorted(row.msg_offset for row in spark.read.parquet(f"{home}/table").collect()) == [1, 2, 3, 4]
 
 
@@ -49,7 +53,12 @@ def test_malformed_records_keep_their_bytes(run):
 
 def test_messages_are_remembered_across_a_restart(run):
     flood = [record(offset, b"a", b"x") for offset in range(300)]
-    later = [record(300, b"a", b"x", days=999), record(301, None, b"x"), record(302, b"", b"x"), record(0, None, b"x", partition=1)]
+    later = [
+        record(300, b"a", b"x", days=999),
+        record(301, None, b"x"),
+        record(302, b"", b"x"),
+        record(0, None, b"x", partition=1),
+    ]
     assert_same_rows(run(Deduplication, flood, later).select("msg_key").collect(), [(b"a",), (None,), (b"",)])
 
 
@@ -65,8 +74,14 @@ def test_each_message_passes_once_as_one_of_its_copies(spark, request, folder):
 
 def test_a_late_document_does_not_undo_a_withdrawal(run):
     first = [record(1, b"gone", None, days=2), record(2, b"back", None, days=2), record(3, b"kept", {"rent": "1"})]
-    second = [record(4, b"gone", {"rent": "2"}, days=1), record(5, b"back", {"rent": "3"}, days=2), record(6, b"kept", b"{", days=9)]
-    assert_same_rows(run(LiveAdverts, first, second).select("advert_key", "rent").collect(), [("back", "3"), ("kept", "1")])
+    second = [
+        record(4, b"gone", {"rent": "2"}, days=1),
+        record(5, b"back", {"rent": "3"}, days=2),
+        record(6, b"kept", b"{", days=9),
+    ]
+    assert_same_rows(
+        run(LiveAdverts, first, second).select("advert_key", "rent").collect(), [("back", "3"), ("kept", "1")]
+    )
 
 
 def test_a_late_record_joins_two_spells(run):
@@ -75,6 +90,15 @@ def test_a_late_record_joins_two_spells(run):
     assert_same_rows(spells.select("record_count", "withdrawal_count").collect(), [(3, 1), (1, 0)])
 
 
+def test_a_stop_between_logging_a_rent_and_remembering_it_loses_no_alert(spark, tmp_path):
+    job = RentChanges(spark, str(tmp_path))
+    for batch_id, rent in enumerate([100, 200, 200, 100]):
+        batch = frame(spark, [record(batch_id, b"a", {"rent": rent})], "rental_topic")
+        job.table.commit(job.changes(batch), batch_id)
+        job.apply(batch, batch_id)
+    assert_same_rows(job.result().select("msg_offset", "old_rent").collect(), [(1, 100.0), (3, 200.0)])
+
+
 @pytest.mark.parametrize(
     ("job_class", "columns", "expected"),
     [

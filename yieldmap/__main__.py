@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from yieldmap.catalog import jobs, purpose
 from yieldmap.operators.geocoding import by_nearest_address, by_outline, with_fallback
 from yieldmap.plans.ranking import run_ranking
-from yieldmap.session import build_session
+from yieldmap.session import LONG_RUNNING_STREAM_SETTINGS, build_session
 from yieldmap.sources.geojson import labelled_outlines, read_geojson_files
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
 from yieldmap.streaming.ingest import Decoding, Deduplication, Landing
@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("yieldmap").setLevel(logging.INFO)
-    arguments.action(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+    settings = LONG_RUNNING_STREAM_SETTINGS if arguments.command == "stream" else None
+    arguments.action(SparkSession.getActiveSession() or build_session(arguments.master, settings), arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -56,8 +57,8 @@ def _rank(spark: SparkSession, arguments: argparse.Namespace) -> None:
     geocoder = by_outline(areas)
     if arguments.addresses:
         geocoder = with_fallback(geocoder, by_nearest_address(spark.read.parquet(arguments.addresses)))
-    locations = (arguments.stages, arguments.output)
-    run_ranking(spark, arguments.rentals, arguments.listings, geocoder, *locations, arguments.resume, arguments.fail).show()
+    inputs, outputs = (arguments.rentals, arguments.listings), (arguments.stages, arguments.output)
+    run_ranking(spark, *inputs, geocoder, *outputs, resume=arguments.resume, fail=arguments.fail).show()
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -11,6 +11,10 @@ ENTIRE_HOME = "Entire home/apt"
 PRIVATE_ROOM = "Private room"
 SHARED_ROOM = "Shared room"
 
+# Monthly rents and nightly prices outside these bounds are placeholders or typing errors.
+PLAUSIBLE_RENT = (100, 10_000)
+PLAUSIBLE_PRICE = (10, 2_000)
+
 
 def rental_income() -> Column:
     """Rent plus additional and registration costs. The deposit is paid back, so it is no income."""

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 DIGIT_RUN = "[0-9]+"
 PLAIN_DECIMAL = r"^ *-?[0-9]+(?:\.[0-9]+)? *\z"
+# Points group thousands and a comma starts the cents, as in 1.250,50.
+_GROUPED_AMOUNT = r"[0-9]+(?:\.[0-9]{3})*(?:,[0-9]+)?"
+_AFTER_CURRENCY = rf"(?:€|EUR)[\s\xA0]*({_GROUPED_AMOUNT})"
 
 
 def first_number(text: Column | str) -> Column:
@@ -15,6 +18,16 @@ def first_number(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(DIGIT_RUN)).cast("double")
 
 
+def whole_amount(text: Column | str) -> Column:
+    """The amount as a person reads it: the first after a currency sign, or else the first of all.
+
+    ``€ 1.250,50`` is 1250.5 and ``2 rooms, € 900,-`` is 900. Null without digits.
+    """
+    priced = F.nullif(F.regexp_extract(text, _AFTER_CURRENCY, 1), F.lit(""))
+    amount = F.coalesce(priced, F.regexp_substr(text, F.lit(_GROUPED_AMOUNT)))
+    return F.replace(F.replace(amount, F.lit(".")), F.lit(","), F.lit(".")).cast("double")
+
+
 def plain_decimal(text: Column | str) -> Column:
     """The value of a text such as ``2``, ``-1.5`` or `` 85 ``; null for ``NaN``, ``$90`` or ``85,50``."""
     return F.regexp_substr(text, F.lit(PLAIN_DECIMAL)).cast("double")

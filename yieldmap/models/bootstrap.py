@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 # The standard error of a chance is then 0.025 at most.
 _DRAWS = 400
 _MEAN_DECIMALS = 8
+_CHANCES = "postal_code string, income_count bigint, lead_chance double"
 
 
 def lead_chances(incomes: DataFrame) -> DataFrame:
-    """Per ``postal_code``: ``income_count`` and ``lead_chance``, from rows of ``sector``, ``postal_code`` and ``income``.
+    """``income_count`` and ``lead_chance`` per postcode, from rows of ``sector``, ``postal_code`` and ``income``.
 
     Incomes are first summarised per postcode in bands a fraction of a percent wide, and a redraw
     picks how many come from each band. So the cost of a postcode does not grow with its listings,
@@ -26,14 +27,18 @@ def lead_chances(incomes: DataFrame) -> DataFrame:
         F.when(is_one_value, F.min("income")).otherwise(F.avg("income")).alias("mean"),
         F.when(is_one_value, 0.0).otherwise(F.var_pop("income")).alias("variance"),
     )
-    return bands.groupBy("sector").applyInPandas(_sector_chances, "postal_code string, income_count bigint, lead_chance double")
+    return bands.groupBy("sector").applyInPandas(_sector_chances, _CHANCES)
 
 
 def _sector_chances(bands: pd.DataFrame) -> pd.DataFrame:
     bands = bands.sort_values(["postal_code", "band"])
     postcodes, starts = np.unique(bands["postal_code"].to_numpy(), return_index=True)
-    counts, means, variances = (np.split(bands[name].to_numpy(), starts[1:]) for name in ("incomes", "mean", "variance"))
-    redrawn = np.array([_redrawn_means(*postcode) for postcode in zip(postcodes, counts, means, variances, strict=True)])
+    counts, means, variances = (
+        np.split(bands[name].to_numpy(), starts[1:]) for name in ("incomes", "mean", "variance")
+    )
+    redrawn = np.array(
+        [_redrawn_means(*postcode) for postcode in zip(postcodes, counts, means, variances, strict=True)]
+    )
     # Equal means must tie despite rounding, and argmax then picks the lowest postcode.
     leads = np.bincount(redrawn.round(_MEAN_DECIMALS).argmax(axis=0), minlength=len(postcodes))
     return pd.DataFrame(

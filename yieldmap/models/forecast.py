@@ -44,7 +44,9 @@ def _index_terms(months_ahead: Column) -> list[Column]:
 
 def _fit_index(compared: DataFrame, terms: list[Column]) -> list[float]:
     """Weighted least squares on the market's logarithmic index, of which there is one row per month."""
-    index = compared.groupBy("month").agg(F.log(F.sum("total") / F.sum("expected")).alias("index"), F.sum("rows").alias("rows"))
+    index = compared.groupBy("month").agg(
+        F.log(F.sum("total") / F.sum("expected")).alias("index"), F.sum("rows").alias("rows")
+    )
     months = np.array(index.select("index", "rows", *terms).collect(), dtype=float).reshape(-1, 2 + len(terms))
     observed, weights, design = months[:, 0], months[:, 1], months[:, 2:]
     prior = np.diag([1e-9] + [_PRIOR_ROWS] * (len(terms) - 1))

@@ -1,6 +1,6 @@
 """Row-wise cleaning of both markets. Nothing here shuffles, so all of it also runs on streams."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,11 @@ NARROW_RENTAL_COLUMNS = ("postal_code", "area_sqm", "match_capacity", "availabil
 NARROW_LISTING_COLUMNS = ("zipcode", "room_type", *LISTING_NUMBERS)
 
 
-def parse_amounts(rentals: DataFrame, amounts: Mapping[str, str] = RENTAL_AMOUNTS) -> DataFrame:
-    """Read each text's first run of digits into its cleaned column; null without digits."""
-    return rentals.withColumns({name: first_number(text) for name, text in amounts.items()})
+def parse_amounts(
+    rentals: DataFrame, amounts: Mapping[str, str] = RENTAL_AMOUNTS, read: Callable[[str], Column] = first_number
+) -> DataFrame:
+    """Read each text into its cleaned column, by default as its first run of digits; null without digits."""
+    return rentals.withColumns({name: read(text) for name, text in amounts.items()})
 
 
 def fill_missing_costs(rentals: DataFrame, costs: Sequence[str] = tuple(RENTAL_COSTS)) -> DataFrame:

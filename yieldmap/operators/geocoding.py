@@ -6,12 +6,12 @@ a ``postcode`` and the name of its ``method``.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.earth import is_point
 from yieldmap.functions.evaluation import once
-from yieldmap.functions.postcodes import embedded_postcode, full_postcode, postcode_key
+from yieldmap.functions.postcodes import embedded_postcode, full_postcode, postcode_key, sector_of
 from yieldmap.operators.cleaning import only_points
 from yieldmap.operators.containment import index_areas, lowest_containing
 from yieldmap.operators.joins import attach
@@ -53,14 +53,15 @@ def with_fallback(preferred: Geocoder, fallback: Geocoder) -> Geocoder:
     """Ask ``fallback`` about the coordinates that ``preferred`` cannot place."""
 
     def geocode(coordinates: DataFrame) -> DataFrame:
-        placed = materialise(preferred(coordinates))
-        return placed.unionByName(fallback(coordinates.join(placed, COORDINATES, "left_anti")))
+        asked = materialise(coordinates.join(preferred(coordinates), COORDINATES, "left"))
+        is_placed = F.col("method").isNotNull()
+        return asked.where(is_placed).unionByName(fallback(asked.where(~is_placed).select(*COORDINATES)))
 
     return geocode
 
 
 def nearest_address(points: DataFrame, address_points: DataFrame, max_m: float = NEAREST_ADDRESS_M) -> DataFrame:
-    """The distinct points with an address within ``max_m``: its ``postcode``, ties to the lowest, and ``distance_m``."""
+    """The distinct points with an address within ``max_m``: its ``postcode`` (ties: the lowest) and ``distance_m``."""
     addresses = address_points.select("postcode", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     usable = addresses.where(F.col("postcode").isNotNull() & is_point(F.col("lat"), F.col("lon")))
     sites = usable.groupBy("lat", "lon").agg(F.min("postcode").alias("postcode"))
@@ -85,3 +86,22 @@ def with_repaired_postcode(listings: DataFrame, geocoder: Geocoder) -> DataFrame
         {"postal_code": postcode_key("_answer"), "method": F.coalesce("method", F.lit("unresolved"))}
     )
     return stated.unionByName(geocoded.drop("_answer")).drop("_full")
+
+
+def score_geocoder(claims: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """One row: how often a geocoder answers, and how often it confirms the postcode or sector that is stated.
+
+    ``claims`` counts the ``listings`` per coordinate texts and stated ``postal_code``.
+    """
+    answers = geocoder(claims.select(*COORDINATES).dropna().distinct())
+    answer = postcode_key("postcode")
+
+    def listings_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("listings"))))
+
+    return attach(claims, answers, COORDINATES).agg(
+        F.zeroifnull(F.sum("listings")).alias("listing_count"),
+        listings_where(answer.isNotNull()).alias("answered"),
+        listings_where(sector_of(answer) == sector_of("postal_code")).alias("same_sector"),
+        listings_where(answer == F.col("postal_code")).alias("same_postcode"),
+    )

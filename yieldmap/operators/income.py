@@ -1,18 +1,21 @@
 """Income per row, its mean per postcode, and the comparison of the two markets."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.income import listing_income, rental_income
+from yieldmap.functions.numbers import first_number
 from yieldmap.operators.cleaning import RENTAL_COSTS, consistent_listings, fill_missing_costs, parse_amounts
 from yieldmap.operators.ranking import best_first, top_k
 
 MARKETS = ("rental", "listing")
 
 
-def with_rental_income(raw_rentals: DataFrame) -> DataFrame:
-    """Add ``income`` to uncleaned rentals. It is never null."""
-    return fill_missing_costs(parse_amounts(raw_rentals, RENTAL_COSTS)).withColumn("income", rental_income())
+def with_rental_income(raw_rentals: DataFrame, read: Callable[[str], Column] = first_number) -> DataFrame:
+    """Add ``income`` to uncleaned rentals, taking each amount from its text with ``read``. It is never null."""
+    return fill_missing_costs(parse_amounts(raw_rentals, RENTAL_COSTS, read)).withColumn("income", rental_income())
 
 
 def with_listing_income(raw_listings: DataFrame) -> DataFrame:

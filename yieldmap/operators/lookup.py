@@ -79,7 +79,7 @@ def read_postcode_replies(answers: DataFrame) -> DataFrame:
     error_text = F.coalesce("error", unreadable)
     outcome = F.when(error_text.isNotNull(), "error").when(postcode.isNull(), "miss").otherwise("found")
     return parsed.select(
-        *COORDINATES,
+        *answers.drop("body", "error").columns,
         outcome.alias("outcome"),
         F.when(error_text.isNull(), postcode).alias("postcode"),
         error_text.alias("error_text"),

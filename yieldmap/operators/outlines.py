@@ -125,7 +125,9 @@ def _meeting_strips(index: DataFrame) -> DataFrame:
     A shape looks for others in its own grid and in the coarser ones, so the row is always the finer one's.
     """
     box = F.struct("min_lon", "max_lon", "min_lat", "max_lat")
-    cells = index.select("cell_deg", "cell_row", "cell_column", "shape", box.alias("box"), F.flatten("rings").alias("edges"))
+    cells = index.select(
+        "cell_deg", "cell_row", "cell_column", "shape", box.alias("box"), F.flatten("rings").alias("edges")
+    )
     own_cell = F.col("cell_deg")
     seekers = (
         cells.select(

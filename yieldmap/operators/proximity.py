@@ -126,7 +126,7 @@ def _probes(origins: DataFrame, reach: float, side: float) -> DataFrame:
 
 
 def _placed_sites(sites: DataFrame) -> DataFrame:
-    position = {f"site_{axis}": value for axis, value in zip(_AXES, position_m(F.col("lat"), F.col("lon")), strict=True)}
+    position = dict(zip((f"site_{axis}" for axis in _AXES), position_m(F.col("lat"), F.col("lon")), strict=True))
     return sites.withColumns(position).withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
 
 

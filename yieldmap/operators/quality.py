@@ -68,8 +68,14 @@ def validate(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def review(report: DataFrame, fail: bool) -> DataFrame:
-    """Log a report's violated checks or, if ``fail`` is set, raise. Returns the whole report, computed once."""
+    """Compute a report once, ``enforce`` it and return it whole."""
     report = materialise(report)
+    enforce(report, fail)
+    return report
+
+
+def enforce(report: DataFrame, fail: bool) -> None:
+    """Log a report's violated checks or, if ``fail`` is set, raise."""
     violated = ", ".join(
         f"{check.check_name} ({check.violations} of {check.rows_checked} rows)"
         for check in report.collect()
@@ -79,7 +85,6 @@ def review(report: DataFrame, fail: bool) -> DataFrame:
         raise QualityError(f"Violated checks: {violated}")
     if violated:
         log.warning("Violated checks: %s", violated)
-    return report
 
 
 def require_rows(table: DataFrame, what: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.numbers import magnitude_band
+from yieldmap.operators.joins import attach
 from yieldmap.operators.sequences import with_running_sum
 from yieldmap.workspace import materialise
 
@@ -19,9 +20,7 @@ def exact_quantiles(
     a group's different values in one task's memory; here they are counted first and then ranked in
     bands of similar magnitude, so a hot group spreads over many tasks.
     """
-    values = rows.withColumn("_value", F.column(value) if isinstance(value, str) else value)
-    counts = values.where(F.col("_value").isNotNull()).groupBy(*keys, "_value").agg(F.count("*").alias("_count"))
-    placed = with_running_sum(materialise(counts), keys, ["_value"], magnitude_band("_value"), {"_below": "_count"})
+    placed = _placed_values(rows, keys, F.col(value) if isinstance(value, str) else value)
     return placed.groupBy(*keys).agg(
         F.sum("_count").alias("row_count"),
         (F.sum(F.col("_value") * F.col("_count")) / F.sum("_count")).alias("mean"),
@@ -29,6 +28,22 @@ def exact_quantiles(
     )
 
 
+def with_quantile_class(rows: DataFrame, keys: Sequence[str], value: str, classes: int, name: str) -> DataFrame:
+    """Add ``name``: from 1, which of its group's equally large classes a value falls in. Equal values share one."""
+    share_below = F.floor(F.col("_below") * classes / F.col("_below_overall"))
+    classified = _placed_values(rows, keys, F.col(value)).select(
+        *keys, F.col("_value").alias(value), (share_below + 1).cast("int").alias(name)
+    )
+    return attach(rows, classified, [*keys, value])
+
+
+def _placed_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Each group's different non-null values, with their ``_count`` and the number of rows ``_below`` them."""
+    values = rows.withColumn("_value", value).where(F.col("_value").isNotNull())
+    counts = materialise(values.groupBy(*keys, "_value").agg(F.count("*").alias("_count")))
+    return with_running_sum(counts, keys, ["_value"], magnitude_band("_value"), {"_below": "_count"})
+
+
 def _quantile(share: float) -> Column:
     position = (F.col("_below_overall") - 1) * share
     lower = F.max(F.when(F.col("_below") <= F.floor(position), F.col("_value")))

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from yieldmap.functions.income import ENTIRE_HOME, PRIVATE_ROOM
 from yieldmap.functions.numbers import first_number, magnitude_band
 from yieldmap.functions.times import SECONDS_PER_HOUR, time_slot
-from yieldmap.operators.cleaning import RENTAL_COSTS, only_full_postcodes
 from yieldmap.operators.components import connected_components
-from yieldmap.operators.geocoding import by_nearest_address, with_repaired_postcode
+from yieldmap.operators.geocoding import with_repaired_postcode
 from yieldmap.operators.income import with_listing_income, with_rental_income
 from yieldmap.operators.quantiles import exact_quantiles
-from yieldmap.operators.sequences import latest_per_key, periods, with_running_sum
-from yieldmap.sources.rental_files import with_rental_id
+from yieldmap.operators.sequences import periods, with_running_sum
+from yieldmap.plans.inputs import VISIT_ORDER, address_geocoder, current_adverts, identified_rentals
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, side_by_side
 
@@ -23,17 +22,16 @@ SQM_PER_BEDROOM = 25
 
 def rent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's asking rent as gapless periods of validity, with the rent before and the visits in each."""
-    visits = _identified_rentals(spark, data_dir).select("rental_id", "crawled_at", "crawl_id", first_number("rent").alias("rent"))
-    one_per_moment = (
-        visits.dropna().groupBy("rental_id", "crawled_at").agg(F.max_by("rent", "crawl_id").alias("rent"))
-    )
+    visits = identified_rentals(spark, data_dir).select("rental_id", *VISIT_ORDER, first_number("rent").alias("rent"))
+    one_per_moment = visits.dropna().groupBy("rental_id", "crawled_at").agg(F.max_by("rent", "crawl_id").alias("rent"))
     history = periods(one_per_moment, ["rental_id"], "crawled_at", time_slot("crawled_at", SECONDS_PER_HOUR), "rent")
     return history.withColumnsRenamed({"previous_value": "previous_rent", "row_count": "visits"})
 
 
 def current_advert_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact median rental income per postcode, counting each advert once, at its latest visit."""
-    incomes = exact_quantiles(_current_adverts(spark, data_dir), ["postal_code"], "income", {"median_income": 0.5})
+    adverts = with_rental_income(current_adverts(spark, data_dir))
+    incomes = exact_quantiles(adverts, ["postal_code"], "income", {"median_income": 0.5})
     return incomes.withColumnsRenamed({"row_count": "advert_count", "mean": "avg_income"})
 
 
@@ -59,25 +57,11 @@ def match_homes_across_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     sleeps fewer people than the advert seeks. No offer is used twice. ``confidence`` is one over the
     number of rival offers in the fuller market; 1 means that neither side had another.
     """
-    area = first_number("area_sqm")
-    advert_size = F.when(area >= ROOM_BELOW_SQM, F.floor(area / SQM_PER_BEDROOM)).when(area > 0, 0)
-    adverts = _current_adverts(spark, data_dir, "area_sqm", "match_capacity").where(F.col("rent") > 0).select(
-        "postal_code",
-        advert_size.alias("bedrooms"),
-        "income",
-        F.struct("rental_id", first_number("match_capacity").alias("tenants")).alias("offer"),
+    rentals, listings = side_by_side(
+        spark,
+        lambda: _ranked_offers(_rental_offers(spark, data_dir), "rental"),
+        lambda: _ranked_offers(_listing_offers(spark, data_dir), "listing"),
     )
-
-    room_type = F.col("room_type")
-    listing_size = F.when(room_type == ENTIRE_HOME, F.floor(F.greatest("bedrooms", F.lit(1)))).when(room_type == PRIVATE_ROOM, 0)
-    geocoder = by_nearest_address(read_table(spark, data_dir, "address_points"))
-
-    def ranked_listings() -> DataFrame:
-        listings = with_repaired_postcode(with_listing_income(read_table(spark, data_dir, "listings")), geocoder)
-        offer = F.struct("listing_id", "accommodates").alias("offer")
-        return _ranked_offers(listings.select("postal_code", listing_size.alias("bedrooms"), "income", offer), "listing")
-
-    rentals, listings = side_by_side(spark, lambda: _ranked_offers(adverts, "rental"), ranked_listings)
     pairs = rentals.join(listings, ["postal_code", "bedrooms", "dearer_offers"])
     is_too_small = F.coalesce(F.col("listing.accommodates") < F.col("rental.tenants"), F.lit(False))
     return pairs.where(~is_too_small).select(
@@ -92,21 +76,31 @@ def match_homes_across_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ranked_offers(offers: DataFrame, market: str) -> DataFrame:
-    """One market's offers with their place by income in their postcode and size. Equal offers count once."""
-    profile = ["postal_code", "bedrooms"]
-    usable = offers.dropna().where(F.col("income") > 0)
-    different = materialise(usable.groupBy(*profile, "income").agg(F.min("offer").alias(market), F.lit(1).alias("one")))
-    ranked = with_running_sum(different, profile, [F.desc("income")], -magnitude_band("income"), {"dearer_offers": "one"})
-    return ranked.drop("one").withColumnsRenamed({"income": f"{market}_income", "dearer_offers_overall": f"{market}_offers"})
+def _rental_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    adverts = with_rental_income(current_adverts(spark, data_dir, "area_sqm", "match_capacity"))
+    area = first_number("area_sqm")
+    size = F.when(area >= ROOM_BELOW_SQM, F.floor(area / SQM_PER_BEDROOM)).when(area > 0, 0)
+    offer = F.struct("rental_id", first_number("match_capacity").alias("tenants"))
+    priced = adverts.where(F.col("rent") > 0)
+    return priced.select("postal_code", size.alias("bedrooms"), "income", offer.alias("offer"))
 
 
-def _identified_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_rental_id(read_table(spark, data_dir, "rentals")).where(F.col("rental_id").isNotNull())
+def _listing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    incomes = with_listing_income(read_table(spark, data_dir, "listings"))
+    listings = with_repaired_postcode(incomes, address_geocoder(spark, data_dir))
+    room_type, bedrooms = F.col("room_type"), F.floor(F.greatest("bedrooms", F.lit(1)))
+    size = F.when(room_type == ENTIRE_HOME, bedrooms).when(room_type == PRIVATE_ROOM, 0)
+    offer = F.struct("listing_id", "accommodates")
+    return listings.select("postal_code", size.alias("bedrooms"), "income", offer.alias("offer"))
 
 
-def _current_adverts(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    """Each advert's latest visit, if that states a full postcode, with its ``income``."""
-    version = ["crawled_at", "crawl_id"]
-    visits = _identified_rentals(spark, data_dir).select("rental_id", *version, "postal_code", *RENTAL_COSTS.values(), *also)
-    return with_rental_income(only_full_postcodes(latest_per_key(visits, ["rental_id"], version)))
+def _ranked_offers(offers: DataFrame, market: str) -> DataFrame:
+    """One market's offers with their place by income in their postcode and size. Equal offers count once."""
+    profile = ["postal_code", "bedrooms"]
+    usable = offers.dropna().where(F.col("income") > 0)
+    different = usable.groupBy(*profile, "income").agg(F.min("offer").alias(market), F.lit(1).alias("one"))
+    ranked = with_running_sum(
+        materialise(different), profile, [F.desc("income")], -magnitude_band("income"), {"dearer_offers": "one"}
+    )
+    names = {"income": f"{market}_income", "dearer_offers_overall": f"{market}_offers"}
+    return ranked.drop("one").withColumnsRenamed(names)

@@ -101,7 +101,8 @@ def price_outliers(spark: SparkSession, data_dir: str, spread: float = 3.0, min_
     fences = quartiles.where(F.col("row_count") >= min_listings).select(
         *group, (F.col("q1") - margin).alias("low_fence"), (F.col("q3") + margin).alias("high_fence")
     )
-    return attach(priced, fences, group, "inner").where(~F.col("price").between(F.col("low_fence"), F.col("high_fence")))
+    is_inside = F.col("price").between(F.col("low_fence"), F.col("high_fence"))
+    return attach(priced, fences, group, "inner").where(~is_inside)
 
 
 def listing_review_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:

@@ -14,7 +14,7 @@ from yieldmap.operators.cleaning import (
     standardise_rentals,
 )
 from yieldmap.operators.geocoding import Geocoder, with_repaired_postcode
-from yieldmap.operators.quality import review, validate
+from yieldmap.operators.quality import enforce, validate
 from yieldmap.plans.checks import COST_CHECKS
 from yieldmap.plans.inputs import map_geocoder
 from yieldmap.sources.rental_files import with_rental_id
@@ -55,11 +55,12 @@ def clean_rentals(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """
     stages = Stages.at(spark, work_dir)
     rentals = standardise_rentals(with_rental_id(read_table(spark, data_dir, "rentals")))
-    cleaned = stages.write("rentals_cleaned", rentals.select("crawl_id", "rental_id", *NARROW_RENTAL_COLUMNS, "deposit"))
+    columns = ["crawl_id", "rental_id", *NARROW_RENTAL_COLUMNS, "deposit"]
+    cleaned = stages.write("rentals_cleaned", rentals.select(columns))
     side_by_side(
         spark,
         lambda: stages.write(RENTALS_NARROW, cleaned.select(*NARROW_RENTAL_COLUMNS)),
-        lambda: review(validate(cleaned, COST_CHECKS), fail=True),
+        lambda: enforce(validate(cleaned, COST_CHECKS), fail=True),
     )
     return cleaned
 

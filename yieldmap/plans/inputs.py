@@ -1,12 +1,20 @@
 """The input tables in the forms that most reports start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yieldmap.operators.cleaning import only_full_postcodes, only_points, parse_listing_numbers
+from yieldmap.operators.cleaning import RENTAL_COSTS, only_full_postcodes, only_points, parse_listing_numbers
 from yieldmap.operators.geocoding import Geocoder, by_nearest_address, by_outline, with_fallback
 from yieldmap.operators.income import with_listing_income, with_rental_income
+from yieldmap.operators.lookup import by_service, from_reply_log
+from yieldmap.operators.sequences import latest_per_key
+from yieldmap.sources.incremental import IncrementalTable
+from yieldmap.sources.rental_files import with_rental_id
 from yieldmap.sources.tables import read_table
 
+# Of two visits to an advert, the one that is higher in these columns is the later.
+VISIT_ORDER = ["crawled_at", "crawl_id"]
+
 
 def rental_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rentals that state a full postcode, with ``postal_code``, ``sector`` and ``income``."""
@@ -18,6 +26,18 @@ def listing_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_listing_income(only_full_postcodes(read_table(spark, data_dir, "listings"), "zipcode"))
 
 
+def identified_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that name their advert, as ``rental_id``."""
+    return with_rental_id(read_table(spark, data_dir, "rentals")).where(F.col("rental_id").isNotNull())
+
+
+def current_adverts(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """Each advert's latest visit, if that states a full postcode: its cost texts and ``also`` these columns."""
+    columns = ["rental_id", *VISIT_ORDER, "postal_code", *RENTAL_COSTS.values(), *also]
+    latest = latest_per_key(identified_rentals(spark, data_dir).select(columns), ["rental_id"], VISIT_ORDER)
+    return only_full_postcodes(latest)
+
+
 def located_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that have a point, with ``lat``, ``lon`` and their numbers parsed."""
     return parse_listing_numbers(only_points(read_table(spark, data_dir, "listings")))
@@ -28,7 +48,17 @@ def outline_geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
     return by_outline(read_table(spark, data_dir, "postcode_areas"))
 
 
+def address_geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
+    """Geocodes by the nearest known address."""
+    return by_nearest_address(read_table(spark, data_dir, "address_points"))
+
+
+def service_geocoder(spark: SparkSession, data_dir: str, answers_path: str) -> Geocoder:
+    """Geocodes by the geocoding service's logged replies, keeping the answers it used."""
+    service = from_reply_log(read_table(spark, data_dir, "geocoder_replies"))
+    return by_service(service, IncrementalTable(spark, answers_path))
+
+
 def map_geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
     """Geocodes by the postcode outlines and, in the gaps between them, by the nearest address."""
-    nearest = by_nearest_address(read_table(spark, data_dir, "address_points"))
-    return with_fallback(outline_geocoder(spark, data_dir), nearest)
+    return with_fallback(outline_geocoder(spark, data_dir), address_geocoder(spark, data_dir))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmap.functions.documents import message_digest, utf8_text
@@ -82,9 +82,10 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_topic_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each advert's last rent on the topic with its last rent in the delivered files."""
 
-    def last_rents(table: str, text, order: list[str], side: str) -> DataFrame:
+    def last_rents(table: str, text: Column, order: list[str], side: str) -> DataFrame:
         documents = with_rental_id(documents_in(read_table(spark, data_dir, table), text, ["_id", "rent"]))
-        rents = documents.where(F.col("rental_id").isNotNull()).select("rental_id", *order, first_number("rent").alias("rent"))
+        identified = documents.where(F.col("rental_id").isNotNull())
+        rents = identified.select("rental_id", *order, first_number("rent").alias("rent"))
         return latest_per_key(rents, ["rental_id"], order).select("rental_id", F.struct("rent").alias(side))
 
     files = last_rents("rental_lines", F.col("raw_line"), ["line_id"], "in_files")
@@ -96,5 +97,8 @@ def reconcile_topic_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("different")
     )
     return files.join(topic, "rental_id", "full").select(
-        "rental_id", status.alias("status"), F.col("in_files.rent").alias("file_rent"), F.col("on_topic.rent").alias("topic_rent")
+        "rental_id",
+        status.alias("status"),
+        F.col("in_files.rent").alias("file_rent"),
+        F.col("on_topic.rent").alias("topic_rent"),
     )

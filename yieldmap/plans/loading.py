@@ -10,18 +10,19 @@ from pyspark.sql.types import StructType
 from yieldmap.functions.documents import first_element
 from yieldmap.functions.evaluation import fields_once
 from yieldmap.functions.rings import all_vertices, bounding_box
-from yieldmap.operators.quality import require_rows
+from yieldmap.operators.quality import QualityError, require_rows
 from yieldmap.sources.archive import restore_lines
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.geojson import features_of, parse_collections, read_geojson_files, unreadable_files
-from yieldmap.sources.listing_files import read_listing_files
-from yieldmap.sources.rental_files import (
-    DOCUMENT_FIELDS,
+from yieldmap.sources.inference import (
+    all_fields_in,
     infer_field_types,
-    read_rental_files,
+    json_kind,
     schema_from_field_types,
-    with_rental_id,
+    top_level_fields,
 )
+from yieldmap.sources.listing_files import read_listing_files
+from yieldmap.sources.rental_files import DOCUMENT_FIELDS, read_rental_files, with_rental_id
 from yieldmap.sources.stages import Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, scratch_folder
@@ -50,7 +51,7 @@ def stage_listing_files(paths: str | list[str], stages: Stages) -> DataFrame:
 
 
 def stage_district_files(files: DataFrame, stages: Stages) -> DataFrame:
-    """Write whole GeoJSON files to ``district_features`` and name the unreadable ones in ``district_files_unreadable``."""
+    """Write whole GeoJSON files to ``district_features``, and name the others in ``district_files_unreadable``."""
     collections = materialise(parse_collections(files))
     tables = {"district_features": features_of(collections), "district_files_unreadable": unreadable_files(collections)}
     return stages.write_all(tables)[0]
@@ -73,6 +74,18 @@ def load_rentals(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return stages.write("rentals", with_rental_id(documents))
 
 
+def load_all_rental_fields(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the delivered documents with every field that any of them has, typed and nested as inferred.
+
+    This keeps what the declared schema leaves out, at the price of a second pass over the lines.
+    """
+    lines, text = read_table(spark, data_dir, "rental_lines"), F.col("raw_line")
+    schema = schema_from_field_types(infer_field_types(lines, text))
+    if not schema.fields:
+        raise QualityError("No delivered line is a document with a field.")
+    return Stages.at(spark, work_dir).write("rentals_all_fields", all_fields_in(lines, text, schema))
+
+
 def load_listings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files into a stage, every column as text."""
     return stage_listing_files(restore_lines(read_table(spark, data_dir, "listing_lines")), Stages.at(spark, work_dir))
@@ -124,3 +137,22 @@ def infer_document_schema(spark: SparkSession, data_dir: str, work_dir: str | No
     schema_json = F.lit(schema_from_field_types(field_types).json()).alias("schema_json")
     Stages.at(spark, work_dir).write("document_schema", spark.range(1, numPartitions=1).select(schema_json))
     return field_types.select("field_name", "field_type")
+
+
+def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of value each delivered field has held, how often and in which files, and whether we read it.
+
+    A new field, or a known one that changes its kind, shows as a row whose ``first_file`` is recent.
+    """
+    fields = top_level_fields(read_table(spark, data_dir, "rental_lines"), F.col("raw_line"))
+    kinds = fields.groupBy("field_name", json_kind("value").alias("value_kind"), "file_name").count()
+    return (
+        kinds.groupBy("field_name", "value_kind")
+        .agg(
+            F.sum("count").alias("document_count"),
+            F.count("*").alias("file_count"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+        )
+        .withColumn("is_declared", F.col("field_name").isin(*DOCUMENT_FIELDS.values()))
+    )

@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from yieldmap.functions.numbers import plain_decimal
 from yieldmap.functions.postcodes import full_postcode, normalise_postcode, sector_of
+from yieldmap.functions.rings import all_vertices
 from yieldmap.operators.cleaning import POINT, only_points
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.containment import index_areas, lowest_containing
 from yieldmap.operators.dissolving import dissolve
-from yieldmap.operators.income import MARKETS, average_income, with_listing_income, with_rental_income
+from yieldmap.operators.income import MARKETS, average_income, stack_markets, with_listing_income, with_rental_income
 from yieldmap.operators.joins import attach
 from yieldmap.operators.outlines import overlapping_features, shared_borders, with_measures
+from yieldmap.operators.quantiles import with_quantile_class
 from yieldmap.operators.spreading import spread_values
-from yieldmap.plans.inputs import listing_incomes
-from yieldmap.sources.geojson import labelled_outlines
+from yieldmap.plans.inputs import listing_incomes, rental_incomes
+from yieldmap.sources.geojson import as_geometry, labelled_outlines, write_features
 from yieldmap.sources.tables import read_table
-from yieldmap.workspace import materialise
+from yieldmap.workspace import materialise, scratch_folder
 
 
 def postcode_area_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,6 @@ def overlapping_postcode_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def dissolve_sector_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector as one shape: the union of its postcodes' outlines, as GeoJSON and with its measures."""
     areas = read_table(spark, data_dir, "postcode_areas").withColumn("sector", sector_of(full_postcode("postcode")))
-    geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.col("polygons").alias("coordinates"))
     return with_measures(dissolve(areas, "sector")).select(
         "sector",
         F.size("polygons").alias("polygon_count"),
@@ -47,15 +48,36 @@ def dissolve_sector_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
         "perimeter_m",
         "centre_lon",
         "centre_lat",
-        F.to_json(geometry).alias("geojson"),
+        F.to_json(as_geometry("polygons")).alias("geojson"),
     )
 
 
+def export_income_map(spark: SparkSession, data_dir: str, work_dir: str | None = None, classes: int = 5) -> DataFrame:
+    """Write every postcode outline as a GeoJSON feature with both markets' mean income, and list what was written.
+
+    Each mean comes with its class, from 1 for the lowest to ``classes``, by which a map can colour it.
+    """
+    averages = (average_income(incomes(spark, data_dir)) for incomes in (rental_incomes, listing_incomes))
+    means = materialise(stack_markets(*averages).select("market", "postal_code", "avg_income").dropna())
+    classified = with_quantile_class(means, ["market"], "avg_income", classes, "income_class")
+    properties = [
+        F.max(F.when(F.col("market") == market, F.col(column))).alias(name)
+        for market in MARKETS
+        for column, name in (("avg_income", f"avg_{market}_income"), ("income_class", f"{market}_class"))
+    ]
+    postcodes = classified.groupBy(F.col("postal_code").alias("postcode")).agg(*properties)
+    areas = read_table(spark, data_dir, "postcode_areas").dropna().where(F.size("polygons") > 0)
+    folder = f"{work_dir or scratch_folder(spark, 'map')}/income_map"
+    written = write_features(attach(areas, postcodes, ["postcode"]), folder)
+    return written.withColumn("vertex_count", F.size(all_vertices(F.col("polygons")))).drop("polygons")
+
+
 def postcode_district_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts in which each postcode's addresses lie, with their shares and the main one marked."""
     addresses = _addresses(spark, data_dir).distinct()
     located = lowest_containing(addresses.select(*POINT).distinct(), _district_index(spark, data_dir), "district_code")
-    counts = attach(addresses, located, POINT).groupBy("postcode", "district_code").agg(F.count("*").alias("address_count"))
+    placed = attach(addresses, located, POINT)
+    counts = placed.groupBy("postcode", "district_code").agg(F.count("*").alias("address_count"))
     postcode = Window.partitionBy("postcode")
     largest_first = postcode.orderBy(F.desc("address_count"), F.asc_nulls_last("district_code"))
     return counts.withColumns(
@@ -72,9 +94,10 @@ def district_income_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     A rental has no coordinates and is taken to lie at its postcode's first address. Both markets
     are summed per location before any location is looked up.
     """
-    first_addresses = _addresses(spark, data_dir).groupBy("postcode").agg(F.min_by(F.struct(*POINT), "point_id").alias("at"))
-    rentals = with_rental_income(read_table(spark, data_dir, "rentals")).withColumn("postcode", normalise_postcode("postal_code"))
-    rental_totals = average_income(rentals, "postcode").join(first_addresses, "postcode").select(
+    first_point = F.min_by(F.struct(*POINT), "point_id")
+    first_addresses = _addresses(spark, data_dir).groupBy("postcode").agg(first_point.alias("at"))
+    rentals = read_table(spark, data_dir, "rentals").withColumn("postcode", normalise_postcode("postal_code"))
+    rental_totals = average_income(with_rental_income(rentals), "postcode").join(first_addresses, "postcode").select(
         "at.*", F.col("income_count").alias("rental_count"), F.col("total_income").alias("rental_total")
     )
     listing_totals = with_listing_income(only_points(read_table(spark, data_dir, "listings"))).select(
@@ -83,7 +106,8 @@ def district_income_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = [F.sum(f"{market}_{name}").alias(f"{market}_{name}") for market in MARKETS for name in ("count", "total")]
     locations = rental_totals.unionByName(listing_totals, allowMissingColumns=True).groupBy(*POINT).agg(*sums)
 
-    districts = lowest_containing(locations, _district_index(spark, data_dir), "district_code").groupBy("district_code").agg(*sums)
+    located = lowest_containing(locations, _district_index(spark, data_dir), "district_code")
+    districts = located.groupBy("district_code").agg(*sums)
     return districts.select(
         "district_code",
         F.zeroifnull("rental_count").alias("rental_count"),
@@ -124,8 +148,9 @@ def fill_prices_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that have a postcode and both coordinates."""
-    addresses = read_table(spark, data_dir, "address_points").withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
-    return addresses.where(F.col("postcode").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    addresses = read_table(spark, data_dir, "address_points")
+    stated = F.col("postcode").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return addresses.where(stated).withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
 
 
 def _district_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which postcodes have rentals, listings or both, and so which ones the comparison leaves out."""
     rentals, listings = (
         averages.select(
-            "postal_code", F.col("row_count").alias(f"{market}_count"), F.col("avg_income").alias(f"avg_{market}_income")
+            "postal_code",
+            F.col("row_count").alias(f"{market}_count"),
+            F.col("avg_income").alias(f"avg_{market}_income"),
         )
         for market, averages in zip(MARKETS, _averages(spark, data_dir), strict=True)
     )

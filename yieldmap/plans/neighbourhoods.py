@@ -78,7 +78,8 @@ def comparable_listing_prices(spark: SparkSession, data_dir: str, k: int = 5, ra
 def duplicate_listings(spark: SparkSession, data_dir: str, radius_m: float = 15.0) -> DataFrame:
     """Groups of listings that offer the same home: equal in type, size and price, and linked by short distances."""
     offer = ["room_type", "accommodates", "bedrooms", "price"]
-    listings = materialise(located_listings(spark, data_dir).select(F.col("listing_id").alias("a"), *POINT, *offer).dropna())
+    located = located_listings(spark, data_dir).select(F.col("listing_id").alias("a"), *POINT, *offer)
+    listings = materialise(located.dropna())
     sites = listings.groupBy(*POINT, *offer).agg(F.min("a").alias("b"))
     groups = connected_components(cover_within(listings, sites, radius_m, {"b": F.min}, offer).select("a", "b"))
     return groups.withColumnRenamed("node", "listing_id")

@@ -1,5 +1,7 @@
 """Finding, repairing and doubting the listings' postcodes."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,19 @@ from yieldmap.functions.postcodes import (
     postcode_class,
     sector_of,
 )
+from yieldmap.functions.times import utc_day
 from yieldmap.operators.cleaning import POINT, only_full_postcodes, only_points, with_point
 from yieldmap.operators.containment import containing_areas, index_areas
-from yieldmap.operators.geocoding import COORDINATES, nearest_address, with_repaired_postcode
+from yieldmap.operators.geocoding import COORDINATES, nearest_address, score_geocoder, with_repaired_postcode
 from yieldmap.operators.income import with_listing_income
 from yieldmap.operators.joins import attach
 from yieldmap.operators.lookup import Resolver, from_reply_log, read_postcode_replies, resolve_once
-from yieldmap.plans.inputs import map_geocoder, outline_geocoder
+from yieldmap.plans.inputs import address_geocoder, map_geocoder, outline_geocoder, service_geocoder
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.tables import read_table
-from yieldmap.workspace import scratch_folder
+from yieldmap.workspace import materialise, scratch_folder, side_by_side
+
+_HTTP_OK = 200
 
 
 def classify_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,8 @@ def geocode_point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's nearest known address within 100 m: its postcode and distance."""
     listings = with_point(read_table(spark, data_dir, "listings"))
-    located = nearest_address(listings.select(*POINT).dropna().distinct(), read_table(spark, data_dir, "address_points"))
+    addresses = read_table(spark, data_dir, "address_points")
+    located = nearest_address(listings.select(*POINT).dropna().distinct(), addresses)
     return attach(listings, located, POINT).select("listing_id", "postcode", "distance_m")
 
 
@@ -122,5 +128,45 @@ def repair_effect_on_income(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geocoder_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score outlines, nearest addresses and the service on the listings that state a full postcode.
+
+    This tells in which order to ask them. Some stated postcodes are wrong, so no method reaches an ``accuracy`` of 1.
+    """
+    listings = only_full_postcodes(read_table(spark, data_dir, "listings"), "zipcode")
+    claims = materialise(listings.groupBy(*COORDINATES, "postal_code").agg(F.count("*").alias("listings")))
+    geocoders = {
+        "polygon": outline_geocoder(spark, data_dir),
+        "nearest": address_geocoder(spark, data_dir),
+        "service": service_geocoder(spark, data_dir, scratch_folder(spark, "lookup")),
+    }
+    scores = side_by_side(spark, *(partial(score_geocoder, claims, geocoder) for geocoder in geocoders.values()))
+    named = [score.select(F.lit(method).alias("method"), "*") for method, score in zip(geocoders, scores, strict=True)]
+    return reduce(DataFrame.union, named).withColumn("accuracy", F.try_divide("same_postcode", "answered"))
+
+
+def geocoder_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, what became of the requests to the geocoding service.
+
+    A request is ``needless`` if an earlier one had already found a postcode for the same coordinates.
+    """
+    log = read_table(spark, data_dir, "geocoder_replies").withColumn("error", F.lit(None).cast("string"))
+    requests = materialise(read_postcode_replies(log).drop("postcode", "error_text"))
+    outcome = F.col("outcome")
+    answered = requests.where(outcome == "found").groupBy(*COORDINATES).agg(F.min("request_id").alias("first_found"))
+    return (
+        attach(requests, answered, COORDINATES)
+        .groupBy(utc_day("fetched_at").alias("request_day"))
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(F.col("http_status").isNull()).alias("timed_out"),
+            F.count_if(F.col("http_status") != _HTTP_OK).alias("refused"),
+            F.count_if(outcome == "found").alias("found"),
+            F.count_if(outcome == "miss").alias("missed"),
+            F.count_if(F.col("request_id") > F.col("first_found")).alias("needless"),
+        )
+    )
+
+
 def _containing_postcodes(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
     return containing_areas(points, index_areas(read_table(spark, data_dir, "postcode_areas"), "postcode"), "postcode")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmap.functions.income import ENTIRE_HOME, PRIVATE_ROOM, SHARED_ROOM
+from yieldmap.functions.income import ENTIRE_HOME, PLAUSIBLE_PRICE, PLAUSIBLE_RENT, PRIVATE_ROOM, SHARED_ROOM
 from yieldmap.functions.numbers import first_number, plain_decimal
 from yieldmap.functions.postcodes import full_postcode, sector_of
 from yieldmap.functions.times import month_from_number, month_number, utc_day
@@ -27,8 +27,6 @@ from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, side_by_side
 
 HELD_OUT_ONE_IN = 5
-PLAUSIBLE_RENT = (100, 10_000)
-PLAUSIBLE_PRICE = (10, 2_000)
 # The areas at which the curve of rent against area may bend.
 AREA_KNOTS_SQM = (6, 12, 25, 50, 150)
 # Nested map cells about 1.7 km, 430 m and 110 m high.
@@ -62,7 +60,7 @@ def predict_rent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the nightly price from type, size, reviews and place, and estimate it where it is missing or implausible."""
+    """Learn the nightly price from type, size, reviews and place, and estimate it where none is plausible."""
     listings = parse_listing_numbers(with_point(read_table(spark, data_dir, "listings")))
     room_type = _plain_room_type()
     is_home = F.coalesce(room_type == ENTIRE_HOME.lower(), F.lit(True))
@@ -97,7 +95,8 @@ def impute_bedrooms(spark: SparkSession, data_dir: str, min_listings: int = 5) -
     training, to_predict = _split(listings)
     groupings = [["kind", "accommodates", "price_band"], ["kind", "accommodates"], ["accommodates"]]
     predicted = predict_commonest(training, to_predict, "bedrooms", groupings, min_listings, "predicted_bedrooms")
-    return predicted.select("listing_id", "data_split", F.col("bedrooms").alias("actual_bedrooms"), "predicted_bedrooms")
+    actual = F.col("bedrooms").alias("actual_bedrooms")
+    return predicted.select("listing_id", "data_split", actual, "predicted_bedrooms")
 
 
 def learn_postcode_from_location(spark: SparkSession, data_dir: str, radius_m: float = 150.0) -> DataFrame:
@@ -159,7 +158,9 @@ def forecast_sector_rent(
     )
 
 
-def _predict_price(examples: DataFrame, key: str, plausible: tuple[int, int], places: list[str], name: str) -> DataFrame:
+def _predict_price(
+    examples: DataFrame, key: str, plausible: tuple[int, int], places: list[str], name: str
+) -> DataFrame:
     training, to_predict = _split(examples.select("*", _data_split(key, F.col("price").between(*plausible))))
     predicted = LocalPriceModel.fit(training, places).predict(to_predict, f"predicted_{name}")
     actual = F.when(F.col("data_split") == "test", F.col("price"))

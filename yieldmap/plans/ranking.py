@@ -9,15 +9,13 @@ from yieldmap.functions.income import listing_income, rental_income
 from yieldmap.operators.cleaning import NARROW_RENTAL_COLUMNS, RENTAL_COSTS, standardise_rentals
 from yieldmap.operators.geocoding import Geocoder
 from yieldmap.operators.income import average_income, chart_data, compare_income, stack_markets
-from yieldmap.operators.lookup import by_service, from_reply_log
-from yieldmap.operators.quality import review, validate
+from yieldmap.operators.quality import enforce, review, validate
 from yieldmap.operators.ranking import best_first, rank_all
 from yieldmap.plans.checks import COMPARISON_CHECKS, validate_cleaning
 from yieldmap.plans.cleaning import LISTINGS_CLEANED, RENTALS_NARROW, repaired_listings
-from yieldmap.plans.inputs import outline_geocoder
+from yieldmap.plans.inputs import outline_geocoder, service_geocoder
 from yieldmap.plans.loading import stage_listing_files, stage_rental_files
 from yieldmap.sources.archive import restore_lines
-from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.stages import IncompleteStageError, Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, scratch_folder, side_by_side
@@ -46,7 +44,9 @@ def run_ranking(
     stages = Stages(spark, stage_root)
     if not (resume and is_cleaned(stages)):
         rentals, listings = side_by_side(
-            spark, partial(stage_rental_files, rental_files, stages), partial(stage_listing_files, listing_files, stages)
+            spark,
+            partial(stage_rental_files, rental_files, stages),
+            partial(stage_listing_files, listing_files, stages),
         )
         clean_markets(rentals, listings, geocoder, stages)
     return rank_from_stages(stages, Stages(spark, output_root), fail)
@@ -75,7 +75,7 @@ def rank_from_stages(stages: Stages, output: Stages, fail: bool = False) -> Data
         stages.spark,
         partial(stages.read, RENTALS_NARROW),
         partial(stages.read, LISTINGS_CLEANED),
-        lambda: review(stages.read(QUALITY_REPORT), fail),
+        lambda: enforce(stages.read(QUALITY_REPORT), fail),
     )
     *_, ranking = publish(*market_averages(rentals, listings), output)
     return ranking.orderBy("rank_no")
@@ -114,8 +114,7 @@ def resume_ranking_from_stages(spark: SparkSession, data_dir: str, work_dir: str
     """
     work_dir = work_dir or scratch_folder(spark, "ranking")
     stages = Stages(spark, f"{work_dir}/stages")
-    service = from_reply_log(read_table(spark, data_dir, "geocoder_replies"))
-    geocoder = by_service(service, IncrementalTable(spark, stages.path("geocoder_answers")))
+    geocoder = service_geocoder(spark, data_dir, stages.path("geocoder_answers"))
     clean_markets(read_table(spark, data_dir, "rentals"), read_table(spark, data_dir, "listings"), geocoder, stages)
     return rank_from_stages(stages, Stages(spark, f"{work_dir}/output"))
 

@@ -41,7 +41,8 @@ class AdvertStore:
         delivered = self._versions(documents_in(lines, F.col("raw_line"), tuple(DOCUMENT_FIELDS)), True, "line_id")
         stored = self._table.read().select("rental_id", F.struct(*self._VERSION).alias("stored"), "origin")
         is_new = F.col("stored").isNull()
-        winners = delivered.join(stored, "rental_id", "left").where(is_new | (F.struct(*self._VERSION) > F.col("stored")))
+        is_later = F.struct(*self._VERSION) > F.col("stored")
+        winners = delivered.join(stored, "rental_id", "left").where(is_new | is_later)
         origin = F.when(is_new | (F.col("origin") == "inserted"), "inserted").otherwise("updated")
         self._table.commit(winners.withColumn("origin", origin).drop("stored"))
 
@@ -50,11 +51,8 @@ class AdvertStore:
 
     def _versions(self, rentals: DataFrame, is_delivered: bool, arrival_no: str) -> DataFrame:
         identified = with_rental_id(rentals).where(F.col("rental_id").isNotNull())
-        return self._latest(
-            identified.select(
-                "rental_id", *self._FIELDS, F.lit(is_delivered).alias("is_delivered"), F.col(arrival_no).alias("arrival_no")
-            )
-        )
+        arrival = [F.lit(is_delivered).alias("is_delivered"), F.col(arrival_no).alias("arrival_no")]
+        return self._latest(identified.select("rental_id", *self._FIELDS, *arrival))
 
 
 class RunningAverages:
@@ -95,7 +93,9 @@ class RunningAverages:
     def _incomes(lines: DataFrame) -> DataFrame:
         rentals = with_rental_income(documents_in(lines, F.col("value"), ["postal_code", *RENTAL_COSTS.values()]))
         return rentals.select(
-            postcode_key("postal_code").alias("postal_code"), F.lit(1).alias("row_count"), F.col("income").alias("total_income")
+            postcode_key("postal_code").alias("postal_code"),
+            F.lit(1).alias("row_count"),
+            F.col("income").alias("total_income"),
         )
 
     @staticmethod

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from yieldmap.functions.documents import first_element
 from yieldmap.functions.evaluation import fields_once, once
+from yieldmap.functions.income import PLAUSIBLE_RENT
 from yieldmap.functions.numbers import first_number
+from yieldmap.functions.postcodes import region_of
 from yieldmap.functions.times import availability_period, month_from_number, month_number, utc_day, utc_month
 from yieldmap.operators.cleaning import only_full_postcodes
 from yieldmap.operators.quantiles import exact_quantiles
-from yieldmap.plans.inputs import rental_incomes
+from yieldmap.operators.sequences import latest_per_key
+from yieldmap.plans.inputs import VISIT_ORDER, identified_rentals, rental_incomes
 from yieldmap.sources.stages import Stages
 from yieldmap.sources.tables import read_table
 
@@ -61,6 +64,33 @@ def monthly_rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's rent level, chained from the adverts seen in two months running; 100 before its first row.
+
+    A mean of asking rents also moves when other homes come on the market. This index moves only when
+    the same advert asks another rent. An advert counts once a month, at its last plausible rent.
+    """
+    visits = only_full_postcodes(identified_rentals(spark, data_dir)).select(
+        "rental_id",
+        *VISIT_ORDER,
+        month_number(utc_day("crawled_at")).alias("month"),
+        region_of("postal_code").alias("region"),
+        first_number("rent").alias("rent"),
+    )
+    usable = visits.where(F.col("crawled_at").isNotNull() & F.col("rent").between(*PLAUSIBLE_RENT))
+    monthly = latest_per_key(usable, ["rental_id", "month"], VISIT_ORDER)
+    month_before = Window.partitionBy("rental_id").orderBy("month").rangeBetween(-1, -1)
+    changes = monthly.withColumn("change", F.log(F.col("rent") / F.max("rent").over(month_before))).dropna()
+    months = changes.groupBy("region", "month").agg(F.count("*").alias("advert_count"), F.avg("change").alias("change"))
+    return months.select(
+        "region",
+        month_from_number(F.col("month")).alias("month_start"),
+        "advert_count",
+        F.exp("change").alias("growth_factor"),
+        (100 * F.exp(F.sum("change").over(Window.partitionBy("region").orderBy("month")))).alias("rent_index"),
+    )
+
+
 def monthly_available_supply(
     spark: SparkSession, data_dir: str, first_month: date = date(2024, 1, 1), months: int = 24
 ) -> DataFrame:
@@ -78,20 +108,20 @@ def monthly_available_supply(
     spans = offers.where(F.col("rental_id").isNotNull() & (F.col("start") <= F.col("end"))).withColumns(
         {"first": month_number("start") - origin, "last": month_number("end") - origin}
     )
+    offered = F.expr(f"shiftleft(2L, least(last, {months - 1})) - shiftleft(1L, greatest(first, 0))")
+    starting = F.expr("if(first >= 0, shiftleft(1L, first), 0L)")
     adverts = (
         spans.where((F.col("first") < months) & (F.col("last") >= 0))
         .groupBy("sector", "rental_id")
-        .agg(
-            F.expr(f"bit_or(shiftleft(2L, least(last, {months - 1})) - shiftleft(1L, greatest(first, 0)))").alias("offered"),
-            F.expr("bit_or(if(first >= 0, shiftleft(1L, first), 0L))").alias("starting"),
-        )
+        .agg(F.bit_or(offered).alias("offered"), F.bit_or(starting).alias("starting"))
     )
+    month_start = month_from_number(origin + F.col("month")).alias("month_start")
     return (
         adverts.withColumn("month", F.explode(F.lit(list(range(months)))))
         .where(F.bit_get("offered", "month") == 1)
         .groupBy("sector", "month")
         .agg(F.count("*").alias("advert_count"), F.sum(F.bit_get("starting", "month")).alias("starting_count"))
-        .select("sector", month_from_number(origin + F.col("month")).alias("month_start"), "advert_count", "starting_count")
+        .select("sector", month_start, "advert_count", "starting_count")
     )
 
 
@@ -116,8 +146,8 @@ def approx_distinct_adverts(spark: SparkSession, data_dir: str, work_dir: str |
     One HyperLogLog sketch per sector and month is stored as ``advert_sketches``. The totals merge
     those, as can any later question about a longer period, without reading the rentals again.
     """
-    day = utc_day("crawled_at")
-    visits = _rentals(spark, data_dir).select("sector", F.trunc(day, "month").alias("month"), first_element("_id").alias("id"))
+    month, advert = utc_month("crawled_at"), first_element("_id")
+    visits = _rentals(spark, data_dir).select("sector", month.alias("month"), advert.alias("id"))
     # A sketch skips empty texts, which are ids like any other, so it is fed their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("id"), SKETCH_LOG_REGISTERS)
     monthly = visits.dropna().groupBy("sector", "month").agg(F.count("*").alias("row_count"), sketch.alias("sketch"))

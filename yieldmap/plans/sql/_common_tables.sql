@@ -16,6 +16,21 @@ rental_rows AS (
            coalesce(rent_no, 0) + coalesce(additional_no, 0) + coalesce(registration_no, 0) AS income
     FROM rental_numbers
 ),
+whole_amounts AS (
+    SELECT * EXCLUDE (whole_rent, whole_additional, whole_registration),
+           whole_rent, coalesce(whole_rent, 0) + coalesce(whole_additional, 0) + coalesce(whole_registration, 0)
+               AS whole_income
+    FROM (
+        SELECT * EXCLUDE (whole_rent, whole_additional, whole_registration),
+               try_cast(replace(replace(regexp_extract(
+                   regexp_replace(COLUMNS('^whole_.*'), '(?s)^.*?(?:€|EUR)[\s\x{A0}]*([0-9])', '\1'),
+                   '[0-9]+(\.[0-9]{3})*(,[0-9]+)?'), '.', ''), ',', '.') AS DOUBLE) AS '\0'
+        FROM (
+            SELECT *, rent AS whole_rent, additional_costs_raw AS whole_additional, registration_cost AS whole_registration
+            FROM rental_rows
+        )
+    )
+),
 delivered_listings AS (
     SELECT line_id,
            list_transform(

@@ -1,4 +1,4 @@
-"""GeoJSON feature collections, flattened to one row per feature."""
+"""GeoJSON: feature collections flattened to one row per feature, and rows written as features."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,27 @@ def labelled_outlines(files: DataFrame, label_property: str, label: str) -> Data
     return features.select(F.try_element_at("properties", F.lit(label_property)).alias(label), "polygons")
 
 
+def as_geometry(polygons: Column | str) -> Column:
+    """A multipolygon as the struct that ``to_json`` turns into a GeoJSON geometry."""
+    return F.named_struct(F.lit("type"), F.lit("MultiPolygon"), F.lit("coordinates"), polygons)
+
+
+def write_features(rows: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` by one GeoJSON feature per line, and return the rows as read back.
+
+    ``polygons`` is the geometry and the other columns are properties. Unlike a feature collection,
+    such files are written and read in parallel, and map tools take them as they are.
+    """
+    features = rows.select(
+        F.lit("Feature").alias("type"),
+        F.struct(*rows.drop("polygons").columns).alias("properties"),
+        as_geometry("polygons").alias("geometry"),
+    )
+    features.write.mode("overwrite").json(path, ignoreNullFields=False)
+    written = rows.sparkSession.read.schema(features.schema).json(path)
+    return written.select("properties.*", F.col("geometry.coordinates").alias("polygons"))
+
+
 def _multipolygon(geometry: Column) -> Column:
     coordinates = F.when(geometry["type"] == "MultiPolygon", geometry["coordinates"]).when(
         geometry["type"] == "Polygon", F.concat(F.lit("["), geometry["coordinates"], F.lit("]"))

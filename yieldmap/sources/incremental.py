@@ -15,8 +15,8 @@ class IncrementalTable:
     A commit counts only once Spark has marked it complete, so a writer that stops halfway leaves
     the table as it was, and committing a number again does nothing. After ``snapshot_every``
     commits the folded table is saved, which bounds the work of a read; older folders are then no
-    longer read and may be expired. ``merge`` must accept its own output. Without it the table is
-    append-only. There is one writer at a time.
+    longer read and may be expired. ``merge`` must accept its own output, and each commit must be
+    folded in itself. Without ``merge`` the table is append-only. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -40,7 +40,11 @@ class IncrementalTable:
         if not folders:
             raise FileNotFoundError(f"{self.root} has no complete commit.")
         rows = self.spark.read.parquet(*folders)
-        return self.merge(rows) if self.merge else rows
+        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+
+    def read_commit(self, number: int) -> DataFrame:
+        """The rows of one commit, as they were written."""
+        return self.spark.read.parquet(self._folder("commit", number))
 
     def exists(self) -> bool:
         return self.last_commit() >= 0

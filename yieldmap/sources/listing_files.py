@@ -1,6 +1,6 @@
 """Short-stay listings as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmap.functions.evaluation import fields_once
@@ -20,11 +20,15 @@ HEADER = ",".join(LISTING_COLUMNS)
 
 
 def read_listing_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per line, every column as text; empty and missing fields are null, surplus ones ignored.
+    """The listings of CSV files.
 
     Files are split into lines before fields, so that an unbalanced quote spoils only its own line
     and headers are dropped wherever they stand, as in files that were joined together.
     """
-    line = F.col("value")
-    lines = spark.read.text(paths, recursiveFileLookup=True).where(line.rlike(r"\S") & (line != HEADER))
+    return listings_in(spark.read.text(paths, recursiveFileLookup=True), F.col("value"))
+
+
+def listings_in(rows: DataFrame, line: Column) -> DataFrame:
+    """One row per CSV line, every column as text; empty and missing fields are null, surplus ones ignored."""
+    lines = rows.where(line.rlike(r"\S") & (line != HEADER))
     return lines.select(fields_once(F.from_csv(line, LISTING_SCHEMA, {"escape": '"'})))

@@ -1,6 +1,5 @@
 """Rental adverts as JSON documents, one to a line or one to a message."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,40 +68,3 @@ def read_rental_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.when(is_malformed, F.col("value")).alias("malformed_line"),
         F.when(is_malformed, F.col("file_path")).alias("source_file"),
     )
-
-
-def infer_field_types(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per top-level field of any document: ``field_name``, ``field_type`` and ``nested_type``.
-
-    ``field_type`` is string, boolean, long, double, array or struct; a field of mixed kinds, or one
-    that is always null, is a string. ``nested_type`` describes the whole value.
-    """
-    documents = rows.where(json_object(text, document_schema(["rent"])).isNotNull())
-    fields = documents.select(F.explode(F.from_json(text, "map<string,variant>")).alias("field_name", "value"))
-    merged = fields.groupBy("field_name").agg(F.schema_of_variant_agg("value").alias("nested_type"))
-    kind = F.regexp_extract("nested_type", "^[A-Z]+", 0)
-    field_type = (
-        F.when(kind == "BIGINT", "long")
-        .when(kind.isin("DECIMAL", "DOUBLE"), "double")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "ARRAY", "array")
-        .when(kind == "OBJECT", "struct")
-        .otherwise("string")
-    )
-    return merged.select("field_name", field_type.alias("field_type"), "nested_type")
-
-
-def schema_from_field_types(field_types: DataFrame) -> StructType:
-    """The result of ``infer_field_types`` as a schema for a stream reader or ``from_json``."""
-    schema = StructType()
-    for field in field_types.orderBy("field_name").collect():
-        declared = StructType.fromDDL(f"field {_readable_type(field.nested_type)}")
-        schema.add(field.field_name, declared["field"].dataType)
-    return schema
-
-
-def _readable_type(nested_type: str) -> str:
-    """Translate the type names of a variant into those a JSON reader takes; field names stay."""
-    readable = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
-    quoted_name_or_type = r"`[^`]*`|\b(OBJECT|DECIMAL|VARIANT|VOID)\b(?!:)(?:\(\d+,\d+\))?"
-    return re.sub(quoted_name_or_type, lambda found: readable.get(found[1], found[0]), nested_type)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yieldmap.functions.numbers import first_number
 from yieldmap.functions.times import SECONDS_PER_DAY, time_slot
 from yieldmap.operators.sequences import latest_per_key, with_previous
+from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.streaming.base import AggregateJob, CommitJob
 from yieldmap.streaming.topic import RECORD_ID, decode_records, topic_documents
 
@@ -37,28 +38,40 @@ class LiveAdverts(CommitJob):
 class RentChanges(CommitJob):
     """An alert whenever an advert's rent differs from that in its previous document in the same partition.
 
-    The table logs each advert's first rent and every change. Its last entry for an advert is thus
-    the rent to compare with, and alerts and memory are saved in one commit.
+    The table logs each advert's first rent and every change. A second table remembers the last
+    entry per advert, so a batch never reads the log's history. It is written after the log and from
+    it: a batch that stopped between the two is completed when Spark applies it again.
     """
 
     _ADVERT = ("topic", "msg_partition", "msg_key")
 
+    @property
+    def last_rents(self) -> IncrementalTable:
+        return IncrementalTable(self.spark, f"{self.folder}/last_rents", self._last_entries)
+
     def changes(self, batch: DataFrame) -> DataFrame:
         documents = topic_documents(_keyed(batch), ["rent"])
         rents = documents.select(*self._ADVERT, "msg_offset", first_number("rent").alias("new_rent")).dropna()
         sequence = rents.withColumn("is_new", F.lit(True))
-        if self.table.exists():
-            logged = self.table.read().join(batch.select(*self._ADVERT).distinct(), list(self._ADVERT), "left_semi")
-            last = latest_per_key(logged.select(*rents.columns), self._ADVERT, ["msg_offset"])
-            sequence = sequence.unionByName(last.withColumn("is_new", F.lit(False)))
+        if self.last_rents.exists():
+            adverts = batch.select(*self._ADVERT).distinct()
+            remembered = self.last_rents.read().join(adverts, adverts.columns, "left_semi")
+            sequence = sequence.unionByName(remembered.withColumn("is_new", F.lit(False)))
         block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
         compared = with_previous(sequence, self._ADVERT, "msg_offset", block, "new_rent", "old_rent")
         return compared.where(F.col("is_new") & ~F.col("old_rent").eqNullSafe(F.col("new_rent"))).drop("is_new")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        self.last_rents.commit(self._last_entries(self.table.read_commit(batch_id).drop("old_rent")), batch_id)
+
     def result(self) -> DataFrame:
         alerts = super().result().where(F.col("old_rent").isNotNull())
         return alerts.select(*RECORD_ID, _advert_key(), "old_rent", "new_rent")
 
+    def _last_entries(self, entries: DataFrame) -> DataFrame:
+        return latest_per_key(entries, self._ADVERT, ["msg_offset"])
+
 
 class AdvertSpells(AggregateJob):
     """Each advert's spells of activity, which end after more than seven days of silence.

@@ -32,7 +32,8 @@ class LiveRanking(RunningRentalIncome):
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, k: int = 20) -> None:
         super().__init__(spark, folder)
-        self._listing_averages = materialise(average_income(with_listing_income(only_full_postcodes(listings, "zipcode"))))
+        incomes = with_listing_income(only_full_postcodes(listings, "zipcode"))
+        self._listing_averages = materialise(average_income(incomes))
         self._published = Stages(spark, folder)
         self._k = k
 
