@@ -26,7 +26,7 @@ from yieldmap.plans.loading import (
 from yieldmap.plans.maps import export_income_map
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.incremental import IncrementalTable
-from yieldmap.sources.listing_files import HEADER
+from yieldmap.sources.listing_files import HEADER, read_listing_files
 from yieldmap.sources.stages import IncompleteStageError, Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import scratch_folder, shared_folder
@@ -114,6 +114,13 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     assert ('say "hi", go', " 2 ", *[None] * 6) in map(tuple, listings)
 
 
+def test_a_header_may_reorder_the_columns_and_add_others(spark, tmp_path):
+    header = ",".join(["host name", *(f'"{name}"' for name in reversed(HEADER.split(",")))])
+    (tmp_path / "listings.csv").write_text(f'{header}\n"Smith, A.",9,80,1,2,Shared room,4.9,52.3,1000AA\n{header}\n')
+    listings = read_listing_files(spark, str(tmp_path))
+    assert_same_rows(listings.collect(), [("1000AA", "52.3", "4.9", "Shared room", "2", "1", "80", "9")])
+
+
 def test_geojson_files_are_read_whole(spark, tmp_path):
     square = box(0, 0, 1, 1)
     geometries = [{"type": "Polygon", "coordinates": [square]}, {"type": "MultiPolygon", "coordinates": [[square]]}]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yieldmap.workspace import materialise
 
-_ROWS_PER_PARTITION = 200_000
+_ROWS_PER_PARTITION = 25_000
 _SEED = 7
 # Centres that move by less than this many standard deviations have settled.
 _TOLERANCE = 0.01
@@ -34,7 +34,7 @@ def with_segments(rows: DataFrame, key: str, features: Sequence[Column], k: int)
     if row_count == 0:
         return rows.withColumn("segment", F.lit(0)).drop(*names)
 
-    laid_out = rows.repartition(1 + row_count // _ROWS_PER_PARTITION, key).sortWithinPartitions(key)
+    laid_out = rows.repartition(2 + row_count // _ROWS_PER_PARTITION, key).sortWithinPartitions(key)
     points = laid_out.withColumn("_point", array_to_vector(F.array(*scores)))
     kmeans = KMeans(k=k, seed=_SEED, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, initSteps=5, featuresCol="_point")
     centres = sorted(np.array(kmeans.fit(points).clusterCenters()).tolist())

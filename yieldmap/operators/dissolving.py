@@ -26,8 +26,8 @@ _ENDS = ("x1", "y1", "x2", "y2")
 # Edges meet only edges of the same group in the same band of latitude, which is about 50 m high.
 _BAND_DEG = 2.0**-11
 # Vertices snap to a grid of about 0.01 mm, so that pieces cut at the same point really meet.
-_DECIMALS = 10
-_TOUCHING_DEG = 10.0**-_DECIMALS
+_STEPS_PER_DEG = 1e10
+_TOUCHING_DEG = 1 / _STEPS_PER_DEG
 
 
 def dissolve(areas: DataFrame, group: str) -> DataFrame:
@@ -37,7 +37,7 @@ def dissolve(areas: DataFrame, group: str) -> DataFrame:
     )
     rings = polygons.distinct().select("group", F.explode(oriented(F.col("polygon"))).alias("ring"))
     edges = rings.select("group", F.inline(ring_edges(F.col("ring")))).withColumn("net", F.lit(1))
-    snapped = edges.withColumns({end: F.round(end, _DECIMALS) for end in _ENDS})
+    snapped = edges.withColumns({end: _snapped(F.col(end)) for end in _ENDS})
     pieces = materialise(_net_edges(_cut_where_edges_meet(materialise(_net_edges(snapped)))))
 
     group_type = areas.schema[group].dataType.simpleString()
@@ -75,11 +75,16 @@ def _cut_where_edges_meet(edges: DataFrame) -> DataFrame:
         & (f["y1"] <= e["y2"])
         & (e != f)
     )
-    ends_of_f = [_point(f["x1"], f["y1"]), _point(f["x2"], f["y2"])]
-    touching = [F.when(F.abs(_offset(e, end["x"], end["y"])) <= _TOUCHING_DEG, end) for end in ends_of_f]
     # Both edges of a crossing compute it in the same order, and so get the very same vertex.
-    crossing = F.when(_straddles(e, f) & _straddles(f, e), _crossing(F.least(e, f), F.greatest(e, f)))
-    meetings = close.select("group", "e", F.explode(F.array(crossing, *touching)).alias("cut"))
+    ordered = close.withColumns({"low": F.least(e, f), "high": F.greatest(e, f)})
+    measured = ordered.withColumns({"f_offsets": _end_offsets(e, f), "e_offsets": _end_offsets(f, e)})
+    is_crossing = _straddles(F.col("f_offsets")) & _straddles(F.col("e_offsets"))
+    crossing = F.when(is_crossing, _crossing(F.col("low"), F.col("high")))
+    touching = [
+        F.when(F.abs(F.col("f_offsets")[place]) <= _TOUCHING_DEG, end)
+        for place, end in enumerate([_point(f["x1"], f["y1"]), _point(f["x2"], f["y2"])])
+    ]
+    meetings = measured.select("group", "e", F.explode(F.array(crossing, *touching)).alias("cut"))
 
     along = _progress(e, F.col("cut.x"), F.col("cut.y"))
     cuts = (
@@ -108,18 +113,21 @@ def _boundary(pieces: DataFrame) -> DataFrame:
     e, f = F.col("e"), F.col("f")
     lon, lat = (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2
     middles = pieces.select("group", F.struct(*_ENDS, "net").alias("e")).withColumn("band", F.floor(lat / _BAND_DEG))
-    is_east = (f["y1"] <= lat) & (lat < f["y2"]) & (e != f) & (_cross(f, lon, lat) > 0)
-    sides = (
-        middles.join(_in_bands(pieces, "f"), ["group", "band"])
-        .groupBy("group", "e")
-        .agg(F.sum(F.when(is_east, f["net"]).otherwise(0)).alias("right"))
-    )
+    others = _in_bands(pieces, "f").withColumnsRenamed({"group": "f_group", "band": "f_band"})
+    same_band = (F.col("group") == F.col("f_group")) & (F.col("band") == F.col("f_band"))
+    is_east = (f["y1"] <= lat) & (lat < f["y2"]) & (_cross(f, lon, lat) > 0) & (e != f)
+    crossed = middles.join(others, same_band & is_east, "left")
+    sides = crossed.groupBy("group", "e").agg(F.zeroifnull(F.sum(f["net"])).alias("right"))
     on_left, on_right = F.col("right") + e["net"] > 0, F.col("right") > 0
     turned = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
     directed = [F.when(on_left, e[end]).otherwise(e[opposite]).alias(end) for end, opposite in turned.items()]
     return sides.where(on_left != on_right).select("group", *directed)
 
 
+def _snapped(degrees: Column) -> Column:
+    return F.rint(degrees * _STEPS_PER_DEG) / _STEPS_PER_DEG
+
+
 def _point(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
@@ -129,9 +137,10 @@ def _cross(edge: Column, x: Column, y: Column) -> Column:
     return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
 
 
-def _offset(edge: Column, x: Column, y: Column) -> Column:
-    """The point's distance from the edge's line, positive to the left."""
-    return _cross(edge, x, y) / F.hypot(edge["x2"] - edge["x1"], edge["y2"] - edge["y1"])
+def _end_offsets(edge: Column, other: Column) -> Column:
+    """The distances of the two ends of ``other`` from the edge's line, positive to the left."""
+    dx, dy = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
+    return F.array(*(_cross(edge, other[f"x{end}"], other[f"y{end}"]) / F.sqrt(dx * dx + dy * dy) for end in (1, 2)))
 
 
 def _progress(edge: Column, x: Column, y: Column) -> Column:
@@ -140,17 +149,16 @@ def _progress(edge: Column, x: Column, y: Column) -> Column:
     return ((x - edge["x1"]) * dx + (y - edge["y1"]) * dy) / (dx * dx + dy * dy)
 
 
-def _straddles(edge: Column, other: Column) -> Column:
-    """Whether the ends of ``other`` lie clearly on different sides of the edge's line."""
-    first, second = _offset(edge, other["x1"], other["y1"]), _offset(edge, other["x2"], other["y2"])
-    return (F.least(first, second) < -_TOUCHING_DEG) & (F.greatest(first, second) > _TOUCHING_DEG)
+def _straddles(end_offsets: Column) -> Column:
+    """Whether two ends lie clearly on different sides of a line."""
+    return (F.array_min(end_offsets) < -_TOUCHING_DEG) & (F.array_max(end_offsets) > _TOUCHING_DEG)
 
 
 def _crossing(edge: Column, other: Column) -> Column:
     first, second = _cross(edge, other["x1"], other["y1"]), _cross(edge, other["x2"], other["y2"])
     share = first / (first - second)
     x, y = (other[f"{axis}1"] + share * (other[f"{axis}2"] - other[f"{axis}1"]) for axis in "xy")
-    return _point(F.round(x, _DECIMALS), F.round(y, _DECIMALS))
+    return _point(_snapped(x), _snapped(y))
 
 
 def _assemble(boundary: pd.DataFrame) -> pd.DataFrame:

@@ -1,7 +1,8 @@
 """Reverse geocoding and the repair of listings' postcodes.
 
 A geocoder takes distinct ``latitude`` and ``longitude`` texts and returns those it can place, with
-a ``postcode`` and the name of its ``method``.
+a ``postcode`` and the name of its ``method``. Rows for other coordinates, such as a service's earlier
+answers, are ignored.
 """
 
 from collections.abc import Callable

@@ -1,14 +1,18 @@
 """Income per row, its mean per postcode, and the comparison of the two markets."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldmap.functions.evaluation import once
 from yieldmap.functions.income import listing_income, rental_income
 from yieldmap.functions.numbers import first_number
+from yieldmap.functions.postcodes import full_postcode
 from yieldmap.operators.cleaning import RENTAL_COSTS, consistent_listings, fill_missing_costs, parse_amounts
+from yieldmap.operators.geocoding import COORDINATES, Geocoder, with_repaired_postcode
 from yieldmap.operators.ranking import best_first, top_k
+from yieldmap.workspace import materialise
 
 MARKETS = ("rental", "listing")
 
@@ -25,14 +29,38 @@ def with_listing_income(raw_listings: DataFrame) -> DataFrame:
 
 def average_income(incomes: DataFrame, key: str = "postal_code") -> DataFrame:
     """Per key, null included: ``row_count``, and the count, total and unweighted mean of the non-null incomes."""
-    return incomes.groupBy(key).agg(
-        F.count("*").alias("row_count"),
-        F.count("income").alias("income_count"),
-        F.sum("income").alias("total_income"),
-        F.avg("income").alias("avg_income"),
+    return income_totals(incomes, [key]).withColumn("avg_income", F.try_divide("total_income", "income_count"))
+
+
+def income_totals(incomes: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """``row_count``, ``income_count`` and ``total_income`` per group, which can be added up over groups."""
+    return incomes.groupBy(*keys).agg(
+        F.count("*").alias("row_count"), F.count("income").alias("income_count"), F.sum("income").alias("total_income")
     )
 
 
+def repaired_income_totals(incomes: DataFrame, geocoder: Geocoder, keys: Sequence[str] = ()) -> DataFrame:
+    """The listings' ``income_totals`` with a repaired ``postal_code`` and its ``method``, several rows to a postcode.
+
+    Listings are summed per full postcode or, lacking one, per location before anything is geocoded.
+    So they are read once, and no join sees a single listing.
+    """
+    read = incomes.withColumn("_full", once(full_postcode("zipcode")))
+    location = [F.when(F.col("_full").isNull(), F.col(name)).alias(name) for name in COORDINATES]
+    places = income_totals(read, [F.coalesce("_full", "zipcode").alias("zipcode"), *location, *keys])
+    return with_repaired_postcode(materialise(places), geocoder)
+
+
+def pooled_count(among: Column | None = None) -> Column:
+    """An aggregate over ``income_totals``: the rows of all groups, or of those that meet a condition."""
+    return F.zeroifnull(_sum_among("row_count", among))
+
+
+def pooled_mean(among: Column | None = None) -> Column:
+    """An aggregate over ``income_totals``: the mean income of all groups, or of those that meet a condition."""
+    return F.try_divide(_sum_among("total_income", among), _sum_among("income_count", among))
+
+
 def compare_income(rental_averages: DataFrame, listing_averages: DataFrame) -> DataFrame:
     """The postcodes found in both markets, with ``avg_rental_income`` and ``avg_listing_income``."""
     rentals = rental_averages.select("postal_code", F.col("avg_income").alias("avg_rental_income"))
@@ -53,3 +81,7 @@ def chart_data(comparison: DataFrame, k: int = 20) -> DataFrame:
     series = [F.col(f"avg_{market}_income").alias(market) for market in MARKETS]
     bars = panels.unpivot(["market", "rank_no", "postal_code"], series, "series", "income")
     return bars.select(F.col("market").alias("panel"), "rank_no", "series", "postal_code", "income")
+
+
+def _sum_among(name: str, among: Column | None) -> Column:
+    return F.sum(name if among is None else F.when(among, F.col(name)))

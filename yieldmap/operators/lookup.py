@@ -16,6 +16,7 @@ from yieldmap.functions.evaluation import once
 from yieldmap.operators.geocoding import COORDINATES, Geocoder
 from yieldmap.operators.sequences import latest_per_key
 from yieldmap.sources.incremental import IncrementalTable
+from yieldmap.workspace import materialise
 
 Resolver = Callable[[DataFrame], DataFrame]
 
@@ -65,6 +66,7 @@ def resolve_once(keys: DataFrame, resolver: Resolver, answers: IncrementalTable)
     unknown = keys.dropna().distinct()
     if answers.exists():
         unknown = unknown.join(answers.read(), names, "left_anti")
+    unknown = materialise(unknown)
     answers.commit(unknown.join(resolver(unknown), names, "left"))
     return answers.read()
 
@@ -91,7 +93,7 @@ def by_service(resolver: Resolver, answers: IncrementalTable) -> Geocoder:
 
     def geocode(coordinates: DataFrame) -> DataFrame:
         replies = read_postcode_replies(resolve_once(coordinates, resolver, answers))
-        found = replies.where(F.col("outcome") == "found").join(coordinates, COORDINATES, "left_semi")
+        found = replies.where(F.col("outcome") == "found")
         return found.select(*COORDINATES, "postcode", F.lit("service").alias("method"))
 
     return geocode

@@ -95,13 +95,14 @@ def _search(
     probes = _probes(origins, reach, side)
     sites = materialise(_placed_sites(sites).withColumn("_cube", _cube_of_site(side)))
 
-    pairs, boxes = [], []
+    probes_by_depth, uncrowded_by_depth, boxes = [], [], []
     while side > _SMALLEST_CUBE_M:
         crowded = sites.groupBy(*cube_key).count().where(F.col("count") > capacity).drop("count")
         if crowded.isEmpty():
             break
         crowded = materialise(crowded)
-        pairs.append(_pairs(probes, sites.join(crowded, cube_key, "left_anti"), cube_key, radius_m))
+        probes_by_depth.append(probes)
+        uncrowded_by_depth.append(sites.join(crowded, cube_key, "left_anti"))
 
         side, capacity = side / _DIVISIONS_PER_AXIS, _INNER_CUBE_CAPACITY
         inner = F.xxhash64("_cube", _cube_of_site(side))
@@ -112,8 +113,10 @@ def _search(
         sites = sites.withColumn("_cube", F.col("_inner")).drop("_inner")
         if probes.isEmpty():
             break
-    pairs.append(_pairs(probes, sites, cube_key, radius_m))
-    return reduce(DataFrame.unionByName, pairs), boxes
+    # An inner cube's key includes that of the cube around it, so all depths can share one join.
+    probes = reduce(DataFrame.unionByName, probes_by_depth, probes)
+    sites = reduce(DataFrame.unionByName, uncrowded_by_depth, sites)
+    return _pairs(probes, sites, cube_key, radius_m), boxes
 
 
 def _probes(origins: DataFrame, reach: float, side: float) -> DataFrame:

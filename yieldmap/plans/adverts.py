@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmap.functions.evaluation import fields_once
 from yieldmap.functions.income import ENTIRE_HOME, PRIVATE_ROOM
 from yieldmap.functions.numbers import first_number, magnitude_band
 from yieldmap.functions.times import SECONDS_PER_HOUR, time_slot
@@ -82,7 +83,7 @@ def _rental_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.when(area >= ROOM_BELOW_SQM, F.floor(area / SQM_PER_BEDROOM)).when(area > 0, 0)
     offer = F.struct("rental_id", first_number("match_capacity").alias("tenants"))
     priced = adverts.where(F.col("rent") > 0)
-    return priced.select("postal_code", size.alias("bedrooms"), "income", offer.alias("offer"))
+    return priced.select("postal_code", fields_once(F.struct(size.alias("bedrooms"), "income", offer.alias("offer"))))
 
 
 def _listing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def _listing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     room_type, bedrooms = F.col("room_type"), F.floor(F.greatest("bedrooms", F.lit(1)))
     size = F.when(room_type == ENTIRE_HOME, bedrooms).when(room_type == PRIVATE_ROOM, 0)
     offer = F.struct("listing_id", "accommodates")
-    return listings.select("postal_code", size.alias("bedrooms"), "income", offer.alias("offer"))
+    return listings.select("postal_code", fields_once(F.struct(size.alias("bedrooms"), "income", offer.alias("offer"))))
 
 
 def _ranked_offers(offers: DataFrame, market: str) -> DataFrame:

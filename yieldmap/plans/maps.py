@@ -10,7 +10,14 @@ from yieldmap.operators.cleaning import POINT, only_points
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.containment import index_areas, lowest_containing
 from yieldmap.operators.dissolving import dissolve
-from yieldmap.operators.income import MARKETS, average_income, stack_markets, with_listing_income, with_rental_income
+from yieldmap.operators.income import (
+    MARKETS,
+    average_income,
+    pooled_mean,
+    stack_markets,
+    with_listing_income,
+    with_rental_income,
+)
 from yieldmap.operators.joins import attach
 from yieldmap.operators.outlines import overlapping_features, shared_borders, with_measures
 from yieldmap.operators.quantiles import with_quantile_class
@@ -120,7 +127,7 @@ def district_income_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_income_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postcodes with above-average listing income, joined into zones wherever they border each other."""
     postcodes = materialise(average_income(listing_incomes(spark, data_dir)))
-    overall = postcodes.select(F.try_divide(F.sum("total_income"), F.sum("income_count"))).scalar()
+    overall = postcodes.select(pooled_mean()).scalar()
     high = postcodes.where(F.col("avg_income") > overall).select("postal_code", "avg_income")
     areas = read_table(spark, data_dir, "postcode_areas").withColumnRenamed("postcode", "postal_code")
     zones = connected_components(shared_borders(areas.join(high, "postal_code", "left_semi"), "postal_code"))

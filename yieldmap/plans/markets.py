@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yieldmap.functions.income import ENTIRE_HOME, PRIVATE_ROOM, SHARED_ROOM
 from yieldmap.functions.postcodes import region_of, sector_of
 from yieldmap.models.bootstrap import lead_chances
-from yieldmap.operators.income import MARKETS, average_income, compare_income, stack_markets
+from yieldmap.operators.income import MARKETS, average_income, compare_income, pooled_mean, stack_markets
 from yieldmap.operators.ranking import best_first, top_k_per_group, undominated
 from yieldmap.plans.inputs import listing_incomes, rental_incomes
 
@@ -53,10 +53,7 @@ def income_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         _postcodes_with_income(spark, data_dir)
         .select("*", F.inline(F.array(*areas)))
         .groupBy("market", "area_level", "area_code")
-        .agg(
-            F.sum("income_count").alias("income_count"),
-            (F.sum("total_income") / F.sum("income_count")).alias("avg_income"),
-        )
+        .agg(F.sum("income_count").alias("income_count"), pooled_mean().alias("avg_income"))
     )
 
 

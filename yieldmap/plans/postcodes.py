@@ -17,7 +17,7 @@ from yieldmap.functions.times import utc_day
 from yieldmap.operators.cleaning import POINT, only_full_postcodes, only_points, with_point
 from yieldmap.operators.containment import containing_areas, index_areas
 from yieldmap.operators.geocoding import COORDINATES, nearest_address, score_geocoder, with_repaired_postcode
-from yieldmap.operators.income import with_listing_income
+from yieldmap.operators.income import pooled_count, pooled_mean, repaired_income_totals, with_listing_income
 from yieldmap.operators.joins import attach
 from yieldmap.operators.lookup import Resolver, from_reply_log, read_postcode_replies, resolve_once
 from yieldmap.plans.inputs import address_geocoder, map_geocoder, outline_geocoder, service_geocoder
@@ -114,16 +114,16 @@ def postcode_location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_effect_on_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per postcode, the listings and mean income before and after repairing postcodes by text and outline."""
     listings = with_listing_income(read_table(spark, data_dir, "listings"))
-    repaired = with_repaired_postcode(listings, outline_geocoder(spark, data_dir))
+    totals = repaired_income_totals(listings, outline_geocoder(spark, data_dir))
     was_full = F.col("method") == "kept"
     return (
-        repaired.where(F.col("postal_code").isNotNull())
+        totals.where(F.col("postal_code").isNotNull())
         .groupBy("postal_code")
         .agg(
-            F.count_if(was_full).alias("count_before"),
-            F.count("*").alias("count_after"),
-            F.avg(F.when(was_full, F.col("income"))).alias("avg_before"),
-            F.avg("income").alias("avg_after"),
+            pooled_count(was_full).alias("count_before"),
+            pooled_count().alias("count_after"),
+            pooled_mean(was_full).alias("avg_before"),
+            pooled_mean().alias("avg_after"),
         )
     )
 

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from yieldmap.functions.income import listing_income, rental_income
 from yieldmap.operators.cleaning import NARROW_RENTAL_COLUMNS, RENTAL_COSTS, standardise_rentals
 from yieldmap.operators.geocoding import Geocoder
-from yieldmap.operators.income import average_income, chart_data, compare_income, stack_markets
+from yieldmap.operators.income import (
+    average_income,
+    chart_data,
+    compare_income,
+    pooled_count,
+    pooled_mean,
+    repaired_income_totals,
+    stack_markets,
+    with_listing_income,
+)
 from yieldmap.operators.quality import enforce, review, validate
 from yieldmap.operators.ranking import best_first, rank_all
 from yieldmap.plans.checks import COMPARISON_CHECKS, validate_cleaning
@@ -139,6 +148,9 @@ def comparison_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_averages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``market_averages``, straight from the uncleaned tables."""
     rentals = standardise_rentals(read_table(spark, data_dir, "rentals"), RENTAL_COSTS)
-    listings = repaired_listings(read_table(spark, data_dir, "listings"), outline_geocoder(spark, data_dir))
-    return market_averages(rentals, listings)
+    listings = with_listing_income(read_table(spark, data_dir, "listings"))
+    totals = repaired_income_totals(listings, outline_geocoder(spark, data_dir))
+    pooled = totals.groupBy("postal_code").agg(pooled_count().alias("row_count"), pooled_mean().alias("avg_income"))
+    return average_income(rentals.withColumn("income", rental_income())).select(pooled.columns), pooled

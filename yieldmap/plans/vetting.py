@@ -10,7 +10,13 @@ from yieldmap.functions.numbers import whole_amount
 from yieldmap.functions.postcodes import postcode_key
 from yieldmap.operators.cleaning import RENTAL_COSTS, fill_missing_costs, only_full_postcodes, parse_amounts
 from yieldmap.operators.geocoding import with_repaired_postcode
-from yieldmap.operators.income import with_listing_income, with_rental_income
+from yieldmap.operators.income import (
+    income_totals,
+    pooled_mean,
+    repaired_income_totals,
+    with_listing_income,
+    with_rental_income,
+)
 from yieldmap.operators.quantiles import exact_quantiles
 from yieldmap.operators.ranking import best_first, rank_all
 from yieldmap.plans.inputs import current_adverts, outline_geocoder
@@ -79,8 +85,9 @@ def ranking_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = _with_delivery(
         read_table(spark, data_dir, "listings"), listings_in(read_table(spark, data_dir, "listing_lines"), line)
     )
-    rentals = with_rental_income(rentals).withColumn("postal_code", postcode_key("postal_code"))
-    listings = with_repaired_postcode(with_listing_income(listings), outline_geocoder(spark, data_dir))
+    postcode = postcode_key("postal_code").alias("postal_code")
+    rentals = income_totals(with_rental_income(rentals), [postcode, "is_stored"])
+    listings = repaired_income_totals(with_listing_income(listings), outline_geocoder(spark, data_dir), ["is_stored"])
     both = materialise(_then_and_now(rentals, "rental").join(_then_and_now(listings, "listing"), "postal_code"))
 
     stored = both.where("had_rental AND had_listing").select("postal_code", "previous_listing_income")
@@ -121,9 +128,9 @@ def _with_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _then_and_now(incomes: DataFrame, market: str) -> DataFrame:
-    return incomes.groupBy("postal_code").agg(
-        F.avg("income").alias(f"avg_{market}_income"),
-        F.avg(F.when(F.col("is_stored"), F.col("income"))).alias(f"previous_{market}_income"),
+def _then_and_now(totals: DataFrame, market: str) -> DataFrame:
+    return totals.groupBy("postal_code").agg(
+        pooled_mean().alias(f"avg_{market}_income"),
+        pooled_mean(F.col("is_stored")).alias(f"previous_{market}_income"),
         F.bool_or("is_stored").alias(f"had_{market}"),
     )

@@ -15,20 +15,28 @@ LISTING_COLUMNS = (
     "price",
     "review_scores_value",
 )
-LISTING_SCHEMA = ", ".join(f"{name} string" for name in LISTING_COLUMNS)
 HEADER = ",".join(LISTING_COLUMNS)
 
 
 def read_listing_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The listings of CSV files.
+    """The listings of CSV files that share one layout: that of the first line if it is a header, else the usual one.
 
     Files are split into lines before fields, so that an unbalanced quote spoils only its own line
     and headers are dropped wherever they stand, as in files that were joined together.
     """
-    return listings_in(spark.read.text(paths, recursiveFileLookup=True), F.col("value"))
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    first_line = next((row.value for row in lines.take(1)), "")
+    is_header = set(_fields_of(first_line)) >= set(LISTING_COLUMNS)
+    return listings_in(lines, F.col("value"), first_line if is_header else HEADER)
 
 
-def listings_in(rows: DataFrame, line: Column) -> DataFrame:
+def listings_in(rows: DataFrame, line: Column, header: str = HEADER) -> DataFrame:
     """One row per CSV line, every column as text; empty and missing fields are null, surplus ones ignored."""
-    lines = rows.where(line.rlike(r"\S") & (line != HEADER))
-    return lines.select(fields_once(F.from_csv(line, LISTING_SCHEMA, {"escape": '"'})))
+    names = [name if name in LISTING_COLUMNS else f"_other_{place}" for place, name in enumerate(_fields_of(header))]
+    schema = ", ".join(f"{name} string" for name in names)
+    lines = rows.where(line.rlike(r"\S") & (line != header))
+    return lines.select(fields_once(F.from_csv(line, schema, {"escape": '"'}))).select(*LISTING_COLUMNS)
+
+
+def _fields_of(header: str) -> list[str]:
+    return [name.strip('"') for name in header.split(",")]

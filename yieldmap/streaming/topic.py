@@ -20,14 +20,16 @@ KAFKA_COLUMNS = {
     "time_type": "timestampType",
 }
 RECORD_ID = ["topic", "msg_partition", "msg_offset"]
+# Left to itself Spark reads each Kafka partition in one task, however much of the topic it holds.
+KAFKA_DEFAULTS = {"maxRecordsPerPartition": "1000000"}
 
 
 def read_topic(spark: SparkSession, source: str, options: Mapping[str, str]) -> DataFrame:
     """Subscribe to undecoded records: from ``kafka``, or from a folder of files in the record schema."""
-    reader = spark.readStream.format(source).options(**options)
+    reader = spark.readStream.format(source)
     if source == "kafka":
-        return from_kafka_columns(reader.load())
-    return reader.schema(SCHEMAS["rental_topic"]).load()
+        return from_kafka_columns(reader.options(**{**KAFKA_DEFAULTS, **options}).load())
+    return reader.options(**options).schema(SCHEMAS["rental_topic"]).load()
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="yieldmap-")
     if context.getCheckpointDir() is None:
