@@ -15,6 +15,7 @@ from yieldmap.operators.lookup import calling, read_postcode_replies, resolve_on
 from yieldmap.operators.rules import register_rule
 from yieldmap.plans.checks import check_cleaned_tables, check_loaded_tables
 from yieldmap.plans.cleaning import RENTALS_NARROW, clean_listings, clean_rentals
+from yieldmap.plans.loading import stage_rental_files
 from yieldmap.plans.ranking import rank_from_stages, run_ranking
 from yieldmap.plans.refreshing import AdvertStore, RunningAverages
 from yieldmap.sources.incremental import IncrementalTable
@@ -104,12 +105,24 @@ def test_the_command_line_ranks_from_files(spark, tmp_path, job, capsys):
     paths = {
         "rentals": "rentals.json", "listings": "listings.csv", "geojson": "map.geojson", "stages": "s", "output": "o"
     }
-    main(["rank", "--postcode-property", "pc6", *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
+    options = [f"--{option}={tmp_path / name}" for option, name in paths.items()]
+    with pytest.raises(SystemExit, match="no outlines with a postcode"):
+        main(["rank", "--postcode-property", "misspelt", *options])
+    main(["rank", "--postcode-property", "pc6", *options])
     assert_same_rows(spark.read.parquet(str(tmp_path / "o" / "comparison")).collect(), RANKING)
     main(["list"])
     assert "investment_ranking: Rank" in capsys.readouterr().out
 
 
+def test_the_command_line_appends_the_loaded_rentals_to_a_collection(spark, tmp_path, monkeypatch):
+    (tmp_path / "rentals.json").write_text('{"_id": ["a", "b"], "rent": "€ 5"}\nnot a document\n', "utf-8")
+    stage_rental_files(str(tmp_path / "rentals.json"), Stages(spark, str(tmp_path / "stages")))
+    monkeypatch.setenv("COLLECTION_PATH", str(tmp_path / "collection"))
+    for _ in range(2):
+        main(["export", f"--stages={tmp_path / 'stages'}", "--format=json", "--secret=path=COLLECTION_PATH"])
+    assert_same_rows(spark.read.json(str(tmp_path / "collection")).collect(), [("a", "€ 5")] * 2)
+
+
 def test_cleaning_writes_its_stages_and_reports(spark, odd_dir, tmp_path):
     stages = Stages(spark, str(tmp_path))
     cleaned = clean_rentals(spark, odd_dir, stages.root)

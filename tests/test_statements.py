@@ -1,17 +1,36 @@
-"""Every job that has an SQL statement returns what that states."""
+"""Every job that has an SQL statement returns what that states, on the sample tables and on odd rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.comparing import assert_matches_statement
 from yieldmap.catalog import jobs
 from yieldmap.statements import statement_names
 
 
-@pytest.mark.parametrize("name", statement_names())
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_statement(jobs()[name](spark, data_dir).toArrow(), name, data_dir)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """On so few rows a job mostly waits for its plans, so the selected ones run a few at a time."""
+    # The first foreachBatch of a session sets up what all later ones share, and must not race with another.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+
+    def run(name, folder):
+        return jobs()[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            inheritable_thread_target(spark)(run), case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_statement(jobs()[name](spark, odd_dir).toArrow(), name, odd_dir)
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_a_job_returns_what_its_statement_says(results, request, folder, name):
+    assert_matches_statement(results[name, folder].result(), name, request.getfixturevalue(folder))

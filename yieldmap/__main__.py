@@ -1,16 +1,20 @@
-"""The command line: ``python -m yieldmap {list,run,rank,stream}``."""
+"""The command line: ``python -m yieldmap {list,run,rank,export,stream}``."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from yieldmap.catalog import jobs, purpose
 from yieldmap.operators.geocoding import by_nearest_address, by_outline, with_fallback
+from yieldmap.operators.quality import QualityError, require_rows
+from yieldmap.plans.loading import export_documents, staged_rental_documents
 from yieldmap.plans.ranking import run_ranking
 from yieldmap.session import LONG_RUNNING_STREAM_SETTINGS, build_session
+from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.geojson import labelled_outlines, read_geojson_files
+from yieldmap.sources.stages import IncompleteStageError, Stages
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
 from yieldmap.streaming.ingest import Decoding, Deduplication, Landing
 from yieldmap.streaming.statistics import QualityMonitor, RunningRentalIncome, WeeklyRentWindows
@@ -37,8 +41,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("yieldmap").setLevel(logging.INFO)
-    settings = LONG_RUNNING_STREAM_SETTINGS if arguments.command == "stream" else None
-    arguments.action(SparkSession.getActiveSession() or build_session(arguments.master, settings), arguments)
+    settings = {**(LONG_RUNNING_STREAM_SETTINGS if arguments.command == "stream" else {}), **dict(arguments.conf)}
+    try:
+        arguments.action(SparkSession.getActiveSession() or build_session(arguments.master, settings), arguments)
+    except (QualityError, IncompleteStageError) as refusal:
+        raise SystemExit(f"yieldmap: {refusal}") from refusal
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -50,17 +57,29 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _rank(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.areas:
-        areas = spark.read.parquet(arguments.areas)
-    else:
-        areas = labelled_outlines(read_geojson_files(spark, arguments.geojson), arguments.postcode_property, "postcode")
-    geocoder = by_outline(areas)
+    geocoder = by_outline(_postcode_outlines(spark, arguments))
     if arguments.addresses:
         geocoder = with_fallback(geocoder, by_nearest_address(spark.read.parquet(arguments.addresses)))
     inputs, outputs = (arguments.rentals, arguments.listings), (arguments.stages, arguments.output)
     run_ranking(spark, *inputs, geocoder, *outputs, resume=arguments.resume, fail=arguments.fail).show()
 
 
+def _postcode_outlines(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Without any usable outline the job would succeed and silently leave out every listing to be geocoded."""
+    if arguments.areas:
+        areas, source = spark.read.parquet(arguments.areas), arguments.areas
+    else:
+        areas = labelled_outlines(read_geojson_files(spark, arguments.geojson), arguments.postcode_property, "postcode")
+        source = f"the property {arguments.postcode_property!r} in {arguments.geojson}"
+    require_rows(areas.dropna(subset=["postcode", "polygons"]), f"outlines with a postcode from {source}")
+    return areas
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    collection = DocumentCollection(arguments.format, dict(arguments.option), dict(arguments.secret))
+    export_documents(staged_rental_documents(Stages(spark, arguments.stages)), collection)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = TOPIC_STREAMS[arguments.stream](spark, arguments.folder)
     records = read_topic(spark, arguments.source, dict(arguments.option))
@@ -78,8 +97,10 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
     parser = argparse.ArgumentParser(prog="yieldmap", description="Rank postcodes by rental and short-stay income.")
     parser.add_argument("--master", help="where Spark runs; leave out under spark-submit")
+    parser.add_argument("--conf", help="a Spark setting; may be repeated", **pairs)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs that run over a data folder")
 
@@ -103,10 +124,17 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--fail", action="store_true", help="publish nothing if a check is violated")
     rank.set_defaults(action=_rank)
 
+    export = commands.add_parser("export", help="append the rentals that `rank` loaded to a document collection")
+    export.add_argument("--stages", required=True, help="folder of the intermediate tables")
+    export.add_argument("--format", required=True, help="the name of a Spark connector, or json")
+    export.add_argument("--option", help="an option of the connector; may be repeated", **pairs)
+    export.add_argument("--secret", help="an option, and the environment variable that holds its value", **pairs)
+    export.set_defaults(action=_export)
+
     stream = commands.add_parser("stream", help="start or resume a stream on the rentals topic")
     stream.add_argument("stream", choices=sorted(TOPIC_STREAMS))
     stream.add_argument("--source", default="kafka", help="kafka, or a file format such as parquet")
-    stream.add_argument("--option", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE")
+    stream.add_argument("--option", help="an option of the source; may be repeated", **pairs)
     stream.add_argument("--folder", required=True, help="folder for the stream's table and checkpoint")
     stream.add_argument("--every", help="keep running, such as '1 minute'; without it, stop when drained")
     stream.set_defaults(action=_stream)

@@ -27,6 +27,7 @@ from yieldmap.sources.stages import Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, scratch_folder
 
+RENTALS_RAW = "rentals_raw"
 FIRST_EXPORT_UNTIL = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
@@ -35,12 +36,16 @@ def stage_rental_files(paths: str | list[str], stages: Stages) -> DataFrame:
 
     A delivery without any document fails before it can replace the last good stages.
     """
-    is_document = F.col("malformed_line").isNull()
     lines = read_rental_files(stages.spark, paths)
-    require_rows(lines.where(is_document), f"rental documents in {paths}")
-    raw = stages.write("rentals_raw", lines)
-    stages.write("rentals_quarantine", raw.where(~is_document).select("source_file", "malformed_line"))
-    return raw.where(is_document).select(*DOCUMENT_FIELDS)
+    require_rows(_documents_among(lines), f"rental documents in {paths}")
+    raw = stages.write(RENTALS_RAW, lines)
+    stages.write("rentals_quarantine", raw.dropna(subset="malformed_line").select("source_file", "malformed_line"))
+    return _documents_among(raw)
+
+
+def staged_rental_documents(stages: Stages) -> DataFrame:
+    """The documents that an earlier ``stage_rental_files`` loaded."""
+    return _documents_among(stages.read(RENTALS_RAW))
 
 
 def stage_listing_files(paths: str | list[str], stages: Stages) -> DataFrame:
@@ -156,3 +161,7 @@ def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("is_declared", F.col("field_name").isin(*DOCUMENT_FIELDS.values()))
     )
+
+
+def _documents_among(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("malformed_line").isNull()).select(*DOCUMENT_FIELDS)
