@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.building import write_tables
 from tests.odd_tables import write_odd_tables
 from yieldmap.session import build_session
 
@@ -36,6 +37,11 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

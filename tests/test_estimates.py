@@ -8,10 +8,12 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import JULY, frame, write_tables
 from tests.comparing import assert_same_rows, query
 from yieldmap.models.bootstrap import lead_chances
+from yieldmap.models.segments import with_segments
 from yieldmap.plans import predictions
 from yieldmap.plans.adverts import match_homes_across_markets
 from yieldmap.plans.audits import listing_review_sample
@@ -201,6 +203,13 @@ def test_segments_are_compact_and_independent_of_layout(spark, any_dir, tmp_path
     assert_same_rows(again.collect(), segments.to_numpy().tolist())
 
 
+@pytest.mark.parametrize(("values", "expected"), [([1.0], [0]), ([1.0, 1.0], [0, 0]), ([9.0, 1.0, 9.0], [1, 0, 1])])
+def test_fewer_different_rows_than_segments(spark, values, expected):
+    rows = frame(spark, list(enumerate(values)), "key bigint, value double")
+    segmented = with_segments(rows, "key", [F.col("value"), F.lit(1.0)], 5).orderBy("key")
+    assert [row.segment for row in segmented.collect()] == expected
+
+
 def test_forecasts_beat_repeating_the_last_month(spark, any_dir, data_dir):
     months = exact(
         any_dir,

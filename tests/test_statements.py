@@ -1,4 +1,4 @@
-"""Every job that has an SQL statement returns what that states, on the sample tables and on odd rows."""
+"""Every job that has an SQL statement returns what that states: on the sample tables, odd rows and no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +9,14 @@ from tests.comparing import assert_matches_statement
 from yieldmap.catalog import jobs
 from yieldmap.statements import statement_names
 
+REFUSE_EMPTY_INPUT = {"investment_ranking", "load_listings", "load_rentals"}
+CASES = [
+    (folder, name)
+    for folder in ("data_dir", "odd_dir", "empty_dir")
+    for name in statement_names()
+    if folder != "empty_dir" or name not in REFUSE_EMPTY_INPUT
+]
+
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -30,7 +38,6 @@ def results(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", statement_names())
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize(("folder", "name"), CASES)
 def test_a_job_returns_what_its_statement_says(results, request, folder, name):
     assert_matches_statement(results[name, folder].result(), name, request.getfixturevalue(folder))

@@ -36,7 +36,10 @@ def with_segments(rows: DataFrame, key: str, features: Sequence[Column], k: int)
 
     laid_out = rows.repartition(2 + row_count // _ROWS_PER_PARTITION, key).sortWithinPartitions(key)
     points = laid_out.withColumn("_point", array_to_vector(F.array(*scores)))
-    kmeans = KMeans(k=k, seed=_SEED, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, initSteps=5, featuresCol="_point")
+    # The default block solver can fail when there are fewer different rows than segments.
+    kmeans = KMeans(
+        k=k, seed=_SEED, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, initSteps=5, solver="row", featuresCol="_point"
+    )
     centres = sorted(np.array(kmeans.fit(points).clusterCenters()).tolist())
 
     distances = F.array(

@@ -1,5 +1,6 @@
 """The whole job: from delivered files to a published ranking of postcodes by income."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,21 +53,20 @@ def run_ranking(
     """
     stages = Stages(spark, stage_root)
     if not (resume and is_cleaned(stages)):
-        rentals, listings = side_by_side(
-            spark,
-            partial(stage_rental_files, rental_files, stages),
-            partial(stage_listing_files, listing_files, stages),
-        )
-        clean_markets(rentals, listings, geocoder, stages)
+        load_rentals = partial(stage_rental_files, rental_files, stages)
+        load_listings = partial(stage_listing_files, listing_files, stages)
+        clean_markets(load_rentals, load_listings, geocoder, stages)
     return rank_from_stages(stages, Stages(spark, output_root), fail)
 
 
-def clean_markets(rentals: DataFrame, listings: DataFrame, geocoder: Geocoder, stages: Stages) -> None:
-    """Write both markets' cleaned stages, and last the report of their validation."""
+def clean_markets(
+    load_rentals: Callable[[], DataFrame], load_listings: Callable[[], DataFrame], geocoder: Geocoder, stages: Stages
+) -> None:
+    """Load and clean each market at its own pace, and last write the report of their validation."""
     cleaned = side_by_side(
         stages.spark,
-        lambda: stages.write(RENTALS_NARROW, standardise_rentals(rentals).select(*NARROW_RENTAL_COLUMNS)),
-        lambda: stages.write(LISTINGS_CLEANED, repaired_listings(listings, geocoder)),
+        lambda: stages.write(RENTALS_NARROW, standardise_rentals(load_rentals()).select(*NARROW_RENTAL_COLUMNS)),
+        lambda: stages.write(LISTINGS_CLEANED, repaired_listings(load_listings(), geocoder)),
     )
     stages.write(QUALITY_REPORT, validate_cleaning(*cleaned))
 
@@ -124,7 +124,8 @@ def resume_ranking_from_stages(spark: SparkSession, data_dir: str, work_dir: str
     work_dir = work_dir or scratch_folder(spark, "ranking")
     stages = Stages(spark, f"{work_dir}/stages")
     geocoder = service_geocoder(spark, data_dir, stages.path("geocoder_answers"))
-    clean_markets(read_table(spark, data_dir, "rentals"), read_table(spark, data_dir, "listings"), geocoder, stages)
+    load_rentals, load_listings = (partial(read_table, spark, data_dir, name) for name in ("rentals", "listings"))
+    clean_markets(load_rentals, load_listings, geocoder, stages)
     return rank_from_stages(stages, Stages(spark, f"{work_dir}/output"))
 
 

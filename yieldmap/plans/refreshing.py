@@ -76,8 +76,11 @@ class RunningAverages:
         return names
 
     def read(self) -> DataFrame:
-        """``row_count``, ``total_income`` and ``avg_income`` per postcode, null included."""
-        totals = self._table.read().where(F.col("done_file").isNull()).drop("done_file")
+        """``row_count``, ``total_income`` and ``avg_income`` per postcode, null included; empty before any file."""
+        if self._table.exists():
+            totals = self._table.read().where(F.col("done_file").isNull()).drop("done_file")
+        else:
+            totals = self._spark.createDataFrame([], "postal_code string, row_count bigint, total_income double")
         return totals.withColumn("avg_income", F.col("total_income") / F.col("row_count"))
 
     def _done_among(self, names: list[str]) -> set[str]:

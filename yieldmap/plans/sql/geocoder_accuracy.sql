@@ -7,8 +7,9 @@ WITH answers AS (
     LEFT JOIN service_answers USING (latitude_text, longitude_text)
     WHERE is_full
 )
-SELECT method, count(*) AS listing_count, count(given) AS answered,
+SELECT method, count(code) AS listing_count, count(given) AS answered,
        count(*) FILTER (left(given, 4) = left(code, 4)) AS same_sector,
        count(*) FILTER (given = code) AS same_postcode,
        same_postcode / nullif(answered, 0) AS accuracy
-FROM answers GROUP BY method
+FROM (VALUES ('polygon'), ('nearest'), ('service')) AS methods(method) LEFT JOIN answers USING (method)
+GROUP BY method
