@@ -64,10 +64,10 @@ def _merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         by_priority = np.argsort(priority, kind="stable")
         nodes = ends.dictionary.take(by_priority)
         a, b = np.split(np.argsort(by_priority)[codes], 2)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(_lowest_linked(a, b, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(lowest_linked(a, b, len(nodes)))})
 
 
-def _lowest_linked(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_linked(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each is linked with."""
     root = np.arange(node_count)
     while len(a):
