@@ -39,8 +39,8 @@ class ModelSettings:
     travel to the tasks; all others are looked up by a join, so this number changes no score.
     """
 
-    own_symbols: int = 640
-    ending_classes: int = 384
+    own_symbols: int = 256
+    ending_classes: int = 256
     context: int = 2
     dimensions: int = 16
     noise_samples: int = 16

@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_EXAMPLES_PER_STEP = 1024
-_EXAMPLES_PER_NOISE_DRAW = 32
+_EXAMPLES_PER_STEP = 2048
+_EXAMPLES_PER_NOISE_DRAW = 64
 _CONTEXTS_PER_PRODUCT = 256
 
 

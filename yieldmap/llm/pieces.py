@@ -9,6 +9,7 @@ is the segmentation that the model was trained with.
 
 import math
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 # A task forgets the segmentations and pair verdicts it remembers once there are this many of either.
-_MAX_REMEMBERED = 300_000
+_MAX_REMEMBERED = 500_000
 _ROWS_PER_DECODE = 256
 
 
@@ -129,7 +130,8 @@ class _Encoder:
             self.automaton.add_word(text, (len(text), text, number, score))
         self.automaton.make_automaton()
         self.segmented: dict[str, bytes] = {}
-        self.stays_apart: dict[tuple[str, str], bool] = {}
+        self.stays_apart: dict[int, bool] = {}
+        self.histories: dict[str, list[tuple[float, str, str]]] = {}
 
         data, offsets = text_bytes(pa.array(list(model.pieces)))
         inner = np.delete(np.arange(len(data)), offsets[:-1])
@@ -143,7 +145,7 @@ class _Encoder:
             filled = pc.if_else(pc.equal(filled, ""), filled, pc.binary_join_element_wise(" ", filled, ""))
         data, offsets = text_bytes(filled)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self.may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self.may_cut[data[:-1], data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -160,7 +162,7 @@ class _Encoder:
             for memory in (self.segmented, self.stays_apart):
                 if len(memory) >= _MAX_REMEMBERED:
                     memory.clear()
-            packed = self.segmented[stretch] = np.array(self._ids(stretch), np.int32).tobytes()
+            packed = self.segmented[stretch] = array("i", self._ids(stretch)).tobytes()
         return packed
 
     def _ids(self, stretch: str) -> list[int]:
@@ -174,6 +176,7 @@ class _Encoder:
 
     def _viterbi(self, text: str) -> list[int]:
         by_merges, stays_apart = self.model.scores_are_merge_ranks, self.stays_apart
+        vocabulary_size = len(self.model.surfaces)
         best = [0.0] + [-math.inf] * len(text)
         last = [(0, "", -1, 0.0)] * len(best)
         for position, piece in self.automaton.iter(text):
@@ -182,10 +185,10 @@ class _Encoder:
             score = best[start] if by_merges else best[start] + piece[3]
             if score > best[end]:
                 if by_merges:
-                    pair = (last[start][1], piece[1])
+                    pair = last[start][2] * vocabulary_size + piece[2]
                     apart = stays_apart.get(pair)
                     if apart is None:
-                        apart = stays_apart[pair] = self._merging_leaves(*pair)
+                        apart = stays_apart[pair] = self._merging_leaves(last[start][1], piece[1])
                     if not apart:
                         continue
                 best[end], last[end] = score, piece
@@ -196,12 +199,33 @@ class _Encoder:
         return ids[::-1]
 
     def _merging_leaves(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best rank and leftmost first, ends in just these two."""
-        pieces, parts = self.model.pieces, list(left + right)
-        while merges := [(-pieces[a + b][1], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in pieces]:
-            _, n = min(merges)
-            parts[n : n + 2] = [parts[n] + parts[n + 1]]
-        return parts == ([left, right] if left else [right])
+        """Whether merging the characters of both, best rank and leftmost first, ends in just these two.
+
+        The merges within each piece are replayed side by side, until one across the seam would come first.
+        """
+        rights = self._history(right)
+        if not left or not rights:
+            return bool(rights)
+        lefts, i, j = self._history(left), 0, 0
+        while True:
+            (left_rank, _, last), (right_rank, first, _) = lefts[i], rights[j]
+            across = self.model.pieces.get(last + first)
+            if across and left_rank > -across[1] <= right_rank:
+                return False
+            if left_rank == right_rank == math.inf:
+                return True
+            i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """Before each merge that builds a piece: its rank, the first part and the last. Empty if none do."""
+        if piece not in self.histories:
+            pieces, parts, states = self.model.pieces, list(piece), []
+            while merges := [(-pieces[a + b][1], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in pieces]:
+                rank, n = min(merges)
+                states.append((rank, parts[0], parts[-1]))
+                parts[n : n + 2] = [parts[n] + parts[n + 1]]
+            self.histories[piece] = [*states, (math.inf, piece, piece)] if len(parts) == 1 else []
+        return self.histories[piece]
 
 
 class _Decoder:

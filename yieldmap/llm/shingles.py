@@ -32,9 +32,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     padded[np.arange(len(words.codes)) + gap * words.owners] = word_hashes[words.codes]
     hashes = np.zeros(len(padded) - gap, np.uint64)
     for offset in range(shingle_words):
-        hashes = (hashes ^ padded[offset : offset + len(hashes)]) * _ODD_MULTIPLIER
-        hashes ^= hashes >> np.uint64(32)
-    hashes = (hashes >> np.uint64(1)).view(np.int64)
+        hashes ^= padded[offset : offset + len(hashes)]
+        hashes *= _ODD_MULTIPLIER
+        hashes.byteswap(inplace=True)
+    hashes *= _ODD_MULTIPLIER
+    hashes >>= np.uint64(1)
+    hashes = hashes.view(np.int64)
 
     starts = np.cumsum(words.counts + gap) - words.counts - gap
     sizes = np.maximum(words.counts - gap, words.counts > 0)
