@@ -100,7 +100,7 @@ def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     )
     pairs = stored(pairs.where(F.col("contexts") >= policy.min_contexts), "co-occurrences")
     entities = mentions.groupBy("kind", "entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    terms = _holders(documents, pairs.select("term").distinct()).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = _held_terms(documents).groupBy("term").agg(F.count("*").alias("with_term"))
     counts = look_up(look_up(pairs, entities, ["kind", "entity"]), terms, ["term"], "inner")
 
     information = F.log(documents.count() / F.col("with_entity"))
@@ -128,7 +128,8 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     substitute = F.when(F.col("disclosure") >= policy.remove_from, REMOVED).otherwise(hint)
     terms = stored(revealing_terms(texts, policy).select("term", substitute.alias("substitute")), "revealing-terms")
     entries = F.collect_list(F.struct("term", "substitute"))
-    held = _holders(texts, terms).groupBy("doc_id").agg(F.map_from_entries(entries).alias("substitutes"))
+    held = _held_terms(texts).join(broadcast_if_small(terms), "term")
+    held = held.groupBy("doc_id").agg(F.map_from_entries(entries).alias("substitutes"))
 
     rows = documents.select("doc_id", F.struct("*").alias("document"))
     rows = rows.join(broadcast_if_small(stored(held, "held-terms")), "doc_id", "left")
@@ -141,10 +142,9 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     )
 
 
-def _holders(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per document and each of ``terms`` that it holds."""
-    held = documents.select("doc_id", F.explode_outer(_terms_in(text_or_empty())).alias("term"))
-    return held.join(broadcast_if_small(terms), "term")
+def _held_terms(documents: DataFrame) -> DataFrame:
+    """One row per document and each different term in it."""
+    return documents.select("doc_id", F.explode_outer(_terms_in(text_or_empty())).alias("term"))
 
 
 def _terms_in(text: Column) -> Column:
