@@ -37,8 +37,9 @@ def test_repeats_match_a_search_by_windows(spark):
 
 def test_each_limit_rejects_by_itself(spark):
     rng = random.Random(9)
-    short, long = prose(rng, 22), prose(rng, 600)
-    texts = [prose(rng, 100), f"{short} {prose(rng, 52)} {short}", f"{long} {prose(rng, 9000)} {long}", "same " * 200_000]
+    short, between = (" ".join(f"{letter}{n:03}" for n in range(length)) for letter, length in [("s", 22), ("b", 52)])
+    long = prose(rng, 600)
+    texts = [prose(rng, 100), f"{short} {between} {short}", f"{long} {prose(rng, 9000)} {long}", "same " * 200_000]
     found = by_id(check_repetition(documents_of(spark, texts)))
     assert [(found[n]["base_failed"], found[n]["kept"]) for n in range(4)] == [(False, True), (False, False), (False, False), (True, False)]
     assert found[3]["longest_repeat"] == 199_999
