@@ -1,10 +1,12 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, and broadcast only what was measured."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the other columns of the ``lookup`` row with its keys. Null keys match each other.
@@ -17,3 +19,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     key = F.struct(*keys)
     keyed_lookup = lookup.withColumn("_key", key).drop(*keys)
     return rows.withColumn("_key", key).join(keyed_lookup, "_key", how).drop("_key")
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark one side of a join for broadcast if its rows, measured as JSON, fit; else for a shuffle."""
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return side.hint("broadcast" if size <= max_bytes else "merge")

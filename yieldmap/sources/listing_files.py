@@ -1,9 +1,19 @@
-"""Short-stay listings as CSV files."""
+"""Short-stay listings as CSV files.
+
+Files are split into lines before fields, so that an unbalanced quote spoils only its own line and
+headers are dropped wherever they stand, as in files that were joined together.
+"""
+
+import csv
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmap.functions.evaluation import fields_once
+from yieldmap.functions.evaluation import fields_once, once
+from yieldmap.operators.joins import broadcast_if_small
+from yieldmap.operators.quality import QualityError
+from yieldmap.workspace import materialise
 
 LISTING_COLUMNS = (
     "zipcode",
@@ -16,27 +26,72 @@ LISTING_COLUMNS = (
     "review_scores_value",
 )
 HEADER = ",".join(LISTING_COLUMNS)
+# More different first lines than this are data, not headers.
+MAX_LAYOUTS = 1000
+
+ListingReader = Callable[[SparkSession, str | list[str]], DataFrame]
 
 
 def read_listing_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The listings of CSV files that share one layout: that of the first line if it is a header, else the usual one.
+    """The listings of CSV files that hold ``LISTING_COLUMNS`` in that order, with or without ``HEADER``."""
+    return listings_in(spark.read.text(paths, recursiveFileLookup=True), F.col("value"))
 
-    Files are split into lines before fields, so that an unbalanced quote spoils only its own line
-    and headers are dropped wherever they stand, as in files that were joined together.
-    """
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    first_line = next((row.value for row in lines.take(1)), "")
-    is_header = set(_fields_of(first_line)) >= set(LISTING_COLUMNS)
-    return listings_in(lines, F.col("value"), first_line if is_header else HEADER)
+
+def read_listing_files_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The listings of CSV files in any layout. A file whose header lacks one of ``LISTING_COLUMNS`` is refused."""
+    return read_csv_by_header(spark, paths, required=LISTING_COLUMNS)
 
 
-def listings_in(rows: DataFrame, line: Column, header: str = HEADER) -> DataFrame:
+def listings_in(rows: DataFrame, line: Column) -> DataFrame:
     """One row per CSV line, every column as text; empty and missing fields are null, surplus ones ignored."""
-    names = [name if name in LISTING_COLUMNS else f"_other_{place}" for place, name in enumerate(_fields_of(header))]
-    schema = ", ".join(f"{name} string" for name in names)
-    lines = rows.where(line.rlike(r"\S") & (line != header))
-    return lines.select(fields_once(F.from_csv(line, schema, {"escape": '"'}))).select(*LISTING_COLUMNS)
+    return rows.where(line.rlike(r"\S") & (line != HEADER)).select(fields_once(_fields(line, LISTING_COLUMNS)))
+
+
+def read_csv_by_header(spark: SparkSession, paths: str | list[str], required: Sequence[str] = ()) -> DataFrame:
+    """Read each file by the names in its own first line, into one table with the columns of all, as text.
+
+    A column that a file lacks is null, as is an empty field. Columns come in the order of their first
+    mention, taking the widest header first. A header with an empty or repeated name, or without one of
+    ``required``, is refused and its file named. Large files are still read in parallel.
+    """
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start"
+    )
+    openings = lines.where(F.col("file_block_start") == 0).withColumn("place", F.monotonically_increasing_id())
+    headers = materialise(openings.groupBy("file_path").agg(F.min_by("value", "place").alias("header")))
+    layouts = _layouts(headers, required)
+    names = list(dict.fromkeys([*(name for layout in layouts.values() for name in layout), *required]))
+    if not layouts:
+        return lines.select(*(F.col("value").alias(name) for name in names)).limit(0)
+
+    slots = [f"field_{place}" for place in range(max(map(len, layouts.values())))]
+    places = F.coalesce(
+        *(
+            F.when(F.col("header") == header, F.lit([layout.index(name) if name in layout else -1 for name in names]))
+            for header, layout in layouts.items()
+        )
+    )
+    rows = lines.join(broadcast_if_small(headers.withColumn("places", places)), "file_path")
+    rows = rows.where(F.col("value").rlike(r"\S") & (F.col("value") != F.col("header")))
+    parsed = rows.select("places", once(_fields(F.col("value"), slots)).alias("fields"))
+    values = F.array(*(F.col("fields")[slot] for slot in slots))
+    return parsed.select(*(F.get(values, F.col("places")[number]).alias(name) for number, name in enumerate(names)))
+
+
+def _fields(line: Column, names: Sequence[str]) -> Column:
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
 
 
-def _fields_of(header: str) -> list[str]:
-    return [name.strip('"') for name in header.split(",")]
+def _layouts(headers: DataFrame, required: Sequence[str]) -> dict[str, list[str]]:
+    """The names in each different header, widest first."""
+    found = headers.groupBy("header").agg(F.min("file_path")).limit(MAX_LAYOUTS + 1).collect()
+    if len(found) > MAX_LAYOUTS:
+        raise QualityError(f"The files start with more than {MAX_LAYOUTS} different lines; do they have headers?")
+    layouts = {}
+    for header, file in sorted(found):
+        names = layouts[header] = next(csv.reader([header]), [])
+        if not names or "" in names or len({name.lower() for name in names}) < len(names):
+            raise QualityError(f"The first line of {file} has an empty or repeated column name.")
+        if missing := [name for name in required if name not in names]:
+            raise QualityError(f"The header of {file} lacks {', '.join(missing)}.")
+    return dict(sorted(layouts.items(), key=lambda item: -len(item[1])))
