@@ -1,11 +1,16 @@
 """JSON documents, id lists and message payloads."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _CORRUPT = "_corrupt_text"
-_END_MARK = "_end_of_text"
+# Random, so that no input can end itself early by containing it.
+_END_MARK = f"_end_{secrets.token_hex(8)}"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,6 +48,34 @@ def json_object(text: Column | str, schema: StructType) -> Column:
     return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap), 0)
 
 
+def with_numbers_as_written(text: Column) -> Column:
+    """JSON text whose numbers survive being read as text. Spark would make ``650.5`` of ``650.50``.
+
+    Only the few texts that may hold such a number are rewritten, by quoting theirs.
+    """
+    may_change = text.rlike(r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])")
+    return F.when(may_change, _quoted(text, _NUMBER, "")).otherwise(text)
+
+
+def with_tagged_strings(text: Column) -> Column:
+    """JSON text with ``s`` at the start of each string value.
+
+    Read as text, a string can then be told from any other value, even if it holds JSON itself.
+    """
+    return F.regexp_replace(text, rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+)"({_STRING_REST})', '$1"s$2')
+
+
+def with_tagged_leaves(text: Column) -> Column:
+    """Like ``with_tagged_strings``; numbers and booleans become strings too, as written, after an ``l``."""
+    return _quoted(with_tagged_strings(text), f"{_NUMBER}|true|false", "l")
+
+
+def _quoted(text: Column, literal: str, tag: str) -> Column:
+    """Quote the values that match ``literal``. Each match goes on from the last, and so never starts in a string."""
+    skipped = rf'(?:"{_STRING_REST}|(?!{literal})[^"])*+'
+    return F.regexp_replace(text, rf"\G({skipped})({literal})(?=\s*+[,}}\]])", f'$1"{tag}$2"')
+
+
 def message_digest(key: Column | str, value: Column | str) -> Column:
     """A SHA-256 digest that stands in for a message's bytes. A null key differs from an empty one."""
     key_length = F.coalesce(F.octet_length(key), F.lit(-1)).cast("string")

@@ -8,14 +8,10 @@ from yieldmap.functions.documents import json_object
 from yieldmap.functions.evaluation import once
 from yieldmap.functions.rings import MULTIPOLYGON
 
-# Coordinates nest to a depth that depends on the geometry's type, so they are first read as text.
-_COLLECTION = """
-    type string,
-    features array<struct<
-        properties: map<string, string>,
-        geometry: struct<type: string, coordinates: string>
-    >>
-"""
+# Each part is first read as text, so that one of the wrong shape spoils nothing else. Coordinates, besides,
+# nest to a depth that depends on the geometry's type.
+_COLLECTION = "type string, features array<string>"
+_FEATURE = "properties string, geometry struct<type: string, coordinates: string>"
 
 
 def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
@@ -45,11 +41,12 @@ def features_of(collections: DataFrame) -> DataFrame:
 
     Polygons and multipolygons both become multipolygons; other geometries have null ``polygons``.
     """
-    features = collections.select("file_name", F.posexplode("features").alias("place", "feature"))
+    texts = collections.select("file_name", F.posexplode("features").alias("place", "feature"))
+    features = texts.withColumn("feature", once(F.from_json("feature", _FEATURE)))
     return features.select(
         "file_name",
         (F.col("place") + 1).alias("feature_no"),
-        "feature.properties",
+        F.from_json("feature.properties", "map<string, string>").alias("properties"),
         F.col("feature.geometry.type").alias("geometry_type"),
         _multipolygon(F.col("feature.geometry")).alias("polygons"),
     )

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from yieldmap.functions.documents import json_object
+from yieldmap.functions.documents import json_object, with_tagged_strings
 from yieldmap.functions.evaluation import once
+from yieldmap.operators.quality import QualityError
+
+# A larger schema means that the documents use data, such as ids, as field names.
+MAX_SCHEMA_CHARS = 1_000_000
 
 # How a variant's type starts, and what the same kind of value is called in a schema and in JSON.
 _FIELD_TYPES = {
@@ -33,8 +37,13 @@ _JSON_KINDS = {
 
 def top_level_fields(rows: DataFrame, text: Column) -> DataFrame:
     """The rows whose text is one JSON object, once per field of it, with ``field_name`` and a variant ``value``."""
-    documents = rows.where(json_object(text, StructType.fromDDL("any_field string")).isNotNull())
-    return documents.select("*", F.explode(F.from_json(text, "map<string,variant>")).alias("field_name", "value"))
+    fields = F.coalesce(F.from_json(text, "map<string,variant>"), _fields_one_by_one(text))
+    return rows.where(is_json_object(text)).select("*", F.explode(fields).alias("field_name", "value"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object."""
+    return json_object(text, StructType.fromDDL("any_field string")).isNotNull()
 
 
 def json_kind(value: Column | str) -> Column:
@@ -48,13 +57,19 @@ def infer_field_types(rows: DataFrame, text: Column) -> DataFrame:
     ``field_type`` is string, boolean, long, double, array or struct; a field of mixed kinds, or one
     that is always null, is a string. ``nested_type`` describes the whole value.
     """
-    fields = top_level_fields(rows, text)
+    fields = top_level_fields(rows.select(text.alias("line")), F.col("line"))
     merged = fields.groupBy("field_name").agg(F.schema_of_variant_agg("value").alias("nested_type"))
     return merged.select("field_name", _named(F.col("nested_type"), _FIELD_TYPES).alias("field_type"), "nested_type")
 
 
 def schema_from_field_types(field_types: DataFrame) -> StructType:
-    """The result of ``infer_field_types`` as a schema for a stream reader or ``from_json``."""
+    """The result of ``infer_field_types`` as a schema for a stream reader or ``from_json``.
+
+    The types are read twice: first only their size, so that an absurd schema is refused and not collected.
+    """
+    size = field_types.agg(F.sum(F.length("field_name") + F.length("nested_type"))).first()[0] or 0
+    if size > MAX_SCHEMA_CHARS:
+        raise QualityError(f"The documents' schema would take {size} characters; are field names used as data?")
     schema = StructType()
     for field in field_types.orderBy("field_name").collect():
         declared = StructType.fromDDL(f"field {_readable_type(field.nested_type)}")
@@ -76,6 +91,17 @@ def all_fields_in(rows: DataFrame, text: Column, schema: StructType) -> DataFram
     return parsed.select(F.col("document").cast(renamed).alias("document")).select("document.*")
 
 
+def _fields_one_by_one(text: Column) -> Column:
+    """The slow way, for a document that a variant refuses: a value that repeats a key counts as empty."""
+
+    def value_of(name: Column, written: Column) -> Column:
+        emptied = F.when(written.startswith("{"), "{}").when(written.startswith("["), "[]")
+        other = F.coalesce(F.try_parse_json(written), F.parse_json(emptied))
+        return F.when(written.startswith("s"), F.substr(written, F.lit(2)).cast("variant")).otherwise(other)
+
+    return F.transform_values(F.from_json(with_tagged_strings(text), "map<string,string>"), value_of)
+
+
 def _named(variant_type: Column, names: dict[str, str]) -> Column:
     known = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
     return F.coalesce(F.try_element_at(known, F.regexp_extract(variant_type, "^[A-Z]+", 0)), F.lit("string"))

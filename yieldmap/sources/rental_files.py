@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
-from yieldmap.functions.documents import first_element, json_object
+from yieldmap.functions.documents import first_element, json_object, with_numbers_as_written
 from yieldmap.functions.evaluation import once
 from yieldmap.functions.times import iso_time
 
@@ -26,19 +26,19 @@ DOCUMENT_FIELDS = {
 }
 
 
-def document_schema(columns: Sequence[str] = tuple(DOCUMENT_FIELDS)) -> StructType:
+def document_schema(columns: Sequence[str] = tuple(DOCUMENT_FIELDS), id_type: DataType = VariantType()) -> StructType:
     """The declared schema of a document. No field has a type that a dirty value could break."""
-    types = {"_id": VariantType()}
+    types = {"_id": id_type}
     return StructType([StructField(DOCUMENT_FIELDS[name], types.get(name, StringType())) for name in columns])
 
 
 def decode_documents(rows: DataFrame, text: Column, columns: Sequence[str] = tuple(DOCUMENT_FIELDS)) -> DataFrame:
     """Add ``is_document`` and the named columns, which are null unless the text is one JSON object.
 
-    JSON numbers become their text, ``_id`` is null unless it is a list, and ``crawled_at`` is null
+    JSON numbers become their text as written, ``_id`` is null unless it is a list, and ``crawled_at`` is null
     unless it is a real time.
     """
-    parsed = rows.withColumn("_document", once(json_object(text, document_schema(columns))))
+    parsed = rows.withColumn("_document", once(_document(with_numbers_as_written(text), columns)))
     document = F.col("_document")
     fields = {name: document[DOCUMENT_FIELDS[name]] for name in columns}
     if "_id" in fields:
@@ -58,9 +58,14 @@ def with_rental_id(rentals: DataFrame) -> DataFrame:
     return rentals.withColumn("_id", first_element("_id")).withColumnRenamed("_id", "rental_id")
 
 
+def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of JSON files as ``value``. A carriage return is white space in JSON and ends no line."""
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+
+
 def read_rental_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line that is not blank: a document, or else its ``malformed_line`` and ``source_file``."""
-    lines = spark.read.text(paths, recursiveFileLookup=True).select("value", "_metadata.file_path")
+    lines = read_json_lines(spark, paths).select("value", "_metadata.file_path")
     decoded = decode_documents(lines.where(F.col("value").rlike(r"\S")), F.col("value"))
     is_malformed = ~F.col("is_document")
     return decoded.select(
@@ -68,3 +73,12 @@ def read_rental_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.when(is_malformed, F.col("value")).alias("malformed_line"),
         F.when(is_malformed, F.col("file_path")).alias("source_file"),
     )
+
+
+def _document(text: Column, columns: Sequence[str]) -> Column:
+    document = json_object(text, document_schema(columns))
+    if "_id" not in columns:
+        return document
+    # A variant refuses an object that repeats a key. Such an id is no list of ids, but its document counts.
+    without_id = json_object(text, document_schema(columns, id_type=StringType()))
+    return F.coalesce(document, without_id.withField("_id", F.lit(None).cast(VariantType())))
