@@ -16,7 +16,29 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return markers[0].getModificationTime() if markers else None
 
 
+def leave_marker(spark: SparkSession, file: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, path = _located(spark, file)
+    file_system.createNewFile(path)
+
+
+def small_file_text(spark: SparkSession, file: str) -> str | None:
+    """The content of a file of a few lines; ``None`` if there is none."""
+    file_system, path = _located(spark, file)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def _statuses(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _located(spark, pattern)
     return list(file_system.globStatus(path) or [])
+
+
+def _located(spark: SparkSession, name: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,12 +1,16 @@
 """A Parquet table that takes changes in numbered commits and can be read at any moment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldmap.operators.joins import attach, broadcast_if_small
 from yieldmap.sources.folders import SUCCESS_MARKER, matching_paths
 
+# Commits lie in shelves of this many, so that finding the recent ones never lists them all.
+_COMMITS_PER_SHELF = 256
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -17,12 +21,15 @@ class IncrementalTable:
     commits the folded table is saved, which bounds the work of a read; older folders are then no
     longer read and may be expired. ``merge`` must accept its own output, and each commit must be
     folded in itself. Without ``merge`` the table is append-only. There is one writer at a time.
+
+    If ``merge`` works per ``keys``, naming them lets a read shuffle only the rows that have changed.
     """
 
     spark: SparkSession
     root: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 16
+    keys: Sequence[str] = ()
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` as commit ``number``, by default the next one."""
@@ -36,11 +43,23 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete commit."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"{self.root} has no complete commit.")
-        rows = self.spark.read.parquet(*folders)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+        oldest, *later = self._live_folders()
+        if not (self.merge and later):
+            return self.spark.read.parquet(oldest, *later)
+        if not self.keys:
+            return self.merge(self.spark.read.parquet(oldest, *later))
+        changes = self.spark.read.parquet(*later)
+        changed, base = broadcast_if_small(changes.select(*self.keys)), self.spark.read.schema(changes.schema).parquet(oldest)
+        folded = self.merge(attach(base, changed, self.keys, "left_semi").unionByName(changes))
+        return attach(base, changed, self.keys, "left_anti").unionByName(folded)
+
+    def read_for(self, wanted: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The rows with one of the ``wanted`` keys, in the columns that the caller and ``merge`` need.
+
+        They are picked out before the commits are folded, so few keys shuffle few rows.
+        """
+        rows = self.spark.read.parquet(*self._live_folders()).select(*columns)
+        return self.merge(attach(rows, broadcast_if_small(wanted.select(*self.keys)), self.keys, "left_semi"))
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows of one commit, as they were written."""
@@ -51,16 +70,24 @@ class IncrementalTable:
 
     def last_commit(self) -> int:
         """The number of the last complete commit, -1 before the first."""
-        return max(self._numbers("*"), default=-1)
+        return next((number for number, _ in self._newest_first()), -1)
 
     def _live_folders(self) -> list[str]:
-        snapshot = max(self._numbers("snapshot"), default=-1)
-        commits = [self._folder("commit", number) for number in self._numbers("commit") if number > snapshot]
-        return commits if snapshot < 0 else [self._folder("snapshot", snapshot), *commits]
+        """The last snapshot and the commits after it, oldest first."""
+        folders = []
+        for number, kind in self._newest_first():
+            folders.append(self._folder(kind, number))
+            if kind == "snapshot":
+                break
+        if not folders:
+            raise FileNotFoundError(f"{self.root} has no complete commit.")
+        return folders[::-1]
 
-    def _numbers(self, kind: str) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.root}/{kind}-*/{SUCCESS_MARKER}")
-        return [int(marker.split("/")[-2].split("-")[-1]) for marker in markers]
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        """The number and kind of each complete folder; a snapshot comes before the commit that it includes."""
+        for shelf in reversed(matching_paths(self.spark, f"{self.root}/shelf-*")):
+            names = (marker.split("/")[-2] for marker in matching_paths(self.spark, f"{shelf}/*/{SUCCESS_MARKER}"))
+            yield from sorted(((int(number), kind) for kind, number in (name.split("-") for name in names)), reverse=True)
 
     def _folder(self, kind: str, number: int) -> str:
-        return f"{self.root}/{kind}-{number:010d}"
+        return f"{self.root}/shelf-{number // _COMMITS_PER_SHELF:08d}/{kind}-{number:010d}"

@@ -1,12 +1,13 @@
 """Named Parquet tables that hand data from one step to the next, or to the reader."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldmap.sources.folders import completed_at
+from yieldmap.sources.folders import SUCCESS_MARKER, completed_at, leave_marker, matching_paths
 from yieldmap.workspace import scratch_folder, side_by_side
 
 
@@ -48,3 +49,36 @@ class Stages:
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several independent stages at the same time."""
         return side_by_side(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
+
+
+@dataclass(frozen=True)
+class Publication:
+    """Tables that readers depend on. Each run writes a new version, which replaces the last only once it is whole.
+
+    So there is no moment without a result, and a failed run destroys nothing. Older versions are no
+    longer read and may be expired. There is one writer at a time.
+    """
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Publication":
+        """The publication under ``root``, or under a new scratch folder if none is given."""
+        return cls(spark, root or scratch_folder(spark, "published"))
+
+    @contextmanager
+    def new_version(self) -> Iterator[Stages]:
+        """Tables to write, which all become current together when the block ends without an error."""
+        begun = matching_paths(self.spark, f"{self.root}/version-*")
+        number = int(begun[-1].rsplit("-", 1)[1]) + 1 if begun else 1
+        version = Stages(self.spark, f"{self.root}/version-{number:010d}")
+        yield version
+        leave_marker(self.spark, version.path(SUCCESS_MARKER))
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the last version that was completed."""
+        markers = matching_paths(self.spark, f"{self.root}/version-*/{SUCCESS_MARKER}")
+        if not markers:
+            raise IncompleteStageError(f"Nothing has been published under {self.root}.")
+        return Stages(self.spark, markers[-1].removesuffix(f"/{SUCCESS_MARKER}")).read(name)

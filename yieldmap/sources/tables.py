@@ -29,6 +29,8 @@ SCHEMAS = {
         "request_id bigint, latitude string, longitude string, fetched_at timestamp, "
         "http_status int, body string"
     ),
+    "rental_locations": "crawl_id bigint, latitude double, longitude double, floor_no int",
+    "listing_details": "listing_id bigint, area_sqm int, floor_no int, booked_nights int",
 }
 
 
