@@ -1,6 +1,7 @@
 """Keeping stored tables current as deliveries arrive. Every step is safe to repeat after a stop."""
 
 import math
+import posixpath
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,9 +15,9 @@ from yieldmap.operators.income import with_rental_income
 from yieldmap.operators.sequences import latest_per_key
 from yieldmap.sources.archive import restore_named_files
 from yieldmap.sources.incremental import IncrementalTable
-from yieldmap.sources.rental_files import DOCUMENT_FIELDS, documents_in, with_rental_id
+from yieldmap.sources.rental_files import DOCUMENT_FIELDS, documents_in, read_json_lines, with_rental_id
 from yieldmap.sources.tables import read_table
-from yieldmap.workspace import scratch_folder
+from yieldmap.workspace import materialise, scratch_folder
 
 
 class AdvertStore:
@@ -30,16 +31,18 @@ class AdvertStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._latest = partial(latest_per_key, keys=["rental_id"], order=self._VERSION)
-        self._table = IncrementalTable(spark, root, self._latest)
+        self._table = IncrementalTable(spark, root, self._latest, keys=["rental_id"])
 
     def initialise(self, rentals: DataFrame) -> None:
         """Start the store from the stored visits, unless it was started before."""
         self._table.commit(self._versions(rentals, False, "crawl_id").withColumn("origin", F.lit("kept")), 0)
 
     def upsert(self, lines: DataFrame) -> None:
-        """Merge delivered JSON lines. Only the versions that beat the stored ones are written."""
-        delivered = self._versions(documents_in(lines, F.col("raw_line"), tuple(DOCUMENT_FIELDS)), True, "line_id")
-        stored = self._table.read().select("rental_id", F.struct(*self._VERSION).alias("stored"), "origin")
+        """Merge delivered JSON lines. Only their adverts' versions are compared, and only the winners written."""
+        documents = documents_in(lines, F.col("raw_line"), tuple(DOCUMENT_FIELDS))
+        delivered = materialise(self._versions(documents, True, "line_id"))
+        stored = self._table.read_for(delivered, ["rental_id", *self._VERSION, "origin"])
+        stored = stored.select("rental_id", F.struct(*self._VERSION).alias("stored"), "origin")
         is_new = F.col("stored").isNull()
         is_later = F.struct(*self._VERSION) > F.col("stored")
         winners = delivered.join(stored, "rental_id", "left").where(is_new | is_later)
@@ -56,7 +59,7 @@ class AdvertStore:
 
 
 class RunningAverages:
-    """Mean rental income per postcode over all JSON files seen so far, each counted once by its name.
+    """Mean rental income per postcode over all JSON files seen so far, each counted once by its path in the inbox.
 
     A run commits its totals together with one marker row per file, so after a stop either both are
     there or neither is.
@@ -66,12 +69,12 @@ class RunningAverages:
         self._spark = spark
         self._table = IncrementalTable(spark, root, self._add_up)
 
-    def refresh(self, paths: Sequence[str]) -> list[str]:
-        """Add those of the files, or folders of file parts, whose names are new; return these names."""
-        offered = {path.rstrip("/").rsplit("/", 1)[-1]: path for path in paths}
-        names = sorted(offered.keys() - self._done_among(list(offered)))
+    def refresh(self, inbox: str, files: Sequence[str]) -> list[str]:
+        """Add the new ones of ``files``, or folders of file parts, given by their paths under ``inbox``; return them."""
+        offered = {posixpath.normpath(file) for file in files}
+        names = sorted(offered - self._done_among(list(offered)))
         if names:
-            lines = self._spark.read.text([offered[name] for name in names], recursiveFileLookup=True)
+            lines = read_json_lines(self._spark, [f"{inbox}/{name}" for name in names])
             self._table.commit(self._add_up(self._incomes(lines).unionByName(self._markers(names), True)))
         return names
 
@@ -118,10 +121,10 @@ def upsert_rental_store(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def incremental_income_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the rental averages from the delivered files in three runs, the last offered the first's again."""
-    files = restore_named_files(read_table(spark, data_dir, "rental_lines"))
+    inbox, files = restore_named_files(read_table(spark, data_dir, "rental_lines"))
     third = math.ceil(len(files) / 3)
     first, second, last = files[:third], files[third : 2 * third], files[2 * third :]
     averages = RunningAverages(spark, f"{work_dir or scratch_folder(spark, 'refresh')}/rental_averages")
     for offered in (first, second, first + last):
-        averages.refresh(offered)
+        averages.refresh(inbox, offered)
     return averages.read()

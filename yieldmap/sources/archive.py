@@ -20,14 +20,14 @@ def restore_lines(lines: DataFrame) -> str:
     return folder
 
 
-def restore_named_files(lines: DataFrame) -> list[str]:
-    """Write archived lines to one folder per ``file_name`` and return these folders.
+def restore_named_files(lines: DataFrame) -> tuple[str, list[str]]:
+    """Write archived lines to a new inbox with one folder per ``file_name``; return it and the folders' names.
 
     A file that is too large for one task is written in several parts.
     """
     folder = scratch_folder(lines.sparkSession, "inbox")
     lines.select("file_name", "raw_line").hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
-    return matching_paths(lines.sparkSession, f"{folder}/file_name=*")
+    return folder, [path.rsplit("/", 1)[1] for path in matching_paths(lines.sparkSession, f"{folder}/file_name=*")]
 
 
 def restore_landed_files(records: DataFrame) -> str:
