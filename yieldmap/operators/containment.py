@@ -3,31 +3,46 @@
 Every polygon is listed in the grid cells that its bounding box touches, and each listing carries
 only the edges that reach into that row of cells, which are all that a ray from west to east can
 cross. Wide polygons go to coarser grids, so none is listed more than 33 x 33 times.
+
+The index is broadcast if its measured size allows. Otherwise both sides are shuffled, and the points
+of a coarse cell, which may be a whole city's, are dealt over lanes that each get its polygons.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.evaluation import fields_once
-from yieldmap.functions.rings import bounding_box, encloses, ring_edges
+from yieldmap.functions.rings import all_vertices, bounding_box, encloses, ring_edges
+from yieldmap.operators.joins import MAX_BROADCAST_BYTES
+from yieldmap.workspace import materialise
 
 # About 200 m. A power of two, so that cell borders are exact and the grids nest.
 FINEST_CELL_DEG = 2.0**-9
 _MAX_CELLS_ACROSS = 32
 _COARSENING = 16
-_WIDEST_DEG = 720
+# Boxes are cut off here, well beyond any point, so that a mistyped vertex makes a wide polygon and no endless one.
+_LIMIT_DEG = 360.0
+_MAX_LANES = 64
+_BYTES_PER_LISTING = 200
+_BYTES_PER_EDGE = 48
 
 
 def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG) -> DataFrame:
     """Spread ``areas``, with a ``label`` and multipolygons in ``polygons``, over grid cells.
 
-    Areas without a label or a shape are left out, and repeated polygons are listed once.
+    The index is computed once, here. Areas without a label or a shape are left out, as are those that lie
+    wholly off the globe. Repeated polygons are listed once.
     """
     polygons = areas.where(F.col(label).isNotNull()).select(label, F.explode("polygons").alias("polygon")).distinct()
-    boxed = polygons.select("*", fields_once(bounding_box(F.get("polygon", 0))))
+    boxed = polygons.select("*", fields_once(bounding_box(F.get("polygon", 0)))).where(_reaches_globe()).withColumns(
+        {
+            **{name: F.greatest(name, F.lit(-_LIMIT_DEG)) for name in ("min_lon", "min_lat")},
+            **{name: F.least(name, F.lit(_LIMIT_DEG)) for name in ("max_lon", "max_lat")},
+        }
+    )
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
     steps = F.ceil(F.log(float(_COARSENING), F.greatest(extent / (cell_deg * _MAX_CELLS_ACROSS), F.lit(1.0))))
-    sized = boxed.where(extent <= _WIDEST_DEG).withColumns(
+    sized = boxed.withColumns(
         {"cell_deg": cell_deg * F.pow(F.lit(_COARSENING), steps), "rings": F.transform("polygon", ring_edges)}
     )
 
@@ -36,7 +51,7 @@ def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG)
     def reaches_row(edge: Column) -> Column:
         return (F.greatest(edge["y1"], edge["y2"]) >= south) & (F.least(edge["y1"], edge["y2"]) <= north)
 
-    return (
+    return materialise(
         sized.withColumn("cell_row", F.explode(F.sequence(cell_of("min_lat"), cell_of("max_lat"))))
         .withColumn("rings", F.transform("rings", lambda edges: F.filter(edges, reaches_row)))
         .withColumn("cell_column", F.explode(F.sequence(cell_of("min_lon"), cell_of("max_lon"))))
@@ -44,23 +59,31 @@ def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG)
     )
 
 
-def containing_areas(points: DataFrame, index: DataFrame, label: str) -> DataFrame:
+def containing_areas(
+    points: DataFrame, index: DataFrame, label: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """The points, with ``lat`` and ``lon``, once for each indexed polygon that contains them, with its label.
 
     A polygon contains what lies inside its first ring and outside its other rings. A point on an
     edge shared by two polygons belongs to one of them. Pass each location once.
     """
     lat, lon = F.col("lat"), F.col("lon")
-    probes = (
-        points.withColumn("_grids", grids_in_use(index))
-        .withColumn("cell_deg", F.explode("_grids"))
-        .withColumns({"cell_row": cell_of("lat"), "cell_column": cell_of("lon")})
-    )
+    listing_bytes = _BYTES_PER_LISTING + _BYTES_PER_EDGE * F.size(F.flatten("rings"))
+    grids, index_bytes = index.agg(F.collect_set("cell_deg"), F.zeroifnull(F.sum(listing_bytes))).first()
+    probes = points.withColumn("cell_deg", F.explode(F.lit(grids).cast("array<double>")))
+    probes = probes.withColumns({"cell_row": cell_of("lat"), "cell_column": cell_of("lon")})
+    cell = ["cell_deg", "cell_row", "cell_column"]
+    if index_bytes <= max_broadcast_bytes:
+        candidates = probes.join(F.broadcast(index), cell)
+    else:
+        lanes = F.least(F.ceil(F.col("cell_deg") / FINEST_CELL_DEG), F.lit(_MAX_LANES))
+        in_all_lanes = index.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).hint("merge")
+        candidates = probes.withColumn("lane", F.pmod(F.xxhash64(lat, lon), lanes)).join(in_all_lanes, [*cell, "lane"])
+
     in_box = lat.between(F.col("min_lat"), F.col("max_lat")) & lon.between(F.col("min_lon"), F.col("max_lon"))
     in_polygon = F.forall(
         F.transform("rings", lambda edges, place: encloses(edges, lat, lon) == (place == 0)), lambda holds: holds
     )
-    candidates = probes.join(index, ["cell_deg", "cell_row", "cell_column"])
     return candidates.where(in_box & in_polygon).select(*points.columns, label)
 
 
@@ -77,3 +100,14 @@ def cell_of(degrees: Column | str) -> Column:
 def grids_in_use(index: DataFrame) -> Column:
     """The cell sizes of an index, of which there are four at most, as a scalar subquery."""
     return index.select(F.collect_set("cell_deg")).scalar()
+
+
+def on_globe(areas: DataFrame) -> DataFrame:
+    """The areas whose coordinates may be degrees. An outline in metres lies far outside."""
+    boxes = areas.select(F.struct("*").alias("area"), fields_once(bounding_box(all_vertices(F.col("polygons")))))
+    return boxes.where(_reaches_globe()).select("area.*")
+
+
+def _reaches_globe() -> Column:
+    nearest = F.greatest(F.col("min_lon"), F.col("min_lat"), -F.col("max_lon"), -F.col("max_lat"))
+    return F.col("min_lon").isNotNull() & F.col("min_lat").isNotNull() & (nearest <= _LIMIT_DEG)

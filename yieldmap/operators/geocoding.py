@@ -27,7 +27,7 @@ NEAREST_ADDRESS_M = 100.0
 
 def by_outline(postcode_areas: DataFrame) -> Geocoder:
     """Geocode to the lowest postcode whose outline contains the point."""
-    return by_indexed_outline(index_areas(postcode_areas, "postcode"))
+    return lambda coordinates: by_indexed_outline(index_areas(postcode_areas, "postcode"))(coordinates)
 
 
 def by_indexed_outline(index: DataFrame) -> Geocoder:
@@ -72,21 +72,22 @@ def nearest_address(points: DataFrame, address_points: DataFrame, max_m: float =
 def with_repaired_postcode(listings: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Add each listing's normalised ``postal_code`` and the ``method`` that gave it. No row is lost.
 
-    A full ``zipcode`` is ``kept`` and one inside a longer text is ``extracted``. Only the other
-    listings are shuffled, and the geocoder sees each of their locations once. What it cannot place
-    is ``unresolved``, even if the text held the four digits.
+    A full ``zipcode`` is ``kept`` and one inside a longer text is ``extracted``. The listings are read
+    and parsed once. Only the others are shuffled, and the geocoder sees each of their locations once.
+    What it cannot place is ``unresolved``, even if the text held the four digits.
     """
     read = listings.withColumn("_full", once(full_postcode("zipcode")))
     from_text = F.coalesce("_full", embedded_postcode("zipcode"))
     method = F.when(F.col("_full").isNotNull(), "kept").otherwise("extracted")
-    stated = read.where(from_text.isNotNull()).withColumns({"postal_code": from_text, "method": method})
+    read = materialise(read.withColumns({"postal_code": from_text, "method": method}).drop("_full"))
+    stated = read.where(F.col("postal_code").isNotNull())
 
-    broken = read.where(from_text.isNull())
+    broken = read.where(F.col("postal_code").isNull()).drop("method")
     answers = geocoder(broken.select(*COORDINATES).dropna().distinct())
     geocoded = attach(broken, answers.withColumnRenamed("postcode", "_answer"), COORDINATES).withColumns(
         {"postal_code": postcode_key("_answer"), "method": F.coalesce("method", F.lit("unresolved"))}
     )
-    return stated.unionByName(geocoded.drop("_answer")).drop("_full")
+    return stated.unionByName(geocoded.drop("_answer"))
 
 
 def score_geocoder(claims: DataFrame, geocoder: Geocoder) -> DataFrame:

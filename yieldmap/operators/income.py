@@ -12,7 +12,6 @@ from yieldmap.functions.postcodes import full_postcode
 from yieldmap.operators.cleaning import RENTAL_COSTS, consistent_listings, fill_missing_costs, parse_amounts
 from yieldmap.operators.geocoding import COORDINATES, Geocoder, with_repaired_postcode
 from yieldmap.operators.ranking import best_first, top_k
-from yieldmap.workspace import materialise
 
 MARKETS = ("rental", "listing")
 
@@ -48,7 +47,7 @@ def repaired_income_totals(incomes: DataFrame, geocoder: Geocoder, keys: Sequenc
     read = incomes.withColumn("_full", once(full_postcode("zipcode")))
     location = [F.when(F.col("_full").isNull(), F.col(name)).alias(name) for name in COORDINATES]
     places = income_totals(read, [F.coalesce("_full", "zipcode").alias("zipcode"), *location, *keys])
-    return with_repaired_postcode(materialise(places), geocoder)
+    return with_repaired_postcode(places, geocoder)
 
 
 def pooled_count(among: Column | None = None) -> Column:

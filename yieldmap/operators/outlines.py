@@ -69,7 +69,7 @@ def overlapping_features(areas: DataFrame, label: str) -> DataFrame:
     members = materialise(
         polygons.select("feature_id", shape.alias("shape"), F.array(oriented(F.col("polygon"))).alias("polygons"))
     )
-    overlaps = _common_areas(materialise(index_areas(members, "shape"))).where(F.col("area_m2") > MIN_OVERLAP_M2)
+    overlaps = _common_areas(index_areas(members, "shape")).where(F.col("area_m2") > MIN_OVERLAP_M2)
 
     def features(side: str) -> DataFrame:
         feature = F.struct("feature_id", "shape.label")
