@@ -24,7 +24,9 @@ Vertex = tuple[float, float]
 
 _ENDS = ("x1", "y1", "x2", "y2")
 # Edges meet only edges of the same group in the same band of latitude, which is about 50 m high.
+# To find crossings, bands are also cut into stretches of a few hundred metres.
 _BAND_DEG = 2.0**-11
+_STRETCH_DEG = 2.0**-8
 # Vertices snap to a grid of about 0.01 mm, so that pieces cut at the same point really meet.
 _STEPS_PER_DEG = 1e10
 _TOUCHING_DEG = 1 / _STEPS_PER_DEG
@@ -65,10 +67,16 @@ def _in_bands(edges: DataFrame, name: str) -> DataFrame:
     return edges.select("group", F.explode(bands).alias("band"), F.struct(*_ENDS, "net").alias(name))
 
 
+def _in_stretches(edges: DataFrame, name: str) -> DataFrame:
+    """Like ``_in_bands``, and once for every ``stretch`` of a band that the edge's box touches."""
+    ends = (F.floor(F.col(name)[end] / _STRETCH_DEG) for end in ("x1", "x2"))
+    return _in_bands(edges, name).withColumn("stretch", F.explode(F.sequence(*ends)))
+
+
 def _cut_where_edges_meet(edges: DataFrame) -> DataFrame:
     """Split every edge where another crosses it or ends on it."""
     e, f = F.col("e"), F.col("f")
-    close = _in_bands(edges, "e").join(_in_bands(edges, "f"), ["group", "band"]).where(
+    close = _in_stretches(edges, "e").join(_in_stretches(edges, "f"), ["group", "band", "stretch"]).where(
         (F.least(e["x1"], e["x2"]) <= F.greatest(f["x1"], f["x2"]))
         & (F.least(f["x1"], f["x2"]) <= F.greatest(e["x1"], e["x2"]))
         & (e["y1"] <= f["y2"])
@@ -168,7 +176,10 @@ def _assemble(boundary: pd.DataFrame) -> pd.DataFrame:
     for hole in (ring for ring in rings if _signed_area(ring) < 0):
         on_hole = hole[:2].mean(axis=0)
         smallest_first = (polygon for polygon in reversed(polygons) if _encloses(polygon[0], *on_hole))
-        next(smallest_first, []).append(hole)
+        around = next(smallest_first, None)
+        if around is None:
+            raise ValueError(f"The outlines of {boundary['group'].iloc[0]} leave a hole at {on_hole} outside all rings.")
+        around.append(hole)
     shape = [[ring.tolist() for ring in polygon] for polygon in polygons]
     return pd.DataFrame({"group": boundary["group"].iloc[:1], "polygons": [shape]})
 
@@ -192,8 +203,8 @@ def _chain(edges) -> list[list[Vertex]]:
             else:
                 place_of[ahead] = len(path)
                 path.append(ahead)
-        if len(path) > 2:
-            rings.append([*path, start])
+        if len(path) > 1:
+            raise ValueError(f"The boundary that starts at {start} breaks off at {path[-1]}.")
     return rings
 
 

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from yieldmap.workspace import materialise
 
+_HOPS_PER_TIDYING = 8
+
 
 def spread_values(known: DataFrame, links: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``value`` of every node that can be reached from a ``known`` one.
 
     ``known`` has ``node`` and ``value``; ``links`` has each pair of neighbours ``a`` and ``b`` once.
     A node ``hops`` steps from the nearest known one takes the mean value of its neighbours that are
-    one step nearer. Each step touches only the links that lead to nodes without a known value.
+    one step nearer. Every few steps the layers are gathered in one table and the links into them are
+    dropped, so the work per step shrinks and the plan stays small however far the values travel.
     """
     layers = [materialise(known.select("node", F.lit(0).alias("hops"), "value"))]
     steps = links.select(F.inline(F.expr("array(struct(a AS source, b AS node), struct(b AS source, a AS node))")))
-    open_steps = materialise(steps.join(layers[0], "node", "left_anti"))
+    open_steps, gathered = materialise(steps.join(layers[0], "node", "left_anti")), []
     for hops in count(1):
         frontier = layers[-1].select(F.col("node").alias("source"), "value")
         # A neighbour of the last layer that already has a value lies in that layer or the one before.
@@ -28,4 +31,7 @@ def spread_values(known: DataFrame, links: DataFrame) -> DataFrame:
         if layer.isEmpty():
             break
         layers.append(layer)
-    return reduce(DataFrame.unionByName, layers)
+        if hops % _HOPS_PER_TIDYING == 0:
+            gathered, layers = [materialise(reduce(DataFrame.unionByName, gathered + layers[:-2]))], layers[-2:]
+            open_steps = materialise(open_steps.join(gathered[0], "node", "left_anti"))
+    return reduce(DataFrame.unionByName, gathered + layers)
