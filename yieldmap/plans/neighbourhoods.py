@@ -3,7 +3,9 @@
 Listings on the same point are collapsed before any search, so a crowded address costs one site.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from yieldmap.plans.inputs import located_listings
 from yieldmap.workspace import materialise
 
 MERCATOR_LIMIT_DEG = 85
+# Prices are summed in classes of this size, so that taking a huge one out again does not wipe out the others.
+_PRICE_CLASSES = (0.0, 1e5, 1e10, 1e15, 1e20, math.inf)
 
 
 def nearby_competition(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
@@ -26,24 +30,30 @@ def nearby_competition(spark: SparkSession, data_dir: str, radius_m: float = 100
     listings = located_listings(spark, data_dir)
     # One search serves both counts: a listing stands in the scope of all listings and in that of its type.
     everyone, own_type = F.lit("*"), F.concat(F.lit("="), "room_type")
+    prices = {
+        f"total_{number}": F.when((F.abs("price") > low) & (F.abs("price") <= high), F.col("price")).otherwise(0.0)
+        for number, (low, high) in enumerate(pairwise(_PRICE_CLASSES))
+    }
+    totals = (F.sum(price).alias(name) for name, price in prices.items())
     sites = (
         listings.withColumn("scope", F.explode(F.array(everyone, own_type)))
         .where(F.col("scope").isNotNull())
         .groupBy(*POINT, "scope")
-        .agg(F.count("*").alias("listings"), F.count("price").alias("prices"), F.sum("price").alias("total"))
+        .agg(F.count("*").alias("listings"), F.count("price").alias("prices"), *totals)
     )
-    sums = dict.fromkeys(("listings", "prices", "total"), F.sum)
+    sums = dict.fromkeys(("listings", "prices", *prices), F.sum)
     around = materialise(summarise_within(sites.select(*POINT, "scope"), sites, radius_m, sums, ["scope"]))
 
     of_own_type = around.select(*POINT, "scope", F.col("listings").alias("same_type"))
     counted = attach(listings, around.where(F.col("scope") == everyone).drop("scope"), POINT)
     counted = attach(counted.withColumn("scope", own_type), of_own_type, [*POINT, "scope"])
     other_prices = F.col("prices") - F.col("price").isNotNull().cast("int")
+    other_total = sum(F.col(name) - price for name, price in prices.items())
     return counted.select(
         "listing_id",
         (F.col("listings") - 1).alias("rival_count"),
         F.zeroifnull(F.col("same_type") - 1).alias("same_type_count"),
-        F.try_divide(F.col("total") - F.zeroifnull("price"), other_prices).alias("avg_rival_price"),
+        F.try_divide(other_total, other_prices).alias("avg_rival_price"),
     )
 
 
