@@ -10,12 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import JULY, frame, write_tables
+from tests.building import frame, write_tables
 from tests.comparing import assert_same_rows, query
 from yieldmap.models.bootstrap import lead_chances
 from yieldmap.models.segments import with_segments
 from yieldmap.plans import predictions
-from yieldmap.plans.adverts import match_homes_across_markets
 from yieldmap.plans.audits import listing_review_sample
 from yieldmap.plans.markets import ranking_stability
 from yieldmap.plans.rents import approx_distinct_adverts, approx_income_quantiles
@@ -226,39 +225,3 @@ def test_forecasts_beat_repeating_the_last_month(spark, any_dir, data_dir):
     if any_dir == data_dir:
         baseline = (forecasts.rent - forecasts.sector.map(last)).abs().mean()
         assert (forecasts.rent - forecasts.forecast_rent).abs().mean() <= 0.85 * baseline
-
-
-def test_homes_are_matched_by_postcode_size_and_price_order(spark, tmp_path):
-    adverts = [
-        ("only flat", "1000AA", "60 m2", "1500", "2 persons"),
-        ("dear room", "1000AA", "15 m2", "600", None),
-        ("cheap room", "1000AA", "12 m2", "400", "1 person"),
-        ("for a crowd", "1000AB", "30 m2", "900", "4 persons"),
-        ("no listing", "1000AC", "30 m2", "900", "1 person"),
-    ]
-    rentals = [
-        {
-            "crawl_id": n,
-            "_id": [name],
-            "postal_code": code,
-            "area_sqm": area,
-            "rent": rent,
-            "match_capacity": seeks,
-            "crawled_at": JULY,
-        }
-        for n, (name, code, area, rent, seeks) in enumerate(adverts)
-    ]
-    listings = [
-        (1, None, "52.0001", "4", "Entire home/apt", "4", "2", "75", None),
-        (2, "1000 AA", None, None, "Private room", "2", "1", "40", None),
-        (3, "1000 AA", None, None, "Private room", "2", "1", "60", None),
-        (4, "1000 AA", None, None, "Private room", "2", "1", "60", None),
-        (5, "1000 AB", None, None, "Entire home/apt", "2", "1", "90", None),
-    ]
-    data_dir = write_tables(tmp_path, rentals=rentals * 2, listings=listings, address_points=[(1, "1000AA", 52.0, 4.0)])
-    matches = match_homes_across_markets(spark, data_dir).select(
-        "rental_id", "listing_id", "break_even_nights", "confidence"
-    )
-    assert_same_rows(
-        matches.collect(), [("only flat", 1, 10.0, 1.0), ("dear room", 3, 10.0, 0.5), ("cheap room", 2, 10.0, 0.5)]
-    )

@@ -58,6 +58,13 @@ def summarise_within(
     return cover.groupBy(*origins.columns).agg(*(merge(name).alias(name) for name, merge in summaries.items()))
 
 
+def pairs_within(origins: DataFrame, sites: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Each origin with every site of its ``keys`` within the radius: its ``site_lat``, ``site_lon`` and ``distance_m``."""
+    pairs, _ = _search(origins, sites, radius_m, keys, {}, lambda reached: reached)
+    site_columns = [name for name in sites.columns if name not in ("lat", "lon", *keys)]
+    return pairs.select(*origins.columns, *site_columns, "site_lat", "site_lon", "distance_m")
+
+
 def nearest_sites(
     origins: DataFrame, sites: DataFrame, radius_m: float, tiebreak: str, k: int = 1, keys: Sequence[str] = ()
 ) -> DataFrame:

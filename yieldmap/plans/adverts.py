@@ -1,24 +1,25 @@
 """Following single adverts across visits, reposts and markets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmap.functions.evaluation import fields_once
-from yieldmap.functions.income import ENTIRE_HOME, PRIVATE_ROOM
-from yieldmap.functions.numbers import first_number, magnitude_band
+from yieldmap.functions.documents import first_element
+from yieldmap.functions.earth import is_point
+from yieldmap.functions.income import listing_income
+from yieldmap.functions.numbers import first_number
+from yieldmap.functions.postcodes import postcode_key
 from yieldmap.functions.times import SECONDS_PER_HOUR, time_slot
 from yieldmap.operators.components import connected_components
-from yieldmap.operators.geocoding import with_repaired_postcode
-from yieldmap.operators.income import with_listing_income, with_rental_income
+from yieldmap.operators.income import with_rental_income
+from yieldmap.operators.matching import Tolerance, match_offers
 from yieldmap.operators.quantiles import exact_quantiles
-from yieldmap.operators.sequences import periods, with_running_sum
-from yieldmap.plans.inputs import VISIT_ORDER, address_geocoder, current_adverts, identified_rentals
+from yieldmap.operators.sequences import latest_per_key, periods
+from yieldmap.plans.inputs import VISIT_ORDER, current_adverts, identified_rentals, located_listings
 from yieldmap.sources.tables import read_table
-from yieldmap.workspace import materialise, side_by_side
+from yieldmap.workspace import materialise
 
-# Rentals state an area and listings a bedroom count; these relate the two.
-ROOM_BELOW_SQM = 25
-SQM_PER_BEDROOM = 25
+# Areas outside this range are placeholders, and no evidence of which home is meant.
+PLAUSIBLE_AREA_SQM = (1, 2000)
 
 
 def rent_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,59 +50,51 @@ def resolve_advert_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_homes_across_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_homes_across_markets(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Adverts and listings that may be the same home, with what it earns either way.
 
-    The markets share no id and rentals have no coordinates, so the evidence is the postcode and the
-    size: ``bedrooms``, 0 for a single room. Among the offers of one postcode and size, the dearest
-    advert is paired with the dearest listing and so on down, and a pair is dropped if the listing
-    sleeps fewer people than the advert seeks. No offer is used twice. ``confidence`` is one over the
-    number of rival offers in the fuller market; 1 means that neither side had another.
+    The evidence is the map pin, floor and area of the advert's latest pinned visit, and never an income.
+    One row per advert that some listing fits, with the best such listing. ``confidence`` is one over the
+    number of rivals on the fuller side. ``verdict`` is ``match`` where neither has any, else ``candidate``.
+    An advert that was posted again counts under its new id only.
     """
-    rentals, listings = side_by_side(
-        spark,
-        lambda: _ranked_offers(_rental_offers(spark, data_dir), "rental"),
-        lambda: _ranked_offers(_listing_offers(spark, data_dir), "listing"),
-    )
-    pairs = rentals.join(listings, ["postal_code", "bedrooms", "dearer_offers"])
-    is_too_small = F.coalesce(F.col("listing.accommodates") < F.col("rental.tenants"), F.lit(False))
-    return pairs.where(~is_too_small).select(
-        "rental.rental_id",
-        "listing.listing_id",
-        "postal_code",
-        "bedrooms",
-        "rental_income",
-        "listing_income",
-        (F.col("rental_income") / F.col("listing_income")).alias("break_even_nights"),
-        (1 / F.greatest("rental_offers", "listing_offers")).alias("confidence"),
+    listings = materialise(_listing_offers(spark, data_dir))
+    matched = match_offers(materialise(_rental_offers(spark, data_dir)), listings, tolerance)
+    rivals = F.greatest("fitting_listings", "fitting_adverts")
+    return matched.join(listings.select("listing_id", "listing_income"), "listing_id").select(
+        *("rental_id", "listing_id", "postal_code", "distance_m", "rental_income", "listing_income"),
+        F.when(F.col("listing_income") > 0, F.col("rental_income") / F.col("listing_income")).alias("break_even_nights"),
+        *("fitting_listings", "fitting_adverts"),
+        (1 / rivals).alias("confidence"),
+        F.when(rivals == 1, "match").otherwise("candidate").alias("verdict"),
     )
 
 
 def _rental_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    adverts = with_rental_income(current_adverts(spark, data_dir, "area_sqm", "match_capacity"))
-    area = first_number("area_sqm")
-    size = F.when(area >= ROOM_BELOW_SQM, F.floor(area / SQM_PER_BEDROOM)).when(area > 0, 0)
-    offer = F.struct("rental_id", first_number("match_capacity").alias("tenants"))
-    priced = adverts.where(F.col("rent") > 0)
-    return priced.select("postal_code", fields_once(F.struct(size.alias("bedrooms"), "income", offer.alias("offer"))))
+    pins = read_table(spark, data_dir, "rental_locations").withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
+    visits = with_rental_income(identified_rentals(spark, data_dir)).select(
+        *("rental_id", *VISIT_ORDER),
+        postcode_key("postal_code").alias("postal_code"),
+        F.col("income").alias("rental_income"),
+        first_number("area_sqm").alias("area_sqm"),
+        first_number("match_capacity").alias("people"),
+    )
+    pinned = visits.where(_has_plausible_area()).join(pins.where(is_point(F.col("lat"), F.col("lon"))), "crawl_id")
+    former_ids = F.array_except("_id", F.slice("_id", 1, 1))
+    reposted = read_table(spark, data_dir, "rentals").where(first_element("_id").isNotNull())
+    reposted = reposted.select(F.explode(former_ids).alias("rental_id")).distinct()
+    return latest_per_key(pinned, ["rental_id"], VISIT_ORDER).join(reposted, "rental_id", "left_anti")
 
 
 def _listing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    incomes = with_listing_income(read_table(spark, data_dir, "listings"))
-    listings = with_repaired_postcode(incomes, address_geocoder(spark, data_dir))
-    room_type, bedrooms = F.col("room_type"), F.floor(F.greatest("bedrooms", F.lit(1)))
-    size = F.when(room_type == ENTIRE_HOME, bedrooms).when(room_type == PRIVATE_ROOM, 0)
-    offer = F.struct("listing_id", "accommodates")
-    return listings.select("postal_code", fields_once(F.struct(size.alias("bedrooms"), "income", offer.alias("offer"))))
-
-
-def _ranked_offers(offers: DataFrame, market: str) -> DataFrame:
-    """One market's offers with their place by income in their postcode and size. Equal offers count once."""
-    profile = ["postal_code", "bedrooms"]
-    usable = offers.dropna().where(F.col("income") > 0)
-    different = usable.groupBy(*profile, "income").agg(F.min("offer").alias(market), F.lit(1).alias("one"))
-    ranked = with_running_sum(
-        materialise(different), profile, [F.desc("income")], -magnitude_band("income"), {"dearer_offers": "one"}
+    details = read_table(spark, data_dir, "listing_details").where(_has_plausible_area())
+    return located_listings(spark, data_dir).join(details, "listing_id").select(
+        *("listing_id", "lat", "lon", "floor_no"),
+        F.col("area_sqm").cast("double"),
+        F.col("accommodates").alias("people"),
+        listing_income().alias("listing_income"),
     )
-    names = {"income": f"{market}_income", "dearer_offers_overall": f"{market}_offers"}
-    return ranked.drop("one").withColumnsRenamed(names)
+
+
+def _has_plausible_area() -> Column:
+    return F.col("area_sqm").between(*PLAUSIBLE_AREA_SQM)
