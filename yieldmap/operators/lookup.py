@@ -14,12 +14,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from yieldmap.functions.documents import json_object
 from yieldmap.functions.evaluation import once
 from yieldmap.operators.geocoding import COORDINATES, Geocoder
+from yieldmap.operators.ranking import top_k_per_group
 from yieldmap.operators.sequences import latest_per_key
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.workspace import materialise
 
 Resolver = Callable[[DataFrame], DataFrame]
 
+# The address is read as text first, so that an address of another shape is a miss and no error.
+_REPLY = StructType([StructField("address", StringType())])
+
 
 def calling(ask: Callable[..., str | None], max_tasks: int) -> Resolver:
     """Resolve keys with ``ask(*key)`` from at most ``max_tasks`` tasks, to respect a rate limit.
@@ -57,25 +61,40 @@ def from_reply_log(replies: DataFrame) -> Resolver:
     return resolve
 
 
-def resolve_once(keys: DataFrame, resolver: Resolver, answers: IncrementalTable) -> DataFrame:
-    """Resolve the distinct, non-null keys that ``answers`` lacks, store them, and return all answers.
+def from_nth_reply(replies: DataFrame, n: int) -> Resolver:
+    """Resolve keys as a service did when each was asked for the ``n``-th time, going by its log."""
+
+    def resolve(keys: DataFrame) -> DataFrame:
+        logged = replies.select(*keys.columns, "request_id", "body")
+        nth = top_k_per_group(logged, keys.columns, ["request_id"], n).where(F.col("rank_no") == n)
+        return from_reply_log(nth)(keys)
+
+    return resolve
 
-    Failures are stored too, so neither a second action nor a second run asks anything again.
+
+def resolve_once(keys: DataFrame, resolver: Resolver, answers: IncrementalTable, retry_failed: bool = False) -> DataFrame:
+    """Resolve the distinct, non-null keys that ``answers`` lacks, store them, and return each key's last answer.
+
+    Failures are stored too, so neither a second action nor a second run asks anything again. With
+    ``retry_failed``, the keys whose last reply was an error, missing or no JSON object are asked once
+    more, and ``attempts`` counts up. A key that was answered is never asked again.
     """
     names = keys.columns
-    unknown = keys.dropna().distinct()
+    due = keys.dropna().distinct().withColumn("attempts", F.lit(1))
     if answers.exists():
-        unknown = unknown.join(answers.read(), names, "left_anti")
-    unknown = materialise(unknown)
-    answers.commit(unknown.join(resolver(unknown), names, "left"))
-    return answers.read()
+        earlier = _last_answers(answers, names)
+        failed = earlier.where(F.col("error").isNotNull() | json_object("body", _REPLY).isNull())
+        again = failed.join(due, names, "left_semi").select(*names, (F.col("attempts") + 1).alias("attempts"))
+        due = due.join(earlier, names, "left_anti")
+        due = due.unionByName(again) if retry_failed else due
+    due = materialise(due)
+    answers.commit(due.join(resolver(due.select(*names)), names, "left"))
+    return _last_answers(answers, names)
 
 
 def read_postcode_replies(answers: DataFrame) -> DataFrame:
     """Turn a geocoding service's replies into ``outcome`` (found, miss or error), ``postcode`` and ``error_text``."""
-    # The address is read as text first, so that an address of another shape is a miss and no error.
-    reply = json_object("body", StructType.fromDDL("address string"))
-    parsed = answers.withColumn("_reply", once(reply))
+    parsed = answers.withColumn("_reply", once(json_object("body", _REPLY)))
     postcode = F.from_json("_reply.address", "postcode string")["postcode"]
     unreadable = F.when(F.col("body").isNull(), "no reply").when(F.col("_reply").isNull(), "reply is no JSON object")
     error_text = F.coalesce("error", unreadable)
@@ -88,12 +107,16 @@ def read_postcode_replies(answers: DataFrame) -> DataFrame:
     )
 
 
-def by_service(resolver: Resolver, answers: IncrementalTable) -> Geocoder:
+def by_service(resolver: Resolver, answers: IncrementalTable, retry_failed: bool = False) -> Geocoder:
     """Geocode through a service that replies like ``{"address": {"postcode": "1003 KW"}}``."""
 
     def geocode(coordinates: DataFrame) -> DataFrame:
-        replies = read_postcode_replies(resolve_once(coordinates, resolver, answers))
+        replies = read_postcode_replies(resolve_once(coordinates, resolver, answers, retry_failed))
         found = replies.where(F.col("outcome") == "found")
         return found.select(*COORDINATES, "postcode", F.lit("service").alias("method"))
 
     return geocode
+
+
+def _last_answers(answers: IncrementalTable, names: list[str]) -> DataFrame:
+    return answers.read() if answers.last_commit() == 0 else latest_per_key(answers.read(), names, ["attempts"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmap.functions.postcodes import (
     CLASSES_TO_GEOCODE,
+    embedded_postcode,
     extract_postcode,
     full_postcode,
     normalise_postcode,
@@ -19,7 +20,7 @@ from yieldmap.operators.containment import containing_areas, index_areas
 from yieldmap.operators.geocoding import COORDINATES, nearest_address, score_geocoder, with_repaired_postcode
 from yieldmap.operators.income import pooled_count, pooled_mean, repaired_income_totals, with_listing_income
 from yieldmap.operators.joins import attach
-from yieldmap.operators.lookup import Resolver, from_reply_log, read_postcode_replies, resolve_once
+from yieldmap.operators.lookup import Resolver, from_nth_reply, from_reply_log, read_postcode_replies, resolve_once
 from yieldmap.plans.inputs import address_geocoder, map_geocoder, outline_geocoder, service_geocoder
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.tables import read_table
@@ -96,6 +97,30 @@ def enrich_by_lookup(
     return looked_up.unionByName(skipped, allowMissingColumns=True)
 
 
+def retry_failed_lookups(
+    spark: SparkSession, data_dir: str, resolver: Resolver | None = None, work_dir: str | None = None, runs: int = 3
+) -> DataFrame:
+    """Geocode the listings whose text holds no postcode in several runs, each asking again only where the last failed.
+
+    By default the service's reply log answers, with a point's replies in their logged order. Returns each
+    such listing's ``outcome``, the ``attempts`` on its point, and the normalised ``postcode`` if found.
+    """
+    replies = read_table(spark, data_dir, "geocoder_replies")
+    stored = IncrementalTable(spark, f"{work_dir or scratch_folder(spark, 'lookup')}/geocoder_answers")
+    listings = read_table(spark, data_dir, "listings")
+    broken = listings.where(F.coalesce(full_postcode("zipcode"), embedded_postcode("zipcode")).isNull())
+    broken = materialise(broken.select("listing_id", *COORDINATES))
+    for run in range(1, runs + 1):
+        service = resolver or from_nth_reply(replies, run)
+        answers = resolve_once(broken.select(*COORDINATES), service, stored, retry_failed=True)
+    return attach(broken, read_postcode_replies(answers), COORDINATES).select(
+        "listing_id",
+        F.coalesce("outcome", F.lit("error")).alias("outcome"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        normalise_postcode("postcode").alias("postcode"),
+    )
+
+
 def postcode_location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that lie in some postcode's outline, but not in that of the full postcode they state."""
     listings = only_points(only_full_postcodes(read_table(spark, data_dir, "listings"), "zipcode"))
