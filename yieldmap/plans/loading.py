@@ -3,9 +3,9 @@
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from yieldmap.functions.documents import first_element
 from yieldmap.functions.evaluation import fields_once
@@ -21,8 +21,9 @@ from yieldmap.sources.inference import (
     schema_from_field_types,
     top_level_fields,
 )
-from yieldmap.sources.listing_files import read_listing_files
-from yieldmap.sources.rental_files import DOCUMENT_FIELDS, read_rental_files, with_rental_id
+from yieldmap.sources.listing_files import ListingReader, read_listing_files
+from yieldmap.sources.nested import leaves_of, storable_schema, with_typed_document
+from yieldmap.sources.rental_files import DOCUMENT_FIELDS, read_json_lines, read_rental_files, with_rental_id
 from yieldmap.sources.stages import Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, scratch_folder
@@ -48,13 +49,28 @@ def staged_rental_documents(stages: Stages) -> DataFrame:
     return _documents_among(stages.read(RENTALS_RAW))
 
 
-def stage_listing_files(paths: str | list[str], stages: Stages) -> DataFrame:
+def stage_listing_files(paths: str | list[str], stages: Stages, read: ListingReader = read_listing_files) -> DataFrame:
     """Write CSV files to ``listings_raw``, every column as text. A delivery without any row fails."""
-    listings = read_listing_files(stages.spark, paths)
+    listings = read(stages.spark, paths)
     require_rows(listings, f"listings in {paths}")
     return stages.write("listings_raw", listings)
 
 
+def inferred_schema(lines: DataFrame, text: Column) -> StructType:
+    """The nested schema of all documents among the lines, with the types that hold each of their values."""
+    return schema_from_field_types(materialise(infer_field_types(lines, text)))
+
+
+def stage_whole_documents(paths: str | list[str], stages: Stages) -> DataFrame:
+    """Write JSON files to ``rentals_whole`` with every field that they hold, and ``_id`` as the list's first element."""
+    lines, text = read_json_lines(stages.spark, paths), F.col("value")
+    inferred = inferred_schema(lines, text)
+    others = [field for field in inferred if field.name.lower() != "_id"]
+    schema = storable_schema(StructType([StructField("_id", ArrayType(StringType())), *others]))
+    documents = with_typed_document(lines, text, schema).select("document.*")
+    return stages.write("rentals_whole", documents.withColumn("_id", first_element("_id")))
+
+
 def stage_district_files(files: DataFrame, stages: Stages) -> DataFrame:
     """Write whole GeoJSON files to ``district_features``, and name the others in ``district_files_unreadable``."""
     collections = materialise(parse_collections(files))
@@ -85,7 +101,7 @@ def load_all_rental_fields(spark: SparkSession, data_dir: str, work_dir: str | N
     This keeps what the declared schema leaves out, at the price of a second pass over the lines.
     """
     lines, text = read_table(spark, data_dir, "rental_lines"), F.col("raw_line")
-    schema = schema_from_field_types(infer_field_types(lines, text))
+    schema = inferred_schema(lines, text)
     if not schema.fields:
         raise QualityError("No delivered line is a document with a field.")
     return Stages.at(spark, work_dir).write("rentals_all_fields", all_fields_in(lines, text, schema))
@@ -133,6 +149,21 @@ def export_rental_documents(
     return collection.read(spark, rentals.withColumn("_id", first_element("_id")).schema)
 
 
+def export_whole_documents(
+    spark: SparkSession, data_dir: str, collection: DocumentCollection | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Export the delivered documents with every field they hold, declared or not, and list the collection's leaves.
+
+    Returns ``rental_id``, ``field_path`` and the ``text_value`` or ``number_value`` of each leaf, as read back.
+    """
+    collection = collection or DocumentCollection.json_folder(scratch_folder(spark, "documents"))
+    files = restore_lines(read_table(spark, data_dir, "rental_lines"))
+    documents = stage_whole_documents(files, Stages.at(spark, work_dir))
+    collection.append(documents)
+    exported = collection.read(spark, documents.schema).select(F.struct("*").alias("document"))
+    return exported.select(F.col("document._id").alias("rental_id"), F.inline(leaves_of(F.col("document"), documents.schema)))
+
+
 def infer_document_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The documents' top-level fields and their types, from every delivered line.
 

@@ -23,10 +23,11 @@ from yieldmap.operators.quality import enforce, review, validate
 from yieldmap.operators.ranking import best_first, rank_all
 from yieldmap.plans.checks import COMPARISON_CHECKS, validate_cleaning
 from yieldmap.plans.cleaning import LISTINGS_CLEANED, RENTALS_NARROW, repaired_listings
-from yieldmap.plans.inputs import outline_geocoder, service_geocoder
+from yieldmap.plans.inputs import listing_incomes, outline_geocoder, rental_incomes, service_geocoder
 from yieldmap.plans.loading import stage_listing_files, stage_rental_files
 from yieldmap.sources.archive import restore_lines
-from yieldmap.sources.stages import IncompleteStageError, Stages
+from yieldmap.sources.listing_files import ListingReader, read_listing_files, read_listing_files_by_header
+from yieldmap.sources.stages import IncompleteStageError, Publication, Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, scratch_folder, side_by_side
 
@@ -34,6 +35,8 @@ QUALITY_REPORT = "quality_report"
 RENTAL_AVERAGES = "rental_averages"
 LISTING_AVERAGES = "listing_averages"
 COMPARISON = "comparison"
+MONTHS_PER_YEAR = 12
+NIGHTS_PER_YEAR = 365
 
 
 def run_ranking(
@@ -45,18 +48,20 @@ def run_ranking(
     output_root: str,
     resume: bool = False,
     fail: bool = False,
+    read_listings: ListingReader = read_listing_files_by_header,
 ) -> DataFrame:
     """Load, clean, validate and publish; return the ranking. A rerun replaces the earlier run's tables.
 
+    Each CSV file is read by its own header, unless ``read_listings`` says otherwise.
     With ``resume``, a run that finds the cleaning finished starts from its stages. With ``fail``, a
     violated check stops the run before anything is published; otherwise it is only reported.
     """
     stages = Stages(spark, stage_root)
     if not (resume and is_cleaned(stages)):
         load_rentals = partial(stage_rental_files, rental_files, stages)
-        load_listings = partial(stage_listing_files, listing_files, stages)
+        load_listings = partial(stage_listing_files, listing_files, stages, read_listings)
         clean_markets(load_rentals, load_listings, geocoder, stages)
-    return rank_from_stages(stages, Stages(spark, output_root), fail)
+    return rank_from_stages(stages, Publication(spark, output_root), fail)
 
 
 def clean_markets(
@@ -76,7 +81,7 @@ def is_cleaned(stages: Stages) -> bool:
     return stages.has(QUALITY_REPORT, newer_than=[RENTALS_NARROW, LISTINGS_CLEANED])
 
 
-def rank_from_stages(stages: Stages, output: Stages, fail: bool = False) -> DataFrame:
+def rank_from_stages(stages: Stages, output: Publication, fail: bool = False) -> DataFrame:
     """Finish the job from the cleaned stages alone and return the published ranking."""
     if not is_cleaned(stages):
         raise IncompleteStageError(f"The cleaning into {stages.root} has not run to its end.")
@@ -99,12 +104,13 @@ def market_averages(cleaned_rentals: DataFrame, cleaned_listings: DataFrame) ->
 
 
 def publish(
-    rental_averages: DataFrame, listing_averages: DataFrame, output: Stages
+    rental_averages: DataFrame, listing_averages: DataFrame, output: Publication
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write both averages and their comparison, best listing income first; return the three as read back."""
-    rentals, listings = output.write_all({RENTAL_AVERAGES: rental_averages, LISTING_AVERAGES: listing_averages})
-    ranking = rank_all(compare_income(rentals, listings), best_first("avg_listing_income"))
-    return rentals, listings, output.write(COMPARISON, ranking)
+    """Publish both averages and their comparison, best listing income first; return the three as read back."""
+    with output.new_version() as version:
+        rentals, listings = version.write_all({RENTAL_AVERAGES: rental_averages, LISTING_AVERAGES: listing_averages})
+        ranking = rank_all(compare_income(rentals, listings), best_first("avg_listing_income"))
+        return rentals, listings, version.write(COMPARISON, ranking)
 
 
 def investment_ranking(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -113,7 +119,8 @@ def investment_ranking(spark: SparkSession, data_dir: str, work_dir: str | None
     archives = (read_table(spark, data_dir, name) for name in ("rental_lines", "listing_lines"))
     rental_files, listing_files = side_by_side(spark, *(partial(restore_lines, lines) for lines in archives))
     geocoder = outline_geocoder(spark, data_dir)
-    return run_ranking(spark, rental_files, listing_files, geocoder, f"{work_dir}/stages", f"{work_dir}/output")
+    folders = f"{work_dir}/stages", f"{work_dir}/output"
+    return run_ranking(spark, rental_files, listing_files, geocoder, *folders, read_listings=read_listing_files)
 
 
 def resume_ranking_from_stages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -126,12 +133,12 @@ def resume_ranking_from_stages(spark: SparkSession, data_dir: str, work_dir: str
     geocoder = service_geocoder(spark, data_dir, stages.path("geocoder_answers"))
     load_rentals, load_listings = (partial(read_table, spark, data_dir, name) for name in ("rentals", "listings"))
     clean_markets(load_rentals, load_listings, geocoder, stages)
-    return rank_from_stages(stages, Stages(spark, f"{work_dir}/output"))
+    return rank_from_stages(stages, Publication(spark, f"{work_dir}/output"))
 
 
 def publish_income_averages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each market's mean income per postcode with their comparison, and return the two averages."""
-    rentals, listings, _ = publish(*_stored_averages(spark, data_dir), Stages.at(spark, work_dir))
+    rentals, listings, _ = publish(*_stored_averages(spark, data_dir), Publication.at(spark, work_dir))
     return stack_markets(rentals, listings)
 
 
@@ -139,10 +146,32 @@ def check_published_ranking(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, fail: bool = False
 ) -> DataFrame:
     """Publish the comparison and check the written table: not empty, and no average missing."""
-    *_, ranking = publish(*_stored_averages(spark, data_dir), Stages.at(spark, work_dir))
+    *_, ranking = publish(*_stored_averages(spark, data_dir), Publication.at(spark, work_dir))
     return review(validate(ranking, COMPARISON_CHECKS), fail)
 
 
+def best_use_ranking(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rank postcodes on one yearly scale, and say whether long lets or short stays earn more in each.
+
+    A rental earns twelve months and a listing the nights that were really booked. Listings without a
+    possible number of nights do not count, and only postcodes with an income in both markets are ranked.
+    """
+    details = read_table(spark, data_dir, "listing_details").where(F.col("booked_nights").between(0, NIGHTS_PER_YEAR))
+    booked = listing_incomes(spark, data_dir).join(details.select("listing_id", "booked_nights"), "listing_id")
+    rentals = average_income(rental_incomes(spark, data_dir).withColumn("income", MONTHS_PER_YEAR * F.col("income")))
+    listings = average_income(booked.withColumn("income", F.col("booked_nights") * F.col("income")))
+    let, stays = F.col("avg_rental_income"), F.col("avg_listing_income")
+    yearly = compare_income(rentals, listings).where(stays.isNotNull()).select(
+        "postal_code",
+        F.when(stays > let, "listing").otherwise("rental").alias("best_use"),
+        let.alias("yearly_rental_income"),
+        stays.alias("yearly_listing_income"),
+    )
+    order = [F.greatest("yearly_rental_income", "yearly_listing_income").desc(), "postal_code"]
+    with Publication.at(spark, work_dir).new_version() as version:
+        return version.write("best_use_ranking", rank_all(materialise(yearly), order)).orderBy("rank_no")
+
+
 def comparison_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind two bar charts: the top 20 postcodes of each market, each with both incomes."""
     return chart_data(materialise(compare_income(*_stored_averages(spark, data_dir))))
