@@ -5,18 +5,22 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldmap.catalog import jobs, purpose
+from yieldmap.operators.containment import on_globe
 from yieldmap.operators.geocoding import by_nearest_address, by_outline, with_fallback
 from yieldmap.operators.quality import QualityError, require_rows
-from yieldmap.plans.loading import export_documents, staged_rental_documents
+from yieldmap.plans.loading import export_documents, inferred_schema, stage_whole_documents, staged_rental_documents
 from yieldmap.plans.ranking import run_ranking
 from yieldmap.session import LONG_RUNNING_STREAM_SETTINGS, build_session
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.geojson import labelled_outlines, read_geojson_files
+from yieldmap.sources.rental_files import read_json_lines
 from yieldmap.sources.stages import IncompleteStageError, Stages
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
-from yieldmap.streaming.ingest import Decoding, Deduplication, Landing
+from yieldmap.streaming.base import ForeignCheckpointError
+from yieldmap.streaming.ingest import Decoding, Deduplication, InferredDecoding, Landing
 from yieldmap.streaming.statistics import QualityMonitor, RunningRentalIncome, WeeklyRentWindows
 from yieldmap.streaming.topic import read_topic
 
@@ -44,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = {**(LONG_RUNNING_STREAM_SETTINGS if arguments.command == "stream" else {}), **dict(arguments.conf)}
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(arguments.master, settings), arguments)
-    except (QualityError, IncompleteStageError) as refusal:
+    except (QualityError, IncompleteStageError, ForeignCheckpointError) as refusal:
         raise SystemExit(f"yieldmap: {refusal}") from refusal
 
 
@@ -71,17 +75,27 @@ def _postcode_outlines(spark: SparkSession, arguments: argparse.Namespace) -> Da
     else:
         areas = labelled_outlines(read_geojson_files(spark, arguments.geojson), arguments.postcode_property, "postcode")
         source = f"the property {arguments.postcode_property!r} in {arguments.geojson}"
-    require_rows(areas.dropna(subset=["postcode", "polygons"]), f"outlines with a postcode from {source}")
+    require_rows(on_globe(areas.dropna(subset="postcode")), f"outlines with a postcode from {source}, in degrees")
     return areas
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     collection = DocumentCollection(arguments.format, dict(arguments.option), dict(arguments.secret))
-    export_documents(staged_rental_documents(Stages(spark, arguments.stages)), collection)
+    stages = Stages(spark, arguments.stages)
+    if arguments.whole:
+        collection.append(stage_whole_documents(arguments.whole, stages))
+    else:
+        export_documents(staged_rental_documents(stages), collection)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = TOPIC_STREAMS[arguments.stream](spark, arguments.folder)
+    if not arguments.schema_from:
+        job = TOPIC_STREAMS[arguments.stream](spark, arguments.folder)
+    elif arguments.stream == "decode":
+        schema = inferred_schema(read_json_lines(spark, arguments.schema_from), F.col("value"))
+        job = InferredDecoding(spark, arguments.folder, schema)
+    else:
+        raise SystemExit("yieldmap: only the stream `decode` takes --schema-from.")
     records = read_topic(spark, arguments.source, dict(arguments.option))
     if arguments.every:
         job.start(records, processingTime=arguments.every).awaitTermination()
@@ -112,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
     rank = commands.add_parser("rank", help="go from delivered files to the published ranking")
     rank.add_argument("--rentals", required=True, help="JSON files, one advert per line")
-    rank.add_argument("--listings", required=True, help="CSV files of short-stay listings")
+    rank.add_argument("--listings", required=True, help="CSV files of short-stay listings, each with a header")
     outlines = rank.add_mutually_exclusive_group(required=True)
     outlines.add_argument("--areas", help="Parquet table of postcode outlines")
     outlines.add_argument("--geojson", help="GeoJSON files of postcode outlines")
@@ -129,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--format", required=True, help="the name of a Spark connector, or json")
     export.add_argument("--option", help="an option of the connector; may be repeated", **pairs)
     export.add_argument("--secret", help="an option, and the environment variable that holds its value", **pairs)
+    export.add_argument("--whole", metavar="FILES", help="export these JSON files instead, with all their fields")
     export.set_defaults(action=_export)
 
     stream = commands.add_parser("stream", help="start or resume a stream on the rentals topic")
@@ -137,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--option", help="an option of the source; may be repeated", **pairs)
     stream.add_argument("--folder", required=True, help="folder for the stream's table and checkpoint")
     stream.add_argument("--every", help="keep running, such as '1 minute'; without it, stop when drained")
+    stream.add_argument("--schema-from", metavar="FILES", help="decode with the schema inferred from these JSON files")
     stream.set_defaults(action=_stream)
     return parser
 

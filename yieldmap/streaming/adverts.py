@@ -9,6 +9,7 @@ from yieldmap.operators.sequences import latest_per_key, with_previous
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.streaming.base import AggregateJob, CommitJob
 from yieldmap.streaming.topic import RECORD_ID, decode_records, topic_documents
+from yieldmap.workspace import materialise
 
 SPELL_GAP_SECONDS = 7 * SECONDS_PER_DAY
 # A task sorts 2**16 consecutive offsets at a time, however many an advert has.
@@ -47,15 +48,15 @@ class RentChanges(CommitJob):
 
     @property
     def last_rents(self) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.folder}/last_rents", self._last_entries)
+        return IncrementalTable(self.spark, f"{self.folder}/last_rents", self._last_entries, keys=self._ADVERT)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         documents = topic_documents(_keyed(batch), ["rent"])
         rents = documents.select(*self._ADVERT, "msg_offset", first_number("rent").alias("new_rent")).dropna()
+        rents = materialise(rents)
         sequence = rents.withColumn("is_new", F.lit(True))
         if self.last_rents.exists():
-            adverts = batch.select(*self._ADVERT).distinct()
-            remembered = self.last_rents.read().join(adverts, adverts.columns, "left_semi")
+            remembered = self.last_rents.read_for(rents.select(*self._ADVERT).distinct())
             sequence = sequence.unionByName(remembered.withColumn("is_new", F.lit(False)))
         block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
         compared = with_previous(sequence, self._ADVERT, "msg_offset", block, "new_rent", "old_rent")

@@ -1,5 +1,6 @@
 """The three ways in which a stream is kept in a table."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any, ClassVar
@@ -9,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yieldmap.operators.sequences import latest_per_key
+from yieldmap.sources.folders import leave_marker, matching_paths, small_file_text
 from yieldmap.sources.incremental import IncrementalTable
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A stream's table was written under another checkpoint than the one beside it."""
+
+
 class StreamJob(ABC):
     """A stream with its ``checkpoint`` and its ``table``, both under one folder."""
 
@@ -21,9 +27,20 @@ class StreamJob(ABC):
         self.table_path = f"{folder}/table"
 
     def start(self, records: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume. The arguments of a trigger, such as ``processingTime``, are passed on."""
-        writer = self.writer(records).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        """Start or resume. The arguments of a trigger, such as ``processingTime``, are passed on.
+
+        The table skips batch numbers that it has seen. Under a new checkpoint they start again from 0, and
+        new records would be lost. So the folder remembers its stream's id and refuses any other.
+        """
+        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/written-by-"
+        owners = {path.rsplit("written-by-", 1)[1] for path in matching_paths(self.spark, f"{marker}*")}
+        metadata = small_file_text(self.spark, f"{checkpoint}/metadata")
+        if owners and (metadata is None or json.loads(metadata)["id"] not in owners):
+            raise ForeignCheckpointError(f"{checkpoint} was reset or replaced. Restore it, or start in a new folder.")
+        writer = self.writer(records).option("checkpointLocation", checkpoint)
+        query = (writer.trigger(**trigger) if trigger else writer).start()
+        leave_marker(self.spark, f"{marker}{query.id}")
+        return query
 
     def drain(self, records: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""

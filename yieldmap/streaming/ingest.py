@@ -1,18 +1,21 @@
 """Streams that pass records on: as they are, decoded, without resends, or cleaned."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from yieldmap.functions.documents import message_digest
+from yieldmap.functions.documents import message_digest, utf8_text
 from yieldmap.operators.containment import index_areas
 from yieldmap.operators.geocoding import by_indexed_outline, with_repaired_postcode
 from yieldmap.operators.income import with_listing_income
+from yieldmap.sources.nested import storable_schema, with_typed_document
 from yieldmap.sources.rental_files import DOCUMENT_FIELDS, with_rental_id
 from yieldmap.streaming.base import AppendJob, CommitJob
 from yieldmap.streaming.topic import RECORD_ID, decode_records
-from yieldmap.workspace import materialise
-
-_DEDUPLICATION_LANES = 64
 
 
 class Landing(AppendJob):
@@ -32,11 +35,23 @@ class Decoding(AppendJob):
         return rentals.select(*RECORD_ID, "status", "rental_id", *fields, malformed_value)
 
 
+class InferredDecoding(AppendJob):
+    """Every record that carries a document, with it as the struct ``document`` of a schema inferred beforehand."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        super().__init__(spark, folder)
+        # Parquet needs a field, even if no document had one.
+        self.schema = storable_schema(schema) or StructType().add("_id", "string")
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        return with_typed_document(records, utf8_text("msg_value"), self.schema).select(*RECORD_ID, "document")
+
+
 class Deduplication(AppendJob):
     """Each different message once, however much later a copy arrives. Withdrawals are left out.
 
-    The state holds a digest per message, not its bytes. Copies are first thinned in lanes, so a
-    flood of one message is spread over many tasks and only one copy per lane meets the others.
+    The state holds a digest per message, not its bytes. Spark would shuffle every copy to it, so each
+    task first thins its own, and a flood of one message does not meet in one place.
     """
 
     def rows(self, records: DataFrame) -> DataFrame:
@@ -46,9 +61,8 @@ class Deduplication(AppendJob):
             "msg_partition",
             "msg_offset",
             message_digest("msg_key", "msg_value").alias("digest"),
-            F.pmod(F.xxhash64(*RECORD_ID), F.lit(_DEDUPLICATION_LANES)).alias("lane"),
         )
-        return messages.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]).drop("digest", "lane")
+        return messages.mapInArrow(_first_copies, messages.schema).dropDuplicates(["digest"]).drop("digest")
 
 
 class ListingCleaning(CommitJob):
@@ -56,8 +70,13 @@ class ListingCleaning(CommitJob):
 
     def __init__(self, spark: SparkSession, folder: str, postcode_areas: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._geocoder = by_indexed_outline(materialise(index_areas(postcode_areas, "postcode")))
+        self._geocoder = by_indexed_outline(index_areas(postcode_areas, "postcode"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         cleaned = with_repaired_postcode(with_listing_income(batch), self._geocoder)
         return cleaned.select("listing_id", "postal_code", "income")
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["digest"].dictionary_encode().indices.to_numpy(), return_index=True)[1])

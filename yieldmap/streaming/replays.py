@@ -5,6 +5,7 @@ drained and stopped, so every later instalment resumes from the checkpoint. Each
 the stream's final table.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import reduce
 from itertools import pairwise
@@ -12,12 +13,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmap.plans.loading import inferred_schema
+from yieldmap.sources.nested import leaves_of
 from yieldmap.sources.tables import read_table
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
 from yieldmap.streaming.base import StreamJob
-from yieldmap.streaming.ingest import Decoding, Deduplication, Landing, ListingCleaning
+from yieldmap.streaming.ingest import Decoding, Deduplication, InferredDecoding, Landing, ListingCleaning
 from yieldmap.streaming.statistics import LiveRanking, QualityMonitor, RunningRentalIncome, WeeklyRentWindows
-from yieldmap.streaming.topic import read_topic
+from yieldmap.streaming.topic import RECORD_ID, read_topic
 from yieldmap.workspace import materialise, scratch_folder
 
 FIRST_RUN_UNTIL = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -34,12 +37,15 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(within(low, high)) for low, high in pairwise([None, *cuts, None])]
 
 
-def replay(job: StreamJob, deliveries: list[DataFrame]) -> DataFrame:
-    """Deliver each instalment to a new inbox, draining the job after each."""
+def replay(job: StreamJob, deliveries: list[DataFrame], subscribe: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """Deliver each instalment to a new inbox, draining the job after each.
+
+    ``subscribe`` opens the inbox as a stream; by default it is read as the rentals topic.
+    """
     inbox = scratch_folder(job.spark, "inbox")
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        job.drain(job.spark.readStream.schema(delivery.schema).parquet(inbox))
+        job.drain(subscribe(inbox) if subscribe else read_topic(job.spark, "parquet", {"path": inbox}))
     return job.result()
 
 
@@ -74,6 +80,16 @@ def stream_decode_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_topic(Decoding(spark, _new_home(spark)), data_dir).drop("description", "malformed_value")
 
 
+def stream_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the topic with the schema inferred from the delivered files, so that undeclared fields arrive too.
+
+    The stream's table is typed and nested. It is returned as one row per record and leaf.
+    """
+    schema = inferred_schema(read_table(spark, data_dir, "rental_lines"), F.col("raw_line"))
+    job = InferredDecoding(spark, _new_home(spark), schema)
+    return _replay_topic(job, data_dir).select(*RECORD_ID, F.inline(leaves_of(F.col("document"), job.schema)))
+
+
 def stream_drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each message on once, although senders resend some under a new offset."""
     return _replay_topic(Deduplication(spark, _new_home(spark)), data_dir)
@@ -117,7 +133,8 @@ def stream_advert_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_geocode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and geocode listings as they arrive, against the stored postcode outlines."""
     job = ListingCleaning(spark, _new_home(spark), read_table(spark, data_dir, "postcode_areas"))
-    return replay(job, instalments(read_table(spark, data_dir, "listings"), "listing_id", 2))
+    listings = read_table(spark, data_dir, "listings")
+    return replay(job, instalments(listings, "listing_id", 2), spark.readStream.schema(listings.schema).parquet)
 
 
 def _new_home(spark: SparkSession) -> str:

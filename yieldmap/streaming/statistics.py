@@ -9,7 +9,7 @@ from yieldmap.functions.times import SECONDS_PER_HOUR, utc_day
 from yieldmap.operators.cleaning import RENTAL_COSTS, only_full_postcodes
 from yieldmap.operators.income import average_income, compare_income, with_listing_income, with_rental_income
 from yieldmap.operators.ranking import best_first, top_k
-from yieldmap.sources.stages import Stages
+from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.streaming.base import AggregateJob
 from yieldmap.streaming.topic import decode_records, topic_documents
 from yieldmap.workspace import materialise
@@ -28,22 +28,25 @@ class RunningRentalIncome(AggregateJob):
 
 
 class LiveRanking(RunningRentalIncome):
-    """The top ``k`` postcodes by rental income among those that have listings, replaced after each batch."""
+    """The top ``k`` postcodes by rental income among those that have listings.
+
+    Each batch commits a new ranking, and the last complete one can be read at any moment.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, k: int = 20) -> None:
         super().__init__(spark, folder)
         incomes = with_listing_income(only_full_postcodes(listings, "zipcode"))
         self._listing_averages = materialise(average_income(incomes))
-        self._published = Stages(spark, folder)
+        self._rankings = IncrementalTable(spark, f"{folder}/rankings")
         self._k = k
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         super().apply(changed, batch_id)
         comparison = compare_income(super().result(), self._listing_averages)
-        self._published.write("ranking", top_k(comparison, best_first("avg_rental_income"), self._k))
+        self._rankings.commit(top_k(comparison, best_first("avg_rental_income"), self._k), batch_id)
 
     def result(self) -> DataFrame:
-        return self._published.read("ranking")
+        return self._rankings.read_commit(self._rankings.last_commit())
 
 
 class WeeklyRentWindows(AggregateJob):
