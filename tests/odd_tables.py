@@ -73,6 +73,7 @@ def write_odd_tables(folder: Path) -> str:
     listings = [(number, *_listing(pick)) for number in range(-5, 260)]
     return write_tables(
         folder,
+        listing_details=[(row[0], 30, 1, [0, 1, 200, 365, 366, -1, None][row[0] % 7]) for row in listings[10:]],
         rentals=_rentals(pick),
         listings=listings,
         rental_lines=[(number, f"day {number % 4}.json", _line(pick)) for number in range(150)],

@@ -193,3 +193,10 @@ def test_sector_outlines_hold_exactly_the_points_of_their_postcodes(spark, data_
         points = np.random.default_rng(11).uniform(vertices.min(axis=0), vertices.max(axis=0), (1500, 2))
         assert (inside(union, points) == np.any([inside(part, points) for part in parts], axis=0)).all()
         assert sector.polygon_count == len(union)
+
+
+def test_a_mistyped_vertex_does_not_empty_an_outline(spark):
+    ring = [[4.0, 52.0], [5.0, 52.0], [5000.0, 53.0], [4.0, 53.0], [4.0, 52.0]]
+    index = index_areas(frame(spark, [(1, "1000AA", [[ring]])], "postcode_areas"), "postcode")
+    points = frame(spark, [(52.5, 4.5), (52.5, 3.5)], "lat double, lon double")
+    assert_same_rows(containing_areas(points, index, "postcode").collect(), [(52.5, 4.5, "1000AA")])

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import box, frame
 from yieldmap.catalog import jobs
+from yieldmap.operators.containment import containing_areas, index_areas
 from yieldmap.operators.joins import attach
 from yieldmap.sources.rental_files import documents_in
 from yieldmap.sources.tables import read_table
@@ -39,6 +41,21 @@ def test_spatial_joins_are_equi_joins_without_python(spark, odd_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan_of(jobs()[name](spark, odd_dir)))
 
 
+def test_a_large_index_is_not_broadcast_and_spreads_a_city_over_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    index = index_areas(frame(spark, [(1, "country", [[box(-5, 40, 15, 60)]])], "postcode_areas"), "postcode")
+    city = spark.range(2000).select((52.3 + F.col("id") / 1e5).alias("lat"), F.lit(4.9).alias("lon"))
+    located = containing_areas(city, index, "postcode", max_broadcast_bytes=0)
+    assert "Broadcast" not in plan_of(located)
+    per_task = [row["count"] for row in located.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 500
+
+
+def test_repairing_postcodes_goes_back_to_neither_the_listings_nor_the_outlines(spark, odd_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert not re.search("listings.parquet|postcode_areas.parquet", plan_of(jobs()["repair_postcodes"](spark, odd_dir)))
+
+
 def test_groups_are_trimmed_before_they_are_shuffled(spark, odd_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(jobs()["listing_review_sample"](spark, odd_dir)))
 

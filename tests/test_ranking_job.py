@@ -20,7 +20,7 @@ from yieldmap.plans.ranking import rank_from_stages, run_ranking
 from yieldmap.plans.refreshing import AdvertStore, RunningAverages
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.listing_files import HEADER
-from yieldmap.sources.stages import IncompleteStageError, Stages
+from yieldmap.sources.stages import IncompleteStageError, Publication, Stages
 
 RENTALS = [
     {
@@ -70,7 +70,7 @@ def test_a_rerun_replaces_the_published_tables(spark, tmp_path, job):
     assert job() == RANKING
     (tmp_path / "rentals.json").write_text(json.dumps(RENTALS[2]))
     assert job() == RANKING[:1]
-    output = Stages(spark, str(tmp_path / "output"))
+    output = Publication(spark, str(tmp_path / "output"))
     assert [output.read(name).count() for name in ("rental_averages", "listing_averages", "comparison")] == [1, 3, 1]
 
 
@@ -85,7 +85,7 @@ def test_stages_of_a_run_that_stopped_halfway_are_not_resumed(spark, tmp_path, j
     with pytest.raises(ConnectionError):
         job(unreachable)
     with pytest.raises(IncompleteStageError):
-        rank_from_stages(Stages(spark, str(tmp_path / "stages")), Stages(spark, str(tmp_path / "output")))
+        rank_from_stages(Stages(spark, str(tmp_path / "stages")), Publication(spark, str(tmp_path / "output")))
 
 
 def test_violations_are_reported_and_stop_the_job_on_request(tmp_path, job, caplog):
@@ -109,7 +109,7 @@ def test_the_command_line_ranks_from_files(spark, tmp_path, job, capsys):
     with pytest.raises(SystemExit, match="no outlines with a postcode"):
         main(["rank", "--postcode-property", "misspelt", *options])
     main(["rank", "--postcode-property", "pc6", *options])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "o" / "comparison")).collect(), RANKING)
+    assert_same_rows(Publication(spark, str(tmp_path / "o")).read("comparison").collect(), RANKING)
     main(["list"])
     assert "investment_ranking: Rank" in capsys.readouterr().out
 
@@ -171,11 +171,16 @@ def test_a_service_is_asked_once_per_point_and_may_fail(spark, tmp_path):
     for points in ([("1", "0"), ("1", "0"), ("2", "0"), (None, "0")], [("2", "0"), ("3", "0")]):
         stored = resolve_once(frame(spark, points, "latitude string, longitude string"), calling(ask, 2), answers)
     assert_same_rows(
-        read_postcode_replies(stored).drop("longitude").collect(),
+        read_postcode_replies(stored).drop("longitude", "attempts").collect(),
         [("1", "found", "1000 AA", None), ("2", "error", None, "TimeoutError: no answer"), ("3", "miss", None, None)],
     )
     assert asked.value == 3
 
+    points = frame(spark, [(str(n), "0") for n in (1, 2, 3)], "latitude string, longitude string")
+    stored = resolve_once(points, calling(ask, 2), answers, retry_failed=True)
+    assert_same_rows(stored.select("latitude", "attempts").collect(), [("1", 1), ("2", 2), ("3", 1)])
+    assert asked.value == 4
+
 
 def test_a_registered_rule_gives_the_same_from_sql_and_on_columns(spark):
     joined = register_rule(spark, "joined", lambda a, b: a and a + b, "string")
@@ -201,16 +206,17 @@ def test_merging_a_delivery_again_changes_nothing(spark, tmp_path):
         )
 
 
-def test_a_file_counts_once_even_after_a_failed_run(spark, tmp_path):
-    contents = {"a.json": '{"rent":100}\n{"rent":100}', "b.json": '{"rent":400}', "junk.json": "not JSON"}
+def test_a_file_counts_once_by_its_path_even_after_a_failed_run(spark, tmp_path):
+    contents = {"d1/a.json": '{"rent":100}\n{"rent":100}', "d2/a.json": '{"rent":400}', "d1/junk.json": "not JSON"}
     for name, text in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
-    a, b, junk = (str(tmp_path / name) for name in contents)
+    inbox, (first, second, junk) = str(tmp_path), contents
     averages = RunningAverages(spark, str(tmp_path / "table"))
 
-    assert averages.refresh([a, junk]) == ["a.json", "junk.json"]
+    assert averages.refresh(inbox, [first, junk]) == [first, junk]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        averages.refresh([b, str(tmp_path / "lost.json")])
-    assert averages.refresh([a, b, junk]) == ["b.json"]
-    assert averages.refresh([a, b, junk]) == []
+        averages.refresh(inbox, [second, "lost.json"])
+    assert averages.refresh(inbox, [f"./{first}", second, junk]) == [second]
+    assert averages.refresh(inbox, [first, second, junk]) == []
     assert_same_rows(averages.read().collect(), [(None, 3, 600.0, 200.0)])

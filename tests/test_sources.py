@@ -26,8 +26,8 @@ from yieldmap.plans.loading import (
 from yieldmap.plans.maps import export_income_map
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.incremental import IncrementalTable
-from yieldmap.sources.listing_files import HEADER, read_listing_files
-from yieldmap.sources.stages import IncompleteStageError, Stages
+from yieldmap.sources.listing_files import HEADER, LISTING_COLUMNS, read_listing_files_by_header
+from yieldmap.sources.stages import IncompleteStageError, Publication, Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import scratch_folder, shared_folder
 
@@ -60,6 +60,30 @@ def test_a_stage_is_replaced_and_never_read_half_written(spark, tmp_path):
         stages.read("numbers")
 
 
+def test_a_failed_run_leaves_all_published_tables_as_they_were(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    with pytest.raises(IncompleteStageError):
+        publication.read("first")
+    with publication.new_version() as version:
+        version.write_all({"first": spark.range(1), "second": spark.range(2)})
+    with pytest.raises(Exception, match="is not true"), publication.new_version() as version:
+        version.write("first", spark.range(5))
+        assert publication.read("first").count() == 1
+        version.write("second", failing(spark.range(3)))
+    assert [publication.read(name).count() for name in ("first", "second")] == [1, 2]
+
+
+def test_a_keyed_table_folds_only_what_changed(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), partial(latest_per_key, keys=["key"], order=["version"]), 2, ["key"])
+    table.commit(frame(spark, [(None, 0), *((str(n), 0) for n in range(500))], VERSIONS), 254)
+    for number, key in enumerate([None, "7", "new"], start=255):
+        table.commit(frame(spark, [(key, number)], VERSIONS), number)
+    rows = table.read()
+    assert_same_rows(rows.collect(), [(None, 255), ("new", 257), *((str(n), 256 * (n == 7)) for n in range(500))])
+    assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(table.read_for(frame(spark, [("7",), ("8",)], "key string")).collect(), [("7", 256), ("8", 0)])
+
+
 def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path))
     table.commit(frame(spark, [("a", 0)], VERSIONS), 0)
@@ -117,7 +141,7 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
 def test_a_header_may_reorder_the_columns_and_add_others(spark, tmp_path):
     header = ",".join(["host name", *(f'"{name}"' for name in reversed(HEADER.split(",")))])
     (tmp_path / "listings.csv").write_text(f'{header}\n"Smith, A.",9,80,1,2,Shared room,4.9,52.3,1000AA\n{header}\n')
-    listings = read_listing_files(spark, str(tmp_path))
+    listings = read_listing_files_by_header(spark, str(tmp_path)).select(*LISTING_COLUMNS)
     assert_same_rows(listings.collect(), [("1000AA", "52.3", "4.9", "Shared room", "2", "1", "80", "9")])
 
 

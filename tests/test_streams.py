@@ -8,9 +8,10 @@ from tests.comparing import assert_same_rows
 from yieldmap.__main__ import main
 from yieldmap.sources.tables import read_table
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
-from yieldmap.streaming.ingest import Decoding, Deduplication
+from yieldmap.streaming.base import ForeignCheckpointError
+from yieldmap.streaming.ingest import Decoding, Deduplication, Landing
 from yieldmap.streaming.replays import replay, stream_drop_resent_records
-from yieldmap.streaming.statistics import RunningRentalIncome
+from yieldmap.streaming.statistics import LiveRanking, RunningRentalIncome
 from yieldmap.streaming.topic import from_kafka_columns, read_topic
 
 
@@ -43,6 +44,33 @@ def test_the_command_line_lands_only_what_is_new(spark, tmp_path):
     assert sorted(row.msg_offset for row in spark.read.parquet(f"{home}/table").collect()) == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("job_class", [Landing, LiveAdverts])
+def test_a_reset_checkpoint_is_refused(run, tmp_path, job_class):
+    run(job_class, [record(1, b"a", {"rent": 5})])
+    (tmp_path / "checkpoint").rename(tmp_path / "checkpoint-set-aside")
+    with pytest.raises(ForeignCheckpointError):
+        run(job_class, [record(2, b"b", {"rent": 6})])
+
+
+def test_the_live_ranking_can_be_read_after_each_batch_and_later(spark, tmp_path):
+    listings = frame(spark, [(1, "1000AA", None, None, "Entire home/apt", "2", "1", "80", None)], "listings")
+    job, inbox, rankings = LiveRanking(spark, str(tmp_path / "home"), listings), str(tmp_path / "inbox"), []
+    for offset, rent in enumerate([100, 300]):
+        arrival = record(offset, b"a", {"postalCode": "1000AA", "rent": rent})
+        frame(spark, [arrival], "rental_topic").write.mode("append").parquet(inbox)
+        job.drain(read_topic(spark, "parquet", {"path": inbox}))
+        rankings.append(job.result())
+    assert [ranking.first().avg_rental_income for ranking in rankings] == [100.0, 200.0]
+
+
+def test_deduplication_keeps_one_state(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    frame(spark, [record(offset, b"a", b"x") for offset in range(50)], "rental_topic").write.parquet(inbox)
+    query = Deduplication(spark, str(tmp_path / "home")).start(read_topic(spark, "parquet", {"path": inbox}), availableNow=True)
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+
+
 def test_malformed_records_keep_their_bytes(run):
     decoded = run(Decoding, [record(1, b"a", {"rent": 5}), record(2, b"a", None), record(3, b"a", b'{"rent":"\xff"}')])
     assert_same_rows(
