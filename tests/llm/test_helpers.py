@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tests.llm.samples import by_id, documents_of, with_clashing_columns
 from yieldmap.llm.arrays import running
 from yieldmap.llm.corpus import one_row_per_id
-from yieldmap.llm.scaling import broadcast_if_small, with_total_before
+from yieldmap.llm.scaling import with_total_before
+from yieldmap.operators.joins import broadcast_if_small
 
 
 def test_running_sums_cross_the_borders_of_blocks(spark):

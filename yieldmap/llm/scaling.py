@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from yieldmap.operators.joins import attach
 from yieldmap.workspace import scratch_folder
 
-MAX_BROADCAST_BYTES = 64 << 20
-
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which outlives any executor."""
@@ -19,12 +17,6 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark one side of a join for broadcast if its rows, measured as JSON, fit; else for a shuffle."""
-    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return side.hint("broadcast" if size <= max_bytes else "merge")
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A many-to-one join by shuffle, whose hot keys are split. It never broadcasts on an estimate."""
     return attach(rows, table.hint("merge"), keys, how)
