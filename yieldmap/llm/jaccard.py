@@ -147,13 +147,16 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame,
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """The different pairs ``(a, b)`` that link, by their whole sets."""
-    pairs = pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """The different pairs ``(a, b)`` that link, by their whole sets. Only the sets of these pairs are shuffled."""
+    ordered = pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    with_sets = pairs = stored(ordered.distinct(), "candidates")
     for end in ("a", "b"):
-        pairs = look_up(pairs, sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set")), [end], "inner")
+        needed = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
+        needed = needed.join(broadcast_if_small(pairs.select(end).distinct()), end, "left_semi")
+        with_sets = look_up(with_sets, needed, [end], "inner")
     total = F.size("a_set").cast("long") + F.size("b_set")
     difference = total - 2 * F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.where(_links(total, difference, threshold_percent)).select("a", "b")
+    return with_sets.where(_links(total, difference, threshold_percent)).select("a", "b")
 
 
 def _links(total: Column, difference: Column, threshold_percent: int) -> Column:
