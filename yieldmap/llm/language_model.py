@@ -35,7 +35,7 @@ class ModelSettings:
     """The shape of the model and its training.
 
     Training passes once over all texts, in ``rounds`` parts. In each the tasks learn from their share
-    side by side, and their weights are averaged. The counts of the ``cached_words`` commonest words
+    side by side, and their weights are averaged. The counts of up to ``cached_words`` commonest words
     travel to the tasks; all others are looked up by a join, so this number changes no score.
     """
 
@@ -138,11 +138,15 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _alphabet(vocabulary: DataFrame, classes: pa.Table, settings: ModelSettings) -> Alphabet:
+    """The commonest words are picked by a threshold; a top-k would send every task's k words to one task."""
     short = vocabulary.where(F.octet_length("word") <= _MAX_CACHED_WORD_BYTES)
     limit = max(settings.cached_words, settings.own_symbols)
-    commonest = short.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
+    at_least = np.cumsum(histogram["words"].to_numpy())
+    threshold = histogram["count"].to_numpy()[at_least <= limit].min(initial=np.iinfo(np.int64).max)
+    commonest = short.where(F.col("count") >= int(threshold)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     counts = commonest["count"].to_numpy()
-    own_masses = counts[: settings.own_symbols] + _SMOOTHING
+    own_masses = counts[: at_least[at_least <= settings.own_symbols].max(initial=0)] + _SMOOTHING
     class_masses = np.full(settings.ending_classes, _SMOOTHING)
     class_masses[classes["ending"].to_numpy()] += classes["tokens"].to_numpy() + _SMOOTHING * classes["words"].to_numpy()
     np.subtract.at(class_masses, commonest["ending"].to_numpy()[: len(own_masses)], own_masses)
