@@ -64,7 +64,8 @@ def test_adjacent_turns_of_a_role_share_one_message(spark):
 
 
 def test_a_long_conversation_is_split_into_segments(spark):
-    segments = format_conversations(spark.createDataFrame(ODD_TURNS, SCHEMAS["conversations"])).where(F.col("conv_id") == 4)
+    turns = spark.createDataFrame(ODD_TURNS, SCHEMAS["conversations"])
+    segments = format_conversations(turns).where(F.col("conv_id") == 4)
     assert sorted(row.segment for row in segments.collect()) == [0, 1, 2]
 
 

@@ -6,7 +6,9 @@ from tests.llm.samples import by_id, lowest_reachable, with_clashing_columns
 from yieldmap.llm.embeddings import SearchSettings, embedding_groups
 
 SCHEMA = "vec_id long, embedding array<float>"
-UNUSABLE = [None, [], [0.0] * 32, [0.0] * 32, [1.0, None], [1.0, None], [math.nan] * 32, [math.inf] * 32, [math.inf] * 32]
+UNUSABLE = [
+    None, [], [0.0] * 32, [0.0] * 32, [1.0, None], [1.0, None], [math.nan] * 32, [math.inf] * 32, [math.inf] * 32
+]
 
 
 def expected_groups(vectors):

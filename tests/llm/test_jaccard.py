@@ -4,14 +4,24 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.samples import ODD_TEXTS, by_id, documents_of, lowest_reachable, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.samples import (
+    ODD_TEXTS,
+    by_id,
+    documents_of,
+    lowest_reachable,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    words_of,
+)
 from yieldmap.llm.jaccard import drop_near_duplicates, jaccard_groups
 from yieldmap.llm.queries import jaccard_components
 from yieldmap.llm.shingles import prefix_signatures
 
 
 def are_linked(a, b, percent):
-    return bool(a and b) and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b)
+    common = len(a & b)
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
 
 def expected_groups(texts, width, percent):
@@ -74,7 +84,9 @@ def test_the_sample_documents(spark, data_dir):
 
 def test_the_lowest_id_of_a_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(1), 200)
-    documents = with_clashing_columns(documents_of(spark, [text, text + " more", text, text, None, None, "x"], [7, 3, 9, 9, 1, 2, None]))
+    documents = with_clashing_columns(
+        documents_of(spark, [text, text + " more", text, text, None, None, "x"], [7, 3, 9, 9, 1, 2, None])
+    )
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns and by_id(kept).keys() == {1, 2, 3}
 

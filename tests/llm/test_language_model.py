@@ -25,23 +25,27 @@ def assert_base_columns(found, texts, training_texts):
     for n, text in texts.items():
         tokens, row = tokens_of(text), found[n]
         assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(token in counts for token in tokens))
-        assert row["base_score"] == pytest.approx(sum(math.log10((counts[token] + 0.5) / mass) for token in tokens), rel=1e-9)
+        assert row["base_score"] == pytest.approx(
+            sum(math.log10((counts[token] + 0.5) / mass) for token in tokens), rel=1e-9
+        )
         assert -math.inf < row["score"] < 0
     return counts
 
 
 def test_the_model_beats_the_unigram_counts_on_held_out_documents(spark, data_dir):
-    found, texts = by_id(lm_scores(spark, data_dir)), {row["doc_id"]: row["text"] for row in sample_rows(data_dir, "documents")}
+    found = by_id(lm_scores(spark, data_dir))
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(data_dir, "documents")}
     held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 5 == 1}
     counts = assert_base_columns(found, texts, [text for n, text in texts.items() if n not in held_out])
     assert all((row["held_out"], row["train_tokens"]) == (n in held_out, counts.total()) for n, row in found.items())
-    gain = sum(found[n]["score"] - found[n]["base_score"] for n in held_out) / sum(found[n]["n_tokens"] for n in held_out)
-    assert gain > 0.05
+    gain = sum(found[n]["score"] - found[n]["base_score"] for n in held_out)
+    assert gain > 0.05 * sum(found[n]["n_tokens"] for n in held_out)
 
 
 def test_odd_texts_are_scored_and_the_cache_changes_no_score(spark):
     rng = random.Random(2)
-    training, texts = [*ODD_TEXTS, *(prose(rng, 50, "abc") for _ in range(60))], [*ODD_TEXTS, prose(rng, 60_000, "abcd")]
+    training = [*ODD_TEXTS, *(prose(rng, 50, "abc") for _ in range(60))]
+    texts = [*ODD_TEXTS, prose(rng, 60_000, "abcd")]
     documents = with_clashing_columns(documents_of(spark, [*texts, "one", "unnamed"], [*range(len(texts)), 3, None]))
     corpus, scores = documents_of(spark, training, partitions=1), []
     for settings in (SMALL, ModelSettings(own_symbols=10, ending_classes=8, rounds=2)):
@@ -76,7 +80,10 @@ def test_the_gradient_matches_finite_differences():
     def likelihood(values):
         vectors, positions, biases = (part.astype(float) for part in shape.filled_from(values))
         odds = np.exp(vectors[contexts].reshape(4, -1) @ positions @ vectors.T + biases) / 3
-        return sum(np.log(odds[n, targets[n]] / (1 + odds[n, targets[n]])) - np.log1p(odds[n, noise[n // 2]]).sum() for n in range(4))
+        return sum(
+            np.log(odds[n, targets[n]] / (1 + odds[n, targets[n]])) - np.log1p(odds[n, noise[n // 2]]).sum()
+            for n in range(4)
+        )
 
     slopes = [(likelihood(point + step) - likelihood(point - step)) / 2e-3 for step in 1e-3 * np.eye(len(point))]
     assert nce_gradients(shape.filled_from(point), contexts, targets, noise).flat() == pytest.approx(slopes, abs=2e-3)

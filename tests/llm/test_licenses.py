@@ -16,7 +16,10 @@ def words_of(text):
 def expected_places(text):
     words = words_of(text)
     return sorted(
-        (n, label) for phrase, label in PHRASES.items() for n in range(len(words)) if words[n : n + len(phrase.split())] == phrase.split()
+        (n, label)
+        for phrase, label in PHRASES.items()
+        for n in range(len(words))
+        if words[n : n + len(phrase.split())] == phrase.split()
     )
 
 
@@ -38,8 +41,9 @@ def test_the_filters_lose_no_block(spark, percent):
 
 
 def test_notices_are_found_across_lines_and_despite_an_edit(spark):
+    edited_notice = "Permission is hereby granted,\n * free of charge, to any person obtaining a copy of THAT software"
     texts = [
-        "filler " * 20_000 + "Permission is hereby granted,\n * free of charge, to any person obtaining a copy of THAT software",
+        "filler " * 20_000 + edited_notice,
         "Under the MIT-License; CC BY-NC cc by nc. All rights reserved",
         "released under the Apache license, under the mİt license",
         *ODD_TEXTS,

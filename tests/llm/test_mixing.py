@@ -9,7 +9,8 @@ from yieldmap.llm.queries import mix_plan_for
 
 _RNG = random.Random(7)
 TEXTS = [*ODD_TEXTS, *(prose(_RNG, _RNG.randint(1, 60)) for _ in range(200)), "long " * 5000]
-SOURCES = ["blank"] * 3 + _RNG.choices(["hot", "Zeta", "alpha", "～", "😀", None], [20, 1, 3, 3, 1, 2], k=len(TEXTS) - 4) + ["hot"]
+_DRAWN = _RNG.choices(["hot", "Zeta", "alpha", "～", "😀", None], [20, 1, 3, 3, 1, 2], k=len(TEXTS) - 4)
+SOURCES = [*["blank"] * 3, *_DRAWN, "hot"]
 
 
 def expected_targets(sizes):

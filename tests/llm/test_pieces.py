@@ -16,8 +16,15 @@ def library():
 
 def test_odd_texts_get_the_ids_of_the_library_and_come_back(spark, library):
     rng, model = random.Random(10), load_piece_model()
-    parts = [*rng.sample(sorted(model.pieces), 3000), *[" ", "  ", "\n", "a", "-", "=", "<s>", "<0x41>", "\U0010fffd", "\0"] * 200]
-    texts = [*ODD_TEXTS, *(" " * n + "a" for n in range(40)), *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(1500))]
+    parts = [
+        *rng.sample(sorted(model.pieces), 3000),
+        *[" ", "  ", "\n", "a", "-", "=", "<s>", "<0x41>", "\U0010fffd", "\0"] * 200,
+    ]
+    texts = [
+        *ODD_TEXTS,
+        *(" " * n + "a" for n in range(40)),
+        *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(1500)),
+    ]
     texts.append("a literal ▁ mark")
     encoded = encode_documents(with_clashing_columns(documents_of(spark, texts)), model)
     found, decoded = by_id(encoded), by_id(decode_documents(encoded, model))

@@ -17,7 +17,9 @@ def after_each_stage(spark, docs, data_dir):
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir):
     good = {label["doc_id"] for label in sample_rows(data_dir, "labels") if label["quality"] == 1}
-    words = [word for row in sample_rows(data_dir, "documents") if row["doc_id"] in good for word in row["text"].split(" ")]
+    words = [
+        word for row in sample_rows(data_dir, "documents") if row["doc_id"] in good for word in row["text"].split(" ")
+    ]
     clean = " ".join(random.Random(1).sample(words, 400))
     planted = [f"{clean} jo@example.org", f"{clean} again", "BUY!! NOW!! " * 100, *ODD_TEXTS[:3], clean, clean]
     added = documents_of(spark, planted, [-9, -8, -7, -6, -5, -4, -8, None], [None] * len(planted))

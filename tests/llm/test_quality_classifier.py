@@ -9,7 +9,7 @@ from yieldmap.llm.queries import quality_scores
 
 
 def scores_of(documents, model):
-    return {n: row["score"] for n, row in by_id(documents.select("doc_id", quality_score(F.col("text"), model).alias("score"))).items()}
+    return dict(documents.select("doc_id", quality_score(F.col("text"), model)).collect())
 
 
 def test_held_out_labels_are_predicted(spark, data_dir):

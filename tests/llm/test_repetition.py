@@ -26,11 +26,15 @@ def assert_measures(row, text):
 def test_repeats_match_a_search_by_windows(spark):
     rng = random.Random(8)
     texts = [*ODD_TEXTS, *(" ".join(rng.choices("ab#"[: rng.randint(1, 3)], k=rng.randint(0, 70))) for _ in range(300))]
-    found = by_id(check_repetition(with_clashing_columns(documents_of(spark, texts)), RepetitionRules(min_repeat_words=5)))
+    found = by_id(
+        check_repetition(with_clashing_columns(documents_of(spark, texts)), RepetitionRules(min_repeat_words=5))
+    )
     for n, text in enumerate(texts):
         words, row = words_of(text), found[n]
         assert_measures(row, text)
-        assert row["longest_repeat"] == max((k for k in range(1, len(words)) if in_repeated_windows(words, k)), default=0)
+        assert row["longest_repeat"] == max(
+            (k for k in range(1, len(words)) if in_repeated_windows(words, k)), default=0
+        )
         spanned = [place for span in row["repeat_spans"] for place in range(span["start"], span["end"])]
         assert spanned == sorted(in_repeated_windows(words, 5))
 
@@ -41,7 +45,8 @@ def test_each_limit_rejects_by_itself(spark):
     long = prose(rng, 600)
     texts = [prose(rng, 100), f"{short} {between} {short}", f"{long} {prose(rng, 9000)} {long}", "same " * 200_000]
     found = by_id(check_repetition(documents_of(spark, texts)))
-    assert [(found[n]["base_failed"], found[n]["kept"]) for n in range(4)] == [(False, True), (False, False), (False, False), (True, False)]
+    assert [found[n]["base_failed"] for n in range(4)] == [False, False, False, True]
+    assert [found[n]["kept"] for n in range(4)] == [True, False, False, False]
     assert found[3]["longest_repeat"] == 199_999
 
 

@@ -20,7 +20,9 @@ def digits_of(value):
 PLAIN_KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))),
+    "card": (
+        r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))
+    ),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits_of(value)) <= 15),
 }
 
@@ -50,10 +52,14 @@ def test_entities_are_placed_as_the_plain_patterns_place_them(spark):
 
 
 def test_entities_become_marks_and_other_columns_stay(spark):
-    texts = ["😀 mail jo@example.org, call +1 555 010 0199.", "+4111111111111111@x.y!", None, "x" * 300_000 + " @", "a", "b"]
+    texts = [
+        "😀 mail jo@example.org, call +1 555 010 0199.", "+4111111111111111@x.y!", None, "x" * 300_000 + " @", "a", "b"
+    ]
     documents = with_clashing_columns(documents_of(spark, texts, [0, 1, 2, 3, 4, 4]))
     found = by_id(sanitise(documents))
-    assert [found[n]["sanitised"] for n in range(5)] == ["😀 mail [EMAIL], call [PHONE].", "[EMAIL]!", None, texts[3], "b"]
+    assert [found[n]["sanitised"] for n in range(5)] == [
+        "😀 mail [EMAIL], call [PHONE].", "[EMAIL]!", None, texts[3], "b"
+    ]
     assert found[0]["term"] == [("kept", 1)]
 
 
@@ -64,7 +70,9 @@ def test_a_term_goes_if_it_discloses_an_entity_and_copies_convict_nothing(spark)
     texts = [*mentions, "ask Zorblat about it", *copies, *(f"the {prose(rng, 40)}" for _ in range(300))]
     found = by_id(sanitise(documents_of(spark, texts)))
     for n in range(30):
-        assert found[n]["sanitised"] == texts[n].replace("Quillfeather Zorblat q7@example.org", "[REMOVED] [EMAIL_RELATED] [EMAIL]")
+        assert found[n]["sanitised"] == texts[n].replace(
+            "Quillfeather Zorblat q7@example.org", "[REMOVED] [EMAIL_RELATED] [EMAIL]"
+        )
     assert found[30]["sanitised"] == "ask [EMAIL_RELATED] about it"
     assert found[30]["spans"] == [{"kind": "term", "start": 4, "end": 11}]
     assert found[31]["sanitised"] == "Wobblewick [IP]"

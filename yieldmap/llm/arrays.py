@@ -24,7 +24,8 @@ def running(values: Column, step: Step = lambda total, value: total + value) ->
     def over_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), step))
         starts = F.slice(_folds(totals, F.lit(0), step), 1, F.size(blocks))
-        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(_folds(block, start, step), 2, _BLOCK)))
+        folded = F.zip_with(blocks, starts, lambda block, start: F.slice(_folds(block, start, step), 2, _BLOCK))
+        return F.flatten(folded)
 
     def in_blocks(array: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(_BLOCK))
@@ -34,4 +35,9 @@ def running(values: Column, step: Step = lambda total, value: total + value) ->
 
 
 def _folds(values: Column, start: Column, step: Step) -> Column:
-    return F.aggregate(values, F.array(start), lambda seen, value: F.array_append(seen, step(F.element_at(seen, -1), value)))
+    """``start``, and what it has become after each value."""
+
+    def extend(seen: Column, value: Column) -> Column:
+        return F.array_append(seen, step(F.element_at(seen, -1), value))
+
+    return F.aggregate(values, F.array(start), extend)

@@ -43,7 +43,9 @@ class SearchSettings:
         return 1 if found_per_pass >= 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-found_per_pass))
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def embedding_groups(
+    embeddings: DataFrame, threshold: float = 0.9, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the lowest id reachable by links) and ``kept`` (it is that one).
 
     Two vectors link if their cosine, in double precision, reaches ``threshold``; no pair below it does.
@@ -57,12 +59,13 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, settings: Se
         raise ValueError("The threshold is a cosine above 0.")
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
     usable = rows.where(_has_direction(F.col("embedding")))
-    nodes = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    nodes = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    nodes = stored(nodes, "vectors")
 
     passes = range(settings.passes(nodes.count(), threshold))
     waves = [passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE]]
-    links = reduce(DataFrame.union, [stored(_window_links(nodes, wave, threshold, settings), "links") for wave in waves])
-    groups = stored(connected_components(links).select("node", "group_id"), "groups")
+    links = [stored(_window_links(nodes, wave, threshold, settings), "links") for wave in waves]
+    groups = stored(connected_components(reduce(DataFrame.union, links)).select("node", "group_id"), "groups")
     degrees = _degrees(look_up(groups, nodes, ["node"], "inner"), threshold, settings.window * _WINDOWS_PER_BLOCK)
 
     found = look_up(look_up(nodes, groups, ["node"]), degrees, ["node"]).select(
@@ -71,7 +74,9 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, settings: Se
         F.coalesce("group_id", "node").alias("component_id"),
     )
     labelled = look_up(rows, found.where(F.col("n_links") > 0), ["embedding"]).select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
     )
     return labelled.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -92,7 +97,8 @@ def _window_links(nodes: DataFrame, passes: range, threshold: float, settings: S
     )
     ranked = with_total_before(stored(keys, "projection-keys"), F.lit(1), ["pass"], ["length", "key", "node"])
     rank, block_size = F.col("rank"), settings.window * _WINDOWS_PER_BLOCK
-    places = ranked.groupBy("node").agg(F.collect_list(F.struct("pass", F.col("total_before").alias("rank"))).alias("places"))
+    place = F.struct("pass", F.col("total_before").alias("rank"))
+    places = ranked.groupBy("node").agg(F.collect_list(place).alias("places"))
     placed = places.join(nodes.hint("merge"), "node").select("node", "embedding", F.inline("places"))
     blocks = F.sequence(F.floor(F.greatest(rank - settings.window, F.lit(0)) / block_size), F.floor(rank / block_size))
     blocked = placed.withColumn("block", F.explode(blocks)).groupBy("pass", "block")
@@ -124,21 +130,26 @@ def _degrees(members: DataFrame, threshold: float, block_size: int) -> DataFrame
     core, luck = F.col("core"), F.xxhash64("node")
     block = F.when(core, -1 - F.pmod(luck, "core_blocks")).otherwise(F.pmod(luck, "outer_blocks"))
     partners = F.sequence(F.when(core, 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1)
-    tiled = sized.where(F.col("outer_blocks") > 0).select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
-    tiles = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}).groupBy("group_id", "low", "high")
+    blocked = sized.where(F.col("outer_blocks") > 0).withColumn("block", block)
+    tiled = blocked.select(*members.columns, "block", F.explode(partners).alias("partner"))
+    tiles = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
     def count(tile: pa.Table) -> pa.Table:
         return _count_in_tile(tile, threshold)
 
-    in_tiles = tiles.applyInArrow(count, "node long, degree long")
+    in_tiles = tiles.groupBy("group_id", "low", "high").applyInArrow(count, "node long, degree long")
     return in_cores.unionByName(in_tiles).groupBy("node").agg(F.sum("degree").alias("degree"))
 
 
 def _cosine(left: Column, right: Column) -> Column:
+    """The cosine, or 0 where the numbers are too extreme to compute it plainly."""
+
     def dot(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, term: total + term)
+        terms = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    return F.coalesce(F.nanvl(F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right))), F.lit(0.0)), F.lit(0.0))
+    cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
+    return F.coalesce(F.nanvl(cosine, F.lit(0.0)), F.lit(0.0))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +167,8 @@ def _keys(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterat
         for number in passes:
             planes = np.random.default_rng([seed, number]).standard_normal((rows.shape[1], _KEY_BITS))
             keys = (rows @ planes > 0) @ (1 << np.arange(_KEY_BITS)[::-1])
-            yield pa.record_batch({"node": batch["node"], "pass": np.full(len(keys), number), "length": lengths, "key": keys})
+            numbers = np.full(len(keys), number)
+            yield pa.record_batch({"node": batch["node"], "pass": numbers, "length": lengths, "key": keys})
 
 
 def _compare_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:

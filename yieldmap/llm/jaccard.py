@@ -12,8 +12,7 @@ Shingles are compared by 63-bit hashes, and whole sets by 128-bit ones.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,10 +77,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
 def _with_originals(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's ``n_shingles`` and ``original``, the lowest id with the same set."""
-    summaries = texts.mapInArrow(partial(_summaries, shingle_words=shingle_words), "doc_id long, n_shingles long, digest binary")
-    summaries = stored(summaries, "set-digests")
+    summarise = partial(_summaries, shingle_words=shingle_words)
+    summaries = stored(texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary"), "set-digests")
     originals = summaries.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("original"))
-    return look_up(summaries, originals, ["digest"]).select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original"))
+    original = F.coalesce("original", "doc_id").alias("original")
+    return look_up(summaries, originals, ["digest"]).select("doc_id", "n_shingles", original)
 
 
 def _suspects(texts: DataFrame, members: DataFrame, shingle_words: int, threshold_percent: int) -> DataFrame:
@@ -132,14 +132,15 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame,
     rest = entries.where(unpivoted & (F.col("members") > 2)).select("doc_id", "signature")
     rest = look_up(rest, groups, ["doc_id"]).withColumn("group_id", F.coalesce("group_id", "doc_id"))
     anchors = rest.groupBy("signature").agg(
-        F.min_by("group_id", F.xxhash64("doc_id")).alias("anchor"), (F.min("group_id") < F.max("group_id")).alias("mixed")
+        F.min_by("group_id", F.xxhash64("doc_id")).alias("anchor"),
+        (F.min("group_id") < F.max("group_id")).alias("mixed"),
     )
     mixed = look_up(rest, anchors.where("mixed").drop("mixed"), ["signature"], "inner")
     mixed = stored(look_up(mixed, sets.select("doc_id", "size", "bitmap"), ["doc_id"], "inner"), "mixed-buckets")
 
     outside, partners = mixed.where(F.col("group_id") != F.col("anchor")).alias("a"), mixed.hint("merge").alias("b")
     once = (F.col("b.group_id") == F.col("b.anchor")) | (F.col("a.group_id") < F.col("b.group_id"))
-    flips = reduce(add, (F.bit_count(F.col("a.bitmap")[n].bitwiseXOR(F.col("b.bitmap")[n])) for n in range(_BITMAP_LONGS)))
+    flips = sum(F.bit_count(F.col("a.bitmap")[n].bitwiseXOR(F.col("b.bitmap")[n])) for n in range(_BITMAP_LONGS))
     difference = F.greatest(F.abs(F.col("a.size") - F.col("b.size")), flips)
     close = _links(F.col("a.size") + F.col("b.size"), difference, threshold_percent)
     pairs = outside.join(partners, (F.col("a.signature") == F.col("b.signature")) & once & close)
@@ -148,8 +149,8 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame,
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
     """The different pairs ``(a, b)`` that link, by their whole sets. Only the sets of these pairs are shuffled."""
-    ordered = pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    with_sets = pairs = stored(ordered.distinct(), "candidates")
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    with_sets = pairs = stored(ordered.where(F.col("a") != F.col("b")).distinct(), "candidates")
     for end in ("a", "b"):
         needed = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
         needed = needed.join(broadcast_if_small(pairs.select(end).distinct()), end, "left_semi")
@@ -199,7 +200,9 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
         )
 
 
-def _sign(batches: Iterator[pa.RecordBatch], threshold_percent: int, class_limits: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def _sign(
+    batches: Iterator[pa.RecordBatch], threshold_percent: int, class_limits: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         signatures, unshared = [], []
         for size, shared in zip(batch["size"].to_pylist(), batch["shared"], strict=True):
@@ -208,4 +211,5 @@ def _sign(batches: Iterator[pa.RecordBatch], threshold_percent: int, class_limit
             unshared.append(size - len(ordered))
         counts = [len(found) for found in signatures]
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-        yield pa.record_batch({"doc_id": doc_ids, "signature": np.concatenate(signatures), "unshared": np.repeat(unshared, counts)})
+        columns = [doc_ids, np.concatenate(signatures), np.repeat(unshared, counts)]
+        yield pa.record_batch(columns, names=["doc_id", "signature", "unshared"])

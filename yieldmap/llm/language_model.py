@@ -89,7 +89,8 @@ def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSe
     The counts are exact. The weights depend slightly on how the rows are partitioned.
     """
     texts = documents.select("text")
-    counted = texts.mapInArrow(partial(_count_words, classes=settings.ending_classes), "word string, ending long, count long")
+    count_words = partial(_count_words, classes=settings.ending_classes)
+    counted = texts.mapInArrow(count_words, "word string, ending long, count long")
     vocabulary = stored(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "vocabulary")
     classes = vocabulary.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
     alphabet = _alphabet(vocabulary, classes, settings)
@@ -144,13 +145,17 @@ def _alphabet(vocabulary: DataFrame, classes: pa.Table, settings: ModelSettings)
     histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
     at_least = np.cumsum(histogram["words"].to_numpy())
     threshold = histogram["count"].to_numpy()[at_least <= limit].min(initial=np.iinfo(np.int64).max)
-    commonest = short.where(F.col("count") >= int(threshold)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    commonest = short.where(F.col("count") >= int(threshold)).toArrow()
+    commonest = commonest.sort_by([("count", "descending"), ("word", "ascending")])
+
     counts = commonest["count"].to_numpy()
     own_masses = counts[: at_least[at_least <= settings.own_symbols].max(initial=0)] + _SMOOTHING
     class_masses = np.full(settings.ending_classes, _SMOOTHING)
-    class_masses[classes["ending"].to_numpy()] += classes["tokens"].to_numpy() + _SMOOTHING * classes["words"].to_numpy()
+    endings, tokens, words = (classes[name].to_numpy() for name in ("ending", "tokens", "words"))
+    class_masses[endings] += tokens + _SMOOTHING * words
     np.subtract.at(class_masses, commonest["ending"].to_numpy()[: len(own_masses)], own_masses)
-    return Alphabet(commonest["word"].combine_chunks(), counts, len(own_masses), np.concatenate([own_masses, class_masses]))
+    masses = np.concatenate([own_masses, class_masses])
+    return Alphabet(commonest["word"].combine_chunks(), counts, len(own_masses), masses)
 
 
 def _weighted_mean(states: DataFrame, fallback: np.ndarray) -> np.ndarray:
@@ -204,7 +209,9 @@ def _learn(
         contexts, targets = _examples(tokens, alphabet.symbols_of(tokens.vocabulary, ranks), weights)
         # Seeded by the data, so that a task that is run again learns the same.
         rng = np.random.default_rng([settings.seed, len(targets), int(targets.sum())])
-        contrast_with_noise(weights, squares, contexts, targets, alphabet.prior, settings.noise_samples, settings.learning_rate, rng)
+        contrast_with_noise(
+            weights, squares, contexts, targets, alphabet.prior, settings.noise_samples, settings.learning_rate, rng
+        )
         seen += len(targets)
     if seen:
         learnt = pa.array([np.concatenate([weights.flat(), squares.flat()])], pa.list_(pa.float32()))

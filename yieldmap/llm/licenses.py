@@ -42,6 +42,7 @@ TEMPLATES = {
 }
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_RANKS = "array<struct<token: string, rank: int>>"
 _INDEX = "array<struct<token: int, template: int, label: string, tokens: array<int>, needed: int, remaining: int>>"
 
 
@@ -94,7 +95,7 @@ def matching_blocks(documents: DataFrame, templates: Mapping[str, str], threshol
     index = _prefix_index(ranked, list(templates.values()), threshold_percent)
 
     spark = documents.sparkSession
-    ranks = _literal_rows(spark, [{"token": token, "rank": n} for token, n in rank.items()], "array<struct<token: string, rank: int>>")
+    ranks = _literal_rows(spark, [{"token": token, "rank": n} for token, n in rank.items()], _RANKS)
     start = F.col("word") - F.col("word") % stride
     blocks = hits.join(F.broadcast(ranks), "token").withColumn("first_word", F.explode(F.array(start - stride, start)))
     blocks = blocks.where(F.col("first_word") >= 0).groupBy("doc_id", "first_word")
@@ -119,7 +120,8 @@ def _words_of(text: str) -> list[str]:
 
 
 def _with_words(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0).alias("words"))
+    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0)
+    return documents.select("doc_id", words.alias("words"))
 
 
 def _no_places() -> Column:

@@ -81,7 +81,8 @@ def nce_gradients(weights: Weights, contexts: np.ndarray, targets: np.ndarray, n
     cells = np.concatenate([contexts.ravel(), outputs])[:, None] * vectors.shape[1] + np.arange(vectors.shape[1])
     by_vectors = np.bincount(cells.ravel(), np.concatenate([rows.ravel() for rows in by_rows]), vectors.size)
     by_biases = np.bincount(outputs, np.concatenate([missed, -fooled.sum(axis=1).ravel()]), len(biases))
-    return Weights(by_vectors.reshape(vectors.shape).astype(np.float32), inputs.T @ by_predicted, by_biases.astype(np.float32))
+    gradients = by_vectors.reshape(vectors.shape), inputs.T @ by_predicted, by_biases
+    return Weights(*(gradient.astype(np.float32) for gradient in gradients))
 
 
 def log_probabilities(weights: Weights, contexts: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> np.ndarray:

@@ -58,7 +58,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     proto = sentencepiece_model_pb2.ModelProto.FromString(file.read_bytes())
     trainer, normaliser, kinds = proto.trainer_spec, proto.normalizer_spec, proto.SentencePiece
     lossy = normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces or not trainer.byte_fallback
-    unusual = trainer.treat_whitespace_as_suffix or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in proto.pieces)
+    has_special_pieces = any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces)
+    unusual = has_special_pieces or trainer.treat_whitespace_as_suffix
     if lossy or unusual or trainer.model_type not in (trainer.BPE, trainer.UNIGRAM):
         raise ValueError(f"{file} is not a plain, lossless BPE or unigram model.")
 

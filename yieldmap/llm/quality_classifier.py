@@ -56,13 +56,16 @@ class QualityModel:
         return _sigmoid(features @ self.weights + self.bias)
 
 
-def train_quality_model(documents: DataFrame, trusted: DataFrame, settings: TrainingSettings = TrainingSettings()) -> QualityModel:
+def train_quality_model(
+    documents: DataFrame, trusted: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> QualityModel:
     """Learn from the ``text`` of all documents, of which those with a ``doc_id`` in ``trusted`` are good.
 
     Texts without words teach nothing. Repeated documents count each time, a repeated trusted id once and
     a null one never. With no trusted text nothing is known to be bad, so the model accepts every text.
     """
-    described = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_describe, "doc_id long, features array<float>")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    described = texts.mapInArrow(_describe, "doc_id long, features array<float>")
     marks = trusted.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("trusted", F.lit(True))
     examples = stored(look_up(described, marks, ["doc_id"]).fillna(False, "trusted"), "quality-features")
     n_trusted, n_all = examples.agg(F.count_if("trusted"), F.count("*")).first()
@@ -130,19 +133,22 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sample(examples: DataFrame, count: int, limit: int) -> np.ndarray:
     """The features of at most ``limit`` of ``count`` rows. A filter first keeps the tasks' results small."""
     luck = F.shiftrightunsigned(F.xxhash64("doc_id", "features"), 1) / 2.0**63
-    drawn = examples.where(luck <= (1.2 * limit + 100) / count).orderBy(luck).limit(limit)
-    return pc.list_flatten(drawn.select("features").toArrow()["features"]).to_numpy().reshape(-1, _N_FEATURES).astype(float)
+    drawn = examples.where(luck <= (1.2 * limit + 100) / count).orderBy(luck).limit(limit).select("features").toArrow()
+    return pc.list_flatten(drawn["features"]).to_numpy().reshape(-1, _N_FEATURES).astype(float)
 
 
 def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, settings: TrainingSettings) -> QualityModel:
     """Minimise the non-negative risk under the sigmoid loss, by Adam on standardised features."""
     centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
-    positive, unlabelled = (np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positive, unlabelled))
+    positive, unlabelled = (
+        np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positive, unlabelled)
+    )
     weights, momentum, energy = np.zeros((3, _N_FEATURES + 1))
     for step in range(1, settings.steps + 1):
         accepted_positive, by_positive = _mean_score(positive, weights)
         accepted_unlabelled, by_unlabelled = _mean_score(unlabelled, weights)
-        negative_risk, by_negative = accepted_unlabelled - prior * accepted_positive, by_unlabelled - prior * by_positive
+        negative_risk = accepted_unlabelled - prior * accepted_positive
+        by_negative = by_unlabelled - prior * by_positive
         gradient = -prior * by_positive + (by_negative if negative_risk >= 0 else 0)
         gradient[:-1] += settings.weight_decay * weights[:-1]
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2

@@ -50,7 +50,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 90% alike."""
-    return jaccard.jaccard_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold_percent=90)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return jaccard.jaccard_groups(documents, shingle_words=3, threshold_percent=90)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and place the personal data in every document, and the terms that disclose it."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

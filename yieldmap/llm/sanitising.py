@@ -95,7 +95,7 @@ def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     """
     mentions = documents.select("doc_id", F.inline_outer(_mentions(text_or_empty(), policy.context_chars)))
     mentions = stored(mentions.where(F.col("entity").isNotNull()), "mentions")
-    near = mentions.select("doc_id", "kind", "entity", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
+    near = mentions.withColumn("context", F.xxhash64("terms")).withColumn("term", F.explode("terms"))
     pairs = near.groupBy("kind", "entity", "term").agg(
         F.countDistinct("doc_id").alias("with_both"), F.countDistinct("context").alias("contexts")
     )
@@ -136,10 +136,9 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     rows = rows.join(broadcast_if_small(stored(held, "held-terms")), "doc_id", "left")
     text = F.col("document.text")
     spans = F.sort_array(F.concat(_entity_spans(text), _term_spans(text, F.col("substitutes"))))
+    placed = F.transform("found", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return rows.select("document", spans.alias("found")).select(
-        "document.*",
-        F.transform("found", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))).alias("spans"),
-        _rewritten(text, F.col("found")).alias("sanitised"),
+        "document.*", placed.alias("spans"), _rewritten(text, F.col("found")).alias("sanitised")
     )
 
 
@@ -199,7 +198,8 @@ def _mentions(text: Column, reach: int) -> Column:
         after = _between(characters, end, end + reach + 1)
         before = F.when(start > reach, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
         after = F.when(F.length(after) > reach, F.regexp_replace(after, rf"{_TERM}\z", "")).otherwise(after)
-        entity = F.coalesce(*(F.when(span["kind"] == name, kind.normal(span["value"])) for name, kind in _KINDS.items()))
+        normal_forms = (F.when(span["kind"] == name, kind.normal(span["value"])) for name, kind in _KINDS.items())
+        entity = F.coalesce(*normal_forms)
         terms = _terms_in(F.concat_ws(" ", before, after))
         return F.struct(span["kind"].alias("kind"), entity.alias("entity"), terms.alias("terms"))
 
