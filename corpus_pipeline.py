@@ -62,4 +62,4 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_text(docs: DataFrame, column: str) -> DataFrame:
-    return docs.select("doc_id", F.col(column).alias("text"), "lang", "source", F.length(column).cast("long").alias("n_chars"))
+    return docs.withColumns({"text": F.col(column), "n_chars": F.length(column).cast("long")}).select(*DOCUMENT_COLUMNS)
