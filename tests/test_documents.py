@@ -9,7 +9,13 @@ import pytest
 from tests.building import box, record, write_tables
 from tests.comparing import assert_same_rows
 from yieldmap.operators.quality import QualityError
-from yieldmap.plans.loading import export_whole_documents, infer_document_schema, load_district_features, load_listings, load_rentals
+from yieldmap.plans.loading import (
+    export_whole_documents,
+    infer_document_schema,
+    load_district_features,
+    load_listings,
+    load_rentals,
+)
 from yieldmap.sources.listing_files import HEADER, read_csv_by_header, read_listing_files_by_header
 from yieldmap.sources.tables import table_path
 from yieldmap.streaming.replays import stream_with_inferred_schema
@@ -28,7 +34,9 @@ class Number(str):
 def parsed_objects(texts):
     for key, text in texts:
         try:
-            document = json.loads(text.decode() if isinstance(text, bytes) else text or "", parse_int=Number, parse_float=Number)
+            document = json.loads(
+                text.decode() if isinstance(text, bytes) else text or "", parse_int=Number, parse_float=Number
+            )
         except ValueError:
             continue
         if isinstance(document, dict):
@@ -93,7 +101,9 @@ def nested_dir(tmp_path_factory):
 
 
 def delivered(folder):
-    return list(parsed_objects(((), line) for line in pq.read_table(table_path(folder, "rental_lines"))["raw_line"].to_pylist()))
+    return list(
+        parsed_objects(((), line) for line in pq.read_table(table_path(folder, "rental_lines"))["raw_line"].to_pylist())
+    )
 
 
 @pytest.mark.parametrize("folder", ["nested_dir", "data_dir"])
@@ -109,8 +119,12 @@ def test_every_leaf_of_every_document_reaches_the_collection(spark, request, fol
 def test_the_stream_keeps_every_leaf_that_fits_the_inferred_schema(spark, request, folder):
     folder = request.getfixturevalue(folder)
     records = pq.read_table(table_path(folder, "rental_topic")).to_pylist()
-    documents = parsed_objects(((row["topic"], row["msg_partition"], row["msg_offset"]), row["msg_value"]) for row in records)
-    assert_same_rows(stream_with_inferred_schema(spark, folder).collect(), list(fitting_leaves(documents, delivered(folder))))
+    documents = parsed_objects(
+        ((row["topic"], row["msg_partition"], row["msg_offset"]), row["msg_value"]) for row in records
+    )
+    assert_same_rows(
+        stream_with_inferred_schema(spark, folder).collect(), list(fitting_leaves(documents, delivered(folder)))
+    )
 
 
 def test_numbers_stay_as_written_and_only_whole_objects_load(spark, tmp_path):
@@ -137,7 +151,9 @@ def test_numbers_stay_as_written_and_only_whole_objects_load(spark, tmp_path):
 
 def test_a_repeated_key_hides_no_field(spark, tmp_path):
     data_dir = write_tables(tmp_path, rental_lines=numbered(['{"only_here":1,"o":{"k":1,"k":2},"text":"[1]"}']))
-    assert_same_rows(infer_document_schema(spark, data_dir).collect(), [("only_here", "long"), ("o", "struct"), ("text", "string")])
+    assert_same_rows(
+        infer_document_schema(spark, data_dir).collect(), [("only_here", "long"), ("o", "struct"), ("text", "string")]
+    )
 
 
 def test_ids_used_as_field_names_are_refused(spark, tmp_path):
@@ -153,21 +169,26 @@ def test_an_odd_feature_spoils_no_other(spark, tmp_path):
     files = [("a", json.dumps({"type": "FeatureCollection", "features": features}))]
     described = load_district_features(spark, write_tables(tmp_path, district_files=files))
     assert_same_rows(
-        described.select("feature_no", "code", "vertex_count").collect(), [(1, None, 5), (2, "A", 0), (3, None, 0), (4, "B", 5)]
+        described.select("feature_no", "code", "vertex_count").collect(),
+        [(1, None, 5), (2, "A", 0), (3, None, 0), (4, "B", 5)],
     )
 
 
 def test_no_first_line_reorders_the_archived_listings(spark, tmp_path):
     lines = numbered([REVERSED_HEADER, "1000AA,1,2,Shared room,3,4,80,9"])
     loaded = load_listings(spark, write_tables(tmp_path, listing_lines=lines))
-    assert_same_rows(loaded.select("zipcode", "price").collect(), [("1000AA", "80"), ("review_scores_value", "latitude")])
+    assert_same_rows(
+        loaded.select("zipcode", "price").collect(), [("1000AA", "80"), ("review_scores_value", "latitude")]
+    )
 
 
 @pytest.mark.parametrize("copies", [(1, 500), (500, 1)])
 def test_each_file_is_read_by_its_own_header_whatever_its_size(spark, tmp_path, settings, copies):
     settings({"spark.sql.files.maxPartitionBytes": "4k"})
     (tmp_path / "a b.csv").write_text(f"{HEADER}\n" + "1000AA,1,2,Shared room,3,4,80,9\n" * copies[0])
-    (tmp_path / "b.csv").write_text(f'"host.name",{REVERSED_HEADER}\r\n' + '"x, ""y""",9,70,4,3,,2,1, 1000AB\r\n' * copies[1])
+    (tmp_path / "b.csv").write_text(
+        f'"host.name",{REVERSED_HEADER}\r\n' + '"x, ""y""",9,70,4,3,,2,1, 1000AB\r\n' * copies[1]
+    )
     (tmp_path / "empty.csv").write_text("")
     listings = read_listing_files_by_header(spark, str(tmp_path)).select("`host.name`", "zipcode", "room_type", "price")
     expected = [(None, "1000AA", "Shared room", "80")] * copies[0] + [('x, "y"', " 1000AB", None, "70")] * copies[1]

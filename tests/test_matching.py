@@ -12,7 +12,14 @@ METRE = 1 / 111_195
 def markets(folder, adverts, listings):
     """Adverts are ``(ids, north_m, floor, area, tenants)`` and listings ``(id, north_m, floor, area, sleeps)``."""
     rentals = [
-        {"crawl_id": n, "_id": ids, "rent": "900", "area_sqm": f"{area} m2", "match_capacity": tenants, "crawled_at": JULY}
+        {
+            "crawl_id": n,
+            "_id": ids,
+            "rent": "900",
+            "area_sqm": f"{area} m2",
+            "match_capacity": tenants,
+            "crawled_at": JULY,
+        }
         for n, (ids, _, _, area, tenants) in enumerate(adverts)
     ]
     return write_tables(
@@ -44,7 +51,9 @@ def test_equal_offers_all_count_and_capacity_is_checked_before_choosing(spark, t
     ]
     matches = match_homes_across_markets(spark, markets(tmp_path, adverts, listings))
     assert_same_rows(
-        matches.select("rental_id", "listing_id", "fitting_adverts", "confidence", "verdict", "break_even_nights").collect(),
+        matches.select(
+            "rental_id", "listing_id", "fitting_adverts", "confidence", "verdict", "break_even_nights"
+        ).collect(),
         [
             ("alone", 1, 1, 1.0, "match", 10.0),
             ("twin 0", 2, 2, 1 / 3, "candidate", 10.0),

@@ -66,7 +66,9 @@ def test_the_live_ranking_can_be_read_after_each_batch_and_later(spark, tmp_path
 def test_deduplication_keeps_one_state(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     frame(spark, [record(offset, b"a", b"x") for offset in range(50)], "rental_topic").write.parquet(inbox)
-    query = Deduplication(spark, str(tmp_path / "home")).start(read_topic(spark, "parquet", {"path": inbox}), availableNow=True)
+    query = Deduplication(spark, str(tmp_path / "home")).start(
+        read_topic(spark, "parquet", {"path": inbox}), availableNow=True
+    )
     query.awaitTermination()
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
 

@@ -178,7 +178,7 @@ def _assemble(boundary: pd.DataFrame) -> pd.DataFrame:
         smallest_first = (polygon for polygon in reversed(polygons) if _encloses(polygon[0], *on_hole))
         around = next(smallest_first, None)
         if around is None:
-            raise ValueError(f"The outlines of {boundary['group'].iloc[0]} leave a hole at {on_hole} outside all rings.")
+            raise ValueError(f"{boundary['group'].iloc[0]} has a hole at {on_hole} that lies outside all its rings.")
         around.append(hole)
     shape = [[ring.tolist() for ring in polygon] for polygon in polygons]
     return pd.DataFrame({"group": boundary["group"].iloc[:1], "polygons": [shape]})

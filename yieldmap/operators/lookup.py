@@ -72,7 +72,9 @@ def from_nth_reply(replies: DataFrame, n: int) -> Resolver:
     return resolve
 
 
-def resolve_once(keys: DataFrame, resolver: Resolver, answers: IncrementalTable, retry_failed: bool = False) -> DataFrame:
+def resolve_once(
+    keys: DataFrame, resolver: Resolver, answers: IncrementalTable, retry_failed: bool = False
+) -> DataFrame:
     """Resolve the distinct, non-null keys that ``answers`` lacks, store them, and return each key's last answer.
 
     Failures are stored too, so neither a second action nor a second run asks anything again. With

@@ -43,7 +43,8 @@ def match_offers(adverts: DataFrame, listings: DataFrame, tolerance: Tolerance =
     area = F.col("area_sqm")
     leeway = F.greatest(F.lit(tolerance.area_sqm), area * tolerance.area_share)
     classes = F.sequence(_size_class(area - leeway, tolerance), _size_class(area + leeway, tolerance))
-    near = pairs_within(wanted.withColumn("size_class", F.explode(classes)), offered, tolerance.radius_m, ["size_class"])
+    seekers = wanted.withColumn("size_class", F.explode(classes))
+    near = pairs_within(seekers, offered, tolerance.radius_m, ["size_class"])
     area_gap = F.abs(area - F.col("site_area_sqm")) / leeway
     same_floor = F.col("floor_no") == F.col("site_floor_no")
     sleeps_enough = F.col("site_people") >= F.col("people")
@@ -60,4 +61,5 @@ def match_offers(adverts: DataFrame, listings: DataFrame, tolerance: Tolerance =
 
 def _size_class(area: Column, tolerance: Tolerance) -> Column:
     """Classes that are about as wide as the tolerance, so that an advert looks into two or three."""
-    return F.floor(F.log(F.greatest(area, F.lit(0.0)) + 1 + tolerance.area_sqm * 10) / max(tolerance.area_share, 0.01))
+    share = max(tolerance.area_share, 0.01)
+    return F.floor(F.log1p(F.greatest(area, F.lit(0.0)) + tolerance.area_sqm / share) / share)

@@ -59,7 +59,7 @@ def summarise_within(
 
 
 def pairs_within(origins: DataFrame, sites: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Each origin with every site of its ``keys`` within the radius: its ``site_lat``, ``site_lon`` and ``distance_m``."""
+    """Each origin with every site of its ``keys`` within the radius, and their ``distance_m``."""
     pairs, _ = _search(origins, sites, radius_m, keys, {}, lambda reached: reached)
     site_columns = [name for name in sites.columns if name not in ("lat", "lon", *keys)]
     return pairs.select(*origins.columns, *site_columns, "site_lat", "site_lon", "distance_m")

@@ -60,10 +60,10 @@ def match_homes_across_markets(spark: SparkSession, data_dir: str, tolerance: To
     """
     listings = materialise(_listing_offers(spark, data_dir))
     matched = match_offers(materialise(_rental_offers(spark, data_dir)), listings, tolerance)
-    rivals = F.greatest("fitting_listings", "fitting_adverts")
+    rivals, nightly = F.greatest("fitting_listings", "fitting_adverts"), F.col("listing_income")
     return matched.join(listings.select("listing_id", "listing_income"), "listing_id").select(
         *("rental_id", "listing_id", "postal_code", "distance_m", "rental_income", "listing_income"),
-        F.when(F.col("listing_income") > 0, F.col("rental_income") / F.col("listing_income")).alias("break_even_nights"),
+        F.when(nightly > 0, F.col("rental_income") / nightly).alias("break_even_nights"),
         *("fitting_listings", "fitting_adverts"),
         (1 / rivals).alias("confidence"),
         F.when(rivals == 1, "match").otherwise("candidate").alias("verdict"),

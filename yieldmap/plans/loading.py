@@ -62,7 +62,7 @@ def inferred_schema(lines: DataFrame, text: Column) -> StructType:
 
 
 def stage_whole_documents(paths: str | list[str], stages: Stages) -> DataFrame:
-    """Write JSON files to ``rentals_whole`` with every field that they hold, and ``_id`` as the list's first element."""
+    """Write JSON files to ``rentals_whole`` with every field that they hold, and a text ``_id``."""
     lines, text = read_json_lines(stages.spark, paths), F.col("value")
     inferred = inferred_schema(lines, text)
     others = [field for field in inferred if field.name.lower() != "_id"]
@@ -161,7 +161,8 @@ def export_whole_documents(
     documents = stage_whole_documents(files, Stages.at(spark, work_dir))
     collection.append(documents)
     exported = collection.read(spark, documents.schema).select(F.struct("*").alias("document"))
-    return exported.select(F.col("document._id").alias("rental_id"), F.inline(leaves_of(F.col("document"), documents.schema)))
+    leaves = leaves_of(F.col("document"), documents.schema)
+    return exported.select(F.col("document._id").alias("rental_id"), F.inline(leaves))
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -70,7 +70,7 @@ class RunningAverages:
         self._table = IncrementalTable(spark, root, self._add_up)
 
     def refresh(self, inbox: str, files: Sequence[str]) -> list[str]:
-        """Add the new ones of ``files``, or folders of file parts, given by their paths under ``inbox``; return them."""
+        """Add and return the new ones of ``files``: paths under ``inbox`` of files, or folders of file parts."""
         offered = {posixpath.normpath(file) for file in files}
         names = sorted(offered - self._done_among(list(offered)))
         if names:

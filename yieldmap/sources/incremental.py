@@ -49,7 +49,8 @@ class IncrementalTable:
         if not self.keys:
             return self.merge(self.spark.read.parquet(oldest, *later))
         changes = self.spark.read.parquet(*later)
-        changed, base = broadcast_if_small(changes.select(*self.keys)), self.spark.read.schema(changes.schema).parquet(oldest)
+        changed = broadcast_if_small(changes.select(*self.keys))
+        base = self.spark.read.schema(changes.schema).parquet(oldest)
         folded = self.merge(attach(base, changed, self.keys, "left_semi").unionByName(changes))
         return attach(base, changed, self.keys, "left_anti").unionByName(folded)
 
@@ -86,8 +87,9 @@ class IncrementalTable:
     def _newest_first(self) -> Iterator[tuple[int, str]]:
         """The number and kind of each complete folder; a snapshot comes before the commit that it includes."""
         for shelf in reversed(matching_paths(self.spark, f"{self.root}/shelf-*")):
-            names = (marker.split("/")[-2] for marker in matching_paths(self.spark, f"{shelf}/*/{SUCCESS_MARKER}"))
-            yield from sorted(((int(number), kind) for kind, number in (name.split("-") for name in names)), reverse=True)
+            markers = matching_paths(self.spark, f"{shelf}/*/{SUCCESS_MARKER}")
+            names = (marker.split("/")[-2].split("-") for marker in markers)
+            yield from sorted(((int(number), kind) for kind, number in names), reverse=True)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.root}/shelf-{number // _COMMITS_PER_SHELF:08d}/{kind}-{number:010d}"

@@ -37,7 +37,9 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(within(low, high)) for low, high in pairwise([None, *cuts, None])]
 
 
-def replay(job: StreamJob, deliveries: list[DataFrame], subscribe: Callable[[str], DataFrame] | None = None) -> DataFrame:
+def replay(
+    job: StreamJob, deliveries: list[DataFrame], subscribe: Callable[[str], DataFrame] | None = None
+) -> DataFrame:
     """Deliver each instalment to a new inbox, draining the job after each.
 
     ``subscribe`` opens the inbox as a stream; by default it is read as the rentals topic.
