@@ -48,7 +48,8 @@ def test_entities_are_placed_as_the_plain_patterns_place_them(spark):
     ]
     found = by_id(sanitise(documents_of(spark, texts), DisclosurePolicy(min_contexts=10**6)))
     for n, text in enumerate(texts):
-        assert [tuple(span.values()) for span in found[n]["spans"]] == expected_spans(text), text
+        spans = [tuple(span.values()) for span in found[n]["spans"] if span["kind"] in PLAIN_KINDS]
+        assert spans == expected_spans(text), text
 
 
 def test_entities_become_marks_and_other_columns_stay(spark):
@@ -63,6 +64,19 @@ def test_entities_become_marks_and_other_columns_stay(spark):
     assert found[0]["term"] == [("kept", 1)]
 
 
+def test_numbers_that_run_into_each_other_do_not_leak(spark):
+    card, phone = "4111111111111111", "+1 (555) 010-0199"
+    expected = {
+        f"{phone} {card}.": "[PHONE] [CARD].",
+        f"{card} {card} 10.0.0.7 {card}, {card}": "[CARD] [CARD] [IP] [CARD], [CARD]",
+        f"{phone} 110.120.130.7": "[PHONE] [IP]",
+        "+1 234 567 890 123 456 789 and 7 4111111111111112": "+1 234 567 890 123 456 789 and 7 4111111111111112",
+    }
+    found = by_id(sanitise(documents_of(spark, list(expected))))
+    assert {row["text"]: row["sanitised"] for row in found.values()} == expected
+    assert [span["kind"] for span in found[1]["spans"]] == ["run_on", "run_on", "ip", "run_on", "card"]
+
+
 def test_a_term_goes_if_it_discloses_an_entity_and_copies_convict_nothing(spark):
     rng = random.Random(5)
     mentions = [f"the {prose(rng, 3)} Quillfeather Zorblat q7@example.org {prose(rng, 3)}" for _ in range(30)]
@@ -85,7 +99,7 @@ def test_the_report_on_the_sample_documents(spark, data_dir):
         spans, row = expected_spans(document["text"]), found[document["doc_id"]]
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
-        assert [span for span in row["spans"].split(",") if span and not span.startswith("term")] == listed
+        assert [span for span in row["spans"].split(",") if span.split(":")[0] in PLAIN_KINDS] == listed
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS)
 
 

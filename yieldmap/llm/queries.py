@@ -83,7 +83,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    entities = F.filter("spans", lambda span: span["kind"] != sanitising.TERM_KIND)
+    entities = F.filter("spans", lambda span: span["kind"].isin(*sanitising.ENTITY_KINDS))
     return sanitising.sanitise(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         *map(count_of, sanitising.ENTITY_KINDS),

@@ -17,12 +17,16 @@ from yieldmap.llm.corpus import one_row_per_id, text_or_empty
 from yieldmap.llm.scaling import look_up, stored
 from yieldmap.operators.joins import broadcast_if_small
 
+RUN_ON_KIND = "run_on"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string, substitute: string>>"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# An IP address or an unbroken card number is whole, so a space beside it belongs to no other number.
+_WHOLE_NUMBER = r"[0-9]{14}|[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
+_SPACE_BETWEEN_NUMBERS = rf"\x20(?:(?={_WHOLE_NUMBER})(?<=[0-9]\x20)|(?=[0-9])(?<=(?:{_WHOLE_NUMBER})\x20))"
 
 
 def _digits(value: Column) -> Column:
@@ -115,10 +119,10 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     """The documents with ``spans`` of personal data and their ``sanitised`` text.
 
     A span has ``kind``, ``start`` and ``end``, in code points from 0 with the end excluded. Its kind is
-    one of ``ENTITY_KINDS``, or ``term`` for a revealing term in any document. Spans are sorted by start
-    and then in that order of kinds. Each kind's matches are taken leftmost first and then validated, so
-    two numbers with only a space between them count as one, and fail if that is too long. In
-    ``sanitised`` an entity becomes its kind, as in ``[EMAIL]``, and overlapping spans become one mark.
+    one of ``ENTITY_KINDS``, ``run_on`` for a card or phone number that its pattern missed because it runs
+    on into another number, or ``term`` for a revealing term in any document. Spans are sorted by start
+    and then in that order of kinds. In ``sanitised`` an entity becomes its kind, as in ``[EMAIL]``, and
+    overlapping spans become one mark.
 
     A null text has no spans and stays null. Ids are made unique by ``one_row_per_id``. Other columns
     are kept, except any that bear the two new names, and no documents give no rows.
@@ -135,7 +139,8 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     rows = documents.select("doc_id", F.struct("*").alias("document"))
     rows = rows.join(broadcast_if_small(stored(held, "held-terms")), "doc_id", "left")
     text = F.col("document.text")
-    spans = F.sort_array(F.concat(_entity_spans(text), _term_spans(text, F.col("substitutes"))))
+    entities = let(_entity_spans(text), lambda found: F.concat(found, _run_on_spans(text, found)))
+    spans = F.sort_array(F.concat(entities, _term_spans(text, F.col("substitutes"))))
     placed = F.transform("found", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return rows.select("document", spans.alias("found")).select(
         "document.*", placed.alias("spans"), _rewritten(text, F.col("found")).alias("sanitised")
@@ -155,7 +160,7 @@ def _spans(text: Column, pattern: str, kind: str, substitute_for: Callable[[Colu
     """The matches of ``pattern`` that have a substitute, placed by adding up the matches and the gaps."""
 
     def span(value: Column, end: Column) -> Column:
-        rank = F.lit((*ENTITY_KINDS, TERM_KIND).index(kind))
+        rank = F.lit((*ENTITY_KINDS, RUN_ON_KIND, TERM_KIND).index(kind))
         return F.struct(end - F.length(value), rank, end, F.lit(kind), value, substitute_for(value))
 
     def placed(values: Column) -> Column:
@@ -171,12 +176,28 @@ def _only_if(condition: Column, spans: Column) -> Column:
     return F.when(condition, spans).otherwise(F.array().cast(_SPANS))
 
 
+def _valid_matches(text: Column, name: str, label: str) -> Column:
+    """One kind's matches, taken leftmost first and then validated, as spans of the kind ``label``."""
+    kind = _KINDS[name]
+    spans = _spans(text, kind.pattern, label, lambda value: F.when(kind.is_valid(value), f"[{name.upper()}]"))
+    return _only_if(text.rlike(kind.clue), spans)
+
+
 def _entity_spans(text: Column) -> Column:
-    def of_kind(name: str, kind: _Kind) -> Column:
-        spans = _spans(text, kind.pattern, name, lambda value: F.when(kind.is_valid(value), f"[{name.upper()}]"))
-        return _only_if(text.rlike(kind.clue), spans)
+    return _only_if(text.rlike("[0-9@]"), F.concat(*(_valid_matches(text, name, name) for name in _KINDS)))
+
+
+def _run_on_spans(text: Column, found: Column) -> Column:
+    """The numbers that show, besides those ``found``, once the spaces between numbers count as line breaks."""
+
+    def in_separated(separated: Column) -> Column:
+        matches = F.concat(*(_valid_matches(separated, name, RUN_ON_KIND) for name in ("card", "phone")))
+        relabelled = F.transform(found, lambda span: span.withField("kind", F.lit(RUN_ON_KIND)).withField("rank", rank))
+        return F.array_except(matches, relabelled)
 
-    return _only_if(text.rlike("[0-9@]"), F.concat(*(of_kind(name, kind) for name, kind in _KINDS.items())))
+    rank = F.lit(len(ENTITY_KINDS))
+    spans = let(F.regexp_replace(text, _SPACE_BETWEEN_NUMBERS, "\n"), in_separated)
+    return _only_if(text.rlike(r"[0-9]\x20[0-9]"), spans)
 
 
 def _term_spans(text: Column, substitutes: Column) -> Column:
