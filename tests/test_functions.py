@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tests.building import frame
 from yieldmap.functions.documents import first_element, json_object, message_digest, utf8_text
 from yieldmap.functions.income import ENTIRE_HOME, PRIVATE_ROOM, SHARED_ROOM
-from yieldmap.functions.numbers import first_number, magnitude_band, plain_decimal, whole_amount
+from yieldmap.functions.numbers import first_number, plain_decimal, whole_amount
 from yieldmap.functions.postcodes import embedded_postcode, normalise_postcode, postcode_class
 from yieldmap.functions.times import availability_period, iso_time, utc_day
 from yieldmap.operators.cleaning import fill_missing_costs
@@ -35,12 +35,6 @@ def test_numbers_are_read_without_ever_failing(spark, settings, ansi):
     assert_maps(spark, whole_amount, {**grouped, "2 rooms, € 900,-": 900, "EUR 700 for 12 months": 700, "650 €": 650})
 
 
-def test_magnitude_bands_follow_the_order_of_values(spark):
-    bands = results(spark, magnitude_band, [-1e308, -5.0, -0.01, 0.0, 0.5, 100.0, 101.0, 200.0, 1e308], "double")
-    assert bands == sorted(bands)
-    assert bands[-1] - bands[0] < 50_000
-
-
 def test_postcodes_are_classified_by_shape(spark):
     classes = {
         None: "missing",

@@ -13,7 +13,15 @@ from tests.comparing import assert_same_rows
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.quantiles import exact_quantiles
 from yieldmap.operators.ranking import best_first, rank_all, undominated
-from yieldmap.operators.sequences import latest_per_key, periods, with_previous, with_running_max, with_running_sum
+from yieldmap.operators.sequences import (
+    RANGE,
+    in_ranges,
+    latest_per_key,
+    periods,
+    with_previous,
+    with_running_max,
+    with_running_sum,
+)
 from yieldmap.operators.spreading import spread_values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -61,6 +69,14 @@ def test_periods_cross_blocks(events, sequences, width):
     assert_same_rows(periods(events, ["key"], "time", block(width), "value").collect(), expected)
 
 
+def test_a_burst_of_one_key_is_cut_into_even_ordered_ranges(spark, many_partitions):
+    burst = spark.range(7000).select(F.lit("hot").alias("key"), (100 + F.col("id") / 1e9).alias("value"))
+    ranges = in_ranges(burst, ["key"], ["value"]).groupBy(RANGE).agg(F.count("*"), F.min("value"), F.max("value"))
+    ranges = sorted(map(tuple, ranges.collect()))
+    assert max(count for _, count, _, _ in ranges) < 2000
+    assert all(earlier[3] < later[2] for earlier, later in pairwise(ranges))
+
+
 def test_running_totals_cross_blocks(events, sequences):
     summed = with_running_sum(events, ["key"], ["time"], block(7), {"sum": "value"})
     scanned = with_running_max(summed, ["key"], ["time"], block(7), {"max": "value"})
@@ -155,3 +171,10 @@ def test_values_spread_layer_by_layer(spark):
         frame(spark, list(known.items()), "node bigint, value double"), frame(spark, links, "a bigint, b bigint")
     )
     assert_same_rows(spread.collect(), [(node, *estimate) for node, estimate in expected.items()])
+
+
+def test_values_travel_along_a_long_chain_with_a_small_plan(spark):
+    known = frame(spark, [(0, 7.0)], "node bigint, value double")
+    spread = spread_values(known, frame(spark, list(pairwise(range(19))), "a bigint, b bigint"))
+    assert_same_rows(spread.collect(), [(node, node, 7.0) for node in range(19)])
+    assert spread._jdf.queryExecution().optimizedPlan().collectLeaves().size() < 10

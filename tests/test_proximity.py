@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import distance_m, frame, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
 from yieldmap.operators import proximity
-from yieldmap.plans.neighbourhoods import duplicate_listings, listing_hotspots
+from yieldmap.plans.neighbourhoods import duplicate_listings, listing_hotspots, nearby_competition
 
 SITES = "id bigint, kind string, lat double, lon double"
 
@@ -99,3 +99,9 @@ def test_groups_stay_whole_where_crowds_are_summarised(spark, tmp_path, points,
     groups = job(spark, data_dir).toArrow()
     assert max(Counter(groups.column(1).to_pylist()).values()) > 100
     assert_matches_statement(groups, job.__name__, data_dir)
+
+
+def test_a_huge_price_does_not_wipe_out_its_rivals(spark, tmp_path):
+    listings = [(n, None, "52", "4", None, None, None, price, None) for n, price in enumerate(["1" + "0" * 20, "80"])]
+    rivals = nearby_competition(spark, write_tables(tmp_path, listings=listings))
+    assert_same_rows(rivals.select("listing_id", "avg_rival_price").collect(), [(0, 80.0), (1, 1e20)])

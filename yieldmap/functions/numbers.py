@@ -36,11 +36,3 @@ def plain_decimal(text: Column | str) -> Column:
 def number_shape(text: Column | str) -> Column:
     """The text with every run of digits replaced by one 9, so ``€ 1.250,-`` becomes ``€ 9.9,-``."""
     return F.regexp_replace(text, DIGIT_RUN, "9")
-
-
-def magnitude_band(value: Column | str) -> Column:
-    """A band number that never falls as the value rises; bands are about 3% wide.
-
-    All doubles together fill fewer than 50,000 bands, so bands can split a sort of any size.
-    """
-    return F.floor(F.asinh(value) * 32)

@@ -5,10 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmap.functions.numbers import magnitude_band
 from yieldmap.operators.joins import attach
-from yieldmap.operators.sequences import with_running_sum
-from yieldmap.workspace import materialise
+from yieldmap.operators.sequences import RANGE, in_ranges, with_running_sum
 
 
 def exact_quantiles(
@@ -18,7 +16,7 @@ def exact_quantiles(
 
     Quantiles are interpolated linearly at position ``share * (n - 1)``. Spark's ``percentile`` holds
     a group's different values in one task's memory; here they are counted first and then ranked in
-    bands of similar magnitude, so a hot group spreads over many tasks.
+    ranges of even size, so a hot group spreads over many tasks.
     """
     placed = _placed_values(rows, keys, F.col(value) if isinstance(value, str) else value)
     return placed.groupBy(*keys).agg(
@@ -40,8 +38,8 @@ def with_quantile_class(rows: DataFrame, keys: Sequence[str], value: str, classe
 def _placed_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Each group's different non-null values, with their ``_count`` and the number of rows ``_below`` them."""
     values = rows.withColumn("_value", value).where(F.col("_value").isNotNull())
-    counts = materialise(values.groupBy(*keys, "_value").agg(F.count("*").alias("_count")))
-    return with_running_sum(counts, keys, ["_value"], magnitude_band("_value"), {"_below": "_count"})
+    counts = in_ranges(values.groupBy(*keys, "_value").agg(F.count("*").alias("_count")), keys, ["_value"])
+    return with_running_sum(counts, keys, ["_value"], F.col(RANGE), {"_below": "_count"}).drop(RANGE)
 
 
 def _quantile(share: float) -> Column:

@@ -6,8 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmap.functions.numbers import magnitude_band
-from yieldmap.operators.sequences import with_running_max
+from yieldmap.operators.sequences import RANGE, in_ranges, with_running_max
 from yieldmap.workspace import materialise
 
 # monotonically_increasing_id() keeps the partition in the high bits and the row in these low ones.
@@ -56,7 +55,7 @@ def undominated(rows: DataFrame, first: str, second: str) -> DataFrame:
     Going down the ``first`` measure, a row stands out if its ``second`` tops all that came before.
     """
     rows = materialise(rows)
-    leaders = rows.groupBy(first).agg(F.max(second).alias(second))
-    scanned = with_running_max(leaders, [], [F.desc(first)], -magnitude_band(first), {"_to_beat": second})
+    leaders = in_ranges(rows.groupBy(first).agg(F.max(second).alias(second)), [], [F.desc(first)])
+    scanned = with_running_max(leaders, [], [F.desc(first)], F.col(RANGE), {"_to_beat": second})
     frontier = scanned.where(F.col("_to_beat").isNull() | (F.col(second) > F.col("_to_beat")))
     return rows.join(frontier, [first, second], "left_semi").select(*rows.columns)

@@ -1,8 +1,8 @@
 """Order-dependent work per key that never sorts a whole key in one task.
 
 A window over a key sends all its rows to one task. These operators take a ``block``, an expression
-that never falls as the order advances, such as the hour of a time. Rows are windowed within their
-block, and only a row or two per block travel on to a window over the whole key.
+that never falls as the order advances. Rows are windowed within their block, and only a row or two per
+block travel on to a window over the whole key. ``in_ranges`` cuts blocks of even size from any data.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +10,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldmap.workspace import materialise
+
+RANGE = "_range"
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``RANGE``, a block that holds about a task's worth of rows, however the values crowd together.
+
+    The ranges come from a sample, so the rows are computed here and keep the block that they got.
+    """
+    return materialise(rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is highest in ``order``, nulls lowest. Every task pre-selects its own."""

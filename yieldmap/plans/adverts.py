@@ -8,12 +8,11 @@ from yieldmap.functions.earth import is_point
 from yieldmap.functions.income import listing_income
 from yieldmap.functions.numbers import first_number
 from yieldmap.functions.postcodes import postcode_key
-from yieldmap.functions.times import SECONDS_PER_HOUR, time_slot
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.income import with_rental_income
 from yieldmap.operators.matching import Tolerance, match_offers
 from yieldmap.operators.quantiles import exact_quantiles
-from yieldmap.operators.sequences import latest_per_key, periods
+from yieldmap.operators.sequences import RANGE, in_ranges, latest_per_key, periods
 from yieldmap.plans.inputs import VISIT_ORDER, current_adverts, identified_rentals, located_listings
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise
@@ -26,7 +25,8 @@ def rent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's asking rent as gapless periods of validity, with the rent before and the visits in each."""
     visits = identified_rentals(spark, data_dir).select("rental_id", *VISIT_ORDER, first_number("rent").alias("rent"))
     one_per_moment = visits.dropna().groupBy("rental_id", "crawled_at").agg(F.max_by("rent", "crawl_id").alias("rent"))
-    history = periods(one_per_moment, ["rental_id"], "crawled_at", time_slot("crawled_at", SECONDS_PER_HOUR), "rent")
+    ranged = in_ranges(one_per_moment, ["rental_id"], ["crawled_at"])
+    history = periods(ranged, ["rental_id"], "crawled_at", F.col(RANGE), "rent")
     return history.withColumnsRenamed({"previous_value": "previous_rent", "row_count": "visits"})
 
 
