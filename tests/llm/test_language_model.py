@@ -11,7 +11,7 @@ from yieldmap.llm.language_model import ModelSettings, score_documents, train_la
 from yieldmap.llm.log_bilinear import contrast_with_noise, initial_weights, log_probabilities, nce_gradients
 from yieldmap.llm.queries import lm_scores
 
-SMALL = ModelSettings(own_symbols=10, ending_classes=8, cached_words=30, rounds=2)
+SMALL = ModelSettings(own_symbols=10, ending_classes=8, cached_words=30, parts=2)
 
 
 def tokens_of(text):
@@ -48,7 +48,7 @@ def test_odd_texts_are_scored_and_the_cache_changes_no_score(spark):
     texts = [*ODD_TEXTS, prose(rng, 60_000, "abcd")]
     documents = with_clashing_columns(documents_of(spark, [*texts, "one", "unnamed"], [*range(len(texts)), 3, None]))
     corpus, scores = documents_of(spark, training, partitions=1), []
-    for settings in (SMALL, ModelSettings(own_symbols=10, ending_classes=8, rounds=2)):
+    for settings in (SMALL, ModelSettings(own_symbols=10, ending_classes=8, parts=2)):
         found = by_id(score_documents(documents, train_language_model(corpus, settings)))
         assert_base_columns(found, dict(enumerate(texts)), training)
         scores.append([found[n]["score"] for n in range(len(texts))])

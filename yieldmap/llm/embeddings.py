@@ -49,6 +49,7 @@ def embedding_groups(
     """``vec_id``, ``n_links``, ``component_id`` (the lowest id reachable by links) and ``kept`` (it is that one).
 
     Two vectors link if their cosine, in double precision, reaches ``threshold``; no pair below it does.
+    ``n_links`` counts all of a vector's links within its component, not just those that a window showed.
     Equal vectors are searched once and all link. Vectors of different lengths never do. The result
     depends on the seed, never on the partitioning.
 

@@ -8,7 +8,8 @@
    copies with work in proportion to its size.
 5. Members that still lie in different groups are compared too, so no link between groups is lost.
 
-Shingles are compared by 63-bit hashes, and whole sets by 128-bit ones.
+Shingles are compared by 63-bit hashes, and whole sets by 128-bit ones. Only step 5 can be quadratic: in a
+bucket full of documents that are all nearly similar enough, it compares bitmaps and passes on few pairs.
 """
 
 from collections.abc import Iterator, Sequence

@@ -34,7 +34,7 @@ _INITIAL_SQUARES = 10.0
 class ModelSettings:
     """The shape of the model and its training.
 
-    Training passes once over all texts, in ``rounds`` parts. In each the tasks learn from their share
+    Training passes once over all texts, in several ``parts``. In each the tasks learn from their share
     side by side, and their weights are averaged. The counts of up to ``cached_words`` commonest words
     travel to the tasks; all others are looked up by a join, so this number changes no score.
     """
@@ -45,7 +45,7 @@ class ModelSettings:
     dimensions: int = 16
     noise_samples: int = 16
     learning_rate: float = 0.1
-    rounds: int = 3
+    parts: int = 3
     cached_words: int = 200_000
     seed: int = 0
 
@@ -97,8 +97,8 @@ def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSe
 
     weights = initial_weights(len(alphabet.masses), settings.context, settings.dimensions, settings.seed)
     state = np.concatenate([weights.flat(), np.full(len(weights.flat()), _INITIAL_SQUARES)])
-    for number in range(settings.rounds):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
+    for number in range(settings.parts):
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.parts)) == number)
         learn = partial(_learn, alphabet=alphabet, shape=weights, state=state, settings=settings)
         state = _weighted_mean(part.mapInArrow(learn, "tokens long, state array<float>"), state)
     totals = (int(classes[name].to_numpy().sum()) for name in ("tokens", "words"))
