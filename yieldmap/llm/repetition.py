@@ -38,7 +38,7 @@ class RepetitionRules:
 
 
 def check_repetition(documents: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
-    """Measure every whole text and judge it, without a shuffle.
+    """Measure every whole text and apply the rules, without a shuffle.
 
     Returns ``doc_id``; ``n_words``; ``word_chars``, the code points in words; ``n_symbols``;
     ``n_dup_lines``, the lines with a word that equal an earlier one; ``n_repeat_words``, the words in
@@ -47,7 +47,7 @@ def check_repetition(documents: DataFrame, rules: RepetitionRules = RepetitionRu
     with the end excluded. Words compare exactly. Every occurrence of a repeat counts, the first too,
     and occurrences may overlap.
 
-    A null or empty text measures 0 and fails. Each row is judged by itself, whether its id is null or
+    A null or empty text measures 0 and fails. Each row is measured by itself, whether its id is null or
     repeated. Other columns are ignored, and no documents give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
