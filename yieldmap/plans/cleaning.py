@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmap.functions.income import inconsistent_private_room
 from yieldmap.operators.cleaning import (
     NARROW_LISTING_COLUMNS,
     NARROW_RENTAL_COLUMNS,
-    consistent_listings,
+    drop_violations,
     parse_listing_numbers,
     standardise_rentals,
 )
@@ -28,24 +28,26 @@ RENTALS_NARROW = "rentals_narrow"
 LISTINGS_CLEANED = "listings_cleaned"
 
 
-def repaired_listings(raw_listings: DataFrame, geocoder: Geocoder) -> DataFrame:
+def repaired_listings(raw_listings: DataFrame, geocoder: Geocoder, defects: Observation | None = None) -> DataFrame:
     """The consistent listings with typed numbers and a repaired ``zipcode``, without their coordinates.
 
-    Inconsistent rooms go first, so that no lookup is spent on them.
+    Inconsistent rooms go first, so that no lookup is spent on them. ``defects`` is told the
+    ``listing_defects`` of the input, which are counted during its one scan.
     """
-    repaired = with_repaired_postcode(consistent_listings(raw_listings), geocoder)
+    typed = parse_listing_numbers(raw_listings)
+    typed = typed.observe(defects, *listing_defects()) if defects else typed
+    repaired = with_repaired_postcode(drop_violations(typed, inconsistent_private_room()), geocoder)
     row_id = [name for name in raw_listings.columns if name == "listing_id"]
     return repaired.withColumn("zipcode", F.col("postal_code")).select(*row_id, *NARROW_LISTING_COLUMNS)
 
 
-def listing_defects(listings: DataFrame, stage: str) -> DataFrame:
-    """One row for typed listings: how many there are, lack a postcode, and are inconsistent private rooms."""
-    return listings.agg(
-        F.lit(stage).alias("stage"),
+def listing_defects() -> list[Column]:
+    """Aggregates over typed listings: how many there are, lack a postcode, and are inconsistent private rooms."""
+    return [
         F.count("*").alias("listings"),
         F.count_if(F.col("zipcode").isNull()).alias("missing_postcodes"),
         F.count_if(inconsistent_private_room()).alias("private_room_anomalies"),
-    )
+    ]
 
 
 def clean_rentals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -71,9 +73,10 @@ def clean_listings(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Writes ``listings_cleaned``, and the defects before and after cleaning to ``listings_defects`` and the log.
     """
     stages = Stages.at(spark, work_dir)
-    listings = read_table(spark, data_dir, "listings")
-    cleaned = stages.write(LISTINGS_CLEANED, repaired_listings(listings, map_geocoder(spark, data_dir)))
-    defects = listing_defects(parse_listing_numbers(listings), "before").union(listing_defects(cleaned, "after"))
-    for row in stages.write("listings_defects", defects).collect():
+    listings, seen = read_table(spark, data_dir, "listings"), Observation()
+    cleaned = stages.write(LISTINGS_CLEANED, repaired_listings(listings, map_geocoder(spark, data_dir), seen))
+    after = cleaned.agg(F.lit("after").alias("stage"), *listing_defects())
+    before = spark.range(1, numPartitions=1).select(F.lit("before"), *map(F.lit, seen.get.values()))
+    for row in stages.write("listings_defects", after.union(before)).collect():
         log.info("Listings %s cleaning: %s", row.stage, row.asDict())
     return cleaned
