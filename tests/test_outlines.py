@@ -3,15 +3,16 @@
 import json
 import math
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.building import box, frame
 from tests.comparing import assert_same_rows
 from yieldmap.operators.containment import containing_areas, index_areas
-from yieldmap.operators.dissolving import dissolve
+from yieldmap.operators.dissolving import _assemble, dissolve
 from yieldmap.operators.outlines import overlapping_features
 from yieldmap.plans.maps import dissolve_sector_outlines, overlapping_postcode_areas
 from yieldmap.sources.tables import read_table
@@ -200,3 +201,12 @@ def test_a_mistyped_vertex_does_not_empty_an_outline(spark):
     index = index_areas(frame(spark, [(1, "1000AA", [[ring]])], "postcode_areas"), "postcode")
     points = frame(spark, [(52.5, 4.5), (52.5, 3.5)], "lat double, lon double")
     assert_same_rows(containing_areas(points, index, "postcode").collect(), [(52.5, 4.5, "1000AA")])
+
+
+@pytest.mark.parametrize(
+    ("vertices", "complaint"), [(box(0, 0, 1, 1)[:-1], "breaks off"), (box(0, 0, 1, 1)[::-1], "outside all its rings")]
+)
+def test_a_boundary_that_makes_no_polygon_is_an_error(vertices, complaint):
+    edges = pd.DataFrame([(*start, *end) for start, end in pairwise(vertices)], columns=["x1", "y1", "x2", "y2"])
+    with pytest.raises(ValueError, match=complaint):
+        _assemble(edges.assign(group="1000"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tests.building import JULY, box, frame
+from tests.building import JULY, box, frame, record
 from tests.comparing import assert_same_rows
 from yieldmap.__main__ import main
 from yieldmap.operators import quality
@@ -123,6 +123,27 @@ def test_the_command_line_appends_the_loaded_rentals_to_a_collection(spark, tmp_
     assert_same_rows(spark.read.json(str(tmp_path / "collection")).collect(), [("a", "€ 5")] * 2)
 
 
+def test_the_command_line_refuses_outlines_in_metres(tmp_path, job):
+    in_metres = {"type": "Polygon", "coordinates": [box(120_000, 480_000, 121_000, 481_000)]}
+    features = [{"properties": {"postcode": "1012BB"}, "geometry": in_metres}]
+    (tmp_path / "map").write_text(json.dumps({"type": "FeatureCollection", "features": features}))
+    paths = {"rentals": "rentals.json", "listings": "listings.csv", "geojson": "map", "stages": "s", "output": "o"}
+    with pytest.raises(SystemExit, match="in degrees"):
+        main(["rank", *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
+
+
+def test_an_undeclared_field_goes_from_a_file_to_the_collection_and_the_stream(spark, tmp_path):
+    files, collection, inbox, home = (str(tmp_path / name) for name in ("day.json", "collection", "inbox", "home"))
+    (tmp_path / "day.json").write_text('{"_id": ["a"], "owner": {"since": 2017}}')
+    main(["export", f"--stages={tmp_path}/s", f"--whole={files}", "--format=json", f"--option=path={collection}"])
+    assert_same_rows(spark.read.json(collection).select("_id", "owner.since").collect(), [("a", 2017)])
+
+    frame(spark, [record(1, None, {"owner": {"since": 2020}})], "rental_topic").write.parquet(inbox)
+    source = ["--source=parquet", f"--option=path={inbox}"]
+    main(["stream", "decode", f"--schema-from={files}", *source, f"--folder={home}"])
+    assert spark.read.parquet(f"{home}/table").first().document.owner.since == 2020
+
+
 def test_cleaning_writes_its_stages_and_reports(spark, odd_dir, tmp_path):
     stages = Stages(spark, str(tmp_path))
     cleaned = clean_rentals(spark, odd_dir, stages.root)
