@@ -228,6 +228,18 @@ def test_every_field_of_every_document_is_loaded(spark, tmp_path):
     )
 
 
+def test_inferred_text_fields_keep_numbers_as_written(spark, tmp_path):
+    lines = [
+        '{"rent": 650.50, "size": 1e3, "owner": {"fee": 12345678.5}, "tags": [1.10, "x", null], "extra": {"n": 2}}',
+        '{"rent": "€ 6", "size": 2, "owner": {"fee": "none"}, "tags": ["y"], "extra": "no"}',
+    ]
+    data_dir = write_tables(tmp_path, rental_lines=[(n, "day.json", line) for n, line in enumerate(lines)])
+    first, second = (row.asDict(True) for row in load_all_rental_fields(spark, data_dir).orderBy("rent").collect())
+    assert json.loads(first.pop("extra")) == {"n": 2}
+    assert first == dict(rent="650.50", size=1000.0, owner={"fee": "12345678.5"}, tags=["1.10", "x", None])
+    assert second == dict(rent="€ 6", size=2.0, owner={"fee": "none"}, tags=["y"], extra="no")
+
+
 def test_inferred_and_declared_loading_agree_on_the_declared_fields(spark, data_dir):
     columns = ["postal_code", "rent", "additional_costs_raw", "area_sqm", "availability", "description"]
     inferred, declared = (load(spark, data_dir).select(columns) for load in (load_all_rental_fields, load_rentals))

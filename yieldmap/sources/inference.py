@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from yieldmap.functions.documents import json_object, with_tagged_strings
+from yieldmap.functions.documents import json_object, with_numbers_as_written, with_tagged_strings
 from yieldmap.functions.evaluation import once
 from yieldmap.operators.quality import QualityError
 
@@ -81,14 +81,36 @@ def all_fields_in(rows: DataFrame, text: Column, schema: StructType) -> DataFram
     """One row per document and one column per field of an inferred schema, in a form that Parquet can store.
 
     Columns are named in snake case. Where that makes names equal, the one in lower case stays plain
-    and the others are numbered.
+    and the others are numbered. A number in a text field stays as written, for which the documents
+    that hold a fraction or an exponent are parsed a second time.
     """
     fields = sorted(schema.fields, key=lambda field: field.name.swapcase())
     readable = StructType([StructField(field.name, _storable_type(field.dataType)) for field in fields])
-    parsed = rows.select(once(json_object(text, readable)).alias("document")).where(F.col("document").isNotNull())
     names = _column_names(readable.names)
     renamed = StructType([StructField(name, field.dataType) for name, field in zip(names, readable, strict=True)])
-    return parsed.select(F.col("document").cast(renamed).alias("document")).select("document.*")
+    parsed = rows.select(text.alias("line"), once(json_object(text, readable).cast(renamed)).alias("document"))
+    document, quoted = F.col("document"), with_numbers_as_written(F.col("line"))
+    written = F.when(quoted != F.col("line"), json_object(quoted, _all_text(readable)).cast(_all_text(renamed)))
+    both = parsed.where(document.isNotNull()).select(document, once(written).alias("written"))
+    return both.select(_as_written(document, F.col("written"), renamed).alias("document")).select("document.*")
+
+
+def _all_text(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_all_text(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _all_text(field.dataType)) for field in kind])
+    return StringType()
+
+
+def _as_written(value: Column, written: Column, kind: DataType) -> Column:
+    """``value`` with each number that was read as text taken from ``written``, where that has it."""
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.zip_with(value, written, lambda item, its: _as_written(item, its, kind.elementType)), value)
+    if isinstance(kind, StructType):
+        fields = (_as_written(value[name], written[name], kind[name].dataType).alias(name) for name in kind.names)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.when(written.rlike("^-?[0-9]"), written).otherwise(value) if kind == StringType() else value
 
 
 def _fields_one_by_one(text: Column) -> Column:
