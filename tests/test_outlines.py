@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -183,6 +184,16 @@ def test_a_union_holds_exactly_the_points_of_its_parts(spark, stars, samples):
     assert (inside(union, samples) == np.any([inside(polygons, samples) for *_, polygons in parts], axis=0)).all()
 
 
+def test_a_long_street_of_plots_in_one_group_is_dissolved(spark, many_partitions):
+    plots = [box(2 * n, 0.1, 2 * n + 1, 0.2) for n in range(-5000, 15_000)]
+    estate = box(100.5, 0, 300.5, 0.3)
+    areas = frame(spark, [(0, "street", scaled([ring])) for ring in [*plots, estate]], "postcode_areas")
+    rings = [(np.array(ring) - ring[0]).T * 1000 for (ring,) in dissolve(areas, "postcode").first().polygons]
+    sizes = Counter(round((x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2, 4) for x, y in rings)
+    # The estate covers 99 plots and half of two more.
+    assert sizes == {0.1: len(plots) - 101, 60.1: 1}
+
+
 def test_sector_outlines_hold_exactly_the_points_of_their_postcodes(spark, data_dir):
     areas = [row for row in read_table(spark, data_dir, "postcode_areas").collect() if row.postcode and row.polygons]
     sectors = dissolve_sector_outlines(spark, data_dir).collect()

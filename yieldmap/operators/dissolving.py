@@ -14,7 +14,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmap.functions.rings import MULTIPOLYGON, oriented, ring_edges
@@ -23,10 +23,11 @@ from yieldmap.workspace import materialise
 Vertex = tuple[float, float]
 
 _ENDS = ("x1", "y1", "x2", "y2")
-# Edges meet only edges of the same group in the same band of latitude, which is about 50 m high.
-# To find crossings, bands are also cut into stretches of a few hundred metres.
+# Edges meet only edges of the same group in the same band of latitude, which is about 50 m high,
+# and in the same stretch of longitude, which is a few hundred metres wide.
 _BAND_DEG = 2.0**-11
 _STRETCH_DEG = 2.0**-8
+_CELL = ("group", "band", "stretch")
 # Vertices snap to a grid of about 0.01 mm, so that pieces cut at the same point really meet.
 _STEPS_PER_DEG = 1e10
 _TOUCHING_DEG = 1 / _STEPS_PER_DEG
@@ -61,22 +62,21 @@ def _net_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _in_bands(edges: DataFrame, name: str) -> DataFrame:
-    """Each edge, as the struct ``name``, once for every ``band`` that it touches."""
-    bands = F.sequence(F.floor(F.col("y1") / _BAND_DEG), F.floor(F.col("y2") / _BAND_DEG))
-    return edges.select("group", F.explode(bands).alias("band"), F.struct(*_ENDS, "net").alias(name))
-
-
 def _in_stretches(edges: DataFrame, name: str) -> DataFrame:
-    """Like ``_in_bands``, and once for every ``stretch`` of a band that the edge's box touches."""
-    ends = (F.floor(F.col(name)[end] / _STRETCH_DEG) for end in ("x1", "x2"))
-    return _in_bands(edges, name).withColumn("stretch", F.explode(F.sequence(*ends)))
+    """Each edge, as the struct ``name``, once for every ``band`` and ``stretch`` that its box touches."""
+    x1, y1, x2, y2 = map(F.col, _ENDS)
+    return edges.select(
+        "group",
+        F.explode(F.sequence(_band(y1), _band(y2))).alias("band"),
+        F.explode(F.sequence(_stretch(x1), _stretch(x2))).alias("stretch"),
+        F.struct(*_ENDS, "net").alias(name),
+    )
 
 
 def _cut_where_edges_meet(edges: DataFrame) -> DataFrame:
     """Split every edge where another crosses it or ends on it."""
     e, f = F.col("e"), F.col("f")
-    close = _in_stretches(edges, "e").join(_in_stretches(edges, "f"), ["group", "band", "stretch"]).where(
+    close = _in_stretches(edges, "e").join(_in_stretches(edges, "f"), list(_CELL)).where(
         (F.least(e["x1"], e["x2"]) <= F.greatest(f["x1"], f["x2"]))
         & (F.least(f["x1"], f["x2"]) <= F.greatest(e["x1"], e["x2"]))
         & (e["y1"] <= f["y2"])
@@ -117,21 +117,52 @@ def _boundary(pieces: DataFrame) -> DataFrame:
     """The pieces with the group's surface on one side only, directed so that it lies to their left.
 
     The ``net`` of all pieces east of a piece's middle adds up to the number of outlines on its right.
+    Only the pieces in the middle's own stretch are compared with it; those beyond come as one total.
     """
-    e, f = F.col("e"), F.col("f")
-    lon, lat = (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2
-    middles = pieces.select("group", F.struct(*_ENDS, "net").alias("e")).withColumn("band", F.floor(lat / _BAND_DEG))
-    others = _in_bands(pieces, "f").withColumnsRenamed({"group": "f_group", "band": "f_band"})
-    same_band = (F.col("group") == F.col("f_group")) & (F.col("band") == F.col("f_band"))
+    e, f, lon, lat = map(F.col, ("e", "f", "lon", "lat"))
+    others = _in_stretches(pieces, "f").withColumnsRenamed({name: f"f_{name}" for name in _CELL})
+    same_cell = [F.col(name) == F.col(f"f_{name}") for name in _CELL]
     is_east = (f["y1"] <= lat) & (lat < f["y2"]) & (_cross(f, lon, lat) > 0) & (e != f)
-    crossed = middles.join(others, same_band & is_east, "left")
-    sides = crossed.groupBy("group", "e").agg(F.zeroifnull(F.sum(f["net"])).alias("right"))
+    crossed = _middles(pieces).join(others, [*same_cell, is_east], "left")
+    right = F.col("beyond") + F.zeroifnull(F.sum(f["net"]))
+    sides = crossed.groupBy(*_CELL, "e", "beyond").agg(right.alias("right"))
     on_left, on_right = F.col("right") + e["net"] > 0, F.col("right") > 0
     turned = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
     directed = [F.when(on_left, e[end]).otherwise(e[opposite]).alias(end) for end, opposite in turned.items()]
     return sides.where(on_left != on_right).select("group", *directed)
 
 
+def _middles(pieces: DataFrame) -> DataFrame:
+    """Each piece ``e`` with its middle, and ``beyond``: the ``net`` of the pieces due east that miss its stretch.
+
+    Pieces form closed rings, so at every vertex as much ``net`` arrives as leaves. The total beyond a stretch
+    thus changes with the latitude only where a piece that leaves the stretch has its eastern end, and is a
+    running sum of those changes from south to north.
+    """
+    x1, y1, x2, y2, net = map(F.col, (*_ENDS, "net"))
+    west, east = _stretch(F.least(x1, x2)), _stretch(F.greatest(x1, x2))
+    changes = pieces.where(west < east).select(
+        "group",
+        F.explode(F.sequence(west, east - 1)).alias("stretch"),
+        F.when(x1 > x2, y1).otherwise(y2).alias("lat"),
+        F.when(x1 > x2, -net).otherwise(net).alias("change"),
+    )
+    lon, lat = (x1 + x2) / 2, (y1 + y2) / 2
+    middles = pieces.select("group", F.struct(*_ENDS, "net").alias("e"), lon.alias("lon"), lat.alias("lat"))
+    middles = middles.withColumns({"band": _band(F.col("lat")), "stretch": _stretch(F.col("lon")), "change": F.lit(0)})
+    beyond = F.sum("change").over(Window.partitionBy("group", "stretch").orderBy("lat"))
+    summed = middles.unionByName(changes, allowMissingColumns=True).withColumn("beyond", beyond)
+    return summed.where(F.col("e").isNotNull()).drop("change")
+
+
+def _band(lat: Column) -> Column:
+    return F.floor(lat / _BAND_DEG)
+
+
+def _stretch(lon: Column) -> Column:
+    return F.floor(lon / _STRETCH_DEG)
+
+
 def _snapped(degrees: Column) -> Column:
     return F.rint(degrees * _STEPS_PER_DEG) / _STEPS_PER_DEG
 
