@@ -22,6 +22,10 @@ ODD_TURNS = [
     (2, 6, "<|im_sep|>", ""),
     (3, 0, "assistant", "long " * 40_000),
     (None, 0, "user", "no conversation"),
+    (None, 300, "assistant", "still none"),
+    (5, 255, "assistant", "last of its segment"),
+    (6, 256, "assistant", "starts late"),
+    (7, None, "assistant", "never numbered"),
     *((4, n, "user" if n % 5 < 2 else "assistant", f"turn {n}") for n in range(700)),
 ]
 

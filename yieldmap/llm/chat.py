@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from yieldmap.llm.arrays import let, running
 from yieldmap.llm.corpus import text_or_empty
 
+TURNS_PER_SEGMENT = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -48,7 +50,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_segment: int = 256,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """One training text per conversation: ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``.
 
@@ -62,12 +64,17 @@ def format_conversations(
     Rows without a ``conv_id`` count as one conversation. No turns give no rows.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
-    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
+    segment = segment_of(F.col("turn"), turns_per_segment).alias("segment")
     collected = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     pieces = F.flatten(F.transform(_merged(F.col("turns")), lambda message: _pieces(message, template, trained_roles)))
     return collected.select("conv_id", "segment", F.inline(F.array(let(pieces, _concatenated))))
 
 
+def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The segment in which the turn with that number is formatted."""
+    return F.floor(turn / turns_per_segment)
+
+
 def parsed_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The ``(role, text)`` of every turn in a formatted text, as they were before merging and escaping."""
 

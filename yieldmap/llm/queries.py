@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yieldmap.llm import chat, embeddings, jaccard, language_model, licenses, mixing, pieces, repetition, sanitising
 from yieldmap.llm.corpus import in_fold, read_corpus_table
 from yieldmap.llm.quality_classifier import QualityModel, quality_score, train_quality_model
+from yieldmap.operators.joins import attach, broadcast_if_small
 
 LANGUAGE_MODEL_TEST_FOLD = 1
 QUALITY_TEST_FOLD = 0
@@ -27,7 +28,26 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read each back from its formatted text and summarise what was found.
 
     A digest covers a whole conversation, so here, unlike in the formatter, its segments meet in one row.
+    That takes a second shuffle, which only conversations with a turn outside segment 0 go through.
     """
+    continuing = turns.where(~chat.segment_of(F.col("turn")).eqNullSafe(0)).select("conv_id").distinct()
+    continuing = broadcast_if_small(continuing)
+    short, long = (_read_back(attach(turns, continuing, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
+    joined = long.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
+    )
+    whole = joined.unionByName(short.withColumn("parts", F.array("part")).drop("part"))
+    loss = F.array_join("parts.loss", "")
+    return whole.select(
+        *("conv_id", "n_turns", F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256")),
+        *(F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars"),
+    )
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Per formatted segment, its sizes and the ``part`` that it adds to its conversation's digests."""
     segments = chat.format_conversations(turns).withColumn("turns", chat.parsed_turns(F.col("formatted")))
     spelt = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     part = F.struct(
@@ -36,16 +56,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.array_join(spelt, "").alias("turns"),
         chat.text_under_mask(F.col("formatted"), F.col("loss_spans")).alias("loss"),
     )
-    whole = segments.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        *("conv_id", "n_turns", F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256")),
-        *(F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars"),
-    )
+    sizes = (F.size("turns").alias("n_turns"), F.length("formatted").alias("formatted_chars"))
+    return segments.select("conv_id", *sizes, part.alias("part"))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
