@@ -46,6 +46,29 @@ def test_nearly_all_pairs_close_to_the_threshold_are_found(spark):
     assert all(found[1500 + n][0] == 0 for n in range(1000, 1500))
 
 
+def vectors_with_a_dense_region(count, pairs):
+    """A third of the vectors have mutual cosines of about 0.8. The last ``pairs`` lie at 0.901 from the first."""
+    rng = np.random.default_rng(6)
+
+    def turned(rows, cosine):
+        asides = rng.normal(size=rows.shape)
+        asides -= rows * (asides * rows).sum(axis=1, keepdims=True)
+        return cosine * rows + math.sqrt(1 - cosine**2) * asides / np.linalg.norm(asides, axis=1, keepdims=True)
+
+    dense = turned(np.tile(np.eye(128)[0], (count // 3 - pairs, 1)), math.sqrt(0.8))
+    return np.concatenate([dense, rng.normal(size=(count - count // 3, 128)), turned(dense[:pairs], 0.901)]).tolist()
+
+
+def test_a_dense_region_below_the_threshold_hides_no_pairs(spark):
+    vectors = vectors_with_a_dense_region(6000, 400)
+    expected = expected_groups(vectors)
+    found = found_groups(spark.createDataFrame(list(enumerate(vectors)), SCHEMA), settings=SearchSettings(window=16))
+    duplicates = [n for n, (_, _, kept) in expected.items() if not kept]
+    assert len(duplicates) >= 400
+    assert sum(found[n] == expected[n] for n in duplicates) >= 0.98 * len(duplicates)
+    assert all(found[n] == row for n, row in expected.items() if row[0] == 0)
+
+
 def test_lengths_must_agree_and_a_repeated_id_counts_once(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [2.0, 0.1]), (3, [2.0, 0.1]), (None, [1.0, 0.0])]
     assert found_groups(spark.createDataFrame(rows, SCHEMA)) == {1: (1, 1, True), 2: (0, 2, True), 3: (1, 1, False)}

@@ -1,45 +1,57 @@
 """Near-duplicate embeddings, by sorted projection passes (Charikar, 2002).
 
 In each pass every vector gets a key of concatenated random-hyperplane bits. The vectors are sorted by
-it, each is compared with a window of those that follow, and the verified pairs of all passes are united
-into groups. A window cannot hold a large group, so the links within each group are then counted exactly.
+it, each is compared with a window of its neighbours, and the verified pairs of all passes are united
+into groups. Vectors whose keys share a prefix form a run. A window reaches over its whole run, and a run
+too crowded for that is compared in tiles, so no density can hide a pair. The links within each group are
+then counted exactly.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yieldmap.llm.corpus import one_row_per_id
 from yieldmap.llm.scaling import look_up, stored, with_total_before
 from yieldmap.operators.components import connected_components, lowest_linked
+from yieldmap.operators.joins import attach, broadcast_if_small
 
 _KEY_BITS = 62
 _WINDOWS_PER_BLOCK = 4
 _PASSES_PER_SHUFFLE = 16
+_RUN = ("pass", "length", "prefix")
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """A task compares a few ``window``s of vectors at a time, whatever the size of a group.
 
-    There are as many passes as it takes to find ``recall`` of the pairs that lie right at the threshold,
-    if the other vectors are spread evenly. Closer pairs are found more surely.
+    A pass finds every pair whose keys share ``prefix_bits``. There are as many passes as it takes to find
+    a pair right at the threshold with probability ``recall``, however the other vectors lie. Closer pairs
+    are found more surely. A dense region costs time instead: up to the square of its size.
     """
 
     window: int = 256
     recall: float = 0.99
     seed: int = 0
 
+    @property
+    def block_size(self) -> int:
+        return self.window * _WINDOWS_PER_BLOCK
+
+    def prefix_bits(self, vectors: int) -> int:
+        """So many that evenly spread vectors give runs no longer than the window."""
+        return math.ceil(math.log2(vectors / self.window)) if vectors > self.window else 0
+
     def passes(self, vectors: int, threshold: float) -> int:
-        bits_to_share = math.log2(vectors / self.window) if vectors > self.window else 0
-        found_per_pass = (1 - math.acos(threshold) / math.pi) ** bits_to_share
+        found_per_pass = (1 - math.acos(threshold) / math.pi) ** self.prefix_bits(vectors)
         return 1 if found_per_pass >= 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-found_per_pass))
 
 
@@ -63,11 +75,8 @@ def embedding_groups(
     nodes = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = stored(nodes, "vectors")
 
-    passes = range(settings.passes(nodes.count(), threshold))
-    waves = [passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE]]
-    links = [stored(_window_links(nodes, wave, threshold, settings), "links") for wave in waves]
-    groups = stored(connected_components(reduce(DataFrame.union, links)).select("node", "group_id"), "groups")
-    degrees = _degrees(look_up(groups, nodes, ["node"], "inner"), threshold, settings.window * _WINDOWS_PER_BLOCK)
+    groups = _linked_groups(nodes, threshold, settings)
+    degrees = _degrees(look_up(groups, nodes, ["node"], "inner"), threshold, settings.block_size)
 
     found = look_up(look_up(nodes, groups, ["node"]), degrees, ["node"]).select(
         "embedding",
@@ -88,20 +97,54 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _window_links(nodes: DataFrame, passes: range, threshold: float, settings: SearchSettings) -> DataFrame:
-    """Links ``(a, b)`` that connect what the windows of those passes find.
+def _linked_groups(nodes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
+    """``node`` and ``group_id`` of the vectors that link with another: by windows, then within crowded runs."""
 
-    The sorted order is cut into blocks, each of which also gets the first window of the next.
-    """
+    def united(links: list[DataFrame]) -> DataFrame:
+        return stored(connected_components(reduce(DataFrame.union, links)).select("node", "group_id"), "groups")
+
+    vectors = nodes.count()
+    passes = range(settings.passes(vectors, threshold))
+    waves = [passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE]]
+    orders = [_sorted_keys(nodes, wave, settings.prefix_bits(vectors), settings) for wave in waves]
+    groups = united([stored(_window_links(order, nodes, threshold, settings), "links") for order in orders])
+
+    crowds = [order.where(F.col("run_size") > settings.block_size) for order in orders]
+    links = [
+        stored(_crowd_links(crowd, nodes, groups, threshold, settings.block_size), "links")
+        for crowd in crowds
+        if not crowd.isEmpty()
+    ]
+    return united([groups.toDF("a", "b"), *links]) if links else groups
+
+
+def _sorted_keys(nodes: DataFrame, passes: range, prefix_bits: int, settings: SearchSettings) -> DataFrame:
+    """Per ``node`` and pass, its ``rank``, its run, and the ``run_size`` if that exceeds the window."""
     keys = nodes.select("node", "embedding").mapInArrow(
         partial(_keys, passes=passes, seed=settings.seed), "node long, pass long, length int, key long"
     )
-    ranked = with_total_before(stored(keys, "projection-keys"), F.lit(1), ["pass"], ["length", "key", "node"])
-    rank, block_size = F.col("rank"), settings.window * _WINDOWS_PER_BLOCK
-    place = F.struct("pass", F.col("total_before").alias("rank"))
-    places = ranked.groupBy("node").agg(F.collect_list(place).alias("places"))
-    placed = places.join(nodes.hint("merge"), "node").select("node", "embedding", F.inline("places"))
-    blocks = F.sequence(F.floor(F.greatest(rank - settings.window, F.lit(0)) / block_size), F.floor(rank / block_size))
+    keys = stored(keys, "projection-keys").withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits))
+    long_runs = keys.groupBy(*_RUN).agg(F.count("*").alias("run_size")).where(F.col("run_size") > settings.window)
+    ranked = with_total_before(keys, F.lit(1), ["pass"], ["length", "key", "node"])
+    sized = attach(ranked, broadcast_if_small(long_runs), _RUN)
+    return stored(sized.select("node", *_RUN, F.col("total_before").alias("rank"), "run_size"), "ranks")
+
+
+def _with_vectors(places: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each row its node's ``embedding``, which is shuffled once however many rows the node has."""
+    packed = places.groupBy("node").agg(F.collect_list(F.struct(*places.drop("node").columns)).alias("places"))
+    return packed.join(nodes.hint("merge"), "node").select("node", "embedding", F.inline("places"))
+
+
+def _window_links(order: DataFrame, nodes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
+    """Links ``(a, b)`` that connect what the windows find. In a run that fits a block they span the run.
+
+    The sorted order is cut into blocks, each of which also gets the vectors whose windows reach back into it.
+    """
+    rank, block_size = F.col("rank"), settings.block_size
+    reach = F.when(F.col("run_size") <= block_size, F.col("run_size")).otherwise(settings.window)
+    placed = _with_vectors(order.select("node", "pass", "rank", reach.alias("reach")), nodes)
+    blocks = F.sequence(F.floor(F.greatest(rank - F.col("reach"), F.lit(0)) / block_size), F.floor(rank / block_size))
     blocked = placed.withColumn("block", F.explode(blocks)).groupBy("pass", "block")
 
     def compare(block: pa.Table) -> pa.Table:
@@ -110,6 +153,49 @@ def _window_links(nodes: DataFrame, passes: range, threshold: float, settings: S
     return blocked.applyInArrow(compare, "a long, b long").distinct()
 
 
+def _crowd_links(
+    crowds: DataFrame, nodes: DataFrame, groups: DataFrame, threshold: float, block_size: int
+) -> DataFrame:
+    """Links ``(a, b)`` that, with ``groups``, connect every linked pair of each run.
+
+    A run's largest group is its core. It is connected already, so a mass of near copies is not compared
+    with itself.
+    """
+    grouped = look_up(crowds, groups, ["node"]).select(*_RUN, "node", F.coalesce("group_id", "node").alias("group_id"))
+    sizes = grouped.groupBy(*_RUN, "group_id").count()
+    largest = sizes.groupBy(*_RUN).agg(F.max(F.struct("count", "group_id"))["group_id"].alias("largest"))
+    in_core = F.col("group_id") == F.col("largest")
+    members = stored(look_up(grouped, largest, _RUN).select(*_RUN, "node", in_core.alias("core")), "crowds")
+    tiles = _tiled(_with_vectors(_in_blocks(members, _RUN, block_size), nodes), _RUN)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, threshold)
+
+    return tiles.applyInArrow(compare, "a long, b long").distinct()
+
+
+def _in_blocks(members: DataFrame, within: Sequence[str], block_size: int) -> DataFrame:
+    """Deal each set of members into blocks: the ``core`` from -1 down, the others from 0 up.
+
+    A set that is all core has nothing to compare and is left out.
+    """
+    core, luck = F.col("core"), F.xxhash64("node")
+    sizes = members.groupBy(*within).agg(
+        F.ceil(F.count_if(core) / block_size).alias("core_blocks"),
+        F.ceil(F.count_if(~core) / block_size).alias("outer_blocks"),
+    )
+    block = F.when(core, -1 - F.pmod(luck, "core_blocks")).otherwise(F.pmod(luck, "outer_blocks"))
+    return look_up(members, sizes.where(F.col("outer_blocks") > 0), within, "inner").withColumn("block", block)
+
+
+def _tiled(blocked: DataFrame, within: Sequence[str]) -> GroupedData:
+    """One group for each pair of blocks, ``low`` and ``high``, that are not both of the core."""
+    partners = F.sequence(F.when(F.col("core"), 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1)
+    paired = blocked.withColumn("partner", F.explode(partners)).drop("core_blocks", "outer_blocks")
+    tiles = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return tiles.groupBy(*within, "low", "high")
+
+
 def _degrees(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Per ``node``, its exact ``degree``: the vectors of its group, other than its copies, that it links with.
 
@@ -119,26 +205,15 @@ def _degrees(members: DataFrame, threshold: float, block_size: int) -> DataFrame
     centres = members.where(F.col("node") == F.col("group_id")).select("group_id", F.col("embedding").alias("centre"))
     in_core = _cosine(F.col("embedding"), F.col("centre")) > math.cos(math.acos(threshold) / 2) + 1e-9
     members = stored(look_up(members, centres, ["group_id"]).select(*members.columns, in_core.alias("core")), "members")
-    sizes = members.groupBy("group_id").agg(
-        F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
-        F.ceil(F.count_if(F.col("core")) / block_size).alias("core_blocks"),
-        F.ceil(F.count_if(~F.col("core")) / block_size).alias("outer_blocks"),
-    )
-    sized = look_up(members, sizes, ["group_id"])
-    in_cores = sized.where("core").select("node", (F.col("core_copies") - F.col("copies")).alias("degree"))
-
-    # Outer blocks are numbered from 0 and core blocks from -1 down.
-    core, luck = F.col("core"), F.xxhash64("node")
-    block = F.when(core, -1 - F.pmod(luck, "core_blocks")).otherwise(F.pmod(luck, "outer_blocks"))
-    partners = F.sequence(F.when(core, 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1)
-    blocked = sized.where(F.col("outer_blocks") > 0).withColumn("block", block)
-    tiled = blocked.select(*members.columns, "block", F.explode(partners).alias("partner"))
-    tiles = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    cores = members.where("core").select("node", "group_id", "copies")
+    sized = look_up(cores, cores.groupBy("group_id").agg(F.sum("copies").alias("core_copies")), ["group_id"])
+    in_cores = sized.select("node", (F.col("core_copies") - F.col("copies")).alias("degree"))
+    tiles = _tiled(_in_blocks(members, ["group_id"], block_size), ["group_id"])
 
     def count(tile: pa.Table) -> pa.Table:
         return _count_in_tile(tile, threshold)
 
-    in_tiles = tiles.groupBy("group_id", "low", "high").applyInArrow(count, "node long, degree long")
+    in_tiles = tiles.applyInArrow(count, "node long, degree long")
     return in_cores.unionByName(in_tiles).groupBy("node").agg(F.sum("degree").alias("degree"))
 
 
@@ -176,14 +251,30 @@ def _compare_windows(block: pa.Table, threshold: float, window: int) -> pa.Table
     """One link per vector that the block's verified pairs connect with an earlier one."""
     block = block.sort_by("rank")
     rows, lengths = _unit_rows(block["embedding"])
+    ranks, reaches = block["rank"].to_numpy(), block["reach"].to_numpy()
     firsts, seconds = [], []
     for start in range(0, len(rows), window):
-        first, second = np.nonzero(rows[start : start + window] @ rows[start : start + 2 * window].T >= threshold)
-        near = (second > first) & (second - first <= window) & (lengths[start + first] == lengths[start + second])
-        firsts.append(start + first[near])
-        seconds.append(start + second[near])
-    roots, nodes = lowest_linked(np.concatenate(firsts), np.concatenate(seconds), len(rows)), block["node"].to_numpy()
-    linked = roots != np.arange(len(rows))
+        cosines = rows[start : start + window] @ rows[start : start + window + reaches.max()].T
+        first, second = (start + places for places in np.nonzero(cosines >= threshold))
+        in_reach = (second > first) & (ranks[second] - ranks[first] <= reaches[second])
+        near = in_reach & (lengths[first] == lengths[second])
+        firsts.append(first[near])
+        seconds.append(second[near])
+    return _spanning_links(block["node"].to_numpy(), np.concatenate(firsts), np.concatenate(seconds))
+
+
+def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Links that connect all verified pairs between a tile's two blocks."""
+    rows, _ = _unit_rows(tile["embedding"])
+    low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
+    first, second = np.nonzero(rows[low] @ rows[high].T >= threshold)
+    return _spanning_links(tile["node"].to_numpy(), low[first], high[second])
+
+
+def _spanning_links(nodes: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> pa.Table:
+    """As few links as connect the same ``nodes`` as the pairs at those places do."""
+    roots = lowest_linked(firsts, seconds, len(nodes))
+    linked = roots != np.arange(len(nodes))
     return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
 
 
