@@ -93,6 +93,27 @@ def test_a_term_goes_if_it_discloses_an_entity_and_copies_convict_nothing(spark)
     assert all(found[n]["sanitised"] == texts[n] for n in range(51, len(texts)))
 
 
+def test_a_name_in_a_fixed_signature_goes(spark):
+    rng = random.Random(6)
+    common = "with kind regards and best wishes from all of us here"
+    signed = [f"{prose(rng, 30)} {common} Quillfeather q7@example.org" for _ in range(10)]
+    texts = [*signed, *(f"{prose(rng, 30)} {common}" for _ in range(100))]
+    found = by_id(sanitise(documents_of(spark, texts)))
+    expected = [text.replace("Quillfeather q7@example.org", "[REMOVED] [EMAIL]") for text in texts]
+    assert [found[n]["sanitised"] for n in range(len(texts))] == expected
+
+
+def test_a_name_far_from_its_address_still_counts_as_occurring_with_it(spark):
+    rng = random.Random(7)
+    near = [f"{prose(rng, 5)} Zorblat Wobblewick q7@example.org {prose(rng, 5)}" for _ in range(3)]
+    far = [f"Zorblat {prose(rng, 60)} q7@example.org" for _ in range(20)]
+    elsewhere = [f"Wobblewick {prose(rng, 60)} other{n}@example.org" for n in range(20)]
+    texts = [*near, *far, *elsewhere, *(prose(rng, 40) for _ in range(300))]
+    found = by_id(sanitise(documents_of(spark, texts)))
+    for n, text in enumerate(texts):
+        assert found[n]["sanitised"] == re.sub(r"\w+@example.org", "[EMAIL]", text).replace("Zorblat", "[REMOVED]")
+
+
 def test_the_report_on_the_sample_documents(spark, data_dir):
     found = by_id(personal_data(spark, data_dir))
     for document in sample_rows(data_dir, "documents"):

@@ -79,10 +79,10 @@ ENTITY_KINDS = tuple(_KINDS)
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` of it. That must have happened
-    in ``min_contexts`` different wordings, so that neither chance nor copies of one text convict it. From
-    a disclosure of ``generalise_from`` the term is replaced by the kind of entity it hints at, and from
-    ``remove_from`` by a mark that says nothing.
+    A term is weighed against an entity if it stands within ``context_chars`` of it in ``min_contexts``
+    different texts, so that neither chance nor copies of one text convict it. Its disclosure then counts
+    every document that holds both, at any distance. From a disclosure of ``generalise_from`` the term is
+    replaced by the kind of entity it hints at, and from ``remove_from`` by a mark that says nothing.
     """
 
     context_chars: int = 48
@@ -97,20 +97,28 @@ def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     Probabilities are shares of all documents, whose ids must be unique. An entity that every document
     holds carries no information, so nothing discloses it.
     """
-    mentions = documents.select("doc_id", F.inline_outer(_mentions(text_or_empty(), policy.context_chars)))
+    hashed = documents.withColumn("context", F.xxhash64("text"))
+    mentions = hashed.select("doc_id", "context", F.inline_outer(_mentions(text_or_empty(), policy.context_chars)))
     mentions = stored(mentions.where(F.col("entity").isNotNull()), "mentions")
-    near = mentions.withColumn("context", F.xxhash64("terms")).withColumn("term", F.explode("terms"))
-    pairs = near.groupBy("kind", "entity", "term").agg(
-        F.countDistinct("doc_id").alias("with_both"), F.countDistinct("context").alias("contexts")
-    )
-    pairs = stored(pairs.where(F.col("contexts") >= policy.min_contexts), "co-occurrences")
-    entities = mentions.groupBy("kind", "entity").agg(F.countDistinct("doc_id").alias("with_entity"))
+    near = mentions.withColumn("term", F.explode("terms"))
+    pairs = near.groupBy("kind", "entity", "term").agg(F.countDistinct("context").alias("contexts"))
+    pairs = stored(pairs.where(F.col("contexts") >= policy.min_contexts).drop("contexts"), "co-occurrences")
+    holders = mentions.select("doc_id", "kind", "entity").distinct()
+    entities = holders.groupBy("kind", "entity").agg(F.count("*").alias("with_entity"))
     terms = _held_terms(documents).groupBy("term").agg(F.count("*").alias("with_term"))
     counts = look_up(look_up(pairs, entities, ["kind", "entity"]), terms, ["term"], "inner")
-
     information = F.log(documents.count() / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
-    rated = counts.withColumn("disclosure", F.try_divide(mutual_information, information))
+
+    def disclosure(with_both: Column) -> Column:
+        return F.try_divide(F.log(with_both / F.col("with_term")) + information, information)
+
+    # A term too common to disclose an entity even if it shared all its documents need not be counted with it.
+    at_most = disclosure(F.least("with_entity", "with_term"))
+    suspects = stored(counts.where(at_most >= policy.generalise_from), "suspect-terms")
+    held = _held_terms(documents).join(broadcast_if_small(suspects), "term")
+    together = look_up(held, holders, ["doc_id", "kind", "entity"], "left_semi")
+    shared = together.groupBy(*suspects.columns).agg(F.count("*").alias("with_both"))
+    rated = shared.withColumn("disclosure", disclosure(F.col("with_both")))
     revealing = rated.where(F.col("disclosure") >= policy.generalise_from)
     return revealing.groupBy("term").agg(F.max(F.struct("disclosure", "kind")).alias("worst")).select("term", "worst.*")
 
