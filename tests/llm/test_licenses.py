@@ -5,10 +5,26 @@ from itertools import pairwise
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents_of, sample_rows, with_clashing_columns
-from yieldmap.llm.licenses import PHRASES, matching_blocks, scan_licenses
+from yieldmap.llm.licenses import PHRASES, TEMPLATES, matching_blocks, scan_licenses
 from yieldmap.llm.queries import license_labels
 
 
+# A BSD notice with two words of its first sentence changed, made up for the tests.
+EDITED_BSD_NOTICE = """
+Redistribution and usage in source and binary forms, with or without changes, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS
+OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN
+IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
@@ -58,6 +74,41 @@ def test_notices_are_found_across_lines_and_despite_an_edit(spark):
         assert (found[n]["labels"], found[n]["score"], found[n]["n_words"]) == ([], 0.0, len(words_of(text)))
 
 
+def test_an_edited_whole_notice_and_a_name_without_its_article_are_found(spark):
+    expected = {
+        "filler " * 333 + EDITED_BSD_NOTICE: ["bsd"],
+        "Licensed under GNU General Public License v3": ["gpl"],
+        "Licensed under GNU Lesser General Public License v3": ["lgpl"],
+        "Licensed under GNU Affero General Public License v3": ["agpl"],
+        "all rights " + "filler " * 40 + "rights reserved": [],
+    }
+    found = by_id(scan_licenses(documents_of(spark, list(expected))))
+    assert [found[n]["labels"] for n in range(len(expected))] == list(expected.values())
+
+
+def test_each_notice_gets_its_own_label_and_not_that_of_a_look_alike(spark):
+    found = by_id(scan_licenses(documents_of(spark, ["filler " * 7 * n + text for n, text in enumerate(TEMPLATES)])))
+    for n, label in enumerate(TEMPLATES.values()):
+        assert (found[n]["labels"], found[n]["score"]) == ([label], 1.0)
+
+
+def test_templates_of_very_different_lengths_lose_no_block(spark):
+    rng = random.Random(8)
+    templates = {" ".join(rng.choices("abcdefg", k=words)): f"label-{words}" for words in (4, 9, 25, 33, 100)}
+    texts = [" ".join(rng.choices("abcdefgz", k=rng.randint(0, 400))) for _ in range(30)]
+    expected = set()
+    for number, (template, stride) in enumerate(zip(templates, (8, 8, 32, 32, 99), strict=True)):
+        wanted = set(pairwise(template.split()))
+        for doc_id, text in enumerate(texts):
+            tokens = list(pairwise(text.split()))
+            for first in range(0, len(tokens), stride):
+                held = len(wanted & set(tokens[first : first + 2 * stride]))
+                if 100 * held >= 60 * len(wanted):
+                    expected.add((doc_id, first, number, held / len(wanted)))
+    found = matching_blocks(documents_of(spark, texts), templates, 60).drop("label").collect()
+    assert expected and sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_the_report_on_the_sample_documents(spark, data_dir):
     found = by_id(license_labels(spark, data_dir))
     for document in sample_rows(data_dir, "documents"):

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmap.llm.corpus import ascii_lower, one_row_per_id, text_or_empty
+from yieldmap.llm.notices import NOTICES
 from yieldmap.llm.scaling import stored
 
 # Phrases that settle a license when they stand word for word.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# The customary wording of notices, and the licenses they announce.
+# The customary short wordings and the whole notices, and the licenses they announce.
 TEMPLATES = {
     "released under the MIT license": "mit",
     "permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
@@ -26,9 +27,9 @@ TEMPLATES = {
     "you may obtain a copy of the license at http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
     "redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
-    "the GNU General Public License": "gpl",
-    "the GNU Lesser General Public License": "lgpl",
-    "the GNU Affero General Public License": "agpl",
+    "GNU General Public License": "gpl",
+    "GNU Lesser General Public License": "lgpl",
+    "GNU Affero General Public License": "agpl",
     "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
     "Creative Commons Attribution 4.0 International License": "cc-by",
     "Creative Commons Attribution-ShareAlike": "cc-by-sa",
@@ -39,11 +40,17 @@ TEMPLATES = {
     "CC0 1.0 Universal": "cc0",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "all-rights-reserved",
+    **NOTICES,
 }
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RANKS = "array<struct<token: string, rank: int>>"
-_INDEX = "array<struct<token: int, template: int, label: string, tokens: array<int>, needed: int, remaining: int>>"
+_RANKS = "array<struct<token: string, rank: int, strides: array<int>>>"
+_TEMPLATES = (
+    "array<struct<template: int, label: string, stride: int, "
+    "tokens: array<int>, needed: int, marks: array<array<int>>>>"
+)
+# Templates of up to so many tokens share one size of block. Longer ones share one per doubling.
+_SHORT_TOKENS = 16
 
 
 def scan_licenses(
@@ -57,13 +64,14 @@ def scan_licenses(
     Returns ``doc_id``, ``n_words``, ``places`` (``word`` number from 0 and ``label`` of every phrase),
     ``labels`` (of phrases and templates, distinct and sorted) and ``score``: 1 with a phrase, else the
     best containment of a matching template, else 0. Words are runs of ASCII letters, digits and
-    non-ASCII characters, with A to Z lower-cased, so punctuation and line breaks do not matter.
+    non-ASCII characters, with A to Z lower-cased, so punctuation and line breaks do not matter. Notices
+    that are nearly alike, such as the GPL's and the LGPL's, are told apart by the words in which they differ.
 
     A null text is empty. Ids are made unique by ``one_row_per_id``, other columns are ignored, and no
     documents give no rows.
     """
     documents = one_row_per_id(documents.select("doc_id", "text"))
-    matches = matching_blocks(documents, templates, threshold_percent).groupBy("doc_id").agg(
+    matches = matching_blocks(documents, templates, threshold_percent, tell_apart=True).groupBy("doc_id").agg(
         F.collect_set("label").alias("matched"), F.max("containment").alias("containment")
     )
     spelt = _with_words(documents).withColumn("spaced", F.concat_ws(" ", F.lit(""), "words", F.lit("")))
@@ -75,42 +83,54 @@ def scan_licenses(
     return joined.select(*found.columns, F.sort_array(labels).alias("labels"), score.alias("score"))
 
 
-def matching_blocks(documents: DataFrame, templates: Mapping[str, str], threshold_percent: int = 80) -> DataFrame:
+def matching_blocks(
+    documents: DataFrame, templates: Mapping[str, str], threshold_percent: int = 80, tell_apart: bool = False
+) -> DataFrame:
     """Every block that holds at least that share of a template's tokens; ids must be unique.
 
     Returns ``doc_id``, the block's ``first_word``, the ``template``'s number, its ``label`` and the
-    ``containment``. Blocks are twice as long as the longest template and overlap by half, so any notice
-    lies whole in one. Tokens of no template cannot add to a containment and never leave the scan. The
+    ``containment``. Templates of similar length share blocks, which are twice as long as the longest of
+    them and overlap by half. So any notice lies whole in one, and a short template is not pieced together
+    from words far apart. Tokens of no template cannot add to a containment and never leave the scan. The
     templates' index is broadcast; its size is set by ``templates`` alone.
+
+    With ``tell_apart``, where the text of a template with another label would itself match, a block must
+    also hold a token which that text lacks.
     """
     token_lists = [[" ".join(pair) for pair in pairwise(_words_of(template))] for template in templates]
     if not token_lists or not all(token_lists) or not 0 < threshold_percent <= 100:
         raise ValueError("Give templates of two words or more, and a threshold from 1 to 100.")
-    stride = max(map(len, token_lists))
     vocabulary = set().union(*token_lists)
     hits = stored(_hits(documents, vocabulary), "license-tokens")
     frequency = dict(hits.groupBy("token").count().collect())
     rank = {token: n for n, token in enumerate(sorted(vocabulary, key=lambda token: (frequency.get(token, 0), token)))}
-    ranked = [sorted({rank[token] for token in tokens}) for tokens in token_lists]
-    index = _prefix_index(ranked, list(templates.values()), threshold_percent)
+    ranked = [{rank[token] for token in tokens} for tokens in token_lists]
+    rows = _template_rows(ranked, list(templates.values()), _strides(token_lists), threshold_percent)
 
     spark = documents.sparkSession
-    ranks = _literal_rows(spark, [{"token": token, "rank": n} for token, n in rank.items()], _RANKS)
+    strides = {n: sorted({row["stride"] for row in rows if n in ranked[row["template"]]}) for n in rank.values()}
+    entries = [{"token": token, "rank": n, "strides": strides[n]} for token, n in rank.items()]
+    ranks = _literal_rows(spark, entries, _RANKS)
+    stride = F.col("stride")
     start = F.col("word") - F.col("word") % stride
-    blocks = hits.join(F.broadcast(ranks), "token").withColumn("first_word", F.explode(F.array(start - stride, start)))
-    blocks = blocks.where(F.col("first_word") >= 0).groupBy("doc_id", "first_word")
+    blocks = hits.join(F.broadcast(ranks), "token").withColumn("stride", F.explode("strides"))
+    blocks = blocks.withColumn("first_word", F.explode(F.array(start - stride, start)))
+    blocks = blocks.where(F.col("first_word") >= 0).groupBy("doc_id", "stride", "first_word")
     blocks = blocks.agg(F.sort_array(F.collect_set("rank")).alias("held"))
 
-    size, fewest_needed = F.size("held"), min(entry["needed"] for entry in index)
+    size, fewest_needed = F.size("held"), min(row["needed"] for row in rows)
     prefix = F.slice("held", 1, F.greatest(size - fewest_needed + 1, F.lit(0)))
     probes = blocks.select("*", F.posexplode(prefix).alias("position", "token"))
     long_enough = size >= F.col("needed")
     reachable = F.least(size - F.col("position"), F.col("remaining")) >= F.col("needed")
-    candidates = probes.join(F.broadcast(_literal_rows(spark, index, _INDEX)), "token").where(long_enough & reachable)
+    index = _prefix_index(_literal_rows(spark, rows, _TEMPLATES))
+    candidates = probes.join(F.broadcast(index), ["stride", "token"]).where(long_enough & reachable)
 
     # A pair is verified once, at the first token that it shares.
     common = F.array_intersect("held", "tokens")
     verified = candidates.where((F.array_min(common) == F.col("token")) & (F.size(common) >= F.col("needed")))
+    if tell_apart:
+        verified = verified.where(F.forall("marks", lambda marks: F.arrays_overlap("held", marks)))
     containment = F.size(common) / F.size("tokens")
     return verified.select("doc_id", "first_word", "template", "label", containment.alias("containment"))
 
@@ -145,15 +165,33 @@ def _hits(documents: DataFrame, vocabulary: set[str]) -> DataFrame:
     return tokens.select("doc_id", "word", token.alias("token")).where(F.col("token").isin(sorted(vocabulary)))
 
 
-def _prefix_index(templates: list[list[int]], labels: list[str], threshold_percent: int) -> list[dict]:
-    """An entry for each of a template's rarest tokens, so many that a match must hold one of them."""
-    index = []
-    for number, (tokens, label) in enumerate(zip(templates, labels, strict=True)):
+def _strides(templates: list[list[str]]) -> list[int]:
+    """For each template, the length of the longest in its class of size."""
+    lengths = [len(tokens) for tokens in templates]
+    classes = [((length - 1) // _SHORT_TOKENS).bit_length() for length in lengths]
+    longest = dict(sorted(zip(classes, lengths, strict=True)))
+    return [longest[size_class] for size_class in classes]
+
+
+def _template_rows(
+    templates: list[set[int]], labels: list[str], strides: list[int], threshold_percent: int
+) -> list[dict]:
+    """Per template, the tokens ``needed`` and its ``marks``: those missing from each look-alike of another label."""
+    rows = []
+    for number, (tokens, label, stride) in enumerate(zip(templates, labels, strides, strict=True)):
         needed = -(-threshold_percent * len(tokens) // 100)
-        template = {"template": number, "label": label, "tokens": tokens, "needed": needed}
-        for position, token in enumerate(tokens[: len(tokens) - needed + 1]):
-            index.append({**template, "token": token, "remaining": len(tokens) - position})
-    return index
+        others = (other for other, other_label in zip(templates, labels, strict=True) if other_label != label)
+        marks = [sorted(tokens - other) for other in others if needed <= len(tokens & other) < len(tokens)]
+        row = {"template": number, "label": label, "stride": stride}
+        rows.append({**row, "tokens": sorted(tokens), "needed": needed, "marks": marks})
+    return rows
+
+
+def _prefix_index(templates: DataFrame) -> DataFrame:
+    """An entry for each of a template's rarest tokens, so many that a match must hold one of them."""
+    size = F.size("tokens")
+    rarest = F.posexplode(F.slice("tokens", 1, size - F.col("needed") + 1)).alias("place", "token")
+    return templates.select("*", rarest).withColumn("remaining", size - F.col("place")).drop("place")
 
 
 def _literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
