@@ -5,7 +5,7 @@ import random
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents_of, sample_rows, with_clashing_columns, words_of
 from yieldmap.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
-from yieldmap.llm.scaling import stored
+from yieldmap.workspace import stored
 
 
 def after_each_stage(spark, docs, data_dir):

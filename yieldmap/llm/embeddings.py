@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yieldmap.llm.corpus import one_row_per_id
-from yieldmap.llm.scaling import look_up, stored, with_total_before
+from yieldmap.llm.scaling import look_up, with_total_before
 from yieldmap.operators.components import connected_components, lowest_linked
 from yieldmap.operators.joins import attach, broadcast_if_small
+from yieldmap.workspace import stored
 
 _KEY_BITS = 62
 _WINDOWS_PER_BLOCK = 4

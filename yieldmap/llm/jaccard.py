@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from yieldmap.llm.batches import in_chunks, lists_of
 from yieldmap.llm.corpus import one_row_per_id
-from yieldmap.llm.scaling import look_up, stored
+from yieldmap.llm.scaling import look_up
 from yieldmap.llm.shingles import parity_bitmap, prefix_signatures, shingle_sets
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.joins import broadcast_if_small
+from yieldmap.workspace import stored
 
 # The slice of step 2 is this much wider than the share of its shingles in which a partner may differ.
 _SLICE_MARGIN_PERCENT = 10

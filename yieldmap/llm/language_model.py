@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from yieldmap.llm.batches import Words, in_chunks, split_words, text_bytes
 from yieldmap.llm.corpus import one_row_per_id
 from yieldmap.llm.log_bilinear import Weights, contrast_with_noise, initial_weights, log_probabilities
-from yieldmap.llm.scaling import look_up, stored
+from yieldmap.llm.scaling import look_up
+from yieldmap.workspace import stored
 
 # No word is empty, so the empty word can mark the end of a text.
 END = ""

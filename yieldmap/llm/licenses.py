@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yieldmap.llm.corpus import ascii_lower, one_row_per_id, text_or_empty
 from yieldmap.llm.notices import NOTICES
-from yieldmap.llm.scaling import stored
+from yieldmap.workspace import stored
 
 # Phrases that settle a license when they stand word for word.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}

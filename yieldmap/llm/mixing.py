@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.llm.corpus import SPACE, WORD, one_row_per_id, text_or_empty
-from yieldmap.llm.scaling import look_up, stored, with_total_before
+from yieldmap.llm.scaling import look_up, with_total_before
 from yieldmap.operators.joins import attach, broadcast_if_small
+from yieldmap.workspace import stored
 
 # Takes one row per source, with ``source`` and ``source_size``, and adds ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.llm.batches import in_chunks, lists_of, occurrences, repeated_lines, split_words, text_bytes
-from yieldmap.llm.scaling import look_up, stored
+from yieldmap.llm.scaling import look_up
+from yieldmap.workspace import stored
 
 # The kinds of byte whose shares of a text are features.
 _BYTE_KINDS = [

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from yieldmap.llm import chat, embeddings, jaccard, language_model, licenses, mixing, pieces, repetition, sanitising
 from yieldmap.llm.corpus import in_fold, read_corpus_table
 from yieldmap.llm.quality_classifier import QualityModel, quality_score, train_quality_model
+from yieldmap.llm.sharding import plan_shards
+from yieldmap.llm.whitening import fit_whitening, identity_error, is_finite_vector, whitened
 from yieldmap.operators.joins import attach, broadcast_if_small
+from yieldmap.workspace import stored
 
 LANGUAGE_MODEL_TEST_FOLD = 1
 QUALITY_TEST_FOLD = 0
 MIN_QUALITY_SCORE = 0.3
+STEPS_PER_UNIT = 256
+WHITENED_COMPONENTS = 4
+SHARDS = 16
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +142,40 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the SentencePiece model in TOKENIZER_DIR, and decode it again."""
     return pieces.encode_documents(read_corpus_table(spark, data_dir, "documents"), pieces.load_piece_model())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the finite embeddings, in fixed point, and give each one's four strongest coordinates.
+
+    Each different vector counts once in the fit, so that copies do not pull it. ``deviation`` is the squared
+    distance from the mean times the squared number of vectors: an exact integer, or null beyond 64 bits.
+    """
+    vector = F.col("embedding")
+    fixed = F.transform(vector, lambda value: F.floor(STEPS_PER_UNIT * value.cast("double")))
+    rows = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector(vector)).withColumn("embedding", fixed)
+    distinct = stored(rows.select(vector).distinct(), "distinct-vectors")
+    model = fit_whitening(distinct, WHITENED_COMPONENTS)
+
+    cells = distinct.where(F.size(vector) == len(model.mean)).select(F.posexplode(vector).alias("place", "value"))
+    sums = F.lit([total for _, total in sorted(cells.groupBy("place").agg(F.try_sum("value")).collect())])
+    n = F.lit(model.count).cast("long")
+    gaps = F.zip_with(vector, sums.cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = rows.select("vec_id", deviation.alias("deviation"), whitened(vector, model).alias("coordinates"))
+    shares = F.posexplode(F.lit(model.explained.tolist()).cast("array<double>")).alias("place", "explained")
+    return measured.select("*", shares).select(
+        *("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation"),
+        *(F.get("coordinates", "place").alias("whitened"), "explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into 16 shards of nearly equal bytes, with equal texts together.
+
+    The shards are balanced by ``bytes``. Another number of shards deals anew, so there is no ``grown_shard``.
+    """
+    return plan_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
+        *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from yieldmap.llm.arrays import let, running
 from yieldmap.llm.corpus import one_row_per_id, text_or_empty
-from yieldmap.llm.scaling import look_up, stored
+from yieldmap.llm.scaling import look_up
 from yieldmap.operators.joins import broadcast_if_small
+from yieldmap.workspace import stored
 
 RUN_ON_KIND = "run_on"
 TERM_KIND = "term"

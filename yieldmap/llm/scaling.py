@@ -1,4 +1,4 @@
-"""Joins, running totals and intermediate tables that hold up when one key has much of the data."""
+"""Joins and running totals that hold up when one key has much of the data."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmap.operators.joins import attach
-from yieldmap.workspace import scratch_folder
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, which outlives any executor."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+from yieldmap.workspace import stored
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
