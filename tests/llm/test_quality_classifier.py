@@ -1,11 +1,23 @@
 import random
+import re
+import string
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns
-from yieldmap.llm.quality_classifier import TrainingSettings, quality_score, train_quality_model
-from yieldmap.llm.queries import quality_scores
+from yieldmap.llm.corpus import read_corpus_table
+from yieldmap.llm.quality_classifier import (
+    TrainingSettings,
+    acceptance_over,
+    non_negative_risk,
+    quality_score,
+    train_quality_model,
+)
+from yieldmap.llm.queries import quality_model_for, quality_scores
+from yieldmap.llm.text_features import N_FEATURES, gram_familiarity, text_features
 
 
 def scores_of(documents, model):
@@ -30,11 +42,46 @@ def test_the_prior_and_the_bad_texts_are_found_without_a_bad_example(spark, good
     texts[good:] = [rng.choice(spoilers)(text) for text in texts[good:]]
     documents = with_clashing_columns(documents_of(spark, texts + ODD_TEXTS))
     trusted = spark.createDataFrame([(None,), (0,), *((n,) for n in range(0, good, 2))], "doc_id long")
-    model = train_quality_model(documents, trusted, TrainingSettings(max_examples=800))
+    model = train_quality_model(documents, trusted, TrainingSettings(max_trusted=800))
     scores = scores_of(documents, model)
     assert model.prior == pytest.approx(good_share, abs=0.05)
     assert sum((scores[n] >= 0.3) == (n < good) for n in range(1500)) >= 1480
     assert [scores[1500 + n] for n in range(3)] == [0, 0, 0]
+    assert all(0 <= score <= 1 for score in scores.values())
+
+
+def test_good_texts_with_random_letters_are_rejected(spark, data_dir):
+    rng, labels = random.Random(7), sample_rows(data_dir, "labels")
+    good = {label["doc_id"] for label in labels if label["quality"] == 1}
+    texts = [row["text"] for row in sample_rows(data_dir, "documents") if row["doc_id"] in good]
+    # These texts are corrupted for the test.
+    spoilt = [re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), text) for text in texts]
+    model = quality_model_for(read_corpus_table(spark, data_dir, "documents"), data_dir)
+    assert sum(score >= 0.3 for score in scores_of(documents_of(spark, spoilt), model).values()) <= 0.02 * len(texts)
+
+
+def test_the_features_of_a_text_worked_out_by_hand_whatever_stands_beside_it(spark):
+    text, familiarity = "Ab ab 1.\nAb ab 1.", gram_familiarity(documents_of(spark, ["ab", "ab", None]))
+    alone, among = (text_features(pa.array(texts), familiarity)[0] for texts in ([text], [*ODD_TEXTS, text, "x"]))
+    shares = np.sqrt(np.array([6, 2, 2, 4, 1, 0, 2, *[0] * 8]) / 17)
+    counts = [np.log(6), np.log(3), 2 / 6, 3 / 6, 2 / 6, 1 / 2]
+    familiar = [4 / 6 * np.log1p(2**14), 4 / 6 * np.log1p(2**15), 1 / 6 * np.log1p(2**15)]
+    assert alone[0] == pytest.approx([*shares, *counts, *familiar]) and (among[-2] == alone[0]).all()
+
+
+def test_every_row_enters_the_risk_and_its_gradient(spark):
+    rng = np.random.default_rng(8)
+    rows, weights = np.repeat(rng.normal(size=(150, N_FEATURES)), 2, axis=0), rng.normal(0, 0.3, N_FEATURES + 1)
+
+    def accepted(weights):
+        return np.mean([1 / (1 + np.exp(-row @ weights[:-1] - weights[-1])) for row in rows])
+
+    examples = spark.createDataFrame(pa.table({"features": rows.tolist()})).repartition(5)
+    found, undecided = acceptance_over(examples, [weights, 0 * weights])
+    slopes = [(accepted(weights + step) - accepted(weights - step)) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
+    assert (found.mean, found.gradient) == (pytest.approx(accepted(weights)), pytest.approx(slopes, abs=1e-8))
+    assert non_negative_risk(undecided, found, 0.4) == pytest.approx(found.mean)
+    assert non_negative_risk(undecided, found._replace(mean=0.1), 0.4) == pytest.approx(0.2)
 
 
 def test_without_a_trusted_text_every_text_with_words_is_accepted(spark):

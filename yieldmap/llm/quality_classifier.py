@@ -1,15 +1,19 @@
 """A quality classifier that needs no bad examples: it learns from trusted texts and unlabelled ones.
 
-The unlabelled texts mix good and bad in a ratio, the class prior, that is estimated first (best bin
+The unlabelled texts mix good and bad in a ratio, the class prior, that is estimated along the way (best bin
 estimation; Garg et al., 2021). The risk on bad texts is then the unlabelled risk less the good texts'
 share of it. That difference is kept from going negative (Kiryo et al., 2017), which it would if the
-model memorised the trusted texts.
+model memorised the trusted texts. Each step sums the unlabelled risk, its gradient and its curvature over all
+documents, for several step lengths at once.
+
+That risk says nothing about junk of a kind that the corpus lacks. So there is a small penalty as well on
+accepting a trusted text after its letters have been garbled.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,44 +21,64 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmap.llm.batches import in_chunks, lists_of, occurrences, repeated_lines, split_words, text_bytes
-from yieldmap.llm.scaling import look_up
+from yieldmap.llm.batches import in_chunks, lists_of
+from yieldmap.llm.text_features import N_FEATURES, garbled, gram_familiarity, text_features
+from yieldmap.operators.joins import broadcast_if_small
 from yieldmap.workspace import stored
 
-# The kinds of byte whose shares of a text are features.
-_BYTE_KINDS = [
-    *(kind.encode() for kind in (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n\r", "\t")),
-    *(kind.encode() for kind in (".", ",;:", "!?", "'\"-()", "|", "#*$%&", "<>{}[]=/\\", "@+_^~`")),
-    bytes(range(0xC0, 0x100)),
-]
-_N_FEATURES = len(_BYTE_KINDS) + 6
 _SCORE_BINS = 200
+_STEP_FACTORS = (1 / 16, 1 / 4, 1, 3)
+# A model fitted with any prior ranks the texts, and that is all that the estimate needs.
+_FIRST_PRIOR = 0.5
+_STEPS_WITH_FIRST_PRIOR = 4
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The weights are fitted on at most ``max_examples`` trusted texts and as many unlabelled ones.
+    """At most ``max_trusted`` trusted texts, chosen by a hash, stand for the good ones.
 
-    They are chosen by a hash. The prior is estimated over all documents, unless it is given.
+    Every document enters the unlabelled risk in each of the ``steps``, and the prior unless that is given.
     """
 
-    max_examples: int = 50_000
+    max_trusted: int = 20_000
     prior: float | None = None
-    steps: int = 400
-    learning_rate: float = 0.05
+    steps: int = 10
     weight_decay: float = 1e-4
+    garbled_weight: float = 0.05
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A logistic model over a text's features, and the estimated share of good texts that it assumed."""
 
+    familiarity: np.ndarray
     weights: np.ndarray
     bias: float
     prior: float
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(features @ self.weights + self.bias)
+
+class Acceptance(NamedTuple):
+    """Over some texts: their mean score, its gradient and curvature, and the share of them in each bin of scores."""
+
+    mean: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+    bins: np.ndarray
+
+    @staticmethod
+    def sums(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What has to be added up over the texts, as one array. The last weight is the bias."""
+        rows = np.column_stack([features, np.ones(len(features))])
+        scores = _sigmoid(rows @ weights)
+        sloped = rows * (scores * (1 - scores))[:, None]
+        bins = np.bincount(np.minimum(scores * _SCORE_BINS, _SCORE_BINS - 1).astype(int), minlength=_SCORE_BINS)
+        return np.concatenate([[scores.sum()], (sloped.T @ rows).ravel(), bins])
+
+    @classmethod
+    def of(cls, sums: np.ndarray) -> "Acceptance":
+        means = sums / sums[-_SCORE_BINS:].sum()
+        curvature = means[1:-_SCORE_BINS].reshape(N_FEATURES + 1, -1)
+        return cls(means[0], curvature[-1], curvature, means[-_SCORE_BINS:])
 
 
 def train_quality_model(
@@ -62,26 +86,21 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the ``text`` of all documents, of which those with a ``doc_id`` in ``trusted`` are good.
 
-    Texts without words teach nothing. Repeated documents count each time, a repeated trusted id once and
-    a null one never. With no trusted text nothing is known to be bad, so the model accepts every text.
+    Texts that are null or without words teach nothing, and very long ones are read whole. Repeated documents
+    count each time, a repeated trusted id once and a null one never. Other columns are ignored. With no trusted
+    text, or no document, nothing is known to be bad, so the model accepts every text.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    described = texts.mapInArrow(_describe, "doc_id long, features array<float>")
-    marks = trusted.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("trusted", F.lit(True))
-    examples = stored(look_up(described, marks, ["doc_id"]).fillna(False, "trusted"), "quality-features")
-    n_trusted, n_all = examples.agg(F.count_if("trusted"), F.count("*")).first()
+    familiarity = gram_familiarity(texts)
+    described = texts.mapInArrow(partial(_describe, familiarity=familiarity), "doc_id long, features array<float>")
+    examples = stored(described, "quality-features")
+    marks = broadcast_if_small(trusted.select(F.col("doc_id").cast("long")))
+    n_trusted = examples.join(marks, "doc_id", "left_semi").count()
     if not n_trusted:
-        return QualityModel(np.zeros(_N_FEATURES), np.inf, 1.0)
-    positive = _sample(examples.where("trusted"), n_trusted, settings.max_examples)
-    unlabelled = _sample(examples, n_all, settings.max_examples)
-    if settings.prior is not None:
-        return _fit(positive, unlabelled, settings.prior, settings)
-
-    # A model fitted with any prior ranks the texts, and that is all that the estimate needs.
-    model = _fit(positive, unlabelled, 0.5, settings)
-    for _ in range(2):
-        model = _fit(positive, unlabelled, _estimated_prior(examples, model), settings)
-    return model
+        return QualityModel(familiarity, np.zeros(N_FEATURES), np.inf, 1.0)
+    good, spoilt = _trusted_sample(texts.join(marks, "doc_id", "left_semi"), n_trusted, familiarity, settings.max_trusted)
+    weights, prior = _fit(good, spoilt, examples.select("features"), settings)
+    return QualityModel(familiarity, weights[:-1], float(weights[-1]), prior)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -90,93 +109,98 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            described = map(text_features, in_chunks([texts]))
-            scores = [model.scores(features) * has_words for features, has_words in described]
+            described = (text_features(chunk, model.familiarity) for chunk in in_chunks([texts]))
+            scores = [_sigmoid(features @ model.weights + model.bias) * has_words for features, has_words in described]
             yield pa.array(np.concatenate([np.empty(0), *scores]))
 
     return score(text)
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features per text, on its characters and its repetition, and whether it has words."""
-    data, offsets = text_bytes(texts)
-    histograms = np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(offsets)])
-    sizes = np.maximum(np.diff(offsets), 1)
-    shares = [np.sqrt(histograms[:, list(kind)].sum(axis=1) / sizes) for kind in _BYTE_KINDS]
-
-    words = split_words(texts, lower=True)
-    n_words = np.maximum(words.counts, 1)
-    owners, counts = occurrences(words.owners, words.codes)
-    commonest = np.ones(len(texts))
-    np.maximum.at(commonest, owners, counts)
-    pairs = words.codes[1:].astype(np.uint32) * np.uint32(2654435761) + words.codes[:-1].astype(np.uint32)
-    pair_owners, pair_counts = occurrences(words.owners[1:], pairs)
-    lines, duplicate_lines = repeated_lines(texts)
-    features = [
-        *shares,
-        np.log(n_words),
-        np.log1p(words.per_text(pc.utf8_length(words.vocabulary).to_numpy()[words.codes]) / n_words),
-        np.bincount(owners, minlength=len(texts)) / n_words,
-        (commonest - 1) / n_words,
-        np.bincount(pair_owners, pair_counts - 1, len(texts)) / n_words,
-        duplicate_lines / np.maximum(lines, 1),
-    ]
-    return np.column_stack(features).astype(np.float32), words.counts > 0
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches):
-        features, has_words = text_features(batch["text"])
-        rows = lists_of(features.ravel(), np.full(len(batch), _N_FEATURES))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "features": rows}).filter(has_words)
+def acceptance_over(examples: DataFrame, candidates: list[np.ndarray]) -> list[Acceptance]:
+    """For each candidate's weights, how all rows' ``features`` fare. Only the totals reach this process."""
+    sums = examples.mapInArrow(partial(_sum_acceptance, candidates=candidates), "cell long, value double")
+    totals = sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
+    return [Acceptance.of(part) for part in np.split(totals, len(candidates))]
 
 
-def _sample(examples: DataFrame, count: int, limit: int) -> np.ndarray:
-    """The features of at most ``limit`` of ``count`` rows. A filter first keeps the tasks' results small."""
-    luck = F.shiftrightunsigned(F.xxhash64("doc_id", "features"), 1) / 2.0**63
-    drawn = examples.where(luck <= (1.2 * limit + 100) / count).orderBy(luck).limit(limit).select("features").toArrow()
-    return pc.list_flatten(drawn["features"]).to_numpy().reshape(-1, _N_FEATURES).astype(float)
+def non_negative_risk(good: Acceptance, unlabelled: Acceptance, prior: float) -> float:
+    """The expected share of texts that are misjudged, under the sigmoid loss."""
+    return prior * (1 - good.mean) + max(unlabelled.mean - prior * good.mean, 0.0)
 
 
-def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, settings: TrainingSettings) -> QualityModel:
-    """Minimise the non-negative risk under the sigmoid loss, by Adam on standardised features."""
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
-    positive, unlabelled = (
-        np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positive, unlabelled)
-    )
-    weights, momentum, energy = np.zeros((3, _N_FEATURES + 1))
-    for step in range(1, settings.steps + 1):
-        accepted_positive, by_positive = _mean_score(positive, weights)
-        accepted_unlabelled, by_unlabelled = _mean_score(unlabelled, weights)
-        negative_risk = accepted_unlabelled - prior * accepted_positive
-        by_negative = by_unlabelled - prior * by_positive
-        gradient = -prior * by_positive + (by_negative if negative_risk >= 0 else 0)
-        gradient[:-1] += settings.weight_decay * weights[:-1]
-        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
-        weights -= settings.learning_rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
-    return QualityModel(weights[:-1] / spread, float(weights[-1] - centre / spread @ weights[:-1]), prior)
-
-
-def _mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean score of the rows, and its gradient."""
-    scores = _sigmoid(rows @ weights)
-    return scores.mean(), scores * (1 - scores) @ rows / len(rows)
-
-
-def _estimated_prior(examples: DataFrame, model: QualityModel) -> float:
+def estimated_prior(good: Acceptance, unlabelled: Acceptance, n_good: int) -> float:
     """Above a score that only good texts reach, all texts are rarer than trusted ones by just the prior.
 
     Of all such scores the one is taken at which that ratio has the lowest upper confidence bound.
     """
-    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.weights))
-    score_bin = F.floor(_SCORE_BINS / (1 + F.exp(-sum(terms, F.lit(model.bias)))))
-    bins = examples.groupBy(score_bin.alias("bin")).agg(F.count_if("trusted"), F.count("*")).collect()
-    counts = np.cumsum([row[1:] for row in sorted(bins, reverse=True)], axis=0)
-    trusted, everything = (counts[counts[:, 0] > 0] / counts[-1]).T
-    doubt = np.sqrt(np.log(40) / (2 * counts[-1])).sum()
-    best = np.argmin((everything + doubt) / trusted)
+    trusted, everything = (np.cumsum(texts.bins[::-1]) for texts in (good, unlabelled))
+    trusted, everything = trusted[trusted > 0], everything[trusted > 0]
+    best = np.argmin((everything + np.sqrt(2 * np.log(40) / n_good)) / trusted)
     return float(min(everything[best] / trusted[best], 1.0))
 
 
+def _fit(
+    good_rows: np.ndarray, spoilt_rows: np.ndarray, examples: DataFrame, settings: TrainingSettings
+) -> tuple[np.ndarray, float]:
+    """The weights and the prior. A step minimises the linearised risk, within a region that the curvature shapes."""
+    decay = settings.weight_decay * np.append(good_rows.std(axis=0) + 0.05, 1e-3) ** 2
+    prior = _FIRST_PRIOR
+    lengths, candidates = [1.0], [np.zeros(N_FEATURES + 1)]
+    for step in range(settings.steps):
+        known = [[Acceptance.of(Acceptance.sums(rows, w)) for w in candidates] for rows in (good_rows, spoilt_rows)]
+        trials = list(zip(lengths, candidates, *known, acceptance_over(examples, candidates), strict=True))
+        losses = [
+            non_negative_risk(good, unlabelled, prior) + settings.garbled_weight * spoilt.mean + decay @ weights**2 / 2
+            for _, weights, good, spoilt, unlabelled in trials
+        ]
+        length, weights, good, spoilt, unlabelled = trials[np.argmin(losses)]
+        if step >= min(_STEPS_WITH_FIRST_PRIOR, settings.steps - 1):
+            prior = estimated_prior(good, unlabelled, len(good_rows)) if settings.prior is None else settings.prior
+
+        metric = unlabelled.curvature + settings.garbled_weight * spoilt.curvature + np.diag(decay)
+        smooth = settings.garbled_weight * spoilt.gradient + decay * weights - prior * good.gradient
+        on_bad, by_bad = unlabelled.mean - prior * good.mean, unlabelled.gradient - prior * good.gradient
+        first, second = np.linalg.solve(metric, np.column_stack([smooth, by_bad])).T
+        lengths = [length * factor for factor in _STEP_FACTORS]
+        # The risk on bad texts is pursued only as far as it would stay above zero.
+        shares = np.clip((on_bad / np.array(lengths) - by_bad @ first) / max(by_bad @ second, 1e-30), 0, 1)
+        candidates = [weights - size * (first + share * second) for size, share in zip(lengths, shares, strict=True)]
+        lengths, candidates = [lengths[0], *lengths], [weights, *candidates]
+    return candidates[0], prior
+
+
+def _trusted_sample(texts: DataFrame, count: int, familiarity: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of at most ``limit`` of ``count`` texts, as they are and garbled."""
+    luck = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    likely = texts.where(luck <= (1.1 * limit + 100) / count).mapInArrow(
+        partial(_describe, familiarity=familiarity, also_garbled=True),
+        "doc_id long, features array<float>, garbled array<float>",
+    )
+    drawn = likely.orderBy(luck).limit(limit).toArrow()
+    return _matrix(drawn["features"]), _matrix(drawn["garbled"])
+
+
+def _describe(
+    batches: Iterator[pa.RecordBatch], familiarity: np.ndarray, also_garbled: bool = False
+) -> Iterator[pa.RecordBatch]:
+    for batch in in_chunks(batches):
+        features, has_words = text_features(batch["text"], familiarity)
+        widths = np.full(len(batch), N_FEATURES)
+        columns = {"doc_id": batch["doc_id"], "features": lists_of(features.ravel(), widths)}
+        if also_garbled:
+            columns["garbled"] = lists_of(text_features(garbled(batch["text"]), familiarity)[0].ravel(), widths)
+        yield pa.record_batch(columns).filter(has_words)
+
+
+def _sum_acceptance(batches: Iterator[pa.RecordBatch], candidates: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    matrices = (_matrix(batch["features"]) for batch in batches)
+    totals = np.atleast_1d(sum((np.concatenate([Acceptance.sums(rows, w) for w in candidates]) for rows in matrices), 0.0))
+    yield pa.record_batch({"cell": np.arange(len(totals)), "value": totals})
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(features).to_numpy().reshape(-1, N_FEATURES).astype(float)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
