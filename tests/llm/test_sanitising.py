@@ -1,12 +1,16 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
+import pytest
+
 from tests.llm.samples import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns
 from yieldmap.llm.queries import personal_data
-from yieldmap.llm.sanitising import DisclosurePolicy, sanitise
+from yieldmap.llm.sanitising import DisclosurePolicy, revealing_terms, sanitise
 
 
 def passes_luhn(digits):
@@ -114,6 +118,40 @@ def test_a_name_far_from_its_address_still_counts_as_occurring_with_it(spark):
         assert found[n]["sanitised"] == re.sub(r"\w+@example.org", "[EMAIL]", text).replace("Zorblat", "[REMOVED]")
 
 
+def test_a_name_that_is_never_near_its_address_goes(spark):
+    rng = random.Random(8)
+    common = prose(rng, 3000).split()
+    filler = [" ".join(rng.choices(common, k=400)) for _ in range(330)]
+    texts = [*(f"Zorblat {text} q7@example.org" for text in filler[:30]), *filler[30:]]
+    found = by_id(sanitise(documents_of(spark, texts)))
+    assert [found[n]["sanitised"] for n in range(330)] == [f"[REMOVED] {t} [EMAIL]" for t in filler[:30]] + filler[30:]
+
+
+def test_near_copies_convict_nothing(spark):
+    rng, base = random.Random(9), "the photosynthesis lecture is at 10.0.0.7"
+    copies = [base, f"{base} today", f"so {base}", *(f"{base} {prose(rng, 1)}" for _ in range(200))]
+    found = by_id(sanitise(documents_of(spark, [*copies, *(prose(rng, 40) for _ in range(900))])))
+    assert [found[n]["sanitised"] for n in range(len(copies))] == [text.replace("10.0.0.7", "[IP]") for text in copies]
+
+
+def test_disclosures_equal_a_count_of_all_terms_with_all_entities(spark):
+    rng, texts = random.Random(10), []
+    for _ in range(600):
+        people = rng.sample(range(25), rng.choice([0, 1, 1, 2]))
+        names = [f"name{n}" for n in [*people, rng.randrange(80)] if rng.random() < 0.8]
+        texts.append(" ".join([*names, prose(rng, 20), *(f"p{n}@example.org" for n in people)]))
+    held = [(set(re.findall(r"\w+", text)), set(re.findall(r"\w+@", text))) for text in texts]
+    with_term, with_entity = (Counter(item for sets in held for item in sets[side]) for side in (0, 1))
+    expected = {}
+    for (term, entity), both in Counter((t, e) for terms, entities in held for t in terms for e in entities).items():
+        information = math.log(600 / with_entity[entity])
+        disclosure = math.log(600 * both / (with_term[term] * with_entity[entity])) / information
+        if both >= 3 and both * information >= math.log(600) and disclosure >= 0.7:
+            expected[term] = max(disclosure, expected.get(term, 0))
+    found = revealing_terms(documents_of(spark, texts), DisclosurePolicy(min_novelty=0, generalise_from=0.7))
+    assert len(expected) >= 50 and {row.term: row.disclosure for row in found.collect()} == pytest.approx(expected)
+
+
 def test_the_report_on_the_sample_documents(spark, data_dir):
     found = by_id(personal_data(spark, data_dir))
     for document in sample_rows(data_dir, "documents"):

@@ -1,11 +1,12 @@
 """Removing personal data, and the terms that give it away, in DataFrame operations only.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Deleting those is
-not enough when a name or handle stands beside one so reliably that it identifies it. Following Sánchez
+not enough when a name or handle occurs with one so reliably that it identifies it. Following Sánchez
 and Batet (C-sanitized, 2016), a term's disclosure of an entity is their pointwise mutual information
 as a share of the entity's information content. It is 1 if the term occurs with nothing else.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -80,14 +81,16 @@ ENTITY_KINDS = tuple(_KINDS)
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term is weighed against an entity if it stands within ``context_chars`` of it in ``min_contexts``
-    different texts, so that neither chance nor copies of one text convict it. Its disclosure then counts
-    every document that holds both, at any distance. From a disclosure of ``generalise_from`` the term is
-    replaced by the kind of entity it hints at, and from ``remove_from`` by a mark that says nothing.
+    Terms and entities occur together if one document holds both, at any distance. Neither chance nor copies
+    of one text may convict a term, so the two must share ``min_contexts`` texts of different wording, and
+    enough that chance would give no such case in the whole corpus. A wording is different if at least
+    ``min_novelty`` of its word pairs are in no earlier text about the entity. From a disclosure of
+    ``generalise_from`` the term is replaced by the kind of entity it hints at, and from ``remove_from`` by a
+    mark that says nothing.
     """
 
-    context_chars: int = 48
     min_contexts: int = 3
+    min_novelty: float = 1 / 3
     generalise_from: float = 0.95
     remove_from: float = 0.999
 
@@ -96,31 +99,30 @@ def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     """The lower-cased terms that disclose an entity: ``term``, ``disclosure`` and the entity's ``kind``.
 
     Probabilities are shares of all documents, whose ids must be unique. An entity that every document
-    holds carries no information, so nothing discloses it.
+    holds carries no information, so nothing discloses it. Entities in too few texts, and terms that are too
+    common to disclose one even if they shared all its documents, are never paired; that loses nothing.
     """
-    hashed = documents.withColumn("context", F.xxhash64("text"))
-    mentions = hashed.select("doc_id", "context", F.inline_outer(_mentions(text_or_empty(), policy.context_chars)))
-    mentions = stored(mentions.where(F.col("entity").isNotNull()), "mentions")
-    near = mentions.withColumn("term", F.explode("terms"))
-    pairs = near.groupBy("kind", "entity", "term").agg(F.countDistinct("context").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= policy.min_contexts).drop("contexts"), "co-occurrences")
-    holders = mentions.select("doc_id", "kind", "entity").distinct()
-    entities = holders.groupBy("kind", "entity").agg(F.count("*").alias("with_entity"))
-    terms = _held_terms(documents).groupBy("term").agg(F.count("*").alias("with_term"))
-    counts = look_up(look_up(pairs, entities, ["kind", "entity"]), terms, ["term"], "inner")
-    information = F.log(documents.count() / F.col("with_entity"))
+    n_documents = max(documents.count(), 1)
+    information = F.log(n_documents / F.col("with_entity"))
+    contexts = F.count_if("is_novel").alias("contexts")
+    is_supported = F.col("contexts") >= policy.min_contexts
 
     def disclosure(with_both: Column) -> Column:
         return F.try_divide(F.log(with_both / F.col("with_term")) + information, information)
 
-    # A term too common to disclose an entity even if it shared all its documents need not be counted with it.
-    at_most = disclosure(F.least("with_entity", "with_term"))
-    suspects = stored(counts.where(at_most >= policy.generalise_from), "suspect-terms")
-    held = _held_terms(documents).join(broadcast_if_small(suspects), "term")
-    together = look_up(held, holders, ["doc_id", "kind", "entity"], "left_semi")
-    shared = together.groupBy(*suspects.columns).agg(F.count("*").alias("with_both"))
-    rated = shared.withColumn("disclosure", disclosure(F.col("with_both")))
-    revealing = rated.where(F.col("disclosure") >= policy.generalise_from)
+    holders = _holders(documents, policy)
+    held = stored(_wordings(documents, holders, policy), "wordings")
+    held = held.select("doc_id", "is_novel", F.explode("terms").alias("term"))
+    wanted = stored(held.groupBy("term").agg(contexts).where(is_supported).select("term"), "wanted-terms")
+    counted = _held_terms(documents).join(broadcast_if_small(wanted), "term", "left_semi").groupBy("term")
+    counted = counted.agg(F.count("*").alias("with_term"))
+
+    together = look_up(held, counted, ["term"], "inner").join(holders.hint("merge"), "doc_id")
+    together = together.where(disclosure(F.least("with_entity", "with_term")) >= policy.generalise_from)
+    pairs = together.groupBy("kind", "entity", "with_entity", "term", "with_term")
+    pairs = pairs.agg(disclosure(F.count("*")).alias("disclosure"), contexts)
+    is_no_chance = F.col("contexts") * information >= math.log(n_documents)
+    revealing = pairs.where(is_supported & is_no_chance & (F.col("disclosure") >= policy.generalise_from))
     return revealing.groupBy("term").agg(F.max(F.struct("disclosure", "kind")).alias("worst")).select("term", "worst.*")
 
 
@@ -134,7 +136,8 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     overlapping spans become one mark.
 
     A null text has no spans and stays null. Ids are made unique by ``one_row_per_id``. Other columns
-    are kept, except any that bear the two new names, and no documents give no rows.
+    are kept, except any that bear the two new names, and no documents give no rows. A very long text takes
+    linear time, and some 80 bytes a character while its spans are replaced.
     """
     documents = one_row_per_id(documents.drop("spans", "sanitised"))
     texts = documents.select("doc_id", "text")
@@ -156,13 +159,35 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     )
 
 
+def _holders(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``doc_id``, ``kind``, ``entity`` and the number of documents ``with_entity``, where these are enough."""
+    mentions = documents.select("doc_id", F.inline_outer(_entities_in(text_or_empty())))
+    mentions = stored(mentions.where(F.col("entity").isNotNull()), "mentions")
+    counts = mentions.groupBy("kind", "entity").agg(F.count("*").alias("with_entity"))
+    repeated = counts.where(F.col("with_entity") >= policy.min_contexts)
+    return stored(look_up(mentions, repeated, ["kind", "entity"], "inner"), "holders")
+
+
+def _wordings(documents: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each holder's different ``terms``, and whether it ``is_novel`` among the texts about its commonest entity."""
+    subjects = holders.groupBy("doc_id").agg(F.xxhash64(F.max(F.struct("with_entity", "kind", "entity"))).alias("about"))
+    words = documents.join(broadcast_if_small(subjects), "doc_id").withColumn("words", _words_in(F.col("text")))
+    words = stored(words.drop("text"), "holder-words")
+    pairs = F.transform("words", lambda word, place: F.xxhash64("about", word, F.get("words", place + 1)))
+    hashed = words.select("doc_id", F.array_distinct("words").alias("terms"), F.array_distinct(pairs).alias("pairs"))
+    firsts = hashed.select("doc_id", F.explode_outer("pairs").alias("pair")).groupBy("pair")
+    firsts = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("new_pairs"))
+    is_novel = F.zeroifnull("new_pairs") >= policy.min_novelty * F.size("pairs")
+    return hashed.join(firsts.hint("merge"), "doc_id", "left").select("doc_id", "terms", is_novel.alias("is_novel"))
+
+
 def _held_terms(documents: DataFrame) -> DataFrame:
     """One row per document and each different term in it."""
-    return documents.select("doc_id", F.explode_outer(_terms_in(text_or_empty())).alias("term"))
+    return documents.select("doc_id", F.explode_outer(F.array_distinct(_words_in(text_or_empty()))).alias("term"))
 
 
-def _terms_in(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+def _words_in(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
 def _spans(text: Column, pattern: str, kind: str, substitute_for: Callable[[Column], Column]) -> Column:
@@ -219,25 +244,14 @@ def _between(characters: Column, start: Column, end: Column) -> Column:
     return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
 
 
-def _mentions(text: Column, reach: int) -> Column:
-    """``(kind, entity, terms)`` for each entity in a text, with the whole terms within ``reach`` of it."""
+def _entities_in(text: Column) -> Column:
+    """The different ``(kind, entity)`` in a text."""
 
-    def mention(characters: Column, span: Column) -> Column:
-        start, end = span["start"], span["end"]
-        before = _between(characters, F.greatest(start - reach - 1, F.lit(0)), start)
-        after = _between(characters, end, end + reach + 1)
-        before = F.when(start > reach, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
-        after = F.when(F.length(after) > reach, F.regexp_replace(after, rf"{_TERM}\z", "")).otherwise(after)
+    def entity(span: Column) -> Column:
         normal_forms = (F.when(span["kind"] == name, kind.normal(span["value"])) for name, kind in _KINDS.items())
-        entity = F.coalesce(*normal_forms)
-        terms = _terms_in(F.concat_ws(" ", before, after))
-        return F.struct(span["kind"].alias("kind"), entity.alias("entity"), terms.alias("terms"))
-
-    def all_of(spans: Column) -> Column:
-        each = let(F.split(text, ""), lambda characters: F.transform(spans, lambda span: mention(characters, span)))
-        return F.when(F.size(spans) > 0, each)
+        return F.struct(span["kind"].alias("kind"), F.coalesce(*normal_forms).alias("entity"))
 
-    return let(_entity_spans(text), all_of)
+    return F.array_distinct(F.transform(_entity_spans(text), entity))
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
