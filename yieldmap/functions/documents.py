@@ -11,6 +11,8 @@ _CORRUPT = "_corrupt_text"
 _END_MARK = f"_end_{secrets.token_hex(8)}"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# What lies before the next string that is a value and no name.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -48,13 +50,18 @@ def json_object(text: Column | str, schema: StructType) -> Column:
     return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap), 0)
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object."""
+    return json_object(text, StructType().add("any_field", StringType())).isNotNull()
+
+
 def with_numbers_as_written(text: Column) -> Column:
     """JSON text whose numbers survive being read as text. Spark would make ``650.5`` of ``650.50``.
 
     Only the few texts that may hold such a number are rewritten, by quoting theirs.
     """
     may_change = text.rlike(r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])")
-    return F.when(may_change, _quoted(text, _NUMBER, "")).otherwise(text)
+    return F.when(may_change, _replaced(text, _NUMBER, '"$2"')).otherwise(text)
 
 
 def with_tagged_strings(text: Column) -> Column:
@@ -62,18 +69,35 @@ def with_tagged_strings(text: Column) -> Column:
 
     Read as text, a string can then be told from any other value, even if it holds JSON itself.
     """
-    return F.regexp_replace(text, rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+)"({_STRING_REST})', '$1"s$2')
+    return F.regexp_replace(text, f'{_UP_TO_STRING_VALUE}"({_STRING_REST})', '$1"s$2')
 
 
 def with_tagged_leaves(text: Column) -> Column:
     """Like ``with_tagged_strings``; numbers and booleans become strings too, as written, after an ``l``."""
-    return _quoted(with_tagged_strings(text), f"{_NUMBER}|true|false", "l")
+    return _replaced(with_tagged_strings(text), f"{_NUMBER}|true|false", '"l$2"')
+
+
+def without_tags(text: Column) -> Column:
+    """The JSON text that ``with_tagged_leaves`` was given."""
+    return F.regexp_replace(text, f'{_UP_TO_STRING_VALUE}(?:(")s({_STRING_REST})|"l([^"]*+)")', "$1$2$3$4")
+
+
+def skeleton(text: Column) -> Column:
+    """JSON text with every leaf replaced by a sample of its kind. Integers that may not fit 64 bits stay."""
+    emptied = F.regexp_replace(text, f'{_UP_TO_STRING_VALUE}"{_STRING_REST}', '$1""')
+    return _replaced(_replaced(emptied, r"-?[0-9]++[.eE][-+.eE0-9]++", "0.5"), r"-?[0-9]{1,18}+", "0")
+
+
+def literals_in(text: Column) -> Column:
+    """The numbers and booleans in JSON text, as written."""
+    return F.regexp_extract_all(F.regexp_replace(text, f'"{_STRING_REST}', ""), F.lit(f"{_NUMBER}|true|false"), 0)
 
 
-def _quoted(text: Column, literal: str, tag: str) -> Column:
-    """Quote the values that match ``literal``. Each match goes on from the last, and so never starts in a string."""
-    skipped = rf'(?:"{_STRING_REST}|(?!{literal})[^"])*+'
-    return F.regexp_replace(text, rf"\G({skipped})({literal})(?=\s*+[,}}\]])", f'$1"{tag}$2"')
+def _replaced(text: Column, literal: str, replacement: str) -> Column:
+    """Replace the values that match ``literal``. Each match goes on from the last, and so never starts in a string."""
+    value = rf"(?:{literal})(?=\s*+[,}}\]])"
+    skipped = rf'(?:"{_STRING_REST}|[^-+.\w"]++|(?!{value})[-+.\w]++)*+'
+    return F.regexp_replace(text, rf"\G(?<skipped>{skipped})({value})", f"${{skipped}}{replacement}")
 
 
 def message_digest(key: Column | str, value: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates a costly expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def once(value: Column) -> Column:
 def fields_once(record: Column) -> Column:
     """Like ``once``, for use in a ``select``, where each field of the struct becomes a column."""
     return F.inline(F.array(record))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body, or a lambda in it, uses it."""
+    return F.transform(F.array(value), body)[0]

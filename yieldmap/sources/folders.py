@@ -1,5 +1,7 @@
 """Looking into folders on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -34,6 +36,28 @@ def small_file_text(spark: SparkSession, file: str) -> str | None:
         stream.close()
 
 
+def write_small_file(spark: SparkSession, file: str, text: str) -> None:
+    """Create a file of a few lines, which appears whole or not at all. One that exists is left as it is."""
+    file_system, path = _located(spark, file)
+    if file_system.exists(path):
+        return
+    draft = f"{file}.{uuid.uuid4().hex}.draft"
+    stream = file_system.create(_located(spark, draft)[1])
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    hand_over(spark, draft, file)
+
+
+def hand_over(spark: SparkSession, draft: str, final: str) -> None:
+    """Give a finished file or folder its unused final name, in one step wherever renaming is one."""
+    file_system, target = _located(spark, final)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_located(spark, draft)[1], target):
+        raise OSError(f"{draft} could not be renamed to {final}.")
+
+
 def _statuses(spark: SparkSession, pattern: str) -> list:
     file_system, path = _located(spark, pattern)
     return list(file_system.globStatus(path) or [])
