@@ -1,12 +1,20 @@
 """A document collection behind any Spark connector."""
 
 import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Times keep their microseconds, and no field of a document is taken for the reader's column of corrupt records.
+JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "columnNameOfCorruptRecord": f"_corrupt_{uuid.uuid4().hex}",
+}
+
 
 @dataclass(frozen=True)
 class DocumentCollection:
@@ -23,7 +31,7 @@ class DocumentCollection:
     @classmethod
     def json_folder(cls, path: str) -> "DocumentCollection":
         """A folder of JSON documents that keeps times to the microsecond."""
-        return cls("json", {"path": path, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        return cls("json", {"path": path, **JSON_OPTIONS})
 
     def append(self, rows: DataFrame) -> None:
         """Add one document per row; earlier documents stay."""
