@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import box, frame
 from yieldmap.catalog import jobs
+from yieldmap.operators import geocoding
 from yieldmap.operators.containment import containing_areas, index_areas
 from yieldmap.operators.joins import attach
 from yieldmap.sources.rental_files import documents_in
@@ -56,6 +57,16 @@ def test_repairing_postcodes_goes_back_to_neither_the_listings_nor_the_outlines(
     assert not re.search("listings.parquet|postcode_areas.parquet", plan_of(jobs()["repair_postcodes"](spark, odd_dir)))
 
 
+def test_repairing_postcodes_reads_and_stores_only_four_columns(spark, odd_dir, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    tables, store = [], geocoding.stored
+    monkeypatch.setattr(geocoding, "stored", lambda rows, purpose: tables.append(rows) or store(rows, purpose))
+    jobs()["repair_postcodes"](spark, odd_dir)
+    (listings,), needed = tables, ["listing_id", "zipcode", "latitude", "longitude"]
+    assert re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan_of(listings))[1]) == needed
+    assert listings.columns == [*needed, "postal_code", "method"]
+
+
 def test_groups_are_trimmed_before_they_are_shuffled(spark, odd_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(jobs()["listing_review_sample"](spark, odd_dir)))
 

@@ -17,7 +17,7 @@ from yieldmap.operators.cleaning import only_points
 from yieldmap.operators.containment import index_areas, lowest_containing
 from yieldmap.operators.joins import attach
 from yieldmap.operators.proximity import nearest_sites
-from yieldmap.workspace import materialise
+from yieldmap.workspace import materialise, stored
 
 Geocoder = Callable[[DataFrame], DataFrame]
 
@@ -72,14 +72,15 @@ def nearest_address(points: DataFrame, address_points: DataFrame, max_m: float =
 def with_repaired_postcode(listings: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Add each listing's normalised ``postal_code`` and the ``method`` that gave it. No row is lost.
 
-    A full ``zipcode`` is ``kept`` and one inside a longer text is ``extracted``. The listings are read
-    and parsed once. Only the others are shuffled, and the geocoder sees each of their locations once.
-    What it cannot place is ``unresolved``, even if the text held the four digits.
+    A full ``zipcode`` is ``kept`` and one inside a longer text is ``extracted``. Only the others are
+    shuffled, and the geocoder sees each of their locations once. What it cannot place is ``unresolved``, even
+    if the text held the four digits. The listings are read once, into a scratch table, so pass only the
+    columns that are needed.
     """
     read = listings.withColumn("_full", once(full_postcode("zipcode")))
     from_text = F.coalesce("_full", embedded_postcode("zipcode"))
     method = F.when(F.col("_full").isNotNull(), "kept").otherwise("extracted")
-    read = materialise(read.withColumns({"postal_code": from_text, "method": method}).drop("_full"))
+    read = stored(read.withColumns({"postal_code": from_text, "method": method}).drop("_full"), "listings")
     stated = read.where(F.col("postal_code").isNotNull())
 
     broken = read.where(F.col("postal_code").isNull()).drop("method")

@@ -7,7 +7,7 @@ It may leave keys out. A task that is retried asks again, so a resolver must be
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,7 +26,7 @@ _REPLY = StructType([StructField("address", StringType())])
 
 
 def calling(ask: Callable[..., str | None], max_tasks: int) -> Resolver:
-    """Resolve keys with ``ask(*key)`` from at most ``max_tasks`` tasks, to respect a rate limit.
+    """Resolve keys with ``ask(*key)`` from at most ``max_tasks`` tasks. For a limit on the rate, see ``pacing``.
 
     An exception becomes that key's ``error`` and does not stop the job.
     """
@@ -85,7 +85,7 @@ def resolve_once(
     due = keys.dropna().distinct().withColumn("attempts", F.lit(1))
     if answers.exists():
         earlier = _last_answers(answers, names)
-        failed = earlier.where(F.col("error").isNotNull() | json_object("body", _REPLY).isNull())
+        failed = earlier.where(has_failed())
         again = failed.join(due, names, "left_semi").select(*names, (F.col("attempts") + 1).alias("attempts"))
         due = due.join(earlier, names, "left_anti")
         due = due.unionByName(again) if retry_failed else due
@@ -94,6 +94,11 @@ def resolve_once(
     return _last_answers(answers, names)
 
 
+def has_failed() -> Column:
+    """Whether a request has an ``error``, or a ``body`` that is no JSON object."""
+    return F.col("error").isNotNull() | json_object("body", _REPLY).isNull()
+
+
 def read_postcode_replies(answers: DataFrame) -> DataFrame:
     """Turn a geocoding service's replies into ``outcome`` (found, miss or error), ``postcode`` and ``error_text``."""
     parsed = answers.withColumn("_reply", once(json_object("body", _REPLY)))
@@ -109,15 +114,15 @@ def read_postcode_replies(answers: DataFrame) -> DataFrame:
     )
 
 
-def by_service(resolver: Resolver, answers: IncrementalTable, retry_failed: bool = False) -> Geocoder:
-    """Geocode through a service that replies like ``{"address": {"postcode": "1003 KW"}}``."""
+def found_postcodes(answers: DataFrame) -> DataFrame:
+    """A service's replies about coordinates, in the form that a geocoder returns."""
+    found = read_postcode_replies(answers).where(F.col("outcome") == "found")
+    return found.select(*COORDINATES, "postcode", F.lit("service").alias("method"))
 
-    def geocode(coordinates: DataFrame) -> DataFrame:
-        replies = read_postcode_replies(resolve_once(coordinates, resolver, answers, retry_failed))
-        found = replies.where(F.col("outcome") == "found")
-        return found.select(*COORDINATES, "postcode", F.lit("service").alias("method"))
 
-    return geocode
+def by_service(resolver: Resolver, answers: IncrementalTable, retry_failed: bool = False) -> Geocoder:
+    """Geocode through a service that replies like ``{"address": {"postcode": "1003 KW"}}``."""
+    return lambda coordinates: found_postcodes(resolve_once(coordinates, resolver, answers, retry_failed))
 
 
 def _last_answers(answers: IncrementalTable, names: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from yieldmap.operators.cleaning import (
     parse_listing_numbers,
     standardise_rentals,
 )
-from yieldmap.operators.geocoding import Geocoder, with_repaired_postcode
+from yieldmap.operators.geocoding import COORDINATES, Geocoder, with_repaired_postcode
 from yieldmap.operators.quality import enforce, validate
 from yieldmap.plans.checks import COST_CHECKS
 from yieldmap.plans.inputs import map_geocoder
@@ -36,9 +36,9 @@ def repaired_listings(raw_listings: DataFrame, geocoder: Geocoder, defects: Obse
     """
     typed = parse_listing_numbers(raw_listings)
     typed = typed.observe(defects, *listing_defects()) if defects else typed
-    repaired = with_repaired_postcode(drop_violations(typed, inconsistent_private_room()), geocoder)
-    row_id = [name for name in raw_listings.columns if name == "listing_id"]
-    return repaired.withColumn("zipcode", F.col("postal_code")).select(*row_id, *NARROW_LISTING_COLUMNS)
+    columns = [*(name for name in raw_listings.columns if name == "listing_id"), *NARROW_LISTING_COLUMNS]
+    consistent = drop_violations(typed, inconsistent_private_room()).select(*columns, *COORDINATES)
+    return with_repaired_postcode(consistent, geocoder).withColumn("zipcode", F.col("postal_code")).select(columns)
 
 
 def listing_defects() -> list[Column]:

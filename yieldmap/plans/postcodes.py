@@ -1,5 +1,6 @@
 """Finding, repairing and doubting the listings' postcodes."""
 
+import math
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from yieldmap.operators.geocoding import COORDINATES, nearest_address, score_geo
 from yieldmap.operators.income import pooled_count, pooled_mean, repaired_income_totals, with_listing_income
 from yieldmap.operators.joins import attach
 from yieldmap.operators.lookup import Resolver, from_nth_reply, from_reply_log, read_postcode_replies, resolve_once
+from yieldmap.operators.pacing import Pace, Service, request_all
+from yieldmap.operators.ranking import top_k_per_group
 from yieldmap.plans.inputs import address_geocoder, map_geocoder, outline_geocoder, service_geocoder
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.tables import read_table
@@ -68,7 +71,8 @@ def geocode_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's postcode from its text, its outline or its nearest address, and which of them gave it."""
-    repaired = with_repaired_postcode(read_table(spark, data_dir, "listings"), map_geocoder(spark, data_dir))
+    listings = read_table(spark, data_dir, "listings").select("listing_id", "zipcode", *COORDINATES)
+    repaired = with_repaired_postcode(listings, map_geocoder(spark, data_dir))
     return repaired.select("listing_id", F.col("postal_code").alias("postcode"), "method")
 
 
@@ -107,9 +111,7 @@ def retry_failed_lookups(
     """
     replies = read_table(spark, data_dir, "geocoder_replies")
     stored = IncrementalTable(spark, f"{work_dir or scratch_folder(spark, 'lookup')}/geocoder_answers")
-    listings = read_table(spark, data_dir, "listings")
-    broken = listings.where(F.coalesce(full_postcode("zipcode"), embedded_postcode("zipcode")).isNull())
-    broken = materialise(broken.select("listing_id", *COORDINATES))
+    broken = materialise(_without_postcode(spark, data_dir).select("listing_id", *COORDINATES))
     for run in range(1, runs + 1):
         service = resolver or from_nth_reply(replies, run)
         answers = resolve_once(broken.select(*COORDINATES), service, stored, retry_failed=True)
@@ -121,6 +123,34 @@ def retry_failed_lookups(
     )
 
 
+def pace_geocoder_requests(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service | None = None,
+    pace: Pace | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Ask a service about the point of every listing without a postcode, within its rate, and list each request.
+
+    Without a ``service`` this is a rehearsal, in which a point's n-th request gets its n-th logged reply. Without a
+    ``pace``, a third of the points may be asked about in a second. A run goes on from the log in ``work_dir``.
+    """
+    points = materialise(_without_postcode(spark, data_dir).select(*COORDINATES).dropna().distinct())
+    pace = pace or Pace(per_second=math.ceil(points.count() / 3) or 1)
+    log = IncrementalTable(spark, f"{work_dir or scratch_folder(spark, 'lookup')}/geocoder_requests")
+
+    def with_logged_reply(requests: DataFrame) -> DataFrame:
+        replies = read_table(spark, data_dir, "geocoder_replies")
+        in_turn = top_k_per_group(replies, COORDINATES, ["request_id"], pace.attempts, "attempt_no")
+        return requests.join(in_turn.select(*requests.columns, F.col("body").alias("logged")), requests.columns, "left")
+
+    if service:
+        requests = request_all(points, service, log, pace)
+    else:
+        requests = request_all(points, lambda latitude, longitude, logged: logged, log, pace, with_logged_reply)
+    return read_postcode_replies(requests).select(*COORDINATES, "attempt_no", "outcome", "postcode", "asked_at")
+
+
 def postcode_location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that lie in some postcode's outline, but not in that of the full postcode they state."""
     listings = only_points(only_full_postcodes(read_table(spark, data_dir, "listings"), "zipcode"))
@@ -193,5 +223,10 @@ def geocoder_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _without_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    listings = read_table(spark, data_dir, "listings")
+    return listings.where(F.coalesce(full_postcode("zipcode"), embedded_postcode("zipcode")).isNull())
+
+
 def _containing_postcodes(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
     return containing_areas(points, index_areas(read_table(spark, data_dir, "postcode_areas"), "postcode"), "postcode")

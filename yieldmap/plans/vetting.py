@@ -9,7 +9,7 @@ from yieldmap.functions.income import PLAUSIBLE_PRICE, PLAUSIBLE_RENT, rental_in
 from yieldmap.functions.numbers import whole_amount
 from yieldmap.functions.postcodes import postcode_key
 from yieldmap.operators.cleaning import RENTAL_COSTS, fill_missing_costs, only_full_postcodes, parse_amounts
-from yieldmap.operators.geocoding import with_repaired_postcode
+from yieldmap.operators.geocoding import COORDINATES, with_repaired_postcode
 from yieldmap.operators.income import (
     income_totals,
     pooled_mean,
@@ -118,7 +118,8 @@ def _vetted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     repeats = duplicate_listings(spark, data_dir).where(F.col("listing_id") != F.col("group_id"))
     listings = with_listing_income(read_table(spark, data_dir, "listings"))
     plausible = listings.where(F.col("price").between(*PLAUSIBLE_PRICE) & (F.col("income") > 0))
-    repaired = with_repaired_postcode(plausible, outline_geocoder(spark, data_dir))
+    needed = plausible.select("listing_id", "income", "zipcode", *COORDINATES)
+    repaired = with_repaired_postcode(needed, outline_geocoder(spark, data_dir))
     return repaired.join(repeats, "listing_id", "left_anti")
 
 
