@@ -3,21 +3,23 @@
 import math
 import posixpath
 from collections.abc import Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmap.functions.numbers import first_number
 from yieldmap.functions.postcodes import postcode_key
 from yieldmap.operators.cleaning import RENTAL_COSTS
 from yieldmap.operators.income import with_rental_income
 from yieldmap.operators.sequences import latest_per_key
 from yieldmap.sources.archive import restore_named_files
 from yieldmap.sources.incremental import IncrementalTable
-from yieldmap.sources.rental_files import DOCUMENT_FIELDS, documents_in, read_json_lines, with_rental_id
+from yieldmap.sources.json_files import read_json_lines
+from yieldmap.sources.keyed import KeyedTable
+from yieldmap.sources.rental_files import DOCUMENT_FIELDS, documents_in, with_rental_id
 from yieldmap.sources.tables import read_table
-from yieldmap.workspace import materialise, scratch_folder
+from yieldmap.workspace import scratch_folder, stored
 
 
 class AdvertStore:
@@ -29,9 +31,8 @@ class AdvertStore:
     _VERSION = ("crawled_at", "is_delivered", "arrival_no")
     _FIELDS = tuple(name for name in DOCUMENT_FIELDS if name != "_id")
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._latest = partial(latest_per_key, keys=["rental_id"], order=self._VERSION)
-        self._table = IncrementalTable(spark, root, self._latest, keys=["rental_id"])
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        self._table = KeyedTable(spark, root, ["rental_id"], self._VERSION, buckets)
 
     def initialise(self, rentals: DataFrame) -> None:
         """Start the store from the stored visits, unless it was started before."""
@@ -39,15 +40,20 @@ class AdvertStore:
 
     def upsert(self, lines: DataFrame) -> None:
         """Merge delivered JSON lines. Only their adverts' versions are compared, and only the winners written."""
+        self._table.commit(self.winners_among(lines))
+
+    def winners_among(self, lines: DataFrame) -> DataFrame:
+        """The delivered versions that are new or beat the stored one. No stored row is shuffled to find them."""
         documents = documents_in(lines, F.col("raw_line"), tuple(DOCUMENT_FIELDS))
-        delivered = materialise(self._versions(documents, True, "line_id"))
-        stored = self._table.read_for(delivered, ["rental_id", *self._VERSION, "origin"])
-        stored = stored.select("rental_id", F.struct(*self._VERSION).alias("stored"), "origin")
+        compared = self._table.with_stored(stored(self._versions(documents, True, "line_id"), "delivery"), ["origin"])
         is_new = F.col("stored").isNull()
-        is_later = F.struct(*self._VERSION) > F.col("stored")
-        winners = delivered.join(stored, "rental_id", "left").where(is_new | is_later)
-        origin = F.when(is_new | (F.col("origin") == "inserted"), "inserted").otherwise("updated")
-        self._table.commit(winners.withColumn("origin", origin).drop("stored"))
+        is_later = F.struct(*self._VERSION) > F.col("stored").dropFields("origin")
+        origin = F.when(is_new | (F.col("stored.origin") == "inserted"), "inserted").otherwise("updated")
+        return compared.where(is_new | is_later).withColumn("origin", origin).drop("stored")
+
+    def with_stored(self, adverts: DataFrame, *fields: str) -> DataFrame:
+        """Add the struct ``stored``, with these fields and ``crawled_at``, to rows that name a ``rental_id``."""
+        return self._table.with_stored(adverts, fields)
 
     def read(self) -> DataFrame:
         return self._table.read().select("rental_id", *self._FIELDS, "origin")
@@ -55,7 +61,7 @@ class AdvertStore:
     def _versions(self, rentals: DataFrame, is_delivered: bool, arrival_no: str) -> DataFrame:
         identified = with_rental_id(rentals).where(F.col("rental_id").isNotNull())
         arrival = [F.lit(is_delivered).alias("is_delivered"), F.col(arrival_no).alias("arrival_no")]
-        return self._latest(identified.select("rental_id", *self._FIELDS, *arrival))
+        return latest_per_key(identified.select("rental_id", *self._FIELDS, *arrival), ["rental_id"], self._VERSION)
 
 
 class RunningAverages:
@@ -119,6 +125,20 @@ def upsert_rental_store(spark: SparkSession, data_dir: str, work_dir: str | None
     return store.read().select("rental_id", "postal_code", "rent", "crawled_at", "origin")
 
 
+def delivered_rent_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Look each delivered advert up in the store, before any merge, and say how its rent has changed."""
+    store = AdvertStore(spark, f"{work_dir or scratch_folder(spark, 'store')}/adverts")
+    store.initialise(read_table(spark, data_dir, "rentals"))
+    lines = read_table(spark, data_dir, "rental_lines")
+    documents = with_rental_id(documents_in(lines, F.col("raw_line"), ["_id", "rent"]))
+    delivered = documents.select("line_id", "rental_id", first_number("rent").alias("rent")).dropna(subset="rental_id")
+    stored_rent = first_number("stored.rent")
+    return store.with_stored(stored(delivered, "delivery"), "rent").select(
+        *("line_id", "rental_id", F.col("stored").isNotNull().alias("is_known"), "rent"),
+        *(stored_rent.alias("stored_rent"), (F.col("rent") - stored_rent).alias("rent_change")),
+    )
+
+
 def incremental_income_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the rental averages from the delivered files in three runs, the last offered the first's again."""
     inbox, files = restore_named_files(read_table(spark, data_dir, "rental_lines"))

@@ -1,11 +1,10 @@
 """A Parquet table that takes changes in numbered commits and can be read at any moment."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldmap.operators.joins import attach, broadcast_if_small
 from yieldmap.sources.folders import SUCCESS_MARKER, matching_paths
 
 # Commits lie in shelves of this many, so that finding the recent ones never lists them all.
@@ -21,15 +20,12 @@ class IncrementalTable:
     commits the folded table is saved, which bounds the work of a read; older folders are then no
     longer read and may be expired. ``merge`` must accept its own output, and each commit must be
     folded in itself. Without ``merge`` the table is append-only. There is one writer at a time.
-
-    If ``merge`` works per ``keys``, naming them lets a read shuffle only the rows that have changed.
     """
 
     spark: SparkSession
     root: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 16
-    keys: Sequence[str] = ()
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` as commit ``number``, by default the next one."""
@@ -37,30 +33,13 @@ class IncrementalTable:
         number = last + 1 if number is None else number
         if number <= last:
             return
-        rows.write.mode("overwrite").parquet(self._folder("commit", number))
+        self._write(rows, self._folder("commit", number))
         if self.merge and len(self._live_folders()) > self.snapshot_every:
-            self.read().write.mode("overwrite").parquet(self._folder("snapshot", number))
+            self._write(self._folded(), self._folder("snapshot", number))
 
     def read(self) -> DataFrame:
         """The table as of its last complete commit."""
-        oldest, *later = self._live_folders()
-        if not (self.merge and later):
-            return self.spark.read.parquet(oldest, *later)
-        if not self.keys:
-            return self.merge(self.spark.read.parquet(oldest, *later))
-        changes = self.spark.read.parquet(*later)
-        changed = broadcast_if_small(changes.select(*self.keys))
-        base = self.spark.read.schema(changes.schema).parquet(oldest)
-        folded = self.merge(attach(base, changed, self.keys, "left_semi").unionByName(changes))
-        return attach(base, changed, self.keys, "left_anti").unionByName(folded)
-
-    def read_for(self, wanted: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """The rows with one of the ``wanted`` keys, in the columns that the caller and ``merge`` need.
-
-        They are picked out before the commits are folded, so few keys shuffle few rows.
-        """
-        rows = self.spark.read.parquet(*self._live_folders()).select(*columns)
-        return self.merge(attach(rows, broadcast_if_small(wanted.select(*self.keys)), self.keys, "left_semi"))
+        return self._folded()
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows of one commit, as they were written."""
@@ -73,6 +52,16 @@ class IncrementalTable:
         """The number of the last complete commit, -1 before the first."""
         return next((number for number, _ in self._newest_first()), -1)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*folders)
+
+    def _folded(self) -> DataFrame:
+        folders = self._live_folders()
+        return self.merge(self._scan(folders)) if self.merge and len(folders) > 1 else self._scan(folders)
+
     def _live_folders(self) -> list[str]:
         """The last snapshot and the commits after it, oldest first."""
         folders = []

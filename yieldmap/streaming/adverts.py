@@ -1,14 +1,14 @@
 """Streams that follow single adverts by their message key. One advert may send much of the topic."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmap.functions.numbers import first_number
 from yieldmap.functions.times import SECONDS_PER_DAY, time_slot
 from yieldmap.operators.sequences import latest_per_key, with_previous
-from yieldmap.sources.incremental import IncrementalTable
+from yieldmap.sources.keyed import KeyedTable
 from yieldmap.streaming.base import AggregateJob, CommitJob
-from yieldmap.streaming.topic import RECORD_ID, decode_records, topic_documents
+from yieldmap.streaming.topic import RECORD_ID, advert_key, decode_records, keyed_records, topic_documents
 from yieldmap.workspace import materialise
 
 SPELL_GAP_SECONDS = 7 * SECONDS_PER_DAY
@@ -23,17 +23,19 @@ class LiveAdverts(CommitJob):
     """
 
     _FIELDS = ("postal_code", "rent", "availability")
+    _ORDER = ("msg_time", *RECORD_ID)
 
-    @staticmethod
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["msg_key"], ["msg_time", *RECORD_ID])
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_path, ["msg_key"], self._ORDER)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        records = decode_records(_keyed(batch), self._FIELDS).where(F.col("status") != "malformed")
-        return self.merge(records.select("msg_key", "msg_time", *RECORD_ID, "status", *self._FIELDS))
+        records = decode_records(keyed_records(batch), self._FIELDS).where(F.col("status") != "malformed")
+        versions = records.select("msg_key", *self._ORDER, "status", *self._FIELDS)
+        return latest_per_key(versions, ["msg_key"], self._ORDER)
 
     def result(self) -> DataFrame:
-        return super().result().where(F.col("status") == "ok").select(_advert_key(), *self._FIELDS, "msg_time")
+        return super().result().where(F.col("status") == "ok").select(advert_key(), *self._FIELDS, "msg_time")
 
 
 class RentChanges(CommitJob):
@@ -47,31 +49,29 @@ class RentChanges(CommitJob):
     _ADVERT = ("topic", "msg_partition", "msg_key")
 
     @property
-    def last_rents(self) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.folder}/last_rents", self._last_entries, keys=self._ADVERT)
+    def last_rents(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/last_rents", self._ADVERT, ["msg_offset"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        documents = topic_documents(_keyed(batch), ["rent"])
+        documents = topic_documents(keyed_records(batch), ["rent"])
         rents = documents.select(*self._ADVERT, "msg_offset", first_number("rent").alias("new_rent")).dropna()
         rents = materialise(rents)
         sequence = rents.withColumn("is_new", F.lit(True))
         if self.last_rents.exists():
-            remembered = self.last_rents.read_for(rents.select(*self._ADVERT).distinct())
-            sequence = sequence.unionByName(remembered.withColumn("is_new", F.lit(False)))
+            known = self.last_rents.with_stored(rents.select(*self._ADVERT).distinct(), ["new_rent"]).dropna()
+            sequence = sequence.unionByName(known.select(*self._ADVERT, "stored.*", F.lit(False).alias("is_new")))
         block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
         compared = with_previous(sequence, self._ADVERT, "msg_offset", block, "new_rent", "old_rent")
         return compared.where(F.col("is_new") & ~F.col("old_rent").eqNullSafe(F.col("new_rent"))).drop("is_new")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        self.last_rents.commit(self._last_entries(self.table.read_commit(batch_id).drop("old_rent")), batch_id)
+        entries = self.table.read_commit(batch_id).drop("old_rent")
+        self.last_rents.commit(latest_per_key(entries, self._ADVERT, ["msg_offset"]), batch_id)
 
     def result(self) -> DataFrame:
         alerts = super().result().where(F.col("old_rent").isNotNull())
-        return alerts.select(*RECORD_ID, _advert_key(), "old_rent", "new_rent")
-
-    def _last_entries(self, entries: DataFrame) -> DataFrame:
-        return latest_per_key(entries, self._ADVERT, ["msg_offset"])
+        return alerts.select(*RECORD_ID, advert_key(), "old_rent", "new_rent")
 
 
 class AdvertSpells(AggregateJob):
@@ -85,7 +85,7 @@ class AdvertSpells(AggregateJob):
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         return (
-            _keyed(records)
+            keyed_records(records)
             .groupBy("msg_key", time_slot("msg_time", SPELL_GAP_SECONDS).alias("slot"))
             .agg(
                 F.min("msg_time").alias("first_time"),
@@ -109,12 +109,4 @@ class AdvertSpells(AggregateJob):
                 F.sum("withdrawal_count").alias("withdrawal_count"),
             )
         )
-        return spells.select(_advert_key(), "first_time", "last_time", "record_count", "withdrawal_count")
-
-
-def _keyed(records: DataFrame) -> DataFrame:
-    return records.where(F.col("msg_key").isNotNull())
-
-
-def _advert_key() -> Column:
-    return F.make_valid_utf8(F.col("msg_key").cast("string")).alias("advert_key")
+        return spells.select(advert_key(), "first_time", "last_time", "record_count", "withdrawal_count")

@@ -25,6 +25,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.table_path = f"{folder}/table"
+        self.checkpoint_path = f"{folder}/checkpoint"
 
     def start(self, records: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume. The arguments of a trigger, such as ``processingTime``, are passed on.
@@ -32,7 +33,7 @@ class StreamJob(ABC):
         The table skips batch numbers that it has seen. Under a new checkpoint they start again from 0, and
         new records would be lost. So the folder remembers its stream's id and refuses any other.
         """
-        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/written-by-"
+        checkpoint, marker = self.checkpoint_path, f"{self.folder}/written-by-"
         owners = {path.rsplit("written-by-", 1)[1] for path in matching_paths(self.spark, f"{marker}*")}
         metadata = small_file_text(self.spark, f"{checkpoint}/metadata")
         if owners and (metadata is None or json.loads(metadata)["id"] not in owners):
@@ -74,9 +75,7 @@ class CommitJob(StreamJob):
 
     @property
     def table(self) -> IncrementalTable:
-        return IncrementalTable(self.spark, self.table_path, self.merge)
-
-    merge: ClassVar = None
+        return IncrementalTable(self.spark, self.table_path)
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> DataFrame:

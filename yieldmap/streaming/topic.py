@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmap.functions.documents import utf8_text
@@ -48,3 +48,13 @@ def decode_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def topic_documents(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records that carry a document, with the named rental columns."""
     return decode_records(records, columns).where(F.col("status") == "ok")
+
+
+def keyed_records(records: DataFrame) -> DataFrame:
+    """The records that name their advert."""
+    return records.where(F.col("msg_key").isNotNull())
+
+
+def advert_key() -> Column:
+    """A record's key as text."""
+    return F.make_valid_utf8(F.col("msg_key").cast("string")).alias("advert_key")
