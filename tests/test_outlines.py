@@ -13,7 +13,8 @@ import pytest
 from tests.building import box, frame
 from tests.comparing import assert_same_rows
 from yieldmap.operators.containment import containing_areas, index_areas
-from yieldmap.operators.dissolving import _assemble, dissolve
+from yieldmap.operators.dissolving import dissolve
+from yieldmap.operators.edges import assemble
 from yieldmap.operators.outlines import overlapping_features
 from yieldmap.plans.maps import dissolve_sector_outlines, overlapping_postcode_areas
 from yieldmap.sources.tables import read_table
@@ -220,4 +221,4 @@ def test_a_mistyped_vertex_does_not_empty_an_outline(spark):
 def test_a_boundary_that_makes_no_polygon_is_an_error(vertices, complaint):
     edges = pd.DataFrame([(*start, *end) for start, end in pairwise(vertices)], columns=["x1", "y1", "x2", "y2"])
     with pytest.raises(ValueError, match=complaint):
-        _assemble(edges.assign(group="1000"))
+        assemble(edges.assign(group="1000"))

@@ -56,6 +56,20 @@ def all_vertices(polygons: Column) -> Column:
     return F.flatten(F.flatten(polygons))
 
 
+def with_each_vertex(polygons: Column, change: Callable[[Column], Column]) -> Column:
+    """The multipolygon with every vertex changed."""
+    return F.transform(polygons, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, change)))
+
+
+def plane_measures(polygons: Column) -> Column:
+    """A struct of an oriented multipolygon's ``area_deg2`` and ``perimeter_deg``, taking degrees for a plane."""
+    edges, west = F.flatten(F.transform(F.flatten(polygons), ring_edges)), polygons[0][0][0][0]
+    return F.struct(
+        edge_sum(edges, lambda e: (e["x1"] + e["x2"] - 2 * west) * (e["y2"] - e["y1"]) / 2).alias("area_deg2"),
+        edge_sum(edges, lambda e: F.hypot(e["x2"] - e["x1"], e["y2"] - e["y1"])).alias("perimeter_deg"),
+    )
+
+
 def encloses(edges: Column, lat: Column, lon: Column) -> Column:
     """Whether a ray from the point towards the east crosses an odd number of the edges."""
 

@@ -9,108 +9,68 @@ An edge is stored once, from its southern end (its eastern end if it is level),
 many outlines have their interior to its left, less those that have it to its right.
 """
 
-import math
-from collections import defaultdict
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmap.functions.rings import MULTIPOLYGON, oriented, ring_edges
+from yieldmap.operators.edges import (
+    ENDS,
+    TOUCHING_DEG,
+    assemble,
+    cut_at,
+    directed,
+    left_of,
+    meeting_points,
+    northwards,
+    point,
+    snapped,
+)
 from yieldmap.workspace import materialise
 
-Vertex = tuple[float, float]
-
-_ENDS = ("x1", "y1", "x2", "y2")
 # Edges meet only edges of the same group in the same band of latitude, which is about 50 m high,
 # and in the same stretch of longitude, which is a few hundred metres wide.
 _BAND_DEG = 2.0**-11
 _STRETCH_DEG = 2.0**-8
 _CELL = ("group", "band", "stretch")
-# Vertices snap to a grid of about 0.01 mm, so that pieces cut at the same point really meet.
-_STEPS_PER_DEG = 1e10
-_TOUCHING_DEG = 1 / _STEPS_PER_DEG
 
 
 def dissolve(areas: DataFrame, group: str) -> DataFrame:
-    """One row per non-null ``group`` that has a surface, with the union of its outlines as ``polygons``."""
+    """One row per non-null ``group`` that has a surface, with the union of its outlines as ``polygons``.
+
+    The outlines must be valid; ``repairing.repair`` makes them so.
+    """
     polygons = areas.where(F.col(group).isNotNull()).select(
         F.col(group).alias("group"), F.explode("polygons").alias("polygon")
     )
     rings = polygons.distinct().select("group", F.explode(oriented(F.col("polygon"))).alias("ring"))
-    edges = rings.select("group", F.inline(ring_edges(F.col("ring")))).withColumn("net", F.lit(1))
-    snapped = edges.withColumns({end: _snapped(F.col(end)) for end in _ENDS})
-    pieces = materialise(_net_edges(_cut_where_edges_meet(materialise(_net_edges(snapped)))))
+    edges = rings.select("group", F.inline(ring_edges(F.col("ring"))))
+    edges = materialise(_net_edges(edges.withColumns({end: snapped(F.col(end)) for end in ENDS}), F.lit(1)))
+
+    meetings = meeting_points(_in_cells(edges, "e").join(_in_cells(edges, "f"), list(_CELL)))
+    meetings = meetings.withColumn("cut", point(snapped(F.col("cut.x")), snapped(F.col("cut.y"))))
+    pieces = materialise(_net_edges(cut_at(edges, meetings), F.col("e.net")))
 
     group_type = areas.schema[group].dataType.simpleString()
-    shapes = _boundary(pieces).groupBy("group").applyInPandas(_assemble, f"group {group_type}, polygons {MULTIPOLYGON}")
+    shapes = _boundary(pieces).groupBy("group").applyInPandas(_shape, f"group {group_type}, polygons {MULTIPOLYGON}")
     return shapes.withColumnRenamed("group", group)
 
 
-def _net_edges(edges: DataFrame) -> DataFrame:
-    """Turn directed edges the stored way, add up their ``net`` and drop those that cancel."""
-    x1, y1, x2, y2 = map(F.col, _ENDS)
-    is_forward = (y1 < y2) | ((y1 == y2) & (x1 > x2))
-    turned = {"x1": x2, "y1": y2, "x2": x1, "y2": y1, "net": -F.col("net")}
-    return (
-        edges.where((x1 != x2) | (y1 != y2))
-        .withColumns({name: F.when(is_forward, F.col(name)).otherwise(value) for name, value in turned.items()})
-        .groupBy("group", *_ENDS)
-        .agg(F.sum("net").alias("net"))
-        .where(F.col("net") != 0)
-    )
-
+def _net_edges(edges: DataFrame, net: Column) -> DataFrame:
+    """Directed edges as structs ``e``, turned the stored way, with their ``net`` added up. Those that cancel go."""
+    signed = F.when(F.col("turned"), -net).otherwise(net)
+    summed = northwards(edges).groupBy("group", *ENDS).agg(F.sum(signed).alias("net"))
+    return summed.where(F.col("net") != 0).select("group", F.struct(*ENDS, "net").alias("e"))
 
-def _in_stretches(edges: DataFrame, name: str) -> DataFrame:
-    """Each edge, as the struct ``name``, once for every ``band`` and ``stretch`` that its box touches."""
-    x1, y1, x2, y2 = map(F.col, _ENDS)
-    return edges.select(
-        "group",
-        F.explode(F.sequence(_band(y1), _band(y2))).alias("band"),
-        F.explode(F.sequence(_stretch(x1), _stretch(x2))).alias("stretch"),
-        F.struct(*_ENDS, "net").alias(name),
-    )
 
-
-def _cut_where_edges_meet(edges: DataFrame) -> DataFrame:
-    """Split every edge where another crosses it or ends on it."""
-    e, f = F.col("e"), F.col("f")
-    close = _in_stretches(edges, "e").join(_in_stretches(edges, "f"), list(_CELL)).where(
-        (F.least(e["x1"], e["x2"]) <= F.greatest(f["x1"], f["x2"]))
-        & (F.least(f["x1"], f["x2"]) <= F.greatest(e["x1"], e["x2"]))
-        & (e["y1"] <= f["y2"])
-        & (f["y1"] <= e["y2"])
-        & (e != f)
-    )
-    # Both edges of a crossing compute it in the same order, and so get the very same vertex.
-    ordered = close.withColumns({"low": F.least(e, f), "high": F.greatest(e, f)})
-    measured = ordered.withColumns({"f_offsets": _end_offsets(e, f), "e_offsets": _end_offsets(f, e)})
-    is_crossing = _straddles(F.col("f_offsets")) & _straddles(F.col("e_offsets"))
-    crossing = F.when(is_crossing, _crossing(F.col("low"), F.col("high")))
-    touching = [
-        F.when(F.abs(F.col("f_offsets")[place]) <= _TOUCHING_DEG, end)
-        for place, end in enumerate([_point(f["x1"], f["y1"]), _point(f["x2"], f["y2"])])
-    ]
-    meetings = measured.select("group", "e", F.explode(F.array(crossing, *touching)).alias("cut"))
-
-    along = _progress(e, F.col("cut.x"), F.col("cut.y"))
-    cuts = (
-        meetings.where((along > 0) & (along < 1))
-        .groupBy("group", "e")
-        .agg(F.sort_array(F.collect_set(F.struct(along.alias("along"), "cut")))["cut"].alias("cuts"))
-    )
-    path = F.concat(
-        F.array(_point(e["x1"], e["y1"])), F.coalesce("cuts", F.array()), F.array(_point(e["x2"], e["y2"]))
-    )
-    paths = edges.select("group", F.struct(*_ENDS, "net").alias("e")).join(cuts, ["group", "e"], "left")
-    steps = paths.select("group", "e.net", path.alias("path")).select(
-        "group", "net", "path", F.posexplode(F.slice("path", 2, F.size("path"))).alias("place", "end")
-    )
-    start, end = F.get("path", "place"), F.col("end")
-    return steps.select(
-        "group", "net", start["x"].alias("x1"), start["y"].alias("y1"), end["x"].alias("x2"), end["y"].alias("y2")
-    )
+def _in_cells(edges: DataFrame, name: str) -> DataFrame:
+    """Each edge, as ``name``, in the cells that it crosses, with its ``south`` and ``north`` within the stretch."""
+    e = F.col("e")
+    stretches = edges.withColumn("stretch", F.explode(F.sequence(_stretch(e["x1"]), _stretch(e["x2"]))))
+    lats = [end["y"] for end in _ends_within(e, F.col("stretch"))]
+    parts = stretches.withColumns({"south": F.least(*lats), "north": F.greatest(*lats)})
+    bands = F.sequence(_band(F.col("south") - TOUCHING_DEG), _band(F.col("north") + TOUCHING_DEG))
+    return parts.withColumn("band", F.explode(bands)).withColumnRenamed("e", name)
 
 
 def _boundary(pieces: DataFrame) -> DataFrame:
@@ -120,138 +80,62 @@ def _boundary(pieces: DataFrame) -> DataFrame:
     Only the pieces in the middle's own stretch are compared with it; those beyond come as one total.
     """
     e, f, lon, lat = map(F.col, ("e", "f", "lon", "lat"))
-    others = _in_stretches(pieces, "f").withColumnsRenamed({name: f"f_{name}" for name in _CELL})
+    others = _in_cells(pieces, "f").withColumnsRenamed({name: f"f_{name}" for name in _CELL})
     same_cell = [F.col(name) == F.col(f"f_{name}") for name in _CELL]
-    is_east = (f["y1"] <= lat) & (lat < f["y2"]) & (_cross(f, lon, lat) > 0) & (e != f)
+    is_east = (F.col("south") <= lat) & (lat < F.col("north")) & (left_of(f, lon, lat) > 0) & (e != f)
     crossed = _middles(pieces).join(others, [*same_cell, is_east], "left")
     right = F.col("beyond") + F.zeroifnull(F.sum(f["net"]))
     sides = crossed.groupBy(*_CELL, "e", "beyond").agg(right.alias("right"))
     on_left, on_right = F.col("right") + e["net"] > 0, F.col("right") > 0
-    turned = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
-    directed = [F.when(on_left, e[end]).otherwise(e[opposite]).alias(end) for end, opposite in turned.items()]
-    return sides.where(on_left != on_right).select("group", *directed)
+    return sides.where(on_left != on_right).select("group", *directed(e, on_left))
 
 
 def _middles(pieces: DataFrame) -> DataFrame:
-    """Each piece ``e`` with its middle, and ``beyond``: the ``net`` of the pieces due east that miss its stretch.
+    """Each piece ``e`` with a point amid it, and ``beyond``: the ``net`` of the pieces due east of the point's stretch.
 
     Pieces form closed rings, so at every vertex as much ``net`` arrives as leaves. The total beyond a stretch
-    thus changes with the latitude only where a piece that leaves the stretch has its eastern end, and is a
-    running sum of those changes from south to north.
+    thus changes with the latitude only where a piece crosses the stretch's eastern border, and is a running
+    sum of those changes from south to north.
     """
-    x1, y1, x2, y2, net = map(F.col, (*_ENDS, "net"))
-    west, east = _stretch(F.least(x1, x2)), _stretch(F.greatest(x1, x2))
-    changes = pieces.where(west < east).select(
-        "group",
-        F.explode(F.sequence(west, east - 1)).alias("stretch"),
-        F.when(x1 > x2, y1).otherwise(y2).alias("lat"),
-        F.when(x1 > x2, -net).otherwise(net).alias("change"),
-    )
-    lon, lat = (x1 + x2) / 2, (y1 + y2) / 2
-    middles = pieces.select("group", F.struct(*_ENDS, "net").alias("e"), lon.alias("lon"), lat.alias("lat"))
-    middles = middles.withColumns({"band": _band(F.col("lat")), "stretch": _stretch(F.col("lon")), "change": F.lit(0)})
+    e, stretch = F.col("e"), F.col("stretch")
+    west, east = _stretch(F.least(e["x1"], e["x2"])), _stretch(F.greatest(e["x1"], e["x2"]))
+    leaving = pieces.where(west < east).withColumn("stretch", F.explode(F.sequence(west, east - 1)))
+    change = F.when(e["x1"] > e["x2"], -e["net"]).otherwise(e["net"])
+    changes = leaving.select("group", stretch, _on_border(e, stretch + 1)["y"].alias("lat"), change.alias("change"))
+
+    first, last = _ends_within(e, stretch)
+    middles = pieces.withColumn("stretch", _stretch((e["x1"] + e["x2"]) / 2))
+    middles = middles.withColumns({"lon": (first["x"] + last["x"]) / 2, "lat": (first["y"] + last["y"]) / 2})
+    middles = middles.withColumns({"band": _band(F.col("lat")), "change": F.lit(0)})
     beyond = F.sum("change").over(Window.partitionBy("group", "stretch").orderBy("lat"))
     summed = middles.unionByName(changes, allowMissingColumns=True).withColumn("beyond", beyond)
-    return summed.where(F.col("e").isNotNull()).drop("change")
-
-
-def _band(lat: Column) -> Column:
-    return F.floor(lat / _BAND_DEG)
-
+    return summed.where(e.isNotNull()).drop("change")
 
-def _stretch(lon: Column) -> Column:
-    return F.floor(lon / _STRETCH_DEG)
-
-
-def _snapped(degrees: Column) -> Column:
-    return F.rint(degrees * _STEPS_PER_DEG) / _STEPS_PER_DEG
-
-
-def _point(x: Column, y: Column) -> Column:
-    return F.struct(x.alias("x"), y.alias("y"))
-
-
-def _cross(edge: Column, x: Column, y: Column) -> Column:
-    """Positive if the point lies to the left of the edge."""
-    return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
-
-
-def _end_offsets(edge: Column, other: Column) -> Column:
-    """The distances of the two ends of ``other`` from the edge's line, positive to the left."""
-    dx, dy = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
-    return F.array(*(_cross(edge, other[f"x{end}"], other[f"y{end}"]) / F.sqrt(dx * dx + dy * dy) for end in (1, 2)))
 
+def _ends_within(edge: Column, stretch: Column) -> list[Column]:
+    """The two ends of the edge's part in a stretch that it reaches."""
 
-def _progress(edge: Column, x: Column, y: Column) -> Column:
-    """How far along the edge the point lies, from 0 to 1."""
-    dx, dy = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
-    return ((x - edge["x1"]) * dx + (y - edge["y1"]) * dy) / (dx * dx + dy * dy)
+    def clipped(x: Column, y: Column) -> Column:
+        border = stretch + (_stretch(x) > stretch).cast("int")
+        return F.when(_stretch(x) == stretch, point(x, y)).otherwise(_on_border(edge, border))
 
+    return [clipped(edge["x1"], edge["y1"]), clipped(edge["x2"], edge["y2"])]
 
-def _straddles(end_offsets: Column) -> Column:
-    """Whether two ends lie clearly on different sides of a line."""
-    return (F.array_min(end_offsets) < -_TOUCHING_DEG) & (F.array_max(end_offsets) > _TOUCHING_DEG)
 
+def _on_border(edge: Column, stretch: Column) -> Column:
+    """Where the edge crosses the western border of a stretch."""
+    lon = stretch * _STRETCH_DEG
+    lat = edge["y1"] + (edge["y2"] - edge["y1"]) * F.try_divide(lon - edge["x1"], edge["x2"] - edge["x1"])
+    return point(lon, F.least(lat, edge["y2"]))
 
-def _crossing(edge: Column, other: Column) -> Column:
-    first, second = _cross(edge, other["x1"], other["y1"]), _cross(edge, other["x2"], other["y2"])
-    share = first / (first - second)
-    x, y = (other[f"{axis}1"] + share * (other[f"{axis}2"] - other[f"{axis}1"]) for axis in "xy")
-    return _point(_snapped(x), _snapped(y))
 
-
-def _assemble(boundary: pd.DataFrame) -> pd.DataFrame:
-    """One group's multipolygon: its outer rings, largest first, each followed by its holes."""
-    rings = [np.array(ring) for ring in _chain(boundary[list(_ENDS)].itertuples(index=False))]
-    polygons = [[ring] for ring in sorted(rings, key=_signed_area, reverse=True) if _signed_area(ring) > 0]
-    for hole in (ring for ring in rings if _signed_area(ring) < 0):
-        on_hole = hole[:2].mean(axis=0)
-        smallest_first = (polygon for polygon in reversed(polygons) if _encloses(polygon[0], *on_hole))
-        around = next(smallest_first, None)
-        if around is None:
-            raise ValueError(f"{boundary['group'].iloc[0]} has a hole at {on_hole} that lies outside all its rings.")
-        around.append(hole)
-    shape = [[ring.tolist() for ring in polygon] for polygon in polygons]
-    return pd.DataFrame({"group": boundary["group"].iloc[:1], "polygons": [shape]})
-
-
-def _chain(edges) -> list[list[Vertex]]:
-    """Join directed edges into closed rings, none of which passes a vertex twice."""
-    leaving: dict[Vertex, list[Vertex]] = defaultdict(list)
-    for x1, y1, x2, y2 in sorted(edges):
-        leaving[x1, y1].append((x2, y2))
-
-    rings = []
-    for start in list(leaving):
-        path, place_of = [start], {start: 0}
-        while ways := leaving[path[-1]]:
-            ahead = ways[0] if len(path) == 1 else max(ways, key=lambda way: _turn(path[-2], path[-1], way))
-            ways.remove(ahead)
-            if ahead in place_of:
-                rings.append([*path[place_of[ahead] :], ahead])
-                while path[-1] != ahead:
-                    del place_of[path.pop()]
-            else:
-                place_of[ahead] = len(path)
-                path.append(ahead)
-        if len(path) > 1:
-            raise ValueError(f"The boundary that starts at {start} breaks off at {path[-1]}.")
-    return rings
-
-
-def _turn(before: Vertex, here: Vertex, after: Vertex) -> float:
-    """The angle of a turn, positive to the left. Keeping left separates parts that touch at a corner."""
-    incoming, outgoing = complex(*here) - complex(*before), complex(*after) - complex(*here)
-    change = outgoing / incoming
-    return math.atan2(change.imag, change.real)
+def _band(lat: Column) -> Column:
+    return F.floor(lat / _BAND_DEG)
 
 
-def _signed_area(ring: np.ndarray) -> float:
-    x, y = (ring - ring[0]).T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
+def _stretch(lon: Column) -> Column:
+    return F.floor(lon / _STRETCH_DEG)
 
 
-def _encloses(ring: np.ndarray, lon: float, lat: float) -> bool:
-    spans = (ring[:-1, 1] > lat) != (ring[1:, 1] > lat)
-    (x1, y1), (x2, y2) = ring[:-1][spans].T, ring[1:][spans].T
-    return np.count_nonzero(lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)) % 2 == 1
+def _shape(boundary: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"group": boundary["group"].iloc[:1], "polygons": [assemble(boundary)]})

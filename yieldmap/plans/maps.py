@@ -23,7 +23,9 @@ from yieldmap.operators.outlines import overlapping_features, shared_borders, wi
 from yieldmap.operators.quantiles import with_quantile_class
 from yieldmap.operators.spreading import spread_values
 from yieldmap.plans.inputs import listing_incomes, rental_incomes
+from yieldmap.plans.outlines import stage_usable_outlines
 from yieldmap.sources.geojson import as_geometry, labelled_outlines, write_features
+from yieldmap.sources.stages import Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, scratch_folder
 
@@ -44,9 +46,13 @@ def overlapping_postcode_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_features(read_table(spark, data_dir, "postcode_areas"), "postcode")
 
 
-def dissolve_sector_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector as one shape: the union of its postcodes' outlines, as GeoJSON and with its measures."""
-    areas = read_table(spark, data_dir, "postcode_areas").withColumn("sector", sector_of(full_postcode("postcode")))
+def dissolve_sector_outlines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each sector as one shape: the union of its postcodes' outlines, as GeoJSON and with its measures.
+
+    Faulty outlines are repaired first, or else named in a quarantine under ``work_dir``.
+    """
+    usable, _ = stage_usable_outlines(read_table(spark, data_dir, "postcode_areas"), Stages.at(spark, work_dir))
+    areas = usable.withColumn("sector", sector_of(full_postcode("postcode")))
     return with_measures(dissolve(areas, "sector")).select(
         "sector",
         F.size("polygons").alias("polygon_count"),

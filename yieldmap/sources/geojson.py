@@ -1,4 +1,4 @@
-"""GeoJSON: feature collections flattened to one row per feature, and rows written as features."""
+"""GeoJSON: files flattened to one row per feature, and rows written as features."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,47 @@ from pyspark.sql.types import StructType
 
 from yieldmap.functions.documents import json_object
 from yieldmap.functions.evaluation import once
-from yieldmap.functions.rings import MULTIPOLYGON
+from yieldmap.functions.grid import grid_to_degrees
+from yieldmap.functions.rings import MULTIPOLYGON, with_each_vertex
+from yieldmap.operators.joins import broadcast_if_small
+from yieldmap.sources.json_files import EMPTY_LIST, split_json_files
+from yieldmap.workspace import stored
 
 # Each part is first read as text, so that one of the wrong shape spoils nothing else. Coordinates, besides,
 # nest to a depth that depends on the geometry's type.
 _COLLECTION = "type string, features array<string>"
 _FEATURE = "properties string, geometry struct<type: string, coordinates: string>"
+# How the names of coordinate systems end: WGS 84 and the European system that equals it on a map, and the Dutch grid.
+_DEGREES = r"(?i)(CRS:?84|EPSG[:/]([0-9.]*[:/])?(4326|4258))$"
+_NATIONAL_GRID = r"(?i)EPSG[:/]([0-9.]*[:/])?28992$"
+
+
+def read_features(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per feature of any GeoJSON files, and one for each thing in them that cannot be read.
+
+    A file may hold a collection of any size, which is read in parallel, or features or collections one after the
+    other. Returns ``source_file``, ``value_no``, ``properties``, ``file_polygons`` as written and ``polygons`` in
+    degrees; or else a ``problem`` and the ``text`` that has it. Coordinates are degrees unless a ``crs`` names the
+    Dutch national grid. A collection that is cut off gives no feature, since it may have lost that name.
+    """
+    feature = json_object("text", StructType.fromDDL(f"type string, crs string, {_FEATURE}"))
+    parsed = _feature_texts(spark, paths).withColumn("feature", once(feature))
+    shaped = parsed.withColumn("file_polygons", once(_multipolygon(F.col("feature.geometry"))))
+    crs, written = F.coalesce("feature.crs", "crs"), F.col("file_polygons")
+    crs_name = F.get_json_object(crs, "$.properties.name")
+    in_degrees, in_grid = crs_name.rlike(_DEGREES), crs_name.rlike(_NATIONAL_GRID)
+    is_feature = F.coalesce(F.col("feature.type") == "Feature", F.col("feature.geometry").isNotNull())
+    is_known = crs.isNull() | F.coalesce(in_degrees | in_grid, F.lit(False))
+    problem = (
+        F.when(~is_feature, F.when(F.col("value_no").isNull(), "unreadable file").otherwise("no feature"))
+        .when(~is_known, "unknown coordinate system")
+        .when(F.col("feature.geometry.type").endswith("Polygon") & written.isNull(), "unreadable coordinates")
+    )
+    return shaped.select(
+        *("source_file", "value_no", F.from_json("feature.properties", "map<string, string>").alias("properties")),
+        *(written, F.when(in_grid, with_each_vertex(written, grid_to_degrees)).otherwise(written).alias("polygons")),
+        *(problem.alias("problem"), F.when(~is_known, crs).when(problem.isNotNull(), F.col("text")).alias("text")),
+    )
 
 
 def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
@@ -79,6 +114,24 @@ def write_features(rows: DataFrame, path: str) -> DataFrame:
     return written.select("properties.*", F.col("geometry.coordinates").alias("polygons"))
 
 
+def _feature_texts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``text`` of all that should be a feature, with the ``crs`` of its collection."""
+    values, frames = split_json_files(spark, paths, unwrap=True)
+    frames = stored(frames.where(F.col("frame") != EMPTY_LIST), "frames")
+    schema, value = StructType.fromDDL(f"crs string, {_COLLECTION}"), F.col("value")
+    read = json_object("frame", schema).alias("read")
+    around = broadcast_if_small(frames.select("source_file", F.struct(read).alias("frame")))
+    # The numbers in a collection's lists are those of its bounding box.
+    is_member = F.col("frame.read.features").isNotNull() & ~value.rlike("^-?[0-9]")
+    members = values.join(around, "source_file", "left").where(F.col("frame").isNull() | is_member)
+    texts = members.unionByName(frames.withColumnRenamed("frame", "value"), allowMissingColumns=True)
+    opened = texts.withColumn("whole", once(F.when(value.contains('"features"'), json_object(value, schema))))
+    return opened.select(
+        *("source_file", "value_no", F.coalesce("whole.crs", "frame.read.crs").alias("crs")),
+        F.explode(F.coalesce("whole.features", F.array(value))).alias("text"),
+    )
+
+
 def _multipolygon(geometry: Column) -> Column:
     coordinates = F.when(geometry["type"] == "MultiPolygon", geometry["coordinates"]).when(
         geometry["type"] == "Polygon", F.concat(F.lit("["), geometry["coordinates"], F.lit("]"))
