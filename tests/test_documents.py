@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import box, record, write_tables
+from tests.building import box, frame, record, write_tables
 from tests.comparing import assert_same_rows
 from yieldmap.operators.quality import QualityError
 from yieldmap.plans.loading import (
@@ -15,8 +16,13 @@ from yieldmap.plans.loading import (
     load_district_features,
     load_listings,
     load_rentals,
+    stored_document_schema,
 )
+from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.listing_files import HEADER, read_csv_by_header, read_listing_files_by_header
+from yieldmap.sources.nested import leaves_of, with_leaf_values, with_typed_document
+from yieldmap.sources.paths import Limits, document_paths, schema_of, shape_of
+from yieldmap.sources.stages import Stages
 from yieldmap.sources.tables import table_path
 from yieldmap.streaming.replays import stream_with_inferred_schema
 
@@ -85,6 +91,7 @@ def nested_dir(tmp_path_factory):
         '{"_id":["a","b"],"n":1,"x":1.50,"mixed":1e3,"flag":true,"either":false,"photos":["p",null,"{\\"k\\":1}"]}',
         '{"_id":[],"n":-2,"x":3,"mixed":"a: 1.5, \\"q\\"","either":7,"owner":{"since":2017,"rooms":[{"m":[1,2]},{}]}}',
         '{"_id":null,"once":"","empty":{},"never":null,"with space":{"é":"\\n😀"}}',
+        *(f'{{"byKey":{{"k{n}":{value}}}}}' for n, value in enumerate(["1", "2.5", '"3"', "true", '{"in":[4]}'] * 50)),
         '{"n":"cut off',
         "[1]",
     ]
@@ -92,6 +99,7 @@ def nested_dir(tmp_path_factory):
         b'{"n":"12","x":2,"mixed":true,"flag":1,"unknown":1,"photos":[1.10,{"k":1},"z"],"once":{"k":1}}',
         b'{"n":1.5,"x":"1","owner":{"since":99999999999999999999,"rooms":[{"m":["x",5]},3]},"flag":false}',
         b'{"owner":"{\\"since\\":1}","photos":"[1]","_id":["k"] , "n" : 4 }',
+        b'{"byKey":{"k0":"misfit","k1":7,"k2":8,"k4":{"in":[9,"x"],"new":1},"k5":6,"unknown":1}}',
         b'{"n":1} junk',
         b'{"once":"\xff"}',
         None,
@@ -156,10 +164,67 @@ def test_a_repeated_key_hides_no_field(spark, tmp_path):
     )
 
 
-def test_ids_used_as_field_names_are_refused(spark, tmp_path):
-    lines = [json.dumps({f"{n:0100}": 1}) for n in range(10_000)]
-    with pytest.raises(QualityError, match="field names used as data"):
-        infer_document_schema(spark, write_tables(tmp_path, rental_lines=numbered(lines)))
+def exported(spark, folder, lines):
+    """The leaves that the export lists, and the documents as they lie in the collection."""
+    collection = DocumentCollection.json_folder(str(folder / "collection"))
+    found = export_whole_documents(
+        spark, write_tables(folder / "data", rental_lines=numbered(lines)), collection
+    ).collect()
+    return found, [
+        json.loads(line) for file in folder.glob("collection/part-*") for line in file.read_text().splitlines()
+    ]
+
+
+def test_an_object_keyed_by_ids_is_a_map_and_every_leaf_is_exported(spark, tmp_path):
+    lines = [json.dumps({"_id": [str(n)], "rent": n, "views": {f"{n:0250}": {"count": n}}}) for n in range(4500)]
+    found, documents = exported(spark, tmp_path, lines)
+    assert len(found) == 3 * 4500 and ("7", f"views.{7:0250}.count", None, 7.0) in map(tuple, found)
+    assert {"_id": "7", "rent": 7, "views": {f"{7:0250}": {"count": 7}}} in documents
+
+    fields = infer_document_schema(spark, str(tmp_path / "data"), str(tmp_path))
+    assert_same_rows(fields.collect(), [("_id", "array"), ("rent", "long"), ("views", "struct")])
+    views = stored_document_schema(Stages(spark, str(tmp_path)))["views"]
+    assert views.dataType.simpleString() == "map<string,struct<count:bigint>>"
+
+
+def test_ids_used_as_top_level_names_are_all_listed_and_exported(spark, tmp_path):
+    lines = [json.dumps({"_id": ["a"], f"{n:0100}": n}) for n in range(10_000)]
+    found, _ = exported(spark, tmp_path, lines)
+    assert_same_rows(
+        found, [("a", f"{n:0100}", None, float(n)) for n in range(10_000)] + [("a", "_id", "a", None)] * 10_000
+    )
+    assert infer_document_schema(spark, str(tmp_path / "data")).count() == 10_001
+
+
+@pytest.mark.parametrize("limits", [Limits(names=1), Limits(names=1, top_names=2), Limits(paths=4), Limits(depth=2)])
+def test_no_limit_on_the_schema_loses_a_leaf(spark, limits):
+    documents = [
+        {"a": {"x": {"p": 1, "q": [2, 3]}, "y": {"p": "4"}}, "b": [[{"r": True, "s": 5.5}]], "c": "6", "d": {}}
+    ]
+    lines = frame(spark, [(json.dumps(document),) for document in documents], "line string")
+    paths = document_paths(lines, F.col("line"))
+    schema = schema_of(shape_of(paths, limits), limits)
+    found = with_leaf_values(leaves_of(with_typed_document(lines, F.col("line"), schema).drop("line"), schema), paths)
+    numbers = {"a.x.p": 1.0, "a.x.q.0": 2.0, "a.x.q.1": 3.0, "b.0.0.s": 5.5}
+    texts = {"a.y.p": "4", "b.0.0.r": "true", "c": "6"}
+    assert_same_rows(found.collect(), [(path, texts.get(path), numbers.get(path)) for path in numbers | texts])
+
+
+def test_no_odd_name_costs_another_field(spark, tmp_path):
+    lines = [
+        '{"_id":["a"],"o":{"k":1,"k":2,"other":"x"},"_corrupt_record":"kept","postalCode":"1000AA","mixed":{"n":[1]}}',
+        '{"_id":["b"],"_ID":"stray","postalCode":"1000AB","postalcode":null,"mixed":"text"}',
+        '{"_id":["c"],"postalCode":"1000AC","postalcode":"stray"}',
+    ]
+    texts = {
+        "a": {"_id": "a", "o.other": "x", "_corrupt_record": "kept", "postalCode": "1000AA"},
+        "b": {"_id": "b", "_ID_2": "stray", "postalCode": "1000AB", "mixed": "text"},
+        "c": {"_id": "c", "postalCode": "1000AC", "postalcode_2": "stray"},
+    }
+    expected = [(rental_id, *leaf, None) for rental_id, leaves in texts.items() for leaf in leaves.items()]
+    assert_same_rows(
+        exported(spark, tmp_path, lines)[0], [*expected, ("a", "o.k", None, 1.0), ("a", "mixed.n.0", None, 1.0)]
+    )
 
 
 def test_an_odd_feature_spoils_no_other(spark, tmp_path):

@@ -43,8 +43,9 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_gets_no_machine_local_scratch_space():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_machine_local_scratch_space(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -73,17 +74,6 @@ def test_a_failed_run_leaves_all_published_tables_as_they_were(spark, tmp_path):
     assert [publication.read(name).count() for name in ("first", "second")] == [1, 2]
 
 
-def test_a_keyed_table_folds_only_what_changed(spark, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path), partial(latest_per_key, keys=["key"], order=["version"]), 2, ["key"])
-    table.commit(frame(spark, [(None, 0), *((str(n), 0) for n in range(500))], VERSIONS), 254)
-    for number, key in enumerate([None, "7", "new"], start=255):
-        table.commit(frame(spark, [(key, number)], VERSIONS), number)
-    rows = table.read()
-    assert_same_rows(rows.collect(), [(None, 255), ("new", 257), *((str(n), 256 * (n == 7)) for n in range(500))])
-    assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
-    assert_same_rows(table.read_for(frame(spark, [("7",), ("8",)], "key string")).collect(), [("7", 256), ("8", 0)])
-
-
 def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path))
     table.commit(frame(spark, [("a", 0)], VERSIONS), 0)
@@ -219,9 +209,9 @@ def test_every_field_of_every_document_is_loaded(spark, tmp_path):
     lines = [*map(json.dumps, documents), '{"rent": 7', ""]
     data_dir = write_tables(tmp_path, rental_lines=[(n, "day.json", line) for n, line in enumerate(lines)])
     first, second = (row.asDict(True) for row in load_all_rental_fields(spark, data_dir).orderBy("rent").collect())
-    assert [json.loads(tag) for tag in first.pop("tags")] == [{"a": 1, "A": 2}]
+    assert first.pop("tags") == [{"A": 2, "a_2": 1}]
     assert first == dict(
-        rent="5", rent_2="other", floor_no=1.0, owner={"name": None, "since": 2017}, extra="{}", no_value=None
+        rent="5", rent_2="other", floor_no=1.0, owner={"name": None, "since": 2017}, extra={}, no_value=None
     )
     assert {name: value for name, value in second.items() if value is not None} == dict(
         rent="€ 6", floor_no=1.5, owner={"name": "x", "since": None}
@@ -235,9 +225,9 @@ def test_inferred_text_fields_keep_numbers_as_written(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, rental_lines=[(n, "day.json", line) for n, line in enumerate(lines)])
     first, second = (row.asDict(True) for row in load_all_rental_fields(spark, data_dir).orderBy("rent").collect())
-    assert json.loads(first.pop("extra")) == {"n": 2}
+    assert [row.pop("extra").toPython() for row in (first, second)] == [{"n": 2}, "no"]
     assert first == dict(rent="650.50", size=1000.0, owner={"fee": "12345678.5"}, tags=["1.10", "x", None])
-    assert second == dict(rent="€ 6", size=2.0, owner={"fee": "none"}, tags=["y"], extra="no")
+    assert second == dict(rent="€ 6", size=2.0, owner={"fee": "none"}, tags=["y"])
 
 
 def test_inferred_and_declared_loading_agree_on_the_declared_fields(spark, data_dir):

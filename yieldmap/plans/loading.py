@@ -5,25 +5,32 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from yieldmap.functions.documents import first_element
 from yieldmap.functions.evaluation import fields_once
 from yieldmap.functions.rings import all_vertices, bounding_box
-from yieldmap.operators.quality import QualityError, require_rows
+from yieldmap.operators.quality import require_rows
 from yieldmap.sources.archive import restore_lines
+from yieldmap.sources.clients import ClientCollection, FolderClient
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.geojson import features_of, parse_collections, read_geojson_files, unreadable_files
-from yieldmap.sources.inference import (
-    all_fields_in,
-    infer_field_types,
-    json_kind,
-    schema_from_field_types,
-    top_level_fields,
-)
+from yieldmap.sources.inference import all_fields_in, json_kind, top_level_fields
+from yieldmap.sources.json_files import ValueReader, read_json_lines, read_json_values
 from yieldmap.sources.listing_files import ListingReader, read_listing_files
-from yieldmap.sources.nested import leaves_of, storable_schema, with_typed_document
-from yieldmap.sources.rental_files import DOCUMENT_FIELDS, read_json_lines, read_rental_files, with_rental_id
+from yieldmap.sources.nested import leaves_of, with_leaf_values, with_typed_document
+from yieldmap.sources.paths import (
+    ARRAY,
+    CONTAINER,
+    ITEM,
+    TEXT,
+    document_paths,
+    dotted_names,
+    schema_of,
+    shape_of,
+    type_name,
+)
+from yieldmap.sources.rental_files import DOCUMENT_FIELDS, read_rental_files, with_rental_id
 from yieldmap.sources.stages import Stages
 from yieldmap.sources.tables import read_table
 from yieldmap.workspace import materialise, scratch_folder
@@ -32,21 +39,27 @@ RENTALS_RAW = "rentals_raw"
 FIRST_EXPORT_UNTIL = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def stage_rental_files(paths: str | list[str], stages: Stages) -> DataFrame:
-    """Parse JSON files once into ``rentals_raw``, list the bad lines in ``rentals_quarantine``, return the documents.
+def stage_rental_files(paths: str | list[str], stages: Stages, read: ValueReader = read_json_values) -> DataFrame:
+    """Parse JSON files once into ``rentals_raw``, list what is no document in ``rentals_quarantine``, return the rest.
 
-    A delivery without any document fails before it can replace the last good stages.
+    Files may hold lines, an array or indented objects, unless ``read`` says otherwise. Documents come with the
+    place where they were found. A delivery without any fails before it can replace the last good stages.
     """
-    lines = read_rental_files(stages.spark, paths)
-    require_rows(_documents_among(lines), f"rental documents in {paths}")
-    raw = stages.write(RENTALS_RAW, lines)
-    stages.write("rentals_quarantine", raw.dropna(subset="malformed_line").select("source_file", "malformed_line"))
+    values = read_rental_files(stages.spark, paths, read)
+    require_rows(_documents_among(values), f"rental documents in {paths}")
+    raw = stages.write(RENTALS_RAW, values)
+    stages.write("rentals_quarantine", raw.dropna(subset="malformed_line").drop(*DOCUMENT_FIELDS))
     return _documents_among(raw)
 
 
+def stage_identified_rentals(paths: str | list[str], stages: Stages, read: ValueReader = read_json_values) -> DataFrame:
+    """Like ``stage_rental_files``, and then write ``rentals``, in which ``rental_id`` stands for the id list."""
+    return stages.write("rentals", with_rental_id(stage_rental_files(paths, stages, read)))
+
+
 def staged_rental_documents(stages: Stages) -> DataFrame:
     """The documents that an earlier ``stage_rental_files`` loaded."""
-    return _documents_among(stages.read(RENTALS_RAW))
+    return _documents_among(stages.read(RENTALS_RAW)).select(*DOCUMENT_FIELDS)
 
 
 def stage_listing_files(paths: str | list[str], stages: Stages, read: ListingReader = read_listing_files) -> DataFrame:
@@ -58,17 +71,18 @@ def stage_listing_files(paths: str | list[str], stages: Stages, read: ListingRea
 
 def inferred_schema(lines: DataFrame, text: Column) -> StructType:
     """The nested schema of all documents among the lines, with the types that hold each of their values."""
-    return schema_from_field_types(materialise(infer_field_types(lines, text)))
+    return schema_of(shape_of(document_paths(lines, text)))
 
 
-def stage_whole_documents(paths: str | list[str], stages: Stages) -> DataFrame:
-    """Write JSON files to ``rentals_whole`` with every field that they hold, and a text ``_id``."""
-    lines, text = read_json_lines(stages.spark, paths), F.col("value")
-    inferred = inferred_schema(lines, text)
-    others = [field for field in inferred if field.name.lower() != "_id"]
-    schema = storable_schema(StructType([StructField("_id", ArrayType(StringType())), *others]))
-    documents = with_typed_document(lines, text, schema).select("document.*")
-    return stages.write("rentals_whole", documents.withColumn("_id", first_element("_id")))
+def stage_whole_documents(values: DataFrame, paths: DataFrame, stages: Stages) -> tuple[DataFrame, StructType]:
+    """Write the documents among the values, whose ``paths`` are known, to ``rentals_whole``; return it and its schema.
+
+    They keep every field that they hold, and get a text ``_id``.
+    """
+    id_list = {("._id",): ARRAY, ("._id", ITEM): TEXT}
+    schema = schema_of(shape_of(paths.where(F.get("path", 0) != "._id"), known=id_list))
+    documents = with_typed_document(values, F.col("value"), schema).select("document.*")
+    return stages.write("rentals_whole", documents.withColumn("_id", first_element("_id"))), schema
 
 
 def stage_district_files(files: DataFrame, stages: Stages) -> DataFrame:
@@ -90,9 +104,9 @@ def stored_document_schema(stages: Stages) -> StructType:
 
 def load_rentals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the delivered JSON files: a raw stage with id lists, a quarantine, and a stage with scalar ids."""
-    stages = Stages.at(spark, work_dir)
-    documents = stage_rental_files(restore_lines(read_table(spark, data_dir, "rental_lines")), stages)
-    return stages.write("rentals", with_rental_id(documents))
+    files = restore_lines(read_table(spark, data_dir, "rental_lines"))
+    rentals = stage_identified_rentals(files, Stages.at(spark, work_dir), read_json_lines)
+    return rentals.drop("source_file", "crawled_at_text")
 
 
 def load_all_rental_fields(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -101,10 +115,10 @@ def load_all_rental_fields(spark: SparkSession, data_dir: str, work_dir: str | N
     This keeps what the declared schema leaves out, at the price of a second pass over the lines.
     """
     lines, text = read_table(spark, data_dir, "rental_lines"), F.col("raw_line")
-    schema = inferred_schema(lines, text)
-    if not schema.fields:
-        raise QualityError("No delivered line is a document with a field.")
-    return Stages.at(spark, work_dir).write("rentals_all_fields", all_fields_in(lines, text, schema))
+    paths = document_paths(lines, text)
+    require_rows(paths, "delivered documents with a field")
+    documents = all_fields_in(lines, text, schema_of(shape_of(paths)))
+    return Stages.at(spark, work_dir).write("rentals_all_fields", documents)
 
 
 def load_listings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -149,6 +163,18 @@ def export_rental_documents(
     return collection.read(spark, rentals.withColumn("_id", first_element("_id")).schema)
 
 
+def export_rentals_once(spark: SparkSession, data_dir: str, collection: ClientCollection | None = None) -> DataFrame:
+    """Export the rentals through a store's own client, so that no repeated task or run repeats a document.
+
+    The delivery is sent twice, as after a run whose success went unnoticed, and the collection is read back.
+    """
+    collection = collection or ClientCollection.over(spark, FolderClient, {"path": scratch_folder(spark, "documents")})
+    documents = read_table(spark, data_dir, "rentals").withColumn("_id", first_element("_id"))
+    for _ in range(2):
+        collection.append(documents, delivery="stored rentals")
+    return collection.read(spark, documents.schema)
+
+
 def export_whole_documents(
     spark: SparkSession, data_dir: str, collection: DocumentCollection | None = None, work_dir: str | None = None
 ) -> DataFrame:
@@ -157,12 +183,14 @@ def export_whole_documents(
     Returns ``rental_id``, ``field_path`` and the ``text_value`` or ``number_value`` of each leaf, as read back.
     """
     collection = collection or DocumentCollection.json_folder(scratch_folder(spark, "documents"))
-    files = restore_lines(read_table(spark, data_dir, "rental_lines"))
-    documents = stage_whole_documents(files, Stages.at(spark, work_dir))
+    lines = read_json_lines(spark, restore_lines(read_table(spark, data_dir, "rental_lines")))
+    paths = document_paths(lines, F.col("value"))
+    documents, schema = stage_whole_documents(lines, paths, Stages.at(spark, work_dir))
     collection.append(documents)
-    exported = collection.read(spark, documents.schema).select(F.struct("*").alias("document"))
-    leaves = leaves_of(F.col("document"), documents.schema)
-    return exported.select(F.col("document._id").alias("rental_id"), F.inline(leaves))
+    read_back = collection.read(spark, documents.schema)
+    exported = read_back.select(F.col("_id").alias("rental_id"), F.struct("*").alias("document"))
+    with_text_id = StructType([documents.schema["_id"] if field.name == "_id" else field for field in schema])
+    return with_leaf_values(leaves_of(exported, with_text_id), paths)
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -170,10 +198,19 @@ def infer_document_schema(spark: SparkSession, data_dir: str, work_dir: str | No
 
     The full nested schema is saved as well; ``stored_document_schema`` reads it.
     """
-    field_types = materialise(infer_field_types(read_table(spark, data_dir, "rental_lines"), F.col("raw_line")))
-    schema_json = F.lit(schema_from_field_types(field_types).json()).alias("schema_json")
+    paths = document_paths(read_table(spark, data_dir, "rental_lines"), F.col("raw_line"))
+    schema_json = F.lit(schema_of(shape_of(paths)).json()).alias("schema_json")
     Stages.at(spark, work_dir).write("document_schema", spark.range(1, numPartitions=1).select(schema_json))
-    return field_types.select("field_name", "field_type")
+    top_level = paths.where(F.size("path") == 1)
+    return top_level.select(dotted_names("path").alias("field_name"), type_name(F.col("kinds")).alias("field_type"))
+
+
+def document_leaf_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path to a leaf in the delivered documents, at any depth and under any key, with its type and count."""
+    paths = document_paths(read_table(spark, data_dir, "rental_lines"), F.col("raw_line"))
+    fields = paths.where(F.col("leaves") > 0).groupBy(dotted_names("path").alias("field_path"))
+    field_type = type_name(F.bit_or("kinds").bitwiseAND(~CONTAINER))
+    return fields.agg(field_type.alias("field_type"), F.sum("leaves").alias("leaf_count"))
 
 
 def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,5 +232,5 @@ def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _documents_among(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("malformed_line").isNull()).select(*DOCUMENT_FIELDS)
+def _documents_among(values: DataFrame) -> DataFrame:
+    return values.where(F.col("malformed_line").isNull()).drop("malformed_line")

@@ -26,6 +26,7 @@ from yieldmap.plans.cleaning import LISTINGS_CLEANED, RENTALS_NARROW, repaired_l
 from yieldmap.plans.inputs import listing_incomes, outline_geocoder, rental_incomes, service_geocoder
 from yieldmap.plans.loading import stage_listing_files, stage_rental_files
 from yieldmap.sources.archive import restore_lines
+from yieldmap.sources.json_files import ValueReader, read_json_lines, read_json_values
 from yieldmap.sources.listing_files import ListingReader, read_listing_files, read_listing_files_by_header
 from yieldmap.sources.stages import IncompleteStageError, Publication, Stages
 from yieldmap.sources.tables import read_table
@@ -49,16 +50,17 @@ def run_ranking(
     resume: bool = False,
     fail: bool = False,
     read_listings: ListingReader = read_listing_files_by_header,
+    read_rentals: ValueReader = read_json_values,
 ) -> DataFrame:
     """Load, clean, validate and publish; return the ranking. A rerun replaces the earlier run's tables.
 
-    Each CSV file is read by its own header, unless ``read_listings`` says otherwise.
+    Each CSV file is read by its own header and each JSON file by its own layout, unless the readers say otherwise.
     With ``resume``, a run that finds the cleaning finished starts from its stages. With ``fail``, a
     violated check stops the run before anything is published; otherwise it is only reported.
     """
     stages = Stages(spark, stage_root)
     if not (resume and is_cleaned(stages)):
-        load_rentals = partial(stage_rental_files, rental_files, stages)
+        load_rentals = partial(stage_rental_files, rental_files, stages, read_rentals)
         load_listings = partial(stage_listing_files, listing_files, stages, read_listings)
         clean_markets(load_rentals, load_listings, geocoder, stages)
     return rank_from_stages(stages, Publication(spark, output_root), fail)
@@ -120,7 +122,8 @@ def investment_ranking(spark: SparkSession, data_dir: str, work_dir: str | None
     rental_files, listing_files = side_by_side(spark, *(partial(restore_lines, lines) for lines in archives))
     geocoder = outline_geocoder(spark, data_dir)
     folders = f"{work_dir}/stages", f"{work_dir}/output"
-    return run_ranking(spark, rental_files, listing_files, geocoder, *folders, read_listings=read_listing_files)
+    by_line = {"read_listings": read_listing_files, "read_rentals": read_json_lines}
+    return run_ranking(spark, rental_files, listing_files, geocoder, *folders, **by_line)
 
 
 def resume_ranking_from_stages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -92,6 +92,14 @@ payload_objects AS (
     SELECT payload, if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL) AS document
     FROM payloads
 ),
+payload_leaves AS (
+    SELECT payload, regexp_replace(fullkey, '^\$\.|\[\d+\]|"', '', 'g') AS field_path, value ->> '$' AS leaf,
+           CASE WHEN type LIKE '%INT' THEN if(try_cast(value AS BIGINT) IS NULL, 'double', 'long')
+                WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type)
+           END AS kind
+    FROM payload_objects, json_tree(document)
+    WHERE type NOT IN ('NULL', 'ARRAY', 'OBJECT')
+),
 payload_fields AS (
     SELECT payload,
            document ->> '$._id[0]' AS rental_id,

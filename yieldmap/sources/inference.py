@@ -1,29 +1,16 @@
-"""Finding out which fields JSON documents have, and reading them all without declaring any."""
+"""The top-level fields of JSON documents: one by one with their kinds, or all as typed columns."""
 
 import re
-from collections.abc import Sequence
-from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from yieldmap.functions.documents import json_object, with_numbers_as_written, with_tagged_strings
-from yieldmap.functions.evaluation import once
-from yieldmap.operators.quality import QualityError
+from yieldmap.functions.documents import is_json_object, with_tagged_strings
+from yieldmap.sources.nested import with_typed_document
+from yieldmap.sources.paths import JSON_NAME, unused_name
 
-# A larger schema means that the documents use data, such as ids, as field names.
-MAX_SCHEMA_CHARS = 1_000_000
-
-# How a variant's type starts, and what the same kind of value is called in a schema and in JSON.
-_FIELD_TYPES = {
-    "BIGINT": "long",
-    "DECIMAL": "double",
-    "DOUBLE": "double",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "struct",
-}
+# How a variant's type starts, and what the same kind of value is called in JSON.
 _JSON_KINDS = {
     "VOID": "null",
     "BIGINT": "number",
@@ -41,76 +28,24 @@ def top_level_fields(rows: DataFrame, text: Column) -> DataFrame:
     return rows.where(is_json_object(text)).select("*", F.explode(fields).alias("field_name", "value"))
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object."""
-    return json_object(text, StructType.fromDDL("any_field string")).isNotNull()
-
-
 def json_kind(value: Column | str) -> Column:
     """What a variant holds: null, string, number, boolean, array or object."""
-    return _named(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), _JSON_KINDS)
-
-
-def infer_field_types(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per top-level field of any document: ``field_name``, ``field_type`` and ``nested_type``.
-
-    ``field_type`` is string, boolean, long, double, array or struct; a field of mixed kinds, or one
-    that is always null, is a string. ``nested_type`` describes the whole value.
-    """
-    fields = top_level_fields(rows.select(text.alias("line")), F.col("line"))
-    merged = fields.groupBy("field_name").agg(F.schema_of_variant_agg("value").alias("nested_type"))
-    return merged.select("field_name", _named(F.col("nested_type"), _FIELD_TYPES).alias("field_type"), "nested_type")
-
-
-def schema_from_field_types(field_types: DataFrame) -> StructType:
-    """The result of ``infer_field_types`` as a schema for a stream reader or ``from_json``.
-
-    The types are read twice: first only their size, so that an absurd schema is refused and not collected.
-    """
-    size = field_types.agg(F.sum(F.length("field_name") + F.length("nested_type"))).first()[0] or 0
-    if size > MAX_SCHEMA_CHARS:
-        raise QualityError(f"The documents' schema would take {size} characters; are field names used as data?")
-    schema = StructType()
-    for field in field_types.orderBy("field_name").collect():
-        declared = StructType.fromDDL(f"field {_readable_type(field.nested_type)}")
-        schema.add(field.field_name, declared["field"].dataType)
-    return schema
+    kinds = F.create_map(*(F.lit(text) for pair in _JSON_KINDS.items() for text in pair))
+    variant_type = F.regexp_extract(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "^[A-Z]+", 0)
+    return F.coalesce(F.try_element_at(kinds, variant_type), F.lit("string"))
 
 
 def all_fields_in(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """One row per document and one column per field of an inferred schema, in a form that Parquet can store.
+    """One row per document and one column per field of an inferred schema.
 
     Columns are named in snake case. Where that makes names equal, the one in lower case stays plain
-    and the others are numbered. A number in a text field stays as written, for which the documents
-    that hold a fraction or an exponent are parsed a second time.
+    and the others are numbered.
     """
-    fields = sorted(schema.fields, key=lambda field: field.name.swapcase())
-    readable = StructType([StructField(field.name, _storable_type(field.dataType)) for field in fields])
-    names = _column_names(readable.names)
-    renamed = StructType([StructField(name, field.dataType) for name, field in zip(names, readable, strict=True)])
-    parsed = rows.select(text.alias("line"), once(json_object(text, readable).cast(renamed)).alias("document"))
-    document, quoted = F.col("document"), with_numbers_as_written(F.col("line"))
-    written = F.when(quoted != F.col("line"), json_object(quoted, _all_text(readable)).cast(_all_text(renamed)))
-    both = parsed.where(document.isNotNull()).select(document, once(written).alias("written"))
-    return both.select(_as_written(document, F.col("written"), renamed).alias("document")).select("document.*")
-
-
-def _all_text(kind: DataType) -> DataType:
-    if isinstance(kind, ArrayType):
-        return ArrayType(_all_text(kind.elementType))
-    if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _all_text(field.dataType)) for field in kind])
-    return StringType()
-
-
-def _as_written(value: Column, written: Column, kind: DataType) -> Column:
-    """``value`` with each number that was read as text taken from ``written``, where that has it."""
-    if isinstance(kind, ArrayType):
-        return F.coalesce(F.zip_with(value, written, lambda item, its: _as_written(item, its, kind.elementType)), value)
-    if isinstance(kind, StructType):
-        fields = (_as_written(value[name], written[name], kind[name].dataType).alias(name) for name in kind.names)
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return F.when(written.rlike("^-?[0-9]"), written).otherwise(value) if kind == StringType() else value
+    written, taken, columns = {field.name: field.metadata.get(JSON_NAME, field.name) for field in schema}, set(), []
+    for name in sorted(written, key=lambda name: written[name].swapcase()):
+        snake_case = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", written[name]).lower() or "_"
+        columns.append(F.col("document")[name].alias(unused_name(snake_case, taken)))
+    return with_typed_document(rows, text, schema).select(columns)
 
 
 def _fields_one_by_one(text: Column) -> Column:
@@ -122,35 +57,3 @@ def _fields_one_by_one(text: Column) -> Column:
         return F.when(written.startswith("s"), F.substr(written, F.lit(2)).cast("variant")).otherwise(other)
 
     return F.transform_values(F.from_json(with_tagged_strings(text), "map<string,string>"), value_of)
-
-
-def _named(variant_type: Column, names: dict[str, str]) -> Column:
-    known = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(F.try_element_at(known, F.regexp_extract(variant_type, "^[A-Z]+", 0)), F.lit("string"))
-
-
-def _readable_type(nested_type: str) -> str:
-    """Translate the type names of a variant into those a JSON reader takes; field names stay."""
-    readable = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
-    quoted_name_or_type = r"`[^`]*`|\b(OBJECT|DECIMAL|VARIANT|VOID)\b(?!:)(?:\(\d+,\d+\))?"
-    return re.sub(quoted_name_or_type, lambda found: readable.get(found[1], found[0]), nested_type)
-
-
-def _storable_type(kind: DataType) -> DataType:
-    """Parquet takes neither an empty struct nor names that differ only in case; such objects stay JSON text."""
-    if isinstance(kind, ArrayType):
-        return ArrayType(_storable_type(kind.elementType))
-    if not isinstance(kind, StructType):
-        return kind
-    if not kind.names or len({name.lower() for name in kind.names}) < len(kind.names):
-        return StringType()
-    return StructType([StructField(field.name, _storable_type(field.dataType)) for field in kind])
-
-
-def _column_names(field_names: Sequence[str]) -> list[str]:
-    names: list[str] = []
-    for field_name in field_names:
-        plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", field_name).lower() or "_"
-        candidates = chain([plain], (f"{plain}_{number}" for number in count(2)))
-        names.append(next(name for name in candidates if name not in names))
-    return names

@@ -1,5 +1,9 @@
 """Reading JSON documents with an inferred, nested schema, and listing the leaves of the result."""
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -8,85 +12,136 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     LongType,
-    NumericType,
+    MapType,
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
-from yieldmap.functions.documents import with_tagged_leaves
-from yieldmap.functions.evaluation import once
-from yieldmap.sources.inference import is_json_object
+from yieldmap.functions.documents import is_json_object, with_tagged_leaves, without_tags
+from yieldmap.functions.evaluation import let, once
+from yieldmap.operators.joins import broadcast_if_small
+from yieldmap.sources import paths
 
-_LEAVES = "array<struct<field_path: string, text_value: string, number_value: double>>"
+_LEAF = "field_path string, path array<string>, kind int, text string"
 # What a literal must look like to fit a type.
 _LITERALS = {LongType(): r"^l(-?[0-9]+)$", DoubleType(): r"^l([-0-9].*)$", BooleanType(): r"^l(true|false)$"}
+_KINDS = {StringType(): paths.TEXT, LongType(): paths.LONG, DoubleType(): paths.DOUBLE, BooleanType(): paths.BOOLEAN}
 
 
-def storable_schema(schema: StructType) -> StructType:
-    """The schema without what Parquet cannot hold: objects without fields, and names equal but for case.
+def typed_document(text: Column, schema: StructType) -> Column:
+    """A text that is one JSON object, as a struct.
 
-    Of such names the one that sorts last, which is the one in lower case, stays.
+    A value that does not fit its type is null and affects no other; ``from_json`` would give up on its
+    whole list. Text takes any leaf, numbers and booleans as written. Fields outside the schema are ignored,
+    and of a name that an object repeats the first counts.
     """
-    by_name = {field.name.lower(): field for field in sorted(schema.fields, key=lambda field: field.name)}
-    kinds = ((field.name, _storable(field.dataType)) for field in by_name.values())
-    return StructType([StructField(name, kind) for name, kind in kinds if kind is not None])
+    return _typed_object(with_tagged_leaves(text), schema)
 
 
 def with_typed_document(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """The rows whose text is one JSON object, with it as the struct ``document``.
-
-    A value that does not fit its type is null and affects no other; ``from_json`` would give up on its
-    whole list. Text takes any leaf, numbers and booleans as written. Fields outside the schema are ignored.
-    """
-    tagged = rows.where(is_json_object(text)).withColumn("document", once(with_tagged_leaves(text)))
-    return tagged.withColumn("document", once(_typed(F.col("document"), schema)))
+    """The rows whose text is one JSON object, with its ``typed_document`` as ``document``."""
+    return rows.where(is_json_object(text)).withColumn("document", once(typed_document(text, schema)))
 
 
-def leaves_of(document: Column, schema: StructType) -> Column:
-    """The non-null leaves of a struct: ``field_path``, and ``number_value`` for numbers or else ``text_value``.
+def leaves_of(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Each row once per non-null leaf of its ``document``, with ``field_path``, ``path``, ``kind`` and ``text``.
 
-    A path joins names and list positions with dots, as in ``photos.0``.
+    A field path joins names and places in lists with dots, as in ``photos.0``. Path and kind are those of ``paths``.
     """
-    return F.array_compact(_leaves(document, schema, []))
+    leaves = F.array_compact(_leaves(F.col("document"), schema, [], []))
+    listed = rows.select("*", F.inline(leaves)).drop("document")
+    if VariantType().json() not in schema.json():
+        return listed
+    is_variant = F.col("kind").isNull()
+    return listed.where(~is_variant).union(listed.where(is_variant).mapInArrow(_leaves_in_variants, listed.schema))
 
 
-def _storable(kind: DataType) -> DataType | None:
-    if isinstance(kind, StructType):
-        return storable_schema(kind) or None
-    if isinstance(kind, ArrayType):
-        element = _storable(kind.elementType)
-        return None if element is None else ArrayType(element)
-    return kind
+def with_leaf_values(leaves: DataFrame, known_paths: DataFrame) -> DataFrame:
+    """The leaves that fit the type of their path among ``known_paths``, as ``text_value`` or ``number_value``.
+
+    Unlike a schema, that table knows the type of every single key of a map.
+    """
+    kinds, kind, text = F.col("kinds"), F.col("kind"), F.col("text")
+    leaf_type = paths.type_name(kinds.bitwiseAND(~paths.CONTAINER))
+    is_number = leaf_type.isin("long", "double")
+    fits = (leaf_type == "string") | (leaf_type == paths.type_name(kind)) | (is_number & (kind == paths.LONG))
+    values = {"text_value": F.when(~is_number, text), "number_value": F.when(is_number, text.cast("double"))}
+    typed = leaves.join(broadcast_if_small(known_paths.select("path", "kinds")), "path").where(fits)
+    return typed.withColumns(values).drop("path", "kinds", "kind", "text")
 
 
 def _typed(tagged: Column, kind: DataType) -> Column:
     """A value, from its text as ``with_tagged_leaves`` left it."""
-    if isinstance(kind, StructType):
-        return F.when(tagged.startswith("{"), _typed_object(F.from_json(tagged, "map<string,string>"), kind))
+    if isinstance(kind, StructType | MapType):
+        return F.when(tagged.startswith("{"), _typed_object(tagged, kind))
     if isinstance(kind, ArrayType):
         elements = F.transform(F.from_json(tagged, "array<string>"), lambda element: _typed(element, kind.elementType))
         return F.when(tagged.startswith("["), elements)
+    if kind in _LITERALS:
+        return F.regexp_extract(tagged, _LITERALS[kind], 1).try_cast(kind)
+    is_string, is_literal, leaf = tagged.startswith("s"), tagged.startswith("l"), F.substr(tagged, F.lit(2))
     if kind == StringType():
-        return F.when(tagged.startswith("s") | tagged.startswith("l"), F.substr(tagged, F.lit(2)))
-    return F.regexp_extract(tagged, _LITERALS[kind], 1).try_cast(kind)
+        return F.when(is_string | is_literal, leaf)
+    # A variant refuses an object that repeats a name; that one is kept as its text.
+    written = F.when(is_literal, leaf).otherwise(without_tags(tagged))
+    return F.when(is_string, leaf.cast(kind)).otherwise(F.coalesce(F.try_parse_json(written), written.cast(kind)))
+
+
+def _typed_object(tagged: Column, kind: StructType | MapType) -> Column:
+    def as_map(members: Column, kind: MapType) -> Column:
+        return F.transform_values(members, lambda name, value: _typed(value, kind.valueType))
+
+    def as_field(members: Column, field: StructField) -> Column:
+        if paths.ALL_BUT in field.metadata:
+            others = F.map_filter(members, lambda name, value: ~name.isin(field.metadata[paths.ALL_BUT]))
+            return as_map(others, field.dataType)
+        name = field.metadata.get(paths.JSON_NAME, field.name)
+        return _typed(F.try_element_at(members, F.lit(name)), field.dataType)
+
+    parsed = F.from_json(tagged, "map<string,string>")
+    if isinstance(kind, MapType):
+        return as_map(parsed, kind)
+    return let(parsed, lambda members: F.struct(*(as_field(members, field).alias(field.name) for field in kind)))
+
 
+def _leaves(value: Column, kind: DataType, route: list[Column], steps: list[Column]) -> Column:
+    """A variant counts as one leaf, without a kind and with its JSON as text."""
 
-def _typed_object(members: Column, schema: StructType) -> Column:
-    def fields_of(parsed: Column) -> Column:
-        values = (_typed(F.try_element_at(parsed, F.lit(field.name)), field.dataType) for field in schema)
-        return F.struct(*(value.alias(name) for name, value in zip(schema.names, values, strict=True)))
+    def in_field(field: StructField) -> Column:
+        if paths.ALL_BUT in field.metadata:
+            return _leaves(value[field.name], field.dataType, route, steps)
+        step = F.lit(f".{field.metadata.get(paths.JSON_NAME, field.name)}")
+        return _leaves(value[field.name], field.dataType, [*route, F.lit(field.name)], [*steps, step])
 
-    # Binding the members in a lambda keeps the optimiser from parsing once per field.
-    return F.get(F.transform(F.array(members), fields_of), 0)
+    def in_entry(entry: Column) -> Column:
+        step = F.concat(F.lit("."), entry["key"])
+        return _leaves(entry["value"], kind.valueType, [*route, entry["key"]], [*steps, step])
 
+    def in_item(item: Column, place: Column) -> Column:
+        return _leaves(item, kind.elementType, [*route, place.cast("string")], [*steps, F.lit(paths.ITEM)])
 
-def _leaves(value: Column, kind: DataType, path: list[Column]) -> Column:
+    listed = f"array<struct<{_LEAF}>>"
     if isinstance(kind, StructType):
-        nested = (_leaves(value[field.name], field.dataType, [*path, F.lit(field.name)]) for field in kind)
-        return F.concat(F.array().cast(_LEAVES), *nested)
+        return F.concat(*map(in_field, kind))
     if isinstance(kind, ArrayType):
-        nested = F.transform(value, lambda item, place: _leaves(item, kind.elementType, [*path, place.cast("string")]))
-        return F.coalesce(F.flatten(nested), F.array().cast(_LEAVES))
-    text, number = (F.lit(None), value) if isinstance(kind, NumericType) else (value, F.lit(None))
-    return F.array(F.when(value.isNotNull(), F.struct(F.concat_ws(".", *path), text, number))).cast(_LEAVES)
+        return F.coalesce(F.flatten(F.transform(value, in_item)), F.array().cast(listed))
+    if isinstance(kind, MapType):
+        return F.coalesce(F.flatten(F.transform(F.map_entries(value), in_entry)), F.array().cast(listed))
+    text = value if kind in _KINDS else F.to_json(value)
+    leaf = F.struct(F.concat_ws(".", *route), F.array(*steps), F.lit(_KINDS.get(kind)), text)
+    return F.array(F.when(value.isNotNull(), leaf)).cast(listed)
+
+
+def _leaves_in_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def leaves_in(variant: dict) -> Iterator[dict]:
+        for route, kind, value in paths.walk(variant["text"]):
+            if kind & ~paths.CONTAINER:
+                field_path = paths.encodable(".".join([variant["field_path"], *map(str, route)]))
+                text = json.dumps(value) if kind == paths.BOOLEAN else paths.encodable(value)
+                path = [*variant["path"], *paths.steps_of(route)]
+                yield {**variant, "field_path": field_path, "path": path, "kind": kind, "text": text}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([leaf for row in batch.to_pylist() for leaf in leaves_in(row)], batch.schema)

@@ -1,4 +1,4 @@
-"""Rental adverts as JSON documents, one to a line or one to a message."""
+"""Rental adverts as JSON documents, in files or one to a message."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Var
 from yieldmap.functions.documents import first_element, json_object, with_numbers_as_written
 from yieldmap.functions.evaluation import once
 from yieldmap.functions.times import iso_time
+from yieldmap.sources.json_files import ValueReader, read_json_values
 
 # Our column names, and the document fields they come from.
 DOCUMENT_FIELDS = {
@@ -38,14 +39,8 @@ def decode_documents(rows: DataFrame, text: Column, columns: Sequence[str] = tup
     JSON numbers become their text as written, ``_id`` is null unless it is a list, and ``crawled_at`` is null
     unless it is a real time.
     """
-    parsed = rows.withColumn("_document", once(_document(with_numbers_as_written(text), columns)))
-    document = F.col("_document")
-    fields = {name: document[DOCUMENT_FIELDS[name]] for name in columns}
-    if "_id" in fields:
-        fields["_id"] = F.try_variant_get(fields["_id"], "$", "array<string>")
-    if "crawled_at" in fields:
-        fields["crawled_at"] = iso_time(fields["crawled_at"])
-    return parsed.withColumns({"is_document": document.isNotNull(), **fields}).drop("_document")
+    decoded = _decode_as_written(rows, text, columns)
+    return decoded.withColumn("crawled_at", iso_time("crawled_at")) if "crawled_at" in columns else decoded
 
 
 def documents_in(rows: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
@@ -58,21 +53,24 @@ def with_rental_id(rentals: DataFrame) -> DataFrame:
     return rentals.withColumn("_id", first_element("_id")).withColumnRenamed("_id", "rental_id")
 
 
-def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of JSON files as ``value``. A carriage return is white space in JSON and ends no line."""
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+def read_rental_files(spark: SparkSession, paths: str | list[str], read: ValueReader = read_json_values) -> DataFrame:
+    """One row per value that ``read`` finds, with where it was found: a document, or else its ``malformed_line``.
+
+    ``crawled_at_text`` keeps the time as it was written, even if it is none.
+    """
+    decoded = _decode_as_written(read(spark, paths), F.col("value"), tuple(DOCUMENT_FIELDS))
+    malformed = F.when(~F.col("is_document"), F.col("value"))
+    times = {"crawled_at": iso_time("crawled_at"), "crawled_at_text": F.col("crawled_at")}
+    return decoded.withColumns({**times, "malformed_line": malformed}).drop("value", "is_document")
 
 
-def read_rental_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per line that is not blank: a document, or else its ``malformed_line`` and ``source_file``."""
-    lines = read_json_lines(spark, paths).select("value", "_metadata.file_path")
-    decoded = decode_documents(lines.where(F.col("value").rlike(r"\S")), F.col("value"))
-    is_malformed = ~F.col("is_document")
-    return decoded.select(
-        *DOCUMENT_FIELDS,
-        F.when(is_malformed, F.col("value")).alias("malformed_line"),
-        F.when(is_malformed, F.col("file_path")).alias("source_file"),
-    )
+def _decode_as_written(rows: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
+    parsed = rows.withColumn("_document", once(_document(with_numbers_as_written(text), columns)))
+    document = F.col("_document")
+    fields = {name: document[DOCUMENT_FIELDS[name]] for name in columns}
+    if "_id" in fields:
+        fields["_id"] = F.try_variant_get(fields["_id"], "$", "array<string>")
+    return parsed.withColumns({"is_document": document.isNotNull(), **fields}).drop("_document")
 
 
 def _document(text: Column, columns: Sequence[str]) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from yieldmap.functions.documents import message_digest, utf8_text
 from yieldmap.operators.containment import index_areas
-from yieldmap.operators.geocoding import by_indexed_outline, with_repaired_postcode
+from yieldmap.operators.geocoding import COORDINATES, by_indexed_outline, with_repaired_postcode
 from yieldmap.operators.income import with_listing_income
-from yieldmap.sources.nested import storable_schema, with_typed_document
+from yieldmap.sources.nested import with_typed_document
 from yieldmap.sources.rental_files import DOCUMENT_FIELDS, with_rental_id
 from yieldmap.streaming.base import AppendJob, CommitJob
 from yieldmap.streaming.topic import RECORD_ID, decode_records
@@ -40,8 +40,7 @@ class InferredDecoding(AppendJob):
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         super().__init__(spark, folder)
-        # Parquet needs a field, even if no document had one.
-        self.schema = storable_schema(schema) or StructType().add("_id", "string")
+        self.schema = schema
 
     def rows(self, records: DataFrame) -> DataFrame:
         return with_typed_document(records, utf8_text("msg_value"), self.schema).select(*RECORD_ID, "document")
@@ -73,8 +72,8 @@ class ListingCleaning(CommitJob):
         self._geocoder = by_indexed_outline(index_areas(postcode_areas, "postcode"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        cleaned = with_repaired_postcode(with_listing_income(batch), self._geocoder)
-        return cleaned.select("listing_id", "postal_code", "income")
+        listings = with_listing_income(batch).select("listing_id", "income", "zipcode", *COORDINATES)
+        return with_repaired_postcode(listings, self._geocoder).select("listing_id", "postal_code", "income")
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
