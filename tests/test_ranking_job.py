@@ -1,12 +1,14 @@
 """The whole job from files, its reruns and restarts, and the steps around it."""
 
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tests.building import JULY, box, frame, record
+from tests.building import JULY, box, frame, record, write_tables
 from tests.comparing import assert_same_rows
 from yieldmap.__main__ import main
 from yieldmap.operators import quality
@@ -16,7 +18,8 @@ from yieldmap.operators.rules import register_rule
 from yieldmap.plans.checks import check_cleaned_tables, check_loaded_tables
 from yieldmap.plans.cleaning import RENTALS_NARROW, clean_listings, clean_rentals
 from yieldmap.plans.loading import stage_rental_files
-from yieldmap.plans.ranking import rank_from_stages, run_ranking
+from yieldmap.plans.postcodes import retry_failed_lookups
+from yieldmap.plans.ranking import best_use_ranking, rank_from_stages, run_ranking
 from yieldmap.plans.refreshing import AdvertStore, RunningAverages
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.listing_files import HEADER
@@ -114,6 +117,56 @@ def test_the_command_line_ranks_from_files(spark, tmp_path, job, capsys):
     assert "investment_ranking: Rank" in capsys.readouterr().out
 
 
+def test_the_command_line_takes_an_array_of_rentals_and_a_service(spark, tmp_path, job, monkeypatch):
+    def ask(latitude, longitude):
+        return json.dumps({"address": {"postcode": "1012 BB"}})
+
+    monkeypatch.setitem(sys.modules, "made_up_service", SimpleNamespace(ask=ask, __spec__=None))
+    (tmp_path / "rentals.json").write_text(json.dumps(RENTALS, indent=2))
+    paths = {"rentals": "rentals.json", "listings": "listings.csv", "stages": "s", "output": "o"}
+    main(
+        ["rank", "--service=made_up_service:ask", *(f"--{option}={tmp_path / name}" for option, name in paths.items())]
+    )
+    assert_same_rows(Publication(spark, str(tmp_path / "o")).read("comparison").collect(), RANKING)
+
+
+def test_the_best_use_of_each_postcode_worked_out_by_hand(spark, tmp_path):
+    rents = [("1000AA", "€ 1000"), ("1000AA", "€ 500"), ("1000AB", "€ 500"), ("1000AC", "€ 500")]
+    stays = [
+        ("1000AA", "100", 50),
+        ("1000AB", "100", 200),
+        ("1000AB", "100", 0),
+        ("1000AB", "9999", 366),
+        ("1000AC", "80", None),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        rentals=[{"crawl_id": n, "postal_code": code, "rent": rent} for n, (code, rent) in enumerate(rents)],
+        listings=[
+            (n, code, None, None, "Entire home/apt", "2", "1", price, None) for n, (code, price, _) in enumerate(stays)
+        ],
+        listing_details=[(n, None, None, nights) for n, (*_, nights) in enumerate(stays)],
+    )
+    ranking = [tuple(row) for row in best_use_ranking(spark, data_dir).collect()]
+    assert ranking == [(1, "1000AB", "listing", 6000.0, 10_000.0), (2, "1000AA", "rental", 9000.0, 5000.0)]
+
+
+def test_retried_lookups_worked_out_by_hand(spark, tmp_path):
+    found = json.dumps({"address": {"postcode": "1000 aa"}})
+    replies = [("1", None), ("1", found), ("1", "{}"), ("2", "{}"), ("2", found), *[("3", "<html>")] * 3, ("3", found)]
+    listings = [(None, "1"), ("1000", "1"), (None, "2"), (None, "3"), (None, "4"), (None, None), ("Town 1000 AB", "1")]
+    data_dir = write_tables(
+        tmp_path,
+        listings=[
+            {"listing_id": n, "zipcode": code, "latitude": lat, "longitude": "0"}
+            for n, (code, lat) in enumerate(listings)
+        ],
+        geocoder_replies=[(n, lat, "0", JULY, 200, body) for n, (lat, body) in enumerate(replies)],
+    )
+    outcomes = [*[("found", 2, "1000AA")] * 2, ("miss", 1, None), *[("error", 3, None)] * 2, ("error", 0, None)]
+    assert_same_rows(retry_failed_lookups(spark, data_dir).collect(), [(n, *row) for n, row in enumerate(outcomes)])
+
+
 def test_the_command_line_appends_the_loaded_rentals_to_a_collection(spark, tmp_path, monkeypatch):
     (tmp_path / "rentals.json").write_text('{"_id": ["a", "b"], "rent": "€ 5"}\nnot a document\n', "utf-8")
     stage_rental_files(str(tmp_path / "rentals.json"), Stages(spark, str(tmp_path / "stages")))

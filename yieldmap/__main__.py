@@ -2,24 +2,31 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmap.catalog import jobs, purpose
-from yieldmap.operators.containment import on_globe
-from yieldmap.operators.geocoding import by_nearest_address, by_outline, with_fallback
+from yieldmap.operators.geocoding import Geocoder, by_nearest_address, by_outline, with_fallback
+from yieldmap.operators.pacing import Pace, by_paced_service
 from yieldmap.operators.quality import QualityError, require_rows
 from yieldmap.plans.loading import export_documents, inferred_schema, stage_whole_documents, staged_rental_documents
+from yieldmap.plans.outlines import stage_outline_files, stage_usable_outlines
 from yieldmap.plans.ranking import run_ranking
 from yieldmap.session import LONG_RUNNING_STREAM_SETTINGS, build_session
+from yieldmap.sources.clients import ClientCollection
 from yieldmap.sources.collections import DocumentCollection
-from yieldmap.sources.geojson import labelled_outlines, read_geojson_files
-from yieldmap.sources.rental_files import read_json_lines
+from yieldmap.sources.incremental import IncrementalTable
+from yieldmap.sources.json_files import read_json_values
+from yieldmap.sources.paths import document_paths
 from yieldmap.sources.stages import IncompleteStageError, Stages
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
 from yieldmap.streaming.base import ForeignCheckpointError
+from yieldmap.streaming.evolving import EvolvingDecoding
+from yieldmap.streaming.expiring import AdvertExpiry
 from yieldmap.streaming.ingest import Decoding, Deduplication, InferredDecoding, Landing
 from yieldmap.streaming.statistics import QualityMonitor, RunningRentalIncome, WeeklyRentWindows
 from yieldmap.streaming.topic import read_topic
@@ -34,6 +41,8 @@ TOPIC_STREAMS = {
     "live-adverts": LiveAdverts,
     "rent-changes": RentChanges,
     "spells": AdvertSpells,
+    "expire": AdvertExpiry,
+    "evolve": EvolvingDecoding,
 }
 
 
@@ -61,29 +70,47 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _rank(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    geocoder = by_outline(_postcode_outlines(spark, arguments))
-    if arguments.addresses:
-        geocoder = with_fallback(geocoder, by_nearest_address(spark.read.parquet(arguments.addresses)))
+    geocoder = _geocoder(Stages(spark, arguments.stages), arguments)
     inputs, outputs = (arguments.rentals, arguments.listings), (arguments.stages, arguments.output)
     run_ranking(spark, *inputs, geocoder, *outputs, resume=arguments.resume, fail=arguments.fail).show()
 
 
-def _postcode_outlines(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _geocoder(stages: Stages, arguments: argparse.Namespace) -> Geocoder:
+    """Outlines, addresses and a service, as far as they are given. Each is asked what the ones before cannot place."""
+    geocoders = []
+    if arguments.areas or arguments.geojson:
+        geocoders.append(by_outline(_postcode_outlines(stages, arguments)))
+    if arguments.addresses:
+        geocoders.append(by_nearest_address(stages.spark.read.parquet(arguments.addresses)))
+    if arguments.service:
+        log = IncrementalTable(stages.spark, stages.path("geocoder_requests"))
+        geocoders.append(by_paced_service(arguments.service, log, Pace(arguments.rate, arguments.timeout)))
+    if not geocoders:
+        raise SystemExit("yieldmap: give --areas, --geojson, --addresses or --service to geocode with.")
+    return reduce(with_fallback, geocoders)
+
+
+def _postcode_outlines(stages: Stages, arguments: argparse.Namespace) -> DataFrame:
     """Without any usable outline the job would succeed and silently leave out every listing to be geocoded."""
     if arguments.areas:
-        areas, source = spark.read.parquet(arguments.areas), arguments.areas
+        areas, source = stages.spark.read.parquet(arguments.areas), arguments.areas
     else:
-        areas = labelled_outlines(read_geojson_files(spark, arguments.geojson), arguments.postcode_property, "postcode")
+        areas = stage_outline_files(arguments.geojson, stages, arguments.postcode_property)
         source = f"the property {arguments.postcode_property!r} in {arguments.geojson}"
-    require_rows(on_globe(areas.dropna(subset="postcode")), f"outlines with a postcode from {source}, in degrees")
-    return areas
+    usable, _ = stage_usable_outlines(areas, stages)
+    require_rows(usable.dropna(subset="postcode"), f"outlines with a postcode from {source}, in degrees or the grid")
+    return usable
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    collection = DocumentCollection(arguments.format, dict(arguments.option), dict(arguments.secret))
-    stages = Stages(spark, arguments.stages)
+    options, stages = (dict(arguments.option), dict(arguments.secret)), Stages(spark, arguments.stages)
+    if arguments.client:
+        collection = ClientCollection.over(spark, arguments.client, *options)
+    else:
+        collection = DocumentCollection(arguments.format, *options)
     if arguments.whole:
-        collection.append(stage_whole_documents(arguments.whole, stages))
+        values = read_json_values(spark, arguments.whole)
+        collection.append(stage_whole_documents(values, document_paths(values, F.col("value")), stages)[0])
     else:
         export_documents(staged_rental_documents(stages), collection)
 
@@ -92,13 +119,14 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if not arguments.schema_from:
         job = TOPIC_STREAMS[arguments.stream](spark, arguments.folder)
     elif arguments.stream == "decode":
-        schema = inferred_schema(read_json_lines(spark, arguments.schema_from), F.col("value"))
+        schema = inferred_schema(read_json_values(spark, arguments.schema_from), F.col("value"))
         job = InferredDecoding(spark, arguments.folder, schema)
     else:
         raise SystemExit("yieldmap: only the stream `decode` takes --schema-from.")
     records = read_topic(spark, arguments.source, dict(arguments.option))
     if arguments.every:
-        job.start(records, processingTime=arguments.every).awaitTermination()
+        job.start(records, processingTime=arguments.every)
+        spark.streams.awaitAnyTermination()
     else:
         job.drain(records)
 
@@ -112,6 +140,7 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
+    function = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     parser = argparse.ArgumentParser(prog="yieldmap", description="Rank postcodes by rental and short-stay income.")
     parser.add_argument("--master", help="where Spark runs; leave out under spark-submit")
     parser.add_argument("--conf", help="a Spark setting; may be repeated", **pairs)
@@ -125,13 +154,16 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(action=_run)
 
     rank = commands.add_parser("rank", help="go from delivered files to the published ranking")
-    rank.add_argument("--rentals", required=True, help="JSON files, one advert per line")
+    rank.add_argument("--rentals", required=True, help="JSON files of adverts: one to a line, in an array or indented")
     rank.add_argument("--listings", required=True, help="CSV files of short-stay listings, each with a header")
-    outlines = rank.add_mutually_exclusive_group(required=True)
+    outlines = rank.add_mutually_exclusive_group()
     outlines.add_argument("--areas", help="Parquet table of postcode outlines")
-    outlines.add_argument("--geojson", help="GeoJSON files of postcode outlines")
+    outlines.add_argument("--geojson", help="GeoJSON files of postcode outlines, in degrees or the Dutch grid")
     rank.add_argument("--postcode-property", default="postcode", help="the GeoJSON property that holds the postcode")
     rank.add_argument("--addresses", help="Parquet table of addresses, for points outside every outline")
+    rank.add_argument("--service", help="asks a geocoding service about a latitude and longitude", **function)
+    rank.add_argument("--rate", type=int, default=1, help="its requests per second, from all workers together")
+    rank.add_argument("--timeout", type=float, default=Pace.timeout_s, help="the seconds to wait for its reply")
     rank.add_argument("--stages", required=True, help="folder for the intermediate tables")
     rank.add_argument("--output", required=True, help="folder for the published tables")
     rank.add_argument("--resume", action="store_true", help="start from the cleaned stages if they are complete")
@@ -140,8 +172,10 @@ def _parser() -> argparse.ArgumentParser:
 
     export = commands.add_parser("export", help="append the rentals that `rank` loaded to a document collection")
     export.add_argument("--stages", required=True, help="folder of the intermediate tables")
-    export.add_argument("--format", required=True, help="the name of a Spark connector, or json")
-    export.add_argument("--option", help="an option of the connector; may be repeated", **pairs)
+    target = export.add_mutually_exclusive_group(required=True)
+    target.add_argument("--format", help="the name of a Spark connector, or json")
+    target.add_argument("--client", help="opens a store's own client, which gets each document once", **function)
+    export.add_argument("--option", help="an option of the connector or client; may be repeated", **pairs)
     export.add_argument("--secret", help="an option, and the environment variable that holds its value", **pairs)
     export.add_argument("--whole", metavar="FILES", help="export these JSON files instead, with all their fields")
     export.set_defaults(action=_export)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.functions.evaluation import fields_once
-from yieldmap.functions.rings import all_vertices, bounding_box, encloses, ring_edges
+from yieldmap.functions.rings import bounding_box, encloses, ring_edges
 from yieldmap.operators.joins import MAX_BROADCAST_BYTES
 from yieldmap.workspace import materialise
 
@@ -31,7 +31,7 @@ def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG)
     """Spread ``areas``, with a ``label`` and multipolygons in ``polygons``, over grid cells.
 
     The index is computed once, here. Areas without a label or a shape are left out, as are those that lie
-    wholly off the globe. Repeated polygons are listed once.
+    wholly off the globe, where no point is; ``repairing.repair`` names them. Repeated polygons are listed once.
     """
     polygons = areas.where(F.col(label).isNotNull()).select(label, F.explode("polygons").alias("polygon")).distinct()
     boxed = polygons.select("*", fields_once(bounding_box(F.get("polygon", 0)))).where(_reaches_globe()).withColumns(
@@ -102,12 +102,6 @@ def grids_in_use(index: DataFrame) -> Column:
     return index.select(F.collect_set("cell_deg")).scalar()
 
 
-def on_globe(areas: DataFrame) -> DataFrame:
-    """The areas whose coordinates may be degrees. An outline in metres lies far outside."""
-    boxes = areas.select(F.struct("*").alias("area"), fields_once(bounding_box(all_vertices(F.col("polygons")))))
-    return boxes.where(_reaches_globe()).select("area.*")
-
-
 def _reaches_globe() -> Column:
     nearest = F.greatest(F.col("min_lon"), F.col("min_lat"), -F.col("max_lon"), -F.col("max_lat"))
     return F.col("min_lon").isNotNull() & F.col("min_lat").isNotNull() & (nearest <= _LIMIT_DEG)

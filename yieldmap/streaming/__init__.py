@@ -1,5 +1,5 @@
 """Structured Streaming jobs on the rentals topic and on arriving listings.
 
-No job uses a watermark: a record counts however late it is. Each resumes from its checkpoint and
-writes every batch exactly once.
+Only ``expiring`` uses a watermark; elsewhere a record counts however late it is. Each job resumes from its
+checkpoint and writes every batch exactly once.
 """

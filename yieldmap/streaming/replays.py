@@ -13,15 +13,21 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmap.plans.loading import inferred_schema
-from yieldmap.sources.nested import leaves_of
+from yieldmap.functions.documents import is_json_object, literals_in, utf8_text
+from yieldmap.functions.evaluation import let
+from yieldmap.functions.times import utc_day
+from yieldmap.operators.sequences import RANGE, in_ranges, with_running_max
+from yieldmap.sources.nested import leaves_of, with_leaf_values
+from yieldmap.sources.paths import DOUBLE, document_paths, dotted_names, schema_of, shape_of, type_name
 from yieldmap.sources.tables import read_table
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
 from yieldmap.streaming.base import StreamJob
+from yieldmap.streaming.evolving import EvolvingDecoding
+from yieldmap.streaming.expiring import AdvertExpiry
 from yieldmap.streaming.ingest import Decoding, Deduplication, InferredDecoding, Landing, ListingCleaning
 from yieldmap.streaming.statistics import LiveRanking, QualityMonitor, RunningRentalIncome, WeeklyRentWindows
-from yieldmap.streaming.topic import RECORD_ID, read_topic
-from yieldmap.workspace import materialise, scratch_folder
+from yieldmap.streaming.topic import keyed_records, read_topic
+from yieldmap.workspace import materialise, scratch_folder, stored
 
 FIRST_RUN_UNTIL = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
@@ -37,6 +43,17 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(within(low, high)) for low, high in pairwise([None, *cuts, None])]
 
 
+def weekly_deliveries(records: DataFrame) -> list[DataFrame]:
+    """The records by the UTC week of their arrival: that of the latest time of sending so far in their partition."""
+    partition = ["topic", "msg_partition"]
+    ranged = in_ranges(records, partition, ["msg_offset"])
+    scanned = with_running_max(ranged, partition, ["msg_offset"], F.col(RANGE), {"latest": "msg_time"})
+    week = F.trunc(utc_day(F.greatest("msg_time", "latest")), "week").alias("week")
+    dated = stored(scanned.select(*records.columns, week), "arrivals")
+    weeks = sorted(row.week for row in dated.select("week").distinct().collect())
+    return [dated.where(F.col("week") == week).drop("week") for week in weeks] or [records]
+
+
 def replay(
     job: StreamJob, deliveries: list[DataFrame], subscribe: Callable[[str], DataFrame] | None = None
 ) -> DataFrame:
@@ -87,9 +104,38 @@ def stream_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame
 
     The stream's table is typed and nested. It is returned as one row per record and leaf.
     """
-    schema = inferred_schema(read_table(spark, data_dir, "rental_lines"), F.col("raw_line"))
-    job = InferredDecoding(spark, _new_home(spark), schema)
-    return _replay_topic(job, data_dir).select(*RECORD_ID, F.inline(leaves_of(F.col("document"), job.schema)))
+    paths = document_paths(read_table(spark, data_dir, "rental_lines"), F.col("raw_line"))
+    job = InferredDecoding(spark, _new_home(spark), schema_of(shape_of(paths)))
+    return with_leaf_values(leaves_of(_replay_topic(job, data_dir), job.schema), paths)
+
+
+def stream_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the topic into a table whose schema grows and widens, and measure each field after each of three runs.
+
+    To rehearse the worst case, the narrowest documents come first: those with only texts, then those with only texts
+    and integers, then all other records. Every run thus has to widen what the earlier ones wrote.
+    """
+
+    def run_for(literals: Column) -> Column:
+        is_long = F.forall(literals, lambda literal: literal.try_cast("long").isNotNull())
+        return F.when(F.size(literals) == 0, 1).when(is_long, 2).otherwise(3)
+
+    text = utf8_text("msg_value")
+    run = F.when(is_json_object(text), let(literals_in(text), run_for)).otherwise(3)
+    records = stored(read_table(spark, data_dir, "rental_topic").withColumn("run_no", run), "runs")
+    job, inbox, measures = EvolvingDecoding(spark, _new_home(spark)), scratch_folder(spark, "inbox"), []
+    for run_no in (1, 2, 3):
+        records.where(F.col("run_no") == run_no).drop("run_no").write.mode("append").parquet(inbox)
+        job.drain(read_topic(spark, "parquet", {"path": inbox}))
+        leaves = leaves_of(job.result().select(F.lit(run_no).alias("run_no"), "document"), job.versions()[-1].schema)
+        measures.append(materialise(_field_measures(leaves)))
+    return reduce(DataFrame.union, measures)
+
+
+def stream_expire_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire adverts that stay silent for seven days and set late records aside, as the topic arrives by the week."""
+    records = keyed_records(read_table(spark, data_dir, "rental_topic"))
+    return replay(AdvertExpiry(spark, _new_home(spark)), weekly_deliveries(records))
 
 
 def stream_drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +199,16 @@ def _landed_per_partition(landed: DataFrame) -> DataFrame:
         F.count_distinct("msg_offset").alias("distinct_offsets"),
         F.sum(F.octet_length("msg_value")).alias("value_bytes"),
     )
+
+
+def _field_measures(leaves: DataFrame) -> DataFrame:
+    number = F.col("text").try_cast("double")
+    # Adding zero makes one value of the two zeros.
+    value = F.when(F.col("kind") == DOUBLE, (number + 0.0).cast("string")).otherwise(F.col("text"))
+    field_type = type_name(F.bit_or("kind"))
+    return leaves.groupBy("run_no", dotted_names("path").alias("field_path")).agg(
+        field_type.alias("field_type"),
+        F.count("*").alias("leaf_count"),
+        F.count_distinct(value).alias("distinct_count"),
+        F.when(field_type.isin("long", "double"), F.sum(number)).alias("number_sum"),
+    )
