@@ -14,6 +14,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     words_of,
 )
+from yieldmap.llm import jaccard
 from yieldmap.llm.jaccard import drop_near_duplicates, jaccard_groups
 from yieldmap.llm.queries import jaccard_components
 from yieldmap.llm.shingles import prefix_signatures
@@ -24,11 +25,13 @@ def are_linked(a, b, percent):
     return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def shingles_of(text, width):
+    words = words_of(text, lower=True)
+    return {" ".join(words[k : k + width]) for k in range(max(len(words) - width + 1, bool(words)))}
+
+
 def expected_groups(texts, width, percent):
-    sets = {}
-    for n, text in texts.items():
-        words = words_of(text, lower=True)
-        sets[n] = {tuple(words[k : k + width]) for k in range(max(len(words) - width + 1, bool(words)))}
+    sets = {n: shingles_of(text, width) for n, text in texts.items()}
     lowest = lowest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if are_linked(sets[a], sets[b], percent)])
     return {n: {"doc_id": n, "n_shingles": len(sets[n]), "component_id": lowest[n]} for n in sets}
 
@@ -55,7 +58,7 @@ def families(rng, edits):
 
 
 @pytest.mark.parametrize("percent", [1, 30, 50, 80, 90, 100])
-def test_linked_sets_always_share_a_signature(percent):
+def test_linked_sets_agree_on_a_first_signature_whose_reach_bounds_their_overlap(percent):
     rng = random.Random(percent)
     universe, sets = [rng.getrandbits(63) for _ in range(150)], []
     for size in (1, 2, 3, 7, 8, 9, 15, 16, 17, 31, 33, 64, 100):
@@ -67,7 +70,10 @@ def test_linked_sets_always_share_a_signature(percent):
         for tokens in sets
     ]
     linked = [(a, b) for a, b in combinations(range(len(sets)), 2) if are_linked(sets[a], sets[b], percent)]
-    assert linked and all(signed[a] & signed[b] for a, b in linked)
+    assert linked
+    for a, b in linked:
+        first, same = (next(filter(signed[other].__contains__, signed[own])) for own, other in ((a, b), (b, a)))
+        assert first == same and min(signed[a][first], signed[b][first]) >= len(sets[a] & sets[b])
 
 
 @pytest.mark.parametrize(("width", "percent", "limits"), [(3, 90, (4, 60)), (5, 80, (32, 2048))])
@@ -77,6 +83,20 @@ def test_groups_match_a_comparison_of_all_pairs(spark, width, percent, limits):
     assert found == expected_groups(dict(enumerate(texts)), width, percent)
 
 
+@pytest.mark.parametrize("members", [250, 1000])
+def test_a_family_around_the_threshold_gives_candidates_in_step_with_documents_and_links(spark, monkeypatch, members):
+    rng, counts, verified = random.Random(3), [], jaccard._verified
+    base = prose(rng, 200)
+    texts = [edited(rng, base, rng.randint(3, 7)) for _ in range(members)]
+    monkeypatch.setattr(
+        jaccard, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verified(pairs, *rest)
+    )
+    monkeypatch.setattr(jaccard, "_PARTNERS_PER_LANE", 50)
+    assert by_id(jaccard_groups(documents_of(spark, texts))) == expected_groups(dict(enumerate(texts)), 5, 80)
+    links = sum(are_linked(a, b, 80) for a, b in combinations([shingles_of(text, 5) for text in texts], 2))
+    assert counts[-1] <= members + links
+
+
 def test_the_sample_documents(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(data_dir, "documents")}
     assert by_id(jaccard_components(spark, data_dir)) == expected_groups(texts, 3, 90)

@@ -3,13 +3,14 @@
 1. Documents with equal shingle sets are replaced by one of them.
 2. A document with too many shingles that no other holds can link with nothing. Counting one slice of
    the hash range, over all documents, proves that for most of them.
-3. The rest are ordered by exact shingle frequency and get token-combination prefix signatures.
+3. The rest are ordered by exact shingle frequency and get token-combination prefix signatures. A pair needs
+   only its first common signature, so buckets and members that cannot hold a first one are dropped.
 4. Each member of a signature's bucket is verified against two pivots. That joins up a group of near
    copies with work in proportion to its size.
-5. Members that still lie in different groups are compared too, so no link between groups is lost.
+5. Members that still lie in different groups are compared too, so no link between groups is lost. Bounds from
+   their prefixes, their unshared shingles and a bitmap of the others leave little but true links to verify.
 
-Shingles are compared by 63-bit hashes, and whole sets by 128-bit ones. Only step 5 can be quadratic: in a
-bucket full of documents that are all nearly similar enough, it compares bitmaps and passes on few pairs.
+Shingles are compared by 63-bit hashes, and whole sets by 128-bit ones.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +32,9 @@ from yieldmap.workspace import stored
 
 # The slice of step 2 is this much wider than the share of its shingles in which a partner may differ.
 _SLICE_MARGIN_PERCENT = 10
-_BITMAP_LONGS = 8
+_BITMAP_LONGS = 16
+_PARTNERS_PER_LANE = 4096
+_SETS_PER_SIGNING = 256
 
 
 def jaccard_groups(
@@ -44,19 +47,23 @@ def jaccard_groups(
     ``class_limits`` are indexed in pairs, than the second in triples; this changes no result.
 
     A text with too few words has one shingle. A null text or one without words has none and links with
-    nothing. Ids are made unique by ``one_row_per_id``, other columns are ignored, and no documents give
-    no rows.
+    nothing. A very long text is compared whole, and takes about 200 bytes a word in its task. Ids are made
+    unique by ``one_row_per_id``, other columns are ignored, and no documents give no rows.
     """
     if shingle_words < 1 or not 0 < threshold_percent <= 100:
         raise ValueError("A shingle needs a word, and the threshold lies from 1 to 100.")
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
-    members = stored(_with_originals(texts, shingle_words), "originals")
-    suspects = stored(_suspects(texts, members, shingle_words, threshold_percent), "suspects")
+    slice_percent = 100 - threshold_percent + _SLICE_MARGIN_PERCENT
+    summarise = partial(_summaries, shingle_words=shingle_words, percent=slice_percent)
+    summaries = texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary, slice array<long>")
+    summaries = stored(summaries, "set-summaries")
+    members = stored(_with_originals(summaries), "originals")
+    suspects = stored(_suspects(summaries, members, threshold_percent), "suspects")
     sets = texts.join(broadcast_if_small(suspects), "doc_id", "left_semi").mapInArrow(
-        partial(_sets, shingle_words=shingle_words), "doc_id long, size long, shingles array<long>, bitmap array<long>"
+        partial(_sets, shingle_words=shingle_words), "doc_id long, size long, shingles array<long>"
     )
-    sets = stored(sets, "shingle-sets")
-    entries = stored(_with_pivots(stored(_signatures(sets, threshold_percent, class_limits), "signatures")), "buckets")
+    sets = stored(_signed(stored(sets, "shingle-sets"), threshold_percent, class_limits), "signatures")
+    entries = stored(_with_pivots(sets, threshold_percent), "buckets")
 
     to_pivots = entries.select(F.col("doc_id").alias("a"), F.explode(F.array("central", "drawn")).alias("b"))
     links = stored(_verified(to_pivots, sets, threshold_percent), "links")
@@ -64,7 +71,7 @@ def jaccard_groups(
     further = _pairs_across_groups(entries, groups, sets, threshold_percent)
     further = stored(_verified(further, sets, threshold_percent), "links")
     if not further.isEmpty():
-        groups = _groups(links.unionByName(further))
+        groups = _groups(groups.toDF("a", "b").unionByName(further))
 
     labelled = look_up(members, groups.withColumnRenamed("doc_id", "original"), ["original"])
     return labelled.select("doc_id", "n_shingles", F.coalesce("group_id", "original").alias("component_id"))
@@ -77,23 +84,18 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return one_row_per_id(documents).join(broadcast_if_small(duplicates), "doc_id", "left_anti")
 
 
-def _with_originals(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _with_originals(summaries: DataFrame) -> DataFrame:
     """Each document's ``n_shingles`` and ``original``, the lowest id with the same set."""
-    summarise = partial(_summaries, shingle_words=shingle_words)
-    summaries = stored(texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary"), "set-digests")
     originals = summaries.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("original"))
     original = F.coalesce("original", "doc_id").alias("original")
     return look_up(summaries, originals, ["digest"]).select("doc_id", "n_shingles", original)
 
 
-def _suspects(texts: DataFrame, members: DataFrame, shingle_words: int, threshold_percent: int) -> DataFrame:
+def _suspects(summaries: DataFrame, members: DataFrame, threshold_percent: int) -> DataFrame:
     """The originals that have not been shown to share too few shingles with all others together."""
     is_original = F.col("doc_id") == F.col("original")
-    originals = texts.join(broadcast_if_small(members.where(~is_original).select("doc_id")), "doc_id", "left_anti")
-    slice_percent = 100 - threshold_percent + _SLICE_MARGIN_PERCENT
-    sliced = originals.mapInArrow(
-        partial(_hash_slice, shingle_words=shingle_words, percent=slice_percent), "doc_id long, shingle long"
-    )
+    originals = summaries.join(broadcast_if_small(members.where(~is_original).select("doc_id")), "doc_id", "left_anti")
+    sliced = originals.select("doc_id", F.explode("slice").alias("shingle"))
     holders = sliced.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
     unshared = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("unshared"))
     counted = members.where(is_original & (F.col("n_shingles") > 0)).join(unshared.hint("merge"), "doc_id", "left")
@@ -101,117 +103,136 @@ def _suspects(texts: DataFrame, members: DataFrame, shingle_words: int, threshol
     return counted.where(100 * shared_at_most >= threshold_percent * F.col("n_shingles")).select("doc_id")
 
 
-def _signatures(sets: DataFrame, threshold_percent: int, class_limits: Sequence[int]) -> DataFrame:
-    """``doc_id``, ``signature``, and how many of the document's shingles are ``unshared``."""
+def _signed(sets: DataFrame, threshold_percent: int, class_limits: Sequence[int]) -> DataFrame:
+    """Per set that may link: its ``size``, the ``shared`` shingles, their number and ``bitmap``, and its ``prefix``."""
     occurrences = sets.select("doc_id", F.explode_outer("shingles").alias("shingle"))
     frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     shared = look_up(occurrences, frequencies, ["shingle"], "inner").repartition("doc_id").groupBy("doc_id")
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"))
     sized = shared.join(sets.select("doc_id", "size").hint("merge"), "doc_id")
-    sized = sized.where(100 * F.size("shared") >= threshold_percent * F.col("size"))
-    sign = partial(_sign, threshold_percent=threshold_percent, class_limits=tuple(class_limits))
-    return sized.mapInArrow(sign, "doc_id long, signature long, unshared long")
+    return sized.where(100 * F.size("shared") >= threshold_percent * F.col("size")).mapInArrow(
+        partial(_sign, threshold_percent=threshold_percent, class_limits=tuple(class_limits)),
+        "doc_id long, size long, shared array<long>, n_shared long, bitmap array<long>, "
+        "prefix array<struct<signature: long, reach: long>>",
+    )
 
 
-def _with_pivots(signatures: DataFrame) -> DataFrame:
-    """The entries of buckets with several members, and two pivots: the most typical member and a random one."""
-    luck = F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
-    buckets = signatures.groupBy("signature").agg(
+def _with_pivots(sets: DataFrame, threshold_percent: int) -> DataFrame:
+    """The entries that can be a link's first, each with two pivots: its bucket's most typical member and a random one.
+
+    Members that agree on their ``previous`` signature have met before. And the smaller set of a link reaches
+    far enough for a partner of its own size, which is called leading here.
+    """
+    linked = F.transform("prefix", lambda entry, n: entry.withField("previous", F.get("prefix", n - 1)["signature"]))
+    entries = sets.select("doc_id", "size", F.inline(linked))
+    size, reach, luck = F.col("size"), F.col("reach"), F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
+    leads = _links(2 * size, reach, threshold_percent)
+    buckets = entries.groupBy("signature").agg(
         F.count("*").alias("members"),
-        F.min_by("doc_id", F.shiftleft("unshared", 32) - luck).alias("central"),
-        F.min_by("doc_id", luck).alias("drawn"),
+        ((F.count("previous") < F.count("*")) | (F.min("previous") < F.max("previous"))).alias("is_new"),
+        F.min(F.when(leads, size)).alias("smallest"),
+        F.min_by("doc_id", F.when(leads, F.shiftleft(size - reach, 32) - luck)).alias("central"),
+        F.min_by("doc_id", F.when(leads, luck)).alias("drawn"),
     )
-    return look_up(signatures.drop("unshared"), buckets.where(F.col("members") > 1), ["signature"], "inner")
+    buckets = buckets.where((F.col("members") > 1) & F.col("is_new") & F.col("smallest").isNotNull())
+    found = look_up(entries, buckets.drop("is_new"), ["signature"], "inner")
+    return found.where(_links(size + F.col("smallest"), reach, threshold_percent)).drop("smallest")
 
 
 def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """Pairs that share a bucket but no group yet, and whose sizes and bitmaps allow a link.
+    """Pairs that share a bucket but no group yet, and whose bounds allow a link.
 
     The group of a random member anchors its bucket. Only members outside it look for partners, so a
-    bucket that one group fills costs nothing.
+    bucket that one group fills costs nothing. The partners in a large bucket are dealt over lanes.
     """
     unpivoted = (F.col("doc_id") != F.col("central")) & (F.col("doc_id") != F.col("drawn"))
-    rest = entries.where(unpivoted & (F.col("members") > 2)).select("doc_id", "signature")
+    rest = entries.where(unpivoted & (F.col("members") > 2)).drop("members", "central", "drawn")
     rest = look_up(rest, groups, ["doc_id"]).withColumn("group_id", F.coalesce("group_id", "doc_id"))
     anchors = rest.groupBy("signature").agg(
         F.min_by("group_id", F.xxhash64("doc_id")).alias("anchor"),
+        F.ceil(F.count("*") / _PARTNERS_PER_LANE).alias("lanes"),
         (F.min("group_id") < F.max("group_id")).alias("mixed"),
     )
     mixed = look_up(rest, anchors.where("mixed").drop("mixed"), ["signature"], "inner")
-    mixed = stored(look_up(mixed, sets.select("doc_id", "size", "bitmap"), ["doc_id"], "inner"), "mixed-buckets")
+    mixed = stored(look_up(mixed, sets.select("doc_id", "n_shared", "bitmap"), ["doc_id"], "inner"), "mixed-buckets")
 
-    outside, partners = mixed.where(F.col("group_id") != F.col("anchor")).alias("a"), mixed.hint("merge").alias("b")
+    outside = mixed.where(F.col("group_id") != F.col("anchor"))
+    outside = outside.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).alias("a")
+    partners = mixed.withColumn("lane", F.pmod(F.xxhash64("doc_id"), "lanes")).hint("merge").alias("b")
+    same_lane = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("signature", "lane")]
     once = (F.col("b.group_id") == F.col("b.anchor")) | (F.col("a.group_id") < F.col("b.group_id"))
+    is_first = F.coalesce(F.col("a.previous") != F.col("b.previous"), F.lit(True))
     flips = sum(F.bit_count(F.col("a.bitmap")[n].bitwiseXOR(F.col("b.bitmap")[n])) for n in range(_BITMAP_LONGS))
-    difference = F.greatest(F.abs(F.col("a.size") - F.col("b.size")), flips)
-    close = _links(F.col("a.size") + F.col("b.size"), difference, threshold_percent)
-    pairs = outside.join(partners, (F.col("a.signature") == F.col("b.signature")) & once & close)
+    bounds = [F.least("a.reach", "b.reach"), F.shiftright(F.col("a.n_shared") + F.col("b.n_shared") - flips, 1)]
+    close = [_links(F.col("a.size") + F.col("b.size"), bound, threshold_percent) for bound in bounds]
+    pairs = outside.join(partners, [*same_lane, once, is_first, *close])
     return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """The different pairs ``(a, b)`` that link, by their whole sets. Only the sets of these pairs are shuffled."""
+    """The different pairs ``(a, b)`` that link. Only the shared shingles of these pairs' sets are shuffled."""
     ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     with_sets = pairs = stored(ordered.where(F.col("a") != F.col("b")).distinct(), "candidates")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = sets.join(broadcast_if_small(ends), "doc_id", "left_semi").select("doc_id", "size", "shared")
     for end in ("a", "b"):
-        needed = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
-        needed = needed.join(broadcast_if_small(pairs.select(end).distinct()), end, "left_semi")
-        with_sets = look_up(with_sets, needed, [end], "inner")
-    total = F.size("a_set").cast("long") + F.size("b_set")
-    difference = total - 2 * F.size(F.array_intersect("a_set", "b_set"))
-    return with_sets.where(_links(total, difference, threshold_percent)).select("a", "b")
+        with_sets = look_up(with_sets, needed.toDF(end, f"{end}_size", f"{end}_shared"), [end], "inner")
+    overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("long")
+    return with_sets.where(_links(F.col("a_size") + F.col("b_size"), overlap, threshold_percent)).select("a", "b")
 
 
-def _links(total: Column, difference: Column, threshold_percent: int) -> Column:
-    """The Jaccard test, from the sum of two sets' sizes and the size of their symmetric difference."""
-    return 100 * (total - difference) >= threshold_percent * (total + difference)
+def _links(total: Column, overlap: Column, threshold_percent: int) -> Column:
+    """The Jaccard test, from the sum of two sets' sizes and the size of their intersection."""
+    return (100 + threshold_percent) * overlap >= threshold_percent * total
 
 
 def _groups(links: DataFrame) -> DataFrame:
     return stored(connected_components(links).select(F.col("node").alias("doc_id"), "group_id"), "groups")
 
 
-def _summaries(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches):
-        sets = shingle_sets(batch["text"], shingle_words)
-        digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(map(len, sets)), "digest": digests})
-
-
-def _hash_slice(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The shingles in the lowest ``percent`` of the hash range."""
+def _summaries(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Each set's size, its digest, and its shingles in the lowest ``percent`` of the hash range."""
     highest = (2**63 - 1) * min(percent, 100) // 100
-    for batch in in_chunks(batches):
-        sets = [found[: found.searchsorted(highest, "right")] for found in shingle_sets(batch["text"], shingle_words)]
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(found) for found in sets])
-        yield pa.record_batch({"doc_id": doc_ids, "shingle": np.concatenate(sets)})
-
-
-def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in in_chunks(batches):
         sets = shingle_sets(batch["text"], shingle_words)
-        sizes = np.array([len(found) for found in sets])
-        bitmaps = np.concatenate([parity_bitmap(found, _BITMAP_LONGS) for found in sets])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "size": sizes,
-                "shingles": lists_of(np.concatenate(sets), sizes),
-                "bitmap": lists_of(bitmaps, np.full(len(sets), _BITMAP_LONGS)),
+                "n_shingles": pa.array(map(len, sets)),
+                "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+                "slice": _lists([found[: found.searchsorted(highest, "right")] for found in sets]),
             }
         )
 
 
+def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in in_chunks(batches):
+        sets = shingle_sets(batch["text"], shingle_words)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "size": pa.array(map(len, sets)), "shingles": _lists(sets)})
+
+
 def _sign(
     batches: Iterator[pa.RecordBatch], threshold_percent: int, class_limits: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        signatures, unshared = [], []
-        for size, shared in zip(batch["size"].to_pylist(), batch["shared"], strict=True):
-            ordered = list(zip(*(field.to_numpy().tolist() for field in shared.values.flatten()), strict=True))
-            signatures.append(np.fromiter(prefix_signatures(size, ordered, threshold_percent, class_limits), np.int64))
-            unshared.append(size - len(ordered))
-        counts = [len(found) for found in signatures]
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-        columns = [doc_ids, np.concatenate(signatures), np.repeat(unshared, counts)]
-        yield pa.record_batch(columns, names=["doc_id", "signature", "unshared"])
+    slices = (batch.slice(n, _SETS_PER_SIGNING) for batch in batches for n in range(0, len(batch), _SETS_PER_SIGNING))
+    for rows in slices:
+        sets, prefixes = [], []
+        for size, shared in zip(rows["size"].to_pylist(), rows["shared"], strict=True):
+            frequencies, shingles = (field.to_numpy() for field in shared.values.flatten())
+            ordered = list(zip(frequencies.tolist(), shingles.tolist(), strict=True))
+            prefixes.append(list(prefix_signatures(size, ordered, threshold_percent, class_limits).items()))
+            sets.append(shingles)
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "size": rows["size"],
+                "shared": _lists(sets),
+                "n_shared": pa.array(map(len, sets)),
+                "bitmap": _lists([parity_bitmap(found, _BITMAP_LONGS) for found in sets]),
+                "prefix": pa.array(prefixes, pa.list_(pa.struct({"signature": pa.int64(), "reach": pa.int64()}))),
+            }
+        )
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    return lists_of(np.concatenate(arrays), np.array([len(array) for array in arrays]))

@@ -52,49 +52,55 @@ def parity_bitmap(shingles: np.ndarray, longs: int) -> np.ndarray:
 
 def prefix_signatures(
     size: int, shared: Sequence[tuple[int, int]], threshold_percent: int, class_limits: Sequence[int]
-) -> set[int]:
+) -> dict[int, int]:
     """Signatures of a set such that two sets whose similarity reaches the threshold have one in common.
 
+    They come in an order on which all sets agree, each with its reach: the most shingles that the set can
+    share with a partner, if this is the first signature that the two have in common.
+
     ``shared`` lists ``(frequency, shingle)``, sorted, for those of the set's ``size`` shingles that other
     sets hold too. A shingle above ``k - 1`` of the ``class_limits`` is in class ``k``, and is indexed
     only in combinations of ``k``. To keep those few, a class is split into parts, more of them for larger
     sets. A set therefore signs for its own size level and for any lower one that a partner could have.
     """
     smallest_partner = _needed(size, threshold_percent)
-    # A partner lacks at most ``size - smallest_partner`` shingles, and the unshared ones come first.
-    to_cover = len(shared) - smallest_partner + 1
-    levels = range(smallest_partner.bit_length() - 1, size.bit_length())
-    return {s for level in levels for s in _level_signatures(shared, to_cover, level, threshold_percent, class_limits)}
-
-
-def _level_signatures(
-    shared: Sequence[tuple[int, int]], to_cover: int, level: int, threshold_percent: int, class_limits: Sequence[int]
-) -> Iterator[int]:
-    """Extend the prefix until losing all its signatures would take ``to_cover`` missing shingles.
-
-    The first ``k - 1`` shingles of a part of class ``k`` form no combination and so cover nothing. Small
+    reaches, completed = defaultdict(int), defaultdict(set)
+    for level in range(smallest_partner.bit_length() - 1, size.bit_length()):
+        reach = len(shared)
+        for place, signatures in enumerate(_completed_signatures(shared, level, threshold_percent, class_limits)):
+            if reach < smallest_partner:
+                break
+            reaches[place] = max(reaches[place], reach)
+            completed[place].update(signatures)
+            # A partner that has none of these signatures lacks one more shingle.
+            reach -= bool(signatures)
+    return {signature: reach for place, reach in reaches.items() for signature in sorted(completed[place])}
+
+
+def _completed_signatures(
+    shared: Sequence[tuple[int, int]], level: int, threshold_percent: int, class_limits: Sequence[int]
+) -> Iterator[list[int]]:
+    """For each shingle in turn, the signatures whose last shingle it is.
+
+    The first ``k - 1`` shingles of a part of class ``k`` complete none, and so lengthen the prefix. Small
     sets cannot afford that and use lower classes.
     """
-    parts, uncovered = {1: 1}, 0
+    parts, idle = {1: 1}, 0
     for k in range(2, len(class_limits) + 2):
         count = max(1, (1 << level) // (2 * k))
-        uncovered += (k - 1) * count
-        if uncovered >= _needed(1 << level, threshold_percent):
+        idle += (k - 1) * count
+        if idle >= _needed(1 << level, threshold_percent):
             break
         parts[k] = count
 
     members = defaultdict(list)
     for frequency, shingle in shared:
-        if to_cover <= 0:
-            return
         k = min(bisect_left(class_limits, frequency) + 1, len(parts))
         if k == 1:
-            yield shingle
-            to_cover -= 1
+            yield [shingle]
             continue
         earlier = members[k, shingle % parts[k]]
-        yield from ((shingle + sum(others)) & _HASH_MASK for others in combinations(earlier, k - 1))
-        to_cover -= len(earlier) >= k - 1
+        yield [(shingle + sum(others)) & _HASH_MASK for others in combinations(earlier, k - 1)]
         earlier.append(shingle)
 
 
