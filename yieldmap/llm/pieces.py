@@ -10,7 +10,7 @@ is the segmentation that the model was trained with.
 import math
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -29,8 +29,9 @@ from yieldmap.llm.batches import in_chunks, text_bytes
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-# A task forgets the segmentations and pair verdicts it remembers once there are this many of either.
-_MAX_REMEMBERED = 500_000
+# A task forgets the segmentations, or the pair verdicts, that it remembers once they take this much memory.
+_MAX_REMEMBERED_BYTES = 24 << 20
+_BYTES_PER_ENTRY = 120
 _ROWS_PER_DECODE = 256
 
 
@@ -74,17 +75,18 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel(pieces, surfaces, byte_ids, trainer.model_type == trainer.BPE, normaliser.add_dummy_prefix)
 
 
-def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``piece_ids``, ``n_pieces``, and ``round_trip``: whether the ids decode to the text.
+def encode_documents(documents: DataFrame, model: PieceModel, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys``, ``piece_ids``, ``n_pieces``, and ``round_trip``: whether the ids decode to the text.
 
     Characters without a piece become their bytes. So does U+2581, which SentencePiece itself would turn
     into a space. Control strings such as ``<s>`` are ordinary text.
 
     A null text has null ids and an empty one has none; both round-trip. Each row is encoded by itself,
-    whether its id is null or repeated. Other columns are ignored, and no documents give no rows.
+    whether its id is null or repeated. A very long text is encoded whole, in linear time and with some tens of
+    bytes a character. Other columns are ignored, and no documents give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, piece_ids array<int>, n_pieces long, round_trip boolean"
+    texts = documents.select(*keys, "text")
+    schema = f"{texts.drop('text').schema.toDDL()}, piece_ids array<int>, n_pieces long, round_trip boolean"
     return texts.mapInArrow(partial(_encode_batches, model=model), schema)
 
 
@@ -104,7 +106,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Ite
         ids = encoder.encode(texts)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{key: batch[key] for key in batch.column_names[:-1]},
                 "piece_ids": ids,
                 "n_pieces": pc.list_value_length(ids).fill_null(0).cast(pa.int64()),
                 "round_trip": pc.equal(decoder.decode(ids), texts).fill_null(True),
@@ -131,6 +133,7 @@ class _Encoder:
             self.automaton.add_word(text, (len(text), text, number, score))
         self.automaton.make_automaton()
         self.segmented: dict[str, bytes] = {}
+        self.segmented_bytes = 0
         self.stays_apart: dict[int, bool] = {}
         self.histories: dict[str, list[tuple[float, str, str]]] = {}
 
@@ -160,10 +163,12 @@ class _Encoder:
     def _packed_ids(self, stretch: str) -> bytes:
         packed = self.segmented.get(stretch)
         if packed is None:
-            for memory in (self.segmented, self.stays_apart):
-                if len(memory) >= _MAX_REMEMBERED:
-                    memory.clear()
+            if self.segmented_bytes >= _MAX_REMEMBERED_BYTES:
+                self.segmented, self.segmented_bytes = {}, 0
+            if len(self.stays_apart) * _BYTES_PER_ENTRY >= _MAX_REMEMBERED_BYTES:
+                self.stays_apart.clear()
             packed = self.segmented[stretch] = array("i", self._ids(stretch)).tobytes()
+            self.segmented_bytes += _BYTES_PER_ENTRY + len(stretch) + len(packed)
         return packed
 
     def _ids(self, stretch: str) -> list[int]:
