@@ -1,10 +1,11 @@
 """From raw documents to token ids: filter, de-duplicate, sanitise, mix and encode.
 
-Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``documents`` and
-drop any others; what they do with nulls and repeated rows is stated by the operators that they call.
+Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``documents`` and drop any
+others. Every stage reads very long texts whole and gives no rows for no documents. From the second on, rows
+without an id are gone, and of rows that shared an id the one with the greatest text is left.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmap.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
@@ -14,34 +15,48 @@ from yieldmap.llm.pieces import encode_documents, load_piece_model
 from yieldmap.llm.quality_classifier import quality_score
 from yieldmap.llm.queries import MIN_QUALITY_SCORE, mix_plan_for, quality_model_for
 from yieldmap.llm.sanitising import sanitise
-from yieldmap.workspace import stored
+from yieldmap.sources.stages import Stages
+
+# A batch for a Python worker exists in several copies outside the heap, and neither side gives that memory back.
+ARROW_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null texts and those without words."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _stage_input(spark, docs)
     return docs.where(quality_score(F.col("text"), quality_model_for(docs, data_dir)) >= MIN_QUALITY_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are at least 80% alike, keep the one with the lowest id."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold_percent=80)
+    """Of documents whose five-word shingles are at least 80% alike, keep the one with the lowest id.
+
+    Null and empty texts are like no other and stay.
+    """
+    return drop_near_duplicates(_stage_input(spark, docs), shingle_words=5, threshold_percent=80)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it. Every document stays."""
-    return _with_text(sanitise(docs.select(*DOCUMENT_COLUMNS)), "sanitised")
+    """Replace personal data and the terms that disclose it. Every document stays, and a null text stays null."""
+    return _with_text(sanitise(_stage_input(spark, docs)), "sanitised")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice gives two rows with its id."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    """Bring the sources, null among them, to their weights. Texts without words go.
+
+    A document that is taken twice gives two rows with its id.
+    """
+    docs = _stage_input(spark, docs)
     return _with_text(apply_mix(docs, mix_plan_for(docs)), "text")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn each row into SentencePiece ids, and check that they decode to its text."""
-    return encode_documents(docs, load_piece_model())
+    """Turn each row into SentencePiece ids, and check that they decode to its text. A null text has null ids.
+
+    ``doc_id`` and ``epoch`` are the key: the rows of one document are numbered from 0, whole ones first.
+    """
+    epoch = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_chars"))) - 1
+    numbered = _stage_input(spark, docs).withColumn("epoch", epoch)
+    return encode_documents(numbered, load_piece_model(), ["doc_id", "epoch"])
 
 
 STAGES = [
@@ -53,13 +68,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written as Parquet under ``work_dir`` and read again.
+
+    A run that is given the folder of an earlier one goes on after the stages that this completed. By default
+    the folder is a new one in the shared scratch space.
+    """
+    stages, done = Stages.at(spark, work_dir), []
     docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        is_whole = stages.has(name, newer_than=done)
+        docs = stages.read(name) if is_whole else stages.write(name, stage(spark, docs, data_dir))
+        done.append(name)
     return docs
 
 
+def _stage_input(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The columns of ``documents``, in a session with small Arrow batches unless its owner chose their size."""
+    setting, size = ARROW_BATCH_SETTING
+    spark.conf.set(setting, spark.conf.get(setting, size))
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def _with_text(docs: DataFrame, column: str) -> DataFrame:
     return docs.withColumns({"text": F.col(column), "n_chars": F.length(column).cast("long")}).select(*DOCUMENT_COLUMNS)

@@ -12,7 +12,7 @@ from yieldmap.operators.joins import attach
 from yieldmap.workspace import materialise
 
 # A task works through this many Arrow batches at a time, which bounds its memory.
-_BATCHES_PER_CHUNK = 200
+_BATCHES_PER_CHUNK = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
