@@ -5,14 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from yieldmap.functions.evaluation import let
+
 Step = Callable[[Column, Column], Column]
 
 _BLOCK = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda it would be computed per element."""
-    return F.transform(F.array(value), body)[0]
+def in_blocks(array: Column) -> Column:
+    """The array cut into short ones, so that work which is quadratic in each stays linear in the whole."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(_BLOCK))
+    return F.transform(firsts, lambda first: F.slice(array, first, _BLOCK))
 
 
 def running(values: Column, step: Step = lambda total, value: total + value) -> Column:
@@ -27,10 +30,6 @@ def running(values: Column, step: Step = lambda total, value: total + value) ->
         folded = F.zip_with(blocks, starts, lambda block, start: F.slice(_folds(block, start, step), 2, _BLOCK))
         return F.flatten(folded)
 
-    def in_blocks(array: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(array, first, _BLOCK))
-
     return let(let(values, in_blocks), over_blocks)
 
 

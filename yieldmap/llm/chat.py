@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmap.llm.arrays import let, running
+from yieldmap.functions.evaluation import fields_once, let
+from yieldmap.llm.arrays import in_blocks, running
 from yieldmap.llm.corpus import text_or_empty
+from yieldmap.operators.joins import attach, broadcast_if_small
 
-TURNS_PER_SEGMENT = 256
+# The turns of a long conversation are sorted, escaped and merged in segments of so many turn numbers.
+_TURNS_PER_SEGMENT = 256
 
 
 @dataclass(frozen=True)
@@ -47,32 +50,29 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    trained_roles: Sequence[str] = ("assistant",),
-    turns_per_segment: int = TURNS_PER_SEGMENT,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """One training text per conversation: ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``.
+    """One training text per conversation: ``conv_id``, ``formatted`` and ``loss_spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Adjacent turns
     of one role are merged into one message. ``loss_spans`` marks each escaped text of a trained role by
-    ``start`` and ``end``, in code points from 0 with the end excluded.
+    ``start`` and ``end``, in code points from 0 with the end excluded. Only the order of the turns' numbers matters.
 
-    A long conversation goes on in a further row, and so in another task, every ``turns_per_segment``
-    turn numbers. A null role or text is empty. Turns with the same number, repeated rows included, all
-    stay, ordered by role and text; those without a number form the null segment, which comes last.
-    Rows without a ``conv_id`` count as one conversation. No turns give no rows.
+    A very long conversation is prepared in segments, by many tasks, and only joined at the seams by one; its text
+    has to fit a row. A null role or text is empty. Turns with the same number, repeated rows included, all stay,
+    ordered by role and text; those without a number come last. Rows without a ``conv_id`` count as one
+    conversation. No turns give no rows.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
-    segment = segment_of(F.col("turn"), turns_per_segment).alias("segment")
-    collected = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    pieces = F.flatten(F.transform(_merged(F.col("turns")), lambda message: _pieces(message, template, trained_roles)))
-    return collected.select("conv_id", "segment", F.inline(F.array(let(pieces, _concatenated))))
+    placed = turns.select("conv_id", F.floor(F.col("turn") / _TURNS_PER_SEGMENT).alias("segment"), turn.alias("turn"))
+    # Only the conversations that reach beyond segment 0 need a second shuffle.
+    reaching = broadcast_if_small(placed.where(~F.col("segment").eqNullSafe(0)).select("conv_id").distinct())
+    short, long = (_segments(attach(placed, reaching, ["conv_id"], how), template) for how in ("anti", "semi"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "messages")))
+    joined = long.groupBy("conv_id").agg(F.flatten(in_order["messages"]).alias("messages"))
 
-
-def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
-    """The segment in which the turn with that number is formatted."""
-    return F.floor(turn / turns_per_segment)
+    pieces = _pieces(F.col("messages"), template, trained_roles)
+    return joined.unionByName(short.drop("segment")).select("conv_id", fields_once(let(pieces, _concatenated)))
 
 
 def parsed_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -93,38 +93,56 @@ def parsed_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) ->
 def text_under_mask(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """What the model is trained to say: the unescaped text of all spans, with nothing between them."""
 
-    def text_of(span: Column) -> Column:
-        return template.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+    def text_of(spans: Column) -> Column:
+        # ``substr`` walks from the start each time, so each block of spans gets its own stretch of the text.
+        start, end = F.get(spans, 0)["start"], F.try_element_at(spans, F.lit(-1))["end"]
+
+        def cut_from(stretch: Column) -> Column:
+            return F.transform(spans, lambda at: stretch.substr(at["start"] - start + 1, at["end"] - at["start"]))
+
+        return F.array_join(F.transform(let(formatted.substr(start + 1, end - start), cut_from), template.unescape), "")
+
+    return F.array_join(F.transform(in_blocks(loss_spans), text_of), "")
 
-    return F.array_join(F.transform(loss_spans, text_of), "")
 
+def _segments(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each segment's ``messages``. At a seam, between segments or within one, two of them may have the same role."""
+    collected = turns.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    messages = F.flatten(F.transform(in_blocks(F.col("turns")), lambda block: _merged(block, template)))
+    return collected.select("conv_id", "segment", messages.alias("messages"))
 
-def _merged(turns: Column) -> Column:
-    """Sorted turns as messages ``(role, texts)``, one per run of a role."""
+
+def _merged(turns: Column, template: ChatTemplate) -> Column:
+    """Sorted turns as messages ``(role, texts)``, one per run of a role, with the texts escaped."""
 
     def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
+        last, text = F.try_element_at(messages, F.lit(-1)), template.escape(turn["text"])
         continues = last["role"] == turn["role"]
-        texts = F.when(continues, F.array_append(last["texts"], turn["text"])).otherwise(F.array(turn["text"]))
+        texts = F.when(continues, F.array_append(last["texts"], text)).otherwise(F.array(text))
         earlier = F.when(continues, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
         return F.array_append(earlier, F.struct(turn["role"].alias("role"), texts.alias("texts")))
 
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(message: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
-    """A message's markers and texts in order, each with whether the loss covers it."""
+def _pieces(messages: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
+    """All markers and texts in order, each with whether the loss covers it. This closes the seams."""
 
     def piece(text: Column, trained: Column = F.lit(False)) -> Column:
         return F.struct(text.alias("text"), trained.alias("trained"))
 
-    def with_marker(text: Column, index: Column) -> Column:
-        marker = F.when(index == 0, template.body).otherwise(template.more)
-        return F.array(piece(marker), piece(template.escape(text), message["role"].isin(*trained_roles)))
+    def pieces_of(message: Column, place: Column) -> Column:
+        role, closing = message["role"], F.when(place > 0, template.end)
+        header = F.concat_ws("", closing, F.lit(template.start), template.escape(role), F.lit(template.body))
+        opens = ~F.get(messages, place - 1)["role"].eqNullSafe(role)
+
+        def with_marker(text: Column, index: Column) -> Column:
+            marker = F.when(opens & (index == 0), header).otherwise(template.more)
+            return F.array(piece(marker), piece(text, role.isin(*trained_roles)))
+
+        return F.flatten(F.transform(message["texts"], with_marker))
 
-    header = piece(F.concat(F.lit(template.start), template.escape(message["role"])))
-    texts = F.flatten(F.transform(message["texts"], with_marker))
-    return F.concat(F.array(header), texts, F.array(piece(F.lit(template.end))))
+    return F.concat(F.flatten(F.transform(messages, pieces_of)), F.array(piece(F.lit(template.end))))
 
 
 def _concatenated(pieces: Column) -> Column:

@@ -8,7 +8,6 @@ from yieldmap.llm.corpus import in_fold, read_corpus_table
 from yieldmap.llm.quality_classifier import QualityModel, quality_score, train_quality_model
 from yieldmap.llm.sharding import plan_shards
 from yieldmap.llm.whitening import fit_whitening, identity_error, is_finite_vector, whitened
-from yieldmap.operators.joins import attach, broadcast_if_small
 from yieldmap.workspace import stored
 
 LANGUAGE_MODEL_TEST_FOLD = 1
@@ -31,39 +30,19 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read each back from its formatted text and summarise what was found.
-
-    A digest covers a whole conversation, so here, unlike in the formatter, its segments meet in one row.
-    That takes a second shuffle, which only conversations with a turn outside segment 0 go through.
-    """
-    continuing = turns.where(~chat.segment_of(F.col("turn")).eqNullSafe(0)).select("conv_id").distinct()
-    continuing = broadcast_if_small(continuing)
-    short, long = (_read_back(attach(turns, continuing, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
-    joined = long.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("part")).alias("parts"),
-    )
-    whole = joined.unionByName(short.withColumn("parts", F.array("part")).drop("part"))
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        *("conv_id", "n_turns", F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256")),
-        *(F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars"),
-    )
-
-
-def _read_back(turns: DataFrame) -> DataFrame:
-    """Per formatted segment, its sizes and the ``part`` that it adds to its conversation's digests."""
-    segments = chat.format_conversations(turns).withColumn("turns", chat.parsed_turns(F.col("formatted")))
+    """Format conversations, then read each back from its formatted text and summarise what was found."""
+    formatted = F.col("formatted")
+    read = {"turns": chat.parsed_turns(formatted), "loss": chat.text_under_mask(formatted, F.col("loss_spans"))}
     spelt = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct(
-        F.col("segment").isNull().alias("last"),
-        "segment",
-        F.array_join(spelt, "").alias("turns"),
-        chat.text_under_mask(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    conversations = chat.format_conversations(turns).withColumns(read)
+    return conversations.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(spelt, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
-    sizes = (F.size("turns").alias("n_turns"), F.length("formatted").alias("formatted_chars"))
-    return segments.select("conv_id", *sizes, part.alias("part"))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +131,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vector = F.col("embedding")
     fixed = F.transform(vector, lambda value: F.floor(STEPS_PER_UNIT * value.cast("double")))
-    rows = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector(vector)).withColumn("embedding", fixed)
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector(vector))
+    rows = finite.withColumn("embedding", fixed)
     distinct = stored(rows.select(vector).distinct(), "distinct-vectors")
     model = fit_whitening(distinct, WHITENED_COMPONENTS)
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmap.llm.arrays import let, running
+from yieldmap.functions.evaluation import let
+from yieldmap.llm.arrays import running
 from yieldmap.llm.corpus import one_row_per_id, text_or_empty
 from yieldmap.llm.scaling import look_up
 from yieldmap.operators.joins import broadcast_if_small
@@ -170,7 +171,8 @@ def _holders(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _wordings(documents: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each holder's different ``terms``, and whether it ``is_novel`` among the texts about its commonest entity."""
-    subjects = holders.groupBy("doc_id").agg(F.xxhash64(F.max(F.struct("with_entity", "kind", "entity"))).alias("about"))
+    commonest = F.max(F.struct("with_entity", "kind", "entity"))
+    subjects = holders.groupBy("doc_id").agg(F.xxhash64(commonest).alias("about"))
     words = documents.join(broadcast_if_small(subjects), "doc_id").withColumn("words", _words_in(F.col("text")))
     words = stored(words.drop("text"), "holder-words")
     pairs = F.transform("words", lambda word, place: F.xxhash64("about", word, F.get("words", place + 1)))
