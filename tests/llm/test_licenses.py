@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -39,21 +39,27 @@ def expected_places(text):
     )
 
 
+def assert_finds_every_span(spark, texts, templates, percent):
+    """Each text's best containment of each template is that of a span tried at every word."""
+    expected = []
+    for (doc_id, text), (number, template) in product(enumerate(texts), enumerate(templates)):
+        tokens, wanted = list(pairwise(text.split())), list(pairwise(template.split()))
+        spans = (tokens[first : first + len(wanted) + len(wanted) // 4] for first in range(len(tokens)))
+        held = max((len(set(wanted) & set(span)) for span in spans), default=0)
+        if 100 * held >= percent * len(set(wanted)):
+            expected.append((doc_id, number, held / len(set(wanted))))
+    found = matching_blocks(
+        documents_of(spark, texts), templates, percent
+    ).groupBy("doc_id", "template").max("containment")
+    assert expected and sorted(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_the_filters_lose_no_block(spark, percent):
     rng = random.Random(percent)
     templates = {" ".join(rng.choices("abcde", k=rng.randint(2, 11))): f"label-{n}" for n in range(12)}
     texts = [" ".join(rng.choices("abcdez", [6, 4, 3, 2, 1, 1], k=rng.randint(0, 90))) for _ in range(60)]
-    stride, expected = max(len(template.split()) for template in templates) - 1, set()
-    for doc_id, text in enumerate(texts):
-        tokens = list(pairwise(text.split()))
-        for first in range(0, len(tokens), stride):
-            for number, wanted in enumerate(set(pairwise(template.split())) for template in templates):
-                held = len(wanted & set(tokens[first : first + 2 * stride]))
-                if 100 * held >= percent * len(wanted):
-                    expected.add((doc_id, first, number, held / len(wanted)))
-    found = matching_blocks(documents_of(spark, texts), templates, percent).drop("label").collect()
-    assert expected and sorted(map(tuple, found)) == sorted(expected)
+    assert_finds_every_span(spark, texts, templates, percent)
 
 
 def test_notices_are_found_across_lines_and_despite_an_edit(spark):
@@ -96,17 +102,18 @@ def test_templates_of_very_different_lengths_lose_no_block(spark):
     rng = random.Random(8)
     templates = {" ".join(rng.choices("abcdefg", k=words)): f"label-{words}" for words in (4, 9, 25, 33, 100)}
     texts = [" ".join(rng.choices("abcdefgz", k=rng.randint(0, 400))) for _ in range(30)]
-    expected = set()
-    for number, (template, stride) in enumerate(zip(templates, (8, 8, 32, 32, 99), strict=True)):
-        wanted = set(pairwise(template.split()))
-        for doc_id, text in enumerate(texts):
-            tokens = list(pairwise(text.split()))
-            for first in range(0, len(tokens), stride):
-                held = len(wanted & set(tokens[first : first + 2 * stride]))
-                if 100 * held >= 60 * len(wanted):
-                    expected.add((doc_id, first, number, held / len(wanted)))
-    found = matching_blocks(documents_of(spark, texts), templates, 60).drop("label").collect()
-    assert expected and sorted(map(tuple, found)) == sorted(expected)
+    assert_finds_every_span(spark, texts, templates, 60)
+
+
+def test_a_notice_without_its_telling_word_keeps_its_label(spark):
+    notices = [text for text, label in TEMPLATES.items() if label == "gpl" and len(text) > 200]
+    found = by_id(scan_licenses(documents_of(spark, [re.sub(r"GNU\s+General", "General", text) for text in notices])))
+    assert notices and all(row["labels"] == ["gpl"] and row["score"] > 0.9 for row in found.values())
+
+
+def test_words_far_apart_make_no_notice_at_any_offset(spark):
+    texts = ["filler " * offset + "all rights " + "other " * 18 + "rights reserved" for offset in range(45)]
+    assert {row["score"] for row in by_id(scan_licenses(documents_of(spark, texts))).values()} == {0}
 
 
 def test_the_report_on_the_sample_documents(spark, data_dir):

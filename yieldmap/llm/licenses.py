@@ -1,8 +1,9 @@
 """Finding license notices by an exact set-similarity join, in DataFrame operations only.
 
 A notice's template and a block of text are both sets of tokens, a token being two adjacent words. The
-block matches if it contains enough of the template. Tokens are ordered by their frequency in the corpus,
-so that the prefix, length and positional filters of Xiao et al. (PPJoin, 2008) leave few pairs to verify.
+block matches if a stretch of it, little longer than the template, contains enough of that.
+Tokens are ordered by their frequency in the corpus, so that the prefix, length and positional filters
+of Xiao et al. (PPJoin, 2008) leave few pairs to verify.
 """
 
 import json
@@ -13,6 +14,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmap.functions.evaluation import let, once
 from yieldmap.llm.corpus import ascii_lower, one_row_per_id, text_or_empty
 from yieldmap.llm.notices import NOTICES
 from yieldmap.workspace import stored
@@ -46,8 +48,8 @@ TEMPLATES = {
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RANKS = "array<struct<token: string, rank: int, strides: array<int>>>"
 _TEMPLATES = (
-    "array<struct<template: int, label: string, stride: int, "
-    "tokens: array<int>, needed: int, marks: array<array<int>>>>"
+    "array<struct<template: int, label: string, span: int, stride: int, "
+    "tokens: array<int>, needed: int, marks: array<array<int>>, rivals: array<string>>>"
 )
 # Templates of up to so many tokens share one size of block. Longer ones share one per doubling.
 _SHORT_TOKENS = 16
@@ -65,50 +67,56 @@ def scan_licenses(
     ``labels`` (of phrases and templates, distinct and sorted) and ``score``: 1 with a phrase, else the
     best containment of a matching template, else 0. Words are runs of ASCII letters, digits and
     non-ASCII characters, with A to Z lower-cased, so punctuation and line breaks do not matter. Notices
-    that are nearly alike, such as the GPL's and the LGPL's, are told apart by the words in which they differ.
+    that are nearly alike, such as the GPL's and the LGPL's, are told apart by the words in which they differ;
+    a text that has none of these words gets the label of the notice that it comes closest to.
 
-    A null text is empty. Ids are made unique by ``one_row_per_id``, other columns are ignored, and no
-    documents give no rows.
+    A null text is empty, and a very long one is scanned whole, at some 100 bytes a word. Ids are made unique by
+    ``one_row_per_id``, other columns are ignored, and no documents give no rows.
     """
-    documents = one_row_per_id(documents.select("doc_id", "text"))
-    matches = matching_blocks(documents, templates, threshold_percent, tell_apart=True).groupBy("doc_id").agg(
-        F.collect_set("label").alias("matched"), F.max("containment").alias("containment")
-    )
-    spelt = _with_words(documents).withColumn("spaced", F.concat_ws(" ", F.lit(""), "words", F.lit("")))
-    places = F.flatten(F.array(*(_places(phrase, label) for phrase, label in phrases.items()), _no_places()))
-    found = spelt.select("doc_id", F.size("words").cast("long").alias("n_words"), F.sort_array(places).alias("places"))
-    labels = F.array_union(F.col("places.label"), F.coalesce("matched", F.array()))
-    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0)))
+    scanned = _scan(one_row_per_id(documents.select("doc_id", "text")), templates, phrases)
+    matches = _matches(scanned, templates, threshold_percent).groupBy("doc_id")
+    matches = matches.agg(F.collect_set(F.struct("is_marked", "containment", "label", "rivals")).alias("matches"))
+
+    def stands(match: Column) -> Column:
+        better = F.filter("matches", lambda other: other > match)
+        return match["is_marked"] | ~F.arrays_overlap(match["rivals"], better["label"])
+
+    standing = F.filter("matches", stands)
+    found = scanned.where(F.col("found").isNotNull()).select("doc_id", "found.*")
+    labels = F.array_union(F.col("places.label"), F.coalesce(standing["label"], F.array()))
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(standing["containment"]), F.lit(0.0)))
     joined = found.join(matches.hint("merge"), "doc_id", "left")
     return joined.select(*found.columns, F.sort_array(labels).alias("labels"), score.alias("score"))
 
 
-def matching_blocks(
-    documents: DataFrame, templates: Mapping[str, str], threshold_percent: int = 80, tell_apart: bool = False
-) -> DataFrame:
-    """Every block that holds at least that share of a template's tokens; ids must be unique.
+def matching_blocks(documents: DataFrame, templates: Mapping[str, str], threshold_percent: int = 80) -> DataFrame:
+    """Every block that holds at least that share of a template's tokens within one span; ids must be unique.
 
-    Returns ``doc_id``, the block's ``first_word``, the ``template``'s number, its ``label`` and the
-    ``containment``. Templates of similar length share blocks, which are twice as long as the longest of
-    them and overlap by half. So any notice lies whole in one, and a short template is not pieced together
-    from words far apart. Tokens of no template cannot add to a containment and never leave the scan. The
-    templates' index is broadcast; its size is set by ``templates`` alone.
+    A span is a quarter longer than its template, which leaves room for added words, but none for piecing a
+    notice together from words far apart. Templates of similar length share blocks, which are twice as long as their
+    longest span and overlap by half, so that every span lies whole in one.
 
-    With ``tell_apart``, where the text of a template with another label would itself match, a block must
-    also hold a token which that text lacks.
+    Returns ``doc_id``, the block's ``first_word``, the ``template``'s number, its ``label`` and the ``containment``.
+    ``rivals`` are the other labels whose own notices would match too, and the block ``is_marked`` if it holds a
+    token that each of these lacks.
     """
-    token_lists = [[" ".join(pair) for pair in pairwise(_words_of(template))] for template in templates]
-    if not token_lists or not all(token_lists) or not 0 < threshold_percent <= 100:
-        raise ValueError("Give templates of two words or more, and a threshold from 1 to 100.")
-    vocabulary = set().union(*token_lists)
-    hits = stored(_hits(documents, vocabulary), "license-tokens")
+    return _matches(_scan(documents, templates, {}), templates, threshold_percent)
+
+
+def _matches(scanned: DataFrame, templates: Mapping[str, str], threshold_percent: int) -> DataFrame:
+    """The join itself. The templates' index is broadcast; its size is set by ``templates`` alone."""
+    token_lists = _token_lists(templates)
+    if not 0 < threshold_percent <= 100:
+        raise ValueError("The threshold lies from 1 to 100.")
+    hits = scanned.where(F.col("token").isNotNull())
     frequency = dict(hits.groupBy("token").count().collect())
-    rank = {token: n for n, token in enumerate(sorted(vocabulary, key=lambda token: (frequency.get(token, 0), token)))}
-    ranked = [{rank[token] for token in tokens} for tokens in token_lists]
-    rows = _template_rows(ranked, list(templates.values()), _strides(token_lists), threshold_percent)
+    vocabulary = sorted(set().union(*token_lists), key=lambda token: (frequency.get(token, 0), token))
+    rank = {token: n for n, token in enumerate(vocabulary)}
+    ranked = [[rank[token] for token in tokens] for tokens in token_lists]
+    rows = _template_rows(ranked, list(templates.values()), threshold_percent)
 
-    spark = documents.sparkSession
-    strides = {n: sorted({row["stride"] for row in rows if n in ranked[row["template"]]}) for n in rank.values()}
+    spark = scanned.sparkSession
+    strides = {n: sorted({row["stride"] for row in rows if n in row["tokens"]}) for n in rank.values()}
     entries = [{"token": token, "rank": n, "strides": strides[n]} for token, n in rank.items()]
     ranks = _literal_rows(spark, entries, _RANKS)
     stride = F.col("stride")
@@ -116,7 +124,8 @@ def matching_blocks(
     blocks = hits.join(F.broadcast(ranks), "token").withColumn("stride", F.explode("strides"))
     blocks = blocks.withColumn("first_word", F.explode(F.array(start - stride, start)))
     blocks = blocks.where(F.col("first_word") >= 0).groupBy("doc_id", "stride", "first_word")
-    blocks = blocks.agg(F.sort_array(F.collect_set("rank")).alias("held"))
+    blocks = blocks.agg(F.collect_list(F.struct("word", "rank")).alias("hits"))
+    blocks = blocks.withColumn("held", F.sort_array(F.array_distinct("hits.rank")))
 
     size, fewest_needed = F.size("held"), min(row["needed"] for row in rows)
     prefix = F.slice("held", 1, F.greatest(size - fewest_needed + 1, F.lit(0)))
@@ -129,19 +138,33 @@ def matching_blocks(
     # A pair is verified once, at the first token that it shares.
     common = F.array_intersect("held", "tokens")
     verified = candidates.where((F.array_min(common) == F.col("token")) & (F.size(common) >= F.col("needed")))
-    if tell_apart:
-        verified = verified.where(F.forall("marks", lambda marks: F.arrays_overlap("held", marks)))
-    containment = F.size(common) / F.size("tokens")
-    return verified.select("doc_id", "first_word", "template", "label", containment.alias("containment"))
+    own_hits = F.filter("hits", lambda hit: F.array_contains("tokens", hit["rank"]))
+    compact = verified.withColumn("in_span", once(let(own_hits, _most_in_a_span)))
+    return compact.where(F.col("in_span") >= F.col("needed")).select(
+        *("doc_id", "first_word", "template", "label", (F.col("in_span") / F.size("tokens")).alias("containment")),
+        *("rivals", F.forall("marks", lambda marks: F.arrays_overlap("held", marks)).alias("is_marked")),
+    )
 
 
-def _words_of(text: str) -> list[str]:
-    return re.findall(_WORD, text.encode().lower().decode())
+def _most_in_a_span(hits: Column) -> Column:
+    """The most different tokens that lie within any ``span`` words."""
 
+    def from_here(first: Column) -> Column:
+        within = F.filter(hits, lambda hit: hit["word"].between(first["word"], first["word"] + F.col("span") - 1))
+        return F.size(F.array_distinct(within["rank"]))
 
-def _with_words(documents: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0)
-    return documents.select("doc_id", words.alias("words"))
+    return F.array_max(F.transform(hits, from_here))
+
+
+def _token_lists(templates: Mapping[str, str]) -> list[list[str]]:
+    token_lists = [[" ".join(pair) for pair in pairwise(_words_of(template))] for template in templates]
+    if not token_lists or not all(token_lists):
+        raise ValueError("Give templates of two words or more.")
+    return token_lists
+
+
+def _words_of(text: str) -> list[str]:
+    return re.findall(_WORD, text.encode().lower().decode())
 
 
 def _no_places() -> Column:
@@ -156,34 +179,43 @@ def _places(phrase: str, label: str) -> Column:
     return F.when(F.col("spaced").contains(f" {' '.join(wanted)} "), places).otherwise(_no_places())
 
 
-def _hits(documents: DataFrame, vocabulary: set[str]) -> DataFrame:
-    """``(doc_id, word, token)`` wherever a token of the vocabulary starts."""
+def _scan(documents: DataFrame, templates: Mapping[str, str], phrases: Mapping[str, str]) -> DataFrame:
+    """The one pass over the texts: a row wherever a template's ``token`` starts, and one for each first ``word``.
+
+    That one has ``found``: the document's ``n_words`` and the ``places`` of the phrases. Tokens of no template
+    cannot add to a containment and never leave the scan.
+    """
+    vocabulary = sorted(set().union(*_token_lists(templates)))
+    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0)
+    spelt = documents.select("doc_id", words.alias("words"))
+    spelt = spelt.withColumn("spaced", F.concat_ws(" ", F.lit(""), "words", F.lit("")))
+    places = F.flatten(F.array(*(_places(phrase, label) for phrase, label in phrases.items()), _no_places()))
+    found = F.struct(F.size("words").cast("long").alias("n_words"), F.sort_array(places).alias("places"))
     pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))
-    tokens = _with_words(documents).select("doc_id", F.posexplode_outer(pairs).alias("word", "pair"))
-    tokens = tokens.where(F.col("pair.words").isin(sorted({token.split()[0] for token in vocabulary})))
-    token = F.concat("pair.words", F.lit(" "), "pair.next")
-    return tokens.select("doc_id", "word", token.alias("token")).where(F.col("token").isin(sorted(vocabulary)))
-
-
-def _strides(templates: list[list[str]]) -> list[int]:
-    """For each template, the length of the longest in its class of size."""
-    lengths = [len(tokens) for tokens in templates]
-    classes = [((length - 1) // _SHORT_TOKENS).bit_length() for length in lengths]
-    longest = dict(sorted(zip(classes, lengths, strict=True)))
-    return [longest[size_class] for size_class in classes]
-
-
-def _template_rows(
-    templates: list[set[int]], labels: list[str], strides: list[int], threshold_percent: int
-) -> list[dict]:
-    """Per template, the tokens ``needed`` and its ``marks``: those missing from each look-alike of another label."""
-    rows = []
-    for number, (tokens, label, stride) in enumerate(zip(templates, labels, strides, strict=True)):
+    summed = spelt.select("doc_id", "words", found.alias("found"))
+    tokens = summed.select("doc_id", "found", F.posexplode_outer(pairs).alias("word", "pair"))
+
+    token, is_first = F.concat("pair.words", F.lit(" "), "pair.next"), F.zeroifnull("word") == 0
+    is_hit = F.col("pair.words").isin(sorted({token.split()[0] for token in vocabulary})) & token.isin(vocabulary)
+    columns = [F.when(is_hit, token).alias("token"), F.when(is_first, F.col("found")).alias("found")]
+    return stored(tokens.where(is_first | is_hit).select("doc_id", "word", *columns), "license-tokens")
+
+
+def _template_rows(templates: list[list[int]], labels: list[str], threshold_percent: int) -> list[dict]:
+    """Per template: its ``span``, the longest of its class of size as ``stride``, the tokens ``needed``, and its
+    ``marks``: those missing from each look-alike of another label.
+    """
+    spans = [len(tokens) + len(tokens) // 4 for tokens in templates]
+    classes = [((len(tokens) - 1) // _SHORT_TOKENS).bit_length() for tokens in templates]
+    strides = dict(sorted(zip(classes, spans, strict=True)))
+    labelled, rows = list(zip(map(set, templates), labels, strict=True)), []
+    for number, (tokens, label) in enumerate(labelled):
         needed = -(-threshold_percent * len(tokens) // 100)
-        others = (other for other, other_label in zip(templates, labels, strict=True) if other_label != label)
-        marks = [sorted(tokens - other) for other in others if needed <= len(tokens & other) < len(tokens)]
-        row = {"template": number, "label": label, "stride": stride}
-        rows.append({**row, "tokens": sorted(tokens), "needed": needed, "marks": marks})
+        others = ((other, rival) for other, rival in labelled if rival != label)
+        alike = [(other, rival) for other, rival in others if needed <= len(tokens & other) < len(tokens)]
+        row = {"template": number, "label": label, "span": spans[number], "stride": strides[classes[number]]}
+        rivalry = {"marks": [sorted(tokens - other) for other, _ in alike], "rivals": [rival for _, rival in alike]}
+        rows.append({**row, "tokens": sorted(tokens), "needed": needed, **rivalry})
     return rows
 
 
