@@ -2,8 +2,10 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns, words_of
@@ -55,6 +57,34 @@ def test_odd_texts_are_scored_and_the_cache_changes_no_score(spark):
     assert scores[0] == pytest.approx(scores[1], rel=1e-6)
 
 
+def test_the_model_is_the_same_however_the_texts_are_partitioned(spark):
+    rng, settings = random.Random(3), replace(SMALL, tokens_per_shard=2000)
+    texts = [prose(rng, 50, "abc") for _ in range(300)]
+    one, many = (train_language_model(documents_of(spark, texts, partitions=n), settings) for n in (1, 32))
+    assert one.weights.flat() == pytest.approx(many.weights.flat(), abs=1e-6)
+
+
+def test_a_score_is_the_product_of_its_tokens_probabilities_worked_out_one_by_one(spark):
+    rng = random.Random(4)
+    training, text = [prose(rng, 50, "abc") for _ in range(100)], prose(rng, 30, "abcd")
+    model = train_language_model(documents_of(spark, training), SMALL)
+    counts, (vectors, positions, biases) = Counter(token for t in training for token in tokens_of(t)), model.weights
+
+    def symbol_of(token):
+        word = pa.array([token.strip()])
+        return model.alphabet.symbols_of(word, model.alphabet.ranks_of(word))[0]
+
+    masses = np.array([0.0] * model.alphabet.own_symbols + [0.5] * SMALL.ending_classes)
+    for token, count in counts.items():
+        masses[symbol_of(token)] += count + 0.5
+    score, context = 0.0, [-1, -1]
+    for token in tokens_of(text):
+        odds = masses * np.exp(vectors[:-1] @ (vectors[context].ravel() @ positions) + biases[:-1])
+        context = [symbol_of(token), context[0]]
+        score += math.log10(odds[context[0]] / odds.sum() * (counts[token] + 0.5) / masses[context[0]])
+    assert score_documents(documents_of(spark, [text]), model).first().score == pytest.approx(score, rel=1e-5)
+
+
 def test_no_training_text_gives_a_uniform_model_and_no_documents_no_rows(spark):
     model = train_language_model(documents_of(spark, []), SMALL)
     row = score_documents(documents_of(spark, ["a b"]), model).first()

@@ -7,8 +7,8 @@ normalised over an open vocabulary, whose counts are a table, while its weights
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,9 +35,10 @@ _INITIAL_SQUARES = 10.0
 class ModelSettings:
     """The shape of the model and its training.
 
-    Training passes once over all texts, in several ``parts``. In each the tasks learn from their share
-    side by side, and their weights are averaged. The counts of up to ``cached_words`` commonest words
-    travel to the tasks; all others are looked up by a join, so this number changes no score.
+    Training passes once over all texts, in several ``parts``. Each is dealt by hash into shards of about
+    ``tokens_per_shard``, which are learnt side by side, and whose weights are averaged. The counts of up to
+    ``cached_words`` commonest words travel to the tasks; all others are looked up by a join, so this number
+    changes no score.
     """
 
     own_symbols: int = 256
@@ -47,6 +48,7 @@ class ModelSettings:
     noise_samples: int = 16
     learning_rate: float = 0.1
     parts: int = 3
+    tokens_per_shard: int = 1_000_000
     cached_words: int = 200_000
     seed: int = 0
 
@@ -87,7 +89,7 @@ class LanguageModel:
 def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Learn from the ``text`` of every row. A null text is empty, and no rows give a uniform model.
 
-    The counts are exact. The weights depend slightly on how the rows are partitioned.
+    Repeated rows count each time. The counts are exact, and the weights do not depend on the partitioning.
     """
     texts = documents.select("text")
     count_words = partial(_count_words, classes=settings.ending_classes)
@@ -96,14 +98,19 @@ def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSe
     classes = vocabulary.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
     alphabet = _alphabet(vocabulary, classes, settings)
 
+    n_tokens, n_distinct = (int(classes[name].to_numpy().sum()) for name in ("tokens", "words"))
+    shards = settings.parts * math.ceil(max(n_tokens, 1) / settings.parts / settings.tokens_per_shard)
+    dealt = documents.select("text", F.xxhash64("doc_id", "text").alias("luck"))
+    dealt = dealt.withColumn("shard", F.pmod("luck", F.lit(shards)))
+
     weights = initial_weights(len(alphabet.masses), settings.context, settings.dimensions, settings.seed)
     state = np.concatenate([weights.flat(), np.full(len(weights.flat()), _INITIAL_SQUARES)])
     for number in range(settings.parts):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.parts)) == number)
-        learn = partial(_learn, alphabet=alphabet, shape=weights, state=state, settings=settings)
-        state = _weighted_mean(part.mapInArrow(learn, "tokens long, state array<float>"), state)
-    totals = (int(classes[name].to_numpy().sum()) for name in ("tokens", "words"))
-    return LanguageModel(vocabulary.drop("ending"), *totals, alphabet, weights.filled_from(np.split(state, 2)[0]))
+        part = dealt.where(F.col("shard") % settings.parts == number).groupBy("shard")
+        learnt = part.applyInArrow(_learner(alphabet, weights, state, settings), "tokens long, state array<float>")
+        state = _weighted_mean(learnt, state)
+    weights = weights.filled_from(np.split(state, 2)[0])
+    return LanguageModel(vocabulary.drop("ending"), n_tokens, n_distinct, alphabet, weights)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,8 +119,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of a unigram model with
     the same smoothing, for comparison, and ``n_known`` counts the tokens seen in training.
 
-    A null text is empty and has just its end mark. Ids are made unique by ``one_row_per_id``, other
-    columns are ignored, and no documents give no rows.
+    A null text is empty and has just its end mark. A very long one is scored whole, at some 300 bytes a word.
+    Ids are made unique by ``one_row_per_id``, other columns are ignored, and no documents give no rows.
     """
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     predicted = texts.mapInArrow(
@@ -160,7 +167,7 @@ def _alphabet(vocabulary: DataFrame, classes: pa.Table, settings: ModelSettings)
 
 
 def _weighted_mean(states: DataFrame, fallback: np.ndarray) -> np.ndarray:
-    """The tasks' states averaged by the tokens they saw. Only the result reaches this process."""
+    """The shards' states averaged by the tokens they saw. Only the result reaches this process."""
     cells = states.select("tokens", F.posexplode("state").alias("cell", "value"))
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     means = cells.groupBy("cell").agg(mean.alias("value")).toArrow().sort_by("cell")
@@ -199,24 +206,27 @@ def _count_words(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa
         yield pa.record_batch({"word": tokens.vocabulary, "ending": endings, "count": np.bincount(tokens.codes)})
 
 
-def _learn(
-    batches: Iterator[pa.RecordBatch], alphabet: Alphabet, shape: Weights, state: np.ndarray, settings: ModelSettings
-) -> Iterator[pa.RecordBatch]:
-    weights, squares = map(shape.filled_from, np.split(state, 2))
-    own_words, seen = alphabet.words[: alphabet.own_symbols], 0
-    for batch in in_chunks(batches):
-        tokens = _tokens(batch["text"])
-        ranks = pc.index_in(tokens.vocabulary, value_set=own_words).fill_null(-1).to_numpy()
-        contexts, targets = _examples(tokens, alphabet.symbols_of(tokens.vocabulary, ranks), weights)
-        # Seeded by the data, so that a task that is run again learns the same.
-        rng = np.random.default_rng([settings.seed, len(targets), int(targets.sum())])
-        contrast_with_noise(
-            weights, squares, contexts, targets, alphabet.prior, settings.noise_samples, settings.learning_rate, rng
-        )
-        seen += len(targets)
-    if seen:
+def _learner(
+    alphabet: Alphabet, shape: Weights, state: np.ndarray, settings: ModelSettings
+) -> Callable[[pa.Table], pa.Table]:
+    """What learns one shard, starting from ``state``. The shard decides its order and noise, so a rerun agrees."""
+
+    def learn(shard: pa.Table) -> pa.Table:
+        weights, squares = map(shape.filled_from, np.split(state, 2))
+        rng, seen = np.random.default_rng([settings.seed, shard["shard"][0].as_py()]), 0
+        for texts in in_chunks([shard.sort_by("luck")["text"].combine_chunks()]):
+            tokens = _tokens(texts)
+            symbols = own.symbols_of(tokens.vocabulary, own.ranks_of(tokens.vocabulary))
+            contexts, targets = _examples(tokens, symbols, weights)
+            contrast_with_noise(
+                weights, squares, contexts, targets, own.prior, settings.noise_samples, settings.learning_rate, rng
+            )
+            seen += len(targets)
         learnt = pa.array([np.concatenate([weights.flat(), squares.flat()])], pa.list_(pa.float32()))
-        yield pa.record_batch({"tokens": pa.array([seen]), "state": learnt})
+        return pa.table({"tokens": pa.array([seen]), "state": learnt})
+
+    own = replace(alphabet, words=alphabet.words.take(np.arange(alphabet.own_symbols)), counts=np.zeros(0))
+    return learn
 
 
 def _predict(batches: Iterator[pa.RecordBatch], alphabet: Alphabet, weights: Weights) -> Iterator[pa.RecordBatch]:
