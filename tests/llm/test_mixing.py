@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents_of, prose, with_clashing_columns, words_of
 from yieldmap.llm.mixing import apply_mix, plan_mix, weights_from
@@ -48,6 +49,18 @@ def test_each_source_meets_its_target_to_the_word_however_it_is_partitioned(spar
     assert by_id(mix_plan_for(documents.repartition(5))) == plan
 
 
+def test_each_document_gives_what_walking_its_source_in_hash_order_takes(documents):
+    plan, taken = by_id(mix_plan_for(documents)), Counter()
+    order = [row.doc_id for row in documents.orderBy(F.xxhash64("doc_id", F.lit(0))).select("doc_id").collect()]
+    for source in set(SOURCES):
+        queue = [n for n in order if SOURCES[n] == source]
+        budget = int(plan[queue[0]]["target"] + 0.5)
+        for n in queue * 2:
+            words = min(budget, len(words_of(TEXTS[n])))
+            taken[n], budget = taken[n] + words, budget - words
+    assert {n: row["taken"] for n, row in plan.items()} == taken
+
+
 def test_the_mixed_corpus_holds_exactly_the_words_taken(documents):
     plan = mix_plan_for(documents)
     mixed, words = apply_mix(documents, plan), Counter()

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.samples import ODD_TEXTS, documents_of, sample_rows, with_clashing_columns, words_of
+from tests.llm.samples import ODD_TEXTS, documents_of, prose, sample_rows, with_clashing_columns, words_of
 from yieldmap.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from yieldmap.workspace import stored
 
@@ -35,6 +37,31 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir):
     assert abs(size_after - 1.5 * size_before) <= 11
     assert sorted(row.doc_id for row in encoded) == sorted(row.doc_id for row in mixed)
     assert all(row.round_trip for row in encoded)
+    assert len({(row.doc_id, row.epoch) for row in encoded}) == len(encoded)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_a_very_long_text_among_odd_rows(spark, data_dir, name):
+    long_text = prose(random.Random(2), 200_000)
+    docs = documents_of(spark, [long_text, *ODD_TEXTS, "twice", "twice"], [-1, None, *range(-8, -1), -9, -9])
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).where("doc_id = -1").collect()
+    assert rows[0].round_trip if name == "sentencepiece" else long_text in [row.text for row in rows]
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(spark, docs, data_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise ConnectionError("lost")
+        return docs.limit(calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).count() == calls[0] // 4
+    assert calls[1:] == [calls[0] // 2] * 2
 
 
 def test_an_empty_corpus_passes_through(spark, data_dir, tmp_path):

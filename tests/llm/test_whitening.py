@@ -71,7 +71,9 @@ def test_directions_too_weak_for_a_covariance_matrix_are_whitened(spark, partiti
     vectors = 5 + 1000 * with_values(np.random.default_rng(2), np.logspace(0, -9, 8), rows=500)
     embeddings = embeddings_of(spark, vectors.tolist(), partitions)
     model = fit_whitening(embeddings)
-    assert model.variances == pytest.approx(np.linalg.svd(vectors - vectors.mean(axis=0))[1] ** 2 / 500, rel=1e-5, abs=0)
+    assert model.variances == pytest.approx(
+        np.linalg.svd(vectors - vectors.mean(axis=0))[1] ** 2 / 500, rel=1e-5, abs=0
+    )
     assert np.cov(np.array(coordinates_of(embeddings, model)).T, bias=True) == pytest.approx(np.eye(8), abs=1e-5)
     assert identity_error(embeddings, model) < 1e-5
     assert identity_error(embeddings_of(spark, (2 * vectors - 5).tolist()), model) == pytest.approx(3, abs=1e-4)

@@ -98,7 +98,8 @@ def train_quality_model(
     n_trusted = examples.join(marks, "doc_id", "left_semi").count()
     if not n_trusted:
         return QualityModel(familiarity, np.zeros(N_FEATURES), np.inf, 1.0)
-    good, spoilt = _trusted_sample(texts.join(marks, "doc_id", "left_semi"), n_trusted, familiarity, settings.max_trusted)
+    good_texts = texts.join(marks, "doc_id", "left_semi")
+    good, spoilt = _trusted_sample(good_texts, n_trusted, familiarity, settings.max_trusted)
     weights, prior = _fit(good, spoilt, examples.select("features"), settings)
     return QualityModel(familiarity, weights[:-1], float(weights[-1]), prior)
 
@@ -193,8 +194,9 @@ def _describe(
 
 
 def _sum_acceptance(batches: Iterator[pa.RecordBatch], candidates: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    matrices = (_matrix(batch["features"]) for batch in batches)
-    totals = np.atleast_1d(sum((np.concatenate([Acceptance.sums(rows, w) for w in candidates]) for rows in matrices), 0.0))
+    totals = np.zeros(1)
+    for rows in (_matrix(batch["features"]) for batch in batches):
+        totals = totals + np.concatenate([Acceptance.sums(rows, weights) for weights in candidates])
     yield pa.record_batch({"cell": np.arange(len(totals)), "value": totals})
 
 

@@ -60,7 +60,8 @@ def write_shards(documents: DataFrame, plan: DataFrame, path: str) -> None:
     """
     rows = one_row_per_id(documents.drop("shard", "slot"))
     placed = rows.join(plan.select("doc_id", "shard", "slot").hint("merge"), "doc_id")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def deal_equal_groups(heap: Heap, size: int, count: int) -> Counter[int]:

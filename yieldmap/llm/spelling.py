@@ -78,7 +78,9 @@ def spelling_groups(occurrences: DataFrame, settings: VariantSettings = VariantS
     best = F.struct((-F.col("near_n")).alias("rarity"), "near_word").alias("best")
     found = _near_in_tiles(words, settings).select("word", "n_near", best)
     summed = words.unionByName(found, allowMissingColumns=True).groupBy("word")
-    summed = summed.agg(F.max("n").alias("n"), F.zeroifnull(F.sum("n_near")).alias("n_near"), F.min("best").alias("best"))
+    summed = summed.agg(
+        F.max("n").alias("n"), F.zeroifnull(F.sum("n_near")).alias("n_near"), F.min("best").alias("best")
+    )
     leads = -F.col("best.rarity") >= settings.dominance * F.col("n")
     forms = {"form": F.when(leads, F.col("best.near_word")), "form_n": F.when(leads, -F.col("best.rarity"))}
     variants = stored(summed.withColumns(forms).drop("best"), "variants")
@@ -102,10 +104,13 @@ def _near_in_tiles(words: DataFrame, settings: VariantSettings) -> DataFrame:
     """Per word and tile in which it has near words: ``n_near``, the commonest ``near_word`` and its ``near_n``."""
     blocked = _bucketed(words, settings).withColumn("block", F.pmod(F.xxhash64("word"), "blocks").cast("int"))
     paired = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = paired.withColumns({"first_block": F.least("block", "partner"), "last_block": F.greatest("block", "partner")})
+    tiled = paired.withColumns(
+        {"first_block": F.least("block", "partner"), "last_block": F.greatest("block", "partner")}
+    )
     lanes = math.ceil((words.agg(F.sum(F.length("word"))).first()[0] or 1) / _POINTS_PER_LANE)
     in_lanes = tiled.select("word", "n", "block", *_TILE, F.pmod(F.xxhash64(*_TILE), F.lit(lanes)).alias("lane"))
-    return in_lanes.groupBy("lane").applyInArrow(_compare_tiles, "word string, n_near long, near_word string, near_n long")
+    schema = "word string, n_near long, near_word string, near_n long"
+    return in_lanes.groupBy("lane").applyInArrow(_compare_tiles, schema)
 
 
 def _bucketed(words: DataFrame, settings: VariantSettings) -> DataFrame:

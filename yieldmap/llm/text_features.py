@@ -78,7 +78,7 @@ def garbled(texts: pa.Array) -> pa.Array:
 
 
 def _gram_hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per byte of the vocabulary, its trigram and its word; per word its hash; and per use, that with the one before."""
+    """Each vocabulary byte's trigram and word, each word's hash, and each use's hash with the word before it."""
     data, offsets = text_bytes(words.vocabulary)
     spellers = np.repeat(np.arange(len(words.vocabulary)), np.diff(offsets))
     places, data = np.arange(len(data)) - offsets[spellers], data.astype(np.uint32)
