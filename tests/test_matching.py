@@ -2,64 +2,62 @@
 
 import random
 
-from tests.building import JULY, write_tables
-from tests.comparing import assert_same_rows
+from tests.building import write_tables
+from tests.comparing import assert_matches_statement, assert_same_rows
 from yieldmap.plans.adverts import match_homes_across_markets
 
 METRE = 1 / 111_195
 
 
 def markets(folder, adverts, listings):
-    """Adverts are ``(ids, north_m, floor, area, tenants)`` and listings ``(id, north_m, floor, area, sleeps)``."""
+    """Adverts are ``(ids, north_m, floor, area)`` and listings ``(id, north_m, floor, area)``."""
     rentals = [
-        {
-            "crawl_id": n,
-            "_id": ids,
-            "rent": "900",
-            "area_sqm": f"{area} m2",
-            "match_capacity": tenants,
-            "crawled_at": JULY,
-        }
-        for n, (ids, _, _, area, tenants) in enumerate(adverts)
+        {"crawl_id": n, "_id": ids, "rent": "900", "area_sqm": f"{area} m2"}
+        for n, (ids, *_, area) in enumerate(adverts)
     ]
     return write_tables(
         folder,
         rentals=rentals * 2,
-        rental_locations=[(n, 52 + north * METRE, 4.0, floor) for n, (_, north, floor, _, _) in enumerate(adverts)],
+        rental_locations=[(n, 52 + north * METRE, 4.0, floor) for n, (_, north, floor, _) in enumerate(adverts)],
         listings=[
-            (n, None, f"{52 + north * METRE:.8f}", "4", "Entire home/apt", sleeps, "1", "90", None)
-            for n, north, _, _, sleeps in listings
+            (n, None, f"{52 + north * METRE:.8f}", "4", "Entire home/apt", "2", "1", "90", None)
+            for n, north, *_ in listings
         ],
-        listing_details=[(n, area, floor, 100) for n, _, floor, area, _ in listings],
+        listing_details=[(n, area, floor, 100) for n, _, floor, area in listings],
     )
 
 
-def test_equal_offers_all_count_and_capacity_is_checked_before_choosing(spark, tmp_path):
+def test_matches_and_rivals_worked_out_by_hand(spark, tmp_path):
     adverts = [
-        (["alone", "its old id"], 0, 1, 60, "2 persons"),
-        (["its old id"], 0, 1, 60, "2 persons"),
-        *(([f"twin {n}"], 100, 2, 15, None) for n in range(2)),
-        (["crowd"], 200, None, 80, "4 persons"),
-        (["other floor"], 300, 3, 40, None),
+        (["moved"], 500, 1, 60),
+        (["moved"], 0, 1, 60),
+        (["moved"], 1e7, 1, 60),
+        *(([f"twin {n}"], 100, 2, 15) for n in range(2)),
+        (["any floor"], 200, None, 80),
+        (["other floor"], 300, 3, 40),
+        (["absurd"], 300, 4, 10**30),
     ]
     listings = [
-        (1, 5, 1, 62, "2"),
-        *((n, 100, 2, 15, "1") for n in (4, 3, 2)),
-        (5, 200, 0, 80, "2"),
-        (6, 208, 0, 84, "4"),
-        (7, 300, 4, 40, "2"),
+        *[(1, 5, None, 66), (8, 1, 1, 67), (9, 15.1, 1, 60), (10, 500, 1, 60)],
+        *((n, 100, 2, 15) for n in (4, 3, 2)),
+        *[(5, 208, 0, 80), (6, 202, 7, 72), (7, 300, 4, 40)],
     ]
     matches = match_homes_across_markets(spark, markets(tmp_path, adverts, listings))
     assert_same_rows(
-        matches.select(
-            "rental_id", "listing_id", "fitting_adverts", "confidence", "verdict", "break_even_nights"
-        ).collect(),
-        [
-            ("alone", 1, 1, 1.0, "match", 10.0),
-            ("twin 0", 2, 2, 1 / 3, "candidate", 10.0),
-            ("twin 1", 2, 2, 1 / 3, "candidate", 10.0),
-            ("crowd", 6, 1, 1.0, "match", 10.0),
-        ],
+        matches.select("rental_id", "listing_id", "fitting_listings", "fitting_adverts").collect(),
+        [("moved", 1, 1, 1), ("twin 0", 2, 3, 2), ("twin 1", 2, 3, 2), ("any floor", 6, 2, 1)],
+    )
+
+
+def test_pins_that_crowd_without_being_equal_match_a_test_of_all_pairs(spark, tmp_path):
+    pick = random.Random(2)
+
+    def offer():
+        return pick.gauss(0, 8), pick.choice([1, 1, 2, None]), pick.choice([50, 50, pick.randint(0, 300), 2**31 - 1])
+
+    data_dir = markets(tmp_path, [([str(n)], *offer()) for n in range(1500)], [(n, *offer()) for n in range(1500)])
+    assert_matches_statement(
+        match_homes_across_markets(spark, data_dir).toArrow(), "match_homes_across_markets", data_dir
     )
 
 
@@ -69,12 +67,12 @@ def test_planted_pairs_are_found_among_their_neighbours(spark, tmp_path):
         building, floor, area = 60 * (n // 8), pick.randint(0, 5), pick.randint(10, 120)
         in_both = n % 4 == 0
         if in_both or n % 2:
-            adverts.append(([str(n)], building + pick.uniform(-3, 3), floor, area, None))
+            adverts.append(([str(n)], building + pick.uniform(-3, 3), floor, area))
         if in_both or not n % 2:
-            listings.append((n, building + pick.uniform(-6, 6), floor, round(area * pick.uniform(0.95, 1.05)), "2"))
+            listings.append((n, building + pick.uniform(-6, 6), floor, round(area * pick.uniform(0.95, 1.05))))
         planted |= {(str(n), n)} if in_both else set()
     rows = match_homes_across_markets(spark, markets(tmp_path, adverts, listings)).collect()
-    sure = {(row.rental_id, row.listing_id) for row in rows if row.verdict == "match"}
+    sure = {(row.rental_id, row.listing_id) for row in rows if row.fitting_listings == row.fitting_adverts == 1}
     assert len(sure & planted) >= 0.85 * len(sure)
     assert len({(row.rental_id, row.listing_id) for row in rows} & planted) >= 0.95 * len(planted)
 

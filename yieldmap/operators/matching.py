@@ -1,7 +1,8 @@
-"""Telling which adverts and listings may be the same home, by place, floor, area and capacity.
+"""Telling which adverts and listings may be the same home, by place, floor and area.
 
-Offers that agree in all four are compared as one profile and counted, so a point that holds much of
-both markets costs no more than its different profiles.
+Floor and area are turned into a few keys per offer, such that an advert and a listing have exactly one key in
+common if they fit, and none if they do not. What is left is a search by distance among offers with equal keys,
+which counts crowded places by their bounding boxes. So the fitting pairs are never listed.
 """
 
 from dataclasses import dataclass
@@ -9,57 +10,99 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldmap.operators.cleaning import POINT
 from yieldmap.operators.joins import attach
-from yieldmap.operators.proximity import pairs_within
-from yieldmap.workspace import materialise
+from yieldmap.operators.proximity import cover_within, nearest_sites
+from yieldmap.workspace import materialise, side_by_side
 
-PROFILE = ["lat", "lon", "floor_no", "area_sqm", "people"]
+PROFILE = [*POINT, "floor_no", "area_sqm"]
 
-_LISTING_PROFILE = ["site_lat", "site_lon", "site_floor_no", "site_area_sqm", "site_people"]
+_KEYS = ["floor_key", "area_key"]
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """How far two descriptions of one home may differ. Areas may differ by the larger of the two amounts."""
+    """How far two descriptions of one home may differ: in place, and in area as a share of the advert's."""
 
     radius_m: float = 15.0
-    area_sqm: float = 2.0
-    area_share: float = 0.08
+    area_percent: int = 10
 
 
 def match_offers(adverts: DataFrame, listings: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Every advert that some listing fits, with the ``listing_id`` that fits best and its ``distance_m``.
+    """Every advert that some listing fits, with the nearest such ``listing_id`` (ties: the lowest) and ``distance_m``.
 
-    Both sides have ``PROFILE``, where ``people`` is how many an advert seeks and a listing sleeps. A listing
-    fits if it is near, of about the same area, on the same floor and large enough; an unknown floor or
-    capacity is no obstacle. The best is the closest in place and area, and of equals the lowest id.
-    ``fitting_listings`` counts all that fit the advert, and ``fitting_adverts`` all that its best one fits.
+    Both sides have ``PROFILE``, with a point and a whole, positive area. A listing fits if it is near, of about
+    the same area and on the same floor; an unknown floor is no obstacle. ``fitting_listings`` counts all that fit
+    the advert, and ``fitting_adverts`` all that its nearest one fits.
     """
-    wanted = adverts.groupBy(*PROFILE).agg(F.count("*").alias("adverts"))
-    offered = listings.groupBy(*PROFILE).agg(F.count("*").alias("listings"), F.min("listing_id").alias("listing_id"))
-    offered = offered.withColumn("size_class", _size_class(F.col("area_sqm"), tolerance))
-    offered = offered.withColumnsRenamed(dict(zip(PROFILE[2:], _LISTING_PROFILE[2:], strict=True)))
+    wanted = materialise(adverts.groupBy(*PROFILE).agg(F.count("*").alias("fitting_adverts")))
+    offered = listings.groupBy(*PROFILE).agg(
+        F.count("*").alias("fitting_listings"), F.min("listing_id").alias("listing_id")
+    )
+    seekers = _keyed(wanted, _advert_floors(), _covering_ranges(tolerance.area_percent))
+    offers = _keyed(materialise(offered), _listing_floors(), _holding_ranges(tolerance.area_percent))
 
+    def counted(origins: DataFrame, sites: DataFrame, by: list[str], count: str) -> DataFrame:
+        located = origins.select(*(name for name in by if name not in POINT), *POINT, *_KEYS)
+        cover = cover_within(located, sites.select(*POINT, *_KEYS, count), tolerance.radius_m, {count: F.sum}, _KEYS)
+        return cover.groupBy(*by).agg(F.sum(count).alias(count))
+
+    def nearest() -> DataFrame:
+        sites = offers.select(*POINT, *_KEYS, "listing_id")
+        per_key = nearest_sites(seekers.select(*PROFILE, *_KEYS), sites, tolerance.radius_m, "listing_id", keys=_KEYS)
+        best = per_key.groupBy(*PROFILE).agg(F.min(F.struct("distance_m", "listing_id")).alias("best"))
+        return best.select(*PROFILE, "best.*")
+
+    choices, fitting_listings, fitting_adverts = side_by_side(
+        adverts.sparkSession,
+        nearest,
+        lambda: counted(seekers, offers, PROFILE, "fitting_listings"),
+        lambda: counted(offers, seekers, ["listing_id"], "fitting_adverts"),
+    )
+    described = attach(attach(choices, fitting_listings, PROFILE), fitting_adverts, ["listing_id"])
+    return attach(adverts, described, PROFILE, "inner")
+
+
+def _keyed(profiles: DataFrame, floor_keys: Column, area_keys: Column) -> DataFrame:
+    return profiles.withColumn("area_key", F.explode(area_keys)).withColumn("floor_key", F.explode(floor_keys))
+
+
+def _advert_floors() -> Column:
+    floor = F.col("floor_no").cast("string")
+    return F.when(floor.isNull(), F.array(F.lit("any"))).otherwise(F.array(floor, F.lit("unknown")))
+
+
+def _listing_floors() -> Column:
+    return F.array(F.coalesce(F.col("floor_no").cast("string"), F.lit("unknown")), F.lit("any"))
+
+
+def _covering_ranges(percent: int) -> Column:
+    """The fewest aligned ranges, each a power of two wide, that together hold just the areas that fit an advert."""
     area = F.col("area_sqm")
-    leeway = F.greatest(F.lit(tolerance.area_sqm), area * tolerance.area_share)
-    classes = F.sequence(_size_class(area - leeway, tolerance), _size_class(area + leeway, tolerance))
-    seekers = wanted.withColumn("size_class", F.explode(classes))
-    near = pairs_within(seekers, offered, tolerance.radius_m, ["size_class"])
-    area_gap = F.abs(area - F.col("site_area_sqm")) / leeway
-    same_floor = F.col("floor_no") == F.col("site_floor_no")
-    sleeps_enough = F.col("site_people") >= F.col("people")
-    fits = near.where((area_gap <= 1) & F.coalesce(same_floor, F.lit(True)) & F.coalesce(sleeps_enough, F.lit(True)))
-    gap = F.col("distance_m") / tolerance.radius_m + area_gap + same_floor.isNull().cast("int")
-    fits = materialise(fits.withColumn("gap", gap))
-
-    choice = F.min(F.struct("gap", "listing_id", "distance_m", *_LISTING_PROFILE))
-    best = fits.groupBy(*PROFILE).agg(F.sum("listings").alias("fitting_listings"), choice.alias("best"))
-    rivals = fits.groupBy(*_LISTING_PROFILE).agg(F.sum("adverts").alias("fitting_adverts"))
-    counted = attach(best.select(*PROFILE, "fitting_listings", "best.*"), rivals, _LISTING_PROFILE)
-    return attach(adverts, counted.drop("gap", *_LISTING_PROFILE), PROFILE, "inner")
-
-
-def _size_class(area: Column, tolerance: Tolerance) -> Column:
-    """Classes that are about as wide as the tolerance, so that an advert looks into two or three."""
-    share = max(tolerance.area_share, 0.01)
-    return F.floor(F.log1p(F.greatest(area, F.lit(0.0)) + tolerance.area_sqm / share) / share)
+    leeway = F.floor(area * percent / 100)
+
+    def at_both_ends(width: Column) -> Column:
+        first, last = F.ceil((area - leeway) / width), F.floor((area + leeway + 1) / width) - 1
+        # A range at either end counts unless the next wider one takes it in.
+        ends = [F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)]
+        return F.array(*(F.when(first <= last, _range_name(number, width)) for number in ends))
+
+    return F.array_compact(F.flatten(F.transform(_widths_up_to(2 * leeway + 1), at_both_ends)))
+
+
+def _holding_ranges(percent: int) -> Column:
+    """The aligned ranges that hold a listing's area, up to the widest that any advert that fits could use."""
+    area = F.col("area_sqm")
+    widths = _widths_up_to(2 * area * percent / (100 - percent) + 1)
+    return F.transform(widths, lambda width: _range_name(F.floor(area / width), width))
+
+
+def _widths_up_to(widest: Column) -> Column:
+    # The half makes up for a logarithm that is rounded down.
+    levels = F.sequence(F.lit(0), F.floor(F.log2(widest + 0.5)).cast("int"))
+    return F.transform(levels, lambda level: F.pow(F.lit(2), level).cast("long"))
+
+
+def _range_name(number: Column, width: Column) -> Column:
+    """Twice the range's middle, which no other aligned range has."""
+    return (2 * number + 1) * width

@@ -1,24 +1,23 @@
 """Following single adverts across visits, reposts and markets."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmap.functions.documents import first_element
 from yieldmap.functions.earth import is_point
 from yieldmap.functions.income import listing_income
 from yieldmap.functions.numbers import first_number
-from yieldmap.functions.postcodes import postcode_key
 from yieldmap.operators.components import connected_components
 from yieldmap.operators.income import with_rental_income
+from yieldmap.operators.joins import attach
 from yieldmap.operators.matching import Tolerance, match_offers
 from yieldmap.operators.quantiles import exact_quantiles
 from yieldmap.operators.sequences import RANGE, in_ranges, latest_per_key, periods
 from yieldmap.plans.inputs import VISIT_ORDER, current_adverts, identified_rentals, located_listings
 from yieldmap.sources.tables import read_table
-from yieldmap.workspace import materialise
+from yieldmap.workspace import materialise, side_by_side
 
-# Areas outside this range are placeholders, and no evidence of which home is meant.
-PLAUSIBLE_AREA_SQM = (1, 2000)
+# A listing's area is a 32-bit integer, while an advert's may have any number of digits.
+_BEYOND_ANY_LISTING_SQM = 2**40
 
 
 def rent_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,48 +52,37 @@ def resolve_advert_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_homes_across_markets(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Adverts and listings that may be the same home, with what it earns either way.
 
-    The evidence is the map pin, floor and area of the advert's latest pinned visit, and never an income.
-    One row per advert that some listing fits, with the best such listing. ``confidence`` is one over the
-    number of rivals on the fuller side. ``verdict`` is ``match`` where neither has any, else ``candidate``.
-    An advert that was posted again counts under its new id only.
+    The evidence is the map pin, floor and area of the advert's last delivered visit that has a pin, and never an
+    income. One row per advert that some listing fits, with the nearest such listing. The match is sure where
+    ``fitting_listings`` and ``fitting_adverts`` are both 1.
     """
-    listings = materialise(_listing_offers(spark, data_dir))
-    matched = match_offers(materialise(_rental_offers(spark, data_dir)), listings, tolerance)
-    rivals, nightly = F.greatest("fitting_listings", "fitting_adverts"), F.col("listing_income")
-    return matched.join(listings.select("listing_id", "listing_income"), "listing_id").select(
-        *("rental_id", "listing_id", "postal_code", "distance_m", "rental_income", "listing_income"),
-        F.when(nightly > 0, F.col("rental_income") / nightly).alias("break_even_nights"),
-        *("fitting_listings", "fitting_adverts"),
-        (1 / rivals).alias("confidence"),
-        F.when(rivals == 1, "match").otherwise("candidate").alias("verdict"),
+    adverts, listings = side_by_side(
+        spark, lambda: materialise(_rental_offers(spark, data_dir)), lambda: materialise(
+            _listing_offers(spark, data_dir)
+        )
+    )
+    incomes = listings.select("listing_id", "listing_income")
+    return attach(match_offers(adverts, listings, tolerance), incomes, ["listing_id"]).select(
+        *("rental_id", "listing_id", "distance_m", "fitting_listings", "fitting_adverts"),
+        *("rental_income", "listing_income"),
     )
 
 
 def _rental_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     pins = read_table(spark, data_dir, "rental_locations").withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
     visits = with_rental_income(identified_rentals(spark, data_dir)).select(
-        *("rental_id", *VISIT_ORDER),
-        postcode_key("postal_code").alias("postal_code"),
-        F.col("income").alias("rental_income"),
-        first_number("area_sqm").alias("area_sqm"),
-        first_number("match_capacity").alias("people"),
+        "rental_id", "crawl_id", F.col("income").alias("rental_income"), first_number("area_sqm").alias("area_sqm")
+    )
+    pinned = visits.join(pins.where(is_point(F.col("lat"), F.col("lon"))), "crawl_id")
+    return latest_per_key(pinned, ["rental_id"], ["crawl_id"]).where(
+        F.col("area_sqm").between(1, _BEYOND_ANY_LISTING_SQM)
     )
-    pinned = visits.where(_has_plausible_area()).join(pins.where(is_point(F.col("lat"), F.col("lon"))), "crawl_id")
-    former_ids = F.array_except("_id", F.slice("_id", 1, 1))
-    reposted = read_table(spark, data_dir, "rentals").where(first_element("_id").isNotNull())
-    reposted = reposted.select(F.explode(former_ids).alias("rental_id")).distinct()
-    return latest_per_key(pinned, ["rental_id"], VISIT_ORDER).join(reposted, "rental_id", "left_anti")
 
 
 def _listing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    details = read_table(spark, data_dir, "listing_details").where(_has_plausible_area())
+    details = read_table(spark, data_dir, "listing_details").where(F.col("area_sqm") > 0)
     return located_listings(spark, data_dir).join(details, "listing_id").select(
-        *("listing_id", "lat", "lon", "floor_no"),
-        F.col("area_sqm").cast("double"),
-        F.col("accommodates").alias("people"),
-        listing_income().alias("listing_income"),
+        "listing_id", "lat", "lon", "floor_no", F.col("area_sqm").cast("double"), listing_income().alias(
+            "listing_income"
+        )
     )
-
-
-def _has_plausible_area() -> Column:
-    return F.col("area_sqm").between(*PLAUSIBLE_AREA_SQM)
