@@ -20,7 +20,7 @@ from yieldmap.session import LONG_RUNNING_STREAM_SETTINGS, build_session
 from yieldmap.sources.clients import ClientCollection
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.incremental import IncrementalTable
-from yieldmap.sources.json_files import read_json_values
+from yieldmap.sources.json_files import read_json_lines, read_json_values
 from yieldmap.sources.paths import document_paths
 from yieldmap.sources.stages import IncompleteStageError, Stages
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
@@ -72,7 +72,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _rank(spark: SparkSession, arguments: argparse.Namespace) -> None:
     geocoder = _geocoder(Stages(spark, arguments.stages), arguments)
     inputs, outputs = (arguments.rentals, arguments.listings), (arguments.stages, arguments.output)
-    run_ranking(spark, *inputs, geocoder, *outputs, resume=arguments.resume, fail=arguments.fail).show()
+    read = read_json_lines if arguments.by_line else read_json_values
+    run_ranking(spark, *inputs, geocoder, *outputs, arguments.resume, arguments.fail, read_rentals=read).show()
 
 
 def _geocoder(stages: Stages, arguments: argparse.Namespace) -> Geocoder:
@@ -155,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
     rank = commands.add_parser("rank", help="go from delivered files to the published ranking")
     rank.add_argument("--rentals", required=True, help="JSON files of adverts: one to a line, in an array or indented")
+    rank.add_argument("--by-line", action="store_true", help="all are one to a line, which is much cheaper to read")
     rank.add_argument("--listings", required=True, help="CSV files of short-stay listings, each with a header")
     outlines = rank.add_mutually_exclusive_group()
     outlines.add_argument("--areas", help="Parquet table of postcode outlines")

@@ -14,7 +14,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. A lookup is usually an aggregate, and a join on its own keys would reuse its
     partitioning and leave the hot key in one task; a join on a struct of the keys does not.
-    A lookup that turns out small is broadcast by Spark, on its measured size.
+    Spark may broadcast a lookup that it estimates or finds to be small; a hint on the lookup overrides that.
     """
     key = F.struct(*keys)
     keyed_lookup = lookup.withColumn("_key", key).drop(*keys)

@@ -3,9 +3,11 @@
 Two streams work in a chain. Spark's watermark would drop late records without a trace, and a stateful function
 would get all of a busy advert's records in one task. So the first stream, in the JVM, sets the late records aside
 and reduces the others to a sighting or two per advert. The second keeps each advert's open spell in the state
-store, with an event-time timer that reports and forgets it once the watermark has passed its end.
+store, with an event-time timer that reports and forgets it once the watermark has passed its end. Sightings that
+it has read are needed no more, but for the last batch's, and may be expired.
 """
 
+import uuid
 from collections.abc import Iterator
 from datetime import timedelta
 from typing import Any, NamedTuple
@@ -116,8 +118,8 @@ class AdvertExpiry(StreamJob):
         slots = batch.where(~is_late).groupBy("msg_key", sent - F.pmod(sent, F.lit(self._silence_us)))
         last = F.max(F.struct(sent.alias("last_us"), *RECORD_ID, F.col("msg_value").isNull().alias("is_withdrawn")))
         sightings = slots.agg(F.min(sent).alias("first_us"), last.alias("last")).select("msg_key", "first_us", "last.*")
-        draft = f"{self.folder}/draft"
-        sightings.write.mode("overwrite").parquet(draft)
+        draft = f"{self.folder}/drafts/{uuid.uuid4().hex}"
+        sightings.write.parquet(draft)
         latest = F.greatest(F.max("last_us"), F.lit(earlier).try_cast("long"))
         latest = self.spark.read.schema(sightings.schema).parquet(draft).agg(latest).first()[0]
         write_small_file(self.spark, f"{draft}/_latest_time", "" if latest is None else str(latest))
