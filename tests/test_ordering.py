@@ -148,6 +148,12 @@ def test_components_of_long_chains_hubs_and_loops(spark):
     assert_same_rows(connected_components(frame(spark, links, "a string, b string")).collect(), expected)
 
 
+def test_a_chain_that_outgrows_a_chunk_takes_several_passes(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("yieldmap.operators.components._LINKS_PER_CHUNK", 10)
+    found = connected_components(frame(spark, list(pairwise(range(300))), "a bigint, b bigint"))
+    assert_same_rows(found.collect(), [(node, 0, 300) for node in range(300)])
+
+
 def test_components_of_nothing(spark):
     assert connected_components(frame(spark, [], "a bigint, b bigint")).count() == 0
 

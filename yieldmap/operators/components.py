@@ -1,7 +1,7 @@
 """Connected components: groups of things tied together by any chain of links."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmap.operators.joins import attach
-from yieldmap.workspace import materialise
+from yieldmap.workspace import stored
 
-# A task works through this many Arrow batches at a time, which bounds its memory.
-_BATCHES_PER_CHUNK = 50
+# A task merges about this many links at a time, which bounds its memory.
+_LINKS_PER_CHUNK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,41 +21,58 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every task merges the links it holds and names one root per merged set. A node that
     got different roots in different tasks links those roots, and the next pass works on these fewer
     links. Roots are chosen by hash, so chains shrink by a constant factor per pass however their ids
-    run, and the links of a hub may be split over any number of tasks.
+    run, and the links of a hub may be split over any number of tasks. Once the links between roots fit
+    one chunk, a last pass merges them together.
     """
-    links = links.where(F.col("a") != F.col("b"))
-    parents_by_pass = []
+    links, parents_by_pass = _by_node(links.where(F.col("a") != F.col("b"))), []
     for seed in count():
-        roots = materialise(_local_roots(links, seed))
-        parents = roots.groupBy("node").agg(F.min("root").alias("parent"))
-        parents_by_pass.append(parents)
-        disputed = attach(roots, parents, ["node"]).where(F.col("root") != F.col("parent"))
-        links = materialise(disputed.select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct())
-        if links.isEmpty():
+        roots = _local_roots(links, seed).groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        roots = stored(roots.withColumn("parent", F.col("roots")[0]), "roots")
+        parents_by_pass.append(roots.select("node", "parent"))
+        links = roots.select(F.col("parent").alias("a"), F.explode(F.slice("roots", 2, F.size("roots"))).alias("b"))
+        disputes = links.count()
+        if not disputes:
             break
+        links = links.coalesce(1) if disputes <= _LINKS_PER_CHUNK else _by_node(links)
 
     labels = parents_by_pass.pop()
     for parents in reversed(parents_by_pass):
         ancestors = labels.select(F.col("node").alias("parent"), F.col("parent").alias("_ancestor"))
         resolved = attach(parents, ancestors, ["parent"])
-        labels = materialise(resolved.select("node", F.coalesce("_ancestor", "parent").alias("parent")))
+        labels = stored(resolved.select("node", F.coalesce("_ancestor", "parent").alias("parent")), "labels")
     groups = labels.groupBy("parent").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return attach(labels, groups, ["parent"]).drop("parent")
 
 
+def _by_node(links: DataFrame) -> DataFrame:
+    """Each link in both directions, with those that start at one node brought together."""
+    both_ways = links.select(F.inline(F.expr("array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a))")))
+    return both_ways.hint("rebalance", "a")
+
+
 def _local_roots(links: DataFrame, seed: int) -> DataFrame:
-    """``(node, root)`` for every node in every task, after bringing each node's links together."""
+    """``(node, root)`` for every node in every chunk."""
     node_type = links.schema["a"].dataType.simpleString()
-    both_ways = links.select(F.inline(F.expr("array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a))")))
-    with_priorities = both_ways.hint("rebalance", "a").select(
+    with_priorities = links.select(
         "a", "b", F.xxhash64("a", F.lit(seed)).alias("a_priority"), F.xxhash64("b", F.lit(seed)).alias("b_priority")
     )
     return with_priorities.mapInArrow(_merge_chunks, f"node {node_type}, root {node_type}")
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    chunk, size = [], 0
+    for batch in batches:
+        if size >= _LINKS_PER_CHUNK:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+        chunk.append(batch)
+        size += len(batch)
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
 def _merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        links = pa.Table.from_batches(chunk)
+    for links in _chunks(batches):
         ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
         priority = np.empty(len(ends.dictionary), dtype=np.int64)
