@@ -1,9 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tests.llm.samples import by_id, lowest_reachable, with_clashing_columns
 from yieldmap.llm.embeddings import SearchSettings, embedding_groups
+from yieldmap.llm.queries import embedding_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>"
 UNUSABLE = [
@@ -69,6 +72,22 @@ def test_a_dense_region_below_the_threshold_hides_no_pairs(spark):
     assert all(found[n] == row for n, row in expected.items() if row[0] == 0)
 
 
+def test_recall_in_a_dense_region_with_the_default_settings(spark, tmp_path):
+    vectors = pa.array(vectors_with_a_dense_region(60_000, 400), pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}), tmp_path / "embeddings.parquet")
+    found = by_id(embedding_duplicates(spark, str(tmp_path)), "vec_id")
+    recall = np.mean([found[59_600 + n]["component_id"] == found[n]["component_id"] for n in range(400)])
+    assert recall >= 0.97
+
+
+def test_a_third_of_all_vectors_may_be_near_copies_of_one(spark, many_partitions):
+    rng = np.random.default_rng(7)
+    noise = rng.choice([0.01, 0.1, 0.35], (1000, 1), p=[0.6, 0.3, 0.1]) * rng.normal(size=(1000, 64))
+    vectors = np.concatenate([rng.normal(size=(2000, 64)), rng.normal(size=64) + noise]).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), SCHEMA)
+    assert found_groups(rows, settings=SearchSettings(window=32)) == expected_groups(vectors)
+
+
 def test_lengths_must_agree_and_a_repeated_id_counts_once(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [2.0, 0.1]), (3, [2.0, 0.1]), (None, [1.0, 0.0])]
     assert found_groups(spark.createDataFrame(rows, SCHEMA)) == {1: (1, 1, True), 2: (0, 2, True), 3: (1, 1, False)}

@@ -1,42 +1,52 @@
 """Near-duplicate embeddings, by sorted projection passes (Charikar, 2002).
 
-In each pass every vector gets a key of concatenated random-hyperplane bits. The vectors are sorted by
-it, each is compared with a window of its neighbours, and the verified pairs of all passes are united
-into groups. Vectors whose keys share a prefix form a run. A window reaches over its whole run, and a run
-too crowded for that is compared in tiles, so no density can hide a pair. The links within each group are
-then counted exactly.
+In each pass every vector gets a key of concatenated random-hyperplane bits. The vectors are sorted by it, each is
+compared with a bounded window of its neighbours, and the verified pairs of all passes are united into groups.
+
+Vectors whose keys share a prefix form a run, which a window normally spans. Vectors in a dense region agree on most
+bits and crowd a run. Such a run is sorted again, several times, by hyperplanes through its own mean, which do divide
+it. The links within each group that was found are then counted exactly.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldmap.functions.evaluation import let
+from yieldmap.llm.batches import lists_of
 from yieldmap.llm.corpus import one_row_per_id
-from yieldmap.llm.scaling import look_up, with_total_before
+from yieldmap.llm.scaling import look_up
+from yieldmap.llm.whitening import is_finite_vector
 from yieldmap.operators.components import connected_components, lowest_linked
-from yieldmap.operators.joins import attach, broadcast_if_small
+from yieldmap.operators.joins import broadcast_if_small
 from yieldmap.workspace import stored
 
 _KEY_BITS = 62
-_WINDOWS_PER_BLOCK = 4
+_WINDOWS_PER_REACH = 4
 _PASSES_PER_SHUFFLE = 16
-_RUN = ("pass", "length", "prefix")
+# Of the pairs at the threshold in a crowded run, its further sorts are to find this share.
+_RECALL_IN_CROWDS = 0.95
+# Seen from a run's mean, they lie further apart the denser the run is. The sorts provide for 60 degrees at most.
+_MIN_CENTRED_COSINE = 0.5
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """A task compares a few ``window``s of vectors at a time, whatever the size of a group.
+    """Runs are about a ``window`` long, and a vector is compared with a few windows of its run at most.
 
-    A pass finds every pair whose keys share ``prefix_bits``. There are as many passes as it takes to find
-    a pair right at the threshold with probability ``recall``, however the other vectors lie. Closer pairs
-    are found more surely. A dense region costs time instead: up to the square of its size.
+    There are as many passes as it takes to find a pair right at the threshold with probability ``recall``.
+    Closer pairs are found more surely. A crowded run of ``n`` vectors is sorted again in proportion to ``n ** 0.6``
+    times at most. That keeps the recall where unrelated vectors lie 1.4 times as far apart as the threshold allows;
+    in still denser regions it sinks slowly as they grow.
     """
 
     window: int = 256
@@ -44,8 +54,8 @@ class SearchSettings:
     seed: int = 0
 
     @property
-    def block_size(self) -> int:
-        return self.window * _WINDOWS_PER_BLOCK
+    def reach(self) -> int:
+        return self.window * _WINDOWS_PER_REACH
 
     def prefix_bits(self, vectors: int) -> int:
         """So many that evenly spread vectors give runs no longer than the window."""
@@ -71,220 +81,188 @@ def embedding_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold is a cosine above 0.")
-    rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
-    usable = rows.where(_has_direction(F.col("embedding")))
-    nodes = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = stored(nodes, "vectors")
+    vector = F.col("embedding")
+    rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), vector), "vec_id", "embedding")
+    usable = rows.where(is_finite_vector(vector) & F.exists(vector, lambda value: value != 0))
+    nodes = stored(usable.groupBy(vector).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
 
-    groups = _linked_groups(nodes, threshold, settings)
-    degrees = _degrees(look_up(groups, nodes, ["node"], "inner"), threshold, settings.block_size)
+    vectors = nodes.count()
+    passes = range(settings.passes(vectors, threshold))
+    waves = (passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE])
+    links = [stored(_links(nodes, wave, settings.prefix_bits(vectors), threshold, settings), "links") for wave in waves]
+    members = stored(look_up(connected_components(reduce(DataFrame.union, links)), nodes, ["node"]), "members")
 
-    found = look_up(look_up(nodes, groups, ["node"]), degrees, ["node"]).select(
-        "embedding",
-        (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"),
+    found = nodes.join(_degrees(members, threshold, settings.reach).hint("merge"), "node", "left").select(
+        vector,
+        (F.col("copies") - 1 + F.zeroifnull("degree")).alias("n_links"),
         F.coalesce("group_id", "node").alias("component_id"),
     )
     labelled = look_up(rows, found.where(F.col("n_links") > 0), ["embedding"]).select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
+        "vec_id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
     return labelled.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _has_direction(vector: Column) -> Column:
-    # Spark orders NaN above infinity.
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return finite & F.exists(vector, lambda value: value != 0)
-
+def _links(nodes: DataFrame, passes: range, prefix_bits: int, threshold: float, settings: SearchSettings) -> DataFrame:
+    """Links ``(a, b)`` that connect what the windows of some passes find."""
+    plan = {"run": F.size("embedding"), "sorts": F.lit(list(passes)), "bits": F.lit(prefix_bits)}
+    entries = _keyed(nodes.withColumns(plan), F.col("embedding"), [settings.seed])
+    crowds = stored(entries.groupBy("run").count().where(F.col("count") > settings.reach), "crowds")
+    if not crowds.isEmpty():
+        crowds = broadcast_if_small(crowds)
+        crowded = stored(entries.join(crowds, "run").drop("key"), "crowded")
+        entries = entries.join(crowds, "run", "left_anti").unionByName(_sorted_again(crowded, threshold, settings))
+    in_order = entries.drop("sort").repartition("run").sortWithinPartitions("run", "key", "node")
+    return in_order.mapInArrow(partial(_compare_windows, threshold=threshold, settings=settings), "a long, b long")
 
-def _linked_groups(nodes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
-    """``node`` and ``group_id`` of the vectors that link with another: by windows, then within crowded runs."""
 
-    def united(links: list[DataFrame]) -> DataFrame:
-        return stored(connected_components(reduce(DataFrame.union, links)).select("node", "group_id"), "groups")
-
-    vectors = nodes.count()
-    passes = range(settings.passes(vectors, threshold))
-    waves = [passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE]]
-    orders = [_sorted_keys(nodes, wave, settings.prefix_bits(vectors), settings) for wave in waves]
-    groups = united([stored(_window_links(order, nodes, threshold, settings), "links") for order in orders])
-
-    crowds = [order.where(F.col("run_size") > settings.block_size) for order in orders]
-    links = [
-        stored(_crowd_links(crowd, nodes, groups, threshold, settings.block_size), "links")
-        for crowd in crowds
-        if not crowd.isEmpty()
-    ]
-    return united([groups.toDF("a", "b"), *links]) if links else groups
-
-
-def _sorted_keys(nodes: DataFrame, passes: range, prefix_bits: int, settings: SearchSettings) -> DataFrame:
-    """Per ``node`` and pass, its ``rank``, its run, and the ``run_size`` if that exceeds the window."""
-    keys = nodes.select("node", "embedding").mapInArrow(
-        partial(_keys, passes=passes, seed=settings.seed), "node long, pass long, length int, key long"
-    )
-    keys = stored(keys, "projection-keys").withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits))
-    long_runs = keys.groupBy(*_RUN).agg(F.count("*").alias("run_size")).where(F.col("run_size") > settings.window)
-    ranked = with_total_before(keys, F.lit(1), ["pass"], ["length", "key", "node"])
-    sized = attach(ranked, broadcast_if_small(long_runs), _RUN)
-    return stored(sized.select("node", *_RUN, F.col("total_before").alias("rank"), "run_size"), "ranks")
+def _sorted_again(crowded: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
+    """New runs and keys for the vectors of crowded runs.
 
-
-def _with_vectors(places: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give each row its node's ``embedding``, which is shuffled once however many rows the node has."""
-    packed = places.groupBy("node").agg(F.collect_list(F.struct(*places.drop("node").columns)).alias("places"))
-    return packed.join(nodes.hint("merge"), "node").select("node", "embedding", F.inline("places"))
-
-
-def _window_links(order: DataFrame, nodes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
-    """Links ``(a, b)`` that connect what the windows find. In a run that fits a block they span the run.
-
-    The sorted order is cut into blocks, each of which also gets the vectors whose windows reach back into it.
+    Those at the very centre of a run all link with each other, so each of them takes part in just one of its sorts.
+    """
+    centred = _with_residuals(crowded, crowded, "run", threshold)
+    variance = F.greatest(1 - _squared_length(F.col("mean")), F.lit(1e-12))
+    angle = F.acos(F.greatest(1 - (1 - threshold) / variance, F.lit(_MIN_CENTRED_COSINE)))
+    bits = F.ceil(F.log2(F.col("count") / settings.reach)).cast("int")
+    needed = F.ceil(math.log1p(-_RECALL_IN_CROWDS) / F.log1p(-((1 - angle / math.pi) ** bits)))
+    needed = F.greatest(needed, F.lit(1))
+    one_sort = F.array(F.pmod(F.xxhash64("node", "run"), needed))
+    sorts = F.when(F.col("core"), one_sort).otherwise(F.sequence(F.lit(0), needed - 1))
+    # Every pass has hyperplanes of its own.
+    sorts = F.transform(sorts, lambda number: F.shiftleft(F.col("sort"), 32) + number)
+    return _keyed(centred.withColumns({"sorts": sorts, "bits": bits}), F.col("residual"), [settings.seed, 1])
+
+
+def _keyed(vectors: DataFrame, direction: Column, seed: list[int]) -> DataFrame:
+    """Each vector once per ``sort`` among its ``sorts``, with its direction's ``key`` and the ``run`` that this gives.
+
+    The new run is a part of the old one: those whose keys share their first ``bits``.
     """
-    rank, block_size = F.col("rank"), settings.block_size
-    reach = F.when(F.col("run_size") <= block_size, F.col("run_size")).otherwise(settings.window)
-    placed = _with_vectors(order.select("node", "pass", "rank", reach.alias("reach")), nodes)
-    blocks = F.sequence(F.floor(F.greatest(rank - F.col("reach"), F.lit(0)) / block_size), F.floor(rank / block_size))
-    blocked = placed.withColumn("block", F.explode(blocks)).groupBy("pass", "block")
 
-    def compare(block: pa.Table) -> pa.Table:
-        return _compare_windows(block, threshold, settings.window)
+    @F.arrow_udf("array<long>")
+    def keys_of(directions: pa.Array, sorts: pa.Array) -> pa.Array:
+        return _projection_keys(directions, sorts, seed)
 
-    return blocked.applyInArrow(compare, "a long, b long").distinct()
+    keyed = vectors.withColumn("keys", keys_of(direction, "sorts"))
+    entries = keyed.select("node", "embedding", "run", "bits", F.inline(F.arrays_zip("sorts", "keys")))
+    run = F.xxhash64("run", "sorts", F.expr(f"shiftright(keys, {_KEY_BITS} - bits)"))
+    return entries.select(
+        "node", "embedding", run.alias("run"), F.col("sorts").cast("long").alias("sort"), F.col("keys").alias("key")
+    )
 
 
-def _crowd_links(
-    crowds: DataFrame, nodes: DataFrame, groups: DataFrame, threshold: float, block_size: int
-) -> DataFrame:
-    """Links ``(a, b)`` that, with ``groups``, connect every linked pair of each run.
+def _with_residuals(vectors: DataFrame, averaged: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Add the ``mean`` of the ``averaged`` unit vectors with the same key, and each vector's ``residual`` from it.
 
-    A run's largest group is its core. It is connected already, so a mass of near copies is not compared
-    with itself.
+    The ``core`` are those so near to the mean that any two of them link.
     """
-    grouped = look_up(crowds, groups, ["node"]).select(*_RUN, "node", F.coalesce("group_id", "node").alias("group_id"))
-    sizes = grouped.groupBy(*_RUN, "group_id").count()
-    largest = sizes.groupBy(*_RUN).agg(F.max(F.struct("count", "group_id"))["group_id"].alias("largest"))
-    in_core = F.col("group_id") == F.col("largest")
-    members = stored(look_up(grouped, largest, _RUN).select(*_RUN, "node", in_core.alias("core")), "crowds")
-    tiles = _tiled(_with_vectors(_in_blocks(members, _RUN, block_size), nodes), _RUN)
+    unit = _unit(F.col("embedding"))
+    means = averaged.groupBy(key).agg(vector_to_array(Summarizer.mean(array_to_vector(unit))).alias("mean"))
+    centred = vectors.join(broadcast_if_small(stored(means, "means")), key, "left")
+    centred = centred.withColumn("residual", F.zip_with("mean", unit, lambda mean, value: value - mean))
+    in_core = _squared_length(F.col("residual")) < (1 - threshold) / 2 - 1e-9
+    return centred.withColumn("core", F.coalesce(in_core, F.lit(False)))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
 
-    return tiles.applyInArrow(compare, "a long, b long").distinct()
-
-
-def _in_blocks(members: DataFrame, within: Sequence[str], block_size: int) -> DataFrame:
-    """Deal each set of members into blocks: the ``core`` from -1 down, the others from 0 up.
+def _degrees(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Per ``node``, its ``group_id`` and exact ``degree``: the group's vectors, but for its copies, that it links with.
 
-    A set that is all core has nothing to compare and is left out.
+    In a large group the core needs no comparisons. The rest is dealt into blocks, from 0 up, which are compared
+    with each other and with the core's blocks, from -1 down. That is quadratic in a large group without a core.
     """
-    core, luck = F.col("core"), F.xxhash64("node")
-    sizes = members.groupBy(*within).agg(
+    core, is_large = F.col("core"), F.col("group_size") > block_size
+    marked = _with_residuals(members, members.where(is_large), "group_id", threshold)
+    sizes = marked.where(is_large).groupBy("group_id").agg(
         F.ceil(F.count_if(core) / block_size).alias("core_blocks"),
         F.ceil(F.count_if(~core) / block_size).alias("outer_blocks"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
     )
-    block = F.when(core, -1 - F.pmod(luck, "core_blocks")).otherwise(F.pmod(luck, "outer_blocks"))
-    return look_up(members, sizes.where(F.col("outer_blocks") > 0), within, "inner").withColumn("block", block)
+    sized = marked.join(broadcast_if_small(stored(sizes, "group-sizes")), "group_id", "left")
+    sized, luck = sized.fillna({"core_blocks": 0, "outer_blocks": 1}), F.xxhash64("node")
+    in_cores = sized.where(core).select("node", "group_id", (F.col("core_copies") - F.col("copies")).alias("degree"))
 
-
-def _tiled(blocked: DataFrame, within: Sequence[str]) -> GroupedData:
-    """One group for each pair of blocks, ``low`` and ``high``, that are not both of the core."""
-    partners = F.sequence(F.when(F.col("core"), 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1)
-    paired = blocked.withColumn("partner", F.explode(partners)).drop("core_blocks", "outer_blocks")
+    block = F.when(core, -1 - F.pmod(luck, "core_blocks")).otherwise(F.pmod(luck, "outer_blocks"))
+    partners = F.sequence(F.when(core, 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1)
+    paired = sized.where(F.col("outer_blocks") > 0).select(
+        "node", "group_id", "embedding", "copies", block.alias("block"), F.explode(partners).alias("partner")
+    )
     tiles = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.groupBy(*within, "low", "high")
-
-
-def _degrees(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Per ``node``, its exact ``degree``: the vectors of its group, other than its copies, that it links with.
-
-    Members within half the threshold's angle of the group's first one form its core. They all link with
-    each other, so only the others are compared, block against block.
-    """
-    centres = members.where(F.col("node") == F.col("group_id")).select("group_id", F.col("embedding").alias("centre"))
-    in_core = _cosine(F.col("embedding"), F.col("centre")) > math.cos(math.acos(threshold) / 2) + 1e-9
-    members = stored(look_up(members, centres, ["group_id"]).select(*members.columns, in_core.alias("core")), "members")
-    cores = members.where("core").select("node", "group_id", "copies")
-    sized = look_up(cores, cores.groupBy("group_id").agg(F.sum("copies").alias("core_copies")), ["group_id"])
-    in_cores = sized.select("node", (F.col("core_copies") - F.col("copies")).alias("degree"))
-    tiles = _tiled(_in_blocks(members, ["group_id"], block_size), ["group_id"])
 
     def count(tile: pa.Table) -> pa.Table:
         return _count_in_tile(tile, threshold)
 
-    in_tiles = tiles.applyInArrow(count, "node long, degree long")
-    return in_cores.unionByName(in_tiles).groupBy("node").agg(F.sum("degree").alias("degree"))
+    in_tiles = tiles.groupBy("group_id", "low", "high").applyInArrow(count, "node long, group_id long, degree long")
+    counted = in_cores.unionByName(in_tiles).groupBy("node")
+    return counted.agg(F.min("group_id").alias("group_id"), F.sum("degree").alias("degree"))
 
 
-def _cosine(left: Column, right: Column) -> Column:
-    """The cosine, or 0 where the numbers are too extreme to compute it plainly."""
+def _squared_length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
 
-    def dot(a: Column, b: Column) -> Column:
-        terms = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
-    return F.coalesce(F.nanvl(cosine, F.lit(0.0)), F.lit(0.0))
+def _unit(vector: Column) -> Column:
+    length = F.aggregate(vector, F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    return let(length, lambda known: F.transform(vector, lambda value: value / known))
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors scaled to length 1 and padded with zeros, and how many numbers each had."""
+def _padded_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     rows = np.zeros((len(lengths), lengths.max()))
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True), lengths
+    return rows
 
 
-def _keys(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterator[pa.RecordBatch]:
+def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = _padded_rows(vectors)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _projection_keys(directions: pa.Array, sorts: pa.Array, seed: list[int]) -> pa.Array:
+    """Each direction's key in each of its sorts, whose numbers choose the hyperplanes."""
+    rows, owners, numbers = _padded_rows(
+        directions
+    ), pc.list_parent_indices(sorts).to_numpy(), sorts.flatten().to_numpy()
+    keys, order = np.empty(len(numbers), np.int64), np.argsort(numbers, kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1):
+        planes = np.random.default_rng([*seed, numbers[places[0]]]).standard_normal((rows.shape[1], _KEY_BITS))
+        keys[places] = (rows[owners[places]] @ planes > 0) @ (1 << np.arange(_KEY_BITS)[::-1])
+    return lists_of(keys, pc.list_value_length(sorts).to_numpy())
+
+
+def _compare_windows(
+    batches: Iterator[pa.RecordBatch], threshold: float, settings: SearchSettings
+) -> Iterator[pa.RecordBatch]:
+    """Compare each of the sorted vectors with those of its run that lie within reach before it."""
+    carried = []
     for batch in filter(len, batches):
-        rows, lengths = _unit_rows(batch["embedding"])
-        for number in passes:
-            planes = np.random.default_rng([seed, number]).standard_normal((rows.shape[1], _KEY_BITS))
-            keys = (rows @ planes > 0) @ (1 << np.arange(_KEY_BITS)[::-1])
-            numbers = np.full(len(keys), number)
-            yield pa.record_batch({"node": batch["node"], "pass": numbers, "length": lengths, "key": keys})
-
-
-def _compare_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:
-    """One link per vector that the block's verified pairs connect with an earlier one."""
-    block = block.sort_by("rank")
-    rows, lengths = _unit_rows(block["embedding"])
-    ranks, reaches = block["rank"].to_numpy(), block["reach"].to_numpy()
-    firsts, seconds = [], []
-    for start in range(0, len(rows), window):
-        cosines = rows[start : start + window] @ rows[start : start + window + reaches.max()].T
-        first, second = (start + places for places in np.nonzero(cosines >= threshold))
-        in_reach = (second > first) & (ranks[second] - ranks[first] <= reaches[second])
-        near = in_reach & (lengths[first] == lengths[second])
-        firsts.append(first[near])
-        seconds.append(second[near])
-    return _spanning_links(block["node"].to_numpy(), np.concatenate(firsts), np.concatenate(seconds))
-
-
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Links that connect all verified pairs between a tile's two blocks."""
-    rows, _ = _unit_rows(tile["embedding"])
-    low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
-    first, second = np.nonzero(rows[low] @ rows[high].T >= threshold)
-    return _spanning_links(tile["node"].to_numpy(), low[first], high[second])
-
-
-def _spanning_links(nodes: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> pa.Table:
-    """As few links as connect the same ``nodes`` as the pairs at those places do."""
+        table = pa.Table.from_batches([*carried, batch])
+        rows, runs, places = _unit_rows(table["embedding"]), table["run"].to_numpy(), np.arange(len(table))
+        run_starts = np.maximum.accumulate(places * (runs != np.roll(runs, 1)))
+        earliest, links = np.maximum(run_starts, places - settings.reach), []
+        for start in range(len(table) - len(batch), len(table), settings.window):
+            own, before = slice(start, start + settings.window), slice(earliest[start], start + settings.window)
+            in_reach = (earliest[own, None] <= places[before]) & (places[before] < places[own, None])
+            later, earlier = np.nonzero((rows[own] @ rows[before].T >= threshold) & in_reach)
+            links.append(_spanning_links(places[before], later + start - before.start, earlier))
+        yield pa.record_batch([*_spanning_links(table["node"].to_numpy(), *np.hstack(links))], names=["a", "b"])
+        carried = table.slice(earliest[-1]).to_batches()
+
+
+def _spanning_links(nodes: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The two ends of as few links as connect the same ``nodes`` as the pairs at those places do."""
     roots = lowest_linked(firsts, seconds, len(nodes))
     linked = roots != np.arange(len(nodes))
-    return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
+    return np.array([nodes[linked], nodes[roots[linked]]])
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    rows, _ = _unit_rows(tile["embedding"])
+    rows = _unit_rows(tile["embedding"])
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = blocks == tile["low"][0].as_py(), blocks == tile["high"][0].as_py()
     linked = (rows[low] @ rows[high].T >= threshold) & ((low != high).any() | (nodes[low][:, None] < nodes[high]))
     degrees = np.zeros(len(rows), np.int64)
     degrees[low] += linked @ copies[high]
     degrees[high] += copies[low] @ linked
-    return pa.table({"node": nodes, "degree": degrees})
+    return pa.table({"node": nodes, "group_id": tile["group_id"], "degree": degrees})
