@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import yieldmap
 from tests.llm.samples import documents_of
@@ -24,9 +25,17 @@ def formatted(documents):
 
 
 @pytest.mark.parametrize("operator", [formatted, mixed, sanitise, scan_licenses])
-def test_native_operators_need_neither_python_nor_a_cross_join(spark, operator):
-    plan = operator(documents_of(spark, ["a b", "c"]))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+def test_native_operators_need_neither_python_nor_a_cross_join_in_any_step(spark, operator, monkeypatch):
+    steps, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: steps.append(writer._df) or write(writer, path)
+    )
+    # The address is made up for the test.
+    result = operator(documents_of(spark, [f"{word} jo@example.org" for word in "abc"]))
+    for rows in [*steps, result]:
+        assert not re.search(
+            "Python|Pandas|Arrow|Cartesian|NestedLoop", rows._jdf.queryExecution().executedPlan().toString()
+        )
 
 
 def test_the_rest_of_the_library_does_not_import_them():
