@@ -1,6 +1,7 @@
 import random
 import re
 import string
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ def scores_of(documents, model):
     return dict(documents.select("doc_id", quality_score(F.col("text"), model)).collect())
 
 
-def test_held_out_labels_are_predicted(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_held_out_labels_are_predicted(spark, data_dir, folder):
+    data_dir = str(Path(data_dir).with_name(folder))
     found = by_id(quality_scores(spark, data_dir))
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in found.values())
     for quality in (0, 1):

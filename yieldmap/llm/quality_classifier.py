@@ -38,12 +38,13 @@ class TrainingSettings:
     """At most ``max_trusted`` trusted texts, chosen by a hash, stand for the good ones.
 
     Every document enters the unlabelled risk in each of the ``steps``, and the prior unless that is given.
+    The ``weight_decay`` is shared among the trusted texts, so that a few of them are not learnt by heart.
     """
 
     max_trusted: int = 20_000
     prior: float | None = None
     steps: int = 10
-    weight_decay: float = 1e-4
+    weight_decay: float = 2.0
     garbled_weight: float = 0.05
 
 
@@ -144,7 +145,7 @@ def _fit(
     good_rows: np.ndarray, spoilt_rows: np.ndarray, examples: DataFrame, settings: TrainingSettings
 ) -> tuple[np.ndarray, float]:
     """The weights and the prior. A step minimises the linearised risk, within a region that the curvature shapes."""
-    decay = settings.weight_decay * np.append(good_rows.std(axis=0) + 0.05, 1e-3) ** 2
+    decay = settings.weight_decay / len(good_rows) * np.append(good_rows.std(axis=0) + 0.05, 1e-3) ** 2
     prior = _FIRST_PRIOR
     lengths, candidates = [1.0], [np.zeros(N_FEATURES + 1)]
     for step in range(settings.steps):
