@@ -1,5 +1,7 @@
 """Restarts, crashes and late records. The corrupted payloads are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -63,7 +65,7 @@ def test_the_live_ranking_can_be_read_after_each_batch_and_later(spark, tmp_path
     assert [ranking.first().avg_rental_income for ranking in rankings] == [100.0, 200.0]
 
 
-def test_deduplication_keeps_one_state(spark, tmp_path):
+def test_deduplication_keeps_one_state_and_needs_no_python_worker(spark, tmp_path, capsys):
     inbox = str(tmp_path / "inbox")
     frame(spark, [record(offset, b"a", b"x") for offset in range(50)], "rental_topic").write.parquet(inbox)
     query = Deduplication(spark, str(tmp_path / "home")).start(
@@ -71,6 +73,9 @@ def test_deduplication_keeps_one_state(spark, tmp_path):
     )
     query.awaitTermination()
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_count" in plan and not re.search("Python|Pandas|Arrow", plan)
 
 
 def test_malformed_records_keep_their_bytes(run):
@@ -133,6 +138,7 @@ def test_a_stop_between_logging_a_rent_and_remembering_it_loses_no_alert(spark,
     ("job_class", "columns", "expected"),
     [
         (RunningRentalIncome, ["document_count", "avg_income"], [(4, 250.0)]),
+        (Deduplication, ["msg_offset"], [(0,), (1,), (3,)]),
         (RentChanges, ["msg_offset", "old_rent", "new_rent"], [(1, 100.0, 200.0), (3, 200.0, 500.0)]),
     ],
 )

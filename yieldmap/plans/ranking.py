@@ -115,12 +115,17 @@ def publish(
         return rentals, listings, version.write(COMPARISON, ranking)
 
 
-def investment_ranking(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rank the postcodes of both markets by short-stay income, starting from the delivered files."""
+def investment_ranking(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, geocoder: Geocoder | None = None
+) -> DataFrame:
+    """Rank the postcodes of both markets by short-stay income, starting from the delivered files.
+
+    Broken postcodes are repaired by the stored outlines, unless another ``geocoder`` is given.
+    """
     work_dir = work_dir or scratch_folder(spark, "ranking")
     archives = (read_table(spark, data_dir, name) for name in ("rental_lines", "listing_lines"))
     rental_files, listing_files = side_by_side(spark, *(partial(restore_lines, lines) for lines in archives))
-    geocoder = outline_geocoder(spark, data_dir)
+    geocoder = geocoder or outline_geocoder(spark, data_dir)
     folders = f"{work_dir}/stages", f"{work_dir}/output"
     by_line = {"read_listings": read_listing_files, "read_rentals": read_json_lines}
     return run_ranking(spark, rental_files, listing_files, geocoder, *folders, **by_line)

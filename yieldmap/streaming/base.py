@@ -107,14 +107,18 @@ class AggregateJob(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Write one batch's changed groups, unless an earlier attempt did."""
-        if batch_id <= self.table.last_commit():
-            # The state store advances only if the batch is computed.
-            changed.write.format("noop").mode("overwrite").save()
-        else:
-            self.table.commit(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        commit_stateful(self.table, changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return self.aggregate(records).writeStream.outputMode("update").foreachBatch(self.apply)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_id")
+
+
+def commit_stateful(table: IncrementalTable, rows: DataFrame, batch_id: int) -> None:
+    """Commit a batch's rows. If that was done before, compute them all the same: only that advances the state store."""
+    if batch_id <= table.last_commit():
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        table.commit(rows, batch_id)

@@ -1,11 +1,8 @@
 """Streams that pass records on: as they are, decoded, without resends, or cleaned."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from yieldmap.functions.documents import message_digest, utf8_text
@@ -14,7 +11,7 @@ from yieldmap.operators.geocoding import COORDINATES, by_indexed_outline, with_r
 from yieldmap.operators.income import with_listing_income
 from yieldmap.sources.nested import with_typed_document
 from yieldmap.sources.rental_files import DOCUMENT_FIELDS, with_rental_id
-from yieldmap.streaming.base import AppendJob, CommitJob
+from yieldmap.streaming.base import AppendJob, CommitJob, commit_stateful
 from yieldmap.streaming.topic import RECORD_ID, decode_records
 
 
@@ -46,22 +43,30 @@ class InferredDecoding(AppendJob):
         return with_typed_document(records, utf8_text("msg_value"), self.schema).select(*RECORD_ID, "document")
 
 
-class Deduplication(AppendJob):
+class Deduplication(CommitJob):
     """Each different message once, however much later a copy arrives. Withdrawals are left out.
 
-    The state holds a digest per message, not its bytes. Spark would shuffle every copy to it, so each
-    task first thins its own, and a flood of one message does not meet in one place.
+    The state counts the copies of each digest, and never holds a message's bytes. A message is new if all its
+    copies so far are in this batch. Both counts are aggregates, so unlike with ``dropDuplicates`` each task thins
+    its own copies first, and a flood of one message does not meet in one place.
     """
 
-    def rows(self, records: DataFrame) -> DataFrame:
+    def writer(self, records: DataFrame) -> DataStreamWriter:
         messages = records.where(F.col("msg_value").isNotNull()).select(
-            "msg_key",
-            "msg_value",
-            "msg_partition",
-            "msg_offset",
             message_digest("msg_key", "msg_value").alias("digest"),
+            F.struct("msg_key", "msg_value", "msg_partition", "msg_offset").alias("copy"),
         )
-        return messages.mapInArrow(_first_copies, messages.schema).dropDuplicates(["digest"]).drop("digest")
+        totals = messages.groupBy("digest").agg(F.count("*").alias("copies_so_far"))
+        both = messages.unionByName(totals, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        is_new = F.max("copies_so_far") == F.count("copy")
+        judged = batch.groupBy("digest").agg(F.min_by("copy", "copy.msg_offset").alias("copy"), is_new.alias("is_new"))
+        return judged.where("is_new").select("copy.*")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        commit_stateful(self.table, self.changes(batch), batch_id)
 
 
 class ListingCleaning(CommitJob):
@@ -74,8 +79,3 @@ class ListingCleaning(CommitJob):
     def changes(self, batch: DataFrame) -> DataFrame:
         listings = with_listing_income(batch).select("listing_id", "income", "zipcode", *COORDINATES)
         return with_repaired_postcode(listings, self._geocoder).select("listing_id", "postal_code", "income")
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["digest"].dictionary_encode().indices.to_numpy(), return_index=True)[1])
