@@ -164,6 +164,15 @@ def test_a_repeated_key_hides_no_field(spark, tmp_path):
     )
 
 
+def test_a_malformed_leaf_keeps_its_line_out_of_the_schema(spark, tmp_path):
+    leaves = ['"\\x"', '"\\u12"', '"tab\t"', "01", "1.", "1e", "1.5.5", "--1", "NaN", '"\\u00e9\\/\\\\"', "-0", "-1E+2"]
+    lines = [f'{{"f{n}":{leaf},"é7":"x"}}' for n, leaf in enumerate([*leaves, str(2**63 - 1), str(2**63)])]
+    assert_same_rows(
+        infer_document_schema(spark, write_tables(tmp_path, rental_lines=numbered(lines))).collect(),
+        [("f9", "string"), ("f10", "long"), ("f11", "double"), ("f12", "long"), ("f13", "double"), ("é7", "string")],
+    )
+
+
 def exported(spark, folder, lines):
     """The leaves that the export lists, and the documents as they lie in the collection."""
     collection = DocumentCollection.json_folder(str(folder / "collection"))

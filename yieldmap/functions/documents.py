@@ -6,10 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from yieldmap.functions.evaluation import let
+
 _CORRUPT = "_corrupt_text"
 # Random, so that no input can end itself early by containing it.
 _END_MARK = f"_end_{secrets.token_hex(8)}"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # What lies before the next string that is a value and no name.
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+)'
@@ -83,9 +86,17 @@ def without_tags(text: Column) -> Column:
 
 
 def skeleton(text: Column) -> Column:
-    """JSON text with every leaf replaced by a sample of its kind. Integers that may not fit 64 bits stay."""
-    emptied = F.regexp_replace(text, f'{_UP_TO_STRING_VALUE}"{_STRING_REST}', '$1""')
-    return _replaced(_replaced(emptied, r"-?[0-9]++[.eE][-+.eE0-9]++", "0.5"), r"-?[0-9]{1,18}+", "0")
+    """JSON text with every leaf replaced by a sample of its kind. Integers that may not fit 64 bits stay.
+
+    So does a malformed leaf, and the skeleton is therefore valid JSON just if the text is.
+    """
+
+    def with_sample_numbers(emptied: Column) -> Column:
+        fractions = _replaced(emptied, rf"(?=-?[0-9]++[.eE]){_NUMBER}", "0.5")
+        integers = _replaced(fractions, "-?(?:0|[1-9][0-9]{0,17}+)", "0")
+        return F.when(emptied.rlike("[0-9]"), integers).otherwise(emptied)
+
+    return let(F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}{_VALID_STRING}", '$1""'), with_sample_numbers)
 
 
 def literals_in(text: Column) -> Column:

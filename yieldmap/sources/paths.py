@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from yieldmap.functions.documents import is_json_object, skeleton
+from yieldmap.functions.evaluation import once
 from yieldmap.operators.joins import attach
 from yieldmap.workspace import stored
 
@@ -97,8 +98,9 @@ def encodable(text: str) -> str:
 
 def document_paths(rows: DataFrame, text: Column) -> DataFrame:
     """Each ``path`` in the texts that are one JSON object, with its ``kinds``, ``uses`` and number of ``leaves``."""
-    skeletons = rows.where(is_json_object(text)).groupBy(F.make_valid_utf8(skeleton(text)).alias("skeleton")).count()
-    found = skeletons.mapInArrow(_paths_in, "path array<string>, kinds int, uses long").groupBy("path")
+    skeletons = rows.groupBy(F.make_valid_utf8(skeleton(text)).alias("skeleton")).count()
+    objects = skeletons.withColumn("is_object", once(is_json_object(F.col("skeleton")))).where("is_object")
+    found = objects.mapInArrow(_paths_in, "path array<string>, kinds int, uses long").groupBy("path")
     leaves = F.sum(F.when(F.col("kinds").bitwiseAND(~CONTAINER) > 0, F.col("uses")).otherwise(0)).alias("leaves")
     return stored(found.agg(F.bit_or("kinds").alias("kinds"), F.sum("uses").alias("uses"), leaves), "paths")
 
@@ -110,14 +112,14 @@ def shape_of(paths: DataFrame, limits: Limits = Limits(), known: Shape | None =
         paths = _merged(paths.select(_PATHS.names).union(paths.sparkSession.createDataFrame(_table(rows))))
     known_top = [path[0] for path in known or () if len(path) == 1]
     paths, names, top_names = paths.where(F.size("path") <= limits.depth), limits.names, limits.top_names
-    while True:
+    # So few paths need no folding, unless into a map that is known.
+    shape = None if ANY_NAME in chain(*known or ()) else _collected(paths, min(names, top_names, limits.paths))
+    while shape is None:
         folded = _with_maps(_with_rare_top_names_folded(paths, known_top, names, top_names), names)
-        found = folded.orderBy(F.desc("uses"), "path")
-        # Once every object is a map, the depth alone bounds the paths.
-        found = (found.limit(limits.paths + 1) if top_names else found).collect()
-        if len(found) <= limits.paths or not top_names:
-            return {tuple(row.path): row.kinds for row in found}
+        # Once every object is a map, a path has only two ways to go on.
+        shape = _collected(folded, limits.paths if top_names else (len(known_top) + 1) << limits.depth)
         names, top_names = min(names, top_names) // 2, top_names // 2
+    return shape
 
 
 def schema_of(shape: Shape, limits: Limits = Limits()) -> StructType:
@@ -195,6 +197,12 @@ def _table(rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(_PATHS.names, row, strict=True)) for row in rows], _PATHS)
 
 
+def _collected(paths: DataFrame, most: int) -> Shape | None:
+    """All the paths, or ``None`` if there are more than ``most``."""
+    found = paths.orderBy(F.desc("uses"), "path").limit(most + 1).collect()
+    return {tuple(row.path): row.kinds for row in found} if len(found) <= most else None
+
+
 def _merged(paths: DataFrame) -> DataFrame:
     return stored(paths.groupBy("path").agg(F.bit_or("kinds").alias("kinds"), F.max("uses").alias("uses")), "paths")
 
