@@ -101,7 +101,8 @@ def test_groups_stay_whole_where_crowds_are_summarised(spark, tmp_path, points,
     assert_matches_statement(groups, job.__name__, data_dir)
 
 
-def test_a_huge_price_does_not_wipe_out_its_rivals(spark, tmp_path):
-    listings = [(n, None, "52", "4", None, None, None, price, None) for n, price in enumerate(["1" + "0" * 20, "80"])]
+@pytest.mark.parametrize("prices", [(10**20, 80), (10**40, 2 * 10**20)])
+def test_a_huge_price_does_not_wipe_out_its_rivals(spark, tmp_path, prices):
+    listings = [(n, None, "52", "4", None, None, None, str(price), None) for n, price in enumerate(prices)]
     rivals = nearby_competition(spark, write_tables(tmp_path, listings=listings))
-    assert_same_rows(rivals.select("listing_id", "avg_rival_price").collect(), [(0, 80.0), (1, 1e20)])
+    assert_same_rows(rivals.select("listing_id", "avg_rival_price").collect(), enumerate(map(float, reversed(prices))))

@@ -3,9 +3,7 @@
 Listings on the same point are collapsed before any search, so a crowded address costs one site.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +19,8 @@ from yieldmap.plans.inputs import located_listings
 from yieldmap.workspace import materialise
 
 MERCATOR_LIMIT_DEG = 85
-# Prices are summed in classes of this size, so that taking a huge one out again does not wipe out the others.
-_PRICE_CLASSES = (0.0, 1e5, 1e10, 1e15, 1e20, math.inf)
+# Prices are summed in classes of so many digits, so that taking a huge one out again does not wipe out the others.
+_DIGITS_PER_PRICE_CLASS = 5
 
 
 def nearby_competition(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
@@ -30,10 +28,9 @@ def nearby_competition(spark: SparkSession, data_dir: str, radius_m: float = 100
     listings = located_listings(spark, data_dir)
     # One search serves both counts: a listing stands in the scope of all listings and in that of its type.
     everyone, own_type = F.lit("*"), F.concat(F.lit("="), "room_type")
-    prices = {
-        f"total_{number}": F.when((F.abs("price") > low) & (F.abs("price") <= high), F.col("price")).otherwise(0.0)
-        for number, (low, high) in enumerate(pairwise(_PRICE_CLASSES))
-    }
+    price_class = F.floor(F.log10(F.abs("price")) / _DIGITS_PER_PRICE_CLASS)
+    in_use = listings.agg(F.collect_set(price_class)).first()[0] or [0]
+    prices = {f"total_{n}": F.when(price_class == used, F.col("price")).otherwise(0.0) for n, used in enumerate(in_use)}
     totals = (F.sum(price).alias(name) for name, price in prices.items())
     sites = (
         listings.withColumn("scope", F.explode(F.array(everyone, own_type)))
