@@ -21,6 +21,7 @@ from yieldmap.plans.loading import stage_rental_files
 from yieldmap.plans.postcodes import retry_failed_lookups
 from yieldmap.plans.ranking import best_use_ranking, rank_from_stages, run_ranking
 from yieldmap.plans.refreshing import AdvertStore, RunningAverages
+from yieldmap.sources.clients import FolderClient
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.sources.listing_files import HEADER
 from yieldmap.sources.stages import IncompleteStageError, Publication, Stages
@@ -176,7 +177,19 @@ def test_the_command_line_appends_the_loaded_rentals_to_a_collection(spark, tmp_
     assert_same_rows(spark.read.json(str(tmp_path / "collection")).collect(), [("a", "€ 5")] * 2)
 
 
-def test_the_command_line_refuses_outlines_in_metres(tmp_path, job):
+def test_the_command_line_delivers_once_through_a_client(spark, tmp_path):
+    (tmp_path / "day.json").write_text('[{"_id": ["a"], "owner": {"since": 2017}}]')
+    target = [
+        "--client=yieldmap.sources.clients:FolderClient", f"--option=path={tmp_path}/store", "--option=delivery=day"
+    ]
+    for _ in range(2):
+        main(["export", f"--stages={tmp_path}/s", f"--whole={tmp_path}/day.json", *target])
+    client = FolderClient(f"{tmp_path}/store")
+    texts = [text for batch in client.published_batches() for some in client.documents(batch) for text in some]
+    assert list(map(json.loads, texts)) == [{"_id": "a", "owner": {"since": 2017}}]
+
+
+def test_the_command_line_refuses_outlines_in_metres_that_do_not_name_their_grid(tmp_path, job):
     in_metres = {"type": "Polygon", "coordinates": [box(120_000, 480_000, 121_000, 481_000)]}
     features = [{"properties": {"postcode": "1012BB"}, "geometry": in_metres}]
     (tmp_path / "map").write_text(json.dumps({"type": "FeatureCollection", "features": features}))

@@ -21,6 +21,7 @@ BY_HAND = {
     "in metres": ([[box(1e5, 4e5, 2e5, 5e5)]], "off_globe", None, None),
     "half a vertex": ([[[[0, 0], [1], [1, 1]]]], "off_globe", None, None),
     "no number": ([[[[0, 0], [math.nan, 1], [1, 1], [0, 0]]]], "off_globe", None, None),
+    "after an empty part": ([[], [SQUARE]], "none", 16, 16),
     "open": ([[SQUARE[:-1]]], "open_ring", 16, 16),
     "stuttering": ([[[vertex for vertex in SQUARE[::-1] for _ in range(2)]]], "none", 16, 16),
     "bow tie": ([[[[0, 0], [4, 3], [4, 0], [0, 3], [0, 0]]]], "self_contact", 6, 16),

@@ -83,7 +83,7 @@ def _only_ring(polygons: Column) -> Column:
         ring = F.transform(F.concat(edges, F.slice(edges, 1, 1)), lambda edge: F.array(edge["x1"], edge["y1"]))
         return F.when(F.size(edges) > 0, F.array(oriented(F.array(ring))))
 
-    return let(let(F.get(F.get(polygons, 0), 0), ring_edges), closed)
+    return let(let(F.get(F.flatten(polygons), 0), ring_edges), closed)
 
 
 def _ring_steps(outlines: DataFrame) -> DataFrame:

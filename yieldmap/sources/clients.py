@@ -72,12 +72,15 @@ class ClientCollection(DocumentCollection):
             def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
                 if overwrite:
                     raise ValueError("Documents can only be appended.")
-                own = dict(self.options)
-                delivery, run = own.pop("delivery"), own.pop("run")
-                return _Writer(partial(connect, **own), delivery, run)
+                return _Writer(self.connect(), self.options["delivery"], self.options["run"])
 
             def reader(self, schema: StructType) -> DataSourceReader:
-                return _Reader(partial(connect, **self.options))
+                return _Reader(self.connect())
+
+            def connect(self) -> Callable[[], DocumentClient]:
+                return partial(
+                    connect, **{name: self.options[name] for name in self.options.keys() - {"delivery", "run"}}
+                )
 
         spark.dataSource.register(Source)
         return cls(format_name, options, secret_options or {})
