@@ -208,11 +208,13 @@ def test_sector_outlines_hold_exactly_the_points_of_their_postcodes(spark, data_
         assert sector.polygon_count == len(union)
 
 
-def test_a_mistyped_vertex_does_not_empty_an_outline(spark):
+def test_a_mistyped_vertex_does_not_empty_an_outline_and_one_off_the_globe_is_named(spark, caplog):
     ring = [[4.0, 52.0], [5.0, 52.0], [5000.0, 53.0], [4.0, 53.0], [4.0, 52.0]]
-    index = index_areas(frame(spark, [(1, "1000AA", [[ring]])], "postcode_areas"), "postcode")
+    areas = [(1, "1000AA", [[ring]]), (2, "1000AB", [[box(1e5, 4e5, 2e5, 5e5)]]), (3, "1000AC", [[box(4, 95, 5, 96)]])]
+    index = index_areas(frame(spark, areas, "postcode_areas"), "postcode")
     points = frame(spark, [(52.5, 4.5), (52.5, 3.5)], "lat double, lon double")
     assert_same_rows(containing_areas(points, index, "postcode").collect(), [(52.5, 4.5, "1000AA")])
+    assert "2 polygons, first that of 1000AB" in caplog.text
 
 
 @pytest.mark.parametrize(

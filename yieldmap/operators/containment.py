@@ -8,6 +8,8 @@ The index is broadcast if its measured size allows. Otherwise both sides are shu
 of a coarse cell, which may be a whole city's, are dealt over lanes that each get its polygons.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from yieldmap.functions.rings import bounding_box, encloses, ring_edges
 from yieldmap.operators.joins import MAX_BROADCAST_BYTES
 from yieldmap.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 # About 200 m. A power of two, so that cell borders are exact and the grids nest.
 FINEST_CELL_DEG = 2.0**-9
 _MAX_CELLS_ACROSS = 32
@@ -30,14 +34,14 @@ _BYTES_PER_EDGE = 48
 def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG) -> DataFrame:
     """Spread ``areas``, with a ``label`` and multipolygons in ``polygons``, over grid cells.
 
-    The index is computed once, here. Areas without a label or a shape are left out, as are those that lie
-    wholly off the globe, where no point is; ``repairing.repair`` names them. Repeated polygons are listed once.
+    The index is computed once, here. Areas without a label or a shape are left out, and repeated polygons are
+    listed once. A polygon that lies wholly off the globe is listed in no cell, and a search warns of it.
     """
     polygons = areas.where(F.col(label).isNotNull()).select(label, F.explode("polygons").alias("polygon")).distinct()
-    boxed = polygons.select("*", fields_once(bounding_box(F.get("polygon", 0)))).where(_reaches_globe()).withColumns(
+    boxed = polygons.select("*", fields_once(bounding_box(F.get("polygon", 0)))).withColumns(
         {
-            **{name: F.greatest(name, F.lit(-_LIMIT_DEG)) for name in ("min_lon", "min_lat")},
-            **{name: F.least(name, F.lit(_LIMIT_DEG)) for name in ("max_lon", "max_lat")},
+            **{name: F.when(_reaches_globe(), F.greatest(name, F.lit(-_LIMIT_DEG))) for name in ("min_lon", "min_lat")},
+            **{name: F.when(_reaches_globe(), F.least(name, F.lit(_LIMIT_DEG))) for name in ("max_lon", "max_lat")},
         }
     )
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
@@ -52,9 +56,9 @@ def index_areas(areas: DataFrame, label: str, cell_deg: float = FINEST_CELL_DEG)
         return (F.greatest(edge["y1"], edge["y2"]) >= south) & (F.least(edge["y1"], edge["y2"]) <= north)
 
     return materialise(
-        sized.withColumn("cell_row", F.explode(F.sequence(cell_of("min_lat"), cell_of("max_lat"))))
+        sized.withColumn("cell_row", F.explode_outer(F.sequence(cell_of("min_lat"), cell_of("max_lat"))))
         .withColumn("rings", F.transform("rings", lambda edges: F.filter(edges, reaches_row)))
-        .withColumn("cell_column", F.explode(F.sequence(cell_of("min_lon"), cell_of("max_lon"))))
+        .withColumn("cell_column", F.explode_outer(F.sequence(cell_of("min_lon"), cell_of("max_lon"))))
         .drop("polygon")
     )
 
@@ -69,7 +73,12 @@ def containing_areas(
     """
     lat, lon = F.col("lat"), F.col("lon")
     listing_bytes = _BYTES_PER_LISTING + _BYTES_PER_EDGE * F.size(F.flatten("rings"))
-    grids, index_bytes = index.agg(F.collect_set("cell_deg"), F.zeroifnull(F.sum(listing_bytes))).first()
+    astray = F.when(F.col("cell_row").isNull(), F.col(label))
+    grids, index_bytes, strays, first_stray = index.agg(
+        F.collect_set("cell_deg"), F.zeroifnull(F.sum(listing_bytes)), F.count(astray), F.min(astray)
+    ).first()
+    if strays:
+        log.warning("%d polygons, first that of %s, lie off the globe and can contain no point.", strays, first_stray)
     probes = points.withColumn("cell_deg", F.explode(F.lit(grids).cast("array<double>")))
     probes = probes.withColumns({"cell_row": cell_of("lat"), "cell_column": cell_of("lon")})
     cell = ["cell_deg", "cell_row", "cell_column"]
@@ -103,5 +112,4 @@ def grids_in_use(index: DataFrame) -> Column:
 
 
 def _reaches_globe() -> Column:
-    nearest = F.greatest(F.col("min_lon"), F.col("min_lat"), -F.col("max_lon"), -F.col("max_lat"))
-    return F.col("min_lon").isNotNull() & F.col("min_lat").isNotNull() & (nearest <= _LIMIT_DEG)
+    return (F.col("min_lon") <= 180) & (F.col("max_lon") >= -180) & (F.col("min_lat") <= 90) & (F.col("max_lat") >= -90)
