@@ -81,6 +81,17 @@ def test_scribbles_match_exact_arithmetic(spark, many_partitions):
         assert all(fault_of([[ring]]) == "none" for rings in polygons for ring in rings), shape
 
 
+def test_a_comb_of_thousands_of_long_teeth_is_judged_whole(spark):
+    teeth = [[4 + n / 1e4, 52 + n % 2 + n / 1e6] for n in range(4000)]
+    comb = [*teeth, [4.4, 51], [4, 51], teeth[0]]
+    spiked = [comb[0], [0, 0], *comb]
+    sound, repaired = repair(
+        frame(spark, [(1, None, [[comb]]), (2, None, [[spiked]])], "postcode_areas")
+    ).sort("feature_id").collect()
+    assert (sound.fault, repaired.fault) == ("none", "self_contact")
+    assert sorted(sound.polygons[0][0][1:]) == sorted(repaired.polygons[0][0][1:]) == sorted(comb[1:])
+
+
 def test_no_faulty_outline_stalls_or_stops_the_dissolve(spark, tmp_path):
     plot = box(4, 52, 4.01, 52.01)
     shapes = {

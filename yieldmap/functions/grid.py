@@ -2,7 +2,7 @@
 
 The grid is a stereographic projection of a sphere, onto which Bessel's ellipsoid is mapped conformally. That
 ellipsoid lies shifted and turned against the one of WGS 84. Both directions agree with each other within
-centimetres, and with the surveyed grid within a metre.
+centimetres, and with the official grid within a metre.
 """
 
 import math

@@ -21,6 +21,7 @@ from yieldmap.operators.edges import (
     cut_at,
     directed,
     left_of,
+    may_meet,
     meeting_points,
     northwards,
     point,
@@ -47,8 +48,8 @@ def dissolve(areas: DataFrame, group: str) -> DataFrame:
     edges = rings.select("group", F.inline(ring_edges(F.col("ring"))))
     edges = materialise(_net_edges(edges.withColumns({end: snapped(F.col(end)) for end in ENDS}), F.lit(1)))
 
-    meetings = meeting_points(_in_cells(edges, "e").join(_in_cells(edges, "f"), list(_CELL)))
-    meetings = meetings.withColumn("cut", point(snapped(F.col("cut.x")), snapped(F.col("cut.y"))))
+    close = _in_cells(edges, "e").join(_in_cells(edges, "f"), list(_CELL)).where(may_meet(F.col("e"), F.col("f")))
+    meetings = meeting_points(close).withColumn("cut", point(snapped(F.col("cut.x")), snapped(F.col("cut.y"))))
     pieces = materialise(_net_edges(cut_at(edges, meetings), F.col("e.net")))
 
     group_type = areas.schema[group].dataType.simpleString()

@@ -47,16 +47,20 @@ def northwards(edges: DataFrame) -> DataFrame:
     return edges.where((x1 != x2) | (y1 != y2)).withColumns({**ends, "turned": ~keep})
 
 
-def meeting_points(pairs: DataFrame) -> DataFrame:
-    """``group``, ``e``, ``f`` and ``cut``, wherever the northward edge ``f`` crosses ``e`` or ends between its ends."""
-    e, f = F.col("e"), F.col("f")
-    close = pairs.where(
+def may_meet(e: Column, f: Column) -> Column:
+    """Whether two northward edges are different and their bounding boxes touch."""
+    return (
         (F.least(e["x1"], e["x2"]) <= F.greatest(f["x1"], f["x2"]))
         & (F.least(f["x1"], f["x2"]) <= F.greatest(e["x1"], e["x2"]))
         & (e["y1"] <= f["y2"])
         & (f["y1"] <= e["y2"])
         & (e != f)
     )
+
+
+def meeting_points(close: DataFrame) -> DataFrame:
+    """``group``, ``e``, ``f`` and ``cut``, wherever ``f`` crosses or ends within ``e``, for pairs that ``may_meet``."""
+    e, f = F.col("e"), F.col("f")
     # Both edges of a crossing compute it in the same order, and so get the very same vertex.
     ordered = close.withColumns({"low": F.least(e, f), "high": F.greatest(e, f)})
     measured = ordered.withColumns({"f_offsets": _end_offsets(e, f), "e_offsets": _end_offsets(f, e)})

@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 from yieldmap.functions.earth import is_point
 from yieldmap.functions.evaluation import let
 from yieldmap.functions.rings import MULTIPOLYGON, all_vertices, oriented, ring_edges
-from yieldmap.operators.edges import ENDS, assemble, cut_at, directed, left_of, meeting_points, northwards, snapped
+from yieldmap.operators.edges import (
+    ENDS,
+    assemble,
+    cut_at,
+    directed,
+    left_of,
+    may_meet,
+    meeting_points,
+    northwards,
+    snapped,
+)
 from yieldmap.workspace import stored
 
 SOUND = "none"
@@ -42,7 +52,7 @@ def repair(areas: DataFrame) -> DataFrame:
     usable = outlines.where(F.col("fault").isNull() | (F.col("fault") == "open_ring"))
     steps = _ring_steps(usable)
     edges = stored(_with_bands(northwards(steps).groupBy("group", *ENDS, "ring").count()), "edges")
-    meetings = stored(meeting_points(_in_bands(edges, "e").join(_in_bands(edges, "f"), ["group", "band"])), "meetings")
+    meetings = stored(meeting_points(_close_pairs(edges)), "meetings")
 
     touching = _touching_themselves(steps, edges, meetings).withColumn("touches", F.lit(True))
     several_rings = usable.where(F.size(F.flatten("polygons")) > 1).select("group", F.lit(False).alias("touches"))
@@ -105,8 +115,18 @@ def _with_bands(edges: DataFrame) -> DataFrame:
     return banded.agg(*(F.max(F.when(F.col("place") == place, F.col("band"))).alias(name) for place, name in names))
 
 
-def _in_bands(edges: DataFrame, name: str) -> DataFrame:
-    return edges.select("group", F.explode(F.sequence("south", "north")).alias("band"), F.col("e").alias(name))
+def _in_bands(edges: DataFrame) -> DataFrame:
+    """Each edge, as ``f``, in every ``band`` that it reaches, and whether it ``starts`` there."""
+    spread = edges.withColumn("band", F.explode(F.sequence("south", "north")))
+    return spread.select("group", "band", F.col("e").alias("f"), (F.col("band") == F.col("south")).alias("starts"))
+
+
+def _close_pairs(edges: DataFrame) -> DataFrame:
+    """The edges that may meet, in both orders. Two are tried once only: in the band where the later one starts."""
+    e, f = F.col("e"), F.col("f")
+    pairs = edges.withColumnRenamed("south", "band").join(_in_bands(edges), ["group", "band"])
+    both_orders = F.array(F.struct(e, f), F.struct(f.alias("e"), e.alias("f")))
+    return pairs.where(may_meet(e, f) & (~F.col("starts") | (e < f))).select("group", F.inline(both_orders))
 
 
 def _touching_themselves(steps: DataFrame, edges: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -139,7 +159,7 @@ def _with_rings_to_the_right(pieces: DataFrame) -> DataFrame:
     """Each piece ``e`` with ``right``: the rings that an eastward ray from its middle crosses oddly often."""
     e, f = F.col("e"), F.col("f")
     lon, lat = (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2
-    others = _in_bands(pieces, "f").withColumnRenamed("group", "f_group")
+    others = _in_bands(pieces).withColumnRenamed("group", "f_group")
     is_crossed = (f["y1"] <= lat) & (lat < f["y2"]) & (left_of(f, lon, lat) > 0) & (e != f)
     same_band = [F.col("group") == F.col("f_group"), F.col("middle") == F.col("band")]
     crossed = pieces.join(others, [*same_band, is_crossed], "left")
