@@ -198,7 +198,8 @@ def test_an_object_keyed_by_ids_is_a_map_and_every_leaf_is_exported(spark, tmp_p
 
 def test_ids_used_as_top_level_names_are_all_listed_and_exported(spark, tmp_path):
     lines = [json.dumps({"_id": ["a"], f"{n:0100}": n}) for n in range(10_000)]
-    found, _ = exported(spark, tmp_path, lines)
+    found, documents = exported(spark, tmp_path, lines)
+    assert sorted(documents, key=min) == [{"_id": "a", f"{n:0100}": n} for n in range(10_000)]
     assert_same_rows(
         found, [("a", f"{n:0100}", None, float(n)) for n in range(10_000)] + [("a", "_id", "a", None)] * 10_000
     )

@@ -13,7 +13,13 @@ from yieldmap.catalog import jobs, purpose
 from yieldmap.operators.geocoding import Geocoder, by_nearest_address, by_outline, with_fallback
 from yieldmap.operators.pacing import Pace, by_paced_service
 from yieldmap.operators.quality import QualityError, require_rows
-from yieldmap.plans.loading import export_documents, inferred_schema, stage_whole_documents, staged_rental_documents
+from yieldmap.plans.loading import (
+    append_whole_documents,
+    export_documents,
+    inferred_schema,
+    stage_whole_documents,
+    staged_rental_documents,
+)
 from yieldmap.plans.outlines import stage_outline_files, stage_usable_outlines
 from yieldmap.plans.ranking import run_ranking
 from yieldmap.session import LONG_RUNNING_STREAM_SETTINGS, build_session
@@ -111,7 +117,8 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
         collection = DocumentCollection(arguments.format, *options)
     if arguments.whole:
         values = read_json_values(spark, arguments.whole)
-        collection.append(stage_whole_documents(values, document_paths(values, F.col("value")), stages)[0])
+        documents, schema = stage_whole_documents(values, document_paths(values, F.col("value")), stages)
+        append_whole_documents(documents, schema, collection)
     else:
         export_documents(staged_rental_documents(stages), collection)
 

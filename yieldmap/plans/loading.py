@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldmap.functions.documents import first_element
-from yieldmap.functions.evaluation import fields_once
+from yieldmap.functions.evaluation import fields_once, once
 from yieldmap.functions.rings import all_vertices, bounding_box
 from yieldmap.operators.quality import require_rows
 from yieldmap.sources.archive import restore_lines
@@ -18,7 +18,14 @@ from yieldmap.sources.geojson import features_of, parse_collections, read_geojso
 from yieldmap.sources.inference import all_fields_in, json_kind, top_level_fields
 from yieldmap.sources.json_files import ValueReader, read_json_lines, read_json_values
 from yieldmap.sources.listing_files import ListingReader, read_listing_files
-from yieldmap.sources.nested import leaves_of, with_leaf_values, with_typed_document
+from yieldmap.sources.nested import (
+    document_text,
+    has_other_fields,
+    leaves_of,
+    typed_document,
+    with_leaf_values,
+    with_typed_document,
+)
 from yieldmap.sources.paths import (
     ARRAY,
     CONTAINER,
@@ -97,6 +104,18 @@ def export_documents(rentals: DataFrame, collection: DocumentCollection) -> None
     collection.append(rentals.withColumn("_id", first_element("_id")))
 
 
+def append_whole_documents(documents: DataFrame, schema: StructType, collection: DocumentCollection) -> None:
+    """Append what ``stage_whole_documents`` wrote.
+
+    Top-level names that were too many for columns lie in a map. A collection of JSON gets them back in their
+    place; a connector, which takes only columns, gets the map as a field.
+    """
+    if collection.holds_json and has_other_fields(schema):
+        collection.append_texts(documents.select(document_text(F.struct("*"), schema).alias("value")))
+    else:
+        collection.append(documents)
+
+
 def stored_document_schema(stages: Stages) -> StructType:
     """The nested schema that ``infer_document_schema`` saved, ready for a stream reader."""
     return StructType.fromJson(json.loads(stages.read("document_schema").first().schema_json))
@@ -186,11 +205,13 @@ def export_whole_documents(
     lines = read_json_lines(spark, restore_lines(read_table(spark, data_dir, "rental_lines")))
     paths = document_paths(lines, F.col("value"))
     documents, schema = stage_whole_documents(lines, paths, Stages.at(spark, work_dir))
-    collection.append(documents)
-    read_back = collection.read(spark, documents.schema)
-    exported = read_back.select(F.col("_id").alias("rental_id"), F.struct("*").alias("document"))
-    with_text_id = StructType([documents.schema["_id"] if field.name == "_id" else field for field in schema])
-    return with_leaf_values(leaves_of(exported, with_text_id), paths)
+    append_whole_documents(documents, schema, collection)
+    schema = StructType([documents.schema["_id"] if field.name == "_id" else field for field in schema])
+    if collection.holds_json and has_other_fields(schema):
+        exported = collection.read_texts(spark).select(once(typed_document(F.col("value"), schema)).alias("document"))
+    else:
+        exported = collection.read(spark, documents.schema).select(F.struct("*").alias("document"))
+    return with_leaf_values(leaves_of(exported.withColumn("rental_id", F.col("document._id")), schema), paths)
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ that Spark accepted are published together as one delivery, and the others are d
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 from urllib.parse import quote
@@ -90,16 +90,25 @@ class ClientCollection(DocumentCollection):
 
         It is named here or by an option; without a name it is a new one.
         """
-        _make_active(rows.sparkSession)
+        self.append_texts(rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("value")), delivery)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return self.read_texts(spark).select(fields_once(F.from_json("value", schema, JSON_OPTIONS)))
+
+    @property
+    def holds_json(self) -> bool:
+        return True
+
+    def append_texts(self, texts: DataFrame, delivery: str | None = None) -> None:
+        _make_active(texts.sparkSession)
         run = uuid.uuid4().hex
         delivery = delivery or self.options.get("delivery", run)
-        named = replace(self, options={**self.options, "delivery": delivery, "run": run})
-        DocumentCollection.append(named, rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("document")))
+        options = {**self.options, "delivery": delivery, "run": run}
+        DocumentCollection(self.format, options, self.secret_options).append(texts)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read_texts(self, spark: SparkSession) -> DataFrame:
         _make_active(spark)
-        texts = super().read(spark, StructType().add("document", "string"))
-        return texts.select(fields_once(F.from_json("document", schema, JSON_OPTIONS)))
+        return super().read(spark, StructType().add("value", "string"))
 
 
 class FolderClient:
@@ -166,7 +175,7 @@ class _Writer(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Inserted:
         client, batch = self.connect(), f"{self.run}-{uuid.uuid4().hex}"
         for rows in filter(len, iterator):
-            client.insert(batch, rows["document"].to_pylist())
+            client.insert(batch, rows["value"].to_pylist())
         return _Inserted(batch)
 
     def commit(self, messages: list[_Inserted]) -> None:
@@ -188,4 +197,4 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         for documents in self.connect().documents(partition.value) if partition else ():
-            yield pa.record_batch({"document": pa.array(documents, pa.string())})
+            yield pa.record_batch({"value": pa.array(documents, pa.string())})

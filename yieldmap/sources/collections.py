@@ -3,7 +3,7 @@
 import os
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +40,17 @@ class DocumentCollection:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.format(self.format).options(**self._all_options()).schema(schema).load()
 
+    @property
+    def holds_json(self) -> bool:
+        """Whether documents can also be appended and read as JSON texts, in a column ``value``."""
+        return self.format == "json"
+
+    def append_texts(self, texts: DataFrame) -> None:
+        replace(self, format="text").append(texts)
+
+    def read_texts(self, spark: SparkSession) -> DataFrame:
+        return replace(self, format="text").read(spark, StructType().add("value", "string"))
+
     def _all_options(self) -> dict[str, str]:
         unset = sorted(set(self.secret_options.values()) - set(os.environ))
         if unset:

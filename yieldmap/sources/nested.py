@@ -45,6 +45,19 @@ def with_typed_document(rows: DataFrame, text: Column, schema: StructType) -> Da
     return rows.where(is_json_object(text)).withColumn("document", once(typed_document(text, schema)))
 
 
+def has_other_fields(schema: StructType) -> bool:
+    """Whether some top-level names lie in a map."""
+    return any(paths.ALL_BUT in field.metadata for field in schema)
+
+
+def document_text(document: Column, schema: StructType) -> Column:
+    """A typed document as JSON, in which the entries of its map of other fields are fields again."""
+    others = [field.name for field in schema if paths.ALL_BUT in field.metadata]
+    objects = (F.to_json(part) for part in [document.dropFields(*others), *(document[name] for name in others)])
+    members = (F.nullif(F.regexp_replace(text, r"^\{|\}\z", ""), F.lit("")) for text in objects)
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
 def leaves_of(rows: DataFrame, schema: StructType) -> DataFrame:
     """Each row once per non-null leaf of its ``document``, with ``field_path``, ``path``, ``kind`` and ``text``.
 
