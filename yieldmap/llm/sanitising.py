@@ -114,9 +114,10 @@ def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     holders = _holders(documents, policy)
     held = stored(_wordings(documents, holders, policy), "wordings")
     held = held.select("doc_id", "is_novel", F.explode("terms").alias("term"))
-    wanted = stored(held.groupBy("term").agg(contexts).where(is_supported).select("term"), "wanted-terms")
-    counted = _held_terms(documents).join(broadcast_if_small(wanted), "term", "left_semi").groupBy("term")
-    counted = counted.agg(F.count("*").alias("with_term"))
+    # Without a repeated entity there is nothing to count terms for.
+    corpus = documents.limit(0) if holders.isEmpty() else documents
+    counted = _held_terms(corpus).groupBy("term").agg(F.count("*").alias("with_term"))
+    counted = counted.where(F.col("with_term") >= policy.min_contexts)
 
     together = look_up(held, counted, ["term"], "inner").join(holders.hint("merge"), "doc_id")
     together = together.where(disclosure(F.least("with_entity", "with_term")) >= policy.generalise_from)
