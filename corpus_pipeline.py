@@ -18,7 +18,7 @@ from yieldmap.llm.sanitising import sanitise
 from yieldmap.sources.stages import Stages
 
 # A batch for a Python worker exists in several copies outside the heap, and neither side gives that memory back.
-ARROW_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+ARROW_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
