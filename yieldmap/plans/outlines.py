@@ -31,8 +31,9 @@ def stage_outline_files(paths: str | list[str], stages: Stages, postcode_propert
 
 
 def stage_usable_outlines(areas: DataFrame, stages: Stages) -> tuple[DataFrame, DataFrame]:
-    """Write the sound and repaired outlines to ``outlines_usable``, and those left without a shape to
-    ``outlines_quarantine``. Both name each outline's ``fault``, and the faults are counted in the log.
+    """Write sound and repaired outlines to ``outlines_usable``, and those without a shape to ``outlines_quarantine``.
+
+    Both name each outline's ``fault``, and the faults are counted in the log.
     """
     repaired, has_shape = stored(repair(areas), "repaired"), F.col("polygons").isNotNull()
     _warn_of(repaired.where(F.col("fault") != SOUND), "fault", stages.path("outlines_{usable,quarantine}"))
