@@ -10,7 +10,13 @@ import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns, words_of
 from yieldmap.llm.language_model import ModelSettings, score_documents, train_language_model
-from yieldmap.llm.log_bilinear import contrast_with_noise, initial_weights, log_probabilities, nce_gradients
+from yieldmap.llm.log_bilinear import (
+    NormaliserCache,
+    contrast_with_noise,
+    initial_weights,
+    log_probabilities,
+    nce_gradients,
+)
 from yieldmap.llm.queries import lm_scores
 
 SMALL = ModelSettings(own_symbols=10, ending_classes=8, cached_words=30, parts=2)
@@ -98,10 +104,21 @@ def test_word_order_is_learnt_and_probabilities_add_up_to_one():
     weights = initial_weights(12, 2, 16, 0)
     squares = weights.filled_from(np.ones(len(weights.flat())))
     contrast_with_noise(weights, squares, contexts, (contexts[:, 1] + 1) % 12, prior, 8, 0.2, rng)
-    probabilities = np.exp(log_probabilities(weights, np.tile([3, 6], (12, 1)), np.arange(12), prior))
+    probabilities = np.exp(
+        log_probabilities(weights, np.tile([3, 6], (12, 1)), np.arange(12), prior, NormaliserCache())
+    )
     assert probabilities.sum() == pytest.approx(1, abs=1e-5) and probabilities[7] > 0.9
 
 
+def test_a_crowded_cache_of_normalisers_changes_no_probability():
+    rng, prior, cache = np.random.default_rng(2), np.full(12, 1 / 12), NormaliserCache(slots=50)
+    shape = initial_weights(12, 2, 4, 0)
+    weights = shape.filled_from(rng.normal(size=len(shape.flat())))
+    for _ in range(5):
+        given = weights, rng.integers(0, 13, (80, 2)), rng.integers(0, 12, 80), prior
+        assert log_probabilities(*given, cache) == pytest.approx(log_probabilities(*given, NormaliserCache()), abs=1e-5)
+
+
 def test_the_gradient_matches_finite_differences():
     rng, shape = np.random.default_rng(1), initial_weights(5, 2, 3, 0)
     point = rng.normal(0, 0.5, len(shape.flat()))

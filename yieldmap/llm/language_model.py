@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from yieldmap.llm.batches import Words, in_chunks, split_words, text_bytes
 from yieldmap.llm.corpus import one_row_per_id
-from yieldmap.llm.log_bilinear import Weights, contrast_with_noise, initial_weights, log_probabilities
+from yieldmap.llm.log_bilinear import NormaliserCache, Weights, contrast_with_noise, initial_weights, log_probabilities
 from yieldmap.llm.scaling import look_up
 from yieldmap.workspace import stored
 
@@ -235,18 +235,19 @@ def _predict(batches: Iterator[pa.RecordBatch], alphabet: Alphabet, weights: Wei
     A token's probability is its smoothed count times its symbol's probability per unit of mass.
     """
     log_counts, log_masses = np.append(np.log10(alphabet.counts + _SMOOTHING), 0.0), np.log10(alphabet.masses)
+    cache = NormaliserCache()
     for batch in in_chunks(batches):
         tokens = _tokens(batch["text"])
         ranks = alphabet.ranks_of(tokens.vocabulary)
         contexts, targets = _examples(tokens, alphabet.symbols_of(tokens.vocabulary, ranks), weights)
-        log_shares = log_probabilities(weights, contexts, targets, alphabet.prior) / math.log(10) - log_masses[targets]
+        log_symbols = log_probabilities(weights, contexts, targets, alphabet.prior, cache) / math.log(10)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.counts,
                 "n_known": tokens.per_text(ranks[tokens.codes] >= 0).astype(np.int64),
                 "log_counts": tokens.per_text(log_counts[ranks][tokens.codes]),
-                "log_shares": tokens.per_text(log_shares),
+                "log_shares": tokens.per_text(log_symbols - log_masses[targets]),
             }
         )
 

@@ -85,8 +85,25 @@ def nce_gradients(weights: Weights, contexts: np.ndarray, targets: np.ndarray, n
     return Weights(*(gradient.astype(np.float32) for gradient in gradients))
 
 
-def log_probabilities(weights: Weights, contexts: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The natural log of each target's probability, normalised over all symbols once per different context."""
+class NormaliserCache:
+    """The normalisers of recent contexts, in a fixed number of slots. A context replaces the one in its slot."""
+
+    def __init__(self, slots: int = 1 << 19) -> None:
+        self._entries = np.full(slots, -1, [("key", np.int64), ("normaliser", float)])
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's normaliser, or NaN."""
+        entries = self._entries[keys % len(self._entries)]
+        return np.where(entries["key"] == keys, entries["normaliser"], np.nan)
+
+    def remember(self, keys: np.ndarray, normalisers: np.ndarray) -> None:
+        self._entries[keys % len(self._entries)] = np.rec.fromarrays([keys, normalisers], self._entries.dtype)
+
+
+def log_probabilities(
+    weights: Weights, contexts: np.ndarray, targets: np.ndarray, prior: np.ndarray, cache: NormaliserCache
+) -> np.ndarray:
+    """The natural log of each target's probability, normalised over all symbols once per context that is new."""
     vectors, positions, biases = weights
     keys = np.ravel_multi_index(contexts.T, (len(vectors),) * contexts.shape[1])
     keys, context_of = np.unique(keys, return_inverse=True)
@@ -95,13 +112,15 @@ def log_probabilities(weights: Weights, contexts: np.ndarray, targets: np.ndarra
     predicted = np.column_stack([predicted, np.ones(len(keys), np.float32)])
     outputs = np.column_stack([vectors[:-1], biases[:-1] + np.log(prior).astype(np.float32)])
 
-    normalisers = np.empty(len(keys))
-    for start in range(0, len(keys), _CONTEXTS_PER_PRODUCT):
-        block = slice(start, start + _CONTEXTS_PER_PRODUCT)
+    normalisers = cache.look_up(keys)
+    unknown = np.flatnonzero(np.isnan(normalisers))
+    for start in range(0, len(unknown), _CONTEXTS_PER_PRODUCT):
+        block = unknown[start : start + _CONTEXTS_PER_PRODUCT]
         scores = outputs @ predicted[block].T
         highest = scores.max(axis=0)
         scores -= highest
         normalisers[block] = np.log(np.exp(scores, out=scores).sum(axis=0)) + highest
+    cache.remember(keys[unknown], normalisers[unknown])
     scores = np.einsum("nd,nd->n", predicted.take(context_of, axis=0), outputs.take(targets, axis=0))
     return scores - normalisers[context_of]
 
