@@ -92,7 +92,7 @@ def embedding_groups(
     links = [stored(_links(nodes, wave, settings.prefix_bits(vectors), threshold, settings), "links") for wave in waves]
     members = stored(look_up(connected_components(reduce(DataFrame.union, links)), nodes, ["node"]), "members")
 
-    found = nodes.join(_degrees(members, threshold, settings.reach).hint("merge"), "node", "left").select(
+    found = nodes.join(_degrees(members, threshold, settings).hint("merge"), "node", "left").select(
         vector,
         (F.col("copies") - 1 + F.zeroifnull("degree")).alias("n_links"),
         F.coalesce("group_id", "node").alias("component_id"),
@@ -165,13 +165,13 @@ def _with_residuals(vectors: DataFrame, averaged: DataFrame, key: str, threshold
     return centred.withColumn("core", F.coalesce(in_core, F.lit(False)))
 
 
-def _degrees(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _degrees(members: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
     """Per ``node``, its ``group_id`` and exact ``degree``: the group's vectors, but for its copies, that it links with.
 
     In a large group the core needs no comparisons. The rest is dealt into blocks, from 0 up, which are compared
     with each other and with the core's blocks, from -1 down. That is quadratic in a large group without a core.
     """
-    core, is_large = F.col("core"), F.col("group_size") > block_size
+    core, is_large, block_size = F.col("core"), F.col("group_size") > settings.window, settings.reach
     marked = _with_residuals(members, members.where(is_large), "group_id", threshold)
     sizes = marked.where(is_large).groupBy("group_id").agg(
         F.ceil(F.count_if(core) / block_size).alias("core_blocks"),
