@@ -122,7 +122,8 @@ def stream_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     text = utf8_text("msg_value")
     run = F.when(is_json_object(text), let(literals_in(text), run_for)).otherwise(3)
-    records = stored(read_table(spark, data_dir, "rental_topic").withColumn("run_no", run), "runs")
+    # Each record is parsed several times, which is worth spreading however few files the archive has.
+    records = stored(read_table(spark, data_dir, "rental_topic").hint("rebalance").withColumn("run_no", run), "runs")
     job, inbox, measures = EvolvingDecoding(spark, _new_home(spark)), scratch_folder(spark, "inbox"), []
     for run_no in (1, 2, 3):
         records.where(F.col("run_no") == run_no).drop("run_no").write.mode("append").parquet(inbox)
