@@ -6,7 +6,8 @@ meet. A piece that a ring runs along twice cancels, which removes spikes. A ray
 which rings lie around its two sides, and the pieces with the surface on just one side are chained into new rings.
 
 Edges meet only those of their own outline in the same band of latitude. Bands are cut by the rank of the outline's
-own latitudes, so a vertex far astray costs no more than any other.
+own latitudes, so a vertex far astray costs no more than any other. Outlines that ``screening`` proves sound take no
+part in all this, and are never shuffled.
 """
 
 import pandas as pd
@@ -27,6 +28,7 @@ from yieldmap.operators.edges import (
     northwards,
     snapped,
 )
+from yieldmap.operators.screening import is_plainly_sound
 from yieldmap.workspace import stored
 
 SOUND = "none"
@@ -48,24 +50,35 @@ def repair(areas: DataFrame) -> DataFrame:
     named = areas.select(
         F.monotonically_increasing_id().alias("group"), F.struct("*").alias("area"), _tidied("polygons")
     )
-    outlines = stored(named.withColumn("fault", _fault_of_vertices(F.col("polygons"))), "outlines")
-    usable = outlines.where(F.col("fault").isNull() | (F.col("fault") == "open_ring"))
-    steps = _ring_steps(usable)
+    polygons, fault = F.col("polygons"), F.col("fault")
+    checked = named.withColumn("fault", _fault_of_vertices(polygons))
+    proven = F.when(is_plainly_sound(F.when(fault.isNull(), polygons)), SOUND)
+    outlines = stored(checked.withColumn("fault", F.coalesce(fault, proven)), "outlines")
+
+    is_doubtful = fault.isNull() | (fault == "open_ring")
+    judged = outlines.where(~is_doubtful).withColumn("polygons", F.when(fault == SOUND, _in_standard_form(polygons)))
+    if not outlines.where(is_doubtful).isEmpty():
+        judged = judged.unionByName(_searched(outlines.where(is_doubtful)))
+    repaired = F.col("area").withField("polygons", polygons).withField("fault", fault)
+    return judged.select(repaired.alias("area")).select("area.*")
+
+
+def _searched(outlines: DataFrame) -> DataFrame:
+    """The outlines with the ``fault`` that their edges show, unless they have one, and with valid ``polygons``."""
+    steps = _ring_steps(outlines)
     edges = stored(_with_bands(northwards(steps).groupBy("group", *ENDS, "ring").count()), "edges")
     meetings = stored(meeting_points(_close_pairs(edges)), "meetings")
 
     touching = _touching_themselves(steps, edges, meetings).withColumn("touches", F.lit(True))
-    several_rings = usable.where(F.size(F.flatten("polygons")) > 1).select("group", F.lit(False).alias("touches"))
+    several_rings = outlines.where(F.size(F.flatten("polygons")) > 1).select("group", F.lit(False).alias("touches"))
     tangled = stored(touching.union(several_rings).groupBy("group").agg(F.max("touches").alias("touches")), "tangled")
     rebuilt = _rebuilt(edges.join(tangled, "group", "left_semi"), meetings)
 
     fault_of_edges = F.when(F.col("touches"), "self_contact").when(F.col("strays"), "stray_hole").otherwise(SOUND)
-    fault = F.coalesce("fault", fault_of_edges)
-    is_simple = F.col("touches").isNull() & (fault != "off_globe")
-    polygons = F.when(is_simple, _only_ring(F.col("polygons"))).otherwise(F.col("rebuilt"))
+    polygons = F.when(F.col("touches").isNull(), _only_ring(F.col("polygons"))).otherwise(F.col("rebuilt"))
     judged = outlines.join(tangled, "group", "left").join(rebuilt, "group", "left")
-    repaired = F.col("area").withField("polygons", polygons).withField("fault", fault)
-    return judged.select(repaired.alias("area")).select("area.*")
+    findings = {"polygons": polygons, "fault": F.coalesce("fault", fault_of_edges)}
+    return judged.withColumns(findings).select(outlines.columns)
 
 
 def _tidied(name: str) -> Column:
@@ -87,13 +100,24 @@ def _fault_of_vertices(polygons: Column) -> Column:
 
 
 def _only_ring(polygons: Column) -> Column:
-    """A multipolygon of the first ring alone, closed and without repeated vertices; null if it has no edge."""
+    """A multipolygon of the first ring alone, in standard form; null if it has no edge."""
+
+    def alone(ring: Column) -> Column:
+        return F.when(F.size(ring_edges(ring)) > 0, _in_standard_form(F.array(F.array(ring))))
+
+    return let(F.get(F.flatten(polygons), 0), alone)
+
+
+def _in_standard_form(polygons: Column) -> Column:
+    """The multipolygon with every ring closed, free of repeated vertices, and running the way that it should."""
 
     def closed(edges: Column) -> Column:
-        ring = F.transform(F.concat(edges, F.slice(edges, 1, 1)), lambda edge: F.array(edge["x1"], edge["y1"]))
-        return F.when(F.size(edges) > 0, F.array(oriented(F.array(ring))))
+        return F.transform(F.concat(edges, F.slice(edges, 1, 1)), lambda edge: F.array(edge["x1"], edge["y1"]))
+
+    def standard(polygon: Column) -> Column:
+        return let(F.transform(polygon, lambda ring: let(ring_edges(ring), closed)), oriented)
 
-    return let(let(F.get(F.flatten(polygons), 0), ring_edges), closed)
+    return F.transform(polygons, standard)
 
 
 def _ring_steps(outlines: DataFrame) -> DataFrame:
