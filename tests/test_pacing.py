@@ -67,6 +67,36 @@ def test_the_service_never_sees_more_than_the_rate_and_a_hung_request_stalls_not
     )
 
 
+def test_a_pause_that_the_service_asks_for_holds_within_a_chunk_and_beyond_it(spark, tmp_path):
+    def reply(key):
+        if key in (1, 5):
+            refusal = ConnectionError("too many requests")
+            refusal.retry_after = "3600"
+            raise refusal
+        return "{}"
+
+    journal, log = tmp_path / "journal", IncrementalTable(spark, str(tmp_path / "log"))
+    pace = Pace(per_second=6, attempts=1, chunk_s=1, max_tasks=1, threads_per_task=1, max_retry_after_s=3)
+    requests = request_all(keys_up_to(spark, 7), recording(journal, reply), log, pace)
+    keys, moments = zip(*received(journal), strict=True)
+    waits = dict(zip(keys[:-1], np.diff(moments), strict=True))
+    assert sorted(keys) == list(range(7)) and min(waits[1], waits[5]) >= 3
+    assert {row.key for row in requests.dropna(subset="error").collect()} == {"1", "5"}
+
+
+def test_no_kind_of_reply_costs_the_other_answers(spark, tmp_path):
+    replies = [{"postcode": "1003 KW"}, b'{"a": "\xff"}', '{"a": "\ud800"}', None, {1}]
+    log, pace = IncrementalTable(spark, str(tmp_path)), Pace(per_second=20, attempts=1)
+    requests = request_all(keys_up_to(spark, len(replies)), lambda key: replies[int(key)], log, pace)
+    assert [(row.body, row.error) for row in sorted(requests.collect())] == [
+        ('{"postcode": "1003 KW"}', None),
+        ('{"a": "\ufffd"}', None),
+        ('{"a": "?"}', None),
+        (None, None),
+        (None, "TypeError: Object of type set is not JSON serializable"),
+    ]
+
+
 def test_a_stopped_run_repeats_one_chunk_at_most(spark, tmp_path):
     class Stopping(IncrementalTable):
         def commit(self, rows, number=None):

@@ -5,14 +5,18 @@ back one second after the request has ended. So however long requests travel, th
 than that number within a second. A task starts with all its tokens away, since it cannot know what an earlier
 task, or its own failed attempt, has just sent.
 
+A service may also ask for a pause, as HTTP does with ``Retry-After``. A task that is told so sends nothing for that
+long, and does not end before, so that the next chunk keeps the pause too.
+
 Requests are made in chunks, and each chunk's replies are committed to a log before the next begins.
 """
 
+import json
 import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 from queue import Empty, SimpleQueue
@@ -28,8 +32,9 @@ from yieldmap.operators.ranking import rank_all
 from yieldmap.sources.incremental import IncrementalTable
 from yieldmap.workspace import stored
 
-# Takes the values of a key and returns the body of the reply. It is called from several threads at once.
-Service = Callable[..., str | None]
+# Takes the values of a key and returns the body of the reply: as text, as UTF-8 or already parsed. To ask for a pause
+# it raises an exception with ``retry_after``, in seconds. It is called from several threads at once.
+Service = Callable[..., str | bytes | dict | None]
 
 _REPLY = pa.schema({"body": pa.string(), "error": pa.string(), "asked_at": pa.int64()})
 # A little over a second, so that two requests with one token never lie at both ends of one.
@@ -41,7 +46,8 @@ class Pace:
     """At most ``per_second`` requests, repeated ones included, each given up after ``timeout_s``.
 
     A key that fails is asked again, up to ``attempts`` times in all, after a pause that starts at ``pause_s`` and
-    doubles. A chunk holds the requests of ``chunk_s`` seconds, and a stopped run repeats no more than that.
+    doubles. A chunk holds the requests of ``chunk_s`` seconds, and a stopped run repeats no more than that. A pause
+    that the service asks for is kept up to ``max_retry_after_s``.
     """
 
     per_second: int
@@ -51,6 +57,7 @@ class Pace:
     chunk_s: int = 60
     max_tasks: int = 4
     threads_per_task: int = 16
+    max_retry_after_s: float = 300.0
 
     def __post_init__(self) -> None:
         if min(self.per_second, self.attempts, self.chunk_s, self.max_tasks, self.threads_per_task) < 1:
@@ -65,7 +72,7 @@ class TokenBucket:
     """One task's share of the rate, for all its threads."""
 
     def __init__(self, tokens: int) -> None:
-        self._back_at = SimpleQueue()
+        self._back_at, self._paused_until, self._pausing = SimpleQueue(), 0.0, threading.Lock()
         for _ in range(tokens):
             self._back_at.put(time.monotonic() + _TOKEN_AWAY_S)
 
@@ -73,11 +80,21 @@ class TokenBucket:
     def token(self) -> Iterator[None]:
         """Wait for a token, and hold it during the block."""
         time.sleep(max(self._back_at.get() - time.monotonic(), 0))
+        self.wait_out_pause()
         try:
             yield
         finally:
             self._back_at.put(time.monotonic() + _TOKEN_AWAY_S)
 
+    def pause(self, seconds: float) -> None:
+        """Give out no token for at least so long."""
+        with self._pausing:
+            self._paused_until = max(self._paused_until, time.monotonic() + seconds)
+
+    def wait_out_pause(self) -> None:
+        while (left := self._paused_until - time.monotonic()) > 0:
+            time.sleep(left)
+
 
 def request_all(
     keys: DataFrame,
@@ -135,27 +152,39 @@ def _ask_in_task(batches: Iterator[pa.RecordBatch], service: Service, pace: Pace
 
     def ask(*arguments: object) -> dict:
         with bucket.token():
-            return _ask_once(service, arguments, pace.timeout_s)
+            return _ask_once(service, arguments, pace, bucket)
 
     with ThreadPoolExecutor(pace.threads_per_task) as threads:
         for batch in batches:
             arguments = (column.to_pylist() for column in batch.drop_columns("attempt_no").columns)
             replies = pa.RecordBatch.from_pylist(list(threads.map(ask, *arguments)), _REPLY)
             yield pa.record_batch(batch.columns + replies.columns, names=batch.column_names + _REPLY.names)
+    bucket.wait_out_pause()
 
 
-def _ask_once(service: Service, arguments: tuple, timeout_s: float) -> dict:
+def _ask_once(service: Service, arguments: tuple, pace: Pace, bucket: TokenBucket) -> dict:
     """One request, in a thread of its own that is abandoned if it hangs."""
     replies, asked_at = SimpleQueue(), time.time_ns() // 1000
 
     def call() -> None:
         try:
-            replies.put({"body": service(*arguments)})
+            replies.put({"body": _as_text(service(*arguments))})
         except Exception as failure:
-            replies.put({"error": f"{type(failure).__name__}: {failure}"})
+            with suppress(AttributeError, TypeError, ValueError):
+                bucket.pause(min(float(failure.retry_after), pace.max_retry_after_s))
+            replies.put({"error": _as_text(f"{type(failure).__name__}: {failure}")})
 
     threading.Thread(target=call, daemon=True).start()
     try:
-        return {"asked_at": asked_at, **replies.get(timeout=timeout_s)}
+        return {"asked_at": asked_at, **replies.get(timeout=pace.timeout_s)}
     except Empty:
-        return {"asked_at": asked_at, "error": f"TimeoutError: no reply within {timeout_s} s"}
+        return {"asked_at": asked_at, "error": f"TimeoutError: no reply within {pace.timeout_s} s"}
+
+
+def _as_text(reply: object) -> str | None:
+    """A text that can be stored, whatever the reply. One odd reply would otherwise cost the answers of its chunk."""
+    if reply is None:
+        return None
+    if isinstance(reply, bytes):
+        return reply.decode(errors="replace")
+    return reply.encode(errors="replace").decode() if isinstance(reply, str) else json.dumps(reply)
