@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from yieldmap.operators.quality import QualityError
 from yieldmap.plans.loading import stage_identified_rentals
 from yieldmap.sources import json_files
-from yieldmap.sources.json_files import read_json_values, split_json_files
+from yieldmap.sources.json_files import read_json_documents, read_json_values, split_json_files
 from yieldmap.sources.stages import Stages
 
 LAYOUTS = {
@@ -97,6 +97,23 @@ def test_a_wrapped_list_is_opened_and_its_frame_kept(spark, tmp_path, monkeypatc
     assert json.loads(frames.first().frame) == {"meta": {"tags": [1, 2]}, "items": [], "next": "[{"}
 
 
+def test_pages_give_the_documents_that_sparks_own_reader_finds(spark, tmp_path):
+    pages = [[{"_id": [f"{page}-{n}"], "rent": '€ 5,"},{['} for n in range(page + 1)] for page in range(4)]
+    (tmp_path / "pages").write_text(LAYOUTS["lines"]([*pages, {"_id": ["alone"]}]), "utf-8")
+    loaded = stage_identified_rentals(str(tmp_path / "pages"), Stages(spark, str(tmp_path / "stages")))
+    expected = spark.read.json(str(tmp_path / "pages")).select(F.col("_id")[0], "rent").collect()
+    assert len(expected) == 11
+    assert_same_rows(loaded.select("rental_id", "rent").collect(), expected)
+
+
+def test_a_page_keeps_its_elements_as_written_and_a_broken_one_stays_whole(spark, tmp_path):
+    (tmp_path / "pages").write_text('[ {"a":1.50} , "x",[{}]]\n[{"a":2},{"a":\n[{"a":3}] junk\n[1,{}]\n')
+    assert_same_rows(
+        read_json_documents(spark, str(tmp_path)).select("value_no", "value").collect(),
+        [(1, '{"a":1.50}'), (1, '"x"'), (1, "[{}]"), (2, '[{"a":2},{"a":'), (3, '[{"a":3}] junk'), (4, "[1,{}]")],
+    )
+
+
 def test_all_layouts_give_one_stage_and_quarantine_which_a_rerun_replaces(spark, tmp_path):
     values = [{"_id": ["a", "b"], "rent": 650.5}, "not a document", {"rent": "€ 5, [1]"}, 7, {"rent": "€ 5, [1]"}]
     stages = Stages(spark, str(tmp_path / "stages"))

@@ -26,7 +26,7 @@ from yieldmap.session import LONG_RUNNING_STREAM_SETTINGS, build_session
 from yieldmap.sources.clients import ClientCollection
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.incremental import IncrementalTable
-from yieldmap.sources.json_files import read_json_lines, read_json_values
+from yieldmap.sources.json_files import read_json_documents, read_json_lines
 from yieldmap.sources.paths import document_paths
 from yieldmap.sources.stages import IncompleteStageError, Stages
 from yieldmap.streaming.adverts import AdvertSpells, LiveAdverts, RentChanges
@@ -78,7 +78,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _rank(spark: SparkSession, arguments: argparse.Namespace) -> None:
     geocoder = _geocoder(Stages(spark, arguments.stages), arguments)
     inputs, outputs = (arguments.rentals, arguments.listings), (arguments.stages, arguments.output)
-    read = read_json_lines if arguments.by_line else read_json_values
+    read = read_json_lines if arguments.by_line else read_json_documents
     run_ranking(spark, *inputs, geocoder, *outputs, arguments.resume, arguments.fail, read_rentals=read).show()
 
 
@@ -116,7 +116,7 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     else:
         collection = DocumentCollection(arguments.format, *options)
     if arguments.whole:
-        values = read_json_values(spark, arguments.whole)
+        values = read_json_documents(spark, arguments.whole)
         documents, schema = stage_whole_documents(values, document_paths(values, F.col("value")), stages)
         append_whole_documents(documents, schema, collection)
     else:
@@ -127,7 +127,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if not arguments.schema_from:
         job = TOPIC_STREAMS[arguments.stream](spark, arguments.folder)
     elif arguments.stream == "decode":
-        schema = inferred_schema(read_json_values(spark, arguments.schema_from), F.col("value"))
+        schema = inferred_schema(read_json_documents(spark, arguments.schema_from), F.col("value"))
         job = InferredDecoding(spark, arguments.folder, schema)
     else:
         raise SystemExit("yieldmap: only the stream `decode` takes --schema-from.")

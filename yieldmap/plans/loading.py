@@ -16,7 +16,7 @@ from yieldmap.sources.clients import ClientCollection, FolderClient
 from yieldmap.sources.collections import DocumentCollection
 from yieldmap.sources.geojson import features_of, parse_collections, read_geojson_files, unreadable_files
 from yieldmap.sources.inference import all_fields_in, json_kind, top_level_fields
-from yieldmap.sources.json_files import ValueReader, read_json_lines, read_json_values
+from yieldmap.sources.json_files import ValueReader, read_json_documents, read_json_lines
 from yieldmap.sources.listing_files import ListingReader, read_listing_files
 from yieldmap.sources.nested import (
     document_text,
@@ -46,7 +46,7 @@ RENTALS_RAW = "rentals_raw"
 FIRST_EXPORT_UNTIL = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def stage_rental_files(paths: str | list[str], stages: Stages, read: ValueReader = read_json_values) -> DataFrame:
+def stage_rental_files(paths: str | list[str], stages: Stages, read: ValueReader = read_json_documents) -> DataFrame:
     """Parse JSON files once into ``rentals_raw``, list what is no document in ``rentals_quarantine``, return the rest.
 
     Files may hold lines, an array or indented objects, unless ``read`` says otherwise. Documents come with the
@@ -59,7 +59,9 @@ def stage_rental_files(paths: str | list[str], stages: Stages, read: ValueReader
     return _documents_among(raw)
 
 
-def stage_identified_rentals(paths: str | list[str], stages: Stages, read: ValueReader = read_json_values) -> DataFrame:
+def stage_identified_rentals(
+    paths: str | list[str], stages: Stages, read: ValueReader = read_json_documents
+) -> DataFrame:
     """Like ``stage_rental_files``, and then write ``rentals``, in which ``rental_id`` stands for the id list."""
     return stages.write("rentals", with_rental_id(stage_rental_files(paths, stages, read)))
 

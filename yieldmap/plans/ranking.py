@@ -26,7 +26,7 @@ from yieldmap.plans.cleaning import LISTINGS_CLEANED, RENTALS_NARROW, repaired_l
 from yieldmap.plans.inputs import listing_incomes, outline_geocoder, rental_incomes, service_geocoder
 from yieldmap.plans.loading import stage_listing_files, stage_rental_files
 from yieldmap.sources.archive import restore_lines
-from yieldmap.sources.json_files import ValueReader, read_json_lines, read_json_values
+from yieldmap.sources.json_files import ValueReader, read_json_documents, read_json_lines
 from yieldmap.sources.listing_files import ListingReader, read_listing_files, read_listing_files_by_header
 from yieldmap.sources.stages import IncompleteStageError, Publication, Stages
 from yieldmap.sources.tables import read_table
@@ -50,7 +50,7 @@ def run_ranking(
     resume: bool = False,
     fail: bool = False,
     read_listings: ListingReader = read_listing_files_by_header,
-    read_rentals: ValueReader = read_json_values,
+    read_rentals: ValueReader = read_json_documents,
 ) -> DataFrame:
     """Load, clean, validate and publish; return the ranking. A rerun replaces the earlier run's tables.
 

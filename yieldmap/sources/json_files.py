@@ -9,6 +9,7 @@ Whether a comma separates two values depends on everything before it in its file
 3. Each chunk is cut by itself. Only the values that straddle chunks are shuffled, to be put together.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from itertools import count, groupby
@@ -51,6 +52,17 @@ def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("source_file"), "value").where(F.col("value").rlike(r"\S"))
 
 
+def read_json_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Like ``read_json_values``, but a value that is a page of documents gives each of its elements.
+
+    A page is a whole list that starts with an object, as when each reply of a service was saved on a line. Its elements
+    stay as they were written and share its ``value_no``. A broken page comes as one value, so it can be set aside.
+    """
+    value = F.col("value")
+    elements = F.arrow_udf(_elements_of_pages, "array<string>")(F.when(value.rlike(r"^\[\s*\{"), value))
+    return read_json_values(spark, paths).withColumn("value", F.explode_outer(F.coalesce(elements, F.array(value))))
+
+
 def read_json_values(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Each file's values, numbered by ``value_no`` from 1, whatever its layout.
 
@@ -182,6 +194,20 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns).filter(counts)
 
 
+def _elements_of_pages(pages: pa.Array) -> pa.Array:
+    return pa.array([page and _elements(page) for page in pages.to_pylist()], pa.list_(pa.string()))
+
+
+def _elements(page: str) -> list[bytes] | None:
+    try:
+        json.loads(page, parse_int=str, parse_float=str)
+    except (ValueError, RecursionError):
+        return None
+    data = page.encode()
+    ends, starts, _ = _cuts(data, "array", in_string=False, depth=0)
+    return [data[start:end].strip() for start, end in zip(starts[:-1], ends[1:], strict=True)]
+
+
 def _cuts(data: bytes, layout: str, in_string: bool, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """At each cut: where the part before it ends, where the next starts, and whether that one is a value."""
     if layout == "lines":

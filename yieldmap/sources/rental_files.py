@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Var
 from yieldmap.functions.documents import first_element, json_object, with_numbers_as_written
 from yieldmap.functions.evaluation import once
 from yieldmap.functions.times import iso_time
-from yieldmap.sources.json_files import ValueReader, read_json_values
+from yieldmap.sources.json_files import ValueReader, read_json_documents
 
 # Our column names, and the document fields they come from.
 DOCUMENT_FIELDS = {
@@ -53,7 +53,7 @@ def with_rental_id(rentals: DataFrame) -> DataFrame:
     return rentals.withColumn("_id", first_element("_id")).withColumnRenamed("_id", "rental_id")
 
 
-def read_rental_files(spark: SparkSession, paths: str | list[str], read: ValueReader = read_json_values) -> DataFrame:
+def read_rental_files(spark: SparkSession, paths: str | list[str], read: ValueReader = read_json_documents) -> DataFrame:
     """One row per value that ``read`` finds, with where it was found: a document, or else its ``malformed_line``.
 
     ``crawled_at_text`` keeps the time as it was written, even if it is none.
