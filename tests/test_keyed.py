@@ -62,6 +62,36 @@ def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read().collect(), [("a", 0), ("b", 1)])
 
 
+def test_a_growing_table_gets_more_buckets_and_goes_on_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_MAX_BUCKET_BYTES", 16_000)
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], buckets=2, snapshot_every=2)
+    for version in range(3):
+        assert table.buckets == 2
+        table.commit(frame(spark, [(str(n), version) for n in range(1000 * version, 3000)], VERSIONS))
+    reopened = KeyedTable(spark, table.root, ["key"], ["version"], buckets=2, snapshot_every=2)
+    reopened.commit(frame(spark, [("7", 3)], VERSIONS))
+    assert reopened.buckets in (4, 8)
+    assert_same_rows(reopened.read().collect(), [(str(n), 3 if n == 7 else n // 1000) for n in range(3000)])
+
+    found = reopened.with_stored(frame(spark, [("7",), ("2500",)], "key string")).select("key", "stored.version")
+    *operators, scan = above_the_stored_scan(found)
+    assert re.search(f"SelectedBucketsCount: [12] out of {reopened.buckets}", scan)
+    assert not [operator for operator in operators if "Exchange" in operator]
+    assert_same_rows(found.collect(), [("7", 3), ("2500", 2)])
+
+
+def test_commits_may_add_columns_and_narrow_numbers_but_not_change_a_type(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
+    table.commit(frame(spark, [(1, 0, "a"), (2, 0, "b")], "key bigint, version bigint, note string"))
+    table.commit(frame(spark, [(650.5, 1, 2)], "rent double, version int, key int"))
+    with pytest.raises(TypeError, match="version is stored as bigint, not double"):
+        table.commit(frame(spark, [(1, 2.5, "c")], "key bigint, version double, refused string"))
+    assert table.read().columns == ["key", "version", "note", "rent"]
+    assert_same_rows(table.read().collect(), [(1, 0, "a", None), (2, 1, None, 650.5)])
+    found = table.with_stored(frame(spark, [(1,), (2,), (3,)], "key int")).select("key", "stored.version")
+    assert_same_rows(found.collect(), [(1, 0), (2, 1), (3, None)])
+
+
 def test_a_small_upsert_reads_only_its_buckets_and_shuffles_no_stored_row(spark, tmp_path, many_partitions):
     store = AdvertStore(spark, str(tmp_path), buckets=16)
     store.initialise(

@@ -18,6 +18,12 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return markers[0].getModificationTime() if markers else None
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, path = _located(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def leave_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, unless it exists."""
     file_system, path = _located(spark, file)

@@ -35,7 +35,7 @@ class IncrementalTable:
             return
         self._write(rows, self._folder("commit", number))
         if self.merge and len(self._live_folders()) > self.snapshot_every:
-            self._write(self._folded(), self._folder("snapshot", number))
+            self._write_snapshot(self._folder("snapshot", number))
 
     def read(self) -> DataFrame:
         """The table as of its last complete commit."""
@@ -55,6 +55,9 @@ class IncrementalTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.mode("overwrite").parquet(folder)
 
+    def _write_snapshot(self, folder: str) -> None:
+        self._write(self._folded(), folder)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.parquet(*folders)
 

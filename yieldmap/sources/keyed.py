@@ -7,15 +7,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from yieldmap.operators.sequences import latest_per_key
-from yieldmap.sources.folders import small_file_text, write_small_file
+from yieldmap.sources.folders import folder_bytes, matching_paths, small_file_text, write_small_file
 from yieldmap.sources.incremental import IncrementalTable
 
 # Spark prunes buckets only by a single column, so the keys are hashed into one.
 _HASH = "_key_hash"
 # Up to so many wanted keys are written into the scan's filter. More would touch nearly every file anyway.
 _MAX_PRUNING_KEYS = 5000
+# One task reads a bucket, so a snapshot doubles their number until they hold no more than this on average.
+_MAX_BUCKET_BYTES = 256 << 20
+# Each type holds every value of those before it.
+_WIDENINGS = (["tinyint", "smallint", "int", "bigint"], ["tinyint", "smallint", "int", "double"], ["float", "double"])
 
 
 class KeyedTable(IncrementalTable):
@@ -23,7 +28,11 @@ class KeyedTable(IncrementalTable):
 
     All commits are bucketed and sorted alike, and are read as one bucketed table. Folding them, saving a snapshot
     and joining with them therefore shuffle nothing that is stored, and a few keys read only their own buckets. The
-    first commit fixes the columns and the number of ``buckets``, by default that of the session's shuffle partitions.
+    table starts with so many ``buckets``, by default the session's shuffle partitions. Once it has outgrown them, its
+    next snapshot is dealt into more, which is the only time that stored rows move.
+
+    A commit may add columns or leave some out; they are null in the rows without them. A column keeps its first type.
+    Narrower numbers are widened to it, and a commit with any other type is refused before it writes anything.
 
     The files are the table. It has a name in the session's catalog only while a read or write is being planned.
     """
@@ -42,8 +51,7 @@ class KeyedTable(IncrementalTable):
 
     @property
     def buckets(self) -> int:
-        recorded = small_file_text(self.spark, f"{self.root}/buckets")
-        return int(recorded or self._first_buckets or self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._buckets_since(self._live_folders()[0] if self.exists() else None)
 
     def read(self) -> DataFrame:
         return super().read().drop(_HASH)
@@ -53,8 +61,9 @@ class KeyedTable(IncrementalTable):
 
         ``rows`` is read several times, and is the only side that moves.
         """
-        hashed = self._hashed(rows)
-        versions = self._scan(self._live_folders()).select(_HASH, *self.keys, *self.order, *columns)
+        folders = self._live_folders()
+        versions = self._scan(folders).select(_HASH, *self.keys, *self.order, *columns)
+        hashed = self._hashed(rows, versions.schema).repartition(self._buckets_since(folders[0]), _HASH)
         wanted = hashed.select(_HASH).distinct().limit(_MAX_PRUNING_KEYS + 1).collect()
         if len(wanted) <= _MAX_PRUNING_KEYS:
             versions = versions.where(f"{_HASH} IN ({', '.join(f'{value}L' for value, in wanted) or 'NULL'})")
@@ -66,25 +75,50 @@ class KeyedTable(IncrementalTable):
         is_same = (F.col(_HASH) == F.col("_stored_hash")) & keys.between(F.col("_stored_keys"), F.col("_stored_keys"))
         return hashed.join(latest.hint("merge"), is_same, "left").drop(_HASH, "_stored_hash", "_stored_keys")
 
-    def _hashed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_HASH, F.xxhash64(*self.keys)).repartition(self.buckets, _HASH)
+    def _hashed(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        """Add the hash of the keys as ``schema`` types them, since equal numbers of two types have different hashes."""
+        return rows.withColumn(_HASH, F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys)))
+
+    def _buckets_since(self, folder: str | None) -> int:
+        """The number of buckets in the oldest live folder, and so in all after it."""
+        recorded = folder and small_file_text(self.spark, f"{folder}.buckets")
+        recorded = recorded or small_file_text(self.spark, f"{self.root}/buckets")
+        return int(recorded or self._first_buckets or self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _columns(self) -> StructType:
+        files = matching_paths(self.spark, f"{self.root}/columns-*.ddl")
+        return StructType.fromDDL(small_file_text(self.spark, files[-1])) if files else StructType()
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        hashed = rows if _HASH in rows.columns else self._hashed(rows)
-        write_small_file(self.spark, f"{self.root}/buckets", str(self.buckets))
-        write_small_file(self.spark, f"{self.root}/columns", hashed.schema.toNullable().toDDL())
-        writer = hashed.write.bucketBy(self.buckets, _HASH).sortBy(_HASH)
+        schema, buckets = _extended(self._columns(), rows.schema.toNullable()), self.buckets
+        hashed = self._hashed(rows.to(schema), schema).repartition(buckets, _HASH)
+        write_small_file(self.spark, f"{self.root}/buckets", str(buckets))
+        write_small_file(self.spark, f"{self.root}/columns-{len(schema):05d}.ddl", schema.toDDL())
+        self._write_buckets(hashed, folder, buckets)
+
+    def _write_snapshot(self, folder: str) -> None:
+        folders, rows = self._live_folders(), self._folded()
+        size = sum(folder_bytes(self.spark, each) for each in folders)
+        buckets = before = self._buckets_since(folders[0])
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        while size > buckets * _MAX_BUCKET_BYTES and 2 * buckets <= most:
+            buckets *= 2
+        write_small_file(self.spark, f"{folder}.buckets", str(buckets))
+        self._write_buckets(rows if buckets == before else rows.repartition(buckets, _HASH), folder, buckets)
+
+    def _write_buckets(self, hashed: DataFrame, folder: str, buckets: int) -> None:
+        writer = hashed.write.bucketBy(buckets, _HASH).sortBy(_HASH)
         with self._table_name() as name:
             writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        columns = small_file_text(self.spark, f"{self.root}/columns")
+        columns, buckets = self._columns().add(_HASH, "long").toDDL(), self._buckets_since(folders[0])
         pattern = f"{self.root}/{{{','.join(folder.removeprefix(f'{self.root}/') for folder in folders)}}}"
         location = pattern.replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet "
-                f"CLUSTERED BY ({_HASH}) SORTED BY ({_HASH}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY ({_HASH}) SORTED BY ({_HASH}) INTO {buckets} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(name).select("*")
 
@@ -96,3 +130,18 @@ class KeyedTable(IncrementalTable):
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _extended(kept: StructType, given: StructType) -> StructType:
+    """The table's columns, and after them the new ones among those given."""
+    types = {field.name.lower(): field.dataType for field in kept}
+    for field in given:
+        stored = types.get(field.name.lower(), field.dataType)
+        if not _holds(stored, field.dataType):
+            raise TypeError(f"{field.name} is stored as {stored.simpleString()}, not {field.dataType.simpleString()}.")
+    return StructType([*kept, *(field for field in given if field.name.lower() not in types)])
+
+
+def _holds(stored: DataType, given: DataType) -> bool:
+    wide, narrow = stored.simpleString(), given.simpleString()
+    return narrow in (wide, "void") or any(narrow in line[: line.index(wide)] for line in _WIDENINGS if wide in line)
