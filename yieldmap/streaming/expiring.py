@@ -9,6 +9,7 @@ it has read are needed no more, but for the last batch's, and may be expired.
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any, NamedTuple
 
@@ -100,7 +101,23 @@ class AdvertExpiry(StreamJob):
         return super().start(records, **trigger)
 
     def drain(self, records: DataFrame) -> None:
+        self.split(records)
+        self.timers.drain(self._sightings())
+
+    def split(self, records: DataFrame) -> None:
+        """Drain the first stream alone."""
         super().start(records, availableNow=True).awaitTermination()
+
+    @contextmanager
+    def running_timers(self) -> Iterator[None]:
+        """Keep the second stream running beside any number of ``split``s. In the end it catches up and stops."""
+        timers = self.timers.start(self._sightings(), processingTime="200 milliseconds")
+        try:
+            yield
+            timers.processAllAvailable()
+        finally:
+            timers.stop()
+        # A running stream can report that it is idle from a listing made just before the last hand-over.
         self.timers.drain(self._sightings())
 
     def writer(self, records: DataFrame) -> DataStreamWriter:

@@ -134,9 +134,18 @@ def stream_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_expire_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire adverts that stay silent for seven days and set late records aside, as the topic arrives by the week."""
-    records = keyed_records(read_table(spark, data_dir, "rental_topic"))
-    return replay(AdvertExpiry(spark, _new_home(spark)), weekly_deliveries(records))
+    """Expire adverts that stay silent for seven days and set late records aside, as the topic arrives by the week.
+
+    The timers work on earlier weeks while the next is split. Halfway they are stopped, and resume from their state.
+    """
+    weeks = weekly_deliveries(keyed_records(read_table(spark, data_dir, "rental_topic")))
+    job, inbox, half = AdvertExpiry(spark, _new_home(spark)), scratch_folder(spark, "inbox"), len(weeks) // 2
+    for run in filter(None, [weeks[:half], weeks[half:]]):
+        with job.running_timers():
+            for week in run:
+                week.write.mode("append").parquet(inbox)
+                job.split(read_topic(spark, "parquet", {"path": inbox}))
+    return job.result()
 
 
 def stream_drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
