@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents_of, with_clashing_columns
-from yieldmap.llm.spelling import VariantSettings, _bucketed, letter_runs, spelling_groups
+from yieldmap.llm.spelling import VariantSettings, _bucketed, letter_runs, respell, spelling_groups
 
 
 def one_edit_apart(a, b):
@@ -86,3 +86,22 @@ def test_no_occurrences_give_no_rows(spark):
 def test_a_dominance_that_allows_circles_is_refused():
     with pytest.raises(ValueError, match="exceed 1"):
         VariantSettings(dominance=1)
+
+
+def test_variants_are_respelt_in_their_case_and_nothing_else_changes(spark, many_partitions):
+    expected = {
+        "apartment " * 90_000 + "apartmnt": "apartment " * 90_000 + "apartment",
+        "Apartmnt, APARTMNT\n😀apartmnt_2 apartmnts": "Apartment, APARTMENT\n😀apartment_2 apartmnts",
+        "(appartment appartment)": "(apartment apartment)",
+        **{text: text for text in [None, "", "a rare apartmint stays"]},
+    }
+    documents = documents_of(spark, [*expected, "", "no id"], [*range(len(expected)), 1, None])
+    documents = with_clashing_columns(documents).withColumn("changes", F.lit("kept"))
+    groups = spelling_groups(letter_runs(documents))
+    respelt = respell(documents, groups)
+    assert respelt.columns == documents.columns
+    assert [(row.text, row.changes) for row in sorted(respelt.collect(), key=lambda row: row.doc_id)] == [
+        (text, "kept") for text in expected.values()
+    ]
+    assert {row.text for row in respell(documents, groups.limit(0)).collect()} == set(expected)
+    assert respell(documents.limit(0), groups).isEmpty()

@@ -10,19 +10,21 @@ left, and is then dealt into blocks. Each pair is counted in the one bucket whos
 """
 
 import math
+import string
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldmap.functions.evaluation import let
 from yieldmap.llm.batches import text_bytes
-from yieldmap.llm.corpus import ascii_lower
+from yieldmap.llm.corpus import ascii_lower, one_row_per_id
 from yieldmap.llm.scaling import look_up
-from yieldmap.operators.joins import broadcast_if_small
+from yieldmap.operators.joins import attach, broadcast_if_small
 from yieldmap.workspace import stored
 
 LETTER = r"[A-Za-zÀ-ÿ]"
@@ -89,6 +91,52 @@ def spelling_groups(occurrences: DataFrame, settings: VariantSettings = VariantS
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def respell(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, with each variant among the ``spelling_groups`` replaced by its root in their ``text``.
+
+    A root takes over the variant's first capital from A to Z, or its being all capitals. Everything else stays as it
+    is, a null text and other columns included. A very long text takes linear time. Ids are made unique by
+    ``one_row_per_id``, and no documents give no rows.
+    """
+    rows, variants = one_row_per_id(documents), groups.where(F.col("root") != F.col("word")).select("word", "root")
+    variants = stored(variants, "respellings")
+    shortest = variants.agg(F.min(F.length("word"))).first()[0]
+    if shortest is None:
+        return rows
+    runs = rows.select("doc_id", F.posexplode(_runs_and_gaps(F.col("text"))).alias("place", "written"))
+    runs = runs.where(F.length("written") >= shortest).withColumn("word", ascii_lower(F.col("written")))
+    change = F.struct("place", _cased_like(F.col("written"), F.col("root")).alias("root"))
+    found = attach(runs, broadcast_if_small(variants), ["word"], "inner").groupBy("doc_id")
+    changes = stored(found.agg(F.sort_array(F.collect_list(change)).alias("changes")), "changes")
+
+    packed = rows.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(changes), "doc_id", "left")
+    changed = let(_runs_and_gaps(F.col("row.text")), lambda parts: _joined_with(parts, F.col("changes")))
+    text = F.when(F.col("changes").isNull(), F.col("row.text")).otherwise(changed)
+    return packed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _runs_and_gaps(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"{LETTER}++|[^{LETTER[1:-1]}]++"), 0)
+
+
+def _cased_like(written: Column, word: Column) -> Column:
+    capitals = F.translate(word, string.ascii_lowercase, string.ascii_uppercase)
+    capitalised = F.concat(F.left(capitals, F.lit(1)), F.substr(word, F.lit(2)))
+    is_all_capitals = written.rlike("[A-Z]") & ~written.rlike("[a-z]")
+    return F.when(is_all_capitals, capitals).when(written.rlike("^[A-Z]"), capitalised).otherwise(word)
+
+
+def _joined_with(parts: Column, changes: Column) -> Column:
+    """The parts as one text, with each change's ``root`` instead of the part at its ``place``."""
+
+    def up_to(change: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(changes, number - 1)["place"] + 1, F.lit(0))
+        return F.array_append(F.slice(parts, start + 1, change["place"] - start), change["root"])
+
+    rest = F.slice(parts, F.element_at(changes, -1)["place"] + 2, F.size(parts))
+    return F.array_join(F.concat(F.flatten(F.transform(changes, up_to)), rest), "")
+
+
 def _roots(variants: DataFrame) -> DataFrame:
     """Each variant's ``root``, by pointer doubling. Counts rise along a chain, so it is short and has an end."""
     reached = variants.select("word", F.col("form").alias("root"))
