@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns
 from yieldmap.llm.queries import balanced_shards
-from yieldmap.llm.sharding import deal_equal_groups, plan_shards, write_shards
+from yieldmap.llm.sharding import deal_equal_groups, plan_shards, verify_shards, write_shards
 
 
 def one_by_one(sizes, shards):
@@ -82,5 +82,19 @@ def test_shards_are_written_in_slot_order_with_each_source_together(spark, tmp_p
     assert by_id(written.select(plan.drop("size").columns)) == by_id(plan.drop("size"))
 
 
+def test_a_lost_repeated_or_altered_document_shows_in_its_shard(spark, tmp_path):
+    documents = documents_of(spark, [None, "", *(f"text {n}" for n in range(30))])
+    plan, whole, damaged = plan_shards(documents, 5), str(tmp_path / "whole"), str(tmp_path / "damaged")
+    write_shards(documents, plan, whole)
+    assert [row.is_whole for row in verify_shards(plan, whole).collect()] == [True] * 5
+
+    # The damage is made up for the test.
+    rows = spark.read.parquet(whole).where("shard != 0 AND NOT (shard = 1 AND slot = 2)")
+    rows = rows.withColumn("text", F.expr("IF(shard = 3, upper(text), text)"))
+    rows.union(rows.where("shard = 2 AND slot = 0")).write.partitionBy("shard").parquet(damaged)
+    report = sorted(verify_shards(plan, damaged).collect())
+    assert [row.is_whole for row in report] == [False] * 4 + [True] and report[0].found is None
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_shards(documents_of(spark, []), 4).count() == 0

@@ -38,15 +38,9 @@ def plan_shards(documents: DataFrame, shards: int, together: Column | None = Non
     """
     if shards < 1:
         raise ValueError("There must be a shard.")
-    text = text_or_empty()
-    measured = one_row_per_id(documents).select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        # Two groups with one hash are merely kept together too.
-        F.xxhash64(text if together is None else together).alias("group"),
-    )
-    measured = stored(measured, "sizes")
+    # Two groups with one hash are merely kept together too.
+    group = F.xxhash64(text_or_empty() if together is None else together).alias("group")
+    measured = stored(one_row_per_id(documents).select("doc_id", *_measures(), group), "sizes")
     groups = stored(measured.groupBy("group").agg(F.sum("size").alias("load")), "groups")
     placed = stored(look_up(measured, _scheduled(groups, shards), ["group"]), "shards")
     numbered = with_total_before(placed, F.lit(1), ["shard"], ["group", "doc_id"])
@@ -64,6 +58,21 @@ def write_shards(documents: DataFrame, plan: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def verify_shards(plan: DataFrame, path: str) -> DataFrame:
+    """Read written shards back: per ``shard``, what was ``planned``, what was ``found``, and whether it ``is_whole``.
+
+    Both count ``documents`` and ``bytes``, with a ``digest`` of every id, slot and text, and are null where there is
+    nothing. So a lost, repeated, moved or altered document shows. Only a row per shard and task is shuffled.
+    """
+    written = plan.sparkSession.read.schema(plan.select("doc_id", "shard", "slot").schema.toDDL() + ", text string")
+    found = written.parquet(path).select("doc_id", "shard", "slot", *_measures())
+    digest = F.bit_xor(F.xxhash64("doc_id", "slot", "text_crc32")).alias("digest")
+    totals = F.struct(F.count("*").alias("documents"), F.sum("size").alias("bytes"), digest)
+    planned = plan.groupBy("shard").agg(totals.alias("planned"))
+    compared = planned.join(found.groupBy("shard").agg(totals.alias("found")), "shard", "full")
+    return compared.withColumn("is_whole", F.col("planned").eqNullSafe(F.col("found")))
+
+
 def deal_equal_groups(heap: Heap, size: int, count: int) -> Counter[int]:
     """Give ``count`` groups of one size to a heap of ``(load, shard)``, and return how many each shard took.
 
@@ -82,6 +91,11 @@ def deal_equal_groups(heap: Heap, size: int, count: int) -> Counter[int]:
     return taken
 
 
+def _measures() -> list[Column]:
+    text = text_or_empty()
+    return [(F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")]
+
+
 def _scheduled(groups: DataFrame, shards: int) -> DataFrame:
     """Each ``group``'s ``shard``."""
     sizes = groups.groupBy("load").count().repartition(1).sortWithinPartitions(F.desc("load"))
