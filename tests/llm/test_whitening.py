@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import sample_rows, with_clashing_columns
 from yieldmap.llm.bidiagonal import dqds, singular_directions
 from yieldmap.llm.queries import whitened_embeddings
-from yieldmap.llm.whitening import fit_whitening, identity_error, whitened
+from yieldmap.llm.whitening import Whitening, fit_whitening, identity_error, whitened
 
 UNUSABLE = [None, [], [1.0, None, 2.0], [math.nan, 0.0, 0.0], [0.0, -math.inf, 0.0], [1.0, 2.0]]
 
@@ -96,6 +96,14 @@ def test_without_variance_there_is_no_component(spark, vectors):
     assert (model.components, identity_error(embeddings, model)) == (0, 0)
 
 
+@pytest.mark.parametrize("rows", [0, 1, 30])
+def test_a_saved_model_comes_back_to_the_bit(spark, tmp_path, rows):
+    model = fit_whitening(embeddings_of(spark, np.random.default_rng(4).normal(size=(rows, 5)).tolist()), components=3)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = Whitening.load(spark, str(tmp_path / "model"))
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(model).items())
+
+
 def assert_matches_eigenvectors(found, rows):
     finite = [row for row in rows if row["embedding"] and np.isfinite(np.array(row["embedding"], float)).all()]
     fixed = {row["vec_id"]: np.floor(256 * np.array(row["embedding"])).astype(np.int64) for row in finite}

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmap.llm.batches import lists_of
@@ -46,6 +46,18 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances[: self.components] / self.variances.sum()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, to the bit, as a new Parquet table, so that later vectors can be whitened alike."""
+        model = (self.count, self.mean.tolist(), self.variances.tolist(), self.directions.T.tolist())
+        schema = "count long, mean array<double>, variances array<double>, components array<array<double>>"
+        spark.createDataFrame([model], schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        count, mean, variances, components = spark.read.parquet(path).first()
+        directions = np.array(components).reshape(len(components), len(mean)).T
+        return cls(count, np.array(mean), np.array(variances), np.ascontiguousarray(directions))
+
 
 def is_finite_vector(vector: Column) -> Column:
     """Whether the vector is not null and holds only finite numbers."""
