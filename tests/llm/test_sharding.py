@@ -61,6 +61,14 @@ def test_odd_texts_and_a_group_that_outweighs_a_shard(spark, many_partitions):
     assert plans[0] == plans[1]
 
 
+@pytest.mark.parametrize("shards", [3, 700, 300_000])
+def test_quotas_may_span_pages_and_a_page_may_hold_many(spark, shards):
+    texts = [f"{n:04d}" + "." * (n % 50 == 0) * (n % 7) for n in range(1500)]
+    plan = by_id(plan_shards(documents_of(spark, texts), shards))
+    # Shards beyond the number of groups stay empty.
+    assert_is_scheduled(plan, dict(enumerate(texts)), min(shards, len(texts)))
+
+
 def test_the_sample_documents(spark, data_dir):
     plan = by_id(balanced_shards(spark, data_dir))
     assert_is_scheduled(plan, {row["doc_id"]: row["text"] for row in sample_rows(data_dir, "documents")}, 16)

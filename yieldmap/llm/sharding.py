@@ -3,8 +3,9 @@
 This is longest-processing-time scheduling (Graham, 1969): the groups, largest first, each go to the shard
 that has least so far. Groups of one size are interchangeable, so the heap need not see them. It is streamed one
 row per different size, of which there are at most the square root of twice the total, and says how many such
-groups each shard gets. The groups then find their shard by their rank within their size. The loads are exactly
-those of scheduling the groups one by one.
+groups each shard gets. These quotas are cut into pages of ranks, and a group finds its shard on the page of its
+rank within its size, at a cost that does not grow with the number of shards. The loads are exactly those of
+scheduling the groups one by one.
 """
 
 import heapq
@@ -19,11 +20,16 @@ from pyspark.sql import functions as F
 
 from yieldmap.llm.corpus import one_row_per_id, text_or_empty
 from yieldmap.llm.scaling import look_up, with_total_before
-from yieldmap.operators.joins import attach, broadcast_if_small
+from yieldmap.operators.joins import broadcast_if_small
 from yieldmap.workspace import stored
 
 Heap = list[tuple[int, int]]
 
+_RANKS_PER_PAGE = 256
+_QUOTAS_PER_BATCH = 1 << 18
+_QUOTA = pa.struct({"shard": pa.int32(), "first": pa.int64(), "last": pa.int64()})
+_QUOTAS = "load long, quotas array<struct<shard: int, first: long, last: long>>"
+
 
 def plan_shards(documents: DataFrame, shards: int, together: Column | None = None) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, the document's place in its shard from 0.
@@ -99,19 +105,32 @@ def _measures() -> list[Column]:
 def _scheduled(groups: DataFrame, shards: int) -> DataFrame:
     """Each ``group``'s ``shard``."""
     sizes = groups.groupBy("load").count().repartition(1).sortWithinPartitions(F.desc("load"))
-    quotas = sizes.mapInArrow(partial(_quotas, shards=shards), "load long, takers array<int>, ends array<long>")
-    ranked = with_total_before(groups, F.lit(1), ["load"], ["group"])
-    passed = F.size(F.filter("ends", lambda end: end <= F.col("total_before")))
-    served = attach(ranked, broadcast_if_small(stored(quotas, "quotas")), ["load"])
-    return served.select("group", F.get("takers", passed).alias("shard"))
+    pages = stored(_paged(sizes.mapInArrow(partial(_quotas, shards=shards), _QUOTAS)), "quotas")
+    ranked, rank = with_total_before(groups, F.lit(1), ["load"], ["group"]), F.col("total_before")
+    served = ranked.withColumn("page", _page_of(rank)).join(broadcast_if_small(pages), ["load", "page"])
+    not_passed = F.filter("quotas", lambda quota: quota["last"] >= rank)
+    return served.select("group", F.get(not_passed, 0)["shard"].alias("shard"))
+
+
+def _paged(quotas: DataFrame) -> DataFrame:
+    """Per ``load`` and ``page``, the ``quotas`` that hold any of its ranks, in order."""
+    each = quotas.select("load", F.inline("quotas")).repartition("load", "shard")
+    on_pages = each.withColumn("page", F.explode(F.sequence(_page_of(F.col("first")), _page_of(F.col("last")))))
+    return on_pages.groupBy("load", "page").agg(F.sort_array(F.collect_list(F.struct("last", "shard"))).alias("quotas"))
+
+
+def _page_of(rank: Column) -> Column:
+    return F.floor(rank / _RANKS_PER_PAGE)
 
 
 def _quotas(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Per size, the shards that take such groups and the rank at which each one's share ends."""
-    heap = [(0, shard) for shard in range(shards)]
-    for batch in batches:
-        runs = zip(batch["load"].to_pylist(), batch["count"].to_pylist(), strict=True)
-        dealt = [deal_equal_groups(heap, size, count) for size, count in runs]
-        takers = pa.array([list(taken) for taken in dealt], pa.list_(pa.int32()))
-        ends = pa.array([list(accumulate(taken.values())) for taken in dealt], pa.list_(pa.int64()))
-        yield pa.record_batch({"load": batch["load"], "takers": takers, "ends": ends})
+    """Per size, each shard that takes such groups, with the ``first`` and ``last`` rank of its share."""
+    heap, at_once = [(0, shard) for shard in range(shards)], max(1, _QUOTAS_PER_BATCH // shards)
+    for sizes in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
+        runs = zip(sizes["load"].to_pylist(), sizes["count"].to_pylist(), strict=True)
+        quotas = [_as_ranks(deal_equal_groups(heap, size, count)) for size, count in runs]
+        yield pa.record_batch({"load": sizes["load"], "quotas": pa.array(quotas, pa.list_(_QUOTA))})
+
+
+def _as_ranks(taken: Counter[int]) -> list[tuple[int, int, int]]:
+    return [(shard, end - taken[shard], end - 1) for shard, end in zip(taken, accumulate(taken.values()), strict=True)]
