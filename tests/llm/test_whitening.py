@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import sample_rows, with_clashing_columns
+from yieldmap.llm import whitening
 from yieldmap.llm.bidiagonal import dqds, singular_directions
 from yieldmap.llm.queries import whitened_embeddings
 from yieldmap.llm.whitening import Whitening, fit_whitening, identity_error, whitened
@@ -79,6 +80,20 @@ def test_directions_too_weak_for_a_covariance_matrix_are_whitened(spark, partiti
     assert identity_error(embeddings_of(spark, (2 * vectors - 5).tolist()), model) == pytest.approx(3, abs=1e-4)
 
 
+def test_factors_too_large_to_merge_at_once_are_merged_in_pairs(spark, monkeypatch):
+    merge = whitening._merge_factors
+
+    def merge_a_pair(factors):
+        assert len(factors) <= 2 * len(factors["row"][0])
+        return merge(factors)
+
+    monkeypatch.setattr(whitening, "_NUMBERS_PER_MERGE", 1)
+    monkeypatch.setattr(whitening, "_merge_factors", merge_a_pair)
+    vectors = np.random.default_rng(5).normal(size=(90, 4))
+    model = fit_whitening(embeddings_of(spark, vectors.tolist(), partitions=5))
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[::-1], rel=1e-12)
+
+
 def test_odd_vectors_are_left_out_and_tied_directions_are_orthogonal(spark):
     corners = [[x, y, 0.1] for x in (-1.0, 1.0) for y in (-1.0, 1.0)] * 3
     embeddings = embeddings_of(spark, corners + UNUSABLE)

@@ -21,7 +21,8 @@ from yieldmap.llm.bidiagonal import singular_directions
 from yieldmap.workspace import stored
 
 _NUMBERS_PER_BLOCK = 1 << 18
-_FACTORS_PER_MERGE = 16
+# A task merges as many factors as fit into so many numbers, but at least two and at most sixteen.
+_NUMBERS_PER_MERGE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -131,12 +132,12 @@ def _triangular_factor(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
     """
     factors = vectors.mapInArrow(partial(_reduce_blocks, centre=centre), "row array<double>")
     factors = stored(factors.withColumn("part", F.spark_partition_id()), "factors")
-    last_part = factors.agg(F.max("part")).first()[0]
+    last_part, width = factors.agg(F.max("part")).first()[0], len(centre) + 1
+    per_merge = min(max(_NUMBERS_PER_MERGE // width**2, 2), 16)
     while last_part:
-        merged = factors.withColumn("part", F.floor(F.col("part") / _FACTORS_PER_MERGE)).groupBy("part")
+        merged = factors.withColumn("part", F.floor(F.col("part") / per_merge)).groupBy("part")
         factors = merged.applyInArrow(_merge_factors, "row array<double>, part long")
-        last_part //= _FACTORS_PER_MERGE
-    width = len(centre) + 1
+        last_part //= per_merge
     return np.linalg.qr(np.vstack([_matrix(factors.toArrow()["row"], width), np.zeros((width, width))]), mode="r")
 
 
