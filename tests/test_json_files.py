@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+import textwrap
 from pathlib import Path
 
 import pytest
@@ -89,6 +90,64 @@ def test_layouts_are_told_by_content_and_nothing_broken_vanishes(spark, tmp_path
     assert found["packed.gz"] == [(1, '{"a":1}'), (2, "7")]
 
 
+def lined_up(documents, broken):
+    """Per layout, its file and the values in it, of which those in ``broken`` stop after that share of their text."""
+
+    def written(indent, margin):
+        texts = [textwrap.indent(json.dumps(document, indent=indent), margin) for document in documents]
+        for place, share in broken.items():
+            kept = len(margin) + int(share * (len(texts[place].strip()) - 1))
+            texts[place] = texts[place][:kept].rstrip(",\n ")
+        return texts, [text.strip() for text in texts]
+
+    by_line, indented, flush = written(None, ""), written(2, "  "), written(4, "")
+    return {
+        "by line": ("[\n" + ",\n".join(by_line[0]) + "\n]\n", by_line[1]),
+        "by line, with returns": ("[\r\n" + ",\r\n".join(by_line[0]) + "\r\n]", by_line[1]),
+        "indented": ("\n[\n" + ",\n".join(indented[0]) + "\n]", indented[1]),
+        "objects": ("\n".join(flush[0]) + "\n", flush[1]),
+    }
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 1 << 20])
+def test_a_broken_value_costs_only_itself_where_values_start_lines(spark, tmp_path, settings, monkeypatch, chunk_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": "40k", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(json_files, "CHUNK_BYTES", chunk_bytes)
+    pick, expected = random.Random(chunk_bytes), {}
+    for case, places in enumerate([[0], [7], [7, 8], [3, 12], [19], range(1, 20, 2)]):
+        documents = [{"n": n, "rooms": [{"more": awkward_value(pick)}]} for n in range(20)]
+        for name, (text, values) in lined_up(documents, {place: pick.uniform(0.3, 1) for place in places}).items():
+            (tmp_path / f"{case}-{name}".replace(" ", "-")).write_bytes(text.encode())
+            expected[f"{case}-{name}".replace(" ", "-")] = list(enumerate(values, start=1))
+    assert by_file(read_json_values(spark, str(tmp_path))) == expected
+
+
+def test_margins_are_trusted_only_in_damaged_files_that_keep_them(spark, tmp_path):
+    files = {
+        '[\n{"a":"torn},\n{"a":2},\n{"a":torn"},\n7\n]': ['{"a":"torn}', '{"a":2}', '{"a":torn"}', "7"],
+        '[\n{"a":"torn},\n{"a":2},\n{"a":': ["[", '{"a":"torn}', '{"a":2}', '{"a":'],
+        '[\n junk: [,\n {"a":2}\n]': ["junk: [", '{"a":2}'],
+        '{\n "a": "torn\n}{\n "a": 2\n}': ['{\n "a": "torn\n}', '{\n "a": 2\n}'],
+        '[\n{"a":1},{"a":2},\n{"a":': ["[", '{"a":1}', '{"a":2}', '{"a":'],
+        '[\n{\n"a":[\n{"b":1}\n]\n},\n{"a":\n]': ["[", '{\n"a":[\n{"b":1}\n]\n}', '{"a":\n]'],
+    }
+    for number, text in enumerate(files):
+        (tmp_path / str(number)).write_text(text)
+    found = by_file(read_json_values(spark, str(tmp_path)))
+    assert {text: [value for _, value in found[str(number)]] for number, text in enumerate(files)} == files
+
+
+def test_a_large_array_with_an_early_fault_is_still_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "128k"})
+    documents = [{"n": n, "note": "}, {"} for n in range(1, 20_001)]
+    (tmp_path / "large.json").write_text(lined_up(documents, {2: 0.9})["by line"][0])
+    values = read_json_values(spark, str(tmp_path))
+    per_task = [row["count"] for row in values.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 10_000
+    number = F.try_variant_get(F.try_parse_json("value"), "$.n", "long")
+    assert [row.value_no for row in values.where(~number.eqNullSafe(F.col("value_no"))).collect()] == [3]
+
+
 def test_a_wrapped_list_is_opened_and_its_frame_kept(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(json_files, "CHUNK_BYTES", 1)
     (tmp_path / "page").write_text('{"meta": {"tags": [1, 2]}, "items": [{"a": [3]}, "]"], "next": "[{"}')

@@ -7,12 +7,15 @@ Whether a comma separates two values depends on everything before it in its file
    brackets, both if it starts outside a string and if it starts inside one.
 2. Running sums over these summaries, one small row per chunk, give the state in which each chunk starts.
 3. Each chunk is cut by itself. Only the values that straddle chunks are shuffled, to be put together.
+
+One lost quote or bracket makes every later state wrong, and the rest of its file would become a single value. The
+sums show such damage. If the file's values start their lines, it is then cut at their margin, which needs no state.
 """
 
 import json
 import re
 from collections.abc import Callable, Iterator
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +41,13 @@ _IS_PUNCTUATION = np.isin(np.arange(256), list(b'{}[],"'))
 # A line break with no punctuation on either side, which no single JSON text can hold.
 _BARE_BREAK = rb"\n(?<=[^\n\[{,:]\n)\n*"
 _INDENTED_START = r'^(\[[ \t\r]*\n|\{[ \t\r]*\n[ \t]+")'
+# The margin of an array's first value, unless its members keep the same one and so could be taken for values.
+_FIRST_MARGIN = r"^\[\s*\n([ \t]*)(?![{\[][ \t\r]*\n\1\S)\S"
 _CHUNK = ["source_file", "range_start", "serial"]
 _SUMMARIES = (
-    "source_file string, range_start long, serial long, data binary, start string, "
-    "quotes long, steps_outside long, steps_inside long, has_bare_break boolean, ends_with_bare_break boolean"
+    "source_file string, range_start long, serial long, data binary, start string, closes_file boolean, "
+    "quotes long, steps_outside long, steps_inside long, torn_outside boolean, torn_inside boolean, "
+    "has_bare_break boolean, ends_with_bare_break boolean"
 )
 _PARTS = "source_file string, chunk_no long, part_no long, value_no long, is_seam boolean, data binary"
 
@@ -67,7 +73,8 @@ def read_json_values(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Each file's values, numbered by ``value_no`` from 1, whatever its layout.
 
     If an array is cut off, or text follows it, its whole values still load. What is wrong around them comes as one
-    more value, without a number.
+    more value, without a number. A broken value costs only itself, provided that every value starts a line; in an
+    array on one line, nothing says where it ends, and it takes all later ones with it.
     """
     values, frames = split_json_files(spark, paths)
     faults = frames.where(F.col("frame") != EMPTY_LIST).withColumnRenamed("frame", "value")
@@ -99,7 +106,10 @@ def split_json_files(spark: SparkSession, paths: str | list[str], unwrap: bool =
 
 
 def _starting_states(chunks: DataFrame, unwrap: bool) -> DataFrame:
-    """Per chunk: its ``chunk_no``, whether it starts ``in_string`` and at what ``depth``, and its file's ``layout``."""
+    """Per chunk: its ``chunk_no``, whether it starts ``in_string`` and at what ``depth``, and its file's ``layout``.
+
+    A damaged file has a ``margin``, if its values keep one.
+    """
     in_order = Window.partitionBy("source_file").orderBy("range_start", "serial")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,6 +119,7 @@ def _starting_states(chunks: DataFrame, unwrap: bool) -> DataFrame:
             "chunk_no": F.row_number().over(in_order),
             "in_string": (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1,
             "start": F.first(F.nullif("start", F.lit("")), ignorenulls=True).over(whole_file),
+            "second_start": F.nth_value("start", 2).over(whole_file),
             "is_one_text": ~F.max(F.col("has_bare_break") | F.col("ends_with_bare_break") & continues).over(whole_file),
         }
     )
@@ -122,7 +133,18 @@ def _starting_states(chunks: DataFrame, unwrap: bool) -> DataFrame:
         .otherwise("lines")
     )
     depth = F.sum(steps).over(so_far) - steps
-    return scanned.select(*_CHUNK, "chunk_no", "in_string", depth.alias("depth"), layout.alias("layout"))
+    is_torn = F.when(F.col("in_string"), F.col("torn_inside")).otherwise(F.col("torn_outside"))
+    is_unbalanced = (F.sum(steps).over(whole_file) != 0) & F.last("closes_file").over(whole_file)
+    margin = F.when(F.max(is_torn).over(whole_file) | is_unbalanced, _margin(start, F.col("second_start")))
+    state = {"depth": depth, "layout": layout, "margin": margin}
+    return scanned.withColumns(state).select(*_CHUNK, "chunk_no", "in_string", *state)
+
+
+def _margin(start: Column, second_start: Column) -> Column:
+    """The white space before each of a file's values, or null if they do not start lines."""
+    opening = F.when(start.contains("{"), start).otherwise(F.concat(start, second_start))
+    in_array = F.when(opening.rlike(_FIRST_MARGIN), F.regexp_extract(opening, _FIRST_MARGIN, 1))
+    return F.when(start.startswith("["), in_array).when(start.rlike(_INDENTED_START), "")
 
 
 def _numbered_through_files(parts: DataFrame) -> DataFrame:
@@ -155,13 +177,18 @@ def _summarised_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _summary(data: bytes) -> dict:
-    _, marks, flipped = _punctuation(data)
-    squeezed = data.translate(None, b" \t\r")
+    """A string is ``torn`` if a line ends in it, which JSON does not allow."""
+    places, marks, flipped = _punctuation(data)
+    quotes, squeezed = places[marks == ord('"')], data.translate(None, b" \t\r")
+    flipped_at_breaks = np.searchsorted(quotes, _line_breaks(data)) % 2 == 1
     return {
         "start": data.lstrip()[:80].decode(errors="replace"),
-        "quotes": np.count_nonzero(marks == ord('"')),
+        "closes_file": data.rstrip().endswith((b"\n]", b"\n}")),
+        "quotes": len(quotes),
         "steps_outside": _STEPS[marks[~flipped]].sum(),
         "steps_inside": _STEPS[marks[flipped]].sum(),
+        "torn_outside": bool(flipped_at_breaks.any()),
+        "torn_inside": not flipped_at_breaks.all(),
         "has_bare_break": bool(re.search(_BARE_BREAK + rb"[^\n\]},:]", squeezed)),
         "ends_with_bare_break": bool(re.search(_BARE_BREAK + rb"\Z", squeezed)),
     }
@@ -174,11 +201,18 @@ def _punctuation(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, plain[places], np.cumsum(plain[places] == ord('"')) % 2 == 1
 
 
+def _line_breaks(data: bytes) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
+
+
 def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each chunk's parts. The first continues an earlier chunk's last, and only values have a ``value_no``."""
     for chunk in (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch))):
         data = b"\n" * (chunk["chunk_no"] == 1) + chunk["data"]
-        ends, starts, is_value = _cuts(data, chunk["layout"], chunk["in_string"], chunk["depth"])
+        if chunk["margin"] is None:
+            ends, starts, is_value = _cuts(data, chunk["layout"], chunk["in_string"], chunk["depth"])
+        else:
+            ends, starts, is_value = _cuts_at_margin(data, chunk["layout"], chunk["margin"], chunk["chunk_no"] == 1)
         parts = [data[start:end] for start, end in zip([0, *starts.tolist()], [*ends.tolist(), None], strict=True)]
         is_seam = np.isin(np.arange(len(parts)), [0, len(parts) - 1])
         counts = is_seam | np.array([bool(part) and not part.isspace() for part in parts])
@@ -211,7 +245,7 @@ def _elements(page: str) -> list[bytes] | None:
 def _cuts(data: bytes, layout: str, in_string: bool, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """At each cut: where the part before it ends, where the next starts, and whether that one is a value."""
     if layout == "lines":
-        breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
+        breaks = _line_breaks(data)
         return breaks, breaks + 1, np.ones(len(breaks), bool)
     places, marks, flipped = _punctuation(data)
     places, marks = places[flipped == in_string], marks[flipped == in_string]
@@ -225,3 +259,13 @@ def _cuts(data: bytes, layout: str, in_string: bool, depth: int) -> tuple[np.nda
     closes = (marks == ord("]")) & (after == level - _IN_LIST)
     is_cut = opens | separates | closes
     return (places + opens)[is_cut], (places + ~closes)[is_cut], ~closes[is_cut]
+
+
+def _cuts_at_margin(data: bytes, layout: str, margin: str, is_first: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_cuts``, by the lines alone. The end of a chunk stands for the brace with which the next one starts."""
+    next_value = rb"\n%b(?:(?=[^\s\]}]|\Z)|\}(?=\{|\Z))" % margin.encode()
+    pattern = re.compile(rb"\n(?=(?P<closing>\])\s*\Z)|" + next_value if layout == "array" else next_value)
+    cuts = list(pattern.finditer(data, data.index(b"[") if is_first and layout == "array" else 0))
+    starts = [0, *(cut.end() for cut in cuts)]
+    ends = [start + len(data[start:end].rstrip().removesuffix(b",")) for start, end in pairwise(starts)]
+    return np.array(ends, int), np.array(starts[1:], int), np.array([cut.lastgroup is None for cut in cuts], bool)
