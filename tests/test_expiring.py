@@ -1,5 +1,6 @@
 """Adverts that fall silent, late records, and the state that it takes to tell."""
 
+import re
 import time
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import frame, record
 from tests.comparing import assert_same_rows, rows_of
 from yieldmap.streaming.expiring import AdvertExpiry
-from yieldmap.streaming.replays import replay
+from yieldmap.streaming.replays import replay, weekly_deliveries
 from yieldmap.streaming.topic import read_topic
 
 HOUR, MILLISECOND = 1 / 24, 1 / 86_400_000
@@ -76,3 +77,28 @@ def test_expiries_are_appended_while_the_streams_run(spark, tmp_path):
     finally:
         for query in spark.streams.active:
             query.stop()
+
+
+def test_the_timers_make_no_python_call_per_advert(spark, tmp_path):
+    job = AdvertExpiry(spark, str(tmp_path))
+    timers = job.timers.rows(job._sightings())
+    assert not re.search("Python|Pandas|Arrow", timers._jdf.queryExecution().analyzed().toString())
+
+
+def test_spells_before_1970_and_a_microsecond_from_the_cutoff(spark, tmp_path):
+    records = [
+        record(1, b"old", b"x", -30_000),
+        record(2, b"old", b"x", -29_993),
+        record(3, b"just over", b"x", 3 - HOUR - MILLISECOND / 1000),
+        record(4, b"not over", b"x", 3 - HOUR),
+        record(5, b"clock", None, 10),
+    ]
+    found = replay(AdvertExpiry(spark, str(tmp_path)), [frame(spark, records, "rental_topic")])
+    assert_same_rows(found.select("msg_offset", "status").collect(), [(2, "expired"), (3, "expired"), (4, "live")])
+
+
+def test_a_record_arrives_in_the_latest_week_of_its_partition_so_far(spark):
+    days = [(0, 0), (14, 0), (7, 0), (0, 0), (21, 0), (0, 1), (7, 1)]
+    records = [record(offset, b"a", b"x", day, partition) for offset, (day, partition) in enumerate(days)]
+    weeks = weekly_deliveries(frame(spark, records, "rental_topic"))
+    assert [sorted(row.msg_offset for row in week.collect()) for week in weeks] == [[0, 5], [6], [1, 2, 3], [4]]

@@ -1,23 +1,21 @@
 """Expiring the adverts that fall silent, in a stream that remembers only recent ones.
 
-Two streams work in a chain. Spark's watermark would drop late records without a trace, and a stateful function
-would get all of a busy advert's records in one task. So the first stream, in the JVM, sets the late records aside
-and reduces the others to a sighting or two per advert. The second keeps each advert's open spell in the state
-store, with an event-time timer that reports and forgets it once the watermark has passed its end. Sightings that
-it has read are needed no more, but for the last batch's, and may be expired.
+Two streams work in a chain. Spark's watermark would drop late records without a trace, and a session window
+would get all of a busy advert's records in one task. So the first stream sets the late records aside and reduces
+the others to a sighting or two per advert. The second keeps each advert's open spell in the state store, as a
+session window that is reported and forgotten once the watermark has passed its end. Sightings that it has read
+are needed no more, but for the last batch's, and may be expired.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from typing import Any, NamedTuple
+from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from yieldmap.sources.folders import hand_over, small_file_text, write_small_file
 from yieldmap.sources.incremental import IncrementalTable
@@ -29,44 +27,33 @@ GRACE = timedelta(hours=1)
 
 _MICROSECOND = timedelta(microseconds=1)
 _SPELL = "first_us long, last_us long, topic string, msg_partition int, msg_offset long, is_withdrawn boolean"
-
-
-class _Spell(NamedTuple):
-    """Records of one advert without a long silence between them: when the first was sent, and the last one."""
-
-    first_us: int
-    last_us: int
-    topic: str
-    msg_partition: int
-    msg_offset: int
-    is_withdrawn: bool
+# The timers' clock runs 2,000 years ahead, since the watermark starts in 1970 and Spark drops what is not after it.
+# One microsecond more keeps a spell open while the watermark is exactly at its end.
+_CLOCK_LEAD_US = timedelta(days=730_485) // _MICROSECOND + 1
 
 
 class ExpiryTimers(AppendJob):
-    """Joins sightings into spells, and appends the last record of each spell that has run out."""
+    """Joins sightings into spells without a long silence, and appends the last record of each that has run out."""
 
     def __init__(self, spark: SparkSession, folder: str, silence: timedelta, grace: timedelta) -> None:
         super().__init__(spark, folder)
         self._silence_us, self._grace_us = silence // _MICROSECOND, grace // _MICROSECOND
 
     def rows(self, records: DataFrame) -> DataFrame:
-        silence_us, schema = self._silence_us, f"msg_key binary, {_SPELL}"
-
-        def track(key: tuple, sightings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            return _track(key, sightings, state, silence_us)
-
-        # The watermark starts in 1970, and Spark drops what is not after it.
-        clocked = records.withColumn("clock", F.timestamp_micros(F.greatest("last_us", F.lit(1000))))
-        adverts = clocked.withWatermark("clock", f"{self._grace_us} microseconds").groupBy("msg_key")
-        ended = adverts.applyInPandasWithState(
-            track, schema, f"spells array<struct<{_SPELL}>>", "append", GroupStateTimeout.EventTimeTimeout
+        moments = records.withColumn("sent_us", F.explode(F.array_distinct(F.array("first_us", "last_us"))))
+        clocked = moments.withColumn("clock", F.timestamp_micros(F.col("sent_us") + _CLOCK_LEAD_US))
+        spells = clocked.withWatermark("clock", f"{self._grace_us} microseconds").groupBy(
+            "msg_key", F.session_window("clock", f"{self._silence_us} microseconds")
         )
-        return self._described(ended, "expired")
+        ended = spells.agg(F.max(F.struct("last_us", *RECORD_ID, "is_withdrawn")).alias("last"))
+        return self._described(ended.select("msg_key", "last.*").where(~F.col("is_withdrawn")), "expired")
 
     def remembered(self) -> DataFrame:
         """What the state store holds: each advert's ``msg_key`` and its open ``spells``, oldest first."""
-        state = self.spark.read.format("statestore").load(self.checkpoint_path)
-        return state.select("key.msg_key", "value.groupState.spells")
+        state = self.spark.read.format("statestore").load(self.checkpoint_path).select("value.*")
+        first_us = F.unix_micros("session_window.start") - _CLOCK_LEAD_US
+        spells = state.select("msg_key", F.struct(first_us.alias("first_us"), "max.*").alias("spell"))
+        return spells.groupBy("msg_key").agg(F.sort_array(F.collect_list("spell")).alias("spells"))
 
     def live(self) -> DataFrame:
         """The last record of each advert that has neither expired nor been withdrawn."""
@@ -160,28 +147,3 @@ class AdvertExpiry(StreamJob):
 def _with_status(records: DataFrame, status: str, expires_at: Column) -> DataFrame:
     described = records.withColumns({"status": F.lit(status), "expires_at": expires_at})
     return described.select(*RECORD_ID, advert_key(), "status", "msg_time", "expires_at")
-
-
-def _track(key: tuple, sightings: Iterator[pd.DataFrame], state: GroupState, silence_us: int) -> Iterator[pd.DataFrame]:
-    """Called for an advert with new sightings, and for one whose timer has gone off."""
-    seen = [_Spell(*spell) for spell in state.get[0]] if state.exists else []
-    for frame in sightings:
-        seen += map(_Spell, *(frame[name].tolist() for name in _Spell._fields))
-    spells = []
-    for spell in sorted(seen):
-        if spells and spell.first_us <= spells[-1].last_us + silence_us:
-            spells[-1] = _Spell(spells[-1].first_us, *max(spells[-1][1:], spell[1:]))
-        else:
-            spells.append(spell)
-
-    def end_ms(spell: _Spell) -> int:
-        return (spell.last_us + silence_us) // 1000
-
-    ended = [spell for spell in spells if end_ms(spell) < state.getCurrentWatermarkMs()]
-    if still_open := spells[len(ended) :]:
-        state.update(([tuple(spell) for spell in still_open],))
-        state.setTimeoutTimestamp(max(end_ms(still_open[0]), 1))
-    else:
-        state.remove()
-    if expired := [(key[0], *spell) for spell in ended if not spell.is_withdrawn]:
-        yield pd.DataFrame(expired, columns=["msg_key", *_Spell._fields])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from yieldmap.functions.documents import is_json_object, literals_in, utf8_text
 from yieldmap.functions.evaluation import let
 from yieldmap.functions.times import utc_day
-from yieldmap.operators.sequences import RANGE, in_ranges, with_running_max
+from yieldmap.operators.joins import attach, broadcast_if_small
 from yieldmap.sources.nested import leaves_of, with_leaf_values
 from yieldmap.sources.paths import DOUBLE, document_paths, dotted_names, schema_of, shape_of, type_name
 from yieldmap.sources.tables import read_table
@@ -44,12 +44,17 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
 
 
 def weekly_deliveries(records: DataFrame) -> list[DataFrame]:
-    """The records by the UTC week of their arrival: that of the latest time of sending so far in their partition."""
-    partition = ["topic", "msg_partition"]
-    ranged = in_ranges(records, partition, ["msg_offset"])
-    scanned = with_running_max(ranged, partition, ["msg_offset"], F.col(RANGE), {"latest": "msg_time"})
-    week = F.trunc(utc_day(F.greatest("msg_time", "latest")), "week").alias("week")
-    dated = stored(scanned.select(*records.columns, week), "arrivals")
+    """The records by the UTC week of their arrival: that of the latest time of sending so far in their partition.
+
+    The first offset of each week in a partition settles that, so the payloads are not sorted.
+    """
+    partition, sent_in = ["topic", "msg_partition"], F.trunc(utc_day(F.col("msg_time")), "week")
+    firsts = records.groupBy(*partition, sent_in.alias("week")).agg(F.min("msg_offset").alias("first_offset"))
+    starts = firsts.groupBy(*partition).agg(F.collect_list(F.struct("week", "first_offset")).alias("starts"))
+    begun = F.filter("starts", lambda start: start["first_offset"] <= F.col("msg_offset"))
+    placed = attach(records, broadcast_if_small(materialise(starts)), partition)
+    week = F.greatest(sent_in, F.array_max(begun["week"])).alias("week")
+    dated = stored(placed.select(*records.columns, week), "arrivals")
     weeks = sorted(row.week for row in dated.select("week").distinct().collect())
     return [dated.where(F.col("week") == week).drop("week") for week in weeks] or [records]
 
