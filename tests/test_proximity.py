@@ -72,6 +72,19 @@ def test_nearest_sites_are_the_true_nearest(spark, request, points, crowded):
     assert_same_rows(found.select("id", "place", "site", "distance_m").collect(), expected)
 
 
+def test_few_pairs_are_ranked_however_many_sites_lie_within_the_radius(spark, monkeypatch):
+    pick, ranked, top_k_per_group = random.Random(8), [], proximity.top_k_per_group
+    town = [(n, "a", 52 + pick.uniform(0, 0.005), 4 + pick.uniform(0, 0.008)) for n in range(500)]
+    monkeypatch.setattr(
+        proximity, "top_k_per_group", lambda pairs, *rest: ranked.append(pairs.count()) or top_k_per_group(pairs, *rest)
+    )
+    origins = frame(spark, town, SITES)
+    found = proximity.nearest_sites(origins, origins.withColumnRenamed("id", "site"), 250.0, "site", 3, ["kind"])
+    expected = [(point[0], site) for point in town for _, site in within(town, point, 250.0)[:3]]
+    assert_same_rows(found.select("id", "site").collect(), expected)
+    assert ranked[0] <= 4 * len(expected)
+
+
 def test_a_long_radius_is_measured_along_the_surface(spark):
     sites = [(1, "a", 0.0, 8.99), (2, "a", 0.0, 8.995)]
     assert distance_m(0, 0, 0, 8.99) < 1e6 < distance_m(0, 0, 0, 8.995)

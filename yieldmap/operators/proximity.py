@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmap.functions.earth import chord_m, great_circle_m, position_m
+from yieldmap.operators.joins import broadcast_if_small
 from yieldmap.operators.ranking import top_k_per_group
 from yieldmap.workspace import materialise
 
@@ -27,6 +28,8 @@ _DIVISIONS_PER_AXIS = 4
 _SMALLEST_CUBE_M = 1e-6
 _TOP_CUBE_CAPACITY = 512
 _INNER_CUBE_CAPACITY = 64
+# Around an origin, each with half the area of the one before.
+_RINGS = 8
 # Far more than the rounding error of a position.
 _SLACK_M = 1e-4
 
@@ -80,7 +83,7 @@ def nearest_sites(
         limited = counted.withColumn("_limit", enough.over(Window.partitionBy(*origins.columns)))
         return limited.where(F.col("_limit").isNull() | (F.col("_nearest") <= F.col("_limit") + _SLACK_M))
 
-    pairs, _ = _search(origins, sites, radius_m, keys, {}, may_hold_nearest)
+    pairs, _ = _search(origins, sites, radius_m, keys, {}, may_hold_nearest, k)
     site_columns = [name for name in sites.columns if name not in ("lat", "lon", *keys)]
     candidates = pairs.select(*origins.columns, *site_columns, "distance_m")
     return top_k_per_group(candidates, origins.columns, ["distance_m", tiebreak], k, "place")
@@ -93,8 +96,12 @@ def _search(
     keys: Sequence[str],
     summaries: Summaries,
     to_look_into: Callable[[DataFrame], DataFrame],
+    k: int | None = None,
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """The origin-site pairs of all uncrowded cubes, and per depth the origin-box pairs within reach."""
+    """The origin-site pairs of all uncrowded cubes, and per depth the origin-box pairs within reach.
+
+    With ``k``, pairs may be left out where the origin has that many nearer sites.
+    """
     reach = chord_m(radius_m) + _SLACK_M
     side = max(2 * reach, _MIN_CUBE_M)
     capacity = _TOP_CUBE_CAPACITY
@@ -103,46 +110,81 @@ def _search(
     sites = materialise(_placed_sites(sites).withColumn("_cube", _cube_of_site(side)))
 
     pairs, boxes = [], []
+
+    def paired(uncrowded: DataFrame) -> DataFrame:
+        # Below the top cubes, the boxes have narrowed the search already.
+        if k is None or boxes:
+            return _pairs(probes, uncrowded, cube_key, radius_m)
+        narrowed = _with_own_reach(origins, uncrowded, cube_key, reach, side, k)
+        found = _pairs(_probes(narrowed, F.col("_reach"), side), uncrowded, cube_key, radius_m)
+        return found.where(_straight_line() <= F.col("_reach")).drop("_reach")
+
     while side > _SMALLEST_CUBE_M:
         crowded = sites.groupBy(*cube_key).count().where(F.col("count") > capacity).drop("count")
         if crowded.isEmpty():
             break
-        crowded = materialise(crowded)
-        pairs.append(_pairs(probes, sites.join(crowded, cube_key, "left_anti"), cube_key, radius_m))
+        crowded = broadcast_if_small(materialise(crowded))
+        pairs.append(paired(sites.join(crowded, cube_key, "left_anti")))
 
         side, capacity = side / _DIVISIONS_PER_AXIS, _INNER_CUBE_CAPACITY
         inner = F.xxhash64("_cube", _cube_of_site(side))
         sites = materialise(sites.join(crowded, cube_key, "left_semi").withColumn("_inner", inner))
-        reached = _boxes_within(probes, sites, cube_key, summaries, reach)
+        reached = _boxes_within(probes.join(crowded, cube_key, "left_semi"), sites, cube_key, summaries, reach)
         boxes.append(reached)
         probes = materialise(to_look_into(reached).select(*origins.columns, *_AXES, F.col("_inner").alias("_cube")))
         sites = sites.withColumn("_cube", F.col("_inner")).drop("_inner")
         if probes.isEmpty():
             break
-    pairs.append(_pairs(probes, sites, cube_key, radius_m))
+    pairs.append(paired(sites))
     return reduce(DataFrame.unionByName, pairs), boxes
 
 
-def _probes(origins: DataFrame, reach: float, side: float) -> DataFrame:
+def _with_own_reach(
+    origins: DataFrame, sites: DataFrame, cube_key: list[str], reach: float, side: float, k: int
+) -> DataFrame:
+    """Each distinct origin with a ``_reach`` that its ``k`` nearest sites lie within.
+
+    That is the smallest ring that holds ``k`` sites of the origin's own cube, or else the full ``reach``. These
+    sites are only counted, so the pairs that get sorted follow ``k`` and not the number of sites in the radius.
+    """
+    rings = [reach / 2 ** (number / 2) for number in range(_RINGS, 0, -1)]
+    at_home = _placed_origins(origins.distinct()).withColumn("_cube", _cube_of([F.col(axis) for axis in _AXES], side))
+    around = sites.select(*(F.col(name).alias(f"_site_{name}") for name in cube_key), *(f"site_{a}" for a in _AXES))
+    in_same_cube = [F.col(name) == F.col(f"_site_{name}") for name in cube_key]
+    met = at_home.join(around, [*in_same_cube, _straight_line() <= rings[-1]], "left")
+    enough = (F.when(F.count_if(F.col("_line") <= ring) >= k, ring + _SLACK_M) for ring in rings)
+    measured = met.withColumn("_line", _straight_line())
+    return measured.groupBy(*origins.columns).agg(F.least(*enough, F.lit(reach)).alias("_reach"))
+
+
+def _probes(origins: DataFrame, reach: float | Column, side: float) -> DataFrame:
     """Each origin once for every cube within reach: one or two along each axis."""
-    probes = origins.withColumns(dict(zip(_AXES, position_m(F.col("lat"), F.col("lon")), strict=True)))
+    probes = _placed_origins(origins)
     for axis in _AXES:
         first, last = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
         probes = probes.withColumn(f"_cube_{axis}", F.explode(F.sequence(first, last)))
     return probes.select(*origins.columns, *_AXES, F.xxhash64(*(f"_cube_{axis}" for axis in _AXES)).alias("_cube"))
 
 
+def _placed_origins(origins: DataFrame) -> DataFrame:
+    return origins.withColumns(dict(zip(_AXES, position_m(F.col("lat"), F.col("lon")), strict=True)))
+
+
 def _placed_sites(sites: DataFrame) -> DataFrame:
     position = dict(zip((f"site_{axis}" for axis in _AXES), position_m(F.col("lat"), F.col("lon")), strict=True))
     return sites.withColumns(position).withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
 
 
 def _cube_of_site(side: float) -> Column:
-    return F.xxhash64(*(F.floor(F.col(f"site_{axis}") / side) for axis in _AXES))
+    return _cube_of([F.col(f"site_{axis}") for axis in _AXES], side)
+
+
+def _cube_of(position: Sequence[Column], side: float) -> Column:
+    return F.xxhash64(*(F.floor(metres / side) for metres in position))
 
 
 def _pairs(probes: DataFrame, sites: DataFrame, cube_key: list[str], radius_m: float) -> DataFrame:
-    straight_line = _length([F.col(axis) - F.col(f"site_{axis}") for axis in _AXES])
+    straight_line = _straight_line()
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
     # The straight line settles all but the pairs at the very edge of the radius, without trigonometry.
     chord = chord_m(radius_m)
@@ -168,6 +210,10 @@ def _boxes_within(
     return probes.join(boxes, cube_key).withColumns(distances).where(F.col("_nearest") <= reach)
 
 
+def _straight_line() -> Column:
+    return _length([F.col(axis) - F.col(f"site_{axis}") for axis in _AXES])
+
+
 def _length(components: list[Column]) -> Column:
     x, y, z = components
     return F.sqrt(x * x + y * y + z * z)
