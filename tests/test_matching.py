@@ -4,6 +4,7 @@ import random
 
 from tests.building import write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
+from yieldmap.operators import matching
 from yieldmap.plans.adverts import match_homes_across_markets
 
 METRE = 1 / 111_195
@@ -61,6 +62,27 @@ def test_pins_that_crowd_without_being_equal_match_a_test_of_all_pairs(spark, tm
     )
 
 
+def test_only_offers_at_a_crowd_are_multiplied_by_their_keys(spark, tmp_path, monkeypatch):
+    pick, counts, keyed = random.Random(3), [], matching._keyed
+    monkeypatch.setattr(matching, "_keyed", lambda rows, *keys: counts.append(rows.count()) or keyed(rows, *keys))
+
+    def offers(places):
+        return [(north, pick.choice([1, 2, None]), pick.randint(40, 90)) for north in places]
+
+    # A street with a tower at its start, so that some adverts fit listings in both.
+    adverts = offers(pick.uniform(-20, 20) if n < 40 else 5 * (n - 40) for n in range(600))
+    listings = offers(0 if n < 300 else 3 * (n - 310) for n in range(1200))
+    data_dir = markets(
+        tmp_path,
+        [([str(n)], *offer) for n, offer in enumerate(adverts)],
+        [(n, *offer) for n, offer in enumerate(listings)],
+    )
+    assert_matches_statement(
+        match_homes_across_markets(spark, data_dir).toArrow(), "match_homes_across_markets", data_dir
+    )
+    assert all(0 < count < 200 for count in counts) and len(counts) == 2
+
+
 def test_planted_pairs_are_found_among_their_neighbours(spark, tmp_path):
     pick, adverts, listings, planted = random.Random(1), [], [], set()
     for n in range(1200):

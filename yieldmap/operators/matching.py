@@ -1,8 +1,10 @@
 """Telling which adverts and listings may be the same home, by place, floor and area.
 
-Floor and area are turned into a few keys per offer, such that an advert and a listing have exactly one key in
-common if they fit, and none if they do not. What is left is a search by distance among offers with equal keys,
-which counts crowded places by their bounding boxes. So the fitting pairs are never listed.
+Where listings are scattered, an advert has only so many around it, and is compared with each.
+
+In crowds, floor and area are turned into a few keys per offer, such that an advert and a listing have exactly one
+key in common if they fit, and none if they do not. What is left is a search by distance among offers with equal
+keys, which counts crowded places by their bounding boxes. So a crowd's fitting pairs are never listed.
 """
 
 from dataclasses import dataclass
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 
 from yieldmap.operators.cleaning import POINT
 from yieldmap.operators.joins import attach
-from yieldmap.operators.proximity import cover_within, nearest_sites
-from yieldmap.workspace import materialise, side_by_side
+from yieldmap.operators.proximity import cover_within, nearest_sites, pairs_within, split_crowds
+from yieldmap.workspace import materialise, side_by_side, stored
 
 PROFILE = [*POINT, "floor_no", "area_sqm"]
 
 _KEYS = ["floor_key", "area_key"]
+_MAX_SCATTERED_PROFILES = 64
 
 
 @dataclass(frozen=True)
@@ -35,32 +38,64 @@ def match_offers(adverts: DataFrame, listings: DataFrame, tolerance: Tolerance =
     the same area and on the same floor; an unknown floor is no obstacle. ``fitting_listings`` counts all that fit
     the advert, and ``fitting_adverts`` all that its nearest one fits.
     """
-    wanted = materialise(adverts.groupBy(*PROFILE).agg(F.count("*").alias("fitting_adverts")))
+    wanted = adverts.groupBy(*PROFILE).agg(F.count("*").alias("fitting_adverts"))
     offered = listings.groupBy(*PROFILE).agg(
         F.count("*").alias("fitting_listings"), F.min("listing_id").alias("listing_id")
     )
+    wanted, offered = stored(wanted, "advert-profiles"), stored(offered, "listing-profiles")
+    scattered, in_crowds, near_crowds = split_crowds(wanted, offered, tolerance.radius_m, _MAX_SCATTERED_PROFILES)
+    pairs, (choices, listing_counts, advert_counts) = side_by_side(
+        adverts.sparkSession,
+        lambda: stored(_fitting_pairs(wanted, scattered, tolerance), "fitting-pairs"),
+        lambda: _search_crowds(materialise(near_crowds), materialise(in_crowds), tolerance),
+    )
+
+    def with_pairs(found: DataFrame) -> DataFrame:
+        return found.unionByName(pairs.select(*found.columns))
+
+    def total(counts: DataFrame, by: list[str], count: str) -> DataFrame:
+        return with_pairs(counts).groupBy(*by).agg(F.sum(count).alias(count))
+
+    best = with_pairs(choices).groupBy(*PROFILE).agg(F.min(F.struct("distance_m", "listing_id")).alias("best"))
+    described = attach(best.select(*PROFILE, "best.*"), total(listing_counts, PROFILE, "fitting_listings"), PROFILE)
+    described = attach(described, total(advert_counts, ["listing_id"], "fitting_adverts"), ["listing_id"])
+    return attach(adverts, described, PROFILE, "inner")
+
+
+def _fitting_pairs(wanted: DataFrame, offered: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each advert profile with every listing profile that fits it."""
+    sites = offered.withColumnsRenamed({"floor_no": "listing_floor", "area_sqm": "listing_area"})
+    on_same_floor = F.coalesce(F.col("floor_no") == F.col("listing_floor"), F.lit(True))
+    of_same_area = F.abs(F.col("area_sqm") - F.col("listing_area")) <= _leeway(tolerance.area_percent)
+    pairs = pairs_within(wanted, sites, tolerance.radius_m).where(on_same_floor & of_same_area)
+    return pairs.select(*wanted.columns, "listing_id", "distance_m", "fitting_listings")
+
+
+def _search_crowds(wanted: DataFrame, offered: DataFrame, tolerance: Tolerance) -> list[DataFrame]:
+    """Candidates for each advert profile's nearest listing, and the parts of its count and of each listing's."""
     seekers = _keyed(wanted, _advert_floors(), _covering_ranges(tolerance.area_percent))
-    offers = _keyed(materialise(offered), _listing_floors(), _holding_ranges(tolerance.area_percent))
+    offers = _keyed(offered, _listing_floors(), _holding_ranges(tolerance.area_percent))
 
     def counted(origins: DataFrame, sites: DataFrame, by: list[str], count: str) -> DataFrame:
         located = origins.select(*(name for name in by if name not in POINT), *POINT, *_KEYS)
         cover = cover_within(located, sites.select(*POINT, *_KEYS, count), tolerance.radius_m, {count: F.sum}, _KEYS)
-        return cover.groupBy(*by).agg(F.sum(count).alias(count))
+        return cover.select(*by, count)
 
     def nearest() -> DataFrame:
         sites = offers.select(*POINT, *_KEYS, "listing_id")
         per_key = nearest_sites(seekers.select(*PROFILE, *_KEYS), sites, tolerance.radius_m, "listing_id", keys=_KEYS)
-        best = per_key.groupBy(*PROFILE).agg(F.min(F.struct("distance_m", "listing_id")).alias("best"))
-        return best.select(*PROFILE, "best.*")
+        return per_key.select(*PROFILE, "distance_m", "listing_id")
 
-    choices, fitting_listings, fitting_adverts = side_by_side(
-        adverts.sparkSession,
+    return side_by_side(
+        wanted.sparkSession,
         nearest,
         lambda: counted(seekers, offers, PROFILE, "fitting_listings"),
         lambda: counted(offers, seekers, ["listing_id"], "fitting_adverts"),
     )
-    described = attach(attach(choices, fitting_listings, PROFILE), fitting_adverts, ["listing_id"])
-    return attach(adverts, described, PROFILE, "inner")
+
+
+def _leeway(percent: int) -> Column:
+    return F.floor(F.col("area_sqm") * percent / 100)
 
 
 def _keyed(profiles: DataFrame, floor_keys: Column, area_keys: Column) -> DataFrame:
@@ -78,8 +113,7 @@ def _listing_floors() -> Column:
 
 def _covering_ranges(percent: int) -> Column:
     """The fewest aligned ranges, each a power of two wide, that together hold just the areas that fit an advert."""
-    area = F.col("area_sqm")
-    leeway = F.floor(area * percent / 100)
+    area, leeway = F.col("area_sqm"), _leeway(percent)
 
     def at_both_ends(width: Column) -> Column:
         first, last = F.ceil((area - leeway) / width), F.floor((area + leeway + 1) / width) - 1

@@ -89,6 +89,23 @@ def nearest_sites(
     return top_k_per_group(candidates, origins.columns, ["distance_m", tiebreak], k, "place")
 
 
+def split_crowds(
+    origins: DataFrame, sites: DataFrame, radius_m: float, capacity: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The scattered sites, those in crowds, and the distinct origins that may have a crowd within the radius.
+
+    A crowd is more than ``capacity`` sites in a cube as wide as the search. No origin reaches more than eight
+    such cubes, which bounds its pairs with the scattered sites.
+    """
+    reach = chord_m(radius_m) + _SLACK_M
+    placed = sites.withColumn("_cube", _cube_of(position_m(F.col("lat"), F.col("lon")), 2 * reach))
+    crowded = placed.groupBy("_cube").count().where(F.col("count") > capacity).drop("count")
+    crowded = broadcast_if_small(materialise(crowded))
+    scattered, in_crowds = (placed.join(crowded, "_cube", how).drop("_cube") for how in ("left_anti", "left_semi"))
+    near_crowds = _probes(origins, reach, 2 * reach).join(crowded, "_cube", "left_semi")
+    return scattered, in_crowds, near_crowds.select(*origins.columns).distinct()
+
+
 def _search(
     origins: DataFrame,
     sites: DataFrame,
