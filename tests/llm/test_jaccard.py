@@ -97,6 +97,17 @@ def test_a_family_around_the_threshold_gives_candidates_in_step_with_documents_a
     assert counts[-1] <= members + links
 
 
+def test_near_copies_meet_each_pivot_once_however_many_buckets_they_share(spark, monkeypatch):
+    rng, candidates, verified = random.Random(4), [], jaccard._verified
+    base = prose(rng, 400)
+    texts = [edited(rng, base, 2) for _ in range(200)]
+    monkeypatch.setattr(
+        jaccard, "_verified", lambda pairs, *rest: candidates.append(pairs.collect()) or verified(pairs, *rest)
+    )
+    assert by_id(jaccard_groups(documents_of(spark, texts))) == expected_groups(dict(enumerate(texts)), 5, 80)
+    assert len(candidates[0]) == len(set(candidates[0])) > 0
+
+
 def test_the_sample_documents(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(data_dir, "documents")}
     assert by_id(jaccard_components(spark, data_dir)) == expected_groups(texts, 3, 90)

@@ -65,8 +65,7 @@ def jaccard_groups(
     sets = stored(_signed(stored(sets, "shingle-sets"), threshold_percent, class_limits), "signatures")
     entries = stored(_with_pivots(sets, threshold_percent), "buckets")
 
-    to_pivots = entries.select(F.col("doc_id").alias("a"), F.explode(F.array("central", "drawn")).alias("b"))
-    links = stored(_verified(to_pivots, sets, threshold_percent), "links")
+    links = stored(_verified(_pairs_with_pivots(entries), sets, threshold_percent), "links")
     groups = _groups(links)
     further = _pairs_across_groups(entries, groups, sets, threshold_percent)
     further = stored(_verified(further, sets, threshold_percent), "links")
@@ -139,6 +138,13 @@ def _with_pivots(sets: DataFrame, threshold_percent: int) -> DataFrame:
     return found.where(_links(size + F.col("smallest"), reach, threshold_percent)).drop("smallest")
 
 
+def _pairs_with_pivots(entries: DataFrame) -> DataFrame:
+    """Each set with each of its pivots, once. Near copies meet the same few pivots in bucket after bucket."""
+    pivots = F.array_union(F.collect_set("central"), F.collect_set("drawn"))
+    gathered = entries.groupBy("doc_id").agg(pivots.alias("pivots"))
+    return gathered.select(F.col("doc_id").alias("a"), F.explode("pivots").alias("b"))
+
+
 def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
     """Pairs that share a bucket but no group yet, and whose bounds allow a link.
 
