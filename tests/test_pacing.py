@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 import time
 from collections import Counter, defaultdict
 
@@ -97,6 +98,32 @@ def test_no_kind_of_reply_costs_the_other_answers(spark, tmp_path):
     ]
 
 
+def test_requests_share_a_few_threads_and_keep_their_own_replies(spark, tmp_path):
+    def service(key):
+        return {"key": key, "thread": threading.current_thread().name}
+
+    pace = Pace(per_second=500, attempts=1, max_tasks=1, threads_per_task=4)
+    requests = request_all(keys_up_to(spark, 500), service, IncrementalTable(spark, str(tmp_path)), pace).collect()
+    assert sorted(int(row.key) for row in requests) == list(range(500))
+    assert all(json.loads(row.body)["key"] == row.key for row in requests)
+    assert len({json.loads(row.body)["thread"] for row in requests}) <= pace.threads_per_task
+
+
+def test_a_request_that_is_given_up_frees_its_thread_and_token_and_stays_an_error(spark, tmp_path):
+    def service(key):
+        if key == "2":
+            raise SystemExit
+        time.sleep({"0": 600, "1": 1}.get(key, 0))
+        return "{}"
+
+    pace = Pace(per_second=1, timeout_s=0.5, attempts=1, threads_per_task=1)
+    requests = request_all(keys_up_to(spark, 4), service, IncrementalTable(spark, str(tmp_path)), pace)
+    assert_same_rows(
+        requests.select("key", "body", "error").collect(),
+        [*((key, None, "TimeoutError: no reply within 0.5 s") for key in "012"), ("3", "{}", None)],
+    )
+
+
 def test_a_stopped_run_repeats_one_chunk_at_most(spark, tmp_path):
     class Stopping(IncrementalTable):
         def commit(self, rows, number=None):

Reuse the request threads in pace_geocoder_requests

Symptom: Paced geocoding spent two thirds of its CPU in Python, even with a service that answers at once.
Evidence: Each of 132,762 requests got a future and a new thread just to enforce its timeout; on 0.01 GB that cost 2,368 Python CPU seconds a GB.
Fix: A few threads work through each batch while the task watches their deadlines, and only a thread that is overdue is abandoned and replaced. Rate, pauses, timeouts and chunked saving behave as before.
Effect: at 1 GB of input CPU 997 -> 470 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 100 -> 6 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 3962 -> 1030 s, shuffle 3.06 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.13 GB, longest task 529 -> 16 s, peak JVM execution memory of a task 323 -> 323 MB; with hot keys, at 1 GB of input CPU 1454 -> 481 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 150 -> 7 s, peak JVM execution memory of a task 148 -> 148 MB.

@@ -15,8 +15,7 @@ import json
 import threading
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from queue import Empty, SimpleQueue
@@ -76,15 +75,15 @@ class TokenBucket:
         for _ in range(tokens):
             self._back_at.put(time.monotonic() + _TOKEN_AWAY_S)
 
-    @contextmanager
-    def token(self) -> Iterator[None]:
-        """Wait for a token, and hold it during the block."""
-        time.sleep(max(self._back_at.get() - time.monotonic(), 0))
+    def take(self) -> None:
+        """Wait for a token."""
+        if (left := self._back_at.get() - time.monotonic()) > 0:
+            time.sleep(left)
         self.wait_out_pause()
-        try:
-            yield
-        finally:
-            self._back_at.put(time.monotonic() + _TOKEN_AWAY_S)
+
+    def give_back(self) -> None:
+        """Return the token of a request that has ended or was given up."""
+        self._back_at.put(time.monotonic() + _TOKEN_AWAY_S)
 
     def pause(self, seconds: float) -> None:
         """Give out no token for at least so long."""
@@ -149,36 +148,71 @@ def _asked(requests: DataFrame, service: Service, pace: Pace) -> DataFrame:
 
 def _ask_in_task(batches: Iterator[pa.RecordBatch], service: Service, pace: Pace) -> Iterator[pa.RecordBatch]:
     bucket = TokenBucket(len(range(TaskContext.get().partitionId(), pace.per_second, pace.tasks)))
+    for batch in batches:
+        arguments = (column.to_pylist() for column in batch.drop_columns("attempt_no").columns)
+        requests = list(zip(*arguments, strict=True))
+        replies = pa.RecordBatch.from_pylist(_ask_each(service, requests, pace, bucket), _REPLY)
+        yield pa.record_batch(batch.columns + replies.columns, names=batch.column_names + _REPLY.names)
+    bucket.wait_out_pause()
 
-    def ask(*arguments: object) -> dict:
-        with bucket.token():
-            return _ask_once(service, arguments, pace, bucket)
 
-    with ThreadPoolExecutor(pace.threads_per_task) as threads:
-        for batch in batches:
-            arguments = (column.to_pylist() for column in batch.drop_columns("attempt_no").columns)
-            replies = pa.RecordBatch.from_pylist(list(threads.map(ask, *arguments)), _REPLY)
-            yield pa.record_batch(batch.columns + replies.columns, names=batch.column_names + _REPLY.names)
-    bucket.wait_out_pause()
+def _ask_each(service: Service, requests: list[tuple], pace: Pace, bucket: TokenBucket) -> list[dict]:
+    """The replies in the order of the requests, which a few threads make one after another.
+
+    The calling thread watches the deadlines. It gives up an overdue request, abandons the thread that hangs in it
+    and starts another in its place. Whichever of the two takes a request out of ``under_way`` settles it.
+    """
+    waiting, done = SimpleQueue(), threading.Semaphore(0)
+    under_way, replies = {}, {}
+    for request in enumerate(requests):
+        waiting.put(request)
+
+    def settle(number: int, asked_at: int, reply: dict) -> bool:
+        if under_way.pop(number, None) is None:
+            return False
+        replies[number] = {"asked_at": asked_at, **reply}
+        bucket.give_back()
+        return True
+
+    def work() -> None:
+        with suppress(Empty):
+            while True:
+                number, arguments = waiting.get_nowait()
+                bucket.take()
+                asked_at, deadline = time.time_ns() // 1000, time.monotonic() + pace.timeout_s
+                under_way[number] = asked_at, deadline
+                reply = _ask_once(service, arguments, pace, bucket)
+                if time.monotonic() > deadline or not settle(number, asked_at, reply):
+                    return
+        done.release()
+
+    def give_up_overdue() -> float:
+        """Returns the seconds until another request can be overdue."""
+        now, next_in = time.monotonic(), pace.timeout_s
+        for number, (asked_at, deadline) in under_way.copy().items():
+            if deadline > now:
+                next_in = min(next_in, deadline - now)
+            elif settle(number, asked_at, {"error": f"TimeoutError: no reply within {pace.timeout_s} s"}):
+                threading.Thread(target=work, daemon=True).start()
+        return next_in
+
+    working = min(pace.threads_per_task, len(requests))
+    for _ in range(working):
+        threading.Thread(target=work, daemon=True).start()
+    while working:
+        if done.acquire(timeout=give_up_overdue()):
+            working -= 1
+    return [replies[number] for number in range(len(requests))]
 
 
 def _ask_once(service: Service, arguments: tuple, pace: Pace, bucket: TokenBucket) -> dict:
-    """One request, in a thread of its own that is abandoned if it hangs."""
-    replies, asked_at = SimpleQueue(), time.time_ns() // 1000
-
-    def call() -> None:
-        try:
-            replies.put({"body": _as_text(service(*arguments))})
-        except Exception as failure:
-            with suppress(AttributeError, TypeError, ValueError):
-                bucket.pause(min(float(failure.retry_after), pace.max_retry_after_s))
-            replies.put({"error": _as_text(f"{type(failure).__name__}: {failure}")})
-
-    threading.Thread(target=call, daemon=True).start()
+    """One request's ``body``, or its ``error``."""
     try:
-        return {"asked_at": asked_at, **replies.get(timeout=pace.timeout_s)}
-    except Empty:
-        return {"asked_at": asked_at, "error": f"TimeoutError: no reply within {pace.timeout_s} s"}
+        return {"body": _as_text(service(*arguments))}
+    except Exception as failure:
+        with suppress(AttributeError, TypeError, ValueError):
+            bucket.pause(min(float(failure.retry_after), pace.max_retry_after_s))
+        return {"error": _as_text(f"{type(failure).__name__}: {failure}")}
 
 
 def _as_text(reply: object) -> str | None:
