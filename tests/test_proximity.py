@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tests.building import distance_m, frame, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
 from yieldmap.operators import proximity
-from yieldmap.plans.neighbourhoods import duplicate_listings, listing_hotspots, nearby_competition
+from yieldmap.plans.neighbourhoods import (
+    comparable_listing_prices,
+    duplicate_listings,
+    listing_hotspots,
+    nearby_competition,
+)
 
 SITES = "id bigint, kind string, lat double, lon double"
 
@@ -85,6 +90,48 @@ def test_few_pairs_are_ranked_however_many_sites_lie_within_the_radius(spark, mo
     assert ranked[0] <= 4 * len(expected)
 
 
+@pytest.mark.parametrize("form", [{}, {"listed_as": "sites"}])
+def test_scattered_pairs_are_ranked_without_being_shuffled(spark, points, many_partitions, form):
+    origins = frame(spark, points, SITES)
+    sites = origins.withColumnRenamed("id", "site")
+    found = proximity.nearest_sites(origins, sites, 150.0, "site", 3, ["kind"], **form)
+    after_pairing = found._jdf.queryExecution().executedPlan().toString().partition("Join")[0]
+    assert "row_number" in after_pairing and "Exchange" not in after_pairing
+
+
+def test_a_crowd_of_origins_around_a_few_sites_is_spread_over_tasks(spark, many_partitions):
+    pick = random.Random(9)
+    street = [(n, "a", 52 + n / 2000, 4.0) for n in range(60)]
+    crowd = [(n, "a", 52 + pick.uniform(0, 1e-5), 4 + pick.uniform(0, 1e-5)) for n in range(60, 3000)]
+    # A site that is given twice counts twice, however many blocks it is sent to.
+    sites = frame(spark, street * 2, SITES).withColumnRenamed("id", "site")
+    found = proximity.nearest_sites(frame(spark, street + crowd, SITES), sites, 250.0, "site", 2, ["kind"], "sites")
+    rows = found.select("id", "sites.site", F.spark_partition_id().alias("task")).collect()
+    expected = [(point[0], [site for _, site in within(street * 2, point, 250.0)[:2]]) for point in street + crowd]
+    assert sorted((row.id, row.site) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < len(crowd) / 3
+
+
+def test_comparables_of_repeated_and_incomplete_listings(spark, tmp_path, empty_dir):
+    def listing(number, lat, kind, price):
+        return number, None, lat, "4", kind, None, None, price, None
+
+    listings = [
+        *[listing(1, "52", "a", "10")] * 2,
+        *(listing(n, f"52.000{n}", "a", str(10 * n)) for n in range(2, 7)),
+        listing(7, "52", "a", None),
+        listing(8, "52", None, "80"),
+        listing(9, None, "a", "90"),
+        listing(10, "52", "", "100"),
+    ]
+    valued = comparable_listing_prices(spark, write_tables(tmp_path, listings=listings))
+    assert_same_rows(
+        valued.where(~F.col("listing_id").between(2, 6)).collect(),
+        [(1, 4, 2, 35.0), (1, 4, 2, 35.0), (7, 5, 1, 20.0), (10, 0, None, None)],
+    )
+    assert comparable_listing_prices(spark, empty_dir).count() == 0
+
+
 def test_a_long_radius_is_measured_along_the_surface(spark):
     sites = [(1, "a", 0.0, 8.99), (2, "a", 0.0, 8.995)]
     assert distance_m(0, 0, 0, 8.99) < 1e6 < distance_m(0, 0, 0, 8.995)

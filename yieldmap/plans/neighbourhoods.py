@@ -64,11 +64,8 @@ def comparable_listing_prices(spark: SparkSession, data_dir: str, k: int = 5, ra
     listings = located_listings(spark, data_dir).where(F.col("room_type").isNotNull())
     priced = listings.where(F.col("price") > 0).select(*spot, F.col("listing_id").alias("id"), "price")
     sites = top_k_per_group(priced, spot, ["id"], k + 1).drop("rank_no")
-    nearest = (
-        nearest_sites(listings.select(*spot).distinct(), sites, radius_m, "id", k + 1, ["room_type"])
-        .groupBy(*spot)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "id", "price"))).alias("nearest"))
-    )
+    spots = listings.select(*spot).distinct()
+    nearest = nearest_sites(spots, sites, radius_m, "id", k + 1, ["room_type"], listed_as="nearest")
 
     others = F.filter(F.coalesce("nearest", F.array()), lambda other: other["id"] != F.col("listing_id"))
     valued = attach(listings, nearest, spot).select("listing_id", F.slice(others, 1, k).alias("comparables"))
