@@ -2,9 +2,9 @@
 
 import random
 
-from tests.building import write_tables
+from tests.building import frame, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
-from yieldmap.operators import matching
+from yieldmap.operators import matching, proximity
 from yieldmap.plans.adverts import match_homes_across_markets
 
 METRE = 1 / 111_195
@@ -83,6 +83,42 @@ def test_only_offers_at_a_crowd_are_multiplied_by_their_keys(spark, tmp_path, mo
     assert all(0 < count < 200 for count in counts) and len(counts) == 2
 
 
+def test_only_massed_adverts_are_pooled_and_joined_back(spark, tmp_path, monkeypatch):
+    joined, searched, attach, pairs_within = [], [], matching.attach, matching.pairs_within
+    monkeypatch.setattr(matching, "attach", lambda rows, *rest: joined.append(rows) or attach(rows, *rest))
+    monkeypatch.setattr(
+        matching, "pairs_within", lambda rows, *rest: searched.append(rows.count()) or pairs_within(rows, *rest)
+    )
+    street = [([f"street {n}"], 1000 + 40 * n, 1, 50) for n in range(900)]
+    on_one_pin = [([f"pin {n}"], 0, 1, 50) for n in range(600)]
+    data_dir = markets(tmp_path, street + on_one_pin, [(n, 1000 * n + 5, 1, 50) for n in range(10)])
+    assert_matches_statement(
+        match_homes_across_markets(spark, data_dir).toArrow(), "match_homes_across_markets", data_dir
+    )
+    assert searched == [len(street) + 1]
+    assert max(rows.count() for rows in joined) == len(on_one_pin) + 9
+
+
+def test_an_advert_is_one_match_where_its_listings_lie_in_divided_and_whole_cubes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(proximity, "_TOP_CUBE_CAPACITY", 40)
+    adverts = [([str(n)], 7 * n + 0.3, 1, 50) for n in range(300)]
+    data_dir = markets(tmp_path, adverts, [(n, 4 * n, None, 50) for n in range(500)])
+    assert_matches_statement(
+        match_homes_across_markets(spark, data_dir).toArrow(), "match_homes_across_markets", data_dir
+    )
+
+
+def test_repeated_and_unnamed_offers_each_count(spark):
+    profile = "lat double, lon double, floor_no int, area_sqm double"
+    home = (52.0, 4.0, None, 50.0)
+    adverts = [("a", *home), ("a", *home), (None, *home), ("no pin", None, None, 1, 50.0)]
+    listings = [(1, *home), (1, *home), (2, 52.0, 4.0, 3, 55.0)]
+    matches = matching.match_offers(
+        frame(spark, adverts, f"rental_id string, {profile}"), frame(spark, listings, f"listing_id bigint, {profile}")
+    )
+    assert_same_rows(matches.collect(), [(name, *home, 0.0, 1, 3, 3) for name in ("a", "a", None)])
+
+
 def test_planted_pairs_are_found_among_their_neighbours(spark, tmp_path):
     pick, adverts, listings, planted = random.Random(1), [], [], set()
     for n in range(1200):

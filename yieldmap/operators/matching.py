@@ -1,6 +1,8 @@
 """Telling which adverts and listings may be the same home, by place, floor and area.
 
-Where listings are scattered, an advert has only so many around it, and is compared with each.
+Where listings are scattered, an advert has only so many around it, and is compared with each. Where adverts are
+scattered too, each brings its whole row to that comparison, so the many that nothing fits are shuffled only once.
+Elsewhere, adverts with equal profiles are searched for together, and the result is joined back to them.
 
 In crowds, floor and area are turned into a few keys per offer, such that an advert and a listing have exactly one
 key in common if they fit, and none if they do not. What is left is a search by distance among offers with equal
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from yieldmap.operators.cleaning import POINT
 from yieldmap.operators.joins import attach
-from yieldmap.operators.proximity import cover_within, nearest_sites, pairs_within, split_crowds
+from yieldmap.operators.proximity import cover_within, nearest_sites, pairs_within, split_crowds, split_dense
 from yieldmap.workspace import materialise, side_by_side, stored
 
 PROFILE = [*POINT, "floor_no", "area_sqm"]
@@ -36,34 +38,50 @@ def match_offers(adverts: DataFrame, listings: DataFrame, tolerance: Tolerance =
 
     Both sides have ``PROFILE``, with a point and a whole, positive area. A listing fits if it is near, of about
     the same area and on the same floor; an unknown floor is no obstacle. ``fitting_listings`` counts all that fit
-    the advert, and ``fitting_adverts`` all that its nearest one fits.
+    the advert, and ``fitting_adverts`` all that its nearest one fits. ``adverts`` is read several times.
     """
-    wanted = adverts.groupBy(*PROFILE).agg(F.count("*").alias("fitting_adverts"))
     offered = listings.groupBy(*PROFILE).agg(
         F.count("*").alias("fitting_listings"), F.min("listing_id").alias("listing_id")
     )
-    wanted, offered = stored(wanted, "advert-profiles"), stored(offered, "listing-profiles")
-    scattered, in_crowds, near_crowds = split_crowds(wanted, offered, tolerance.radius_m, _MAX_SCATTERED_PROFILES)
+    offered = stored(offered, "listing-profiles")
+    scattered, in_crowds, elsewhere, near_crowds = split_crowds(
+        adverts, offered, tolerance.radius_m, _MAX_SCATTERED_PROFILES
+    )
+    lone, massed = split_dense(elsewhere)
+    pooled = near_crowds.unionByName(massed)
+    numbered = lone.withColumns({"_advert_no": F.monotonically_increasing_id(), "fitting_adverts": F.lit(1)})
+    wanted = stored(numbered.unionByName(_profiles(pooled), allowMissingColumns=True), "adverts-and-profiles")
     pairs, (choices, listing_counts, advert_counts) = side_by_side(
         adverts.sparkSession,
         lambda: stored(_fitting_pairs(wanted, scattered, tolerance), "fitting-pairs"),
-        lambda: _search_crowds(materialise(near_crowds), materialise(in_crowds), tolerance),
+        lambda: _search_crowds(materialise(_profiles(near_crowds)), materialise(in_crowds), tolerance),
     )
+    lone_pairs, pooled_pairs = pairs.where("_advert_no IS NOT NULL"), pairs.where("_advert_no IS NULL")
 
-    def with_pairs(found: DataFrame) -> DataFrame:
-        return found.unionByName(pairs.select(*found.columns))
+    def with_pairs(found: DataFrame, more: DataFrame) -> DataFrame:
+        return found.unionByName(more.select(*found.columns))
 
     def total(counts: DataFrame, by: list[str], count: str) -> DataFrame:
-        return with_pairs(counts).groupBy(*by).agg(F.sum(count).alias(count))
+        return counts.groupBy(*by).agg(F.sum(count).alias(count))
+
+    choice = ["distance_m", "listing_id"]
+    best = with_pairs(choices, pooled_pairs).groupBy(*PROFILE).agg(F.min(F.struct(*choice)).alias("best"))
+    fitting = total(with_pairs(listing_counts, pooled_pairs), PROFILE, "fitting_listings")
+    pooled_matches = attach(pooled, attach(best.select(*PROFILE, "best.*"), fitting, PROFILE), PROFILE, "inner")
+    lone_matches = lone_pairs.groupBy("_advert_no").agg(
+        F.min_by(F.struct(*adverts.columns, *choice), F.struct(*choice)).alias("best"),
+        F.sum("fitting_listings").alias("fitting_listings"),
+    )
+    matches = pooled_matches.unionByName(lone_matches.select("best.*", "fitting_listings"))
+    return attach(matches, total(with_pairs(advert_counts, pairs), ["listing_id"], "fitting_adverts"), ["listing_id"])
+
 
-    best = with_pairs(choices).groupBy(*PROFILE).agg(F.min(F.struct("distance_m", "listing_id")).alias("best"))
-    described = attach(best.select(*PROFILE, "best.*"), total(listing_counts, PROFILE, "fitting_listings"), PROFILE)
-    described = attach(described, total(advert_counts, ["listing_id"], "fitting_adverts"), ["listing_id"])
-    return attach(adverts, described, PROFILE, "inner")
+def _profiles(adverts: DataFrame) -> DataFrame:
+    return adverts.groupBy(*PROFILE).agg(F.count("*").alias("fitting_adverts"))
 
 
 def _fitting_pairs(wanted: DataFrame, offered: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each advert profile with every listing profile that fits it."""
+    """Each advert or advert profile with every listing profile that fits it."""
     sites = offered.withColumnsRenamed({"floor_no": "listing_floor", "area_sqm": "listing_area"})
     on_same_floor = F.coalesce(F.col("floor_no") == F.col("listing_floor"), F.lit(True))
     of_same_area = F.abs(F.col("area_sqm") - F.col("listing_area")) <= _leeway(tolerance.area_percent)
@@ -84,7 +102,7 @@ def _search_crowds(wanted: DataFrame, offered: DataFrame, tolerance: Tolerance)
     def nearest() -> DataFrame:
         sites = offers.select(*POINT, *_KEYS, "listing_id")
         per_key = nearest_sites(seekers.select(*PROFILE, *_KEYS), sites, tolerance.radius_m, "listing_id", keys=_KEYS)
-        return per_key.select(*PROFILE, "distance_m", "listing_id")
+        return materialise(per_key.select(*PROFILE, "distance_m", "listing_id"))
 
     return side_by_side(
         wanted.sparkSession,

@@ -70,7 +70,7 @@ def summarise_within(
 
 def pairs_within(origins: DataFrame, sites: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
     """Each origin with every site of its ``keys`` within the radius, and their ``distance_m``."""
-    pairs, _ = _search(origins, sites, radius_m, keys, {}, lambda reached: reached)
+    pairs, _ = _search(origins, sites, radius_m, keys, {}, lambda reached: reached, origins_stay=True)
     site_columns = [name for name in sites.columns if name not in ("lat", "lon", *keys)]
     return pairs.select(*origins.columns, *site_columns, "site_lat", "site_lon", "distance_m")
 
@@ -125,19 +125,29 @@ def nearest_sites(
 
 def split_crowds(
     origins: DataFrame, sites: DataFrame, radius_m: float, capacity: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The scattered sites, those in crowds, and the distinct origins that may have a crowd within the radius.
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The scattered sites, those in crowds, the origins without a crowd in the radius, and those that may have one.
 
     A crowd is more than ``capacity`` sites in a cube as wide as the search. No origin reaches more than eight
     such cubes, which bounds its pairs with the scattered sites.
     """
     reach = chord_m(radius_m) + _SLACK_M
-    placed = sites.withColumn("_cube", _cube_of(position_m(F.col("lat"), F.col("lon")), 2 * reach))
-    crowded = placed.groupBy("_cube").count().where(F.col("count") > capacity).drop("count")
-    crowded = broadcast_if_small(materialise(crowded))
-    scattered, in_crowds = (placed.join(crowded, "_cube", how).drop("_cube") for how in ("left_anti", "left_semi"))
-    near_crowds = _probes(origins, reach, 2 * reach).join(crowded, "_cube", "left_semi")
-    return scattered, in_crowds, near_crowds.select(*origins.columns).distinct()
+    scattered, in_crowds = split_dense(sites, 2 * reach, capacity)
+    reached = _probes(in_crowds, reach, side=reach).select("_cube").distinct()
+    return scattered, in_crowds, *_outside_and_inside(origins, reached, side=reach)
+
+
+def split_dense(
+    points: DataFrame, side_m: float = _MIN_CUBE_M, capacity: int = _TOP_CUBE_CAPACITY
+) -> tuple[DataFrame, DataFrame]:
+    """The rows in cubes that hold at most ``capacity`` of them, and the others."""
+    counts = points.groupBy(_cube_of_point(side_m).alias("_cube")).count()
+    return _outside_and_inside(points, counts.where(F.col("count") > capacity).drop("count"), side_m)
+
+
+def _outside_and_inside(points: DataFrame, cubes: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:
+    placed, cubes = points.withColumn("_cube", _cube_of_point(side)), broadcast_if_small(materialise(cubes))
+    return tuple(placed.join(cubes, "_cube", how).drop("_cube") for how in ("left_anti", "left_semi"))
 
 
 def _reach_and_side(radius_m: float) -> tuple[float, float]:
@@ -190,10 +200,12 @@ def _search(
     summaries: Summaries,
     to_look_into: Callable[[DataFrame], DataFrame],
     k: int | None = None,
+    origins_stay: bool = False,
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The origin-site pairs of all uncrowded cubes, and per depth the origin-box pairs within reach.
 
-    With ``k``, pairs may be left out where the origin has that many nearer sites.
+    With ``k``, pairs may be left out where the origin has that many nearer sites. With ``origins_stay``, the sites
+    of uncrowded top cubes are copied to the origins, instead of the origins to them.
     """
     reach, side = _reach_and_side(radius_m)
     capacity = _TOP_CUBE_CAPACITY
@@ -204,6 +216,8 @@ def _search(
     pairs, boxes = [], []
 
     def paired(uncrowded: DataFrame) -> DataFrame:
+        if origins_stay and not boxes:
+            return _pairs_at_home(origins, uncrowded, cube_key, radius_m)
         # Below the top cubes, the boxes have narrowed the search already.
         if k is None or boxes:
             return _pairs(probes, uncrowded, cube_key, radius_m)
@@ -292,6 +306,16 @@ def _pairs(probes: DataFrame, sites: DataFrame, cube_key: list[str], radius_m: f
     return probes.join(sites, cube_key).where(is_near).withColumn("distance_m", distance)
 
 
+def _pairs_at_home(origins: DataFrame, sites: DataFrame, cube_key: list[str], radius_m: float) -> DataFrame:
+    """Like ``_pairs``, with each origin in its own top cube only and each site in every one within reach."""
+    reach, side = _reach_and_side(radius_m)
+    at_home = _placed_origins(origins).withColumn("_cube", _cube_of_point(side))
+    points = sites.drop("_cube").withColumnsRenamed({"site_lat": "lat", "site_lon": "lon"})
+    around = _placed_sites(_probes(points, reach, side).drop(*_AXES))
+    is_near = _is_near_in_latitude(radius_m) & (_distance() <= radius_m)
+    return at_home.join(around, cube_key).where(is_near).withColumn("distance_m", _distance())
+
+
 def _boxes_within(
     probes: DataFrame, sites: DataFrame, cube_key: list[str], summaries: Summaries, reach: float
 ) -> DataFrame:

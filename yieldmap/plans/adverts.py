@@ -62,7 +62,7 @@ def match_homes_across_markets(spark: SparkSession, data_dir: str, tolerance: To
         )
     )
     incomes = listings.select("listing_id", "listing_income")
-    return attach(match_offers(adverts, listings, tolerance), incomes, ["listing_id"]).select(
+    return attach(match_offers(adverts.drop("crawl_id"), listings, tolerance), incomes, ["listing_id"]).select(
         *("rental_id", "listing_id", "distance_m", "fitting_listings", "fitting_adverts"),
         *("rental_income", "listing_income"),
     )
